@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthledger.operators.rows import aggregate
+from hearthledger.operators.rows import aggregate, union_all
 
 _ID_LANES = 4096
 
@@ -23,10 +23,16 @@ def resolve_keys(
 
 
 def new_members(
-    dimension: DataFrame, incoming: DataFrame, names: Sequence[str], id_column: str
+    dimension: DataFrame,
+    incoming: DataFrame,
+    names: Sequence[str],
+    id_column: str,
+    facts: Sequence[DataFrame] = (),
 ) -> DataFrame:
     """The incoming rows, unique by ``names``, that ``dimension`` lacks, each with an unused id.
 
+    The ids also lie above any that ``facts`` use, or a new member could adopt orphaned rows.
+
     Numbering all of them in one sequence would need a single task. Instead they are hashed into
     lanes, and lane ``i`` hands out every ``_ID_LANES``-th id from ``i`` on. Ids may leave gaps, but
     depend only on the data, so a task that is run again picks the same ones.
@@ -34,7 +40,8 @@ def new_members(
     listed = ", ".join(names)
     lane = f"pmod(xxhash64({listed}), {_ID_LANES})"
     turn = f"row_number() OVER (PARTITION BY {lane} ORDER BY {listed}) - 1L"
-    first_free = dimension.selectExpr(f"coalesce(max({id_column}), 0) + 1").scalar()
+    used = union_all([table.select(id_column) for table in (dimension, *facts)])
+    first_free = used.selectExpr(f"coalesce(max({id_column}), 0) + 1").scalar()
     unknown = incoming.join(dimension, list(names), "left_anti")
     return unknown.withColumn(id_column, first_free + F.expr(f"({turn}) * {_ID_LANES} + {lane}"))
 

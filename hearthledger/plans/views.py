@@ -23,6 +23,7 @@ def register_ledger_view(store: Store) -> None:
 
 
 def register_all(store: Store) -> None:
-    """Register every declared table and the ledger view, as a new SQL session needs to."""
-    register_tables(store, (value for value in vars(tables).values() if isinstance(value, Table)))
-    register_ledger_view(store)
+    """Register every table that exists, and the ledger view, as a new SQL session needs to."""
+    register_tables(store, filter(store.exists, tables.by_name().values()))
+    if store.exists(tables.LEDGER):
+        register_ledger_view(store)

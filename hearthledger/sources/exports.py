@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthledger.sources.folders import Folder
 from hearthledger.sources.tables import Table
 
 
@@ -26,6 +27,11 @@ def stream_table(
     return reader.parquet(f"{input_dir}/{{{table.export}}}.parquet")
 
 
+def has_export(spark: SparkSession, input_dir: str, table: Table) -> bool:
+    """Whether the input folder holds an export of ``table``."""
+    return bool(table.export) and Folder(spark, _export_path(input_dir, table)).exists()
+
+
 def verify_export(spark: SparkSession, input_dir: str, table: Table) -> None:
     """Fail unless the export has every declared column with its declared type.
 

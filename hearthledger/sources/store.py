@@ -17,7 +17,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthledger.sources.exports import load_table
+from hearthledger.sources.exports import has_export, load_table
 from hearthledger.sources.folders import Folder
 from hearthledger.sources.scratch import cached, scratch_path
 from hearthledger.sources.tables import Table
@@ -90,6 +90,10 @@ class Store:
         if partitions:
             self._write(table, rows, _PARTITIONS, label, partitions)
 
+    def exists(self, table: Table) -> bool:
+        """Whether ``table`` has been written or exported."""
+        return self.has_written(table) or has_export(self.spark, self.input_dir, table)
+
     def has_written(self, table: Table, label: str | None = None) -> bool:
         """Whether a write to ``table``, or one with this ``label``, has been completed."""
         return any(
@@ -98,9 +102,13 @@ class Store:
             if label is None or version.endswith(f"-{label}")
         )
 
+    def current_writes(self, table: Table) -> set[str]:
+        """The names of the writes that hold some of the current rows of ``table``."""
+        return {name.split("/")[0] for name in self._current_folders(table)[0]}
+
     def unused_folders(self, table: Table) -> list[str]:
         """The paths of superseded and abandoned writes, for a retention policy to expire."""
-        used = {name.split("/")[0] for name in self._current_folders(table)[0]}
+        used = self.current_writes(table)
         newest = max(used, default="")
         return [
             f"{self.path}/{table.name}/{version}"

@@ -263,3 +263,8 @@ CASHFLOW_TOTALS = Table(
     partition="year(month_start)",
 )
 CURRENT_QUOTES = Table("current_quotes", "stock_id bigint, b_date date, price decimal(10,2)")
+
+
+def by_name() -> dict[str, Table]:
+    """All tables declared here."""
+    return {value.name: value for value in globals().values() if isinstance(value, Table)}

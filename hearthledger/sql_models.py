@@ -2,7 +2,8 @@
 
 The ``sql`` folder of each package holds one ``SELECT`` per file. They are written the obvious way,
 with correlated subqueries and range joins, so that they share no trick with the Spark plans that
-the tests compare them with. A file may use others as tables by naming them on a ``-- uses:`` line.
+the tests compare them with. A file may use others as tables by naming them on a ``-- uses:`` line,
+or embed one as ``${name}`` to run it on tables that the file has redefined.
 """
 
 import re
@@ -19,7 +20,8 @@ def names() -> Collection[str]:
 def statement(name: str) -> str:
     """One self-contained statement for the model ``name``."""
     parts = ",\n".join(f"{part} AS (\n{_text(part)})" for part in _with_dependencies(name))
-    return f"WITH {parts}\nSELECT * FROM {name}"
+    embedded = re.sub(r"\$\{(\w+)\}", lambda found: statement(found[1]), parts)
+    return f"WITH {embedded}\nSELECT * FROM {name}"
 
 
 @cache

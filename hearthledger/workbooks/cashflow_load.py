@@ -1,5 +1,6 @@
 """Merge what the cash-flow workbooks say into the stored accounts, ledger and balances."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -20,14 +21,16 @@ _ENTRY_KEY = ["household_id", "entry_id"]
 _ANCHOR_KEY = ["household_id", "b_date"]
 
 
-def register_accounts(existing: DataFrame, listed: DataFrame) -> DataFrame:
+def register_accounts(
+    existing: DataFrame, listed: DataFrame, facts: Sequence[DataFrame] = ()
+) -> DataFrame:
     """``existing``, unchanged, plus the listed accounts that their household does not have yet.
 
     A new account takes its category from the earliest workbook that lists it, and there from the
-    last row. ``stored_id`` is null for new accounts.
+    last row. ``stored_id`` is null for new accounts, whose ids none of ``facts`` uses yet.
     """
     first_listed = first_per_key(listed, _ACCOUNT_KEY, "book_no, row_no DESC")
-    new = new_members(existing, first_listed, _ACCOUNT_KEY, "account_id")
+    new = new_members(existing, first_listed, _ACCOUNT_KEY, "account_id", facts)
     details = [*_ACCOUNT_KEY, "category_code"]
     return existing.selectExpr("account_id", "account_id AS stored_id", *details).unionByName(
         new.selectExpr("account_id", "NULL AS stored_id", *details)
@@ -96,7 +99,8 @@ def load_accounts(store: Store, books: DataFrame) -> DataFrame:
         "reason", first_problem({"unknown category": "category_code IS NULL"})
     )
     listed = materialize(listed, "listed-accounts")
-    accounts = register_accounts(store.read(ACCOUNTS), accepted(listed))
+    facts = [store.read(LEDGER)] if store.exists(LEDGER) else []
+    accounts = register_accounts(store.read(ACCOUNTS), accepted(listed), facts)
     together(
         store.spark,
         lambda: store.replace(ACCOUNTS, accounts),

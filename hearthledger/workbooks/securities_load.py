@@ -1,5 +1,7 @@
 """Merge what the stock workbooks say into the stored stocks, trades, dividends and reports."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from hearthledger.operators.rows import first_per_key, union_all
 from hearthledger.sources.quarantine import accepted, replace_quarantine
 from hearthledger.sources.scratch import materialize
 from hearthledger.sources.store import Store
-from hearthledger.sources.tables import CELLS, DIVIDENDS, REPORTS, STOCKS, TRADES, Table
+from hearthledger.sources.tables import CELLS, DIVIDENDS, PRICES, REPORTS, STOCKS, TRADES, Table
 from hearthledger.workbooks import securities
 
 
@@ -25,9 +27,11 @@ def update_securities(stocks: DataFrame, listed: DataFrame) -> DataFrame:
     )
 
 
-def register_tickers(stocks: DataFrame, listed: DataFrame) -> DataFrame:
-    """New stock rows for the ``listed`` tickers that ``stocks`` lacks."""
-    return new_members(stocks, listed, ["ticker"], "stock_id").selectExpr(
+def register_tickers(
+    stocks: DataFrame, listed: DataFrame, facts: Sequence[DataFrame] = ()
+) -> DataFrame:
+    """Rows for the ``listed`` tickers that ``stocks`` lacks, with ids that no ``facts`` use."""
+    return new_members(stocks, listed, ["ticker"], "stock_id", facts).selectExpr(
         "stock_id", "ticker", "report_currency", "shares", "'inserted' AS action"
     )
 
@@ -40,7 +44,8 @@ def load_stocks(store: Store) -> DataFrame:
     watchlists, stocks = securities.extract_securities(store.read(CELLS)), store.read(STOCKS)
     listed = first_per_key(watchlists, ["ticker"], "household_id DESC, row_no DESC")
     listed = materialize(listed, "listed-tickers")
-    merged = union_all([update_securities(stocks, listed), register_tickers(stocks, listed)])
+    facts = [store.read(PRICES)] if store.exists(PRICES) else []
+    merged = union_all([update_securities(stocks, listed), register_tickers(stocks, listed, facts)])
     store.replace(STOCKS, merged)
     return merged.select("stock_id", "stored_id", "ticker", "report_currency", "shares", "action")
 

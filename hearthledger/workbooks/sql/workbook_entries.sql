@@ -1,0 +1,4 @@
+-- uses: extract_transactions remaining_forecast
+SELECT * EXCLUDE (side), 1 AS version_code FROM extract_transactions
+UNION ALL BY NAME
+SELECT *, '' AS note, 2 AS version_code FROM remaining_forecast
