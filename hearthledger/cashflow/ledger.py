@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from hearthledger.cashflow import codes
 from hearthledger.operators.rows import aggregate
+from hearthledger.operators.sizing import fits_broadcast
 
 MONTH = "trunc(t_date, 'month') AS month_start"
 YEAR = "year(t_date) AS year"
@@ -37,20 +38,26 @@ def ledger_view(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def account_totals(ledger: DataFrame, accounts: DataFrame, period: str) -> DataFrame:
-    """Dated entries totalled per household, account and ``period``, which is ``MONTH`` or ``YEAR``.
+    """Parts to be summed per household, account and ``period``, which is ``MONTH`` or ``YEAR``.
 
-    Gives the number of ``entries``, their ``amount``, and its ``reality`` and ``forecast`` parts.
-    Totalling comes before the join, so even the busiest account brings one row per period to it.
+    Gives the number of dated ``entries``, their ``amount``, and its ``reality`` and ``forecast``
+    shares. While the accounts are few enough to broadcast, a part is a single entry. Beyond that
+    the join shuffles, so entries are totalled first and the busiest account brings it only a row
+    per period.
     """
-    totals = aggregate(
-        ledger.where(f"t_date IS NOT NULL AND {codes.IS_KNOWN_VERSION}"),
-        ["household_id", "account_id", period],
-        entries="count(*)",
-        amount="sum(amount)",
-        reality=f"sum(IF({codes.IS_REALITY}, amount, 0))",
-        forecast=f"sum(IF({codes.IS_FORECAST}, amount, 0))",
-    )
-    return with_account(totals, accounts)
+    dated = ledger.where(f"t_date IS NOT NULL AND {codes.IS_KNOWN_VERSION}")
+    keys = ["household_id", "account_id", period]
+    measures = {
+        "entries": "1L",
+        "amount": "amount",
+        "reality": f"IF({codes.IS_REALITY}, amount, 0)",
+        "forecast": f"IF({codes.IS_FORECAST}, amount, 0)",
+    }
+    if fits_broadcast(accounts):
+        parts = dated.selectExpr(*keys, *(f"{value} AS {name}" for name, value in measures.items()))
+    else:
+        parts = aggregate(dated, keys, **{name: f"sum({value})" for name, value in measures.items()})
+    return with_account(parts, accounts)
 
 
 def monthly_spending(ledger: DataFrame, accounts: DataFrame) -> DataFrame:

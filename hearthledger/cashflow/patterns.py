@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 
 from hearthledger.cashflow.ledger import MONTH, actuals, with_account
 from hearthledger.functions.text import normalize_note
-from hearthledger.operators.quantiles import with_median_and_spread
+from hearthledger.operators.quantiles import median_and_spread
 from hearthledger.operators.rows import aggregate, compute_once, top_per_key
+from hearthledger.sources.scratch import materialize
 
 
 def recurring_payments(ledger: DataFrame, min_months: int = 6) -> DataFrame:
@@ -36,13 +37,15 @@ def unusual_entries(ledger: DataFrame, min_entries: int = 12, spreads: int = 10)
     The difference must also exceed the median itself, since a steady payment has no spread at all
     and would otherwise be flagged for any small change.
     """
+    account = ["household_id", "account_id"]
     entries = actuals(ledger).select("household_id", "entry_id", "account_id", "amount")
-    measured = with_median_and_spread(entries, ["household_id", "account_id"], "amount")
-    return measured.where(
-        f"group_size >= {min_entries} "
-        f"AND abs(amount - median) > try_multiply({spreads}, spread) "
-        "AND abs(amount - median) > abs(median)"
-    ).selectExpr(*entries.columns, "median AS median_amount", "spread")
+    usual = median_and_spread(entries, account, "amount").where(f"n >= {min_entries}")
+    return (
+        entries.join(materialize(usual, "usual-amounts"), account)
+        .where("abs(amount - median) > abs(median)")
+        .where(f"abs(amount - median) > try_multiply({spreads}, spread)")
+        .selectExpr(*entries.columns, "median AS median_amount", "spread")
+    )
 
 
 def frequent_notes(ledger: DataFrame, accounts: DataFrame, count: int = 20) -> DataFrame:
@@ -52,8 +55,9 @@ def frequent_notes(ledger: DataFrame, accounts: DataFrame, count: int = 20) -> D
     its own leaders, so no category is ever gathered in one place.
     """
     noted = with_account(actuals(ledger).where("note <> ''"), accounts)
-    notes = compute_once(noted.withColumn("note", normalize_note("note")), "note")
-    counts = aggregate(notes.where("note <> ''"), ["category_code", "note"], estimate="count(*)")
+    spellings = aggregate(noted, ["category_code", "note"], uses="count(*)")
+    notes = compute_once(spellings.withColumn("note", normalize_note("note")), "note")
+    counts = aggregate(notes.where("note <> ''"), ["category_code", "note"], estimate="sum(uses)")
     return (
         top_per_key(counts, ["category_code"], "estimate DESC, note", count)
         .join(aggregate(counts, ["category_code"], n="sum(estimate)"), "category_code")

@@ -8,7 +8,7 @@ from hearthledger.cashflow.ledger import MONTH, YEAR, account_totals, actuals, m
 from hearthledger.functions.exact import ratio
 from hearthledger.operators.calendars import fill_periods
 from hearthledger.operators.quantiles import approximate_quantiles
-from hearthledger.operators.rows import aggregate, top_per_key
+from hearthledger.operators.rows import aggregate, derive, top_per_key
 
 _CATEGORY_CODES = {name.lower(): code for code, name in codes.CATEGORY_NAMES.items()}
 
@@ -79,7 +79,7 @@ def spending_mix(ledger: DataFrame, accounts: DataFrame, months: int = 12) -> Da
         *(f"sum({name}) OVER {span} AS {name}" for name in ("revenues", *costs)),
     )
     shares = {f"{name}_share": ratio(f"-{name}", "greatest(revenues, 0)", 4) for name in costs}
-    return trailing.withColumns(shares).drop(*costs)
+    return derive(trailing, **shares).drop(*costs)
 
 
 def top_cost_accounts(ledger: DataFrame, accounts: DataFrame, count: int = 5) -> DataFrame:
@@ -89,22 +89,16 @@ def top_cost_accounts(ledger: DataFrame, accounts: DataFrame, count: int = 5) ->
         "(PARTITION BY household_id, account_id ORDER BY year "
         "RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
     )
+    costs = account_totals(actuals(ledger), accounts, YEAR).where(codes.IS_COST)
     spending = (
-        account_totals(actuals(ledger), accounts, YEAR)
-        .where(codes.IS_COST)
-        .selectExpr(
-            *year,
-            "account_id",
-            "account_name AS account",
-            "-amount AS spent",
-            f"-sum(amount) OVER {year_before} AS spent_before",
-        )
+        aggregate(costs, [*year, "account_id", "account_name AS account"], spent="-sum(amount)")
+        .selectExpr("*", f"sum(spent) OVER {year_before} AS spent_before")
         .where("spent > 0")
     )
     return (
         top_per_key(spending, year, "spent DESC, account_id", count)
         .join(aggregate(spending, year, total="sum(spent)"), year)
-        .withColumn("share", ratio("spent", "total", 4).cast("decimal(5,4)"))
+        .withColumn("share", F.expr(ratio("spent", "total", 4)).cast("decimal(5,4)"))
         .select(*year, "place", "account_id", "account", "spent", "share", "spent_before")
     )
 

@@ -54,9 +54,11 @@ def parse_period(label: str) -> Column:
     )
 
 
-def quarter_bounds(year: str, quarter: str) -> Column:
-    """A struct of the ``first_day`` and ``last_day`` of quarter 1 to 4 of a year."""
-    return F.expr(
-        f"struct(make_date({year}, 3 * ({quarter}) - 2, 1) AS first_day, "
-        f"last_day(make_date({year}, 3 * ({quarter}), 1)) AS last_day)"
-    )
+def quarter_start(year: str, quarter: str) -> str:
+    """SQL for the first day of quarter 1 to 4 of a year."""
+    return f"make_date({year}, 3 * ({quarter}) - 2, 1)"
+
+
+def quarter_end(year: str, quarter: str) -> str:
+    """SQL for the last day of quarter 1 to 4 of a year."""
+    return f"last_day(make_date({year}, 3 * ({quarter}), 1))"

@@ -2,63 +2,64 @@
 
 Reported figures feed thresholds and logarithms, so one unit in the last place matters. Spark's
 decimal division rounds to an intermediate scale first, which now and then moves that unit, and it
-is about four times slower than the whole-number arithmetic used here.
+is about four times slower than the whole-number division used here.
 
-Operands are column names or short SQL expressions. A null operand, a zero divisor or a result that
-does not fit gives null, never an error.
+The functions take and return SQL expressions, so that they nest. A null operand, a zero divisor or
+a result that does not fit gives null, never an error.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-
-def cents(amount: str) -> Column:
+def cents(amount: str) -> str:
     """A decimal with two places as a whole number of hundredths."""
-    return F.expr(f"CAST(({amount}) * 100 AS BIGINT)")
+    return f"try_cast(({amount}) * 100 AS BIGINT)"
 
 
-def from_cents(hundredths: str) -> Column:
+def from_cents(hundredths: str) -> str:
     """The inverse of ``cents``, as ``decimal(18,2)``."""
-    return F.expr(_as_decimal(f"({hundredths})", 2))
+    return _as_decimal(hundredths, 2)
 
 
-def scaled(value: str, times: str | int = 1, over: str | int = 1) -> Column:
-    """``value * times / over`` of whole numbers, rounded to a ``bigint``."""
-    return F.expr(_scaled(value, times, over))
+def share_of(whole: str, parts: str) -> str:
+    """One of a few equal ``parts`` of a whole number, rounded to a whole number."""
+    divisor = _unless_zero(parts)
+    return f"(({whole}) div {divisor} + 2 * (({whole}) % {divisor}) div {divisor})"
 
 
-def ratio(numerator: str, denominator: str, scale: int) -> Column:
-    """The quotient of two whole numbers as ``decimal(18, scale)``."""
-    return F.expr(_as_decimal(_scaled(numerator, 10**scale, denominator), scale))
+def times_cents(whole: str, hundredths: str) -> str:
+    """A whole number times a price or rate that is given in hundredths, as a whole number."""
+    rest = share_of(f"({whole}) % 100 * {hundredths}", "100")
+    return f"try_add(try_multiply(({whole}) div 100, {hundredths}), {rest})"
 
 
-def store_as(value: Column, data_type: str) -> Column:
-    """Round a number, or its text, into a decimal or integer type; null if it does not fit."""
-    if data_type.lower().startswith("decimal"):
-        return value.try_cast(data_type)
-    return value.try_cast("decimal(19,0)").try_cast(data_type)
+def scaled(value: str, times: str | int, over: str) -> str:
+    """``value * times / over`` of whole numbers, rounded to a whole number of up to 18 digits.
+
+    The quotient is counted in halves, of which an odd number rounds away from zero. Wide decimals
+    take over only for the rare product beyond 64 bits.
+    """
+    divisor, doubled = _unless_zero(over), f"2L * ({times})"
+    wide = f"({value}) * CAST({doubled} AS DECIMAL(19,0))"
+    halves = (
+        f"coalesce(try_multiply({value}, {doubled}) div {divisor}, "
+        f"try_cast(try_divide({wide} - {wide} % {divisor}, {divisor}) AS BIGINT))"
+    )
+    return f"({halves} - {halves} div 2)"
 
 
-def truncate_to(value: str, scale: int) -> Column:
+def ratio(numerator: str, denominator: str, scale: int) -> str:
+    """The quotient of two whole numbers as ``decimal(18, scale)``."""
+    return _as_decimal(scaled(numerator, 10**scale, denominator), scale)
+
+
+def truncate_to(value: str, scale: int) -> str:
     """Cut a number toward zero, as ``decimal(18, scale)``: -5.678 becomes -5.67."""
     cut = f"IF({value} >= 0, floor({value}, {scale}), ceil({value}, {scale}))"
-    return F.expr(f"try_cast({cut} AS DECIMAL(18,{scale}))")
-
+    return f"try_cast({cut} AS DECIMAL(18,{scale}))"
 
-def _scaled(value: str, times: str | int, over: str | int) -> str:
-    """Divide first and scale quotient and remainder apart, so that only the result can overflow.
 
-    The remainder's share is counted in halves, of which an odd number rounds away from zero. It
-    falls back on wide decimals only for the rare product beyond 64 bits.
-    """
-    divisor = f"IF(({over}) = 0, NULL, {over})"
-    remainder = f"({value}) % {divisor}"
-    halves = (
-        f"coalesce(try_multiply({remainder}, 2L * ({times})) div {divisor}, "
-        f"{remainder} * CAST(2L * ({times}) AS DECIMAL(19,0)) div {divisor})"
-    )
-    return f"try_add(try_multiply(({value}) div {divisor}, {times}), {halves} - {halves} div 2)"
+def _unless_zero(divisor: str) -> str:
+    return f"IF(({divisor}) = 0, NULL, {divisor})"
 
 
 def _as_decimal(units: str, scale: int) -> str:
-    return f"try_cast({units} * 1E-{scale}BD AS DECIMAL(18,{scale}))"
+    return f"try_cast(({units}) * 1E-{scale}BD AS DECIMAL(18,{scale}))"

@@ -8,12 +8,17 @@ counts as unreadable.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hearthledger.functions.exact import store_as
-
 _INTEGER = r"[+-]?[0-9]+"
 _DECIMAL = _INTEGER + r"(?:\.[0-9]+)?"
 
 
+def store_as(value: Column, data_type: str) -> Column:
+    """Round a number, or its text, into a decimal or integer type; null if it does not fit."""
+    if data_type.startswith("decimal"):
+        return value.try_cast(data_type)
+    return value.try_cast("decimal(19,0)").try_cast(data_type)
+
+
 def parse_amount(text: Column | str) -> Column:
     """The leading whole number, thousands separators ignored, else 0: ``1,234.99`` is 1234."""
     digits = F.regexp_extract(_without_commas(text), rf"\A\s*({_INTEGER})", 1)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthledger.operators.rows import union_all
+from hearthledger.operators.sizing import fill_cores
 
 # A ``valid_from`` that precedes every day.
 DAWN = "DATE'0001-01-01'"
@@ -38,9 +39,9 @@ def as_of_join(
     table with the same keys and days.
     """
     day_no = f"coalesce(unix_date({day}), {_UNDATED})"
-    bucket_starts = (rows if like is None else like).selectExpr(
-        key, f"({day_no} >> {_BUCKET_BITS}) << {_BUCKET_BITS} AS _from"
-    ).distinct()
+    bucket = f"({day_no} >> {_BUCKET_BITS})"
+    occupied = rows if like is None else like
+    bucket_starts = occupied.selectExpr(key, f"{bucket} << {_BUCKET_BITS} AS _from").distinct()
 
     names = [f"_history_{position}" for position in range(len(histories))]
     entries = [_entries(history, key, name) for history, name in zip(histories, names)]
@@ -58,10 +59,11 @@ def as_of_join(
     )
 
     in_span = F.expr(
-        f"{key} = _key AND ({day_no} >> {_BUCKET_BITS}) = (_from >> {_BUCKET_BITS}) "
+        f"{key} = _key AND {bucket} = (_from >> {_BUCKET_BITS}) "
         f"AND {day_no} >= _from AND {day_no} < _until"
     )
-    return rows.join(spans, in_span, "left").drop("_key", "_from", "_until")
+    shared_out = fill_cores(rows, key, F.expr(bucket))
+    return shared_out.join(spans, in_span, "left").drop("_key", "_from", "_until")
 
 
 def _entries(history: DataFrame, key: str, name: str) -> DataFrame:

@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hearthledger.operators.matrices import series_matrix, ship_with_tasks
-from hearthledger.operators.rows import aggregate, spread
+from hearthledger.operators.rows import aggregate
+from hearthledger.operators.sizing import spread
 from hearthledger.sources.scratch import materialize
 
 TILE_SIZE = 512

@@ -26,10 +26,20 @@ def tab_rows(cells: DataFrame, by: Sequence[str], layout: Mapping[str, int], sta
 
 
 def take_until_blank(
-    cells: DataFrame, by: Sequence[str], layout: Mapping[str, int], start: int
+    cells: DataFrame,
+    by: Sequence[str],
+    layout: Mapping[str, int],
+    start: int,
+    only: DataFrame | None = None,
 ) -> DataFrame:
-    """Like ``tab_rows``, but the first blank ends the tab and whatever is below it is ignored."""
+    """Like ``tab_rows``, but the first blank ends the tab and whatever is below it is ignored.
+
+    ``only`` picks tabs by those of its columns that are in ``by``, and adds its other columns to
+    their rows. That spares the rows a join of their own.
+    """
     ends = _first_blank_row(cells, by, next(iter(layout.values())), start)
+    if only is not None:
+        ends = ends.join(only, [name for name in by if name in only.columns])
     rows = tab_rows(cells, by, layout, start)
     return rows.join(ends, list(by)).where("row_no < first_blank").drop("first_blank")
 

@@ -47,9 +47,8 @@ def new_members(
 
 
 def upsert(existing: DataFrame, incoming: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Let the incoming rows take the place of all existing rows that share their key."""
-    kept = existing.join(incoming.select(*by).distinct(), list(by), "left_anti")
-    return kept.unionByName(incoming)
+    """Let the incoming rows, one per key, take the place of all existing rows with their key."""
+    return existing.join(incoming, list(by), "left_anti").unionByName(incoming)
 
 
 def require_unique(rows: DataFrame, by: Sequence[str]) -> None:

@@ -1,6 +1,6 @@
 """Quantiles per group, approximate or exact, for groups of any size."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -9,8 +9,6 @@ from hearthledger.sources.scratch import materialize
 
 _DIGIT_BITS = 16
 
-_AddMedian = Callable[[DataFrame, list[str], str, str], DataFrame]
-
 
 def approximate_quantiles(
     rows: DataFrame,
@@ -31,56 +29,51 @@ def approximate_quantiles(
     )
 
 
-def with_median_and_spread(
-    rows: DataFrame, by: Sequence[str], value: str, sort_limit: int = 1_000_000
+def median_and_spread(
+    rows: DataFrame, by: Sequence[str], value: str, sort_limit: int = 500_000
 ) -> DataFrame:
-    """Add each group's ``group_size``, exact ``median`` and median absolute deviation ``spread``.
+    """Per group, its size ``n``, its exact ``median`` and the median absolute deviation ``spread``.
 
     ``value`` is a ``bigint`` without nulls, and of two middle values the lower one counts. Groups
     of up to ``sort_limit`` rows are sorted in one task; larger ones are never brought together.
     """
     by = list(by)
-    large = aggregate(rows, by, group_size="count(*)").where(f"group_size > {sort_limit}")
+    values = rows.selectExpr(*by, f"{value} AS value")
+    large = aggregate(values, by, n="count(*)").where(f"n > {sort_limit}")
     if large.isEmpty():
-        return _small_groups(rows, by, value)
+        return _by_sorting(values, by)
+
     large = materialize(large, "large-groups")
-    crowded = materialize(rows.join(large, by), "large-group-rows")
-    return _small_groups(rows.join(large, by, "left_anti"), by, value).unionByName(
-        _add_both(crowded, by, value, _add_median_by_digits)
+    counts = aggregate(values.join(large, by), [*by, "n", "value"], copies="count(*)")
+    centred = _with_median(materialize(counts, "value-counts"), by, "value", "median")
+    measured = _with_median(centred, by, "abs(value - median)", "spread")
+    return _by_sorting(values.join(large, by, "left_anti"), by).unionByName(
+        measured.select(*by, "n", "median", "spread").distinct()
     )
 
 
-def _small_groups(rows: DataFrame, by: list[str], value: str) -> DataFrame:
-    sized = rows.selectExpr("*", f"count(*) OVER (PARTITION BY {', '.join(by)}) AS group_size")
-    return _add_both(sized, by, value, _add_median_by_sorting)
-
-
-def _add_both(rows: DataFrame, by: list[str], value: str, add_median: _AddMedian) -> DataFrame:
-    centred = add_median(rows, by, value, "median")
-    return add_median(centred, by, f"abs({value} - median)", "spread")
-
-
-def _add_median_by_sorting(rows: DataFrame, by: list[str], value: str, name: str) -> DataFrame:
-    group = f"PARTITION BY {', '.join(by)}"
-    ranked = rows.selectExpr("*", f"row_number() OVER ({group} ORDER BY {value}) AS _rank")
-    middle = f"IF(_rank = (group_size + 1) div 2, {value}, NULL)"
-    return ranked.selectExpr(*rows.columns, f"max({middle}) OVER ({group}) AS {name}")
+def _by_sorting(values: DataFrame, by: list[str]) -> DataFrame:
+    middle = "int((n - 1) div 2)"
+    groups = aggregate(values, by, n="count(*)", ordered="sort_array(collect_list(value))")
+    return groups.selectExpr("*", f"ordered[{middle}] AS median").selectExpr(
+        "* EXCEPT (ordered)",
+        f"sort_array(transform(ordered, value -> abs(value - median)))[{middle}] AS spread",
+    )
 
 
-def _add_median_by_digits(rows: DataFrame, by: list[str], value: str, name: str) -> DataFrame:
+def _with_median(counts: DataFrame, by: list[str], value: str, name: str) -> DataFrame:
     """Find the median's bits from the top, 16 at a time, by counting instead of sorting.
 
     Clamping all values to the range that is known to hold the median does not move the median. So
     each pass only has to count at most 65,536 different prefixes per group.
     """
-    candidates, clamped = rows, value
+    running = f"sum(copies) OVER (PARTITION BY {', '.join(by)} ORDER BY prefix) AS reached"
+    narrowed, clamped = counts, value
     for shift in range(64 - _DIGIT_BITS, -1, -_DIGIT_BITS):
-        counts = aggregate(
-            candidates, [*by, "group_size", f"({clamped}) >> {shift} AS _prefix"], _rows="count(*)"
-        )
-        running = f"sum(_rows) OVER (PARTITION BY {', '.join(by)} ORDER BY _prefix) AS _reached"
-        reached = counts.selectExpr("*", running).where("2 * _reached >= group_size")
-        found = aggregate(reached, by, **{name: f"min(_prefix) << {shift}"})
-        candidates = rows.join(materialize(found, "median-prefix"), by)
+        prefix = f"({clamped}) >> {shift} AS prefix"
+        prefixes = aggregate(narrowed, [*by, "n", prefix], copies="sum(copies)")
+        upper_half = prefixes.selectExpr("*", running).where("2 * reached >= n")
+        found = aggregate(upper_half, by, **{name: f"min(prefix) << {shift}"})
+        narrowed = counts.join(materialize(found, "median-prefix"), by)
         clamped = f"least(greatest({value}, {name}), {name} + {(1 << shift) - 1})"
-    return candidates
+    return narrowed

@@ -14,6 +14,11 @@ def aggregate(rows: DataFrame, by: Sequence[str], /, **measures: str) -> DataFra
     )
 
 
+def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
+    """Add or replace a column per keyword with that SQL expression over the columns of ``rows``."""
+    return rows.withColumns({name: F.expr(value) for name, value in columns.items()})
+
+
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that a part lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
@@ -52,12 +57,3 @@ def compute_once(rows: DataFrame, *columns: str) -> DataFrame:
     """
     others = [name for name in rows.columns if name not in columns]
     return rows.selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")
-
-
-def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Repartition few rows that each stand for much work.
-
-    Left alone, adaptive execution would judge them by their bytes and merge them into one task.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *by)

@@ -4,29 +4,30 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from hearthledger.functions.exact import ratio
+from hearthledger.functions.exact import cents, from_cents, ratio
 from hearthledger.operators.asof import as_of_join
-from hearthledger.operators.rows import aggregate, spread
+from hearthledger.operators.rows import aggregate, derive
+from hearthledger.operators.sizing import spread
 from hearthledger.portfolio.history import MONEY
-from hearthledger.securities.dividends import dividends_to_date
+from hearthledger.securities.dividends import dividend_history, dividends_to_date
 from hearthledger.securities.prices import latest_price
 
-# Yearly growth factors outside this range are not reported.
-_MIN_GROWTH, _MAX_GROWTH = 0.01, 100.0
-# Enough halvings of that range to reach the precision of a double.
-_HALVINGS = 52
+# Yearly growth factors above this, or below its inverse, are not reported.
+_MAX_GROWTH = 100
+# Halving the logarithm's range this often leaves an error below one part in a trillion.
+_HALVINGS = 44
 
 
 def lot_returns(
     trades: DataFrame, prices: DataFrame, dividends: DataFrame, as_of: date
 ) -> DataFrame:
     """Every lot with its cost, proceeds, dividends and gain. Open lots fetch the latest price."""
-    ahead = dividends_to_date(dividends, as_of)
+    ahead = dividend_history(dividends, dividends_ahead=dividends_to_date(as_of))
     latest = latest_price(prices.where("price > 0")).selectExpr("stock_id", "price AS latest_price")
     bought = as_of_join(trades, "stock_id", "buy_date", [latest, ahead])
     # A lot earns what lay ahead when it was bought, less what still did when it was sold.
     forgone = ahead.withColumnRenamed("dividends_ahead", "dividends_forgone")
-    per_share = "coalesce(dividends_ahead, 0) - coalesce(dividends_forgone, 0)"
+    per_share = from_cents("coalesce(dividends_ahead, 0) - coalesce(dividends_forgone, 0)")
     lots = as_of_join(bought, "stock_id", "sell_date", [forgone], like=trades).selectExpr(
         "household_id",
         "stock_id",
@@ -36,11 +37,10 @@ def lot_returns(
         f"CAST(quantity * buy_price + buy_charge AS {MONEY}) AS cost",
         f"""CAST(IF(sell_date IS NULL, quantity * latest_price,
                     quantity * sell_price - coalesce(sell_charge, 0)) AS {MONEY}) AS proceeds""",
-        f"CAST(IF(sell_date < buy_date, 0, quantity * ({per_share})) AS {MONEY}) AS dividends",
+        f"CAST(IF(sell_date < buy_date, 0, quantity * {per_share}) AS {MONEY}) AS dividends",
         f"CAST(proceeds + dividends - cost AS {MONEY}) AS gain",
     )
-    hundredths = (f"try_cast({name} * 100 AS BIGINT)" for name in ("gain", "cost"))
-    return lots.withColumn("gain_ratio", ratio(*hundredths, 4))
+    return derive(lots, gain_ratio=ratio(cents("gain"), cents("cost"), 4))
 
 
 def money_weighted_return(lots: DataFrame, as_of: date) -> DataFrame:
@@ -69,17 +69,15 @@ def money_weighted_return(lots: DataFrame, as_of: date) -> DataFrame:
     def grown(rate: str) -> str:
         return f"aggregate(terms, 0D, (total, t) -> total + t.cost * exp({rate} * t.years))"
 
-    low, high, middle = f"ln({_MIN_GROWTH})", f"ln({_MAX_GROWTH})", "(span[0] + span[1]) / 2"
+    limit = f"ln({_MAX_GROWTH})"
     rate = f"""aggregate(
-        sequence(1, {_HALVINGS}),
-        IF(returned > invested, array(0D, {high}), array({low}, 0D)),
-        (span, step) -> IF(
-            {grown(middle)} < returned, array({middle}, span[1]), array(span[0], {middle})
-        ),
-        span -> {middle}
+        sequence(2, {_HALVINGS}),
+        sign(returned - invested) * {limit} / 2,
+        (rate, step) -> rate + sign(returned - {grown("rate")}) * {limit} / pow(2, step)
     )"""
     # The slack keeps a factor that lies exactly on a limit from being lost to rounding.
-    in_range = f"returned BETWEEN {grown(low)} * (1 - 1E-13) AND {grown(high)} * (1 + 1E-13)"
+    lowest, highest = f"{grown(f'-{limit}')} * (1 - 1E-13)", f"{grown(limit)} * (1 + 1E-13)"
+    in_range = f"returned BETWEEN {lowest} AND {highest}"
     return households.selectExpr(
         "* EXCEPT (terms)",
         f"CASE WHEN returned = invested THEN 1D WHEN {in_range} THEN exp({rate}) END AS growth",

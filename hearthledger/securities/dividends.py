@@ -1,42 +1,57 @@
-"""Net dividends per share, as histories for ``as_of_join``.
+"""Sums of net dividends per share, as histories for ``as_of_join``.
 
-A sum over a range of days changes only at record days. Tabulating it there once per stock turns a
-range join, which would pair every quote with every dividend, into a lookup.
+A sum over a range of days changes only where a dividend enters or leaves the range. Tabulating it
+there once per stock turns a range join, which would pair every quote with every dividend, into a
+lookup.
 """
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from hearthledger.functions.exact import cents
 from hearthledger.operators.asof import DAWN
 from hearthledger.operators.rows import aggregate
 
 
-def dividends_to_date(dividends: DataFrame, as_of: date) -> DataFrame:
-    """``dividends_ahead``: what a share bought on a day earns from then up to ``as_of``."""
-    paid = dividends.where(f"record_day <= DATE'{as_of}'")
-    return _running_sum(paid, DAWN, "record_day + 1", "dividends_ahead")
+class Reach(NamedTuple):
+    """The days for which a dividend counts, from ``start`` until before ``end``, as SQL."""
 
+    start: str
+    end: str
 
-def yearly_dividends(dividends: DataFrame) -> DataFrame:
-    """``year_dividends``: all dividends of a day's calendar year, even those after the day."""
-    new_year = "trunc(record_day, 'year')"
-    return _running_sum(dividends, new_year, f"add_months({new_year}, 12)", "year_dividends")
 
+# All dividends of a day's calendar year, even those after the day.
+CALENDAR_YEAR = Reach("trunc(record_day, 'year')", "add_months(trunc(record_day, 'year'), 12)")
 
-def trailing_dividends(dividends: DataFrame, days: int) -> DataFrame:
-    """``year_dividends`` without foresight: those of the ``days`` days that end with the day."""
-    return _running_sum(dividends, "record_day", f"record_day + {days}", "year_dividends")
 
+def dividends_to_date(as_of: date) -> Reach:
+    """What a share bought on a day earns from that day up to ``as_of``."""
+    return Reach(DAWN, f"IF(record_day <= DATE'{as_of}', record_day + 1, {DAWN})")
 
-def _running_sum(dividends: DataFrame, counts_from: str, counts_until: str, name: str) -> DataFrame:
-    """The sum of the dividends that count on each day; null while none does."""
-    steps = dividends.selectExpr(
+
+def trailing_days(days: int) -> Reach:
+    """The dividends of the ``days`` days that end with a day."""
+    return Reach("record_day", f"record_day + {days}")
+
+
+def dividend_history(dividends: DataFrame, **sums: Reach) -> DataFrame:
+    """A column per keyword with that sum in hundredths; null on days for which nothing counts."""
+    steps = ", ".join(
+        f"'{name}', {reach.start}, 1, '{name}', {reach.end}, -1" for name, reach in sums.items()
+    )
+    changes = dividends.selectExpr(
         "stock_id",
-        f"stack(2, {counts_from}, 1, dividend_netto_czk, {counts_until}, -1, -dividend_netto_czk)"
-        " AS (valid_from, payments, net)",
+        f"{cents('dividend_netto_czk')} AS net",
+        f"stack({2 * len(sums)}, {steps}) AS (target, valid_from, sign)",
+    )
+    daily = aggregate(
+        changes,
+        ["stock_id", "valid_from"],
+        **{name: f"sum(IF(target = '{name}', sign * net, 0))" for name in sums},
+        **{f"{name}_count": f"sum(IF(target = '{name}', sign, 0))" for name in sums},
     )
-    daily = aggregate(steps, ["stock_id", "valid_from"], payments="sum(payments)", net="sum(net)")
-    so_far = "(PARTITION BY stock_id ORDER BY valid_from)"
-    total = f"IF(sum(payments) OVER {so_far} > 0, sum(net) OVER {so_far}, NULL)"
-    return daily.selectExpr("stock_id", "valid_from", f"CAST({total} AS DECIMAL(18,2)) AS {name}")
+    so_far = "OVER (PARTITION BY stock_id ORDER BY valid_from)"
+    totals = (f"IF(sum({n}_count) {so_far} > 0, sum({n}) {so_far}, NULL) AS {n}" for n in sums)
+    return daily.selectExpr("stock_id", "valid_from", *totals)

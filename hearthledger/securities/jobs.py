@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthledger.functions.exact import from_cents
 from hearthledger.operators.increments import high_water_mark, latest_day_snapshot
 from hearthledger.securities import (
     mart,
@@ -14,11 +15,12 @@ from hearthledger.securities import (
     signals,
     studies,
 )
-from hearthledger.securities.dividends import yearly_dividends
+from hearthledger.securities.dividends import CALENDAR_YEAR, dividend_history, dividends_to_date
 from hearthledger.securities.mart import MarketData
 from hearthledger.settings import DEFAULT_AS_OF
 from hearthledger.sources.store import Store
 from hearthledger.sources.tables import (
+    DIVIDENDS,
     INDEX,
     PRICES,
     RATES,
@@ -57,7 +59,7 @@ def trailing_four_quarters(
     spark: SparkSession, input_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Give a full year's profit and revenue as of each report, which evens out the seasons."""
-    return reports.trailing_four_quarters(_quarters(spark, input_dir, store_dir))
+    return reports.trailing_four_quarters(Store(spark, input_dir, store_dir).read(REPORTS))
 
 
 def report_coverage(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -79,20 +81,33 @@ def total_return(
     spark: SparkSession, input_dir: str, store_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Show what buying at each past quote would have earned by now, in price and dividends."""
-    market = _market(spark, input_dir, store_dir)
-    histories = [mart.split_history(market.stocks), *mart.return_histories(market, as_of)]
-    gains = ["dividends_total_netto_czk", "change_percent", "change_percent_pa"]
-    return mart.total_return(mart.quotes_with(market.prices, histories), as_of).selectExpr(
-        "stock_id", "b_date", "price", "latest_price", *gains
+    store = Store(spark, input_dir, store_dir)
+    quotes = store.read(PRICES)
+    histories = [
+        mart.split_history(store.read(STOCKS)),
+        mart.latest_prices(quotes),
+        dividend_history(store.read(DIVIDENDS), dividends_ahead=dividends_to_date(as_of)),
+    ]
+    return mart.total_return(mart.quotes_with(quotes, histories), as_of).selectExpr(
+        "stock_id",
+        "b_date",
+        "price",
+        "CAST(latest_price * 0.01 AS DECIMAL(10,2)) AS latest_price",
+        "dividends_total_netto_czk",
+        "change_percent",
+        "change_percent_pa",
     )
 
 
 def dividend_yield(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
     """Set every quote against the net dividends of its calendar year."""
-    market = _market(spark, input_dir, store_dir)
-    histories = [mart.split_history(market.stocks), yearly_dividends(market.dividends)]
-    return mart.dividend_yield(mart.quotes_with(market.prices, histories)).select(
-        "stock_id", "b_date", "price", "year_dividends", "dy"
+    store = Store(spark, input_dir, store_dir)
+    histories = [
+        mart.split_history(store.read(STOCKS)),
+        dividend_history(store.read(DIVIDENDS), year_dividends=CALENDAR_YEAR),
+    ]
+    return mart.dividend_yield(mart.quotes_with(store.read(PRICES), histories)).selectExpr(
+        "stock_id", "b_date", "price", f"{from_cents('year_dividends')} AS year_dividends", "dy"
     )
 
 

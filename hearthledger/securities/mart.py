@@ -10,10 +10,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from hearthledger.functions.exact import cents, from_cents, ratio, scaled
+from hearthledger.functions.exact import cents, from_cents, ratio, scaled, share_of, times_cents
 from hearthledger.operators.asof import as_of_join
+from hearthledger.operators.rows import derive
 from hearthledger.securities import reports
-from hearthledger.securities.dividends import dividends_to_date, yearly_dividends
+from hearthledger.securities.dividends import CALENDAR_YEAR, dividend_history, dividends_to_date
 from hearthledger.securities.prices import adjust_splits, attach_fx, latest_price, split_periods
 from hearthledger.sources import tables
 from hearthledger.sources.store import Store
@@ -42,12 +43,13 @@ def stock_analysis(market: MarketData, as_of: date, quotes: DataFrame | None = N
     ``quotes`` limits the rows to some of ``market.prices`` without changing their figures. All that
     depends only on stock and period is worked out first, so the quotes meet it in a single join.
     """
-    quarters = reports.split_into_quarters(market.reports)
     histories = [
         *security_histories(market.stocks),
-        reports.as_history(fundamentals(market.reports, reports.trailing_four_quarters(quarters))),
-        yearly_dividends(market.dividends),
-        *return_histories(market, as_of),
+        latest_prices(market.prices),
+        reports.as_history(reports.profitability(reports.report_figures(market.reports))),
+        dividend_history(
+            market.dividends, year_dividends=CALENDAR_YEAR, dividends_ahead=dividends_to_date(as_of)
+        ),
     ]
     priced = quotes_with(market.prices if quotes is None else quotes, histories)
     mart = total_return(valuation(priced, market.rates), as_of)
@@ -73,18 +75,9 @@ def split_history(stocks: DataFrame) -> DataFrame:
     return split_periods(split).drop("valid_until")
 
 
-def return_histories(market: MarketData, as_of: date) -> list[DataFrame]:
-    """What ``total_return`` needs: the ``latest_price`` and the dividends still ahead."""
-    return [
-        latest_price(market.prices).selectExpr("stock_id", "price AS latest_price"),
-        dividends_to_date(market.dividends, as_of),
-    ]
-
-
-def fundamentals(company_reports: DataFrame, trailing: DataFrame) -> DataFrame:
-    """Balance sheet, ``trailing`` results and profitability per stock and report date."""
-    sheets = reports.balance_sheets(company_reports)
-    return reports.profitability(sheets.join(trailing, reports.REPORT_KEY, "left"))
+def latest_prices(prices: DataFrame) -> DataFrame:
+    """Each stock's ``latest_price`` in hundredths, as a history that always holds."""
+    return latest_price(prices).selectExpr("stock_id", f"{cents('price')} AS latest_price")
 
 
 def attach_latest_report(quotes: DataFrame, company_reports: DataFrame) -> DataFrame:
@@ -107,45 +100,41 @@ def valuation(quotes: DataFrame, rates: DataFrame) -> DataFrame:
 def convert_currency(quotes: DataFrame) -> DataFrame:
     """Add the reported figures in the base currency, at the rate of the quote's day."""
     figures = ("profit_last_4q", "revenue_last_4q", "assets", "equity")
-    return quotes.withColumn("rate_cents", cents("exchange_rate")).withColumns(
-        {f"{name}_czk": scaled(name, "rate_cents", 100) for name in figures}
-    )
+    converted = {f"{name}_czk": times_cents(name, "rate_cents") for name in figures}
+    return derive(quotes, **converted)
 
 
 def leverage(quotes: DataFrame) -> DataFrame:
     """Add the debt, and ``debt_percent``, which is debt over equity as a plain fraction."""
-    indebted = quotes.selectExpr("*", "try_subtract(assets_czk, equity_czk) AS debt_czk")
-    return indebted.withColumn("debt_percent", ratio("debt_czk", "equity_czk", 2))
+    debt = "try_subtract(assets_czk, equity_czk)"
+    return derive(quotes, debt_czk=debt, debt_percent=ratio(debt, "equity_czk", 2))
 
 
 def valuation_multiples(quotes: DataFrame) -> DataFrame:
     """Add the price over earnings, book value and sales per share."""
     bases = {"pe": "profit_last_4q_czk", "pb": "equity_czk", "ps": "revenue_last_4q_czk"}
-    shares = "IF(shares = 0, NULL, shares)"
-    hundredths = {name: scaled(shares, "price_cents", base) for name, base in bases.items()}
-    return quotes.withColumns(hundredths).withColumns({name: from_cents(name) for name in bases})
+    multiples = {
+        name: from_cents(scaled("IF(shares = 0, NULL, shares)", "price_cents", base))
+        for name, base in bases.items()
+    }
+    return derive(quotes, **multiples)
 
 
 def dividend_yield(quotes: DataFrame) -> DataFrame:
-    """Add ``dy``, the ``year_dividends`` over the price."""
-    counted = quotes.withColumn("year_dividend_cents", cents("year_dividends"))
-    return counted.withColumn("dy", ratio("year_dividend_cents", "price_cents", 4))
+    """Add ``dy``: the ``year_dividends``, given in hundredths, over the price."""
+    return derive(quotes, dy=ratio("year_dividends", "price_cents", 4))
 
 
 def total_return(quotes: DataFrame, as_of: date) -> DataFrame:
     """Add the gain from buying at the quote and holding until now, as a fraction of the price.
 
-    The yearly figure is a plain average over the calendar years touched, not a compound rate.
+    Needs ``latest_price`` and ``dividends_ahead`` in hundredths. The yearly figure is a plain
+    average over the calendar years touched, not a compound rate.
     """
-    gain = "latest_cents + 100 * dividends_total_netto_czk - price_cents"
-    return (
-        quotes.selectExpr(
-            "*", "coalesce(bigint(round(dividends_ahead)), 0) AS dividends_total_netto_czk"
-        )
-        .withColumn("latest_cents", cents("latest_price"))
-        .withColumn("change", scaled(gain, 100, "price_cents"))
-        .withColumn("change_pa", scaled("change", over=f"{as_of.year + 1} - year(b_date)"))
-        .withColumns(
-            {"change_percent": from_cents("change"), "change_percent_pa": from_cents("change_pa")}
-        )
+    paid = derive(quotes, dividends_total_netto_czk=share_of("coalesce(dividends_ahead, 0)", "100"))
+    gain = "latest_price + 100 * dividends_total_netto_czk - price_cents"
+    return derive(
+        derive(paid, change=scaled(gain, 100, "price_cents")),
+        change_percent=from_cents("change"),
+        change_percent_pa=from_cents(share_of("change", f"{as_of.year + 1} - year(b_date)")),
     )

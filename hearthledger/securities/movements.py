@@ -10,7 +10,7 @@ from hearthledger.operators.calendars import observed_calendar
 from hearthledger.operators.components import connected_components
 from hearthledger.operators.correlation import correlated_links, pairwise_correlation
 from hearthledger.operators.rolling import with_rolling_range
-from hearthledger.operators.rows import aggregate, first_per_key
+from hearthledger.operators.rows import aggregate, derive, first_per_key
 from hearthledger.securities.prices import BY_DAY, log_returns, return_series
 from hearthledger.sources.scratch import materialize
 
@@ -165,4 +165,4 @@ def _market_series(closes: DataFrame, stocks: DataFrame) -> DataFrame:
 
 
 def _in_currency(rows: DataFrame, *columns: str) -> DataFrame:
-    return rows.withColumns({name: from_cents(name) for name in columns})
+    return derive(rows, **{name: from_cents(name) for name in columns})

@@ -15,10 +15,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from hearthledger.operators.asof import as_of_join
 from hearthledger.operators.rows import aggregate, compute_once, first_per_key
 from hearthledger.securities import mart, reports
-from hearthledger.securities.dividends import trailing_dividends
-from hearthledger.securities.prices import BY_DAY, daily_quotes
+from hearthledger.securities.dividends import dividend_history, trailing_days
+from hearthledger.securities.prices import BY_DAY, adjust_splits, daily_quotes
 from hearthledger.securities.reports import QUARTER_KEY, REPORT_KEY
 from hearthledger.securities.signals import band_position, value_score
 from hearthledger.securities.studies import A_YEAR_LATER
@@ -60,20 +61,22 @@ def known_mart(market: mart.MarketData, delay_days: int = PUBLICATION_DELAY_DAYS
     ``past_year_return`` is what buying a year earlier, at ``past_year_score``, has returned.
     """
     trailing = known_trailing_quarters(reports.split_into_quarters(market.reports))
+    figures = reports.balance_sheets(market.reports).join(trailing, REPORT_KEY, "left")
     histories = [
         *mart.security_histories(market.stocks),
-        reports.as_history(mart.fundamentals(market.reports, trailing), delay_days),
-        trailing_dividends(market.dividends, _YEAR_DAYS),
+        reports.as_history(reports.profitability(figures), delay_days),
+        dividend_history(market.dividends, year_dividends=trailing_days(_YEAR_DAYS)),
     ]
-    quotes = compute_once(mart.quotes_with(daily_quotes(market.prices), histories), "price_cents")
+    daily = as_of_join(daily_quotes(market.prices), "stock_id", "b_date", histories, market.prices)
+    quotes = compute_once(adjust_splits(daily), "price_cents")
     scored = value_score(mart.valuation(quotes.where("price_cents > 0"), market.rates))
     year_ago = f"({BY_DAY} RANGE BETWEEN UNBOUNDED PRECEDING AND {_YEAR_DAYS} PRECEDING)"
-    paired = scored.selectExpr("*", f"last(struct(b_date, price, score)) OVER {year_ago} AS past")
-    return paired.selectExpr(
+    past = f"last(struct(b_date, price_cents, score)) OVER {year_ago} AS past"
+    return scored.selectExpr("*", past).selectExpr(
         *_FIGURES,
         "past.score AS past_year_score",
         f"""CASE WHEN past.b_date >= b_date - {_YEAR_DAYS + _MAX_STALE_DAYS}
-            THEN double(price + coalesce(year_dividends, 0) - past.price) / double(past.price)
+            THEN (price_cents + coalesce(year_dividends, 0) - past.price_cents) / past.price_cents
         END AS past_year_return""",
     )
 

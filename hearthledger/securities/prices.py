@@ -9,15 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthledger.functions.exact import from_cents, scaled
+from hearthledger.functions.exact import cents, from_cents, scaled
 from hearthledger.operators.asof import DAWN
-from hearthledger.operators.rows import aggregate, compute_once
+from hearthledger.operators.rows import aggregate, compute_once, derive
 
 # The window over one stock's closes. With one close per day, the calendar bounds its size.
 BY_DAY = "PARTITION BY stock_id ORDER BY b_date"
 
 # Orders quotes by day and then price. As one number, unlike a struct, it can be hash-aggregated.
-_RECENCY = "unix_date(b_date) * 100000000000 + CAST(price * 100 AS BIGINT)"
+_RECENCY = f"unix_date(b_date) * {10**11} + {cents('price')}"
 
 
 def split_periods(stocks: DataFrame) -> DataFrame:
@@ -72,19 +72,19 @@ def attach_security(prices: DataFrame, stocks: DataFrame) -> DataFrame:
 
 def adjust_splits(quotes: DataFrame) -> DataFrame:
     """Apply the split terms to ``price``, also as ``price_cents``, and keep the ``raw_price``."""
-    adjusted = scaled(
-        "coalesce(split_times, 1)", "CAST(raw_price * 100 AS BIGINT)", "coalesce(split_over, 1)"
-    )
-    return (
-        quotes.withColumnRenamed("price", "raw_price")
-        .withColumn("price_cents", adjusted)
-        .withColumn("price", from_cents("price_cents"))
-    )
+    adjusted = scaled("coalesce(split_times, 1)", cents("price"), "coalesce(split_over, 1)")
+    whole = derive(quotes, raw_price="price", price_cents=adjusted)
+    return derive(whole, price=from_cents("price_cents"))
 
 
 def attach_fx(quotes: DataFrame, rates: DataFrame) -> DataFrame:
     """Add the report currency's ``exchange_rate`` of that very day; none is carried forward."""
-    daily = rates.selectExpr("b_date", "currency AS report_currency", "price AS exchange_rate")
+    daily = rates.selectExpr(
+        "b_date",
+        "currency AS report_currency",
+        "price AS exchange_rate",
+        f"{cents('price')} AS rate_cents",
+    )
     return quotes.join(daily, ["b_date", "report_currency"], "left")
 
 

@@ -2,34 +2,29 @@
 
 from pyspark.sql import DataFrame
 
-from hearthledger.functions.dates import FIRST_YEAR, LAST_YEAR, quarter_bounds
-from hearthledger.functions.exact import ratio, scaled
+from hearthledger.functions.dates import FIRST_YEAR, LAST_YEAR, quarter_start
+from hearthledger.functions.exact import ratio, share_of
 from hearthledger.operators.calendars import fill_periods
-from hearthledger.operators.rows import aggregate
+from hearthledger.operators.rows import aggregate, derive
 
 REPORT_KEY = ["stock_id", "report_date"]
 QUARTER_KEY = ["stock_id", "quarter_date"]
 
+_WELL_FORMED = (
+    "periods_per_year IN (1, 2, 4) AND period_number >= 1 AND period_number <= periods_per_year "
+    f"AND period_year >= {FIRST_YEAR} AND period_year <= {LAST_YEAR}"
+)
+
+# Of several reports of one date, the greatest of these supplies the balance sheet.
+_BALANCE_SHEET = "struct(periods_per_year, assets, equity)"
+
 
 def split_into_quarters(reports: DataFrame) -> DataFrame:
     """Each well-formed report once per quarter it covers, with an equal part of its results.
 
     The parts are rounded on their own, so they need not add up to the report exactly.
     """
-    covered = reports.where(
-        "periods_per_year IN (1, 2, 4) AND period_number BETWEEN 1 AND periods_per_year "
-        f"AND period_year BETWEEN {FIRST_YEAR} AND {LAST_YEAR}"
-    ).selectExpr("*", "int(4 div periods_per_year) AS span")
-    quarters = covered.selectExpr(
-        "*", "explode(sequence(span * (period_number - 1) + 1, span * period_number)) AS quarter"
-    )
-    return quarters.withColumns(
-        {
-            "quarter_date": quarter_bounds("period_year", "quarter")["first_day"],
-            "income": scaled("income", over="span"),
-            "profit": scaled("profit", over="span"),
-        }
-    ).drop("span", "quarter")
+    return _with_quarters(reports.where(_WELL_FORMED))
 
 
 def last_reported_quarter(quarters: DataFrame) -> DataFrame:
@@ -37,44 +32,54 @@ def last_reported_quarter(quarters: DataFrame) -> DataFrame:
     return aggregate(quarters, REPORT_KEY, quarter_date="max(quarter_date)")
 
 
-def trailing_four_quarters(quarters: DataFrame) -> DataFrame:
-    """Profit and revenue of the four calendar quarters that end with each report date's last one.
+def balance_sheets(reports: DataFrame) -> DataFrame:
+    """Assets and equity per stock and report date, both from the most frequent kind of report."""
+    best = aggregate(reports, REPORT_KEY, sheet=f"max({_BALANCE_SHEET})")
+    return best.selectExpr(*REPORT_KEY, "sheet.assets", "sheet.equity")
+
+
+def report_figures(reports: DataFrame) -> DataFrame:
+    """Per stock and report date, the balance sheet and the results of the trailing four quarters.
 
-    Every report counts, so overlapping ones count twice and missing ones leave a partial sum;
-    ``report_coverage`` shows where.
+    Those are the calendar quarters that end with the last one reported on that date. Every report
+    counts, so overlapping ones count twice and missing ones leave a partial sum; ``report_coverage``
+    shows where. A date with only malformed periods has a balance sheet but no results.
     """
-    totals = aggregate(quarters, QUARTER_KEY, profit="try_sum(profit)", income="try_sum(income)")
-    year = "(PARTITION BY stock_id ORDER BY quarter_date RANGE INTERVAL 9 MONTHS PRECEDING)"
-    trailing = totals.selectExpr(
-        *QUARTER_KEY,
-        f"try_sum(profit) OVER {year} AS profit_last_4q",
-        f"try_sum(income) OVER {year} AS revenue_last_4q",
+    parts = aggregate(
+        _with_quarters(reports),
+        [*REPORT_KEY, "quarter_date"],
+        sheet=f"max({_BALANCE_SHEET})",
+        profit="try_sum(profit)",
+        income="try_sum(income)",
     )
-    return (
-        last_reported_quarter(quarters)
-        .join(trailing, QUARTER_KEY)
-        .selectExpr(
-            *REPORT_KEY,
-            "quarter_date AS last_reported_quarter",
-            "profit_last_4q",
-            "revenue_last_4q",
-        )
+    year = (
+        "(PARTITION BY stock_id ORDER BY year(quarter_date) * 4 + quarter(quarter_date) "
+        "RANGE 3 PRECEDING)"
     )
+    trailing = parts.selectExpr(
+        *REPORT_KEY,
+        "sheet",
+        f"""struct(
+            quarter_date AS last_reported_quarter,
+            try_sum(profit) OVER {year} AS profit_last_4q,
+            try_sum(income) OVER {year} AS revenue_last_4q
+        ) AS results""",
+    )
+    latest = aggregate(trailing, REPORT_KEY, sheet="max(sheet)", results="max(results)")
+    return latest.selectExpr(*REPORT_KEY, "sheet.assets", "sheet.equity", "results.*")
 
 
-def balance_sheets(reports: DataFrame) -> DataFrame:
-    """Assets and equity per stock and report date, both from the most frequent kind of report."""
-    best = aggregate(reports, REPORT_KEY, best="max(struct(periods_per_year, assets, equity))")
-    return best.selectExpr(*REPORT_KEY, "best.assets", "best.equity")
+def trailing_four_quarters(reports: DataFrame) -> DataFrame:
+    """Just the trailing results of ``report_figures``, for the report dates that have any."""
+    return report_figures(reports.where(_WELL_FORMED)).drop("assets", "equity")
 
 
-def profitability(results: DataFrame) -> DataFrame:
+def profitability(figures: DataFrame) -> DataFrame:
     """Add return on equity and net profit margin, which need no exchange rate."""
-    return results.withColumns(
-        {
-            "roe": ratio("profit_last_4q", "equity", 4),
-            "npm": ratio("profit_last_4q", "revenue_last_4q", 4),
-        }
+    return derive(
+        figures,
+        roe=ratio("profit_last_4q", "equity", 4),
+        npm=ratio("profit_last_4q", "revenue_last_4q", 4),
     )
 
 
@@ -101,3 +106,15 @@ def report_coverage(quarters: DataFrame) -> DataFrame:
     return every_quarter.where("reports <> 1").selectExpr(
         "*", "IF(reports = 0, 'gap', 'overlap') AS problem"
     )
+
+
+def _with_quarters(reports: DataFrame) -> DataFrame:
+    """Like ``split_into_quarters``, but a malformed report stays, without quarter and results."""
+    spans = derive(reports, span=f"IF({_WELL_FORMED}, int(4 div periods_per_year), NULL)")
+    covered = "sequence(span * (period_number - 1) + 1, span * period_number)"
+    return derive(
+        spans.selectExpr("*", f"explode_outer({covered}) AS quarter"),
+        quarter_date=quarter_start("period_year", "quarter"),
+        income=share_of("income", "span"),
+        profit=share_of("profit", "span"),
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthledger.functions.exact import cents, ratio, truncate_to
-from hearthledger.operators.rows import aggregate, compute_once, first_per_key, top_per_key
+from hearthledger.operators.rows import aggregate, compute_once, derive, first_per_key, top_per_key
 from hearthledger.settings import BUY_MAX_RETURN, SELL_MIN_RETURN
 from hearthledger.sources.scratch import materialize
 
@@ -58,14 +58,12 @@ def stock_signals(
 
 def band_position(levels: DataFrame) -> DataFrame:
     """Cut the band to two places and add ``ratio``: 1 at the buy level, -1 at the sell level."""
-    cut = levels.withColumns({name: truncate_to(name, 2) for name in BAND})
-    spans = cut.withColumns(
-        {
-            "off_centre": cents("buy_when_under + sell_when_over - 2 * current"),
-            "width": cents("sell_when_over - buy_when_under"),
-        }
+    spans = derive(
+        derive(levels, **{name: truncate_to(name, 2) for name in BAND}),
+        off_centre=cents("buy_when_under + sell_when_over - 2 * current"),
+        width=cents("sell_when_over - buy_when_under"),
     )
-    return spans.withColumn("ratio", ratio("off_centre", "width", 2)).drop("off_centre", "width")
+    return spans.selectExpr(*levels.columns, f"{ratio('off_centre', 'width', 2)} AS ratio")
 
 
 def stock_screener(day_mart: DataFrame, count: int = 10) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from hearthledger.functions.exact import cents, from_cents
 from hearthledger.operators.quantiles import approximate_quantiles
-from hearthledger.operators.rows import aggregate, compute_once
+from hearthledger.operators.rows import aggregate, compute_once, derive
 from hearthledger.securities.signals import value_score
 
 _FEATURES = ["score", "roe", "debt_percent"]
@@ -45,7 +45,7 @@ def score_forward_returns(month_end_mart: DataFrame) -> DataFrame:
 def valuation_percentiles(mart: DataFrame) -> DataFrame:
     """The low, middle and high of the positive price-to-earnings ratios per market and year."""
     quantiles = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
-    listed = mart.where("market_id IS NOT NULL").withColumn("pe", cents("pe"))
+    listed = derive(mart.where("market_id IS NOT NULL"), pe=cents("pe"))
     found = approximate_quantiles(
         compute_once(listed, "pe").where("pe > 0"),
         ["market_id", "year(b_date) AS year"],
@@ -53,7 +53,7 @@ def valuation_percentiles(mart: DataFrame) -> DataFrame:
         quantiles,
         rank_error=0.002,
     )
-    return found.withColumns({name: from_cents(name) for name in quantiles})
+    return derive(found, **{name: from_cents(name) for name in quantiles})
 
 
 def fit_return_model(mart: DataFrame, penalty: float = 1.0) -> DataFrame:

@@ -7,32 +7,48 @@ from hearthledger.functions.dates import FIRST_YEAR, LAST_YEAR
 from hearthledger.functions.text import parse_amount
 from hearthledger.operators.rows import aggregate, first_per_key
 from hearthledger.workbooks import layout
+from hearthledger.workbooks.layout import BOOK
+
+_IS_CASHFLOW = f"book_no > {layout.STOCK_BOOK}"
+_IS_YEAR_CELL = (
+    f"sheet = '{layout.METRICS_TAB}' "
+    f"AND row_no = {layout.YEAR_ROW} AND col_no = {layout.YEAR_COLUMN}"
+)
+_PLAUSIBLE_YEAR = f"IF(number >= {FIRST_YEAR} AND number <= {LAST_YEAR}, int(number), NULL)"
 
 
 def list_workbooks(cells: DataFrame) -> DataFrame:
-    """Every cash-flow workbook with its ``year``, if plausible, and whether it has budget tabs."""
-    is_year = F.expr(
-        f"sheet = '{layout.METRICS_TAB}' "
-        f"AND row_no = {layout.YEAR_ROW} AND col_no = {layout.YEAR_COLUMN}"
-    )
-    cashflow = cells.where(f"book_no > {layout.STOCK_BOOK}")
-    return aggregate(
-        cashflow.withColumn("year", F.when(is_year, parse_amount("cell_text"))),
-        layout.BOOK,
-        year=f"int(max(year) FILTER (WHERE year BETWEEN {FIRST_YEAR} AND {LAST_YEAR}))",
-        has_plan=f"bool_or(sheet = '{layout.PLAN_TAB}')",
-        has_actuals=f"bool_or(sheet = '{layout.ACTUAL_TAB}')",
-    )
+    """Every cash-flow workbook with its ``year``, which is null unless it states a plausible one."""
+    number = F.when(F.expr(_IS_YEAR_CELL), parse_amount("cell_text"))
+    numbered = cells.where(_IS_CASHFLOW).withColumn("number", number)
+    return aggregate(numbered, BOOK, year=f"max({_PLAUSIBLE_YEAR})")
+
+
+def dated_workbooks(cells: DataFrame) -> DataFrame:
+    """The cash-flow workbooks that have a year, found from that one cell alone."""
+    return dated(list_workbooks(cells.where(_IS_YEAR_CELL)))
+
+
+def current_workbooks(cells: DataFrame) -> DataFrame:
+    """The workbook that counts for each household and year, found from the year cells alone."""
+    years = cells.where(f"{_IS_CASHFLOW} AND {_IS_YEAR_CELL}")
+    numbered = years.withColumn("number", parse_amount("cell_text"))
+    return last_per_year(numbered.selectExpr(*BOOK, f"{_PLAUSIBLE_YEAR} AS year"))
 
 
 def dated(books: DataFrame) -> DataFrame:
-    """The workbooks that have a year."""
+    """Those of ``books`` that have a year."""
     return books.where("year IS NOT NULL")
 
 
+def with_tab(books: DataFrame, cells: DataFrame, name: str) -> DataFrame:
+    """Those of ``books`` that have the tab ``name``, even if all its cells are blank."""
+    return books.join(cells.where(f"sheet = '{name}'").select(*BOOK).distinct(), BOOK, "left_semi")
+
+
 def last_per_year(books: DataFrame) -> DataFrame:
     """For each household and year, the workbook that supersedes any others."""
-    return first_per_key(dated(books), ["household_id", "year"], "book_no DESC")
+    return aggregate(dated(books), ["household_id", "year"], book_no="max(book_no)")
 
 
 def last_per_household(books: DataFrame) -> DataFrame:

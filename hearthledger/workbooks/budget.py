@@ -12,8 +12,8 @@ from hearthledger.functions.text import parse_amount
 from hearthledger.operators.grid import overwrite_cells
 from hearthledger.operators.rows import aggregate, union_all
 from hearthledger.workbooks import layout
-from hearthledger.workbooks.books import dated
-from hearthledger.workbooks.entries import as_entries
+from hearthledger.workbooks.books import dated, with_tab
+from hearthledger.workbooks.entries import as_entries, extract_transactions
 from hearthledger.workbooks.layout import ACTUAL_TAB, BOOK, PLAN_TAB
 
 
@@ -22,12 +22,18 @@ def extract_budget(cells: DataFrame, books: DataFrame) -> DataFrame:
 
     Blank cells count as 0, and ``account`` is null on rows that the plan leaves unnamed.
     """
-    grid = dated(books).where("has_plan").selectExpr(
+    grid = with_tab(dated(books), cells, PLAN_TAB).selectExpr(
         *BOOK, "year", f"explode(array{layout.BUDGET_ROWS}) AS row_no"
     )
     return _by_month(grid.join(_budget_lines(cells, PLAN_TAB), [*BOOK, "row_no"], "left"))
 
 
+def named_budget(cells: DataFrame, books: DataFrame) -> DataFrame:
+    """The rows of ``extract_budget`` that have an account, without filling in the others first."""
+    named = _budget_lines(cells, PLAN_TAB).where("account IS NOT NULL")
+    return _by_month(named.join(dated(books), BOOK))
+
+
 def reconcile_forecast(budget: DataFrame, as_of: date) -> DataFrame:
     """Set past months' ``plan`` to the outcome, and raise this month's if it is already exceeded."""
     return budget.withColumnRenamed("plan", "plan_before").selectExpr(
@@ -82,19 +88,19 @@ def budget_variance(budget: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def report_tab_reconciliation(cells: DataFrame, books: DataFrame, entries: DataFrame) -> DataFrame:
-    """The months and accounts whose reported outcome is not the sum of their ``entries``."""
-    books = dated(books).where("has_actuals")
-    lines = _budget_lines(cells, ACTUAL_TAB).where("account IS NOT NULL")
-    reported = _by_month(lines.join(books, BOOK)).where("actual <> 0")
-    entered = entries.selectExpr(
+def report_tab_reconciliation(cells: DataFrame, books: DataFrame) -> DataFrame:
+    """The months and accounts whose reported outcome is not the sum of their entries."""
+    books = with_tab(dated(books), cells, ACTUAL_TAB)
+    lines = _budget_lines(cells.where(f"sheet = '{ACTUAL_TAB}'"), ACTUAL_TAB)
+    reported = _by_month(lines.join(books, BOOK)).where("account IS NOT NULL AND actual <> 0")
+    entered = extract_transactions(cells, books).selectExpr(
         "household_id",
         "year(t_date) AS year",
         "month(t_date) AS month",
         "side",
         "account",
         "IF(side = 'C', -amount, amount) AS magnitude",
-    ).join(books, ["household_id", "year"], "left_semi")
+    )
     totals = aggregate(
         union_all([reported, entered]),
         ["household_id", "year", "month", "side", "account"],

@@ -123,12 +123,16 @@ def replace_years(store: Store, new_entries: DataFrame) -> None:
     Only the calendar years concerned are rewritten. An id starts with its year, so a new entry can
     only meet its id in another year if the stored entry's date and id disagree.
     """
-    require_unique(new_entries, _ENTRY_KEY)
     misfiled = store.read(LEDGER).where(
         "t_date IS NULL OR NOT startswith(entry_id, year(t_date) || '_')"
     )
     displaced = misfiled.join(new_entries.select(*_ENTRY_KEY), _ENTRY_KEY)
-    years = partitions_of(new_entries.select("t_date").union(displaced.select("t_date")), LEDGER)
+    days = new_entries.select("t_date").union(displaced.select("t_date"))
+    years, _ = together(
+        store.spark,
+        lambda: partitions_of(days, LEDGER),
+        lambda: require_unique(new_entries, _ENTRY_KEY),
+    )
 
     kept = _with_year(store.read(LEDGER, years)).join(
         loaded_years(new_entries), ["household_id", "year"], "left_anti"
@@ -138,17 +142,15 @@ def replace_years(store: Store, new_entries: DataFrame) -> None:
 
 
 def _load_ledger(store: Store, books: DataFrame, as_of: date) -> DataFrame:
+    load_accounts(store, books)
     cells, current = store.read(CELLS), last_per_year(books)
-
-    def read_entries() -> DataFrame:
-        actual = entries.extract_transactions(cells, current)
-        forecast = budget.remaining_forecast(budget.extract_budget(cells, current), as_of)
-        return materialize(combine_ledger(actual, forecast), "entries")
-
-    read, _ = together(store.spark, read_entries, lambda: load_accounts(store, books))
-    checked = resolve_keys(read, store.read(ACCOUNTS), _ACCOUNT_KEY, "account_id").withColumn(
-        "reason", first_problem({"unknown account": "account_id IS NULL"})
+    actual = entries.extract_transactions(cells, current)
+    forecast = budget.remaining_forecast(budget.named_budget(cells, current), as_of)
+    resolved = resolve_keys(
+        combine_ledger(actual, forecast), store.read(ACCOUNTS), _ACCOUNT_KEY, "account_id"
     )
+    problem = first_problem({"unknown account": "account_id IS NULL"})
+    checked = materialize(resolved.withColumn("reason", problem), "entries")
     together(
         store.spark,
         lambda: replace_years(store, accepted(checked)),

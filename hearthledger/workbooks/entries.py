@@ -46,10 +46,10 @@ def extract_transactions(cells: DataFrame, books: DataFrame) -> DataFrame:
         f"IF(col_no > {offset}, col_no - {offset}, col_no) AS col_no",
         "cell_text",
     )
-    rows = take_until_blank(
-        blocks, [*BOOK, "month", "side"], layout.ENTRY_COLUMNS, layout.ENTRY_FIRST_ROW
-    )
-    entries = rows.join(dated(books), BOOK).withColumn("magnitude", parse_amount("amount"))
+    block = [*BOOK, "month", "side"]
+    entries = take_until_blank(
+        blocks, block, layout.ENTRY_COLUMNS, layout.ENTRY_FIRST_ROW, only=dated(books)
+    ).withColumn("magnitude", parse_amount("amount"))
     return as_entries(entries, forecast=False).selectExpr(
         "household_id",
         "entry_id",

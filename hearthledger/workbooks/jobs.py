@@ -16,7 +16,12 @@ from hearthledger.sources.store import Store
 from hearthledger.sources.tables import ACCOUNTS, CELLS, DOCUMENTS, LEDGER, STOCKS
 from hearthledger.workbooks import budget, cashflow_load, entries, securities, securities_load
 from hearthledger.workbooks import cells as tab_exports
-from hearthledger.workbooks.books import last_per_household, last_per_year, list_workbooks
+from hearthledger.workbooks.books import (
+    current_workbooks,
+    dated_workbooks,
+    last_per_household,
+    list_workbooks,
+)
 
 
 class NoLiveQuotes(RuntimeError):
@@ -36,23 +41,23 @@ def read_cells(spark: SparkSession, input_dir: str, csv_dir: str | None = None)
 def extract_accounts(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the accounts and categories that every dated cash-flow workbook declares."""
     cells = Store(spark, input_dir).read(CELLS)
-    return entries.extract_accounts(cells, list_workbooks(cells))
+    return entries.extract_accounts(cells, dated_workbooks(cells))
 
 
 def extract_opening_balance(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the cash that the workbooks state for the start of their year."""
     cells = Store(spark, input_dir).read(CELLS)
-    return entries.extract_opening_balance(cells, list_workbooks(cells))
+    return entries.extract_opening_balance(cells, dated_workbooks(cells))
 
 
 def extract_transactions(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the revenues and costs typed on the month tabs, as signed ledger entries."""
-    return entries.extract_transactions(*_current_workbooks(spark, input_dir))
+    return entries.extract_transactions(*_cells_and_books(spark, input_dir))
 
 
 def extract_budget(spark: SparkSession, input_dir: str) -> DataFrame:
     """List plan beside outcome for every budget line and month."""
-    return budget.extract_budget(*_current_workbooks(spark, input_dir))
+    return budget.extract_budget(*_cells_and_books(spark, input_dir))
 
 
 def extract_securities(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -64,19 +69,19 @@ def remaining_forecast(
     spark: SparkSession, input_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """List the part of each budget that is still to come, as forecast ledger entries."""
-    return budget.remaining_forecast(extract_budget(spark, input_dir), as_of)
+    lines = budget.named_budget(*_cells_and_books(spark, input_dir))
+    return budget.remaining_forecast(lines, as_of)
 
 
 def budget_variance(spark: SparkSession, input_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Show how well each budget line has been kept so far, and where the year is heading."""
-    return budget.budget_variance(extract_budget(spark, input_dir), as_of)
+    lines = budget.named_budget(*_cells_and_books(spark, input_dir))
+    return budget.budget_variance(lines, as_of)
 
 
 def report_tab_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Expose broken spreadsheet formulas by checking summary figures against their entries."""
-    cells, books = _current_workbooks(spark, input_dir)
-    typed = entries.extract_transactions(cells, books)
-    return budget.report_tab_reconciliation(cells, books, typed)
+    return budget.report_tab_reconciliation(*_cells_and_books(spark, input_dir))
 
 
 def ledger_reload_diff(
@@ -108,13 +113,13 @@ def register_accounts(
 ) -> DataFrame:
     """Give ids to the accounts that are new in the workbooks, and return the account table."""
     store = Store(spark, input_dir, store_dir)
-    return cashflow_load.load_accounts(store, list_workbooks(store.read(CELLS)))
+    return cashflow_load.load_accounts(store, dated_workbooks(store.read(CELLS)))
 
 
 def upsert_balance(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store the workbooks' opening balances, and return the balance table."""
     store = Store(spark, input_dir, store_dir)
-    return cashflow_load.load_balances(store, list_workbooks(store.read(CELLS)))
+    return cashflow_load.load_balances(store, dated_workbooks(store.read(CELLS)))
 
 
 def load_cashflow(
@@ -218,7 +223,7 @@ def load_reports(spark: SparkSession, input_dir: str, store_dir: str | None = No
     return securities_load.refresh_reports(store)
 
 
-def _current_workbooks(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
+def _cells_and_books(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
     """All cells, and the workbook that counts for each household and year."""
     cells = Store(spark, input_dir).read(CELLS)
-    return cells, last_per_year(list_workbooks(cells))
+    return cells, current_workbooks(cells)

@@ -26,17 +26,21 @@ _TICKERS = ["AAA", "BBB", "CCC", "aaa", "NEW", "NEWER"]
 _PAGE_PRICES = ["1 234,50 Kč", "<b>12,345</b>", "7&nbsp;000", "-", "", "0,00", "-5,5", "99,9"]
 
 
-def write_awkward_inputs(input_dir: str, seed: int) -> str:
-    """Fill every input table; the same ``seed`` gives the same rows."""
+def awkward_rows(seed: int) -> dict[str, list]:
+    """Rows for every input table; the same ``seed`` gives the same rows."""
     random = Random(seed)
-    return write_inputs(
-        input_dir,
+    return {
         **_ledgers(random),
         **_market(random),
-        macro_series=_macro_series(random),
-        sheet_cells=_cells(random),
-        feed_docs=_documents(random),
-    )
+        "macro_series": _macro_series(random),
+        "sheet_cells": _cells(random),
+        "feed_docs": _documents(random),
+    }
+
+
+def write_awkward_inputs(input_dir: str, seed: int) -> str:
+    """Create an input folder that holds ``awkward_rows``."""
+    return write_inputs(input_dir, **awkward_rows(seed))
 
 
 def _ledgers(random: Random) -> dict[str, list]:
@@ -94,14 +98,16 @@ def _market(random: Random) -> dict[str, list]:
         + (pick([None, pick(edges)]), pick([None, "50.00", "0.01"]), pick([None, "2.00"]))
         for _ in range(150)
     ]
+    nets = ["0.25", "1.50", "2.25", "0", "-1"]
     dividends = [
-        (pick([1, 2, 4, 6, 7, 9]), pick(edges), "1", None, "0.15", pick(["0.25", "1.50", "0", "-1"]))
-        for _ in range(60)
+        (pick([1, 2, 4, 6, 7, 9]), pick(edges), "1", None, "0.15", pick(nets))
+        for _ in range(90)
     ]
-    figures = [0, 1, -2001, 2001, 4002, 50_000, 123_457, 10**16]
+    figures = [0, 1, -2001, 10**16] + [2001, 4002, 5000, 12_345] * 4
     reports = []
     for _ in range(160):
-        year, periods, number = pick([2013, 2014, 2015]), pick([1, 2, 4, 4, 3, 0]), pick(range(5))
+        year, periods = pick([2013, 2014, 2015]), pick([1, 2, 4, 4, 4, 4, 3, 0])
+        number = pick([1, 1, periods, periods, random.randint(0, 5)])
         dated = pick([date(year + 1, 1, 1), date(year, 7, 1), date(year, 10, 1)])
         stock = pick([1, 2, 3, 4, 5, 6, 7, 9])
         reports.append((stock, dated, year, periods, number, *random.choices(figures, k=4)))
@@ -125,8 +131,8 @@ def _macro_series(random: Random) -> list:
     pick = random.choice
     rows = [(5, "2015-01-01", "1", "cpi"), (4, "2015-03-31", "5", "gdp")]
     for market in (1, 2, 3):
-        for n in random.sample(range(850), 200):
-            level = pick(["1005.00", "990.55", "1200", "0", "-7", None])
+        for n in random.sample(range(850), 600 // market):
+            level = pick(["1005.00", "990.55", "1200", "1005.00", "0", "-7", None])
             rows.append((market, date(2014, 1, 1) + timedelta(n), level, "px"))
         for n in random.sample(range(850), 12 if market < 3 else 0):
             gdp = pick(["1000000", "1100000.55", "0", "-900000", None])
@@ -207,7 +213,7 @@ def _documents(random: Random) -> list:
             ["Q1", "Q2*", "est.\nQ3 or Q4", "Q4", "q1", "year"],
             [*_NUMBERS, ".."],
         ),
-        "tab_csv": lambda: pick(["", "﻿"]) + sheet(_NAMES, [*_NOTES, 'a "b", c'], _AMOUNTS),
+        "tab_csv": lambda: pick(["", "\ufeff"]) + sheet(_NAMES, [*_NOTES, 'a "b", c'], _AMOUNTS),
     }
     days = ["2007-01-01", "2016-05-16", "2016-05-18", "2016-05-19", "2016-06-14", "2016-06-15"]
     names = ["book/JAN.csv", "a/b/Report.csv.csv", "plain.csv", "book/"]

@@ -14,7 +14,11 @@ pytest.register_assert_rewrite("tests.support")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    settings = {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "8g"}
+    settings = {
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "4",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
@@ -23,6 +27,17 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def spark_at_scale(spark: SparkSession) -> SparkSession:
+    """A session that plans as if no table were small, in a time zone far from the data's."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.files.openCostInBytes", "0")
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    session.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> Path:
     """The folder that holds the sample data sets ``sf0.001``, ``sf0.01`` and ``sf0.1``."""

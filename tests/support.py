@@ -2,9 +2,11 @@
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from hearthledger.sources import tables
+from hearthledger.sources.folders import Folder
+from hearthledger.sources.tables import Table
 
 INPUT_TABLES = {name: table for name, table in tables.by_name().items() if table.export == name}
 
@@ -97,6 +101,29 @@ def files_in(folder: str) -> dict[Path, bytes]:
     return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def stop_before(*stopped: Table) -> AbstractContextManager:
+    """Make a job die when it has written the files of these tables but not yet committed them."""
+    return _stop_at_commit(stopped, committed=False)
+
+
+def stop_after(*stopped: Table) -> AbstractContextManager:
+    """Make a job die right after it has committed one of these tables."""
+    return _stop_at_commit(stopped, committed=True)
+
+
+def _stop_at_commit(stopped: Sequence[Table], committed: bool) -> AbstractContextManager:
+    touch = Folder.touch
+
+    def touch_or_stop(folder: Folder, name: str) -> None:
+        stops = name.startswith(tuple(f"{table.name}/" for table in stopped))
+        if committed or not stops:
+            touch(folder, name)
+        if stops:
+            raise InterruptedError(name)
+
+    return patch.object(Folder, "touch", touch_or_stop)
+
+
 def _typed(value: object, data_type: pa.DataType) -> object:
     if value is None:
         return None
