@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthledger.cashflow.codes import CATEGORY_NAMES
-from hearthledger.cashflow.ledger import actuals, with_account
+from hearthledger.cashflow.ledger import actuals, parts_with_account, with_account
 from hearthledger.functions.text import normalize_note
+from hearthledger.operators.joins import lookup
 from hearthledger.operators.rows import aggregate
 from hearthledger.sources.scratch import materialize
 
@@ -36,21 +37,19 @@ class CategoryModel:
     by_size: DataFrame
 
     @classmethod
-    def fit(cls, labelled: DataFrame) -> "CategoryModel":
-        """Learn from rows of ``note``, ``amount`` and ``category_code``."""
-        counts = aggregate(
-            labelled,
-            ["note", _SIZE],
-            **{f"n{code}": f"count_if(category_code = {code})" for code in CATEGORY_NAMES},
-        )
-        counts = materialize(counts, "note-counts")
+    def fit(cls, entries: DataFrame, accounts: DataFrame) -> "CategoryModel":
+        """Learn from ledger entries, whose accounts give the categories."""
+        labelled = parts_with_account(entries, accounts, ["note", _SIZE], n="1L")
+        tallies = {f"n{code}": f"sum(IF(category_code = {code}, n, 0))" for code in CATEGORY_NAMES}
+        counts = materialize(aggregate(labelled, ["note", "size"], **tallies), "note-counts")
         prior = _totals(counts, []).where("n > 0")
         prior = prior.selectExpr(*(f"n{code} / n AS share{code}" for code in CATEGORY_NAMES))
-        return cls(prior, _log_odds(_terms(counts), "term", prior), _log_odds(counts, "size", prior))
+        by_term = _log_odds(_terms(counts), "term", prior)
+        return cls(prior, by_term, _log_odds(counts, "size", prior))
 
     def predict(self, entries: DataFrame) -> DataFrame:
         """Add ``predicted_code`` and its ``confidence``; both are null if nothing was learnt."""
-        terms = _terms(entries.select("note").distinct()).join(self.by_term, "term")
+        terms = lookup(_terms(entries.select("note").distinct()), self.by_term, ["term"])
         by_note = aggregate(
             terms, ["note"], **{f"term{code}": f"sum(term{code})" for code in CATEGORY_NAMES}
         )
@@ -65,8 +64,8 @@ class CategoryModel:
             for position in range(len(CATEGORY_NAMES))
         )
         return (
-            _with_prior(entries.selectExpr("*", _SIZE), self.prior)
-            .join(by_note, "note", "left")
+            lookup(entries.selectExpr("*", _SIZE), by_note, ["note"], "left")
+            .transform(_with_prior, self.prior)
             .join(F.broadcast(self.by_size), "size", "left")
             .selectExpr(*entries.columns, f"array({scores}) AS scores", "array_max(scores) AS best")
             .selectExpr(
@@ -79,9 +78,10 @@ class CategoryModel:
 
 def predict_category(ledger: DataFrame, accounts: DataFrame, learn_before: date) -> DataFrame:
     """Learn from the noted entries before ``learn_before`` and categorise the later ones."""
-    labelled = with_account(actuals(ledger).where("note <> ''"), accounts)
-    model = CategoryModel.fit(labelled.where(f"t_date < DATE'{learn_before}'"))
-    predicted = model.predict(labelled.where(f"t_date >= DATE'{learn_before}'"))
+    noted = actuals(ledger).where("note <> ''")
+    model = CategoryModel.fit(noted.where(f"t_date < DATE'{learn_before}'"), accounts)
+    later = noted.where(f"t_date >= DATE'{learn_before}'")
+    predicted = model.predict(with_account(later, accounts))
     return predicted.where(model.prior.exists()).selectExpr(
         "household_id", "entry_id", "category_code AS actual_code", "predicted_code", "confidence"
     )

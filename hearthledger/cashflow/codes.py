@@ -14,7 +14,7 @@ CATEGORY_NAMES = REVENUE_CATEGORIES | COST_CATEGORIES
 CATEGORY_TYPES = dict.fromkeys(REVENUE_CATEGORIES, REVENUE) | dict.fromkeys(COST_CATEGORIES, COST)
 
 
-def lookup(column: str, table: Mapping[int | str, int | str]) -> str:
+def translate(column: str, table: Mapping[int | str, int | str]) -> str:
     """SQL that translates ``column`` by a code table, which is too small to be worth a join."""
     cases = " ".join(f"WHEN {code!r} THEN {value!r}" for code, value in table.items())
     return f"CASE {column} {cases} END"
@@ -27,8 +27,8 @@ IS_KNOWN_VERSION = f"version_code IN {tuple(VERSION_NAMES)}"
 IS_REVENUE = f"category_code IN {tuple(REVENUE_CATEGORIES)}"
 IS_COST = f"category_code IN {tuple(COST_CATEGORIES)}"
 IS_KNOWN_CATEGORY = f"category_code IN {tuple(CATEGORY_NAMES)}"
-VERSION_NAME = lookup("version_code", VERSION_NAMES)
-CATEGORY_NAME = lookup("category_code", CATEGORY_NAMES)
-TYPE_NAME = lookup(
+VERSION_NAME = translate("version_code", VERSION_NAMES)
+CATEGORY_NAME = translate("category_code", CATEGORY_NAMES)
+TYPE_NAME = translate(
     "category_code", {category: TYPE_NAMES[kind] for category, kind in CATEGORY_TYPES.items()}
 )

@@ -58,7 +58,7 @@ def top_cost_accounts(
 def spending_percentiles(
     spark: SparkSession, input_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Give percentiles of monthly spending, so that a household can compare itself with the rest."""
+    """Give percentiles of monthly spending, by which a household can compare itself."""
     store = Store(spark, input_dir, store_dir)
     return statements.spending_percentiles(store.read(LEDGER), store.read(ACCOUNTS))
 

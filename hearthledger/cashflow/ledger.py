@@ -1,5 +1,7 @@
 """The ledger joined to its accounts, entry by entry or already totalled."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from hearthledger.cashflow import codes
@@ -16,7 +18,7 @@ def actuals(ledger: DataFrame) -> DataFrame:
 
 
 def with_account(rows: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add ``account_name`` and ``category_code``; rows without a categorised account are dropped."""
+    """Add ``account_name`` and ``category_code``; drop rows without a categorised account."""
     known = accounts.where(codes.IS_KNOWN_CATEGORY).drop("household_id")
     return rows.join(known, "account_id")
 
@@ -37,29 +39,38 @@ def ledger_view(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def account_totals(ledger: DataFrame, accounts: DataFrame, period: str) -> DataFrame:
-    """Parts to be summed per household, account and ``period``, which is ``MONTH`` or ``YEAR``.
+def parts_with_account(
+    entries: DataFrame, accounts: DataFrame, by: Sequence[str], /, **measures: str
+) -> DataFrame:
+    """``with_account`` for callers that go on to sum the ``measures`` within ``by``.
 
-    Gives the number of dated ``entries``, their ``amount``, and its ``reality`` and ``forecast``
-    shares. While the accounts are few enough to broadcast, a part is a single entry. Beyond that
-    the join shuffles, so entries are totalled first and the busiest account brings it only a row
-    per period.
+    While the accounts are few enough to broadcast, a part is a single entry. Beyond that the join
+    shuffles, so the entries are summed first and the busiest account brings it only a few rows.
     """
-    dated = ledger.where(f"t_date IS NOT NULL AND {codes.IS_KNOWN_VERSION}")
-    keys = ["household_id", "account_id", period]
-    measures = {
-        "entries": "1L",
-        "amount": "amount",
-        "reality": f"IF({codes.IS_REALITY}, amount, 0)",
-        "forecast": f"IF({codes.IS_FORECAST}, amount, 0)",
-    }
+    keys = ["account_id", *by]
     if fits_broadcast(accounts):
-        parts = dated.selectExpr(*keys, *(f"{value} AS {name}" for name, value in measures.items()))
+        parts = entries.selectExpr(*keys, *(f"{sql} AS {name}" for name, sql in measures.items()))
     else:
-        parts = aggregate(dated, keys, **{name: f"sum({value})" for name, value in measures.items()})
+        parts = aggregate(entries, keys, **{name: f"sum({sql})" for name, sql in measures.items()})
     return with_account(parts, accounts)
 
 
+def account_totals(ledger: DataFrame, accounts: DataFrame, period: str) -> DataFrame:
+    """Parts to be summed per household, account and ``period``, which is ``MONTH`` or ``YEAR``.
+
+    Gives the number of dated ``entries``, their ``amount``, and its ``reality`` and ``forecast``.
+    """
+    return parts_with_account(
+        ledger.where(f"t_date IS NOT NULL AND {codes.IS_KNOWN_VERSION}"),
+        accounts,
+        ["household_id", period],
+        entries="1L",
+        amount="amount",
+        reality=f"IF({codes.IS_REALITY}, amount, 0)",
+        forecast=f"IF({codes.IS_FORECAST}, amount, 0)",
+    )
+
+
 def monthly_spending(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     """What each household really ``spent`` per month and cost category, net of refunds."""
     costs = account_totals(actuals(ledger), accounts, MONTH).where(codes.IS_COST)

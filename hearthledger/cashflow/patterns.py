@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from hearthledger.cashflow.ledger import MONTH, actuals, with_account
+from hearthledger.cashflow.ledger import MONTH, actuals, parts_with_account
 from hearthledger.functions.text import normalize_note
 from hearthledger.operators.quantiles import median_and_spread
 from hearthledger.operators.rows import aggregate, compute_once, top_per_key
@@ -54,8 +54,8 @@ def frequent_notes(ledger: DataFrame, accounts: DataFrame, count: int = 20) -> D
     The counts are exact. Common notes collapse before the shuffle and each task passes on only
     its own leaders, so no category is ever gathered in one place.
     """
-    noted = with_account(actuals(ledger).where("note <> ''"), accounts)
-    spellings = aggregate(noted, ["category_code", "note"], uses="count(*)")
+    noted = parts_with_account(actuals(ledger).where("note <> ''"), accounts, ["note"], uses="1L")
+    spellings = aggregate(noted, ["category_code", "note"], uses="sum(uses)")
     notes = compute_once(spellings.withColumn("note", normalize_note("note")), "note")
     counts = aggregate(notes.where("note <> ''"), ["category_code", "note"], estimate="sum(uses)")
     return (

@@ -16,7 +16,9 @@ WITH monthly AS (
         AND e.month_start BETWEEN m.day - INTERVAL 11 MONTH AND m.day
     GROUP BY ALL
 ), shares AS (
-    SELECT *, [round(s * 100000 // if(revenues > 0, revenues, NULL) * 0.00001, 4) FOR s IN spent] AS share
+    SELECT *, [
+        round(s * 100000 // if(revenues > 0, revenues, NULL) * 0.00001, 4) FOR s IN spent
+    ] AS share
     FROM spans
 )
 SELECT household_id, day AS month_start, active_months, revenues,

@@ -1,4 +1,4 @@
-"""Cash-flow statements. Costs are negative, and an entry's type follows its account, not its sign."""
+"""Cash-flow statements. Costs are negative, but it is the account that makes an entry a cost."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -170,7 +170,8 @@ def load_gdp(
 def _pending(store: Store, table: Table, default: date, as_of: date) -> DataFrame:
     """The documents for the days between the last one of ``table`` and ``as_of``."""
     stored_days = store.read(table).selectExpr(f"{table.day} AS b_date")
-    return newer_than(documents.before(store.read(DOCUMENTS), as_of), stored_days, "b_date", default)
+    finished = documents.before(store.read(DOCUMENTS), as_of)
+    return newer_than(finished, stored_days, "b_date", default)
 
 
 def _stock_quotes(store: Store, pages: DataFrame) -> DataFrame:

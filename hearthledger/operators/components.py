@@ -7,6 +7,7 @@ with the logarithm of the longest chain.
 
 from pyspark.sql import DataFrame
 
+from hearthledger.operators.joins import lookup
 from hearthledger.operators.rows import aggregate
 from hearthledger.sources.scratch import materialize
 
@@ -26,12 +27,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Connect each node's higher neighbours to its lowest one."""
     lowest = aggregate(edges, ["high"], lowest="min(low)").withColumnRenamed("high", "low")
-    return edges.join(lowest, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
+    linked = lookup(edges, lowest, ["low"], "left")
+    return linked.selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect each node and its lower neighbours to the lowest of them."""
-    moved = edges.join(aggregate(edges, ["high"], lowest="min(low)"), "high")
+    moved = lookup(edges, aggregate(edges, ["high"], lowest="min(low)"), ["high"])
     return moved.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 

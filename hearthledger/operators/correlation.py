@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from hearthledger.operators.joins import lookup
 from hearthledger.operators.matrices import series_matrix, ship_with_tasks
 from hearthledger.operators.rows import aggregate
 from hearthledger.operators.sizing import spread
@@ -94,7 +95,7 @@ def _for_each_block(
     series = materialize(series.where(f"size(days) >= {min_days}"), "series")
     counts = aggregate(series, ["group"], tiles=f"ceil(count(*) / {tile_size})")
     copies = (
-        series.join(counts, "group")
+        lookup(series, counts, ["group"])
         .selectExpr("*", "pmod(xxhash64(id), tiles) AS tile")
         .selectExpr("*", "explode(sequence(0, tiles - 1)) AS other")
         .selectExpr(

@@ -8,20 +8,23 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from hearthledger.operators.joins import lookup
 from hearthledger.operators.keys import upsert
 from hearthledger.operators.rows import aggregate
 
 _WORD = 32
 
 
-def tab_rows(cells: DataFrame, by: Sequence[str], layout: Mapping[str, int], start: int) -> DataFrame:
+def tab_rows(
+    cells: DataFrame, by: Sequence[str], layout: Mapping[str, int], start: int
+) -> DataFrame:
     """One row per tab and ``row_no`` from ``start`` on whose first ``layout`` column is filled.
 
     ``layout`` maps result names to column numbers. Blank cells are null.
     """
     numbers = ", ".join(map(str, layout.values()))
     filled = cells.where(f"row_no >= {start} AND col_no IN ({numbers}) AND cell_text <> ''")
-    texts = {name: f"max(IF(col_no = {number}, cell_text, NULL))" for name, number in layout.items()}
+    texts = {name: f"max(IF(col_no = {n}, cell_text, NULL))" for name, n in layout.items()}
     return aggregate(filled, [*by, "row_no"], **texts).where(f"{next(iter(layout))} IS NOT NULL")
 
 
@@ -41,7 +44,7 @@ def take_until_blank(
     if only is not None:
         ends = ends.join(only, [name for name in by if name in only.columns])
     rows = tab_rows(cells, by, layout, start)
-    return rows.join(ends, list(by)).where("row_no < first_blank").drop("first_blank")
+    return lookup(rows, ends, by).where("row_no < first_blank").drop("first_blank")
 
 
 def overwrite_cells(cells: DataFrame, changes: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthledger.operators.joins import lookup
 from hearthledger.operators.rows import aggregate, union_all
 
 _ID_LANES = 4096
@@ -19,7 +20,7 @@ def resolve_keys(
 ) -> DataFrame:
     """Add the id that ``dimension`` has for each row's ``names``: the highest, or null if none."""
     ids = aggregate(dimension, names, **{id_column: f"max({id_column})"})
-    return rows.join(ids, list(names), "left")
+    return lookup(rows, ids, names, "left")
 
 
 def new_members(
@@ -42,13 +43,13 @@ def new_members(
     turn = f"row_number() OVER (PARTITION BY {lane} ORDER BY {listed}) - 1L"
     used = union_all([table.select(id_column) for table in (dimension, *facts)])
     first_free = used.selectExpr(f"coalesce(max({id_column}), 0) + 1").scalar()
-    unknown = incoming.join(dimension, list(names), "left_anti")
+    unknown = incoming.join(dimension.select(*names).distinct(), list(names), "left_anti")
     return unknown.withColumn(id_column, first_free + F.expr(f"({turn}) * {_ID_LANES} + {lane}"))
 
 
 def upsert(existing: DataFrame, incoming: DataFrame, by: Sequence[str]) -> DataFrame:
     """Let the incoming rows, one per key, take the place of all existing rows with their key."""
-    return existing.join(incoming, list(by), "left_anti").unionByName(incoming)
+    return lookup(existing, incoming.select(*by), by, "left_anti").unionByName(incoming)
 
 
 def require_unique(rows: DataFrame, by: Sequence[str]) -> None:

@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from hearthledger.operators.joins import lookup
 from hearthledger.operators.rows import aggregate
 from hearthledger.sources.scratch import materialize
 
@@ -44,10 +45,10 @@ def median_and_spread(
         return _by_sorting(values, by)
 
     large = materialize(large, "large-groups")
-    counts = aggregate(values.join(large, by), [*by, "n", "value"], copies="count(*)")
+    counts = aggregate(lookup(values, large, by), [*by, "n", "value"], copies="count(*)")
     centred = _with_median(materialize(counts, "value-counts"), by, "value", "median")
     measured = _with_median(centred, by, "abs(value - median)", "spread")
-    return _by_sorting(values.join(large, by, "left_anti"), by).unionByName(
+    return _by_sorting(lookup(values, large, by, "left_anti"), by).unionByName(
         measured.select(*by, "n", "median", "spread").distinct()
     )
 
@@ -74,6 +75,6 @@ def _with_median(counts: DataFrame, by: list[str], value: str, name: str) -> Dat
         prefixes = aggregate(narrowed, [*by, "n", prefix], copies="sum(copies)")
         upper_half = prefixes.selectExpr("*", running).where("2 * reached >= n")
         found = aggregate(upper_half, by, **{name: f"min(prefix) << {shift}"})
-        narrowed = counts.join(materialize(found, "median-prefix"), by)
+        narrowed = lookup(counts, materialize(found, "median-prefix"), by)
         clamped = f"least(greatest({value}, {name}), {name} + {(1 << shift) - 1})"
     return narrowed

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from hearthledger.operators.joins import lookup
 from hearthledger.operators.matrices import series_matrix, ship_with_tasks
 from hearthledger.operators.rows import aggregate
 from hearthledger.operators.sizing import spread
@@ -100,7 +101,7 @@ def _solve_across_tasks(members: DataFrame, ridge: float, task_limit: int) -> Da
         active = searches.where("NOT done")
         if active.isEmpty():
             sizes = materialize(per_chunk(searches, chunk_sizes, _WEIGHTS), "sizes")
-            summed = sizes.join(aggregate(sizes, ["group"], total="sum(weight)"), "group")
+            summed = lookup(sizes, aggregate(sizes, ["group"], total="sum(weight)"), ["group"])
             return summed.selectExpr("group", "id", "members", "weight / total AS weight")
         parts = per_chunk(active, chunk_sums, "group bigint, position bigint, total double")
         totals = aggregate(parts, ["group", "position"], total="sum(total)")

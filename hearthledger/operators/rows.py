@@ -55,5 +55,8 @@ def compute_once(rows: DataFrame, *columns: str) -> DataFrame:
     parsed or derived column would be computed again for every condition on it. A filter cannot
     pass the generator that these columns now come from. Filters on other columns still do.
     """
-    others = [name for name in rows.columns if name not in columns]
-    return rows.selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")
+    copies = {name: f"_once_{name}" for name in columns}
+    generator = f"inline(array(struct({', '.join(copies)}))) AS ({', '.join(copies.values())})"
+    return rows.selectExpr("*", generator).selectExpr(
+        *(f"{copies[name]} AS {name}" if name in copies else name for name in rows.columns)
+    )

@@ -1,5 +1,6 @@
 """Check the rules that the reports rely on, which files cannot enforce by themselves."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,30 +65,31 @@ def check_constraints(
 ) -> DataFrame:
     """Count, per base table, the rows with a repeated key, a dangling id or a missing value."""
     store = Store(spark, input_dir, store_dir)
-    return union_all([count_violations(store, constraints) for constraints in CONSTRAINTS])
+    return union_all([part for rules in CONSTRAINTS for part in count_violations(store, rules)])
 
 
-def count_violations(store: Store, constraints: Constraints) -> DataFrame:
-    """One row of ``table_name``, ``rule`` and ``violations`` per rule, from a single scan."""
+def count_violations(store: Store, constraints: Constraints) -> Iterator[DataFrame]:
+    """Rows of ``table_name``, ``rule`` and ``violations``, one for each rule of a table."""
     table, parent = constraints.table, constraints.parent
     rows = all_series(store) if table is tables.MACRO_SERIES else store.read(table)
 
-    dangling = [constraints.bad_code] if constraints.bad_code else []
-    if parent:
-        parent_id = parent.schema.names[0]
-        ids = store.read(parent).selectExpr(parent_id, "true AS found")
-        rows = rows.join(ids, parent_id, "left")
-        dangling.append("found IS NULL")
-
-    counts = {}
-    if constraints.key:
-        counts["key"] = "count(*) - 1"
-    if dangling:
-        counts["reference"] = f"count_if({' OR '.join(dangling)})"
+    def totals(groups: DataFrame, **counts: str) -> DataFrame:
+        sums = ", ".join(f"'{rule}', coalesce(sum({count}), 0)" for rule, count in counts.items())
+        return groups.selectExpr(
+            f"'{table.name}' AS table_name", f"stack({len(counts)}, {sums}) AS (rule, violations)"
+        )
+
+    counts = {"key": "count(*) - 1"} if constraints.key else {}
     if constraints.incomplete:
         counts["required"] = f"count_if({constraints.incomplete})"
+    if constraints.bad_code and not parent:
+        counts["reference"] = f"count_if({constraints.bad_code})"
+    if counts:
+        yield totals(aggregate(rows, constraints.key, **counts), **{rule: rule for rule in counts})
 
-    per_key = aggregate(rows, constraints.key, **counts)
-    totals = aggregate(per_key, [], **{rule: f"coalesce(sum({rule}), 0)" for rule in counts})
-    named = totals.selectExpr(f"'{table.name}' AS table_name", "*")
-    return named.unpivot("table_name", list(counts), "rule", "violations")
+    if parent:
+        parent_id = parent.schema.names[0]
+        bad_codes = f"count_if({constraints.bad_code or 'false'})"
+        uses = aggregate(rows, [parent_id], uses="count(*)", bad_codes=bad_codes)
+        ids = store.read(parent).selectExpr(parent_id, "true AS found")
+        yield totals(uses.join(ids, parent_id, "left"), reference="IF(found, bad_codes, uses)")

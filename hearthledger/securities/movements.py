@@ -9,6 +9,7 @@ from hearthledger.functions.exact import from_cents
 from hearthledger.operators.calendars import observed_calendar
 from hearthledger.operators.components import connected_components
 from hearthledger.operators.correlation import correlated_links, pairwise_correlation
+from hearthledger.operators.joins import lookup
 from hearthledger.operators.rolling import with_rolling_range
 from hearthledger.operators.rows import aggregate, derive, first_per_key
 from hearthledger.securities.prices import BY_DAY, log_returns, return_series
@@ -71,10 +72,8 @@ def rolling_price_stats(closes: DataFrame) -> DataFrame:
         f"ln(close / lag(close) OVER ({BY_DAY})) AS log_return",
     )
     # A difference of running totals costs the same for any length; a sliding frame would not.
-    means = {
-        f"mean_{n}": f"IF(seen >= {n}, total - lag(total, {n}, 0) OVER ({BY_DAY}), NULL) / {n * 100}"
-        for n in (50, 200)
-    }
+    sums = {n: f"total - lag(total, {n}, 0) OVER ({BY_DAY})" for n in (50, 200)}
+    means = {f"mean_{n}": f"IF(seen >= {n}, ({sums[n]}) / {n * 100}, NULL)" for n in sums}
     volatility = f"stddev_samp(log_return) OVER ({BY_DAY} ROWS 19 PRECEDING)"
     stats = running.selectExpr(
         *closes.columns,
@@ -150,7 +149,7 @@ def correlated_stock_groups(
         .selectExpr("id", "coalesce(component, id) AS component", "links")
     )
     sizes = aggregate(groups, ["component"], others="count(*)")
-    return members.join(sizes, "component", "left").selectExpr(
+    return lookup(members, sizes, ["component"], "left").selectExpr(
         "id AS stock_id",
         "component AS group_id",
         "coalesce(others, 0) + 1 AS group_size",

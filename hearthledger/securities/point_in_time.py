@@ -118,8 +118,8 @@ def tune_signal_thresholds(
 
     At each month end, a pair of thresholds takes the stock's band position, limited to -1 to 1 and
     0 without a band. Its skill is the correlation of that position with the next year's return.
-    Training ends early enough for all its returns to be known before validation starts. A market
-    with fewer than ``min_observations``, or without a better pair, keeps the fixed thresholds.
+    Training ends early enough for all its returns to be known before validation starts. Ties go to
+    the pair nearest the fixed one, which a market with fewer than ``min_observations`` keeps.
     """
     buys = sorted({BUY_MAX_RETURN, *buy_candidates})
     sells = sorted({SELL_MIN_RETURN, *sell_candidates})
@@ -142,7 +142,8 @@ def tune_signal_thresholds(
         ),
     )
     merit = f"IF(training_observations >= {min_observations}, round(training_skill, 9), NULL)"
-    return first_per_key(compared, ["market_id"], f"{merit} DESC, tuned, buy_max, sell_min")
+    departure = f"abs(buy_max - {BUY_MAX_RETURN}D) + abs(sell_min - {SELL_MIN_RETURN}D)"
+    return first_per_key(compared, ["market_id"], f"{merit} DESC, {departure}, buy_max, sell_min")
 
 
 def _trials(known: DataFrame, buys: Sequence[float], sells: Sequence[float]) -> DataFrame:

@@ -100,9 +100,7 @@ def latest_price(prices: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 def month_end_quotes(prices: DataFrame, stocks: DataFrame) -> DataFrame:
     """Each stock's last quote of every month that is positive after split adjustment, as stored."""
-    quotes = adjust_splits(attach_security(prices, stocks.select("stock_id", "splits")))
-    usable = compute_once(quotes, "price_cents").where("price_cents > 0")
-    stored = usable.selectExpr("stock_id", "b_date", "raw_price AS price")
+    stored = _usable_quotes(prices, stocks).selectExpr("stock_id", "b_date", "raw_price AS price")
     return latest_price(stored, ["trunc(b_date, 'month') AS month"]).drop("month")
 
 
@@ -113,9 +111,7 @@ def daily_quotes(prices: DataFrame) -> DataFrame:
 
 def daily_closes(prices: DataFrame, stocks: DataFrame) -> DataFrame:
     """Each stock's positive split-adjusted ``close`` per day, in whole hundredths."""
-    quotes = attach_security(daily_quotes(prices), stocks.select("stock_id", "splits"))
-    closes = adjust_splits(quotes).selectExpr("stock_id", "b_date", "price_cents AS close")
-    return compute_once(closes, "close").where("close > 0")
+    return _usable_quotes(prices, stocks).selectExpr("stock_id", "b_date", "price_cents AS close")
 
 
 def log_returns(closes: DataFrame) -> DataFrame:
@@ -128,3 +124,8 @@ def return_series(returns: DataFrame) -> DataFrame:
     """One row per stock, with its ``days``, as day numbers, and the returns as ``values``."""
     points = "sort_array(collect_list(struct(unix_date(b_date) AS day, log_return)))"
     return aggregate(returns, ["stock_id"], days=f"{points}.day", values=f"{points}.log_return")
+
+
+def _usable_quotes(prices: DataFrame, stocks: DataFrame) -> DataFrame:
+    quotes = attach_security(daily_quotes(prices), stocks.select("stock_id", "splits"))
+    return compute_once(adjust_splits(quotes), "price_cents").where("price_cents > 0")

@@ -42,8 +42,8 @@ def report_figures(reports: DataFrame) -> DataFrame:
     """Per stock and report date, the balance sheet and the results of the trailing four quarters.
 
     Those are the calendar quarters that end with the last one reported on that date. Every report
-    counts, so overlapping ones count twice and missing ones leave a partial sum; ``report_coverage``
-    shows where. A date with only malformed periods has a balance sheet but no results.
+    counts, so overlapping ones count twice and missing ones leave a partial sum;
+    ``report_coverage`` shows where. A date with only malformed periods has no results.
     """
     parts = aggregate(
         _with_quarters(reports),

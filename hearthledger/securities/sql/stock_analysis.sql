@@ -1,6 +1,7 @@
 -- uses: quote_returns attach_latest_report trailing_four_quarters
 SELECT b_date, q.stock_id, price, ticker, shares, report_currency, exchange_rate,
-    last_report_publish_date, assets, equity, last_reported_quarter, profit_last_4q, revenue_last_4q,
+    last_report_publish_date, assets, equity, last_reported_quarter,
+    profit_last_4q, revenue_last_4q,
     try_cast(round(profit_last_4q::HUGEINT * exchange_rate) AS BIGINT) AS profit_last_4q_czk,
     try_cast(round(revenue_last_4q::HUGEINT * exchange_rate) AS BIGINT) AS revenue_last_4q_czk,
     try_cast(round(assets::HUGEINT * exchange_rate) AS BIGINT) AS assets_czk,

@@ -29,7 +29,7 @@ def replace_quarantine(store: Store, subject: str, rows: DataFrame) -> None:
 
 
 def extend_quarantine(store: Store, subject: str, rows: DataFrame) -> None:
-    """Add the refused ones of ``rows``, unless they are known; for loads that only see new input."""
+    """Add the refused ones of ``rows``, unless they are known; for loads of new input only."""
     table = quarantine_table(subject)
     refused = _refused(rows)
     if store.has_written(table):

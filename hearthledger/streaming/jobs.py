@@ -174,7 +174,7 @@ def stream_cashflow_totals(
     store_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Follow the ledger, keeping totals per household, month and category, however late entries are.
+    """Follow the ledger, keeping totals per household, month and category, for any month.
 
     Entries that cannot be placed in a month, version and category are quarantined.
     """

@@ -18,7 +18,7 @@ _PLAUSIBLE_YEAR = f"IF(number >= {FIRST_YEAR} AND number <= {LAST_YEAR}, int(num
 
 
 def list_workbooks(cells: DataFrame) -> DataFrame:
-    """Every cash-flow workbook with its ``year``, which is null unless it states a plausible one."""
+    """Every cash-flow workbook with its ``year``, null unless it states a plausible one."""
     number = F.when(F.expr(_IS_YEAR_CELL), parse_amount("cell_text"))
     numbered = cells.where(_IS_CASHFLOW).withColumn("number", number)
     return aggregate(numbered, BOOK, year=f"max({_PLAUSIBLE_YEAR})")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hearthledger.functions.text import parse_amount
 from hearthledger.operators.grid import overwrite_cells
+from hearthledger.operators.joins import lookup
 from hearthledger.operators.rows import aggregate, union_all
 from hearthledger.workbooks import layout
 from hearthledger.workbooks.books import dated, with_tab
@@ -35,7 +36,7 @@ def named_budget(cells: DataFrame, books: DataFrame) -> DataFrame:
 
 
 def reconcile_forecast(budget: DataFrame, as_of: date) -> DataFrame:
-    """Set past months' ``plan`` to the outcome, and raise this month's if it is already exceeded."""
+    """Set past months' ``plan`` to the outcome, and raise this month's if it is exceeded."""
     return budget.withColumnRenamed("plan", "plan_before").selectExpr(
         "*",
         f"""CASE WHEN {_months_ahead(as_of)} < 0 THEN actual
@@ -47,9 +48,8 @@ def reconcile_forecast(budget: DataFrame, as_of: date) -> DataFrame:
 
 def updated_plan_tabs(cells: DataFrame, reconciled: DataFrame) -> DataFrame:
     """The plan tabs of the reconciled workbooks, as cells. Only changed ones get a new text."""
-    tabs = cells.where(f"sheet = '{PLAN_TAB}'").join(
-        reconciled.select(*BOOK).distinct(), BOOK, "left_semi"
-    )
+    books = reconciled.select(*BOOK).distinct()
+    tabs = lookup(cells.where(f"sheet = '{PLAN_TAB}'"), books, BOOK, "left_semi")
     changes = reconciled.where("changed").selectExpr(
         *BOOK,
         f"'{PLAN_TAB}' AS sheet",
@@ -79,13 +79,13 @@ def budget_variance(budget: DataFrame, as_of: date) -> DataFrame:
     )
     return aggregate(
         months,
-        ["household_id", "year", "row_no", "side", "account"],
+        [*BOOK, "year", "row_no", "side", "account"],
         plan_closed="sum(IF(closed, plan_before, 0))",
         actual_closed="sum(IF(closed, actual, 0))",
         variance="sum(IF(closed, surplus, 0))",
         bad_months="int(count_if(closed AND surplus < 0))",
         outlook="sum(plan)",
-    )
+    ).drop("book_no")
 
 
 def report_tab_reconciliation(cells: DataFrame, books: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from hearthledger.cashflow import codes
 from hearthledger.concurrency import together
+from hearthledger.operators.joins import lookup
 from hearthledger.operators.keys import new_members, require_unique, resolve_keys, upsert
 from hearthledger.operators.rows import first_per_key
 from hearthledger.sources.quarantine import accepted, first_problem, replace_quarantine
@@ -38,7 +39,7 @@ def register_accounts(
 
 
 def upsert_balance(existing: DataFrame, opening: DataFrame) -> DataFrame:
-    """``existing`` with the opening balances in place of any of their day, and each row's action."""
+    """``existing`` with the opening balances in place of any of their day, and an ``action``."""
     stored_days = existing.selectExpr(*_ANCHOR_KEY, "'replaced' AS action").distinct()
     incoming = opening.join(stored_days, _ANCHOR_KEY, "left").fillna({"action": "inserted"})
     return upsert(existing.selectExpr("*", "'kept' AS action"), incoming, _ANCHOR_KEY)
@@ -59,11 +60,9 @@ def loaded_years(new_entries: DataFrame) -> DataFrame:
 
 def ledger_reload_diff(ledger: DataFrame, accounts: DataFrame, new_entries: DataFrame) -> DataFrame:
     """The inserts, updates and deletes that ``new_entries`` would make among the actual entries."""
-    old_entries = (
-        _with_year(ledger.where(codes.IS_REALITY))
-        .join(loaded_years(new_entries), ["household_id", "year"], "left_semi")
-        .join(accounts.selectExpr("account_id", "account_name AS account"), "account_id", "left")
-    )
+    names = accounts.selectExpr("account_id", "account_name AS account")
+    reloaded = _by_loaded_year(ledger.where(codes.IS_REALITY), new_entries, "left_semi")
+    old_entries = reloaded.join(names, "account_id", "left")
     content = "struct(t_date, account, amount, coalesce(note, '') AS note)"
     pairs = old_entries.selectExpr(*_ENTRY_KEY, f"{content} AS old").join(
         new_entries.selectExpr(*_ENTRY_KEY, f"{content} AS new"), _ENTRY_KEY, "full"
@@ -134,10 +133,8 @@ def replace_years(store: Store, new_entries: DataFrame) -> None:
         lambda: require_unique(new_entries, _ENTRY_KEY),
     )
 
-    kept = _with_year(store.read(LEDGER, years)).join(
-        loaded_years(new_entries), ["household_id", "year"], "left_anti"
-    )
-    ledger = upsert(kept.drop("year"), conform(new_entries, LEDGER), _ENTRY_KEY)
+    kept = _by_loaded_year(store.read(LEDGER, years), new_entries, "left_anti")
+    ledger = upsert(kept, conform(new_entries, LEDGER), _ENTRY_KEY)
     store.replace_partitions(LEDGER, ledger, years)
 
 
@@ -159,5 +156,7 @@ def _load_ledger(store: Store, books: DataFrame, as_of: date) -> DataFrame:
     return accepted(checked)
 
 
-def _with_year(ledger: DataFrame) -> DataFrame:
-    return ledger.selectExpr("*", "year(t_date) AS year")
+def _by_loaded_year(ledger: DataFrame, new_entries: DataFrame, how: str) -> DataFrame:
+    """The stored entries within (``left_semi``) or outside (``left_anti``) the loaded years."""
+    dated = ledger.selectExpr("*", "year(t_date) AS year")
+    return lookup(dated, loaded_years(new_entries), ["household_id", "year"], how).drop("year")

@@ -19,7 +19,7 @@ def extract_accounts(cells: DataFrame, books: DataFrame) -> DataFrame:
     """The listed accounts; ``category_code`` is null where the category is not a known one."""
     listed = cells.where(f"sheet = '{layout.METRICS_TAB}' AND row_no IN {layout.ACCOUNT_ROWS}")
     rows = tab_rows(listed, BOOK, layout.ACCOUNT_COLUMNS, min(layout.ACCOUNT_ROWS))
-    code = codes.lookup("category", {name: code for code, name in codes.CATEGORY_NAMES.items()})
+    code = codes.translate("category", {name: code for code, name in codes.CATEGORY_NAMES.items()})
     return rows.join(dated(books), BOOK, "left_semi").selectExpr("*", f"{code} AS category_code")
 
 

@@ -177,9 +177,10 @@ def refresh_watchlist(
     """
     store = Store(spark, input_dir, store_dir)
     cells = store.read(CELLS)
+    live = quotes.current_prices(store.read(DOCUMENTS), store.read(STOCKS))
     prices, watchlist = together(
         spark,
-        lambda: materialize(quotes.current_prices(store.read(DOCUMENTS), store.read(STOCKS)), "live"),
+        lambda: materialize(live, "live-prices"),
         lambda: materialize(securities.extract_securities(cells), "watchlist"),
     )
     if prices.isEmpty():
@@ -217,7 +218,7 @@ def load_dividends(spark: SparkSession, input_dir: str, store_dir: str | None =
 
 
 def load_reports(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Load just the company reports, after the stocks they need; return each row and its verdict."""
+    """Load just the reports, after the stocks they need; return each row and its verdict."""
     store = Store(spark, input_dir, store_dir)
     securities_load.load_stocks(store)
     return securities_load.refresh_reports(store)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hearthledger.functions.dates import DayStyle, parse_day, parse_period
 from hearthledger.functions.text import parse_fee, parse_number, parse_percent
 from hearthledger.operators.grid import overwrite_cells, tab_rows, take_until_blank
+from hearthledger.operators.joins import lookup
 from hearthledger.sources.quarantine import first_problem
 from hearthledger.workbooks import layout
 
@@ -75,11 +76,8 @@ def extract_dividends(cells: DataFrame) -> DataFrame:
 
 def extract_reports(cells: DataFrame, stocks: DataFrame) -> DataFrame:
     """The company results on the tabs that are named after a ticker of ``stocks``."""
-    tabs = (
-        cells.where(f"book_no = {layout.STOCK_BOOK}")
-        .withColumnRenamed("sheet", "ticker")
-        .join(stocks.select("ticker").distinct(), "ticker", "left_semi")
-    )
+    named = cells.where(f"book_no = {layout.STOCK_BOOK}").withColumnRenamed("sheet", "ticker")
+    tabs = lookup(named, stocks.select("ticker").distinct(), ["ticker"], "left_semi")
     tab, figures = [*_HOUSEHOLD, "ticker"], ["income", "profit", "assets", "equity"]
     typed = (
         tab_rows(tabs, tab, layout.REPORT_COLUMNS, layout.REPORTS_FIRST_ROW)
@@ -92,7 +90,7 @@ def extract_reports(cells: DataFrame, stocks: DataFrame) -> DataFrame:
 
 def refresh_watchlist(watchlist: DataFrame, quotes: DataFrame) -> DataFrame:
     """Each watchlist row with its ticker's ``price``; null, not the old price, if it has none."""
-    priced = watchlist.join(quotes, "ticker", "left")
+    priced = lookup(watchlist, quotes, ["ticker"], "left")
     return priced.select("household_id", "row_no", "ticker", "price")
 
 

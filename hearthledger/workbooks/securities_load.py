@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthledger.concurrency import together
+from hearthledger.operators.joins import lookup
 from hearthledger.operators.keys import new_members, resolve_keys
 from hearthledger.operators.rows import first_per_key, union_all
 from hearthledger.sources.quarantine import accepted, replace_quarantine
@@ -18,7 +19,7 @@ from hearthledger.workbooks import securities
 def update_securities(stocks: DataFrame, listed: DataFrame) -> DataFrame:
     """Overwrite currency and shares, even with null, on every stock whose ticker is ``listed``."""
     updates = listed.selectExpr("ticker", "struct(report_currency, shares) AS listed")
-    return stocks.join(updates, "ticker", "left").selectExpr(
+    return lookup(stocks, updates, ["ticker"], "left").selectExpr(
         "* EXCEPT (report_currency, shares, listed)",
         "IF(listed IS NULL, report_currency, listed.report_currency) AS report_currency",
         "IF(listed IS NULL, shares, listed.shares) AS shares",

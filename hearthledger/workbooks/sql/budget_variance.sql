@@ -1,6 +1,7 @@
 -- uses: extract_budget
 WITH months AS (
-    SELECT *, (year, month) < (2016, 6) AS closed, if(side = 'R', 1, -1) * (actual - plan) AS surplus
+    SELECT *, (year, month) < (2016, 6) AS closed,
+        if(side = 'R', 1, -1) * (actual - plan) AS surplus
     FROM extract_budget WHERE account IS NOT NULL
 )
 SELECT household_id, year, row_no, side, account,

@@ -13,4 +13,6 @@ SELECT household_id, concat_ws('_', year, month, side, row_no) AS entry_id,
     coalesce(cell[first_column + 2].text, '') AS note
 FROM blocks
 WHERE month IS NOT NULL AND row_no >= 2 AND account IS NOT NULL
-QUALIFY row_no = 1 + row_number() OVER (PARTITION BY household_id, year, month, side ORDER BY row_no)
+QUALIFY row_no = 1 + row_number() OVER (
+    PARTITION BY household_id, year, month, side ORDER BY row_no
+)

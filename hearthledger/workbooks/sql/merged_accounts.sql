@@ -9,6 +9,7 @@ WITH unknown AS (
 SELECT account_id, account_id AS stored_id, household_id, account_name, category_code
 FROM tr_account
 UNION ALL
-SELECT (SELECT coalesce(max(account_id), 0) FROM (FROM tr_account UNION BY NAME FROM tr_transaction))
+SELECT
+    (SELECT coalesce(max(account_id), 0) FROM (FROM tr_account UNION BY NAME FROM tr_transaction))
     + row_number() OVER (ORDER BY household_id, account_name), NULL, *
 FROM unknown

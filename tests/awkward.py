@@ -18,7 +18,8 @@ _NAMES = ["Salary", "salary", "Rent", "Rent ", "Café", "Gifts", " "]
 _CATEGORIES = ["Job", "Passive", "Rest", "Needs", "Savings", "Wants", "wants", "", None]
 _NOTES = [None, "", "Shop", " SHOP\n", "Šnek  bar", "it's", "\t"]
 _AMOUNTS = ["1,234.99", "1 234", "(50)", "-12 Kč", "+7", " 300", "", None, "9" * 25, "300", "500"]
-_NUMBERS = ["10", "2.5", "-2.5", " 1,000.505 ", "0", "7", "3", "12 m", "", None, "1e3", "999999.995"]
+_NUMBERS = ["10", "2.5", "-2.5", " 1,000.505 ", "0", "7", "3"]
+_NUMBERS += ["12 m", "", None, "1e3", "999999.995"]
 _FEES = ["15%", "27.5%", "free", "", "1,040.256", "-3", "99999999"]
 _DAYS = ["2015-1-5", "2015-07-01", "2016-05-11", "2014-12-31", "2015-02-30", "5.1.2015", " ", None]
 _PERIODS = ["2014", "2015H1", "2015H2", "2015Q4", "2016Q1", "2015Q5", "1899", "2015 ", "", "x"]
@@ -88,7 +89,8 @@ def _market(random: Random) -> dict[str, list]:
         for stock in (1, 1, 2, 3, 4, 5, 6, 9):
             usual = f"{40 * market * random.uniform(0.9, 1.1):.2f}"
             if random.random() < 0.9:
-                prices.append((stock, pick([usual] * 40 + ["0.00", "-1.00", "56.00", "40.00"]), day))
+                price = pick([usual] * 40 + ["0.00", "-1.00", "56.00", "40.00"])
+                prices.append((stock, price, day))
     prices += [(6, "0.01", "2014-10-31"), (5, "99999999.99", "2015-10-31")]
 
     edges = [*days[::40], "2014-12-31", "2015-01-01", "2015-01-31", "2016-06-15", "2016-06-16"]
@@ -111,10 +113,11 @@ def _market(random: Random) -> dict[str, list]:
         dated = pick([date(year + 1, 1, 1), date(year, 7, 1), date(year, 10, 1)])
         stock = pick([1, 2, 3, 4, 5, 6, 7, 9])
         reports.append((stock, dated, year, periods, number, *random.choices(figures, k=4)))
+    levels = {"CZK": ["1"], "EUR": ["27.05", "0.5"], "USD": ["0", "999"]}
     rates = [
         (day, currency, pick(choices))
         for day in days
-        for currency, choices in {"CZK": ["1"], "EUR": ["27.05", "0.5"], "USD": ["0", "999"]}.items()
+        for currency, choices in levels.items()
         if random.random() < 0.95
     ]
     return {

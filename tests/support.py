@@ -76,7 +76,8 @@ def duck(input_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in INPUT_TABLES:
         path = Path(input_dir, f"{name}.parquet")
-        connection.sql(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.sql(f"CREATE VIEW {name} AS FROM '{files}'")
     return connection
 
 
@@ -89,7 +90,7 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 def assert_same_rows(found: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Compare in any order; floats to nine digits, everything else exactly."""
-    found, expected = sorted(map(tuple, found), key=_order), sorted(map(tuple, expected), key=_order)
+    found, expected = (sorted(map(tuple, rows), key=_order) for rows in (found, expected))
     for found_row, expected_row in zip(found, expected):
         if found_row != expected_row and not all(map(_alike, found_row, expected_row)):
             assert found_row == expected_row

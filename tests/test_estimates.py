@@ -86,15 +86,16 @@ def test_growth_turns_the_costs_into_what_was_returned(spark, data_dir):
     assert [row[:4] for row in found] == [row[:4] for row in expected]
     for row, (*_, lots) in zip(found, expected):
         costs, days = np.array(lots, float).T
+        years, returned = days / 365, float(row.returned)
         if row.growth is None:
-            assert not costs @ 0.01 ** (days / 365) <= float(row.returned) <= costs @ 100 ** (days / 365)
+            assert not costs @ 0.01**years <= returned <= costs @ 100**years
         else:
-            assert costs @ row.growth ** (days / 365) == pytest.approx(float(row.returned), rel=1e-9)
+            assert costs @ row.growth**years == pytest.approx(returned, rel=1e-9)
 
 
 def test_growth_is_exact_at_one_and_reported_up_to_its_limits(spark, input_dir):
     sales = ["0.99", "1", "100", "100.01", "10000", "10000.01"]
-    lots = [(n, 1, 1, "2014-01-01", 100, 0, "2015-01-01", price, 0) for n, price in enumerate(sales)]
+    lots = [(n, 1, 1, "2014-01-01", 100, 0, "2015-01-01", sale, 0) for n, sale in enumerate(sales)]
     found = portfolio.money_weighted_return(spark, write_inputs(input_dir, st_trades=lots))
     growth = [row[1] for row in rows_of(found, "household_id", "growth")]
     assert growth[1:-1] == pytest.approx([0.01, 1, 1.0001, 100], rel=1e-11)

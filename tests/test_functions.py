@@ -22,7 +22,8 @@ CASES = {
     ),
     "whole number": (
         lambda column: text.parse_number(column, "int"),
-        {"1,000": 1000, " 2.5 ": 3, "-2.5": -3, "2.49": 2, "12 m": None, "5\n": None, "9" * 10: None},
+        {"1,000": 1000, " 2.5 ": 3, "-2.5": -3, "2.49": 2}
+        | dict.fromkeys(["12 m", "5\n", "9" * 10]),
     ),
     "decimal number": (
         lambda column: text.parse_number(column, "decimal(8,2)"),

@@ -99,7 +99,8 @@ def test_the_ledger_load_rewrites_only_the_years_it_must(location, store):
 
 
 def test_the_written_plan_keeps_unchanged_text_and_is_final(spark, location, store, tmp_path):
-    others = tab(1, 1, "Metrics", {3: {11: "2016"}}) + tab(1, 1, "Report", {8: ["", "1000", "7", "8"]})
+    others = tab(1, 1, "Metrics", {3: {11: "2016"}})
+    others += tab(1, 1, "Report", {8: ["", "1000", "7", "8"]})
     plan = tab(1, 1, "Forecast", {1: ["Title"], 8: {1: "Salary", 2: "1,000.50", 3: "5", 9: "6 Kč"}})
     write_inputs(store.input_dir, sheet_cells=others + plan * 2)
     assert workbooks.reconcile_forecast(*location).where("changed").count() == 2
@@ -170,7 +171,8 @@ def test_a_second_catch_up_writes_nothing(location, store, job, table, rows, ref
         document(5, "index_csv", "2016-06-01", '"Day,Level\n1.6.2016,"5"\n'),
         document(6, "gdp_csv", "2016-06-01", ",Q4,1\n2016,Q1,2\n,Q1,3\n"),
     ]
-    write_inputs(store.input_dir, stock=[STOCK], st_price=[(1, 1, "2016-01-04")], feed_docs=documents)
+    stored = [(1, 1, "2016-01-04")]
+    write_inputs(store.input_dir, stock=[STOCK], st_price=stored, feed_docs=documents)
     job(*location)
     after_first = files_in(store.path)
     job(*location)

@@ -41,7 +41,7 @@ def test_as_of_join_takes_the_latest_entry_of_each_history(spark):
     days = [day(n) for n in (-129, -128, -1, 0, 1, 127, 128, 129, 5000, 90_000)]
     rows = [(key, when) for key in (1, 1, 2, 3) for when in [*days, None]]
     histories = [
-        {(key, when): random.choice([None, 1, 2]) for key in (1, 2) for when in random.sample(days, 4)}
+        {(key, on): random.choice([None, 1, 2]) for key in (1, 2) for on in random.sample(days, 4)}
         for _ in "ab"
     ]
     frames = [

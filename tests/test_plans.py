@@ -5,6 +5,9 @@ import re
 import pytest
 
 from hearthledger.catalog import all_jobs
+from hearthledger.operators.asof import as_of_join
+from hearthledger.operators.joins import lookup
+from hearthledger.operators.rows import aggregate
 from hearthledger.securities.mart import MarketData, stock_analysis
 from hearthledger.settings import DEFAULT_AS_OF
 from hearthledger.sources.store import Store
@@ -15,8 +18,8 @@ JOBS = all_jobs()
 # Jobs that return their whole plan without running it, with the most shuffles each may need.
 SHUFFLES = {
     "read_cells": 0,
-    "extract_daily_quotes": 2,
-    "extract_transactions": 7,
+    "extract_daily_quotes": 3,
+    "extract_transactions": 8,
     "budget_variance": 4,
     "ledger_view": 2,
     "cashflow_rollup": 4,
@@ -55,6 +58,28 @@ def test_plans_stay_distributed_and_in_the_jvm(spark_at_scale, tables_dir, plan_
     assert plan.count("Exchange") <= SHUFFLES[name]
 
 
+@pytest.mark.parametrize("join", ["lookup", "as of"])
+def test_a_hot_key_is_split_among_tasks(spark, plan_of, join):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.files.openCostInBytes", "0")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = session.range(0, 60_000, 1, 6).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS key", "DATE'2016-01-04' AS day", "xxhash64(id) AS payload"
+    )
+    table = aggregate(rows, ["key"], copies="count(*)")
+    if join == "lookup":
+        joined = lookup(rows, table, ["key"])
+    else:
+        joined = as_of_join(rows, "key", "day", [table])
+
+    result = aggregate(joined, ["key"], top="max(payload % copies)").where("top > 0")
+    assert len(result.collect()) == 1
+    assert "skew=true" in plan_of(result)
+
+
 def test_the_ledger_is_pruned_filtered_and_totalled_first(spark_at_scale, tables_dir, plan_of):
     result = JOBS["spending_mix"](spark_at_scale, tables_dir)
     details = plan_of(result, "formatted")

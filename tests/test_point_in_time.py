@@ -59,7 +59,8 @@ def skills(days: pd.DataFrame, buy_max: float, sell_min: float, split: date) ->
                 buy = past.past_year_score[past.past_year_return <= buy_max].min()
                 sell = past.past_year_score[past.past_year_return >= sell_min].max()
                 ratio = 1 + 2 * (buy - row.score) / (sell - buy) if abs(sell - buy) > 0 else 0
-                trials.append((row.b_date, later.b_date, np.clip(ratio, -1, 1), later.past_year_return))
+                position = np.clip(ratio, -1, 1)
+                trials.append((row.b_date, later.b_date, position, later.past_year_return))
     table = pd.DataFrame(trials, columns=["start", "end", "position", "outcome"])
     parts = table[table.end <= split - timedelta(1)], table[table.start >= split]
     return [part.position.corr(part.outcome) for part in parts]

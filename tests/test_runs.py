@@ -36,7 +36,7 @@ def contents(store):
     ],
     ids=["daily", "macro"],
 )
-def test_a_stopped_run_is_simply_started_again(spark, input_dir, store_dir, run, interrupted, stage):
+def test_a_stopped_run_is_just_started_again(spark, input_dir, store_dir, run, interrupted, stage):
     landed = files_in(write_awkward_inputs(input_dir, seed=3))
     expected = duck(input_dir).sql(sql_models.statement(run.__name__)).fetchall()
     store = Store(spark, input_dir, store_dir)
