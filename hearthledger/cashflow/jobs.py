@@ -91,6 +91,19 @@ def cash_shortfall(
     return balances.cash_shortfall(store.read(LEDGER), store.read(BALANCES), as_of)
 
 
+def balance_drift(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Measure the cash that came or went between two known balances without being entered."""
+    store = Store(spark, input_dir, store_dir)
+    return balances.balance_drift(store.read(LEDGER), store.read(BALANCES))
+
+
+def duplicate_entries(
+    spark: SparkSession, input_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """List entries that seem to have been typed twice, and by how much they distort the totals."""
+    return patterns.duplicate_entries(Store(spark, input_dir, store_dir).read(LEDGER))
+
+
 def recurring_payments(
     spark: SparkSession, input_dir: str, store_dir: str | None = None
 ) -> DataFrame:

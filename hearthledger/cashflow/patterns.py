@@ -31,6 +31,18 @@ def recurring_payments(ledger: DataFrame, min_months: int = 6) -> DataFrame:
     return runs.where(f"months >= {min_months}").drop("run")
 
 
+def duplicate_entries(ledger: DataFrame) -> DataFrame:
+    """Groups of actual entries that agree in account, date, amount and a non-empty note.
+
+    Without a note, two equal purchases in a month are too common to be suspect.
+    """
+    noted = actuals(ledger).where("t_date IS NOT NULL AND amount <> 0 AND note <> ''")
+    groups = aggregate(
+        noted, ["household_id", "account_id", "t_date", "amount", "note"], entries="count(*)"
+    )
+    return groups.where("entries > 1").selectExpr("*", "amount * (entries - 1) AS excess")
+
+
 def unusual_entries(ledger: DataFrame, min_entries: int = 12, spreads: int = 10) -> DataFrame:
     """Entries further from their account's median than ``spreads`` median deviations.
 

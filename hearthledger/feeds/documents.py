@@ -11,6 +11,7 @@ LIVE_QUOTES = "live_quotes"
 FX_RATES = "fx_rates"
 INDEX_CSV = "index_csv"
 GDP_CSV = "gdp_csv"
+TAB_CSV = "tab_csv"
 
 # The order of downloads. It is part of the data, so no result depends on the order of arrival.
 FETCH = ["fetched_at", "fetch_id"]

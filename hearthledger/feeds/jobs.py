@@ -19,7 +19,7 @@ from hearthledger.operators.increments import newer_than
 from hearthledger.operators.keys import upsert
 from hearthledger.operators.rows import aggregate, first_per_key, union_all
 from hearthledger.settings import DEFAULT_AS_OF, HISTORY_START
-from hearthledger.sources.files import read_csv_documents
+from hearthledger.sources.files import landed_documents
 from hearthledger.sources.quarantine import accepted, extend_quarantine
 from hearthledger.sources.scratch import cached, materialize
 from hearthledger.sources.store import Store, partitions_of
@@ -81,6 +81,24 @@ def extract_live_quotes(
     return found.select("fetch_id", "position", "market_id", "b_date", "ticker", "price")
 
 
+def extract_fx_rates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List each day's exchange rates with the document that they are taken from."""
+    checked = rates.check_rate_documents(Store(spark, input_dir).read(DOCUMENTS))
+    return rates.extract_fx_rates(checked).drop("fetched_at")
+
+
+def read_index_csv(spark: SparkSession, input_dir: str, csv_dir: str | None = None) -> DataFrame:
+    """List every dated line of every index file, which shows how a level was revised over time."""
+    lines = series.read_index_csv(landed_documents(spark, input_dir, documents.INDEX_CSV, csv_dir))
+    return accepted(lines).drop("fetched_at", "line")
+
+
+def extract_gdp(spark: SparkSession, input_dir: str, csv_dir: str | None = None) -> DataFrame:
+    """List the quarters of every GDP sheet, which shows how an estimate was revised over time."""
+    records = series.extract_gdp(landed_documents(spark, input_dir, documents.GDP_CSV, csv_dir))
+    return accepted(records).drop("fetched_at", "line")
+
+
 def load_daily_quotes(
     spark: SparkSession, input_dir: str, store_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -179,7 +197,7 @@ def _stock_quotes(store: Store, pages: DataFrame) -> DataFrame:
 
 
 def _latest_files(store: Store, feed: str, csv_dir: str | None) -> DataFrame:
-    landed = read_csv_documents(store.spark, csv_dir, feed) if csv_dir else store.read(DOCUMENTS)
+    landed = landed_documents(store.spark, store.input_dir, feed, csv_dir)
     return documents.latest_per_market(landed.where("body IS NOT NULL"), feed)
 
 

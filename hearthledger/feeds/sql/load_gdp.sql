@@ -1,18 +1,7 @@
--- uses: csv_rows
-WITH kept AS (
-    SELECT *, regexp_extract(field_2, 'Q([1-4])', 1) AS quarter,
-        arg_max(field_1, row_no) OVER (PARTITION BY fetch_id ORDER BY row_no) AS year
-    FROM csv_rows WHERE feed = 'gdp_csv' AND is_latest AND quarter <> '' AND field_3 IS NOT NULL
-), quarters AS (
-    SELECT market_id, last_day(make_date(year::INT, 3 * quarter::INT, 1)) AS obs_day,
-        first(field_3 ORDER BY row_no) AS text
-    FROM kept WHERE regexp_full_match(year, '(19|20)\d\d') GROUP BY ALL
-)
-SELECT market_id, obs_day,
-    try_cast(regexp_extract(replace(text, ',', ''), '^ *([+-]?\d+(\.\d+)?) *$', 1)
-        AS DECIMAL(10,0)) AS obs_value
-FROM quarters q
-WHERE obs_day > coalesce(
+-- uses: extract_gdp csv_rows
+SELECT market_id, obs_day, obs_value
+FROM extract_gdp q
+WHERE fetch_id IN (SELECT fetch_id FROM csv_rows WHERE is_latest) AND obs_day > coalesce(
     (SELECT max(s.obs_day) FROM macro_series s WHERE series = 'gdp' AND s.market_id = q.market_id),
     DATE '2007-01-01'
 )

@@ -25,6 +25,14 @@ def parse_amount(text: Column | str) -> Column:
     return _or_zero(digits.try_cast("bigint"), "bigint")
 
 
+def amount_problem(text: Column | str) -> Column:
+    """Why ``parse_amount`` would miss what was meant: ``unreadable``, ``cut short`` or null."""
+    plain = _without_commas(text)
+    starts_well = F.rlike(plain, F.lit(rf"\A\s*{_INTEGER}"))
+    goes_on = F.rlike(plain, F.lit(rf"(?s)\A\s*(?>{_DECIMAL}).*[0-9]"))
+    return F.when(~starts_well, "unreadable").when(goes_on, "cut short")
+
+
 def parse_number(text: Column | str, data_type: str) -> Column:
     """The whole text as a number of ``data_type``, thousands separators ignored, else null."""
     digits = F.regexp_extract(_without_commas(text), rf"\A *({_DECIMAL}) *\z", 1)

@@ -1,4 +1,4 @@
-"""Set up a store from exported history."""
+"""Set up a store from exported history, and say what it holds."""
 
 from functools import partial
 
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthledger.cashflow import codes
 from hearthledger.concurrency import together
-from hearthledger.operators.rows import aggregate, union_all
+from hearthledger.operators.rows import union_all
 from hearthledger.plans.views import register_ledger_view, register_tables
 from hearthledger.sources import tables
 from hearthledger.sources.exports import load_table, verify_export
@@ -23,34 +23,49 @@ _CODE_ROWS = {
 }
 
 
-def init_store(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
+def init_store(
+    spark: SparkSession, input_dir: str, store_dir: str | None = None, without_history: bool = False
+) -> DataFrame:
     """Write the code tables and copy the exported base tables, whatever the store held before.
 
-    Afterwards the store no longer needs the exports. Nothing is written if an export's columns are
-    not as declared, and no table is written that has a null in a required column. Returns each
-    table's size and date range, to be checked against the source.
+    Afterwards the store no longer needs the exports; ``without_history`` starts with empty tables
+    instead. Nothing is written if an export's columns are not as declared, and no table is written
+    that has a null in a required column. Returns each table's size and date range.
     """
     store = Store(spark, input_dir, store_dir)
-    together(spark, *(partial(verify_export, spark, input_dir, t) for t in tables.BASE_TABLES))
+    if not without_history:
+        together(spark, *(partial(verify_export, spark, input_dir, t) for t in tables.BASE_TABLES))
 
     def take_over(table: Table) -> DataFrame:
         if table in _CODE_ROWS:
             columns = pa.table(list(zip(*_CODE_ROWS[table])), table.schema.names)
             rows = spark.createDataFrame(columns).coalesce(1)
+        elif without_history:
+            rows = spark.createDataFrame([], table.schema).limit(0)
         else:
             rows = load_table(spark, input_dir, table)
-        day = table.day or "date(NULL)"
-        return aggregate(
-            store.replace(table, rows),
-            [],
-            table_name=f"'{table.name}'",
-            row_count="count(*)",
-            first_day=f"min({day})",
-            last_day=f"max({day})",
-        )
+        return _summary(table, store.replace(table, rows))
 
     written = [*tables.BASE_TABLES, *_CODE_ROWS]
     summaries = together(spark, *(partial(take_over, table) for table in written))
     register_tables(store, written)
     register_ledger_view(store)
     return union_all(summaries)
+
+
+def high_water_marks(
+    spark: SparkSession, input_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Show each base table's size and date range, to see at a glance how far the loads have got."""
+    store = Store(spark, input_dir, store_dir)
+    return union_all([_summary(table, store.read(table)) for table in tables.BASE_TABLES])
+
+
+def _summary(table: Table, rows: DataFrame) -> DataFrame:
+    day = table.day or "date(NULL)"
+    return rows.selectExpr(
+        f"'{table.name}' AS table_name",
+        "count(*) AS row_count",
+        f"min({day}) AS first_day",
+        f"max({day}) AS last_day",
+    )

@@ -1,4 +1,4 @@
-"""Sums of net dividends per share, as histories for ``as_of_join``.
+"""Dividends per share, mainly as sums over time for ``as_of_join``.
 
 A sum over a range of days changes only where a dividend enters or leaves the range. Tabulating it
 there once per stock turns a range join, which would pair every quote with every dividend, into a
@@ -55,3 +55,19 @@ def dividend_history(dividends: DataFrame, **sums: Reach) -> DataFrame:
     so_far = "OVER (PARTITION BY stock_id ORDER BY valid_from)"
     totals = (f"IF(sum({n}_count) {so_far} > 0, sum({n}) {so_far}, NULL) AS {n}" for n in sums)
     return daily.selectExpr("stock_id", "valid_from", *totals)
+
+
+def doubtful_dividends(dividends: DataFrame) -> DataFrame:
+    """The dividends whose typed net amount does not follow from gross, exchange rate and tax.
+
+    A missing rate is taken for 1. Gross and net are rounded to hundredths, so the net may be off by
+    a hundredth of the base currency plus one of the paying currency.
+    """
+    rate = "coalesce(exchange_rate, 1)"
+    gross, tolerance = f"dividend_brutto * {rate}", f"0.01 * (1 + abs({rate}))"
+    net = f"{gross} * (1 - tax_rate)"
+    return dividends.where(f"abs(dividend_netto_czk - {net}) > {tolerance}").selectExpr(
+        "*",
+        f"CAST({net} AS DECIMAL(18,2)) AS expected_netto_czk",
+        f"abs(dividend_netto_czk - {gross}) <= {tolerance} AS tax_ignored",
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthledger.functions.exact import from_cents
 from hearthledger.operators.increments import high_water_mark, latest_day_snapshot
 from hearthledger.securities import (
+    dividends,
     mart,
     movements,
     point_in_time,
@@ -195,6 +196,19 @@ def tune_signal_thresholds(
     return point_in_time.tune_signal_thresholds(known, date(as_of.year - 2, 1, 1))
 
 
+def doubtful_dividends(
+    spark: SparkSession, input_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """List the net dividends that look mistyped, since all yields and returns rest on them."""
+    return dividends.doubtful_dividends(Store(spark, input_dir, store_dir).read(DIVIDENDS))
+
+
+def rate_gaps(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
+    """List the missing exchange rates that leave quotes without valuation multiples."""
+    store = Store(spark, input_dir, store_dir)
+    return prices.rate_gaps(store.read(PRICES), store.read(STOCKS), store.read(RATES))
+
+
 def quote_gaps(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
     """List where a stock's quotes break off, to catch failed downloads and delistings."""
     return movements.quote_gaps(Store(spark, input_dir, store_dir).read(PRICES))

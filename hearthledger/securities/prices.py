@@ -88,6 +88,16 @@ def attach_fx(quotes: DataFrame, rates: DataFrame) -> DataFrame:
     return quotes.join(daily, ["b_date", "report_currency"], "left")
 
 
+def rate_gaps(prices: DataFrame, stocks: DataFrame, rates: DataFrame) -> DataFrame:
+    """The days and report currencies that lack a rate, with the number of ``quotes`` needing it."""
+    counts = aggregate(prices.where("b_date IS NOT NULL"), ["stock_id", "b_date"], n="count(*)")
+    reporting = stocks.where("report_currency IS NOT NULL").select("stock_id", "report_currency")
+    needed = aggregate(
+        counts.join(reporting, "stock_id"), ["b_date", "report_currency"], quotes="sum(n)"
+    )
+    return attach_fx(needed, rates).where("exchange_rate IS NULL").select(*needed.columns)
+
+
 def latest_price(prices: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Each stock's last dated quote as stored, overall or ``within`` periods; on a tie the top."""
     return aggregate(

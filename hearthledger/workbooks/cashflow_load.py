@@ -45,8 +45,10 @@ def upsert_balance(existing: DataFrame, opening: DataFrame) -> DataFrame:
     return upsert(existing.selectExpr("*", "'kept' AS action"), incoming, _ANCHOR_KEY)
 
 
-def combine_ledger(actual: DataFrame, forecast: DataFrame) -> DataFrame:
-    """Actual and forecast entries as one table, told apart by ``version_code``."""
+def combine_ledger(cells: DataFrame, books: DataFrame, as_of: date) -> DataFrame:
+    """The actual and the forecast entries of ``books``, told apart by ``version_code``."""
+    actual = entries.extract_transactions(cells, books)
+    forecast = budget.remaining_forecast(budget.named_budget(cells, books), as_of)
     shared = [*_ENTRY_KEY, "t_date", "account AS account_name", "amount"]
     return actual.selectExpr(*shared, "note", f"{codes.REALITY} AS version_code").unionByName(
         forecast.selectExpr(*shared, "'' AS note", f"{codes.FORECAST} AS version_code")
@@ -140,12 +142,8 @@ def replace_years(store: Store, new_entries: DataFrame) -> None:
 
 def _load_ledger(store: Store, books: DataFrame, as_of: date) -> DataFrame:
     load_accounts(store, books)
-    cells, current = store.read(CELLS), last_per_year(books)
-    actual = entries.extract_transactions(cells, current)
-    forecast = budget.remaining_forecast(budget.named_budget(cells, current), as_of)
-    resolved = resolve_keys(
-        combine_ledger(actual, forecast), store.read(ACCOUNTS), _ACCOUNT_KEY, "account_id"
-    )
+    named = combine_ledger(store.read(CELLS), last_per_year(books), as_of)
+    resolved = resolve_keys(named, store.read(ACCOUNTS), _ACCOUNT_KEY, "account_id")
     problem = first_problem({"unknown account": "account_id IS NULL"})
     checked = materialize(resolved.withColumn("reason", problem), "entries")
     together(

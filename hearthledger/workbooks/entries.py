@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthledger.cashflow import codes
-from hearthledger.functions.text import parse_amount
+from hearthledger.functions.text import amount_problem, parse_amount
 from hearthledger.operators.grid import tab_rows, take_until_blank
 from hearthledger.operators.rows import first_per_key
 from hearthledger.workbooks import layout
@@ -61,6 +61,30 @@ def extract_transactions(cells: DataFrame, books: DataFrame) -> DataFrame:
     )
 
 
+def misread_amounts(cells: DataFrame) -> DataFrame:
+    """The amount cells of month and budget tabs that lose more than their decimals when read.
+
+    A text is ``unreadable`` if it starts with no number, like ``(50)``, and ``cut short`` if more
+    digits follow the one it starts with, like ``1 234``.
+    """
+    amount, months = layout.ENTRY_COLUMNS["amount"], tuple(layout.BUDGET_MONTH_COLUMNS)
+    on_month_tab = (
+        f"sheet IN {layout.MONTH_TABS} AND row_no >= {layout.ENTRY_FIRST_ROW} "
+        f"AND col_no IN {amount, amount + layout.COST_BLOCK_OFFSET}"
+    )
+    on_budget_tab = (
+        f"sheet IN {layout.PLAN_TAB, layout.ACTUAL_TAB} "
+        f"AND row_no IN {layout.BUDGET_ROWS} AND col_no IN {months}"
+    )
+    amounts = cells.where(
+        f"book_no > {layout.STOCK_BOOK} AND cell_text <> '' AND ({on_month_tab} OR {on_budget_tab})"
+    )
+    judged = amounts.withColumns(
+        {"read_as": parse_amount("cell_text"), "problem": amount_problem("cell_text")}
+    )
+    return judged.where("problem IS NOT NULL").distinct()
+
+
 def as_entries(rows: DataFrame, forecast: bool) -> DataFrame:
     """Give sheet rows with a ``magnitude`` the id, date and signed amount of a ledger entry."""
     return rows.withColumns(

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthledger.cashflow.codes import IS_FORECAST, IS_REALITY
 from hearthledger.concurrency import together
 from hearthledger.feeds import quotes
+from hearthledger.feeds.documents import TAB_CSV
 from hearthledger.operators.rows import aggregate
 from hearthledger.settings import DEFAULT_AS_OF
 from hearthledger.sources import tables
-from hearthledger.sources.files import read_csv_documents
+from hearthledger.sources.files import landed_documents
 from hearthledger.sources.scratch import materialize
 from hearthledger.sources.store import Store
 from hearthledger.sources.tables import ACCOUNTS, CELLS, DOCUMENTS, LEDGER, STOCKS
@@ -33,9 +34,20 @@ def read_cells(spark: SparkSession, input_dir: str, csv_dir: str | None = None)
 
     Takes the landed documents, or the files ``<csv_dir>/<workbook>/<tab>.csv`` if that is given.
     """
-    if csv_dir:
-        return tab_exports.read_cells(read_csv_documents(spark, csv_dir, tab_exports.TAB_FEED))
-    return tab_exports.read_cells(Store(spark, input_dir).read(DOCUMENTS))
+    return tab_exports.read_cells(landed_documents(spark, input_dir, TAB_CSV, csv_dir))
+
+
+def import_workbooks(spark: SparkSession, input_dir: str, csv_dir: str | None = None) -> DataFrame:
+    """Turn CSV exports of workbook tabs into a ``sheet_cells`` table, so that they can be loaded.
+
+    Takes the landed documents, or the files ``<csv_dir>/<household>-<book>/<tab>.csv`` if given.
+    """
+    return tab_exports.import_workbooks(landed_documents(spark, input_dir, TAB_CSV, csv_dir))
+
+
+def misread_amounts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the amount cells that load without complaint but not as they were meant."""
+    return entries.misread_amounts(Store(spark, input_dir).read(CELLS))
 
 
 def extract_accounts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -73,6 +85,11 @@ def remaining_forecast(
     return budget.remaining_forecast(lines, as_of)
 
 
+def combine_ledger(spark: SparkSession, input_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """List all entries, actual and forecast, that the workbooks offer to the ledger."""
+    return cashflow_load.combine_ledger(*_cells_and_books(spark, input_dir), as_of)
+
+
 def budget_variance(spark: SparkSession, input_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Show how well each budget line has been kept so far, and where the year is heading."""
     lines = budget.named_budget(*_cells_and_books(spark, input_dir))

@@ -1,14 +1,14 @@
--- uses: workbook_entries extract_accounts dated_books last_books
+-- uses: combine_ledger extract_accounts dated_books last_books
 WITH known AS (
-    SELECT household_id, account_name AS account FROM tr_account
+    SELECT household_id, account_name FROM tr_account
     UNION
     SELECT household_id, account_name
     FROM extract_accounts JOIN last_books USING (household_id, book_no)
     WHERE category_code IS NOT NULL
 ), incoming AS (
     SELECT e.*, true AS is_new
-    FROM workbook_entries e
-    JOIN known USING (household_id, account)
+    FROM combine_ledger e
+    JOIN known USING (household_id, account_name)
     JOIN (FROM dated_books JOIN last_books USING (household_id, book_no)) b
         ON b.household_id = e.household_id AND b.year = year(t_date)
 ), ledger AS (

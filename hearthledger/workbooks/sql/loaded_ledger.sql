@@ -1,8 +1,8 @@
--- uses: workbook_entries merged_accounts
+-- uses: combine_ledger merged_accounts
 WITH incoming AS (
-    SELECT e.* EXCLUDE (account), max(account_id) AS account_id
-    FROM workbook_entries e
-    JOIN merged_accounts a ON a.household_id = e.household_id AND a.account_name = e.account
+    SELECT e.* EXCLUDE (account_name), max(account_id) AS account_id
+    FROM combine_ledger e
+    JOIN merged_accounts USING (household_id, account_name)
     GROUP BY ALL
 )
 FROM tr_transaction t

@@ -219,7 +219,7 @@ def _documents(random: Random) -> list:
         "tab_csv": lambda: pick(["", "\ufeff"]) + sheet(_NAMES, [*_NOTES, 'a "b", c'], _AMOUNTS),
     }
     days = ["2007-01-01", "2016-05-16", "2016-05-18", "2016-05-19", "2016-06-14", "2016-06-15"]
-    names = ["book/JAN.csv", "a/b/Report.csv.csv", "plain.csv", "book/"]
+    names = ["book-1-2013/JAN.csv", "a/7_0/Report.csv.csv", "plain.csv", "book/"]
     times = ["2016-06-15 09:59:59", "2016-06-15 10:00", "2016-06-15 10:30", "2016-06-14 23:10"]
     return [
         (fetch_id, feed, pick([1, 2, 6, None]), pick(names), pick(days), pick(times))

@@ -16,6 +16,7 @@ from hearthledger.plans.runs import StageFailed, daily_run, macro_daily_run
 from hearthledger.sources import tables
 from hearthledger.sources.exports import SchemaMismatch
 from hearthledger.sources.store import Store
+from hearthledger.workbooks.jobs import load_cashflow
 from tests.awkward import write_awkward_inputs
 from tests.support import assert_same_rows, duck, files_in, rows_of, stop_before, write_inputs
 
@@ -74,6 +75,19 @@ def test_a_new_store_stands_on_its_own_and_answers_sql(spark, input_dir, store_d
     assert capsys.readouterr().out.count("Job") == 1
 
 
+def test_a_new_user_gets_from_exported_tabs_to_a_ledger(spark, input_dir, store_dir, tmp_path):
+    workbook = tmp_path / "tabs" / "7-2016"
+    workbook.mkdir(parents=True)
+    (workbook / "Metrics.csv").write_text("\n\nSalary,Job,,,,,,,,,2016\n")
+    (workbook / "MAR.csv").write_text('Revenue,Amount\nSalary,"1,200"\n')
+    folders = ["--input-dir", input_dir, "--csv-dir", str(workbook.parent)]
+    cli.main(["import_workbooks", *folders, "--output", f"{input_dir}/sheet_cells.parquet"])
+
+    init_store(spark, input_dir, store_dir, without_history=True)
+    ledger = load_cashflow(spark, input_dir, store_dir)
+    assert rows_of(ledger) == [(7, "2016_3_R_2", "2016-03-01", "Salary", 1200, "", 1)]
+
+
 def test_setup_refuses_missing_and_mistyped_columns(spark, input_dir, store_dir):
     write_inputs(input_dir)
     mistyped = pa.table({"household_id": [1], "balance": ["much"]})
