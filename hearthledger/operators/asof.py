@@ -32,8 +32,8 @@ def as_of_join(
 
     The histories are merged into spans of days within which nothing changes, and the spans are cut
     at the start of every time bucket that holds rows. That makes the lookup a single equi-join on
-    key and bucket, however many histories there are. The rows are never sorted by key, so a key
-    with a large share of them spreads over its buckets, which adaptive execution can split further.
+    key and bucket, however many histories there are. A key with a large share of the rows spreads
+    over its buckets, which adaptive execution can split further.
 
     Finding the buckets reads ``rows`` a second time. Where that is costly, ``like`` names a cheaper
     table with the same keys and days.

@@ -4,6 +4,7 @@ from collections.abc import Iterable
 
 from hearthledger.cashflow.ledger import ledger_view
 from hearthledger.sources import tables
+from hearthledger.sources.quarantine import quarantine_tables
 from hearthledger.sources.store import Store
 from hearthledger.sources.tables import Table
 
@@ -25,5 +26,6 @@ def register_ledger_view(store: Store) -> None:
 def register_all(store: Store) -> None:
     """Register every table that exists, and the ledger view, as a new SQL session needs to."""
     register_tables(store, filter(store.exists, tables.by_name().values()))
+    register_tables(store, quarantine_tables(store))
     if store.exists(tables.LEDGER):
         register_ledger_view(store)

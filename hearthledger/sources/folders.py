@@ -16,7 +16,7 @@ class Folder:
         """Whether this folder, or the entry ``name`` below it, is there."""
         return self._files.exists(self._resolve(name))
 
-    def list(self, name: str = "") -> list[str]:
+    def names(self, name: str = "") -> list[str]:
         """The sorted names in this folder or the subfolder ``name``; none if it is missing."""
         if not self.exists(name):
             return []

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from hearthledger.sources.store import Store
 from hearthledger.sources.tables import Table
 
+_PREFIX = "quarantine_"
+
 
 def first_problem(checks: dict[str, str]) -> Column:
     """The first reason whose SQL condition holds, or null for a good row."""
@@ -20,7 +22,13 @@ def accepted(rows: DataFrame) -> DataFrame:
 
 def quarantine_table(subject: str) -> Table:
     """The table of one load's refused rows; ``record`` holds a row and its origin as JSON."""
-    return Table(f"quarantine_{subject}", "reason string NOT NULL, record string NOT NULL")
+    return Table(_PREFIX + subject, "reason string NOT NULL, record string NOT NULL")
+
+
+def quarantine_tables(store: Store) -> list[Table]:
+    """The quarantine tables that ``store`` holds."""
+    names = (name for name in store.table_names() if name.startswith(_PREFIX))
+    return [quarantine_table(name.removeprefix(_PREFIX)) for name in names]
 
 
 def replace_quarantine(store: Store, subject: str, rows: DataFrame) -> None:

@@ -3,9 +3,9 @@
 Overwriting plain Parquet in place loses the table if the job stops half way. So every write goes
 to a new numbered folder, which counts only once its marker file exists::
 
-    <store>/st_price/000001-full/         the whole table
-    <store>/st_price/000002-append/       more rows
-    <store>/st_price/000003-partitions/   new contents of some years
+    <store>/st_price/00000001-full/         the whole table
+    <store>/st_price/00000002-append/       more rows
+    <store>/st_price/00000003-partitions/   new contents of some years
 
 A reader therefore sees each table wholly before or wholly after a write, a job may read the table
 that it replaces, and nothing is ever deleted. Each table must have one writer at a time.
@@ -51,10 +51,18 @@ class Store:
 
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows of ``table``, or of some partitions. Later writes do not affect them."""
-        folders, replaced, complete = self._current_folders(table)
-        if partitions is not None:
-            folders = {name: part for name, part in folders.items() if part in partitions}
-        if complete or not table.export:
+        writes = self.current_writes(table)
+        folders, replaced = [], set()
+        for version in writes:
+            written = self._data_folders(table, version)
+            folders += [
+                name
+                for name, part in written.items()
+                if part not in replaced and (partitions is None or part in partitions)
+            ]
+            if _kind(version) == _PARTITIONS:
+                replaced.update(written.values())
+        if not table.export or (writes and _kind(writes[-1]) == _FULL):
             return self._scan(table, folders)
 
         rows = load_table(self.spark, self.input_dir, table)
@@ -98,29 +106,38 @@ class Store:
         """Whether a write to ``table``, or one with this ``label``, has been completed."""
         return any(
             self._is_complete(table, version)
-            for version in self._folder.list(table.name)
+            for version in self._versions(table)
             if label is None or version.endswith(f"-{label}")
         )
 
-    def current_writes(self, table: Table) -> set[str]:
-        """The names of the writes that hold some of the current rows of ``table``."""
-        return {name.split("/")[0] for name in self._current_folders(table)[0]}
+    def table_names(self) -> list[str]:
+        """The names of the tables that have a folder in the store."""
+        return [name for name in self._folder.names() if not name.startswith(("_", "."))]
+
+    def current_writes(self, table: Table) -> list[str]:
+        """The completed writes that make up ``table``, newest first, back to the last full one."""
+        current = []
+        for version in reversed(self._versions(table)):
+            if self._is_complete(table, version):
+                current.append(version)
+                if _kind(version) == _FULL:
+                    break
+        return current
 
     def unused_folders(self, table: Table) -> list[str]:
         """The paths of superseded and abandoned writes, for a retention policy to expire."""
-        used = self.current_writes(table)
-        newest = max(used, default="")
+        current = self.current_writes(table)
         return [
             f"{self.path}/{table.name}/{version}"
-            for version in self._folder.list(table.name)
-            if version not in used and version < newest
+            for version in self._versions(table)
+            if current and version < current[0] and version not in current
         ]
 
     def _write(
         self, table: Table, rows: DataFrame, kind: str, label: str, partitions: Collection[int] = ()
     ) -> str:
-        taken = (int(name.split("-")[0]) for name in self._folder.list(table.name))
-        version = f"{max(taken, default=0) + 1:06d}-{kind}" + (f"-{label}" if label else "")
+        taken = (int(name.split("-")[0]) for name in self._versions(table))
+        version = f"{max(taken, default=0) + 1:08d}-{kind}" + (f"-{label}" if label else "")
         target = f"{table.name}/{version}"
 
         rows = conform(rows, table)
@@ -136,24 +153,9 @@ class Store:
         log.info("%s: wrote %s", table.name, version)
         return version
 
-    def _current_folders(self, table: Table) -> tuple[dict[str, int | None], set[int], bool]:
-        """Walk back to the last full write.
-
-        Returns the folders that hold current rows, the partitions replaced on the way, and whether
-        a full write was reached.
-        """
-        folders, replaced = {}, set()
-        for version in reversed(self._folder.list(table.name)):
-            if not self._is_complete(table, version):
-                continue
-            written = self._data_folders(table, version)
-            folders |= {name: part for name, part in written.items() if part not in replaced}
-            kind = version.split("-")[1]
-            if kind == _FULL:
-                return folders, replaced, True
-            if kind == _PARTITIONS:
-                replaced.update(written.values())
-        return folders, replaced, False
+    def _versions(self, table: Table) -> list[str]:
+        """The folders of all writes to ``table``, completed or not, oldest first."""
+        return [name for name in self._folder.names(table.name) if name[0].isdigit()]
 
     def _data_folders(self, table: Table, version: str) -> dict[str, int | None]:
         """The folders of one write that hold files, each with its partition."""
@@ -161,7 +163,7 @@ class Store:
             return {version: None}
         return {
             f"{version}/{name}": int(name.removeprefix(f"{_PART}="))
-            for name in self._folder.list(f"{table.name}/{version}")
+            for name in self._folder.names(f"{table.name}/{version}")
             if name.startswith(f"{_PART}=")
         }
 
@@ -188,3 +190,7 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
 def partitions_of(rows: DataFrame, table: Table) -> list[int]:
     """The partitions of ``table`` that ``rows`` fall in. The calendar bounds their number."""
     return sorted(row[0] for row in rows.selectExpr(table.partition).distinct().collect())
+
+
+def _kind(version: str) -> str:
+    return version.split("-")[1]

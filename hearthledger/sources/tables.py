@@ -254,7 +254,8 @@ STREAMED_FLOWS = Table(
 )
 CASH_POSITIONS = Table(
     "cash_positions",
-    "household_id bigint, anchor_date date, cash bigint, entries bigint, last_date date",
+    """household_id bigint, anchor_date date, anchor_balance bigint, cash bigint, entries bigint,
+    last_date date""",
 )
 CASHFLOW_TOTALS = Table(
     "cashflow_totals",

@@ -9,52 +9,68 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from hearthledger.sources.folders import Folder
 from hearthledger.sources.scratch import cached
 from hearthledger.sources.store import Store, partitions_of
 from hearthledger.sources.tables import Table
 
 
+class CheckpointLost(RuntimeError):
+    """A stream's table exists without its checkpoint, so what it has taken in is unknown."""
+
+
 def catch_up(
     store: Store,
     stream: DataFrame,
     table: Table,
     extract: Callable[[DataFrame, str], DataFrame],
     combine: Callable[[DataFrame], DataFrame],
+    follow_up: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """Merge all that has landed since the last call into ``table``, stop, and return the table.
 
     ``extract`` turns a batch into rows of the table; it also gets a label that is the same whenever
     that batch is replayed. ``combine`` reduces such rows to one per key. It must not care how they
     are ordered or grouped, and then neither does the table care how the input arrives.
+    ``follow_up`` gets each batch after it has been merged, and must bear being repeated.
 
     The checkpoint records which files make up each batch, and the table's write carries the batch's
-    label. A batch that is replayed after a crash finds its label and is skipped.
+    label. A batch that is replayed after a crash finds its label and is not merged again.
     """
-    columns = table.schema.names
+    checkpoint = Folder(store.spark, f"{store.path}/_checkpoints/{table.name}")
+    if store.has_written(table) and not checkpoint.exists():
+        raise CheckpointLost(f"{checkpoint.path} is missing; start afresh in a new store folder")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def take(batch: DataFrame, batch_id: int) -> None:
         label = f"batch{batch_id}"
-        if store.has_written(table, label):
-            return
-        changes = combine(extract(batch, label).select(*columns))
-        if not store.has_written(table):
-            store.replace(table, changes, label)
-        elif not table.partition:
-            store.replace(table, combine(store.read(table).unionByName(changes)), label)
-        else:
-            with cached(changes):
-                touched = partitions_of(changes, table)
-                merged = combine(store.read(table, touched).unionByName(changes))
-                store.replace_partitions(table, merged, touched, label)
-
-    query = (
-        stream.writeStream.foreachBatch(merge)
-        .option("checkpointLocation", f"{store.path}/_checkpoints/{table.name}")
-        .trigger(availableNow=True)
-        .start()
-    )
+        if not store.has_written(table, label):
+            changes = combine(extract(batch, label).select(*table.schema.names))
+            _merge(store, table, changes, combine, label)
+        if follow_up:
+            follow_up(batch)
+
+    writer = stream.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint.path)
+    query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
     return store.read(table)
+
+
+def _merge(
+    store: Store,
+    table: Table,
+    changes: DataFrame,
+    combine: Callable[[DataFrame], DataFrame],
+    label: str,
+) -> None:
+    if not store.has_written(table):
+        store.replace(table, changes, label)
+    elif not table.partition:
+        store.replace(table, combine(store.read(table).unionByName(changes)), label)
+    else:
+        with cached(changes):
+            touched = partitions_of(changes, table)
+            merged = combine(store.read(table, touched).unionByName(changes))
+            store.replace_partitions(table, merged, touched, label)

@@ -9,19 +9,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthledger.cashflow import codes
 from hearthledger.cashflow.balances import latest_balance
 from hearthledger.cashflow.ledger import MONTH, account_totals, actuals
 from hearthledger.feeds import documents, quotes, rates, series
 from hearthledger.feeds.documents import FETCH, NEWEST_FIRST, OLDEST_FIRST
-from hearthledger.operators.rows import aggregate, first_per_key
+from hearthledger.operators.rows import first_per_key
 from hearthledger.portfolio.holdings import POSITION, open_positions, value_positions
 from hearthledger.securities.prices import latest_price
 from hearthledger.settings import DEFAULT_AS_OF, HISTORY_START
 from hearthledger.sources import tables
 from hearthledger.sources.exports import stream_table
-from hearthledger.sources.quarantine import accepted, first_problem, quarantine_batch
+from hearthledger.sources.quarantine import accepted, quarantine_batch
 from hearthledger.sources.store import Store
+from hearthledger.streaming import folds
 from hearthledger.streaming.catch_up import catch_up
 
 
@@ -106,34 +106,14 @@ def stream_live_bars(
     """Follow the live pages, condensing each ticker's prices into one candlestick per hour."""
     store = Store(spark, input_dir, store_dir)
     stocks = store.read(tables.STOCKS)
-
-    def ticks(batch: DataFrame, _: str) -> DataFrame:
-        found = quotes.extract_live_quotes(batch, stocks)
-        first = first_per_key(found, ["fetch_id", "ticker"], "position")
-        return first.where("price > 0").selectExpr(
-            "ticker",
-            "date(fetched_at) AS day",
-            "hour(fetched_at) AS hour",
-            *(f"price AS {name}" for name in ("open", "high", "low", "close")),
-            "1L AS ticks",
-            *(f"struct({OLDEST_FIRST}) AS {name}" for name in ("opened", "closed")),
-        )
-
-    def bars(rows: DataFrame) -> DataFrame:
-        return aggregate(
-            rows,
-            ["ticker", "day", "hour"],
-            open="min_by(open, opened)",
-            high="max(high)",
-            low="min(low)",
-            close="max_by(close, closed)",
-            ticks="sum(ticks)",
-            opened="min(opened)",
-            closed="max(closed)",
-        )
-
-    pages = _feed(store, documents.LIVE_QUOTES, files_per_batch)
-    return catch_up(store, pages, tables.HOURLY_BARS, ticks, bars).drop("opened", "closed")
+    bars = catch_up(
+        store,
+        _feed(store, documents.LIVE_QUOTES, files_per_batch),
+        tables.HOURLY_BARS,
+        extract=lambda batch, _: folds.tick_bars(quotes.extract_live_quotes(batch, stocks)),
+        combine=folds.combine_bars,
+    )
+    return bars.drop("opened", "closed")
 
 
 def stream_cash_position(
@@ -144,28 +124,29 @@ def stream_cash_position(
 ) -> DataFrame:
     """Follow the ledger, keeping each household's cash on hand.
 
-    The stream keeps sums per household and date, and the anchors are applied to those. A new
-    anchor therefore takes effect without any entry being read again.
+    Behind the positions, the stream keeps sums per household and date. A new anchor can therefore
+    take effect without any entry being read again.
     """
     store = Store(spark, input_dir, store_dir)
+    anchors = latest_balance(store.read(tables.BALANCES))
+
+    def update_positions(arrived: DataFrame) -> None:
+        positions, flows = store.read(tables.CASH_POSITIONS), store.read(tables.STREAMED_FLOWS)
+        updated = folds.upsert_positions(positions, flows, anchors, arrived)
+        store.replace(tables.CASH_POSITIONS, updated)
+
+    if store.has_written(tables.CASH_POSITIONS):
+        update_positions(arrived=anchors.limit(0))
     entries = actuals(stream_table(spark, input_dir, tables.LEDGER, files_per_batch))
-    day = ["household_id", "t_date"]
-    flows = catch_up(
+    catch_up(
         store,
-        entries.where("t_date IS NOT NULL").select(*day, "amount"),
+        entries.where("t_date IS NOT NULL").select("household_id", "t_date", "amount"),
         tables.STREAMED_FLOWS,
         extract=lambda batch, _: batch.selectExpr("*", "1L AS entries"),
-        combine=lambda rows: aggregate(rows, day, amount="sum(amount)", entries="sum(entries)"),
-    )
-    anchored = flows.join(latest_balance(store.read(tables.BALANCES)), "household_id")
-    positions = aggregate(
-        anchored.where("t_date >= anchor_date"),
-        ["household_id", "anchor_date"],
-        cash="max(anchor_balance) + sum(amount)",
-        entries="sum(entries)",
-        last_date="max(t_date)",
+        combine=folds.combine_flows,
+        follow_up=update_positions,
     )
-    return store.replace(tables.CASH_POSITIONS, positions)
+    return store.read(tables.CASH_POSITIONS).drop("anchor_balance")
 
 
 def stream_cashflow_totals(
@@ -180,26 +161,13 @@ def stream_cashflow_totals(
     """
     store = Store(spark, input_dir, store_dir)
     accounts = store.read(tables.ACCOUNTS)
-    problem = first_problem(
-        {
-            "no date": "t_date IS NULL",
-            "unknown version": f"NOT {codes.IS_KNOWN_VERSION}",
-            "unknown account": "category_code IS NULL",
-            "unknown category": f"NOT {codes.IS_KNOWN_CATEGORY}",
-        }
-    )
 
     def extract(batch: DataFrame, label: str) -> DataFrame:
-        placed = batch.join(accounts.select("account_id", "category_code"), "account_id", "left")
-        quarantine_batch(store, "streamed_entries", placed.withColumn("reason", problem), label)
+        quarantine_batch(store, "streamed_entries", folds.check_entries(batch, accounts), label)
         return account_totals(batch, accounts, MONTH)
 
-    def combine(rows: DataFrame) -> DataFrame:
-        sums = {name: f"sum({name})" for name in ("entries", "reality", "forecast")}
-        return aggregate(rows, ["household_id", "month_start", "category_code"], **sums)
-
     entries = stream_table(spark, input_dir, tables.LEDGER, files_per_batch).drop("note")
-    return catch_up(store, entries, tables.CASHFLOW_TOTALS, extract, combine)
+    return catch_up(store, entries, tables.CASHFLOW_TOTALS, extract, folds.combine_totals)
 
 
 def stream_holdings_value(

@@ -16,6 +16,9 @@ pytest.register_assert_rewrite("tests.support")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.buffer.pageSize": "1m",
+        # Thousands of tiny jobs finish sooner with the quick compiler and a simple collector.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+        "-XX:+UseParallelGC -Xms1500m -Xmn512m -XX:MetaspaceSize=512m",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
     }

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from hearthledger import sql_models
+from hearthledger import cli, sql_models
 from hearthledger.feeds import jobs as feeds
 from hearthledger.macro.jobs import export_series_report
 from hearthledger.sources import tables
@@ -94,7 +94,8 @@ def test_the_ledger_load_rewrites_only_the_years_it_must(location, store):
     assert rewritten == {"part=2013", "part=2016"}
     assert reasons(store, "accounts") == ["unknown category"]
     assert reasons(store, "workbooks") == ["workbook without a year"]
-    ((reason, record),) = store.read(quarantine_table("entries")).collect()
+    refused = cli.sql(store.spark, store.input_dir, "TABLE quarantine_entries", store.path)
+    ((reason, record),) = refused.collect()
     assert (reason, json.loads(record)["entry_id"]) == ("unknown account", "2016_1_C_3")
 
 

@@ -71,6 +71,13 @@ def test_compaction_keeps_the_rows_and_only_lists_what_is_unused(spark, store):
     assert not any(row[1] in file for row in unused for file in store.read(PRICES).inputFiles())
 
 
+def test_an_empty_full_write_stays_in_use_because_it_hides_the_export(store):
+    store.replace(PRICES, prices(store))
+    store.append(PRICES, prices(store, NEW))
+    assert rows_of(store.read(PRICES)) == [NEW]
+    assert store.unused_folders(PRICES) == []
+
+
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     (file,) = materialize(spark.range(3).coalesce(1), "numbers").inputFiles()

@@ -11,6 +11,7 @@ from hearthledger.sources import tables
 from hearthledger.sources.quarantine import quarantine_table
 from hearthledger.sources.store import Store
 from hearthledger.streaming import jobs
+from hearthledger.streaming.catch_up import CheckpointLost
 from tests.awkward import awkward_rows
 from tests.support import (
     assert_same_rows,
@@ -72,3 +73,10 @@ def test_a_new_anchor_applies_to_entries_that_were_streamed_before(spark, input_
     assert rows_of(jobs.stream_cash_position(spark, input_dir, store_dir), "cash") == [(110,)]
     land(input_dir, "tr_balance", [(1, "2016-01-01", 200)])
     assert rows_of(jobs.stream_cash_position(spark, input_dir, store_dir), "cash") == [(205,)]
+
+
+def test_a_table_without_its_checkpoint_is_not_streamed_into(spark, input_dir, store_dir):
+    store = Store(spark, write_inputs(input_dir), store_dir)
+    store.replace(tables.CURRENT_QUOTES, store.read(tables.PRICES), "batch0")
+    with pytest.raises(CheckpointLost):
+        jobs.stream_holdings_value(spark, input_dir, store_dir)
