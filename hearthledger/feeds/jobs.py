@@ -21,7 +21,7 @@ from hearthledger.operators.rows import aggregate, first_per_key, union_all
 from hearthledger.settings import DEFAULT_AS_OF, HISTORY_START
 from hearthledger.sources.files import landed_documents
 from hearthledger.sources.quarantine import accepted, extend_quarantine
-from hearthledger.sources.scratch import cached, materialize
+from hearthledger.sources.scratch import materialize
 from hearthledger.sources.store import Store, partitions_of
 from hearthledger.sources.tables import (
     DOCUMENTS,
@@ -155,10 +155,10 @@ def load_fx_rates(
     """Append the exchange rates of the days since the last stored one, and return them."""
     store = Store(spark, input_dir, store_dir)
     pending = _pending(store, RATES, _BEFORE_FIRST_RATE, as_of)
-    with cached(rates.check_rate_documents(pending)) as checked:
-        # Quarantine comes first: once the rates are in, these days are never looked at again.
-        extend_quarantine(store, "fx_rates", checked)
-        return store.append(RATES, rates.extract_fx_rates(checked))
+    checked = materialize(rates.check_rate_documents(pending), "rate-documents")
+    # Quarantine comes first: once the rates are in, these days are never looked at again.
+    extend_quarantine(store, "fx_rates", checked)
+    return store.append(RATES, rates.extract_fx_rates(checked))
 
 
 def load_index(
@@ -202,14 +202,14 @@ def _latest_files(store: Store, feed: str, csv_dir: str | None) -> DataFrame:
 
 
 def _append_series(store: Store, table: Table, lines: DataFrame) -> DataFrame:
-    with cached(lines):
-        values = accepted(lines).select("market_id", "obs_day", "obs_value")
-        last_lines = first_per_key(accepted(lines), ["market_id", "obs_day"], "line_no DESC")
-        new = newer_than(last_lines, store.read(table), "obs_day", HISTORY_START, ["market_id"])
-        new = new.selectExpr(*values.columns, f"'{table.name}' AS series")
-        appended, _ = together(
-            store.spark,
-            lambda: store.append(table, new),
-            lambda: extend_quarantine(store, table.name, lines),
-        )
-    return appended.select(*(F.col(name).cast(data_type) for name, data_type in values.dtypes))
+    """Append each market's new days, the last line of a day counting, and quarantine bad lines."""
+    lines = materialize(lines, "lines")
+    values = first_per_key(accepted(lines), ["market_id", "obs_day"], "line_no DESC")
+    new = newer_than(values, store.read(table), "obs_day", HISTORY_START, by=["market_id"])
+    appended, _ = together(
+        store.spark,
+        lambda: store.append(table, new.withColumn("series", F.lit(table.name))),
+        lambda: extend_quarantine(store, table.name, lines),
+    )
+    value_as_read = F.col("obs_value").cast(lines.schema["obs_value"].dataType)
+    return appended.select("market_id", "obs_day", value_as_read)

@@ -11,7 +11,7 @@ from hearthledger.operators.rows import union_all
 from hearthledger.plans.views import register_ledger_view, register_tables
 from hearthledger.sources import tables
 from hearthledger.sources.exports import load_table, verify_export
-from hearthledger.sources.store import Store
+from hearthledger.sources.store import Store, empty
 from hearthledger.sources.tables import Table
 
 _CODE_ROWS = {
@@ -41,7 +41,7 @@ def init_store(
             columns = pa.table(list(zip(*_CODE_ROWS[table])), table.schema.names)
             rows = spark.createDataFrame(columns).coalesce(1)
         elif without_history:
-            rows = spark.createDataFrame([], table.schema).limit(0)
+            rows = empty(spark, table)
         else:
             rows = load_table(spark, input_dir, table)
         return _summary(table, store.replace(table, rows))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from hearthledger.sources.exports import has_export, load_table
 from hearthledger.sources.folders import Folder
-from hearthledger.sources.scratch import cached, scratch_path
+from hearthledger.sources.scratch import materialize, scratch_path
 from hearthledger.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -78,17 +78,17 @@ class Store:
         return self.read(table)
 
     def append(self, table: Table, rows: DataFrame, label: str = "") -> DataFrame:
-        """Add ``rows`` and return them as read back. Without rows, nothing is written."""
-        with cached(rows):
-            count = rows.count()
-            log.info("%s: %d new rows", table.name, count)
-            if not count:
-                return self._scan(table, [])
-            if table.order:
-                files = rows.repartition(table.order[0]).sortWithinPartitions(*table.order)
-            else:
-                files = rows.hint("rebalance")
-            version = self._write(table, files, _APPEND, label)
+        """Add ``rows`` and return them as read back. Without rows, the store is untouched."""
+        rows = materialize(conform(rows, table), table.name)
+        count = rows.count()
+        log.info("%s: %d new rows", table.name, count)
+        if not count:
+            return rows
+        if table.order:
+            files = rows.repartition(table.order[0]).sortWithinPartitions(*table.order)
+        else:
+            files = rows.hint("rebalance")
+        version = self._write(table, files, _APPEND, label)
         return self._scan(table, self._data_folders(table, version))
 
     def replace_partitions(
@@ -171,11 +171,18 @@ class Store:
         return self._folder.exists(f"{table.name}/{version}/{_MARKER}")
 
     def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return empty(self.spark, table)
         reader = self.spark.read.format(table.file_format).options(**table.options)
         paths = [f"{self.path}/{table.name}/{name}" for name in folders]
         return reader.schema(table.columns).load(paths)
 
 
+def empty(spark: SparkSession, table: Table) -> DataFrame:
+    """``table`` without rows, in a form that lets the optimiser drop any work on it."""
+    return spark.createDataFrame([], table.schema).limit(0)
+
+
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """Give ``rows`` the columns and types of ``table``; a null in a required one fails the job."""
     columns = []

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from hearthledger.sources.folders import Folder
-from hearthledger.sources.scratch import cached
+from hearthledger.sources.scratch import materialize
 from hearthledger.sources.store import Store, partitions_of
 from hearthledger.sources.tables import Table
 
@@ -70,7 +70,7 @@ def _merge(
     elif not table.partition:
         store.replace(table, combine(store.read(table).unionByName(changes)), label)
     else:
-        with cached(changes):
-            touched = partitions_of(changes, table)
-            merged = combine(store.read(table, touched).unionByName(changes))
-            store.replace_partitions(table, merged, touched, label)
+        changes = materialize(changes, table.name)
+        touched = partitions_of(changes, table)
+        merged = combine(store.read(table, touched).unionByName(changes))
+        store.replace_partitions(table, merged, touched, label)
