@@ -53,7 +53,8 @@ def compute_once(rows: DataFrame, *columns: str) -> DataFrame:
 
     Spark pushes a filter below a projection by copying the column's expression into it, so a
     parsed or derived column would be computed again for every condition on it. A filter cannot
-    pass the generator that these columns now come from. Filters on other columns still do.
+    pass the generator that these columns now come from. Filters on other columns still do. The
+    planner also forgets any partitioning by these columns, which ``lookup`` relies on.
     """
     copies = {name: f"_once_{name}" for name in columns}
     generator = f"inline(array(struct({', '.join(copies)}))) AS ({', '.join(copies.values())})"

@@ -3,6 +3,9 @@
 Each takes what has landed in its input table's folder and stops; called again with the same
 ``store_dir``, it goes on from there. ``files_per_batch`` limits the size of a batch. Rows keep the
 time and id of the download they came from, so that a later batch can tell whether it beats them.
+
+Stocks and accounts are read as they are when a stream is called. One that is registered later
+counts only for the files that land after that.
 """
 
 from datetime import date
