@@ -81,7 +81,7 @@ def predict_category(ledger: DataFrame, accounts: DataFrame, learn_before: date)
     noted = actuals(ledger).where("note <> ''")
     model = CategoryModel.fit(noted.where(f"t_date < DATE'{learn_before}'"), accounts)
     later = noted.where(f"t_date >= DATE'{learn_before}'")
-    predicted = model.predict(with_account(later, accounts))
+    predicted = with_account(model.predict(later), accounts)
     return predicted.where(model.prior.exists()).selectExpr(
         "household_id", "entry_id", "category_code AS actual_code", "predicted_code", "confidence"
     )

@@ -71,6 +71,7 @@ def _solve_across_tasks(members: DataFrame, ridge: float, task_limit: int) -> Da
     chunk = f"pmod(xxhash64(id), ceil(members / {task_limit})) AS chunk"
     members = materialize(members.selectExpr("*", chunk), "members")
     chunks = materialize(members.select("group", "chunk").distinct(), "chunks")
+    # All chunks must agree on the meaning of z's entries. The calendar bounds their number.
     days = members.selectExpr("explode(days)").distinct().collect()
     axis = np.sort([day for (day,) in days])
 

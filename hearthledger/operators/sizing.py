@@ -14,7 +14,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Repartition few rows that each stand for much work.
 
-    Left alone, adaptive execution would judge them by their bytes and merge them into one task.
+    Left alone, adaptive execution would go by their bytes and merge them into one task.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(partitions, *by)

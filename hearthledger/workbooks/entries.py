@@ -79,10 +79,10 @@ def misread_amounts(cells: DataFrame) -> DataFrame:
     amounts = cells.where(
         f"book_no > {layout.STOCK_BOOK} AND cell_text <> '' AND ({on_month_tab} OR {on_budget_tab})"
     )
-    judged = amounts.withColumns(
+    checked = amounts.withColumns(
         {"read_as": parse_amount("cell_text"), "problem": amount_problem("cell_text")}
     )
-    return judged.where("problem IS NOT NULL").distinct()
+    return checked.where("problem IS NOT NULL").distinct()
 
 
 def as_entries(rows: DataFrame, forecast: bool) -> DataFrame:

@@ -194,7 +194,7 @@ def _documents(random: Random) -> list:
         return text.getvalue()
 
     def rates() -> str:
-        values = [0.32, 0.037, 0.04, 1.6, 250, 0.041692] * 3 + [0, None, "0.04", 1e-6]
+        values = [0.32, 0.037, 0.04, 1.6, 250, 0.041692] * 8 + [0, None, "0.04", 1e-6]
         content = {name: pick(values) for name in ("EUR", "USD", "GBP", "JPY")}
         text = json.dumps({"base": pick(["CZK"] * 5 + ["czk"]), "rates": content})
         return pick([text] * 6 + [text[:-1], f"{text} x", f"{text}}}", f"[{text}]", "null"])
