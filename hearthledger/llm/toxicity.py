@@ -149,10 +149,10 @@ def _distinct_grams(
         for marked in [np.flatnonzero(slots[hashes & (_SLOTS - 1)])]
     ]
     owners, hashes = map(np.concatenate, zip(*found))
-    numbered = pa.array(hashes).dictionary_encode()
-    pairs = np.sort(owners << 32 | numbered.indices.to_numpy())
+    distinct, numbers = np.unique(hashes, return_inverse=True)
+    pairs = np.sort(owners << 32 | numbers)
     pairs = pairs[run_heads(pairs)]
-    return pairs >> 32, numbered.dictionary.to_numpy()[pairs & 0xFFFFFFFF]
+    return pairs >> 32, distinct[pairs & 0xFFFFFFFF]
 
 
 def _grams_in_slots(widths: Sequence[int], slots: np.ndarray, batch: pa.RecordBatch) -> Columns:
