@@ -1,7 +1,7 @@
 """Allow or block URLs by listed rules, and otherwise by association rules mined from labels.
 
 FP-growth finds the combinations of URL tokens that go with a verdict. Those with enough support and
-confidence, and more of it than any simpler combination, become rules. A URL meets the rules through
+confidence, and more of it than chance or any simpler combination, become rules. A URL meets the rules through
 an index from each rule's rarest token, and the most confident rule that it satisfies decides.
 """
 
@@ -76,7 +76,8 @@ def mine_url_rules(
     verdict = F.when(F.col("blocked").cast("boolean"), BLOCK).otherwise(ALLOW).alias("label")
     examples = labelled.dropna(subset="blocked").select(_url(), verdict).distinct()
     examples = stage(_parse(examples).select("url", "label", "words"), "labelled-urls")
-    needed = max(min_count, min_support * examples.count(), 1)
+    count, blocked = examples.selectExpr("count(*)", f"count_if(label = '{BLOCK}')").first()
+    needed = max(min_count, min_support * count, 1)
 
     tokens = examples.selectExpr("url", "label", "explode(words) AS token")
     frequent = aggregate(tokens, ["token"], uses="count(*)", blocked=f"avg(int(label = '{BLOCK}'))")
@@ -101,6 +102,8 @@ def mine_url_rules(
         support="count_if(label = verdict)",
         confidence="count_if(label = verdict) / count(*)",
     ).where((F.col("support") >= needed) & (F.col("confidence") >= min_confidence))
+    by_chance = F.when(F.col("verdict") == BLOCK, blocked).otherwise(count - blocked) / count
+    rules = rules.where(F.col("confidence") > by_chance)
     return stage(_without_redundant(stage(rules, "confident-rules"), max_tokens), "url-rules")
 
 
