@@ -46,7 +46,7 @@ def forecast_costs(
             *_SERIES,
             "month",
             f"IF(month <= {closed_months}, coalesce(realised[month - 1], 0), NULL) AS actual",
-            "greatest(level, 0) * coalesce(season, 1) AS predicted",
+            "greatest(level, 0) * greatest(coalesce(season, 1), 0) AS predicted",
         )
     )
 
@@ -72,8 +72,5 @@ def _seasons(yearly: DataFrame) -> DataFrame:
     months = yearly.where("level > 0").selectExpr(
         "category_code", "level", "posexplode(spent) AS (position, amount)"
     )
-    # Whole percents within a fixed range bound the state that an exact median has to keep.
-    percent = "int(least(greatest(rint(amount / level * 100), 0), 1000))"
-    return aggregate(
-        months, ["category_code", "position + 1 AS month"], season=f"median({percent}) / 100"
-    )
+    median = "percentile_approx(amount / level, 0.5)"
+    return aggregate(months, ["category_code", "position + 1 AS month"], season=median)

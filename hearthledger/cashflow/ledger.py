@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from hearthledger.cashflow import codes
 from hearthledger.operators.rows import aggregate
-from hearthledger.operators.sizing import fits_broadcast
 
 MONTH = "trunc(t_date, 'month') AS month_start"
 YEAR = "year(t_date) AS year"
@@ -44,15 +43,10 @@ def parts_with_account(
 ) -> DataFrame:
     """``with_account`` for callers that go on to sum the ``measures`` within ``by``.
 
-    While the accounts are few enough to broadcast, a part is a single entry. Beyond that the join
-    shuffles, so the entries are summed first and the busiest account brings it only a few rows.
+    The entries are summed per account first, so the busiest one brings the join only a few rows.
     """
-    keys = ["account_id", *by]
-    if fits_broadcast(accounts):
-        parts = entries.selectExpr(*keys, *(f"{sql} AS {name}" for name, sql in measures.items()))
-    else:
-        parts = aggregate(entries, keys, **{name: f"sum({sql})" for name, sql in measures.items()})
-    return with_account(parts, accounts)
+    sums = {name: f"sum({sql})" for name, sql in measures.items()}
+    return with_account(aggregate(entries, ["account_id", *by], **sums), accounts)
 
 
 def account_totals(ledger: DataFrame, accounts: DataFrame, period: str) -> DataFrame:

@@ -20,6 +20,7 @@ log = logging.getLogger(__name__)
 _OPTIONS_BY_TYPE = {
     bool: {"action": "store_true"},
     int: {"type": int},
+    float: {"type": float},
     int | None: {"type": int},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Sequence[str]: {"nargs": "+"},

@@ -1,10 +1,12 @@
 """The landed documents: one row per download, with its ``feed``, time and ``body``."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from hearthledger.operators.rows import first_per_key
+from hearthledger.sources.scratch import materialize
 
 DAILY_QUOTES = "daily_quotes"
 LIVE_QUOTES = "live_quotes"
@@ -31,5 +33,10 @@ def before(documents: DataFrame, as_of: date) -> DataFrame:
 
 def latest_per_market(documents: DataFrame, feed: str) -> DataFrame:
     """Each market's last document of ``feed``."""
-    of_markets = of_feed(documents, feed).where("market_id IS NOT NULL")
-    return first_per_key(of_markets, ["market_id"], NEWEST_FIRST)
+    return latest_per(of_feed(documents, feed).where("market_id IS NOT NULL"), ["market_id"])
+
+
+def latest_per(documents: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each key's last document. It is chosen on the narrow columns, so no body is ranked."""
+    latest = first_per_key(documents.select(*by, *FETCH), by, NEWEST_FIRST).select("fetch_id")
+    return documents.join(materialize(latest, "latest-documents"), "fetch_id", "left_semi")

@@ -1,7 +1,8 @@
 """Entry points that bring quotes, rates and economic series up to date.
 
 A catch-up load keeps no state of its own: it continues after the last day of the table it appends
-to, and an append happens wholly or not at all. Running one again is therefore always safe.
+to, and an append happens wholly or not at all. Running one again is therefore always safe. Bad
+documents are quarantined first, since their days are never looked at again after the append.
 """
 
 from collections.abc import Sequence
@@ -18,7 +19,13 @@ from hearthledger.operators import increments
 from hearthledger.operators.increments import newer_than
 from hearthledger.operators.keys import upsert
 from hearthledger.operators.rows import aggregate, first_per_key, union_all
-from hearthledger.settings import DEFAULT_AS_OF, HISTORY_START
+from hearthledger.settings import (
+    BASE_CURRENCY,
+    DEFAULT_AS_OF,
+    FOREIGN_CURRENCIES,
+    HISTORY_START,
+    SHARE_CODE_PREFIX,
+)
 from hearthledger.sources.files import landed_documents
 from hearthledger.sources.quarantine import accepted, extend_quarantine
 from hearthledger.sources.scratch import materialize
@@ -32,6 +39,7 @@ from hearthledger.sources.tables import (
     RATES,
     STOCKS,
     Table,
+    rates_in,
 )
 
 # Rates are wanted from the first day of the history itself, everything else from the day after.
@@ -45,7 +53,7 @@ def missing_days(
     store = Store(spark, input_dir, store_dir)
 
     def due(feed: str, table: Table, default: date, style: DayStyle) -> DataFrame:
-        days = increments.missing_days(store.read(table), table.day, default, as_of)
+        days = increments.missing_days(store.read_newest(table), table.day, default, as_of)
         return days.withColumns({"feed": F.lit(feed), "request_day": format_day("day", style)})
 
     days = union_all(
@@ -84,7 +92,7 @@ def extract_live_quotes(
 def extract_fx_rates(spark: SparkSession, input_dir: str) -> DataFrame:
     """List each day's exchange rates with the document that they are taken from."""
     checked = rates.check_rate_documents(Store(spark, input_dir).read(DOCUMENTS))
-    return rates.extract_fx_rates(checked).drop("fetched_at")
+    return rates.extract_fx_rates(checked).select(*rates.RATE_COLUMNS, "fetch_id")
 
 
 def read_index_csv(spark: SparkSession, input_dir: str, csv_dir: str | None = None) -> DataFrame:
@@ -100,12 +108,17 @@ def extract_gdp(spark: SparkSession, input_dir: str, csv_dir: str | None = None)
 
 
 def load_daily_quotes(
-    spark: SparkSession, input_dir: str, store_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    input_dir: str,
+    store_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    share_prefix: str = SHARE_CODE_PREFIX,
 ) -> DataFrame:
     """Append the quotes of the days since the last stored one, and return them."""
     store = Store(spark, input_dir, store_dir)
     pages = _pending(store, PRICES, HISTORY_START, as_of)
-    new = quotes.first_quotes(_stock_quotes(store, pages)).select(*QUOTE_KEY, "price")
+    extend_quarantine(store, "price_lists", quotes.check_price_lists(pages))
+    new = quotes.first_quotes(_stock_quotes(store, pages, share_prefix)).select(*QUOTE_KEY, "price")
     return store.append(PRICES, new).select(*new.columns)
 
 
@@ -134,14 +147,18 @@ def load_quote_archive(
 
 
 def merge_quote_revisions(
-    spark: SparkSession, input_dir: str, store_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    input_dir: str,
+    store_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    share_prefix: str = SHARE_CODE_PREFIX,
 ) -> DataFrame:
     """Apply corrected and late price lists, which the catch-up load skips, to the stored quotes.
 
     Only the years concerned are rewritten. Returns each applied quote and what it did.
     """
     store = Store(spark, input_dir, store_dir)
-    found = _stock_quotes(store, documents.before(store.read(DOCUMENTS), as_of))
+    found = _stock_quotes(store, documents.before(store.read(DOCUMENTS), as_of), share_prefix)
     revised = materialize(quotes.revised_quotes(found), "revised-quotes")
     years = partitions_of(revised, PRICES)
     stored = store.read(PRICES, years)
@@ -150,15 +167,36 @@ def merge_quote_revisions(
 
 
 def load_fx_rates(
-    spark: SparkSession, input_dir: str, store_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    input_dir: str,
+    store_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    base_currency: str = BASE_CURRENCY,
+    currencies: Sequence[str] = FOREIGN_CURRENCIES,
+) -> DataFrame:
+    """Append the rates of the days since the last stored one to the base's table; return them."""
+    store, table = Store(spark, input_dir, store_dir), rates_in(base_currency)
+    new = _new_rates(store, table, as_of, base_currency, currencies)
+    return store.append(table, new).select(*rates.RATE_COLUMNS)
+
+
+def change_base_currency(
+    spark: SparkSession,
+    input_dir: str,
+    store_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    base_currency: str = "EUR",
+    currencies: Sequence[str] = ("CZK", "USD", "GBP", "CHF"),
 ) -> DataFrame:
-    """Append the exchange rates of the days since the last stored one, and return them."""
+    """Build and return the rate table of another base currency.
+
+    The history in ``exchange_rate`` is restated, and the days since are loaded from documents in
+    the new base. From then on, ``load_fx_rates`` with the same settings keeps the table up to date.
+    """
     store = Store(spark, input_dir, store_dir)
-    pending = _pending(store, RATES, _BEFORE_FIRST_RATE, as_of)
-    checked = materialize(rates.check_rate_documents(pending), "rate-documents")
-    # Quarantine comes first: once the rates are in, these days are never looked at again.
-    extend_quarantine(store, "fx_rates", checked)
-    return store.append(RATES, rates.extract_fx_rates(checked))
+    restated = rates.restate_rates(store.read(RATES), base_currency, currencies)
+    loaded = _new_rates(store, RATES, as_of, base_currency, currencies)
+    return store.replace(rates_in(base_currency), union_all([restated, loaded]))
 
 
 def load_index(
@@ -187,13 +225,25 @@ def load_gdp(
 
 def _pending(store: Store, table: Table, default: date, as_of: date) -> DataFrame:
     """The documents for the days between the last one of ``table`` and ``as_of``."""
-    stored_days = store.read(table).selectExpr(f"{table.day} AS b_date")
+    stored_days = store.read_newest(table).selectExpr(f"{table.day} AS b_date")
     finished = documents.before(store.read(DOCUMENTS), as_of)
     return newer_than(finished, stored_days, "b_date", default)
 
 
-def _stock_quotes(store: Store, pages: DataFrame) -> DataFrame:
-    return quotes.extract_daily_quotes(pages, quotes.share_codes(store.read(STOCKS)))
+def _new_rates(
+    store: Store, after: Table, as_of: date, base_currency: str, currencies: Sequence[str]
+) -> DataFrame:
+    """The rates for the days after the last one of a table. Unusable documents are quarantined."""
+    pending = _pending(store, after, _BEFORE_FIRST_RATE, as_of)
+    checked = rates.check_rate_documents(pending, base_currency, currencies)
+    checked = materialize(checked, "rate-documents")
+    subject = "fx_rates" if base_currency == BASE_CURRENCY else f"fx_rates_{base_currency}"
+    extend_quarantine(store, subject, checked)
+    return rates.extract_fx_rates(checked)
+
+
+def _stock_quotes(store: Store, pages: DataFrame, prefix: str = SHARE_CODE_PREFIX) -> DataFrame:
+    return quotes.extract_daily_quotes(pages, quotes.share_codes(store.read(STOCKS), prefix))
 
 
 def _latest_files(store: Store, feed: str, csv_dir: str | None) -> DataFrame:

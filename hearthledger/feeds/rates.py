@@ -1,15 +1,19 @@
 """Read exchange rates from JSON documents that quote foreign units per unit of the base."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthledger.feeds.documents import FETCH, FX_RATES, OLDEST_FIRST, of_feed
+from hearthledger.functions.exact import cents, ratio
 from hearthledger.operators.rows import compute_once, first_per_key
 from hearthledger.settings import BASE_CURRENCY, FOREIGN_CURRENCIES
 from hearthledger.sources.quarantine import accepted, first_problem
 
+RATE_COLUMNS = ["b_date", "currency", "price"]
+
 # A rate must exceed this to be believed.
 _SMALLEST_RATE = 1e-6
 
@@ -20,11 +24,14 @@ def check_rate_documents(
     documents: DataFrame, base: str = BASE_CURRENCY, currencies: Sequence[str] = FOREIGN_CURRENCIES
 ) -> DataFrame:
     """Every rate document with its parsed ``rates`` and, if it is unusable, the ``reason``."""
+    currencies = _others(base, currencies)
     fields = ", ".join(f"{currency}: double" for currency in currencies)
     schema = f"content struct<base: string, rates: struct<{fields}>>, complete boolean"
-    # The parser stops after the first value. Only a body that is one value and nothing else lets
-    # it get as far as the field that follows.
-    enveloped = F.concat(F.lit('{"content":'), "body", F.lit(',"complete":true}'))
+    # The parser ignores whatever follows the first value. But only a body that is one value and
+    # nothing else can stand both as the only element of an array and before a field of an object.
+    is_element = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1
+    as_field = F.concat(F.lit('{"content":'), "body", F.lit(',"complete":true}'))
+    enveloped = F.when(is_element, as_field)
     parsed = of_feed(documents, FX_RATES).select(
         *FETCH, "b_date", "file_name", F.from_json(enveloped, schema, _STRICT_JSON).alias("json")
     )
@@ -44,15 +51,43 @@ def check_rate_documents(
 def extract_fx_rates(checked: DataFrame) -> DataFrame:
     """From each day's first usable document, the ``price`` of every currency in the base currency.
 
-    The base itself is included at 1, so that converting needs no special case.
+    The base itself is included at 1, so that converting needs no special case. ``fine_price`` is
+    the same figure in six places instead of two.
     """
     currencies = checked.schema["rates"].dataType.names
     pairs = ", ".join(f"'{currency}', rates.{currency}" for currency in currencies)
     quoted = first_per_key(accepted(checked), ["b_date"], OLDEST_FIRST).selectExpr(
         "b_date", *FETCH, f"explode(map({pairs}, base, 1D)) AS (currency, rate)"
     )
-    # Inverting in decimals keeps ties exact: 1 / 0.32 is 3.125 and rounds up. Any rate from 1000
-    # on gives 0.00, and is limited only so that it fits.
-    thousandths = "1000 div CAST(least(rate, 1000) AS DECIMAL(28,24))"
-    price = f"CAST({thousandths} * 0.001 AS DECIMAL(10,2)) AS price"
-    return quoted.selectExpr("b_date", "currency", price, *FETCH)
+    # Inverting in decimals keeps ties exact: 1 / 0.32 is 3.125 and rounds up. Any rate from ten
+    # million on gives 0 in six places, and is limited only so that it fits.
+    inverse = "(10000000 div CAST(least(rate, 1E7) AS DECIMAL(32,24))) * 0.0000001"
+    return quoted.selectExpr(
+        "b_date",
+        "currency",
+        f"CAST({inverse} AS DECIMAL(10,2)) AS price",
+        f"CAST({inverse} AS DECIMAL(18,6)) AS fine_price",
+        "'loaded' AS origin",
+        *FETCH,
+    )
+
+
+def restate_rates(rates: DataFrame, base: str, currencies: Sequence[str]) -> DataFrame:
+    """The rates of ``base`` and ``currencies`` in ``base``, on the days when that has a price."""
+    units = rates.where(F.col("currency") == base).where("price > 0")
+    wanted = rates.where(F.col("currency").isin(base, *_others(base, currencies)))
+    return wanted.join(units.selectExpr("b_date", "price AS unit"), "b_date").selectExpr(
+        "b_date",
+        "currency",
+        f"{ratio(cents('price'), cents('unit'), 2)} AS price",
+        f"{ratio(cents('price'), cents('unit'), 6)} AS fine_price",
+        "'restated' AS origin",
+    )
+
+
+def _others(base: str, currencies: Sequence[str]) -> list[str]:
+    """The distinct ``currencies`` other than the base."""
+    others = sorted(set(currencies) - {base})
+    if not others or not all(re.fullmatch("[A-Z]{3}", code) for code in (base, *others)):
+        raise ValueError("name a base and at least one other currency, each by three capitals")
+    return others

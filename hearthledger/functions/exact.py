@@ -46,6 +46,30 @@ def scaled(value: str, times: str | int, over: str) -> str:
     return f"({halves} - {halves} div 2)"
 
 
+def over_product(value: str, factors: str, unit: int) -> str:
+    """A whole number over the product of any number of factors, rounded to a whole number.
+
+    ``factors`` is an array of positive whole numbers that count in parts of ``1 / unit``. This is
+    long division in base ``unit``: twice the value, followed by a zero digit for each factor, is
+    divided by one factor after the other, which leaves the exact number of halves.
+    """
+    partial = f"(done.rest * {unit} + digit)"
+    divide = f"""(digits, factor) -> aggregate(
+        digits,
+        named_struct('digits', CAST(array() AS ARRAY<BIGINT>), 'rest', 0L),
+        (done, digit) -> named_struct(
+            'digits', array_append(done.digits, {partial} div factor), 'rest', {partial} % factor
+        )
+    ).digits"""
+    dividend = f"CAST(array(2L * ({value})) || array_repeat(0L, size({factors})) AS ARRAY<BIGINT>)"
+    return f"""aggregate(
+        aggregate({factors}, {dividend}, {divide}),
+        0L,
+        (halves, digit) -> try_add(try_multiply(halves, {unit}), digit),
+        halves -> halves - halves div 2
+    )"""
+
+
 def ratio(numerator: str, denominator: str, scale: int) -> str:
     """The quotient of two whole numbers as ``decimal(18, scale)``."""
     return _as_decimal(scaled(numerator, 10**scale, denominator), scale)

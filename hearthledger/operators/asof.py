@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthledger.operators.rows import union_all
-from hearthledger.operators.sizing import fill_cores
 
 # A ``valid_from`` that precedes every day.
 DAWN = "DATE'0001-01-01'"
@@ -36,10 +35,9 @@ def as_of_join(
     over its buckets, which adaptive execution can split further.
 
     Finding the buckets reads ``rows`` a second time. Where that is costly, ``like`` names a cheaper
-    table with the same keys and days.
+    table with the same keys and time buckets.
     """
-    day_no = f"coalesce(unix_date({day}), {_UNDATED})"
-    bucket = f"({day_no} >> {_BUCKET_BITS})"
+    day_no, bucket = _day_number(day), time_bucket(day)
     occupied = rows if like is None else like
     bucket_starts = occupied.selectExpr(key, f"{bucket} << {_BUCKET_BITS} AS _from").distinct()
 
@@ -62,8 +60,16 @@ def as_of_join(
         f"{key} = _key AND {bucket} = (_from >> {_BUCKET_BITS}) "
         f"AND {day_no} >= _from AND {day_no} < _until"
     )
-    shared_out = fill_cores(rows, key, F.expr(bucket))
-    return shared_out.join(spans, in_span, "left").drop("_key", "_from", "_until")
+    return rows.join(spans, in_span, "left").drop("_key", "_from", "_until")
+
+
+def time_bucket(day: str) -> str:
+    """SQL for the number of the time bucket that ``day`` falls in; null days have their own."""
+    return f"({_day_number(day)} >> {_BUCKET_BITS})"
+
+
+def _day_number(day: str) -> str:
+    return f"coalesce(unix_date({day}), {_UNDATED})"
 
 
 def _entries(history: DataFrame, key: str, name: str) -> DataFrame:

@@ -35,16 +35,19 @@ class _Block(NamedTuple):
     wanted: np.ndarray
 
 
-def pairwise_correlation(series: DataFrame, min_days: int, tile_size: int = TILE_SIZE) -> DataFrame:
+def pairwise_correlation(
+    series: DataFrame, min_days: int, tile_size: int = TILE_SIZE, at_least: float | None = None
+) -> DataFrame:
     """Pearson's correlation of each pair ``a < b`` of a group, over the days that both have.
 
     Pairs that share fewer than ``min_days`` are left out. The correlation is null where a series is
-    constant on those days.
+    constant on those days. With ``at_least``, pairs that correlate less never leave their task.
     """
 
     def pairs(tiles: pa.Table) -> pa.Table:
         block = _multiply(tiles, min_days)
-        left, right = np.nonzero(block.wanted)
+        strong = at_least is None or block.correlation >= at_least
+        left, right = np.nonzero(block.wanted & strong)
         ids = block.left_ids[left], block.right_ids[right]
         return pa.table(
             {
@@ -114,7 +117,9 @@ def _multiply(tiles: pa.Table, min_days: int) -> _Block:
     matrix, ids = series_matrix(tiles, np.nan), tiles["id"].to_numpy()
     is_left, is_right = tiles["is_left"].to_numpy(), tiles["is_right"].to_numpy()
     left, right = matrix[is_left], matrix[is_right]
-    x, y = np.nan_to_num(left), np.nan_to_num(right).T
+    # Centred series lose few digits in the sums below, whichever days a pair has in common.
+    centred = np.nan_to_num(matrix - np.nanmedian(matrix, axis=1, keepdims=True))
+    x, y = centred[is_left], centred[is_right].T
     has_x, has_y = np.isfinite(left).astype(float), np.isfinite(right).astype(float).T
 
     shared_days = has_x @ has_y

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from hearthledger.operators.joins import lookup
 from hearthledger.operators.matrices import series_matrix, ship_with_tasks
 from hearthledger.operators.rows import aggregate
-from hearthledger.operators.sizing import spread
 from hearthledger.sources.scratch import materialize
 
 TASK_LIMIT = 20_000
@@ -37,36 +36,57 @@ class _Search(NamedTuple):
     done: bool
 
 
-def equal_risk_weights(members: DataFrame, ridge: float, task_limit: int = TASK_LIMIT) -> DataFrame:
-    """The ``weight`` of each member; those of a group add up to 1.
+def equal_risk_weights(
+    members: DataFrame, series: DataFrame, ridge: float, task_limit: int = TASK_LIMIT
+) -> DataFrame:
+    """Each member's ``weight``, and the number of ``members`` whose weights add up to 1 with it.
 
-    ``members`` has a row per ``group`` and ``id`` with the group's number of ``members`` and the
-    member's returns as ``days`` and ``values``. A missing return counts as 0. No task gets more
-    than about ``task_limit`` members.
+    ``members`` has a row per ``group`` and ``id``, and ``series`` each id's returns as ``days`` and
+    ``values``. A missing return counts as 0, and a member without a series is left out.
+
+    Ordinary groups are hashed into buckets of about ``task_limit`` members. A bucket gets each
+    series once, however many of its groups have that member.
     """
 
-    def solve(group: pa.Table) -> pa.Table:
-        returns = series_matrix(group, 0.0)
-        if len(returns) < returns.shape[1]:
-            # The same risks with only as many columns as members.
-            returns = np.linalg.qr(returns.T, mode="r").T
-        origin = np.zeros(returns.shape[1])
-        search = _Search(origin, np.inf, origin, False)
-        for _ in range(_MAX_STEPS):
-            search = _advance(search, _sums(returns, search.trial, ridge))
-            if search.done:
-                sizes = _sizes(returns @ search.trial, ridge)
-                return _with_weights(group, sizes / sizes.sum())
-        raise RuntimeError(f"the weights of group {group['group'][0]} did not settle")
-
-    ordinary = spread(members.where(f"members <= {task_limit}"), "group")
-    weights = ordinary.groupBy("group").applyInArrow(solve, _WEIGHTS)
-    large = members.where(f"members > {task_limit}")
-    if large.isEmpty():
+    def solve(bucket: pa.Table, needed: pa.Table) -> pa.Table:
+        bucket, needed = bucket.sort_by("group"), needed.sort_by("id")
+        returns = series_matrix(needed, 0.0)
+        rows = np.searchsorted(needed["id"].to_numpy(), bucket["id"].to_numpy())
+        groups = np.split(rows, np.flatnonzero(np.diff(bucket["group"].to_numpy())) + 1)
+        weights = [_solve_in_task(returns[group], ridge) for group in groups]
+        return _with_weights(bucket, np.concatenate(weights))
+
+    members = lookup(members, series.select("id"), ["id"], "left_semi")
+    members = lookup(members, aggregate(members, ["group"], members="count(*)"), ["group"])
+    members = materialize(members, "members")
+    count, largest = members.selectExpr("count(*)", "coalesce(max(members), 0)").first()
+    buckets = count // task_limit + members.sparkSession.sparkContext.defaultParallelism
+
+    ordinary = members.where(f"members <= {task_limit}")
+    ordinary = ordinary.selectExpr("*", f"pmod(xxhash64(group), {buckets}) AS bucket")
+    wanted = ordinary.selectExpr("bucket AS needed_in", "id").distinct()
+    paired = ordinary.groupBy("bucket").cogroup(lookup(wanted, series, ["id"]).groupBy("needed_in"))
+    weights = paired.applyInArrow(solve, _WEIGHTS)
+    if largest <= task_limit:
         return weights
+    large = lookup(members.where(f"members > {task_limit}"), series, ["id"])
     return weights.unionByName(_solve_across_tasks(large, ridge, task_limit))
 
 
+def _solve_in_task(returns: np.ndarray, ridge: float) -> np.ndarray:
+    if len(returns) < returns.shape[1]:
+        # The same risks with only as many columns as members.
+        returns = np.linalg.qr(returns.T, mode="r").T
+    origin = np.zeros(returns.shape[1])
+    search = _Search(origin, np.inf, origin, False)
+    for _ in range(_MAX_STEPS):
+        search = _advance(search, _sums(returns, search.trial, ridge))
+        if search.done:
+            sizes = _sizes(returns @ search.trial, ridge)
+            return sizes / sizes.sum()
+    raise RuntimeError("the weights of a group did not settle")
+
+
 def _solve_across_tasks(members: DataFrame, ridge: float, task_limit: int) -> DataFrame:
     chunk = f"pmod(xxhash64(id), ceil(members / {task_limit})) AS chunk"
     members = materialize(members.selectExpr("*", chunk), "members")

@@ -1,15 +1,7 @@
-"""Choices that depend on how large a table is. None of them changes a result."""
+"""Partitioning for rows whose size says little about their cost."""
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 
-_WORTH_A_TASK = 128 * 1024
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark would send ``rows`` to every executor, so that joining it shuffles nothing."""
-    return _estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
-
 
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Repartition few rows that each stand for much work.
@@ -18,28 +10,3 @@ def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(partitions, *by)
-
-
-def fill_cores(rows: DataFrame, *by: Column | str) -> DataFrame:
-    """Share a small input out among all cores ahead of costly work on each row.
-
-    Spark cuts no split below a few megabytes, yet that much Parquet can be a million rows. An input
-    that has a split for every core is returned as it is. So is one larger than a full split, which
-    ensures that no value of ``by`` can overload a task.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    settings, size = _settings(rows), _estimated_bytes(rows)
-    small = min(cores * settings.filesOpenCostInBytes(), settings.filesMaxPartitionBytes())
-    if not 2 * _WORTH_A_TASK <= size < small:
-        return rows
-    return rows.repartition(min(cores, size // _WORTH_A_TASK), *by)
-
-
-def _settings(rows: DataFrame) -> JavaObject:
-    """The session's settings with their sizes parsed into bytes."""
-    return rows.sparkSession._jsparkSession.sessionState().conf()
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The optimiser's estimate, which for a table is the size of its files. Runs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthledger.sources import tables
-from hearthledger.sources.quarantine import quarantine_tables
+from hearthledger.plans.views import existing_tables
 from hearthledger.sources.store import Store
 
 
@@ -18,7 +17,7 @@ def compact_store(
     """
     store = Store(spark, input_dir, store_dir)
     unused = []
-    for table in (*tables.by_name().values(), *quarantine_tables(store)):
+    for table in existing_tables(store):
         if len(store.current_writes(table)) > max_writes and not table.order:
             store.replace(table, store.read(table))
         unused += [(table.name, folder) for folder in store.unused_folders(table)]

@@ -13,7 +13,7 @@ from hearthledger.plans.views import register_tables
 from hearthledger.portfolio.jobs import portfolio_value
 from hearthledger.securities.jobs import stock_analysis
 from hearthledger.securities.signals import stock_signals
-from hearthledger.settings import DEFAULT_AS_OF
+from hearthledger.settings import BASE_CURRENCY, BUY_MAX_RETURN, DEFAULT_AS_OF, SELL_MIN_RETURN
 from hearthledger.sources import tables
 from hearthledger.sources.store import Store
 
@@ -33,6 +33,9 @@ def build_marts(
     store_dir: str | None = None,
     as_of: date = DEFAULT_AS_OF,
     stocks_only: bool = False,
+    base_currency: str = BASE_CURRENCY,
+    buy_max: float = BUY_MAX_RETURN,
+    sell_min: float = SELL_MIN_RETURN,
 ) -> DataFrame:
     """Replace the report tables, or just the two on stocks, and register them as SQL views.
 
@@ -42,8 +45,9 @@ def build_marts(
     location = spark, input_dir, store.path
 
     def stock_tables() -> None:
-        mart = stock_analysis(*location, as_of)
-        store.replace(tables.STOCK_SIGNALS, stock_signals(mart, high_water_mark(mart, "b_date")))
+        mart = stock_analysis(*location, as_of, base_currency)
+        signals = stock_signals(mart, high_water_mark(mart, "b_date"), buy_max, sell_min)
+        store.replace(tables.STOCK_SIGNALS, signals)
 
     def cashflow_tables() -> None:
         store.replace(tables.CASHFLOW_BY_YEAR, years_from_months(cashflow_by_month(*location)))

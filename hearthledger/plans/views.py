@@ -11,6 +11,14 @@ from hearthledger.sources.tables import Table
 LEDGER_VIEW = "v_transactions"
 
 
+def existing_tables(store: Store) -> list[Table]:
+    """Every table that has been exported or written."""
+    prefix = f"{tables.RATES.name}_"
+    bases = [name.removeprefix(prefix) for name in store.table_names() if name.startswith(prefix)]
+    known = *tables.by_name().values(), *map(tables.rates_in, bases), *quarantine_tables(store)
+    return list(filter(store.exists, known))
+
+
 def register_tables(store: Store, offered: Iterable[Table]) -> None:
     """Make the present state of each table a view of the session, under the table's name."""
     for table in offered:
@@ -25,7 +33,6 @@ def register_ledger_view(store: Store) -> None:
 
 def register_all(store: Store) -> None:
     """Register every table that exists, and the ledger view, as a new SQL session needs to."""
-    register_tables(store, filter(store.exists, tables.by_name().values()))
-    register_tables(store, quarantine_tables(store))
+    register_tables(store, existing_tables(store))
     if store.exists(tables.LEDGER):
         register_ledger_view(store)

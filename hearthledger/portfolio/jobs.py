@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthledger.cashflow.balances import cash_position
-from hearthledger.operators.increments import high_water_mark
 from hearthledger.portfolio import history, holdings, returns
 from hearthledger.securities.mart import MarketData, stock_analysis
 from hearthledger.securities.prices import daily_closes
 from hearthledger.securities.signals import stock_signals
 from hearthledger.settings import DEFAULT_AS_OF
+from hearthledger.sources.scratch import materialize
 from hearthledger.sources.store import Store
 from hearthledger.sources.tables import (
     BALANCES,
@@ -41,8 +41,9 @@ def holdings_with_signals(
     """Show how much each position matters to its household, and where it stands in its band."""
     store = Store(spark, input_dir, store_dir)
     market = MarketData.read(store)
-    signals = stock_signals(stock_analysis(market, as_of), high_water_mark(market.prices, "b_date"))
-    return holdings.holdings_with_signals(_holdings(store), signals)
+    signals = stock_signals(stock_analysis(market, as_of), market.last_day)
+    held = holdings.holdings_value(store.read(TRADES), market.stocks, market.digest)
+    return holdings.holdings_with_signals(materialize(held, "holdings"), signals)
 
 
 def distinct_buyers(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -102,7 +103,8 @@ def money_weighted_return(
 
 
 def _holdings(store: Store) -> DataFrame:
-    return holdings.holdings_value(store.read(TRADES), store.read(STOCKS), store.read(PRICES))
+    newest = store.read_newest(PRICES)
+    return holdings.holdings_value(store.read(TRADES), store.read(STOCKS), newest)
 
 
 def _closes(store: Store) -> DataFrame:

@@ -1,14 +1,17 @@
 """Entry points for the stock mart, its parts, and the studies of prices and valuations."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthledger.functions.exact import from_cents
-from hearthledger.operators.increments import high_water_mark, latest_day_snapshot
+from hearthledger.operators.increments import latest_day_snapshot
 from hearthledger.securities import (
+    backtest,
     dividends,
     mart,
+    master_data,
     movements,
     point_in_time,
     prices,
@@ -18,14 +21,19 @@ from hearthledger.securities import (
 )
 from hearthledger.securities.dividends import CALENDAR_YEAR, dividend_history, dividends_to_date
 from hearthledger.securities.mart import MarketData
-from hearthledger.settings import DEFAULT_AS_OF
+from hearthledger.settings import BASE_CURRENCY, BUY_MAX_RETURN, DEFAULT_AS_OF, SELL_MIN_RETURN
+from hearthledger.sources.files import read_stated_list
+from hearthledger.sources.quarantine import first_problem, replace_quarantine
+from hearthledger.sources.scratch import materialize
 from hearthledger.sources.store import Store
 from hearthledger.sources.tables import (
     DIVIDENDS,
     INDEX,
     PRICES,
+    PUBLICATIONS,
     RATES,
     REPORTS,
+    SHARE_COUNTS,
     STOCK_ANALYSIS,
     STOCK_SIGNALS,
     STOCKS,
@@ -42,6 +50,31 @@ def adjust_splits(spark: SparkSession, input_dir: str, store_dir: str | None = N
     )
 
 
+def record_splits(
+    spark: SparkSession,
+    input_dir: str,
+    store_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    stated_csv: str | None = None,
+) -> DataFrame:
+    """Enter the splits that have taken effect but are missing from the stock table.
+
+    They come from the share register and from ``stated_csv``, which lists
+    ``stock_id,last_pre_split_date,factor``. Returns every split with the ``action`` taken and what
+    that did to the last price before it. Splits of unknown stocks are quarantined.
+    """
+    store = Store(spark, input_dir, store_dir)
+    stocks = store.read(STOCKS)
+    stated = read_stated_list(spark, stated_csv, master_data.STATED_SPLITS)
+    announced = master_data.announced_splits(store.read_optional(SHARE_COUNTS), stated)
+    splits = materialize(master_data.judge_splits(announced, stocks, as_of), "splits")
+    reason = first_problem({"unknown stock": "action = 'rejected'"})
+    replace_quarantine(store, "splits", splits.withColumn("reason", reason))
+    extended = master_data.add_splits(stocks, splits.where("action = 'recorded'"))
+    extended = store.replace(STOCKS, extended)
+    return master_data.split_effects(splits, store.read(PRICES), stocks, extended)
+
+
 def latest_price(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
     """Give each stock's last quote and its day, which is what all its returns are measured to."""
     return prices.latest_price(Store(spark, input_dir, store_dir).read(PRICES))
@@ -84,12 +117,13 @@ def total_return(
     """Show what buying at each past quote would have earned by now, in price and dividends."""
     store = Store(spark, input_dir, store_dir)
     quotes = store.read(PRICES)
+    digest = materialize(prices.price_digest(quotes), "price-digest")
     histories = [
         mart.split_history(store.read(STOCKS)),
-        mart.latest_prices(quotes),
+        mart.latest_prices(digest),
         dividend_history(store.read(DIVIDENDS), dividends_ahead=dividends_to_date(as_of)),
     ]
-    return mart.total_return(mart.quotes_with(quotes, histories), as_of).selectExpr(
+    return mart.total_return(mart.quotes_with(quotes, histories, digest), as_of).selectExpr(
         "stock_id",
         "b_date",
         "price",
@@ -113,30 +147,47 @@ def dividend_yield(spark: SparkSession, input_dir: str, store_dir: str | None =
 
 
 def stock_analysis(
-    spark: SparkSession, input_dir: str, store_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    input_dir: str,
+    store_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    base_currency: str = BASE_CURRENCY,
 ) -> DataFrame:
     """Refresh the daily stock mart, all of it, since a new quote changes every past return."""
     store = Store(spark, input_dir, store_dir)
-    return store.replace(STOCK_ANALYSIS, mart.stock_analysis(MarketData.read(store), as_of))
+    market = MarketData.read(store, base_currency)
+    return store.replace(STOCK_ANALYSIS, mart.stock_analysis(market, as_of))
 
 
 def signal_thresholds(
-    spark: SparkSession, input_dir: str, store_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    input_dir: str,
+    store_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    base_currency: str = BASE_CURRENCY,
+    buy_max: float = BUY_MAX_RETURN,
+    sell_min: float = SELL_MIN_RETURN,
 ) -> DataFrame:
     """Give every ticker's raw band levels, which explains why one has no signal."""
-    market = _market(spark, input_dir, store_dir)
-    last_day = high_water_mark(market.prices, "b_date")
-    return signals.signal_thresholds(mart.stock_analysis(market, as_of), last_day)
+    market = MarketData.read(Store(spark, input_dir, store_dir), base_currency)
+    analysis = mart.stock_analysis(market, as_of)
+    return signals.signal_thresholds(analysis, market.last_day, buy_max, sell_min)
 
 
 def stock_signals(
-    spark: SparkSession, input_dir: str, store_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    input_dir: str,
+    store_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    base_currency: str = BASE_CURRENCY,
+    buy_max: float = BUY_MAX_RETURN,
+    sell_min: float = SELL_MIN_RETURN,
 ) -> DataFrame:
     """Refresh the table of where each ticker's value score stands within its historical band."""
     store = Store(spark, input_dir, store_dir)
-    market = MarketData.read(store)
-    last_day = high_water_mark(market.prices, "b_date")
-    bands = signals.stock_signals(mart.stock_analysis(market, as_of), last_day)
+    market = MarketData.read(store, base_currency)
+    analysis = mart.stock_analysis(market, as_of)
+    bands = signals.stock_signals(analysis, market.last_day, buy_max, sell_min)
     return store.replace(STOCK_SIGNALS, bands)
 
 
@@ -144,9 +195,10 @@ def stock_screener(
     spark: SparkSession, input_dir: str, store_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Shortlist the stocks of each market that offer the most for their price on the last day."""
-    market = _market(spark, input_dir, store_dir)
-    last_quotes = latest_day_snapshot(market.prices, "b_date")
-    return signals.stock_screener(mart.stock_analysis(market, as_of, last_quotes))
+    store = Store(spark, input_dir, store_dir)
+    last_quotes = latest_day_snapshot(store.read_newest(PRICES), "b_date")
+    market = replace(MarketData.read(store), prices=last_quotes)
+    return signals.stock_screener(mart.stock_analysis(market, as_of))
 
 
 def score_forward_returns(
@@ -182,18 +234,32 @@ def point_in_time_analysis(
 ) -> DataFrame:
     """Give each stock's figures and band per day without hindsight, as a basis for back-tests.
 
-    A report is taken to become public ``delay_days`` after its date.
+    A report that the register does not date is taken to be public ``delay_days`` after its date.
     """
-    known = point_in_time.known_mart(_market(spark, input_dir, store_dir), delay_days)
-    return point_in_time.point_in_time_analysis(known)
+    known = _known_mart(Store(spark, input_dir, store_dir), delay_days)
+    return point_in_time.with_bands(known).drop("adjusted_cents", "past_year_score")
 
 
 def tune_signal_thresholds(
     spark: SparkSession, input_dir: str, store_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Pick each market's band thresholds on early years and try them on the last two full ones."""
-    known = point_in_time.known_mart(_market(spark, input_dir, store_dir))
-    return point_in_time.tune_signal_thresholds(known, date(as_of.year - 2, 1, 1))
+    known = _known_mart(Store(spark, input_dir, store_dir))
+    return backtest.tune_signal_thresholds(known, date(as_of.year - 2, 1, 1))
+
+
+def backtest_signals(
+    spark: SparkSession,
+    input_dir: str,
+    store_dir: str | None = None,
+    buy_max: float = BUY_MAX_RETURN,
+    sell_min: float = SELL_MIN_RETURN,
+) -> DataFrame:
+    """List the positions that following each day's band would have held, beside their index."""
+    store = Store(spark, input_dir, store_dir)
+    days = point_in_time.with_bands(_known_mart(store), buy_max, sell_min)
+    positions = materialize(backtest.replay_signals(days), "positions")
+    return backtest.position_outcomes(positions, store.read(DIVIDENDS), store.read(INDEX))
 
 
 def doubtful_dividends(
@@ -245,6 +311,14 @@ def return_correlation(
     return movements.return_correlation(_closes(store), store.read(STOCKS))
 
 
+def correlated_pairs(
+    spark: SparkSession, input_dir: str, store_dir: str | None = None, min_correlation: float = 0.5
+) -> DataFrame:
+    """List just the pairs of stocks that move together, for markets whose matrix is too large."""
+    store = Store(spark, input_dir, store_dir)
+    return movements.return_correlation(_closes(store), store.read(STOCKS), min_correlation)
+
+
 def correlated_stock_groups(
     spark: SparkSession, input_dir: str, store_dir: str | None = None
 ) -> DataFrame:
@@ -257,6 +331,11 @@ def _market(spark: SparkSession, input_dir: str, store_dir: str | None) -> Marke
     return MarketData.read(Store(spark, input_dir, store_dir))
 
 
+def _known_mart(store: Store, delay_days: int = point_in_time.PUBLICATION_DELAY_DAYS) -> DataFrame:
+    registers = map(store.read_optional, (PUBLICATIONS, SHARE_COUNTS))
+    return point_in_time.known_mart(MarketData.read(store), *registers, delay_days)
+
+
 def _quarters(spark: SparkSession, input_dir: str, store_dir: str | None) -> DataFrame:
     return reports.split_into_quarters(Store(spark, input_dir, store_dir).read(REPORTS))
 

@@ -7,16 +7,26 @@ back-tests use ``point_in_time``.
 
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from hearthledger.functions.exact import cents, from_cents, ratio, scaled, share_of, times_cents
 from hearthledger.operators.asof import as_of_join
+from hearthledger.operators.increments import high_water_mark
 from hearthledger.operators.rows import derive
 from hearthledger.securities import reports
 from hearthledger.securities.dividends import CALENDAR_YEAR, dividend_history, dividends_to_date
-from hearthledger.securities.prices import adjust_splits, attach_fx, latest_price, split_periods
+from hearthledger.securities.prices import (
+    adjust_splits,
+    attach_fx,
+    latest_price,
+    price_digest,
+    split_periods,
+)
+from hearthledger.settings import BASE_CURRENCY
 from hearthledger.sources import tables
+from hearthledger.sources.scratch import materialize
 from hearthledger.sources.store import Store
 
 
@@ -31,11 +41,22 @@ class MarketData:
     dividends: DataFrame
 
     @classmethod
-    def read(cls, store: Store) -> "MarketData":
-        """The tables as they now are in ``store``."""
-        sources = tables.PRICES, tables.STOCKS, tables.RATES, tables.REPORTS, tables.DIVIDENDS
+    def read(cls, store: Store, base_currency: str = BASE_CURRENCY) -> "MarketData":
+        """The tables as they now are in ``store``, whose quotes are in ``base_currency``."""
+        rates = tables.rates_in(base_currency)
+        sources = tables.PRICES, tables.STOCKS, rates, tables.REPORTS, tables.DIVIDENDS
         return cls(*map(store.read, sources))
 
+    @cached_property
+    def digest(self) -> DataFrame:
+        """The ``price_digest``, which saves every further pass over the quotes but the last."""
+        return materialize(price_digest(self.prices), "price-digest")
+
+    @property
+    def last_day(self) -> Column:
+        """The latest day on which anything was quoted."""
+        return high_water_mark(self.digest, "b_date")
+
 
 def stock_analysis(market: MarketData, as_of: date, quotes: DataFrame | None = None) -> DataFrame:
     """One mart row per quote, plus its stock's ``market_id``.
@@ -45,20 +66,22 @@ def stock_analysis(market: MarketData, as_of: date, quotes: DataFrame | None = N
     """
     histories = [
         *security_histories(market.stocks),
-        latest_prices(market.prices),
+        latest_prices(market.digest),
         reports.as_history(reports.profitability(reports.report_figures(market.reports))),
         dividend_history(
             market.dividends, year_dividends=CALENDAR_YEAR, dividends_ahead=dividends_to_date(as_of)
         ),
     ]
-    priced = quotes_with(market.prices if quotes is None else quotes, histories)
+    priced = quotes_with(market.prices if quotes is None else quotes, histories, market.digest)
     mart = total_return(valuation(priced, market.rates), as_of)
     return mart.selectExpr(*tables.STOCK_ANALYSIS.schema.names, "market_id")
 
 
-def quotes_with(quotes: DataFrame, histories: list[DataFrame]) -> DataFrame:
+def quotes_with(
+    quotes: DataFrame, histories: list[DataFrame], like: DataFrame | None = None
+) -> DataFrame:
     """Quotes with the values of ``histories`` on their day, adjusted by the split terms there."""
-    return adjust_splits(as_of_join(quotes, "stock_id", "b_date", histories))
+    return adjust_splits(as_of_join(quotes, "stock_id", "b_date", histories, like))
 
 
 def security_histories(stocks: DataFrame) -> list[DataFrame]:

@@ -128,9 +128,12 @@ def stock_beta(closes: DataFrame, stocks: DataFrame, index: DataFrame) -> DataFr
     ).where(f"observations >= {MIN_OBSERVATIONS}")
 
 
-def return_correlation(closes: DataFrame, stocks: DataFrame) -> DataFrame:
-    """The correlation of daily returns between every two stocks of one market."""
-    return pairwise_correlation(_market_series(closes, stocks), MIN_OBSERVATIONS).selectExpr(
+def return_correlation(
+    closes: DataFrame, stocks: DataFrame, at_least: float | None = None
+) -> DataFrame:
+    """The correlation of daily returns for each two stocks of a market that reach ``at_least``."""
+    series = _market_series(closes, stocks)
+    return pairwise_correlation(series, MIN_OBSERVATIONS, at_least=at_least).selectExpr(
         "a AS stock_a", "b AS stock_b", "group AS market_id", "shared_days", "correlation"
     )
 

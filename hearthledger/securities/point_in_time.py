@@ -1,188 +1,180 @@
-"""The mart and its bands as they could have been known on each day, and tuning on that basis.
+"""The mart and its bands as they could have been known on each day.
 
-The regular mart uses hindsight in four places, each of which is closed here:
+The regular mart uses hindsight in five places, each of which is closed here:
 
-* A report counts from the day after its period. Here it counts only after a publication delay.
+* Prices, shares and dividends are in today's share units. Here they are in those of their day, and
+  the share count is the one that the register gives for it.
+* A report counts from the day after its period. Here it counts once it has been published.
 * Trailing sums include later restatements. Here a quarter counts once, as it was known.
 * The yield uses the whole calendar year's dividends. Here it uses those of the past year.
 * Bands come from returns up to today. Here a day joins them once its one-year return is known.
-
-Later splits only change the unit of price, shares and dividends alike, and so no ratio.
 """
 
-from collections.abc import Sequence
-from datetime import date
-
 from pyspark.sql import DataFrame
 
-from hearthledger.operators.asof import as_of_join
-from hearthledger.operators.rows import aggregate, compute_once, first_per_key
+from hearthledger.functions.exact import cents
+from hearthledger.operators.asof import DAWN, as_of_join
+from hearthledger.operators.rows import aggregate, derive
 from hearthledger.securities import mart, reports
 from hearthledger.securities.dividends import dividend_history, trailing_days
-from hearthledger.securities.prices import BY_DAY, adjust_splits, daily_quotes
+from hearthledger.securities.prices import BY_DAY, USABLE_SPLITS, adjust_splits, daily_quotes
 from hearthledger.securities.reports import QUARTER_KEY, REPORT_KEY
 from hearthledger.securities.signals import band_position, value_score
-from hearthledger.securities.studies import A_YEAR_LATER
 from hearthledger.settings import BUY_MAX_RETURN, SELL_MIN_RETURN
 
-PUBLICATION_DELAY_DAYS = 45
-
-# Thresholds tried in tuning; the fixed ones are always tried as well.
-BUY_MAX_CANDIDATES = (-0.2, -0.1, 0.0, 0.1, 0.4)
-SELL_MIN_CANDIDATES = (-0.2, -0.1, 0.1, 0.2, 0.4)
+# Nearly all reports are out after four months, so assuming this errs on the late side.
+PUBLICATION_DELAY_DAYS = 120
 
 _YEAR_DAYS = 365
 # A close stands in for the one a year ago if it is at most this many days older.
 _MAX_STALE_DAYS = 14
 
+_CHANGE = ["stock_id", "valid_from"]
 _FIGURES = """
-    b_date stock_id market_id ticker raw_price price report_currency exchange_rate
+    b_date stock_id market_id ticker price shares shares_registered report_currency exchange_rate
     last_report_publish_date assets equity last_reported_quarter quarters_known profit_last_4q
     revenue_last_4q debt_percent roe npm pe pb ps dy score""".split()
 
 
-def point_in_time_analysis(
-    known: DataFrame, buy_max: float = BUY_MAX_RETURN, sell_min: float = SELL_MIN_RETURN
+def known_mart(
+    market: mart.MarketData,
+    publications: DataFrame,
+    share_counts: DataFrame,
+    delay_days: int = PUBLICATION_DELAY_DAYS,
 ) -> DataFrame:
-    """The rows of ``known_mart`` with the band and band position of their own day."""
-    levels = known.selectExpr(
-        *_FIGURES,
-        "past_year_return",
-        f"{_buy_level(buy_max)} AS buy_when_under",
-        "score AS current",
-        f"{_sell_level(sell_min)} AS sell_when_over",
-    )
-    return band_position(levels)
-
+    """One row per stock and day with a positive price, from what was known on that day.
 
-def known_mart(market: mart.MarketData, delay_days: int = PUBLICATION_DELAY_DAYS) -> DataFrame:
-    """One row per stock and day with a positive price, from data dated up to that day only.
-
-    ``past_year_return`` is what buying a year earlier, at ``past_year_score``, has returned.
+    Until the register has a count, today's stands in with later splits undone, and
+    ``shares_registered`` is false. ``past_year_return`` is what buying a year earlier, at
+    ``past_year_score``, has returned. Only ``adjusted_cents``, the price in today's units, looks
+    ahead.
     """
-    trailing = known_trailing_quarters(reports.split_into_quarters(market.reports))
-    figures = reports.balance_sheets(market.reports).join(trailing, REPORT_KEY, "left")
+    counts = aggregate(share_counts.where("shares > 0"), _CHANGE, registered="max(shares)")
     histories = [
         *mart.security_histories(market.stocks),
-        reports.as_history(reports.profitability(figures), delay_days),
+        _share_units(market.stocks),
+        counts,
+        known_figures(with_publication_day(market.reports, publications, delay_days)),
         dividend_history(market.dividends, year_dividends=trailing_days(_YEAR_DAYS)),
     ]
-    daily = as_of_join(daily_quotes(market.prices), "stock_id", "b_date", histories, market.prices)
-    quotes = compute_once(adjust_splits(daily), "price_cents")
-    scored = value_score(mart.valuation(quotes.where("price_cents > 0"), market.rates))
+    quotes = daily_quotes(market.prices.where("price > 0"))
+    unsplit_shares = "try_cast(round(try_divide(shares, coalesce(yet_to_split, 1))) AS BIGINT)"
+    as_traded = derive(
+        adjust_splits(as_of_join(quotes, "stock_id", "b_date", histories, market.prices)),
+        adjusted_cents="price_cents",
+        price="raw_price",
+        price_cents=cents("raw_price"),
+        shares=f"coalesce(registered, {unsplit_shares})",
+        shares_registered="registered IS NOT NULL",
+        year_dividends="try_cast(round(year_dividends * coalesce(yet_to_split, 1)) AS BIGINT)",
+        split_so_far="coalesce(split_so_far, 1)",
+    )
+    scored = value_score(mart.valuation(as_traded, market.rates))
     year_ago = f"({BY_DAY} RANGE BETWEEN UNBOUNDED PRECEDING AND {_YEAR_DAYS} PRECEDING)"
-    past = f"last(struct(b_date, price_cents, score)) OVER {year_ago} AS past"
+    past = f"last(struct(b_date, price_cents, split_so_far, score)) OVER {year_ago} AS past"
+    shares_now = "try_divide(split_so_far, past.split_so_far)"
+    worth = f"(price_cents + coalesce(year_dividends, 0)) * {shares_now}"
     return scored.selectExpr("*", past).selectExpr(
         *_FIGURES,
+        "adjusted_cents",
         "past.score AS past_year_score",
         f"""CASE WHEN past.b_date >= b_date - {_YEAR_DAYS + _MAX_STALE_DAYS}
-            THEN (price_cents + coalesce(year_dividends, 0) - past.price_cents) / past.price_cents
+            THEN ({worth} - past.price_cents) / past.price_cents
         END AS past_year_return""",
     )
 
 
-def known_trailing_quarters(quarters: DataFrame) -> DataFrame:
-    """Trailing results per report date from reports up to that date, each quarter counted once.
+def with_bands(
+    known: DataFrame, buy_max: float = BUY_MAX_RETURN, sell_min: float = SELL_MIN_RETURN
+) -> DataFrame:
+    """The rows of ``known_mart`` with the band and band position of their own day."""
+    levels = derive(
+        known,
+        buy_when_under=buy_level(buy_max),
+        current="score",
+        sell_when_over=sell_level(sell_min),
+    )
+    return band_position(levels)
+
+
+def buy_level(buy_max: float) -> str:
+    """SQL for the lowest score so far after which a year returned at most ``buy_max``."""
+    return f"min(IF(past_year_return <= {buy_max}D, past_year_score, NULL)) OVER ({BY_DAY})"
+
+
+def sell_level(sell_min: float) -> str:
+    """SQL for the highest score so far after which a year returned at least ``sell_min``."""
+    return f"max(IF(past_year_return >= {sell_min}D, past_year_score, NULL)) OVER ({BY_DAY})"
+
+
+def with_publication_day(
+    company_reports: DataFrame, publications: DataFrame, delay_days: int
+) -> DataFrame:
+    """Add ``published``: the first plausible day in the register, else one after the delay."""
+    key = [*REPORT_KEY, "periods_per_year"]
+    plausible = publications.where("published_on >= report_date")
+    dated = company_reports.join(aggregate(plausible, key, first="min(published_on)"), key, "left")
+    return derive(dated, published=f"coalesce(first, report_date + {delay_days})").drop("first")
+
+
+def known_figures(published: DataFrame) -> DataFrame:
+    """A history of each stock's latest balance sheet and trailing results among those published.
 
-    A quarter is taken from the shortest period that covers it, in its latest version.
+    A quarter is taken once, from the shortest period that covers it, in its latest version. A
+    report that comes out after a newer one fills in its quarters but does not bring back its
+    balance sheet.
     """
+    quarters = reports.split_into_quarters(published)
+    change = ["stock_id", "published AS valid_from"]
+    sheet = "max(struct(report_date, periods_per_year, assets, equity, published))"
+    so_far = "OVER (PARTITION BY stock_id ORDER BY valid_from)"
+    states = derive(
+        aggregate(published, change, sheet=sheet).join(
+            aggregate(quarters, change, last_quarter="max(quarter_date)"), _CHANGE, "left"
+        ),
+        sheet=f"max(sheet) {so_far}",
+        last_quarter=f"max(last_quarter) {so_far}",
+    )
+    year = "transform(sequence(0, 3), n -> add_months(last_quarter, -3 * n))"
+    needed = states.selectExpr("*", f"explode({year}) AS quarter_date")
     versions = aggregate(
         quarters,
-        [*QUARTER_KEY, "report_date AS known_from"],
+        [*QUARTER_KEY, "published"],
         version="max(struct(periods_per_year, report_date, profit, income))",
     )
-    needed = reports.last_reported_quarter(quarters).selectExpr(
-        *REPORT_KEY,
-        "quarter_date AS last_reported_quarter",
-        "explode(transform(sequence(0, 3), n -> add_months(quarter_date, -3 * n))) AS quarter_date",
+    best = aggregate(
+        needed.join(versions, QUARTER_KEY, "left"),
+        [*states.columns, "quarter_date"],
+        best="max(version) FILTER (WHERE published <= valid_from)",
     )
-    report = [*REPORT_KEY, "last_reported_quarter"]
-    available = needed.join(versions, QUARTER_KEY).where("known_from <= report_date")
-    return aggregate(
-        aggregate(available, [*report, "quarter_date"], best="max(version)"),
-        report,
-        quarters_known="int(count(*))",
+    figures = aggregate(
+        best,
+        [
+            *_CHANGE,
+            "sheet.published AS last_report_publish_date",
+            "sheet.assets AS assets",
+            "sheet.equity AS equity",
+            "last_quarter AS last_reported_quarter",
+        ],
+        quarters_known="int(count(best))",
         profit_last_4q="try_sum(best.profit)",
         revenue_last_4q="try_sum(best.income)",
     )
+    return reports.profitability(figures)
 
 
-def tune_signal_thresholds(
-    known: DataFrame,
-    validate_from: date,
-    buy_candidates: Sequence[float] = BUY_MAX_CANDIDATES,
-    sell_candidates: Sequence[float] = SELL_MIN_CANDIDATES,
-    min_observations: int = 24,
-) -> DataFrame:
-    """Per market, the thresholds whose bands did best before ``validate_from``, and how they held.
-
-    At each month end, a pair of thresholds takes the stock's band position, limited to -1 to 1 and
-    0 without a band. Its skill is the correlation of that position with the next year's return.
-    Training ends early enough for all its returns to be known before validation starts. Ties go to
-    the pair nearest the fixed one, which a market with fewer than ``min_observations`` keeps.
-    """
-    buys = sorted({BUY_MAX_RETURN, *buy_candidates})
-    sells = sorted({SELL_MIN_RETURN, *sell_candidates})
-    training = f"outcome_day < DATE'{validate_from}'"
-    validation = f"b_date >= DATE'{validate_from}'"
-    results = aggregate(
-        _trials(known, buys, sells),
-        ["market_id", "buy_max", "sell_min"],
-        tuned=f"buy_max <> {BUY_MAX_RETURN}D OR sell_min <> {SELL_MIN_RETURN}D",
-        training_observations=f"count_if({training})",
-        training_skill=_skill(training),
-        validation_observations=f"count_if({validation})",
-        validation_skill=_skill(validation),
-    )
-    compared = results.selectExpr(
-        "*",
-        *(
-            f"max(IF(tuned, NULL, {skill})) OVER (PARTITION BY market_id) AS fixed_{skill}"
-            for skill in ("training_skill", "validation_skill")
-        ),
-    )
-    merit = f"IF(training_observations >= {min_observations}, round(training_skill, 9), NULL)"
-    departure = f"abs(buy_max - {BUY_MAX_RETURN}D) + abs(sell_min - {SELL_MIN_RETURN}D)"
-    return first_per_key(compared, ["market_id"], f"{merit} DESC, {departure}, buy_max, sell_min")
-
-
-def _trials(known: DataFrame, buys: Sequence[float], sells: Sequence[float]) -> DataFrame:
-    """Per month end and pair of thresholds, the ``position`` taken and the year's ``outcome``."""
-    buy_levels = ", ".join(f"{value}D, {_buy_level(value)}" for value in buys)
-    sell_levels = ", ".join(f"{value}D, {_sell_level(value)}" for value in sells)
-    days = known.where("market_id IS NOT NULL").selectExpr(
-        "*",
-        f"map({buy_levels}) AS buy_levels",
-        f"map({sell_levels}) AS sell_levels",
-        f"coalesce(lead(b_date) OVER ({BY_DAY}) > last_day(b_date), true) AS is_month_end",
-    )
-    position = "coalesce(try_divide(buy + sell - 2 * score, sell - buy), 0)"
+def _share_units(stocks: DataFrame) -> DataFrame:
+    """A history of the product of each stock's factors ``split_so_far`` and ``yet_to_split``."""
+    starts = f"array_union(array({DAWN}), transform(usable, s -> s.last_pre_split_date + 1))"
+    factor = "IF(s.last_pre_split_date {} valid_from, s.factor, 1)"
+    product = f"aggregate(usable, 1D, (p, s) -> p * {factor})"
     return (
-        days.where("is_month_end")
+        stocks.where("size(splits) > 0")
+        .selectExpr("stock_id", f"{USABLE_SPLITS} AS usable")
+        .selectExpr("*", f"explode({starts}) AS valid_from")
         .selectExpr(
-            "*",
-            f"max(past_year_return) OVER {A_YEAR_LATER} AS outcome",
-            f"max(b_date) OVER {A_YEAR_LATER} AS outcome_day",
+            *_CHANGE,
+            f"{product.format('<')} AS split_so_far",
+            f"{product.format('>=')} AS yet_to_split",
         )
-        .where("score IS NOT NULL AND outcome IS NOT NULL")
-        .selectExpr("*", "explode(buy_levels) AS (buy_max, buy)")
-        .selectExpr("*", "explode(sell_levels) AS (sell_min, sell)")
-        .selectExpr("*", f"greatest(least({position}, 1), -1) AS position")
-    )
-
-
-def _buy_level(buy_max: float) -> str:
-    return f"min(IF(past_year_return <= {buy_max}D, past_year_score, NULL)) OVER ({BY_DAY})"
-
-
-def _sell_level(sell_min: float) -> str:
-    return f"max(IF(past_year_return >= {sell_min}D, past_year_score, NULL)) OVER ({BY_DAY})"
-
-
-def _skill(period: str) -> str:
-    """The correlation of position and outcome within ``period``; null if either is constant."""
-    within = f"FILTER (WHERE {period})"
-    return (
-        f"try_divide(covar_pop(position, outcome) {within}, "
-        f"stddev_pop(position) {within} * stddev_pop(outcome) {within})"
     )

@@ -9,13 +9,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthledger.functions.exact import cents, from_cents, scaled
-from hearthledger.operators.asof import DAWN
+from hearthledger.functions.exact import cents, from_cents, over_product, scaled
+from hearthledger.operators.asof import DAWN, time_bucket
 from hearthledger.operators.rows import aggregate, compute_once, derive
 
 # The window over one stock's closes. With one close per day, the calendar bounds its size.
 BY_DAY = "PARTITION BY stock_id ORDER BY b_date"
 
+USABLE_SPLITS = (
+    "filter(coalesce(splits, array()), s -> s.factor > 0 AND s.last_pre_split_date IS NOT NULL)"
+)
+
 # Orders quotes by day and then price. As one number, unlike a struct, it can be hash-aggregated.
 _RECENCY = f"unix_date(b_date) * {10**11} + {cents('price')}"
 
@@ -23,18 +27,14 @@ _RECENCY = f"unix_date(b_date) * {10**11} + {cents('price')}"
 def split_periods(stocks: DataFrame) -> DataFrame:
     """Each stock once per period between its splits, from ``valid_from`` until ``valid_until``.
 
-    A price of that period is adjusted by ``split_times / split_over``. That is the exact inverse of
-    the product of the later factors unless it needs more than 18 digits.
+    A price of that period is adjusted by ``split_times / split_over``, the inverse of the product
+    of the later factors. Where that fraction needs more than 18 digits, ``split_factors`` lists the
+    factors instead, in ten-thousandths.
     """
     # A power of ten that makes the factor ``f`` whole.
     unit = "CASE WHEN f % 1 = 0 THEN 1 WHEN f % 0.01 = 0 THEN 100 ELSE 10000 END"
     details = stocks.drop("splits").columns
-    periods = stocks.selectExpr(
-        *details,
-        """filter(
-            coalesce(splits, array()), s -> s.factor > 0 AND s.last_pre_split_date IS NOT NULL
-        ) AS usable""",
-    ).selectExpr(
+    periods = stocks.selectExpr(*details, f"{USABLE_SPLITS} AS usable").selectExpr(
         "*",
         f"""array_sort(
             array_union(array({DAWN}), transform(usable, s -> s.last_pre_split_date + 1))
@@ -47,7 +47,6 @@ def split_periods(stocks: DataFrame) -> DataFrame:
             "*",
             f"aggregate(later, 1L, (p, f) -> try_multiply(p, {unit})) AS units",
             f"aggregate(later, 1L, (p, f) -> try_multiply(p, bigint(f * {unit}))) AS wholes",
-            "aggregate(later, 1D, (p, f) -> p * f) AS product",
         )
     )
     fits = "units IS NOT NULL AND wholes IS NOT NULL"
@@ -55,8 +54,9 @@ def split_periods(stocks: DataFrame) -> DataFrame:
         *details,
         "valid_from",
         "get(starts, position + 1) AS valid_until",
-        f"IF({fits}, units, bigint(1E18 / greatest(product, 1))) AS split_times",
-        f"IF({fits}, wholes, bigint(1E18 * least(product, 1))) AS split_over",
+        "units AS split_times",
+        "wholes AS split_over",
+        f"IF({fits}, NULL, transform(later, f -> bigint(f * 10000))) AS split_factors",
     )
 
 
@@ -72,7 +72,9 @@ def attach_security(prices: DataFrame, stocks: DataFrame) -> DataFrame:
 
 def adjust_splits(quotes: DataFrame) -> DataFrame:
     """Apply the split terms to ``price``, also as ``price_cents``, and keep the ``raw_price``."""
-    adjusted = scaled("coalesce(split_times, 1)", cents("price"), "coalesce(split_over, 1)")
+    by_fraction = scaled("coalesce(split_times, 1)", cents("price"), "coalesce(split_over, 1)")
+    by_factors = over_product(cents("price"), "split_factors", 10000)
+    adjusted = f"IF(split_factors IS NULL, {by_fraction}, {by_factors})"
     whole = derive(quotes, raw_price="price", price_cents=adjusted)
     return derive(whole, price=from_cents("price_cents"))
 
@@ -108,6 +110,19 @@ def latest_price(prices: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def price_digest(prices: DataFrame) -> DataFrame:
+    """Each stock's last quote in every time bucket of ``as_of_join``; on a tie the highest.
+
+    It has the same buckets, latest prices and last day as ``prices``, in a hundredth of the rows.
+    """
+    return aggregate(
+        prices,
+        ["stock_id", f"{time_bucket('b_date')} AS bucket"],
+        b_date="max(b_date)",
+        price=f"max_by(price, {_RECENCY})",
+    ).drop("bucket")
+
+
 def month_end_quotes(prices: DataFrame, stocks: DataFrame) -> DataFrame:
     """Each stock's last quote of every month that is positive after split adjustment, as stored."""
     stored = _usable_quotes(prices, stocks).selectExpr("stock_id", "b_date", "raw_price AS price")

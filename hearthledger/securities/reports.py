@@ -83,13 +83,12 @@ def profitability(figures: DataFrame) -> DataFrame:
     )
 
 
-def as_history(by_report_date: DataFrame, delay_days: int = 0) -> DataFrame:
-    """Figures per report date as a history for ``as_of_join``, known ``delay_days`` later."""
-    published = f"report_date + {delay_days}"
+def as_history(by_report_date: DataFrame) -> DataFrame:
+    """Figures per report date as a history for ``as_of_join``."""
     return by_report_date.selectExpr(
         "* EXCEPT (report_date)",
-        f"{published} AS valid_from",
-        f"{published} AS last_report_publish_date",
+        "report_date AS valid_from",
+        "report_date AS last_report_publish_date",
     )
 
 

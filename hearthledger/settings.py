@@ -1,4 +1,4 @@
-"""Defaults of the business settings. Every job that uses one takes it as an argument."""
+"""Defaults of the business settings, which the loads, marts and daily run take as arguments."""
 
 from datetime import date
 

@@ -13,6 +13,7 @@ that it replaces, and nothing is ever deleted. Each table must have one writer a
 
 import logging
 from collections.abc import Collection
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,18 +52,9 @@ class Store:
 
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows of ``table``, or of some partitions. Later writes do not affect them."""
-        writes = self.current_writes(table)
-        folders, replaced = [], set()
-        for version in writes:
-            written = self._data_folders(table, version)
-            folders += [
-                name
-                for name, part in written.items()
-                if part not in replaced and (partitions is None or part in partitions)
-            ]
-            if _kind(version) == _PARTITIONS:
-                replaced.update(written.values())
-        if not table.export or (writes and _kind(writes[-1]) == _FULL):
+        current, replaced = self._current_folders(table)
+        folders = [name for name in current if partitions is None or current[name] in partitions]
+        if self.owns(table):
             return self._scan(table, folders)
 
         rows = load_table(self.spark, self.input_dir, table)
@@ -72,6 +64,19 @@ class Store:
             rows = rows.where(F.expr(table.partition).isin(*partitions))
         return rows.unionByName(self._scan(table, folders)) if folders else rows
 
+    def read_optional(self, table: Table) -> DataFrame:
+        """The current rows of ``table``, or none if it does not exist."""
+        return self.read(table) if self.exists(table) else empty(self.spark, table)
+
+    def read_newest(self, table: Table) -> DataFrame:
+        """Rows of ``table`` that include all of its latest day: if possible, one partition."""
+        if not (table.partition and self.owns(table)):
+            return self.read(table)
+        current, _ = self._current_folders(table)
+        newest_first = sorted(current, key=current.get, reverse=True)
+        filled = (name for name in newest_first if self._folder.names(f"{table.name}/{name}"))
+        return self.read(table, [current[name] for name in islice(filled, 1)])
+
     def replace(self, table: Table, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the whole table and return them as read back."""
         self._write(table, rows, _FULL, label)
@@ -87,7 +92,7 @@ class Store:
         if table.order:
             files = rows.repartition(table.order[0]).sortWithinPartitions(*table.order)
         else:
-            files = rows.hint("rebalance")
+            files = rows if table.partition else rows.hint("rebalance")
         version = self._write(table, files, _APPEND, label)
         return self._scan(table, self._data_folders(table, version))
 
@@ -102,6 +107,18 @@ class Store:
         """Whether ``table`` has been written or exported."""
         return self.has_written(table) or has_export(self.spark, self.input_dir, table)
 
+    def owns(self, table: Table) -> bool:
+        """Whether all rows of ``table`` are in the store, and none still in its export."""
+        return not table.export or _FULL in map(_kind, self.current_writes(table))
+
+    def changed_since(self, table: Table, write: str) -> set[int] | None:
+        """The partitions written after one of the ``current_writes``; None for any other write."""
+        writes = self.current_writes(table)
+        if write not in writes:
+            return None
+        later = writes[: writes.index(write)]
+        return {part for version in later for part in self._data_folders(table, version).values()}
+
     def has_written(self, table: Table, label: str | None = None) -> bool:
         """Whether a write to ``table``, or one with this ``label``, has been completed."""
         return any(
@@ -142,7 +159,9 @@ class Store:
 
         rows = conform(rows, table)
         if table.partition:
-            writer = rows.withColumn(_PART, F.expr(table.partition)).write.partitionBy(_PART)
+            # Otherwise every task would write a file for every partition.
+            rows = rows.withColumn(_PART, F.expr(table.partition)).hint("rebalance", _PART)
+            writer = rows.write.partitionBy(_PART)
         else:
             writer = rows.write
         writer.format(table.file_format).options(**table.options).save(f"{self.path}/{target}")
@@ -153,6 +172,16 @@ class Store:
         log.info("%s: wrote %s", table.name, version)
         return version
 
+    def _current_folders(self, table: Table) -> tuple[dict[str, int | None], set[int]]:
+        """The data folders in use, each with its partition, and the partitions ever replaced."""
+        folders, replaced = {}, set()
+        for version in self.current_writes(table):
+            written = self._data_folders(table, version)
+            folders |= {name: part for name, part in written.items() if part not in replaced}
+            if _kind(version) == _PARTITIONS:
+                replaced.update(written.values())
+        return folders, replaced
+
     def _versions(self, table: Table) -> list[str]:
         """The folders of all writes to ``table``, completed or not, oldest first."""
         return [name for name in self._folder.names(table.name) if name[0].isdigit()]
@@ -195,7 +224,7 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def partitions_of(rows: DataFrame, table: Table) -> list[int]:
-    """The partitions of ``table`` that ``rows`` fall in. The calendar bounds their number."""
+    """The partitions of ``table`` that ``rows`` fall in, of which there are never many."""
     return sorted(row[0] for row in rows.selectExpr(table.partition).distinct().collect())
 
 

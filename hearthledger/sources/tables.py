@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql.types import StructType
 
 from hearthledger.functions.dates import DayStyle
+from hearthledger.settings import BASE_CURRENCY
 
 
 @dataclass(frozen=True, eq=False)
@@ -20,8 +21,8 @@ class Table:
             rows until the store has taken them over. Without one, the table starts empty.
         export_filter: The condition that picks its rows from an export that it shares.
         day: The column that dates a row.
-        partition: An integer SQL expression of a date. The rows of one value are stored together
-            and can be replaced without rewriting the others.
+        partition: An integer SQL expression with few values, such as a year. The rows of one value
+            are stored together and can be replaced without rewriting the others.
         order: Columns by which appended files are sorted; one value of the first is in one file.
         file_format: The Spark data source of its files.
         options: The options of that data source.
@@ -57,6 +58,20 @@ DOCUMENTS = Table(
     export="feed_docs",
 )
 
+# Company registers, which are only ever read and need not exist.
+
+PUBLICATIONS = Table(
+    "st_publication",
+    """stock_id bigint NOT NULL, report_date date NOT NULL, periods_per_year int NOT NULL,
+    published_on date""",
+    export="st_publication",
+)
+SHARE_COUNTS = Table(
+    "st_shares",
+    "stock_id bigint NOT NULL, valid_from date NOT NULL, shares bigint, split_factor decimal(10,4)",
+    export="st_shares",
+)
+
 # Code tables.
 
 VERSIONS = Table("tr_version", "version_code int NOT NULL, name string NOT NULL")
@@ -167,6 +182,17 @@ BASE_TABLES = (
     GDP,
 )
 
+# Landed and exported workbooks in their stated order. Exports have no ``old_book_no``.
+
+ORDERED_CELLS = Table("ordered_cells", f"{_CELL_COLUMNS}, old_book_no int")
+
+# The few entries that a load must know of even if it leaves their year alone, as of a ledger write.
+
+NOTABLE_ENTRIES = Table(
+    "notable_entries",
+    "household_id bigint, entry_id string, account_id bigint, t_date date, ledger_write string",
+)
+
 # Workbook tabs that are handed back to the households.
 
 FORECAST_TABS = Table("forecast_tabs", _CELL_COLUMNS)
@@ -226,6 +252,7 @@ SERIES_REPORT = Table(
 # Tables that the streams keep.
 
 _FETCH_COLUMNS = "fetched_at timestamp_ntz, fetch_id bigint"
+_HOUSEHOLD_BUCKET = "int(pmod(household_id, 31))"
 
 STREAMED_QUOTES = Table(
     "streamed_quotes",
@@ -235,6 +262,8 @@ STREAMED_QUOTES = Table(
 STREAMED_RATES = Table(
     "streamed_rates", f"b_date date, currency string, price decimal(10,2), {_FETCH_COLUMNS}"
 )
+PENDING_QUOTES = Table("pending_quotes", STREAMED_QUOTES.columns)
+PENDING_RATES = Table("pending_rates", STREAMED_RATES.columns)
 STREAMED_INDEX = Table(
     "streamed_index",
     f"market_id bigint, obs_day date, obs_value decimal(10,2), {_FETCH_COLUMNS}, line_no int",
@@ -250,12 +279,16 @@ HOURLY_BARS = Table(
 STREAMED_FLOWS = Table(
     "streamed_flows",
     "household_id bigint, t_date date, amount bigint, entries bigint",
-    partition="year(t_date)",
+    partition=_HOUSEHOLD_BUCKET,
+)
+STREAMED_ANCHORS = Table(
+    "streamed_anchors", "household_id bigint, anchor_date date, anchor_balance bigint"
 )
 CASH_POSITIONS = Table(
     "cash_positions",
     """household_id bigint, anchor_date date, anchor_balance bigint, cash bigint, entries bigint,
     last_date date""",
+    partition=_HOUSEHOLD_BUCKET,
 )
 CASHFLOW_TOTALS = Table(
     "cashflow_totals",
@@ -266,6 +299,19 @@ CASHFLOW_TOTALS = Table(
 CURRENT_QUOTES = Table("current_quotes", "stock_id bigint, b_date date, price decimal(10,2)")
 
 
+@cache
+def rates_in(base_currency: str) -> Table:
+    """The rate table of a base currency. Each has its own, so that two bases are never mixed."""
+    if base_currency == BASE_CURRENCY:
+        return RATES
+    return Table(
+        f"{RATES.name}_{base_currency}",
+        """b_date date NOT NULL, currency string NOT NULL, price decimal(18,2) NOT NULL,
+        fine_price decimal(18,6) NOT NULL, origin string NOT NULL""",
+        day="b_date",
+    )
+
+
 def by_name() -> dict[str, Table]:
     """All tables declared here."""
     return {value.name: value for value in globals().values() if isinstance(value, Table)}

@@ -6,6 +6,7 @@ reduced to one row per key and merged into just the partitions that it touches.
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -19,20 +20,27 @@ class CheckpointLost(RuntimeError):
     """A stream's table exists without its checkpoint, so what it has taken in is unknown."""
 
 
+class Embargo(NamedTuple):
+    """Rows wait in the ``pending`` table for as long as they fail the SQL condition ``is_due``."""
+
+    pending: Table
+    is_due: str
+
+
 def catch_up(
     store: Store,
     stream: DataFrame,
     table: Table,
     extract: Callable[[DataFrame, str], DataFrame],
     combine: Callable[[DataFrame], DataFrame],
-    follow_up: Callable[[DataFrame], None] | None = None,
+    embargo: Embargo | None = None,
 ) -> DataFrame:
     """Merge all that has landed since the last call into ``table``, stop, and return the table.
 
     ``extract`` turns a batch into rows of the table; it also gets a label that is the same whenever
     that batch is replayed. ``combine`` reduces such rows to one per key. It must not care how they
-    are ordered or grouped, and then neither does the table care how the input arrives.
-    ``follow_up`` gets each batch after it has been merged, and must bear being repeated.
+    are ordered or grouped, and then neither does the table care how the input arrives. With an
+    ``embargo`` it must not care about repeated rows either, as a release may be repeated.
 
     The checkpoint records which files make up each batch, and the table's write carries the batch's
     label. A batch that is replayed after a crash finds its label and is not merged again.
@@ -41,13 +49,20 @@ def catch_up(
     if store.has_written(table) and not checkpoint.exists():
         raise CheckpointLost(f"{checkpoint.path} is missing; start afresh in a new store folder")
 
+    if embargo and not (due := store.read(embargo.pending).where(embargo.is_due)).isEmpty():
+        _merge(store, table, due, combine, "released")
+        store.replace(embargo.pending, store.read(embargo.pending).where(f"NOT ({embargo.is_due})"))
+
     def take(batch: DataFrame, batch_id: int) -> None:
         label = f"batch{batch_id}"
-        if not store.has_written(table, label):
-            changes = combine(extract(batch, label).select(*table.schema.names))
-            _merge(store, table, changes, combine, label)
-        if follow_up:
-            follow_up(batch)
+        if store.has_written(table, label):
+            return
+        changes = combine(extract(batch, label).select(*table.schema.names))
+        changes = materialize(changes, table.name)
+        if embargo and not (early := changes.where(f"NOT ({embargo.is_due})")).isEmpty():
+            _merge(store, embargo.pending, early, combine, label)
+            changes = changes.where(embargo.is_due)
+        _merge(store, table, changes, combine, label)
 
     writer = stream.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint.path)
     query = writer.trigger(availableNow=True).start()
@@ -70,7 +85,6 @@ def _merge(
     elif not table.partition:
         store.replace(table, combine(store.read(table).unionByName(changes)), label)
     else:
-        changes = materialize(changes, table.name)
         touched = partitions_of(changes, table)
         merged = combine(store.read(table, touched).unionByName(changes))
         store.replace_partitions(table, merged, touched, label)

@@ -40,28 +40,28 @@ def combine_bars(bars: DataFrame) -> DataFrame:
     )
 
 
-def combine_flows(flows: DataFrame) -> DataFrame:
+def daily_flows(entries: DataFrame) -> DataFrame:
     """The sum and number of entries per household and date."""
-    day = ["household_id", "t_date"]
-    return aggregate(flows, day, amount="sum(amount)", entries="sum(entries)")
+    return aggregate(entries, ["household_id", "t_date"], amount="sum(amount)", entries="count(*)")
 
 
-def upsert_positions(
-    positions: DataFrame, flows: DataFrame, anchors: DataFrame, arrived: DataFrame
-) -> DataFrame:
-    """Work out anew the cash of the households that have ``arrived`` entries or a new anchor."""
-    kept = positions.join(anchors, anchors.columns, "left_semi").join(
-        arrived.select("household_id").distinct(), "household_id", "left_anti"
+def anchor_flows(flows: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Each flow from its household's anchor on, as the position that it alone would give."""
+    counting = flows.join(anchors, "household_id").where("t_date >= anchor_date")
+    return counting.selectExpr(
+        *anchors.columns, "anchor_balance + amount AS cash", "entries", "t_date AS last_date"
     )
-    changed = anchors.join(kept, "household_id", "left_anti")
-    recomputed = aggregate(
-        flows.join(changed, "household_id").where("t_date >= anchor_date"),
-        anchors.columns,
-        cash="anchor_balance + sum(amount)",
+
+
+def combine_positions(positions: DataFrame) -> DataFrame:
+    """One position per household and anchor."""
+    return aggregate(
+        positions,
+        ["household_id", "anchor_date", "anchor_balance"],
+        cash="anchor_balance + sum(cash - anchor_balance)",
         entries="sum(entries)",
-        last_date="max(t_date)",
+        last_date="max(last_date)",
     )
-    return kept.unionByName(recomputed)
 
 
 def check_entries(entries: DataFrame, accounts: DataFrame) -> DataFrame:

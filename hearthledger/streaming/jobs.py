@@ -19,13 +19,14 @@ from hearthledger.feeds.documents import FETCH, NEWEST_FIRST, OLDEST_FIRST
 from hearthledger.operators.rows import first_per_key
 from hearthledger.portfolio.holdings import POSITION, open_positions, value_positions
 from hearthledger.securities.prices import latest_price
-from hearthledger.settings import DEFAULT_AS_OF, HISTORY_START
+from hearthledger.settings import DEFAULT_AS_OF, HISTORY_START, SHARE_CODE_PREFIX
 from hearthledger.sources import tables
 from hearthledger.sources.exports import stream_table
 from hearthledger.sources.quarantine import accepted, quarantine_batch
-from hearthledger.sources.store import Store
+from hearthledger.sources.scratch import materialize
+from hearthledger.sources.store import Store, partitions_of
 from hearthledger.streaming import folds
-from hearthledger.streaming.catch_up import catch_up
+from hearthledger.streaming.catch_up import Embargo, catch_up
 
 
 def stream_daily_quotes(
@@ -34,14 +35,15 @@ def stream_daily_quotes(
     store_dir: str | None = None,
     as_of: date = DEFAULT_AS_OF,
     files_per_batch: int | None = None,
+    share_prefix: str = SHARE_CODE_PREFIX,
 ) -> DataFrame:
     """Follow the price lists, keeping the first published quote of each stock and day.
 
-    Days from ``as_of`` on are stored too, since their files are never read again, but they are
-    returned only once they have ended.
+    Files are never read twice, so days from ``as_of`` on wait in ``pending_quotes`` until a later
+    call finds that they have ended.
     """
     store = Store(spark, input_dir, store_dir)
-    share_codes = quotes.share_codes(store.read(tables.STOCKS))
+    share_codes = quotes.share_codes(store.read(tables.STOCKS), share_prefix)
     pages = _feed(store, documents.DAILY_QUOTES, files_per_batch)
     table = catch_up(
         store,
@@ -49,8 +51,9 @@ def stream_daily_quotes(
         tables.STREAMED_QUOTES,
         extract=lambda batch, _: quotes.extract_daily_quotes(batch, share_codes),
         combine=quotes.first_quotes,
+        embargo=Embargo(tables.PENDING_QUOTES, f"b_date < DATE'{as_of}'"),
     )
-    return documents.before(table, as_of).select(*quotes.QUOTE_KEY, "price")
+    return table.select(*quotes.QUOTE_KEY, "price")
 
 
 def stream_fx_rates(
@@ -62,7 +65,7 @@ def stream_fx_rates(
 ) -> DataFrame:
     """Follow the rate documents, keeping each day's first usable one and quarantining bad ones.
 
-    As with quotes, days from ``as_of`` on are stored but not yet returned.
+    As with quotes, days from ``as_of`` on wait in ``pending_rates``.
     """
     store = Store(spark, input_dir, store_dir)
 
@@ -77,8 +80,9 @@ def stream_fx_rates(
         tables.STREAMED_RATES,
         extract,
         combine=lambda rows: first_per_key(rows, ["b_date", "currency"], OLDEST_FIRST),
+        embargo=Embargo(tables.PENDING_RATES, f"b_date < DATE'{as_of}'"),
     )
-    return documents.before(table, as_of).drop(*FETCH)
+    return table.drop(*FETCH)
 
 
 def stream_index_values(
@@ -127,28 +131,27 @@ def stream_cash_position(
 ) -> DataFrame:
     """Follow the ledger, keeping each household's cash on hand.
 
-    Behind the positions, the stream keeps sums per household and date. A new anchor can therefore
-    take effect without any entry being read again.
+    A batch adds its sums to the positions, in just the buckets of its households. It also logs them
+    per household and date, so that a new anchor can take effect without any entry being read again.
     """
     store = Store(spark, input_dir, store_dir)
-    anchors = latest_balance(store.read(tables.BALANCES))
+    current = latest_balance(store.read(tables.BALANCES))
+    is_resumed = store.has_written(tables.STREAMED_ANCHORS)
+    if not is_resumed:
+        store.replace(tables.STREAMED_ANCHORS, current)
+    anchors = store.read(tables.STREAMED_ANCHORS)
 
-    def update_positions(arrived: DataFrame) -> None:
-        positions, flows = store.read(tables.CASH_POSITIONS), store.read(tables.STREAMED_FLOWS)
-        updated = folds.upsert_positions(positions, flows, anchors, arrived)
-        store.replace(tables.CASH_POSITIONS, updated)
+    def extract(batch: DataFrame, label: str) -> DataFrame:
+        flows = folds.daily_flows(batch)
+        if not store.has_written(tables.STREAMED_FLOWS, label):
+            flows = store.append(tables.STREAMED_FLOWS, flows, label)
+        return folds.anchor_flows(flows, anchors)
 
-    if store.has_written(tables.CASH_POSITIONS):
-        update_positions(arrived=anchors.limit(0))
     entries = actuals(stream_table(spark, input_dir, tables.LEDGER, files_per_batch))
-    catch_up(
-        store,
-        entries.where("t_date IS NOT NULL").select("household_id", "t_date", "amount"),
-        tables.STREAMED_FLOWS,
-        extract=lambda batch, _: batch.selectExpr("*", "1L AS entries"),
-        combine=folds.combine_flows,
-        follow_up=update_positions,
-    )
+    dated = entries.where("t_date IS NOT NULL").select("household_id", "t_date", "amount")
+    catch_up(store, dated, tables.CASH_POSITIONS, extract, folds.combine_positions)
+    if is_resumed:
+        _move_anchors(store, materialize(current, "anchors"))
     return store.read(tables.CASH_POSITIONS).drop("anchor_balance")
 
 
@@ -192,6 +195,20 @@ def stream_holdings_value(
     return valued.select(*POSITION, "quantity", "b_date", "price", "value")
 
 
+def _move_anchors(store: Store, anchors: DataFrame) -> None:
+    """Work out anew the positions of the households whose anchor is not the one used so far."""
+    used = store.read(tables.STREAMED_ANCHORS)
+    outdated = used.union(store.read(tables.CASH_POSITIONS).select(*used.columns)).subtract(anchors)
+    moved = anchors.subtract(used).union(outdated).select("household_id").distinct()
+    moved = materialize(moved, "moved-anchors")
+    if buckets := partitions_of(moved, tables.CASH_POSITIONS):
+        kept = store.read(tables.CASH_POSITIONS, buckets).join(moved, "household_id", "left_anti")
+        flows = store.read(tables.STREAMED_FLOWS, buckets).join(moved, "household_id", "left_semi")
+        renewed = folds.combine_positions(folds.anchor_flows(flows, anchors))
+        store.replace_partitions(tables.CASH_POSITIONS, kept.unionByName(renewed), buckets)
+        store.replace(tables.STREAMED_ANCHORS, anchors)
+
+
 def _feed(store: Store, feed: str, files_per_batch: int | None) -> DataFrame:
     landed = stream_table(store.spark, store.input_dir, tables.DOCUMENTS, files_per_batch)
     return documents.of_feed(landed, feed)

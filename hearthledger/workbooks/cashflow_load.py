@@ -4,22 +4,25 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hearthledger.cashflow import codes
 from hearthledger.concurrency import together
 from hearthledger.operators.joins import lookup
 from hearthledger.operators.keys import new_members, require_unique, resolve_keys, upsert
-from hearthledger.operators.rows import first_per_key
+from hearthledger.operators.rows import aggregate, first_per_key, union_all
 from hearthledger.sources.quarantine import accepted, first_problem, replace_quarantine
 from hearthledger.sources.scratch import materialize
 from hearthledger.sources.store import Store, conform, partitions_of
-from hearthledger.sources.tables import ACCOUNTS, BALANCES, CELLS, LEDGER
+from hearthledger.sources.tables import ACCOUNTS, BALANCES, LEDGER, NOTABLE_ENTRIES
 from hearthledger.workbooks import budget, entries
 from hearthledger.workbooks.books import last_per_household, last_per_year, list_workbooks
+from hearthledger.workbooks.ordering import workbook_cells
 
 _ACCOUNT_KEY = ["household_id", "account_name"]
 _ENTRY_KEY = ["household_id", "entry_id"]
 _ANCHOR_KEY = ["household_id", "b_date"]
+_IS_MISFILED = "t_date IS NULL OR NOT startswith(entry_id, year(t_date) || '_')"
 
 
 def register_accounts(
@@ -82,7 +85,7 @@ def ledger_reload_diff(ledger: DataFrame, accounts: DataFrame, new_entries: Data
 
 def load_workbooks(store: Store, as_of: date, latest_only: bool) -> DataFrame:
     """Write accounts, ledger and balances from the workbooks, and return the accepted entries."""
-    books = list_workbooks(store.read(CELLS))
+    books = list_workbooks(workbook_cells(store))
     books = materialize(last_per_household(books) if latest_only else books, "workbooks")
     checked = books.withColumn("reason", first_problem({"workbook without a year": "year IS NULL"}))
     loaded, *_ = together(
@@ -96,12 +99,11 @@ def load_workbooks(store: Store, as_of: date, latest_only: bool) -> DataFrame:
 
 def load_accounts(store: Store, books: DataFrame) -> DataFrame:
     """Write and return ``register_accounts``; rows with an unknown category are quarantined."""
-    listed = entries.extract_accounts(store.read(CELLS), books).withColumn(
+    listed = entries.extract_accounts(workbook_cells(store), books).withColumn(
         "reason", first_problem({"unknown category": "category_code IS NULL"})
     )
     listed = materialize(listed, "listed-accounts")
-    facts = [store.read(LEDGER)] if store.exists(LEDGER) else []
-    accounts = register_accounts(store.read(ACCOUNTS), accepted(listed), facts)
+    accounts = register_accounts(store.read(ACCOUNTS), accepted(listed), [notable_entries(store)])
     together(
         store.spark,
         lambda: store.replace(ACCOUNTS, accounts),
@@ -112,7 +114,7 @@ def load_accounts(store: Store, books: DataFrame) -> DataFrame:
 
 def load_balances(store: Store, books: DataFrame) -> DataFrame:
     """Write and return ``upsert_balance`` for the opening balances of ``books``."""
-    opening = materialize(entries.extract_opening_balance(store.read(CELLS), books), "opening")
+    opening = materialize(entries.extract_opening_balance(workbook_cells(store), books), "opening")
     balances = upsert_balance(store.read(BALANCES), opening)
     store.replace(BALANCES, balances)
     return balances
@@ -124,9 +126,7 @@ def replace_years(store: Store, new_entries: DataFrame) -> None:
     Only the calendar years concerned are rewritten. An id starts with its year, so a new entry can
     only meet its id in another year if the stored entry's date and id disagree.
     """
-    misfiled = store.read(LEDGER).where(
-        "t_date IS NULL OR NOT startswith(entry_id, year(t_date) || '_')"
-    )
+    misfiled = notable_entries(store).where(_IS_MISFILED)
     displaced = misfiled.join(new_entries.select(*_ENTRY_KEY), _ENTRY_KEY)
     days = new_entries.select("t_date").union(displaced.select("t_date"))
     years, _ = together(
@@ -140,9 +140,33 @@ def replace_years(store: Store, new_entries: DataFrame) -> None:
     store.replace_partitions(LEDGER, ledger, years)
 
 
+def notable_entries(store: Store) -> DataFrame:
+    """Ledger rows that include every misfiled entry and the highest account id.
+
+    They are kept in a side table, which is brought up to date from just the years written since. A
+    ledger that still lies in its export has no years to skip, and stands for itself.
+    """
+    if not store.owns(LEDGER):
+        return store.read_optional(LEDGER)
+    known, latest = store.read(NOTABLE_ENTRIES), store.current_writes(LEDGER)[0]
+    seen = known.first()
+    years = store.changed_since(LEDGER, seen.ledger_write) if seen else None
+    if years == set():
+        return known
+
+    changed = store.read(LEDGER, years)
+    year = f"{LEDGER.partition} AS year"
+    highest = aggregate(changed, [year], account_id="max(account_id)", t_date="max(t_date)")
+    parts = [changed.where(_IS_MISFILED), highest]
+    if years:
+        parts.append(known.where(~F.expr(LEDGER.partition).isin(*years)))
+    notable = union_all(parts).withColumn("ledger_write", F.lit(latest))
+    return store.replace(NOTABLE_ENTRIES, notable)
+
+
 def _load_ledger(store: Store, books: DataFrame, as_of: date) -> DataFrame:
     load_accounts(store, books)
-    named = combine_ledger(store.read(CELLS), last_per_year(books), as_of)
+    named = combine_ledger(workbook_cells(store), last_per_year(books), as_of)
     resolved = resolve_keys(named, store.read(ACCOUNTS), _ACCOUNT_KEY, "account_id")
     problem = first_problem({"unknown account": "account_id IS NULL"})
     checked = materialize(resolved.withColumn("reason", problem), "entries")

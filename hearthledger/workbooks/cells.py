@@ -3,12 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthledger.feeds.documents import NEWEST_FIRST, TAB_CSV, of_feed
+from hearthledger.feeds.documents import TAB_CSV, of_feed
 from hearthledger.functions.csv import csv_fields, csv_records, unquote
-from hearthledger.operators.rows import first_per_key
-from hearthledger.workbooks.layout import BOOK, TAB
-
-_SHEET = r"regexp_replace(substring_index(file_name, '/', -1), r'\.csv\z', '') AS sheet"
 
 
 def read_cells(documents: DataFrame) -> DataFrame:
@@ -16,28 +12,20 @@ def read_cells(documents: DataFrame) -> DataFrame:
 
     ``row_no`` and ``col_no`` are the cell's place in the original tab, so empty lines count.
     """
-    workbook = r"regexp_extract(file_name, r'(?s)\A(.*)/') AS workbook"
-    exports = of_feed(documents, TAB_CSV).selectExpr("*", workbook, _SHEET)
-    return _split(exports, ["fetch_id", "workbook", "sheet"])
-
+    return split_exports(named_exports(documents), ["fetch_id", "workbook", "sheet"])
 
-def import_workbooks(documents: DataFrame) -> DataFrame:
-    """The latest export of every tab in the form that the loads read.
 
-    A workbook's name must end in its household's id and its own number, like ``book-17-3``. Any
-    numbering in order of time will do for cash-flow workbooks, for instance their year.
-    """
-    numbers = r"r'([0-9]+)[^0-9/]([0-9]+)/[^/]*\z'"
-    exports = of_feed(documents, TAB_CSV).where("body IS NOT NULL").selectExpr(
+def named_exports(documents: DataFrame) -> DataFrame:
+    """The exported tabs, with the ``workbook`` and the ``sheet`` that their file is named after."""
+    return of_feed(documents, TAB_CSV).selectExpr(
         "*",
-        f"try_cast(regexp_extract(file_name, {numbers}, 1) AS BIGINT) AS household_id",
-        f"try_cast(regexp_extract(file_name, {numbers}, 2) AS INT) AS book_no",
-        _SHEET,
+        r"regexp_extract(file_name, r'(?s)\A(.*)/') AS workbook",
+        r"regexp_replace(substring_index(file_name, '/', -1), r'\.csv\z', '') AS sheet",
     )
-    return _split(first_per_key(exports.dropna(subset=BOOK), TAB, NEWEST_FIRST), TAB)
 
 
-def _split(exports: DataFrame, tab: list[str]) -> DataFrame:
+def split_exports(exports: DataFrame, tab: list[str]) -> DataFrame:
+    """The non-empty cells of the exports, each with the ``tab`` columns of its export."""
     records = csv_records(F.regexp_replace("body", r"\A\x{FEFF}", ""))
     return (
         exports.select(*tab, F.posexplode(records).alias("row", "record"))

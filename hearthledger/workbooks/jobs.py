@@ -8,14 +8,23 @@ from hearthledger.cashflow.codes import IS_FORECAST, IS_REALITY
 from hearthledger.concurrency import together
 from hearthledger.feeds import quotes
 from hearthledger.feeds.documents import TAB_CSV
+from hearthledger.operators.joins import lookup
 from hearthledger.operators.rows import aggregate
-from hearthledger.settings import DEFAULT_AS_OF
+from hearthledger.securities import master_data
+from hearthledger.settings import DEFAULT_AS_OF, SHARE_CODE_PREFIX
 from hearthledger.sources import tables
-from hearthledger.sources.files import landed_documents
+from hearthledger.sources.files import landed_documents, read_stated_list
 from hearthledger.sources.scratch import materialize
 from hearthledger.sources.store import Store
 from hearthledger.sources.tables import ACCOUNTS, CELLS, DOCUMENTS, LEDGER, STOCKS
-from hearthledger.workbooks import budget, cashflow_load, entries, securities, securities_load
+from hearthledger.workbooks import (
+    budget,
+    cashflow_load,
+    entries,
+    ordering,
+    securities,
+    securities_load,
+)
 from hearthledger.workbooks import cells as tab_exports
 from hearthledger.workbooks.books import (
     current_workbooks,
@@ -37,12 +46,38 @@ def read_cells(spark: SparkSession, input_dir: str, csv_dir: str | None = None)
     return tab_exports.read_cells(landed_documents(spark, input_dir, TAB_CSV, csv_dir))
 
 
-def import_workbooks(spark: SparkSession, input_dir: str, csv_dir: str | None = None) -> DataFrame:
-    """Turn CSV exports of workbook tabs into a ``sheet_cells`` table, so that they can be loaded.
+def order_workbooks(
+    spark: SparkSession,
+    input_dir: str,
+    store_dir: str | None = None,
+    csv_dir: str | None = None,
+    stated_csv: str | None = None,
+) -> DataFrame:
+    """Number landed and exported workbooks through, so that the loads take the right one as last.
 
-    Takes the landed documents, or the files ``<csv_dir>/<household>-<book>/<tab>.csv`` if given.
+    ``stated_csv`` lists ``household_id,workbook,old_book_no,place``, with the name of an exported
+    workbook or the number of a landed one. Without it, workbooks go by year, and exports must be
+    named ``book-<household>-<year>``. Exports without a place are quarantined. Takes the landed
+    documents, or the files ``<csv_dir>/<workbook>/<tab>.csv`` if that is given.
     """
-    return tab_exports.import_workbooks(landed_documents(spark, input_dir, TAB_CSV, csv_dir))
+    store = Store(spark, input_dir, store_dir)
+    stated = read_stated_list(spark, stated_csv, ordering.STATED_ORDER) if stated_csv else None
+    exports = landed_documents(spark, input_dir, TAB_CSV, csv_dir)
+    books = ordering.order_workbooks(store, exports, stated)
+    return ordering.describe_order(books, ordering.workbook_cells(store))
+
+
+def import_workbooks(
+    spark: SparkSession,
+    input_dir: str,
+    store_dir: str | None = None,
+    csv_dir: str | None = None,
+    stated_csv: str | None = None,
+) -> DataFrame:
+    """Run ``order_workbooks`` and return all cells, as a complete new ``sheet_cells`` table."""
+    store = Store(spark, input_dir, store_dir)
+    order_workbooks(spark, input_dir, store.path, csv_dir, stated_csv)
+    return ordering.workbook_cells(store)
 
 
 def misread_amounts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -106,7 +141,9 @@ def ledger_reload_diff(
 ) -> DataFrame:
     """Show what loading the workbooks would do to the actual entries, without doing it."""
     store = Store(spark, input_dir, store_dir)
-    new_entries = materialize(extract_transactions(spark, input_dir), "entries")
+    cells = ordering.workbook_cells(store)
+    new_entries = entries.extract_transactions(cells, current_workbooks(cells))
+    new_entries = materialize(new_entries, "entries")
     return cashflow_load.ledger_reload_diff(store.read(LEDGER), store.read(ACCOUNTS), new_entries)
 
 
@@ -118,7 +155,7 @@ def reconcile_forecast(
     Returns every budget cell with its plan before and after.
     """
     store = Store(spark, input_dir, store_dir)
-    cells = store.read(CELLS)
+    cells = ordering.workbook_cells(store)
     current = budget.extract_budget(cells, last_per_household(list_workbooks(cells)))
     reconciled = materialize(budget.reconcile_forecast(current, as_of), "reconciled")
     store.replace(tables.FORECAST_TABS, budget.updated_plan_tabs(cells, reconciled))
@@ -130,13 +167,13 @@ def register_accounts(
 ) -> DataFrame:
     """Give ids to the accounts that are new in the workbooks, and return the account table."""
     store = Store(spark, input_dir, store_dir)
-    return cashflow_load.load_accounts(store, dated_workbooks(store.read(CELLS)))
+    return cashflow_load.load_accounts(store, dated_workbooks(ordering.workbook_cells(store)))
 
 
 def upsert_balance(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store the workbooks' opening balances, and return the balance table."""
     store = Store(spark, input_dir, store_dir)
-    return cashflow_load.load_balances(store, dated_workbooks(store.read(CELLS)))
+    return cashflow_load.load_balances(store, dated_workbooks(ordering.workbook_cells(store)))
 
 
 def load_cashflow(
@@ -221,26 +258,53 @@ def load_securities(spark: SparkSession, input_dir: str, store_dir: str | None =
 
 
 def load_trades(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Load just the lots, after the stocks they need; return each sheet row and its verdict."""
+    """Load just the lots, after any new tickers; return each sheet row and its verdict."""
     store = Store(spark, input_dir, store_dir)
-    securities_load.load_stocks(store)
+    securities_load.add_new_stocks(store)
     return securities_load.refresh_trades(store)
 
 
 def load_dividends(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Load just the dividends, after the stocks they need; return each row and its verdict."""
+    """Load just the dividends, after any new tickers; return each row and its verdict."""
     store = Store(spark, input_dir, store_dir)
-    securities_load.load_stocks(store)
+    securities_load.add_new_stocks(store)
     return securities_load.refresh_dividends(store)
 
 
 def load_reports(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Load just the reports, after the stocks they need; return each row and its verdict."""
+    """Load just the reports, after any new tickers; return each row and its verdict."""
     store = Store(spark, input_dir, store_dir)
-    securities_load.load_stocks(store)
+    securities_load.add_new_stocks(store)
     return securities_load.refresh_reports(store)
 
 
+def record_listings(
+    spark: SparkSession,
+    input_dir: str,
+    store_dir: str | None = None,
+    stated_csv: str | None = None,
+    share_prefix: str = SHARE_CODE_PREFIX,
+) -> DataFrame:
+    """Merge the watchlists into the stocks and fill in missing company names and home markets.
+
+    A stock needs its name to get a live price. Both come from ``stated_csv``, which lists
+    ``ticker,company,market_id``, or else from the last price list that shows the ticker. Returns
+    every stock, whether it was ``changed``, and the ``live_price`` that it has now.
+    """
+    store = Store(spark, input_dir, store_dir)
+    documents = store.read(DOCUMENTS)
+    completed = master_data.complete_listings(
+        securities_load.merge_stocks(store),
+        quotes.latest_listings(documents, share_prefix),
+        read_stated_list(spark, stated_csv, master_data.STATED_LISTINGS),
+    )
+    completed = materialize(completed, "completed-stocks")
+    live = quotes.current_prices(documents, store.replace(STOCKS, completed))
+    return lookup(completed, live, ["ticker"], "left").selectExpr(
+        "stored_id", "ticker", "company", "market_id", "changed", "price AS live_price"
+    )
+
+
 def _cells_and_books(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
     """All cells, and the workbook that counts for each household and year."""
     cells = Store(spark, input_dir).read(CELLS)

@@ -37,20 +37,24 @@ def register_tickers(
     )
 
 
-def load_stocks(store: Store) -> DataFrame:
-    """Merge all watchlists into the stock table and return it, with each row's action.
+def merge_stocks(store: Store) -> DataFrame:
+    """The stock table with all watchlists merged in, and each row's ``stored_id`` and ``action``."""
+    listed = _listed_tickers(store)
+    return union_all([update_securities(store.read(STOCKS), listed), _new_stocks(store, listed)])
 
-    Where watchlists disagree about a ticker, the last row of the highest household counts.
-    """
-    watchlists, stocks = securities.extract_securities(store.read(CELLS)), store.read(STOCKS)
-    listed = first_per_key(watchlists, ["ticker"], "household_id DESC, row_no DESC")
-    listed = materialize(listed, "listed-tickers")
-    facts = [store.read(PRICES)] if store.exists(PRICES) else []
-    merged = union_all([update_securities(stocks, listed), register_tickers(stocks, listed, facts)])
+
+def load_stocks(store: Store) -> DataFrame:
+    """Write and return ``merge_stocks``."""
+    merged = merge_stocks(store)
     store.replace(STOCKS, merged)
     return merged.select("stock_id", "stored_id", "ticker", "report_currency", "shares", "action")
 
 
+def add_new_stocks(store: Store) -> None:
+    """Add the watched tickers that the stock table lacks, and change no stored stock."""
+    store.append(STOCKS, _new_stocks(store, _listed_tickers(store)))
+
+
 def refresh_trades(store: Store) -> DataFrame:
     """Replace the stored lots; return every sheet row and whether it was ``accepted``."""
     return _refresh(store, TRADES, "trades", securities.extract_trades(store.read(CELLS)))
@@ -67,6 +71,19 @@ def refresh_reports(store: Store) -> DataFrame:
     return _refresh(store, REPORTS, "reports", rows)
 
 
+def _listed_tickers(store: Store) -> DataFrame:
+    """Where watchlists disagree about a ticker, the last row of the highest household counts."""
+    watchlists = securities.extract_securities(store.read(CELLS))
+    listed = first_per_key(watchlists, ["ticker"], "household_id DESC, row_no DESC")
+    return materialize(listed, "listed-tickers")
+
+
+def _new_stocks(store: Store, listed: DataFrame) -> DataFrame:
+    facts = [store.read_optional(table) for table in (PRICES, TRADES, DIVIDENDS, REPORTS)]
+    stocks = store.read(STOCKS)
+    return union_all([stocks.limit(0), register_tickers(stocks, listed, facts)])
+
+
 def _refresh(store: Store, table: Table, subject: str, rows: DataFrame) -> DataFrame:
     resolved = resolve_keys(rows, store.read(STOCKS), ["ticker"], "stock_id")
     reason = F.expr("IF(stock_id IS NULL, 'unknown ticker', reason)")

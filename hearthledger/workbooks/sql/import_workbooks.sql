@@ -1,10 +1,8 @@
--- uses: read_cells
-WITH named AS (
-    SELECT *, unnest(regexp_extract(file_name, '(\d+)[^\d/](\d+)/([^/]*)$', ['who', 'book', 'tab']))
-    FROM feed_docs WHERE feed = 'tab_csv' AND body IS NOT NULL
-), latest AS (
-    SELECT DISTINCT ON (who, book, tab) *
-    FROM named WHERE who <> '' ORDER BY fetched_at DESC, fetch_id DESC
-)
-SELECT who::BIGINT AS household_id, book::INT AS book_no, sheet, row_no, col_no, cell_text
-FROM latest JOIN read_cells USING (fetch_id)
+-- uses: workbook_order read_cells
+SELECT c.household_id, coalesce(o.book_no, c.book_no) AS book_no, sheet, row_no, col_no, cell_text
+FROM sheet_cells c
+LEFT JOIN workbook_order o ON o.household_id = c.household_id AND old_book_no = c.book_no
+UNION ALL
+SELECT household_id, book_no, sheet, row_no, col_no, cell_text
+FROM exported_tabs JOIN workbook_order USING (household_id, year) JOIN read_cells USING (fetch_id)
+WHERE old_book_no IS NULL

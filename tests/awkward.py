@@ -35,7 +35,8 @@ def awkward_rows(seed: int) -> dict[str, list]:
         **_market(random),
         "macro_series": _macro_series(random),
         "sheet_cells": _cells(random),
-        "feed_docs": _documents(random),
+        "feed_docs": _documents(random) + _further_documents(),
+        **_registers(random),
     }
 
 
@@ -130,6 +131,36 @@ def _market(random: Random) -> dict[str, list]:
     }
 
 
+def _registers(random: Random) -> dict[str, list]:
+    pick = random.choice
+    days = ["2013-01-01", "2014-03-03", "2015-03-03", "2015-07-02", "2016-06-15", "2016-06-16"]
+    counts = [
+        (pick([1, 2, 3, 4, 5, 8, 9]), pick(days), pick([None, 0, 900, 1200]))
+        + (pick([None, None, 0, 2, "0.5"]),)
+        for _ in range(50)
+    ]
+    publications = [
+        (pick([1, 2, 6, 7]), dated, pick([1, 2, 4]), pick([None, dated + timedelta(delay)]))
+        for dated in [date(year, month, 1) for year in (2014, 2015) for month in (1, 7, 10)]
+        for delay in (-5, 0, 30, 30, 60, 100, 400) * 2
+    ]
+    return {"st_shares": counts, "st_publication": publications}
+
+
+def _further_documents() -> list:
+    """Rates in another base, and exported tabs whose names can or can just not be placed."""
+    rates = {"CZK": 27.1, "USD": 0.32, "GBP": 2e6, "CHF": 1.6e-6}
+    lists = [rates | {"CHF": None}, rates, rates | {"USD": 2}]
+    books = ["1-2016", "8-2001", "01-2013", "1-13", f"{2**63}-2013"]
+    files = [("fx_rates", "rates", json.dumps({"base": "EUR", "rates": each})) for each in lists]
+    files += [("tab_csv", f"book-{book}/FEB.csv", "a,,b") for book in books]
+    files += [("tab_csv", "book-8-2001/FEB.csv", None)]
+    return [
+        (fetch_id, feed, None, name, "2016-06-01", "2016-06-01 12:00", body)
+        for fetch_id, (feed, name, body) in enumerate(files, 1000)
+    ]
+
+
 def _macro_series(random: Random) -> list:
     pick = random.choice
     rows = [(5, "2015-01-01", "1", "cpi"), (4, "2015-03-31", "5", "gdp")]

@@ -44,6 +44,8 @@ def spark_at_scale(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> Path:
     """The folder that holds the sample data sets ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of the sample data sets", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -7,6 +7,7 @@ from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -49,6 +50,14 @@ def write_inputs(input_dir: str, **rows: Iterable[Sequence]) -> str:
     return input_dir
 
 
+def ledger(*entries: Sequence, household: int = 1, version: int = 1) -> list:
+    """Ledger rows with ids of their own from date, account, amount and, optionally, note."""
+    return [
+        (household, uuid4().hex, amount, account, *(note or [None]), day, version)
+        for day, account, amount, *note in entries
+    ]
+
+
 def tab(household: int, book: int, sheet: str, rows: Mapping[int, Sequence | Mapping]) -> list:
     """The cells of a tab. A row is its texts from column 1 on, or a map from column to text."""
     return [
@@ -88,6 +97,14 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(plain, key=_order)
 
 
+def lines(result: DataFrame, *columns: str) -> list[str]:
+    """``rows_of`` as one line of text per row, with floats to six places."""
+    return [
+        " ".join(str(round(value, 6) if isinstance(value, float) else value) for value in row)
+        for row in rows_of(result, *columns)
+    ]
+
+
 def assert_same_rows(found: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Compare in any order; floats to nine digits, everything else exactly."""
     found, expected = (sorted(map(tuple, rows), key=_order) for rows in (found, expected))

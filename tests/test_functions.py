@@ -64,6 +64,7 @@ CASES = {
         {
             " <b>A</b> &amp; B": " A & B",
             "&amp;lt;": "&lt;",
+            "&Ccaron;EZ &amp;Ccaron; &AMP;lt; &fjlig;|": "ČEZ &Ccaron; &lt; fj|",
             "&#268;&#x10D;&scaron;&apos;&nbsp;": "Ččš'\xa0",
             '<i title="a > b">1 < 2</i>': "1 < 2",
             "&unknown; &#99999999;": "&unknown; &#99999999;",

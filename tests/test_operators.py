@@ -162,12 +162,13 @@ def test_every_member_carries_the_same_risk(spark, task_limit):
     groups[3][1] = -40 * groups[3][0]
     groups[12][:3, :4] = 0
     rows = [
-        (size, member, np.flatnonzero(returns).tolist(), returns[returns != 0].tolist(), size)
+        (size, 100 * size + place, np.flatnonzero(returns).tolist(), returns[returns != 0].tolist())
         for size, matrix in groups.items()
-        for member, returns in enumerate(matrix)
+        for place, returns in enumerate(matrix)
     ]
-    members = frame(spark, f"{SERIES}, members bigint", rows)
-    found = rows_of(equal_risk_weights(members, 0.01, task_limit))
+    series = frame(spark, SERIES, rows)
+    members = series.select("group", "id")
+    found = rows_of(equal_risk_weights(members, series.drop("group"), 0.01, task_limit))
     for size, matrix in groups.items():
         weights = np.array([weight for group, _, _, weight in found if group == size])
         risks = weights * ((matrix @ matrix.T + 0.01 * np.eye(size)) @ weights)

@@ -1,17 +1,22 @@
 """The shape of the physical plans when no table is small enough to broadcast."""
 
 import re
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from hearthledger.catalog import all_jobs
 from hearthledger.operators.asof import as_of_join
 from hearthledger.operators.joins import lookup
 from hearthledger.operators.rows import aggregate
+from hearthledger.plans.bootstrap import init_store
 from hearthledger.securities.mart import MarketData, stock_analysis
 from hearthledger.settings import DEFAULT_AS_OF
 from hearthledger.sources.store import Store
-from tests.support import write_inputs
+from hearthledger.sources.tables import ACCOUNTS
+from hearthledger.workbooks.cashflow_load import load_workbooks
+from tests.support import rows_of, tab, write_inputs
 
 JOBS = all_jobs()
 
@@ -34,6 +39,18 @@ SHUFFLES = {
     "ratio_frequency": 1,
 }
 
+# Jobs that run several plans, with the table that dominates them and the most scans of it in all.
+SCANS = {
+    "cashflow_by_month": ("tr_transaction", 1),
+    "cashflow_by_year": ("tr_transaction", 1),
+    "balance_by_month": ("tr_transaction", 1),
+    "portfolio_value": ("tr_transaction", 1),
+    "total_return": ("st_price", 2),
+    "stock_analysis": ("st_price", 2),
+    "stock_signals": ("st_price", 2),
+    "holdings_with_signals": ("st_price", 2),
+}
+
 SLOW_OR_UNBOUNDED = "CartesianProduct|BroadcastNestedLoopJoin|EvalPython|Broadcast|SinglePartition"
 
 
@@ -51,6 +68,86 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def plans_of(plan_of):
+    """Run a job, and return the plans of all that it writes and of its result."""
+
+    def run(job, *arguments):
+        written, start_writing = [], DataFrameWriter.__init__
+
+        def record(writer, rows):
+            written.append(rows)
+            start_writing(writer, rows)
+
+        with patch.object(DataFrameWriter, "__init__", record):
+            result = job(*arguments)
+        return [plan_of(rows, "formatted") for rows in (*written, result)]
+
+    return run
+
+
+@pytest.fixture(scope="module")
+def filled_store(spark, tmp_path_factory):
+    """The folders of a store that has taken over three years of entries and quotes."""
+    years = (2014, 2015, 2016)
+    entries = [(1, f"{year}_1_R_2", 5, 9000 - year, None, f"{year}-01-01", 1) for year in years]
+    input_dir = write_inputs(
+        str(tmp_path_factory.mktemp("history")),
+        tr_transaction=entries,
+        st_price=[(1, 5, f"{year}-01-04") for year in years] + [(1, 5, None)],
+        sheet_cells=tab(1, 1, "Metrics", {3: {1: "Salary", 2: "Job", 11: "2016"}})
+        + tab(1, 1, "JAN", {2: ["Salary", "7"]}),
+    )
+    store_dir = str(tmp_path_factory.mktemp("store"))
+    init_store(spark, input_dir, store_dir)
+    return input_dir, store_dir
+
+
+def years_read(job, *arguments):
+    """The partitions whose files a job, or its result, can read."""
+    opened, load = [], DataFrameReader.load
+
+    def record(reader, paths):
+        opened.extend(paths)
+        return load(reader, paths)
+
+    with patch.object(DataFrameReader, "load", record):
+        job(*arguments)
+    return set(re.findall(r"part=(\d+)", " ".join(opened)))
+
+
+@pytest.mark.parametrize("name", SCANS)
+def test_the_largest_table_is_not_scanned_needlessly(spark_at_scale, tables_dir, plans_of, name):
+    table, most = SCANS[name]
+    plans = "".join(plans_of(JOBS[name], spark_at_scale, tables_dir))
+    assert 1 <= plans.count(f"/{table}.parquet") <= most
+    assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plans)
+
+
+@pytest.mark.parametrize("name", ["load_daily_quotes", "missing_days", "holdings_value"])
+def test_marks_and_snapshots_read_the_newest_year_only(spark, filled_store, name):
+    assert years_read(JOBS[name], spark, *filled_store) == {"2016"}
+
+
+@pytest.mark.parametrize("name", ["portfolio_value", "stock_screener"])
+def test_the_last_day_is_valued_from_the_newest_year_only(spark, filled_store, plans_of, name):
+    plans = "".join(plans_of(JOBS[name], spark, *filled_store))
+    assert set(re.findall(r"st_price/.*part=(.*)", plans)) == {"2016]"}
+
+
+def test_the_daily_ledger_load_leaves_other_years_unread(spark, filled_store):
+    JOBS["load_cashflow_latest"](spark, *filled_store)
+    store = Store(spark, *filled_store)
+    assert rows_of(store.read(ACCOUNTS), "account_id > 9000 - 2014") == [(True,)]
+    assert years_read(load_workbooks, store, DEFAULT_AS_OF, True) == {"2016"}
+
+
+@pytest.mark.parametrize("name", ["load_index", "load_gdp", "record_listings"])
+def test_the_latest_document_is_chosen_without_sorting_bodies(spark, tables_dir, plans_of, name):
+    plans = "".join(plans_of(JOBS[name], spark, tables_dir))
+    assert not re.findall(r"\) (?:Sort|Exchange).*\nInput.*\bbody#", plans)
+
+
 @pytest.mark.parametrize("name", SHUFFLES)
 def test_plans_stay_distributed_and_in_the_jvm(spark_at_scale, tables_dir, plan_of, name):
     plan = plan_of(JOBS[name](spark_at_scale, tables_dir))

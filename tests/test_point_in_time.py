@@ -1,4 +1,4 @@
-"""The point-in-time mart knows nothing of the future, and tuning on it does not peek."""
+"""The point-in-time mart knows nothing of the future, and what is tested on it does not peek."""
 
 from datetime import date, timedelta
 
@@ -6,16 +6,17 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from hearthledger.securities import jobs, point_in_time
-from hearthledger.securities.mart import MarketData
-from hearthledger.sources.store import Store
+from hearthledger.securities import backtest, jobs
+from hearthledger.sources import tables
 from tests.awkward import awkward_rows
-from tests.support import assert_same_rows, rows_of, write_inputs
+from tests.support import assert_same_rows, frame, lines, rows_of, write_inputs
+
+SPLIT_YEAR = date(2014, 1, 1)
 
 
 def test_a_day_looks_the_same_before_and_after_later_data_arrives(spark, tmp_path):
     today, rows = "2015-10-20", awkward_rows(seed=6)
-    day_column = {"st_price": 2, "st_report": 1, "st_dividends": 1, "exchange_rate": 0}
+    day_column = dict(st_price=2, st_report=1, st_dividends=1, exchange_rate=0, st_shares=1)
     known = {n: [row for row in rows[n] if str(row[i]) <= today] for n, i in day_column.items()}
     then = jobs.point_in_time_analysis(spark, write_inputs(str(tmp_path / "a"), **rows | known))
     now = jobs.point_in_time_analysis(spark, write_inputs(str(tmp_path / "b"), **rows))
@@ -25,6 +26,26 @@ def test_a_day_looks_the_same_before_and_after_later_data_arrives(spark, tmp_pat
     assert_same_rows(now.where(f"b_date <= '{today}'").collect(), seen_then)
 
 
+def test_a_later_split_changes_no_earlier_row(spark, tmp_path):
+    quotes = {"2014-06-02": "10.44", "2015-06-02": "6.11"}
+    results = []
+    for factor, later in [(1, []), (10, [("2016-01-04", 10)])]:
+        input_dir = write_inputs(
+            str(tmp_path / str(factor)),
+            stock=[(1, "AAA", 200 * factor, "CZK", "A", 1, [("2015-01-05", 2), *later])],
+            st_price=[(1, price, day) for day, price in quotes.items()],
+            exchange_rate=[(day, "CZK", 1) for day in quotes],
+            st_dividends=[(1, day, 1, None, 0, 0.5 / factor) for day in quotes],
+            st_report=[(1, "2014-01-01", 2013, 1, 1, 2000, 1000, 500, 100)],
+        )
+        results.append(jobs.point_in_time_analysis(spark, input_dir))
+    assert rows_of(results[0]) == rows_of(results[1])
+    assert lines(results[1], "b_date", "price", "shares", "pe", "dy", "past_year_return") == [
+        "2014-06-02 10.44 100 10.44 0.0958 None",
+        "2015-06-02 6.11 200 12.22 0.0818 0.266284",
+    ]
+
+
 def test_reports_dividends_and_returns_count_from_when_they_are_known(spark, input_dir):
     quotes = {"2014-05-15": 10, "2014-05-16": 10, "2015-02-15": 20, "2015-05-18": 11}
     write_inputs(
@@ -39,7 +60,8 @@ def test_reports_dividends_and_returns_count_from_when_they_are_known(spark, inp
         ],
     )
     figures = ["b_date", "quarters_known", "profit_last_4q", "dy", "past_year_return"]
-    assert rows_of(jobs.point_in_time_analysis(spark, input_dir), *figures, "buy_when_under") == [
+    found = jobs.point_in_time_analysis(spark, input_dir, delay_days=45)
+    assert rows_of(found, *figures, "buy_when_under") == [
         ("2014-05-15", None, None, None, None, None),
         ("2014-05-16", 1, 100, "0.1000", None, None),
         ("2015-02-15", 4, 700, "0.0500", None, None),
@@ -47,36 +69,126 @@ def test_reports_dividends_and_returns_count_from_when_they_are_known(spark, inp
     ]
 
 
-def skills(days: pd.DataFrame, buy_max: float, sell_min: float, split: date) -> list[float]:
-    """Training and validation skill of one market, one month end at a time."""
+def test_the_registers_date_reports_and_share_counts(spark, input_dir):
+    write_inputs(
+        input_dir,
+        stock=[(1, "AAA", 100, "CZK", "A", 1, None)],
+        st_price=[(1, 10, day) for day in ("2014-07-09", "2014-07-10", "2014-09-01")],
+        st_report=[
+            (1, "2014-04-01", 2014, 4, 1, 2000, 1000, 500, 100),
+            (1, "2014-07-01", 2014, 4, 2, 2000, 1200, 500, 30),
+        ],
+        st_publication=[(1, "2014-04-01", 4, day) for day in ("2014-03-01", "2014-09-01", None)]
+        + [(1, "2014-07-01", 4, day) for day in ("2014-07-10", "2014-08-10")],
+        st_shares=[(1, "2014-07-10", 80, None), (1, "2014-08-01", 0, None)],
+    )
+    figures = ["shares", "shares_registered", "equity", "quarters_known", "profit_last_4q"]
+    assert lines(jobs.point_in_time_analysis(spark, input_dir), "b_date", *figures) == [
+        "2014-07-09 100 False None None None",
+        "2014-07-10 80 True 1200 1 30",
+        "2014-09-01 80 True 1200 2 130",
+    ]
+
+
+def test_positions_are_traded_the_day_after_their_signal(spark):
+    ratios = {
+        1: [-1, "0.99", 1, None, 2, -1, 1, "-0.99", 0],
+        2: [1, -1, 1],
+        3: [0, 1, -1],
+        4: [0, 1],
+    }
+    days = frame(
+        spark,
+        "stock_id long, market_id long, b_date date, adjusted_cents long, ratio decimal(18,2)",
+        [
+            (stock, stock, f"2016-01-0{day}", 100 * day, ratio)
+            for stock in ratios
+            for day, ratio in enumerate(ratios[stock], 1)
+        ],
+    )
+    paid = [(1, f"2016-01-0{day}", 1, None, 0, f"0.0{day}") for day in (3, 4, 4, 7, 8, 9)]
+    levels = [(1, f"2016-01-0{day}", level, "px") for day, level in {2: 50, 4: 0, 7: 60}.items()]
+    outcomes = backtest.position_outcomes(
+        backtest.replay_signals(days),
+        frame(spark, tables.DIVIDENDS.columns, paid),
+        frame(spark, tables.INDEX.columns, [*levels, (2, "2016-01-03", 5, "px")]),
+    )
+    assert lines(outcomes) == [
+        "1 2016-01-04 2016-01-07 2016-01-07 0.08 1.77 1.2",
+        "1 2016-01-08 None 2016-01-09 0.08 1.135 1.0",
+        "2 2016-01-02 2016-01-03 2016-01-03 0.00 1.5 None",
+        "3 2016-01-03 None 2016-01-03 0.00 1.0 None",
+    ]
+
+
+def test_the_backtest_equals_a_day_by_day_replay(spark, sample_dir):
+    input_dir, expected = str(sample_dir / "sf0.001"), []
+    days = jobs.point_in_time_analysis(spark, input_dir).orderBy("b_date").toPandas()
+    for stock_id, stock in days.groupby("stock_id"):
+        bought, trade = None, False
+        for day, ratio in zip(stock.b_date, stock.ratio):
+            if trade and bought:
+                expected.append((stock_id, bought, day, day))
+            if trade:
+                bought = None if bought else day
+            trade = ratio is not None and (ratio <= -1 if bought else ratio >= 1)
+        if bought:
+            expected.append((stock_id, bought, None, day))
+    assert expected
+    found = jobs.backtest_signals(spark, input_dir).collect()
+    assert_same_rows([row[:4] for row in found], expected)
+
+
+def invented_market(market_id: int, stocks: int, planted: tuple[float, float] | None) -> list:
+    """Month ends of stocks whose returns follow the band of the ``planted`` pair, or nothing."""
+    random, rows = np.random.default_rng(market_id), []
+    for stock_id in range(1000 * market_id, 1000 * market_id + stocks):
+        scores, returns = random.standard_cauchy(60), random.normal(0, 0.3, 60)
+        for month in range(12, 60):
+            past = list(zip(scores[: month - 11], returns))
+            if planted:
+                buy = min((score for score, gain in past if gain <= planted[0]), default=np.nan)
+                sell = max((score for score, gain in past if gain >= planted[1]), default=np.nan)
+                if abs(sell - buy) > 0:
+                    position = np.clip((buy + sell - 2 * scores[month]) / (sell - buy), -1, 1)
+                    returns[month] = 0.05 * position + random.normal(0, 0.01)
+            day = date(2011 + month // 12, month % 12 + 1, 28)
+            rows.append((market_id, stock_id, day, scores[month], *past[-1]))
+    return rows
+
+
+def skills(days: pd.DataFrame, pair: tuple[float, float]) -> list[float]:
+    """Training and validation skill of a pair and of the fixed one, one month end at a time."""
     trials = []
     for _, stock in days.groupby("stock_id"):
-        ends = {(row.b_date.year, row.b_date.month): row for row in stock.itertuples()}
-        for (year, month), row in ends.items():
-            later = ends.get((year + 1, month))
-            if later and not np.isnan(row.score + later.past_year_return):
-                past = stock.loc[: row.Index]
+        for row, later in zip(stock.itertuples(), stock[12:].itertuples()):
+            past, positions = stock.loc[: row.Index], []
+            for buy_max, sell_min in (pair, (0.2, 0.0)):
                 buy = past.past_year_score[past.past_year_return <= buy_max].min()
                 sell = past.past_year_score[past.past_year_return >= sell_min].max()
-                ratio = 1 + 2 * (buy - row.score) / (sell - buy) if abs(sell - buy) > 0 else 0
-                position = np.clip(ratio, -1, 1)
-                trials.append((row.b_date, later.b_date, position, later.past_year_return))
-    table = pd.DataFrame(trials, columns=["start", "end", "position", "outcome"])
-    parts = table[table.end <= split - timedelta(1)], table[table.start >= split]
-    return [part.position.corr(part.outcome) for part in parts]
-
-
-def test_tuning_picks_the_best_pair_of_the_training_years(spark, sample_dir):
-    split = date(2014, 1, 1)
-    known = point_in_time.known_mart(MarketData.read(Store(spark, str(sample_dir / "sf0.01"))))
-    tuned = point_in_time.tune_signal_thresholds(known, split, [-0.1], [0.2]).collect()
-    assert not any(row.tuned for row in tuned if row.training_observations < 24)
-
-    market = max(tuned, key=lambda row: row.training_observations)
-    days = known.where(f"market_id = {market.market_id}").orderBy("b_date").toPandas()
-    expected = {(b, s): skills(days, b, s, split) for b in (0.2, -0.1) for s in (0.0, 0.2)}
-    best = max(expected, key=lambda pair: expected[pair][0])
-    assert (market.buy_max, market.sell_min) == best
-    assert [market.training_skill, market.validation_skill] == pytest.approx(expected[best])
-    fixed = [market.fixed_training_skill, market.fixed_validation_skill]
-    assert fixed == pytest.approx(expected[0.2, 0.0])
+                if abs(sell - buy) > 0:
+                    positions.append(np.clip(1 + 2 * (buy - row.score) / (sell - buy), -1, 1))
+            if len(positions) == 2:
+                trials.append((row.b_date, later.b_date, *positions, later.past_year_return))
+    table = pd.DataFrame(trials, columns=["start", "end", "own", "fixed", "outcome"])
+    parts = table[table.end <= SPLIT_YEAR - timedelta(1)], table[table.start >= SPLIT_YEAR]
+    return [part[name].corr(part.outcome) for name in ("own", "fixed") for part in parts]
+
+
+def test_tuning_recovers_planted_thresholds_and_is_not_fooled_by_noise(spark):
+    planted = (-0.2, 0.4)
+    rows = invented_market(1, 100, planted) + invented_market(2, 1, planted)
+    rows += [row for market_id in range(3, 9) for row in invented_market(market_id, 10, None)]
+    known = frame(
+        spark,
+        "market_id long, stock_id long, b_date date, score double, past_year_score double, "
+        "past_year_return double",
+        rows,
+    )
+    first, *others = sorted(backtest.tune_signal_thresholds(known, SPLIT_YEAR).collect())
+    assert (first.buy_max, first.sell_min, first.tuned) == (*planted, True)
+    assert [(row.buy_max, row.sell_min, row.tuned) for row in others] == [(0.2, 0.0, False)] * 7
+
+    found = [first.training_skill, first.validation_skill]
+    found += [first.fixed_training_skill, first.fixed_validation_skill]
+    assert found == pytest.approx(skills(known.where("market_id = 1").toPandas(), planted))

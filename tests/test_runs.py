@@ -18,7 +18,18 @@ from hearthledger.sources.exports import SchemaMismatch
 from hearthledger.sources.store import Store
 from hearthledger.workbooks.jobs import load_cashflow
 from tests.awkward import write_awkward_inputs
-from tests.support import assert_same_rows, duck, files_in, rows_of, stop_before, write_inputs
+from tests.support import (
+    assert_same_rows,
+    document,
+    duck,
+    files_in,
+    lines,
+    page,
+    rows_of,
+    stop_before,
+    tab,
+    write_inputs,
+)
 
 ENTRY = (1, "2016_1_R_2", 5, 1, None, "2016-01-01", 1)
 ACCOUNT = (1, 1, "Salary", 1)
@@ -54,6 +65,44 @@ def test_a_stopped_run_is_just_started_again(spark, input_dir, store_dir, run, i
     assert files_in(input_dir) == landed
 
 
+def test_nothing_is_committed_after_a_stage_has_failed(spark, input_dir, store_dir):
+    rates = '{"base": "CZK", "rates": {"EUR": 0.04, "USD": 0.05, "GBP": 0.03}}'
+    write_inputs(input_dir, feed_docs=[document(1, "fx_rates", "2016-06-01", rates)])
+    with pytest.raises(StageFailed, match="refresh_watchlist"):
+        daily_run(spark, input_dir, store_dir)
+    store = Store(spark, input_dir, store_dir)
+    assert not any(map(store.has_written, [tables.STOCKS, tables.RATES, tables.STOCK_ANALYSIS]))
+
+
+def test_the_daily_run_passes_its_settings_on(spark, input_dir, store_dir):
+    days = {"2016-06-01": "10", "2016-06-02": "16", "2016-06-03": "20"}
+    bodies = [("live_quotes", "2016-06-15", page(["<a>Alpha</a>", "", "20"]))]
+    bodies += [("daily_quotes", day, page(["", "X-AAA", "", price])) for day, price in days.items()]
+    bodies += [("fx_rates", day, '{"base": "EUR", "rates": {"CHF": 0.5}}') for day in days]
+    write_inputs(
+        input_dir,
+        stock=[(1, "AAA", 200, "CHF", "Alpha", 1, None)],
+        sheet_cells=tab(1, 0, "AAA", {2: ["2015", "400", "100", "2000", "1000"]})
+        + tab(1, 0, "Dividends", {2: ["AAA", "2016-1-5", "1", "0", "1", "1"]}),
+        feed_docs=[document(n, *body) for n, body in enumerate(bodies)],
+    )
+    folders = ["--input-dir", input_dir, "--store-dir", store_dir, "--as-of", "2016-06-15"]
+    settings = "--base-currency EUR --currencies CHF --share-prefix X- --buy-max 0 --sell-min"
+    assert cli.main(["daily_run", *folders, *settings.split(), "1"]) == 0
+
+    store = Store(spark, input_dir, store_dir)
+    assert store.read(tables.RATES).isEmpty()
+    assert lines(store.read(tables.STOCK_ANALYSIS), "exchange_rate", "pe", "change_percent") == [
+        "2.00 10.00 1.00",
+        "2.00 16.00 0.25",
+        "2.00 20.00 0.00",
+    ]
+    assert lines(store.read(tables.STOCK_SIGNALS)) == ["AAA -6.68 -6.68 -4.60 1.00"]
+    for threshold in ({"buy_max": -0.01}, {"sell_min": 1.01}):
+        build_marts(spark, input_dir, store_dir, stocks_only=True, base_currency="EUR", **threshold)
+        assert store.read(tables.STOCK_SIGNALS).isEmpty()
+
+
 def test_the_macro_run_logs_the_new_rows_of_each_stage(spark, input_dir, caplog):
     write_inputs(input_dir, macro_series=[(1, "2016-01-04", 5, "px")])
     with caplog.at_level(logging.INFO, "hearthledger"):
@@ -76,7 +125,7 @@ def test_a_new_store_stands_on_its_own_and_answers_sql(spark, input_dir, store_d
 
 
 def test_a_new_user_gets_from_exported_tabs_to_a_ledger(spark, input_dir, store_dir, tmp_path):
-    workbook = tmp_path / "tabs" / "7-2016"
+    workbook = tmp_path / "tabs" / "book-7-2016"
     workbook.mkdir(parents=True)
     (workbook / "Metrics.csv").write_text("\n\nSalary,Job,,,,,,,,,2016\n")
     (workbook / "MAR.csv").write_text('Revenue,Amount\nSalary,"1,200"\n')

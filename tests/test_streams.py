@@ -1,5 +1,6 @@
 """However its input arrives and wherever it is stopped, a stream ends in the same table."""
 
+from datetime import date
 from functools import partial
 from random import Random
 
@@ -15,8 +16,10 @@ from hearthledger.streaming.catch_up import CheckpointLost
 from tests.awkward import awkward_rows
 from tests.support import (
     assert_same_rows,
+    document,
     duck,
     land,
+    page,
     rows_of,
     stop_after,
     stop_before,
@@ -75,6 +78,51 @@ def test_a_new_anchor_applies_to_entries_that_were_streamed_before(spark, input_
     assert rows_of(jobs.stream_cash_position(spark, input_dir, store_dir), "cash") == [(205,)]
 
 
+def test_a_batch_of_one_household_rewrites_one_bucket(spark, input_dir, store_dir):
+    write_inputs(
+        input_dir,
+        tr_transaction=[(n, "first", 5, 1, None, "2016-02-01", 1) for n in range(3)],
+        tr_balance=[(n, "2016-01-01", 100) for n in range(3)],
+    )
+    jobs.stream_cash_position(spark, input_dir, store_dir)
+    store = Store(spark, input_dir, store_dir)
+    (first_write,) = store.current_writes(tables.CASH_POSITIONS)
+
+    land(input_dir, "tr_transaction", [(2, "second", 7, 1, None, "2016-01-01", 1)])
+    positions = jobs.stream_cash_position(spark, input_dir, store_dir)
+    assert rows_of(positions, "cash", "entries") == [(105, 1), (105, 1), (112, 2)]
+    assert store.changed_since(tables.CASH_POSITIONS, first_write) == {2}
+
+
+@pytest.mark.parametrize(
+    ("name", "pending"),
+    [("stream_daily_quotes", tables.PENDING_QUOTES), ("stream_fx_rates", tables.PENDING_RATES)],
+    ids=["quotes", "rates"],
+)
+def test_a_day_enters_the_table_only_once_it_has_ended(spark, input_dir, store_dir, name, pending):
+    bodies = {
+        "daily_quotes": page(["", "BAAAAA", "", "5"]),
+        "fx_rates": '{"base": "CZK", "rates": {"EUR": 0.04, "USD": 0.05, "GBP": 0.03}}',
+    }
+    fetched = [(feed, f"2016-06-{day}", bodies[feed]) for feed in bodies for day in (14, 15, 16)]
+    write_inputs(
+        input_dir,
+        stock=[(1, "AAA", *[None] * 5)],
+        feed_docs=[document(n, *each) for n, each in enumerate(fetched)],
+    )
+    store, table = Store(spark, input_dir, store_dir), STREAMS[name][1]
+    run = partial(getattr(jobs, name), spark, input_dir, store_dir)
+
+    def days(rows):
+        return sorted(row.b_date.day for row in rows.collect())[:: 4 if "fx" in name else 1]
+
+    assert days(run(date(2016, 6, 15))) == days(store.read(table)) == [14]
+    with stop_before(pending), pytest.raises(InterruptedError):
+        run(date(2016, 6, 16))
+    assert days(run(date(2016, 6, 16))) == days(store.read(table)) == [14, 15]
+    assert days(store.read(pending)) == [16]
+
+
 def test_a_table_without_its_checkpoint_is_not_streamed_into(spark, input_dir, store_dir):
     store = Store(spark, write_inputs(input_dir), store_dir)
     store.replace(tables.CURRENT_QUOTES, store.read(tables.PRICES), "batch0")

@@ -9,11 +9,7 @@ from hearthledger.securities import jobs as securities
 from hearthledger.sources.store import Store
 from hearthledger.sources.tables import RATIO_FREQUENCY
 from hearthledger.workbooks import jobs as workbooks
-from tests.support import rows_of, tab, write_inputs
-
-
-def lines(result, *columns):
-    return [" ".join(map(str, row)) for row in rows_of(result, *columns)]
+from tests.support import lines, tab, write_inputs
 
 
 def test_a_workbook_becomes_statements_and_balances(spark, input_dir, store_dir):
@@ -136,6 +132,17 @@ def test_many_uneven_splits_still_round_once(spark, input_dir):
     ]
 
 
+def test_a_tie_rounds_away_from_zero_however_the_factor_is_made_up(spark, input_dir):
+    factors = [[6], ["0.0625", 16] * 5 + [6], ["0.0625"] * 40 + [16] * 40 + [6]]
+    write_inputs(
+        input_dir,
+        stock=[(n, "A", *[None] * 4, [("2016-01-01", f) for f in factors[n]]) for n in range(3)],
+        st_price=[(n, p, "2016-01-01") for n in range(3) for p in ("600.03", "600.02", "-600.03")],
+    )
+    found = lines(securities.adjust_splits(spark, input_dir), "price")
+    assert found == ["-100.01"] * 3 + ["100.00"] * 3 + ["100.01"] * 3
+
+
 def test_index_and_gdp_become_ratios_and_their_frequency(spark, input_dir, store_dir):
     index = {"2014-03-28": 990, "2014-03-31": 1005, "2014-04-01": 1010, "2014-07-01": 1000}
     gdp = {"2014-03-31": 1_000_000, "2014-06-30": 1_100_000, "2014-09-30": 1_200_000}
