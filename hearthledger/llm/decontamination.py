@@ -157,7 +157,7 @@ def _suspect_spans(
 
 
 def _passage_shingles(scanned: DataFrame, widths: Sequence[int], window: int) -> DataFrame:
-    """Every ``shingle`` of the passages, at ``place`` in as much ``context`` as a window can use."""
+    """Every ``shingle`` of the passages, at ``place`` in all the ``context`` a window can use."""
     passages = scanned.selectExpr("row", "inline(arrays_zip(starts, passages)) AS (start, text)")
     passages = passages.withColumn("text", lower_words(F.col("text").cast("string"), ALPHANUMERIC))
     places = (
@@ -179,7 +179,8 @@ def _prefixes(windows: DataFrame, shingles: DataFrame) -> DataFrame:
     """Of each window, one shingle more than an occurrence may lack: those rarest in the corpus."""
     members = windows.selectExpr("*", "explode(sequence(0, size - 1)) AS offset")
     members = derive(members, shingle="xxhash64(slice(words, offset + 1, width))")
-    counted = lookup(members, aggregate(shingles, ["shingle"], uses="count(*)"), ["shingle"], "left")
+    uses = aggregate(shingles, ["shingle"], uses="count(*)")
+    counted = lookup(members, uses, ["shingle"], "left")
     by_rarity = Window.partitionBy("words").orderBy(F.asc_nulls_first("uses"), "offset")
     ranked = counted.withColumn("rank", F.row_number().over(by_rarity))
     return ranked.where("rank <= size - needed + 1 AND uses > 0").drop("rank", "uses")

@@ -1,7 +1,7 @@
 """Each operator applied to the whole corpus in an input folder, with production settings.
 
-The folder holds ``documents``, ``benchmark``, ``labels`` and ``pages`` as ``<table>.parquet``. Every
-job returns one row per document or page.
+The folder holds ``documents``, ``benchmark``, ``labels`` and ``pages`` as ``<table>.parquet``.
+Every job returns one row per document or page.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -171,7 +171,7 @@ def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
         labels.selectExpr("doc_id", "toxic = 1 OR quality = 0 AS blocked"),
         ["doc_id"],
     )
-    listed = spark.createDataFrame(list(LISTED_URL_RULES), "host string, path string, verdict string")
+    listed = spark.createDataFrame(LISTED_URL_RULES, "host string, path string, verdict string")
     return judge_urls(pages, listed, mine_url_rules(labelled))
 
 

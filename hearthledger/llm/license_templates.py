@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """Words that indicate ``label`` where a text has them with at least ``min_score`` similarity."""
+    """Words that indicate ``label`` where a text matches them by ``min_score`` or more."""
 
     label: str
     text: str

@@ -35,10 +35,10 @@ def scan_licenses(
     """For each row of ``docs``, its ``doc_id``, ``n_words`` and ``matches`` in reading order.
 
     A match has the word positions ``start`` and ``end`` (from 0, the end excluded), the index of
-    its ``template``, that one's ``label``, and a ``score``: 1 less the word edit distance as a share
-    of the longer of span and template. Words are runs of letters and digits, with A-Z lower-cased.
-    Up to ``max_shift`` words may be inserted or missing in one place. A template with ``min_score``
-    1 is reported at every place where it stands, overlapping ones included.
+    its ``template``, that one's ``label``, and a ``score``: 1 less the word edit distance as a
+    share of the longer of span and template. Words are runs of letters and digits, with A-Z
+    lower-cased. Up to ``max_shift`` words may be inserted or missing in one place. A template with
+    ``min_score`` 1 is reported at every place where it stands, overlapping ones included.
 
     Every row is scanned by itself, so ids may be null or repeated. A text without words has no
     matches.

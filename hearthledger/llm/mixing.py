@@ -28,8 +28,8 @@ class Recipe:
 
     ``weights`` either maps sources to weights, where a source that it lacks gives nothing, or is a
     pattern that repeats over the sources in code point order, null last. The sources share
-    ``volume`` times the words of the corpus by weight. None gives its words more than ``max_epochs``
-    times; what it cannot give is shared among the others, again by weight.
+    ``volume`` times the words of the corpus by weight. None gives its words more than
+    ``max_epochs`` times; what it cannot give is shared among the others, again by weight.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
@@ -54,13 +54,13 @@ def allocate(docs: DataFrame, recipe: Recipe) -> DataFrame:
     words equally, rounded down.
     """
     sizes = _sizes(docs, recipe)
-    rest = "CASE WHEN draw < cut_draw THEN size WHEN draw = cut_draw THEN least(size, cut_words) END"
+    rest = "IF(draw < cut_draw, size, IF(draw = cut_draw, least(size, cut_words), 0))"
     return lookup(sizes, _cuts(sizes, recipe), ["origin"]).selectExpr(
         "doc_id",
         "size",
         "source_size",
         "target",
-        f"epochs * size + coalesce({rest}, 0) AS taken",
+        f"epochs * size + {rest} AS taken",
         "origin.source",
     )
 

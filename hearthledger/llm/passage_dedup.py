@@ -204,7 +204,8 @@ def _align(
             words = memoryview(document["text"]).cast("I")
             for chain in document["chains"]:
                 source = memoryview(chain["source"]).cast("I")
-                stretches = align_chain(_matches(chain["anchors"]), words, source, rule.min_identity)
+                anchors = _matches(chain["anchors"])
+                stretches = align_chain(anchors, words, source, rule.min_identity)
                 rows += [
                     {
                         "doc_id": document["doc_id"],

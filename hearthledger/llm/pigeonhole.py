@@ -61,13 +61,14 @@ def hamming_links(fingerprints: DataFrame, distance: int, max_bucket: int = 1000
     """
     if not 0 <= distance < BITS // 4:
         raise ValueError(f"the distance must be from 0 to {BITS // 4 - 1}")
+    fingerprints = fingerprints.select("fingerprint")
     count, correlations = _bit_correlations(fingerprints)
     masks = group_bits(correlations, _partition_count(count, distance))
     index = fingerprints.select("fingerprint", F.explode(_longs(masks)).alias("mask"))
     index = derive(index, value="fingerprint", key="fingerprint & mask")
 
     partitions = _size_partitions(index, masks, count, distance)
-    probes = fingerprints.select("fingerprint").mapInArrow(
+    probes = fingerprints.mapInArrow(
         partial(_probe, partitions, distance), "fingerprint long, mask long, value long"
     )
     probes = derive(probes, key="value & mask")
@@ -98,8 +99,9 @@ def group_bits(correlations: np.ndarray, count: int) -> list[int]:
 def allocate_thresholds(costs: Sequence[np.ndarray], distance: int) -> np.ndarray:
     """Per fingerprint, the cheapest thresholds that add up to ``distance - len(costs) + 1``.
 
-    ``costs[i][:, t + 1]`` is the cost of threshold t in partition i. Counted from -1, the thresholds
-    share ``distance + 1`` units, and the dynamic programme hands these out partition by partition.
+    ``costs[i][:, t + 1]`` is the cost of threshold t in partition i. Counted from -1, the
+    thresholds share ``distance + 1`` units, and the dynamic programme hands these out partition by
+    partition.
     """
     rows, units = np.arange(len(costs[0])), distance + 1
     cheapest = np.full((len(rows), units + 1), np.inf)
@@ -164,7 +166,7 @@ def _bit_correlations(fingerprints: DataFrame) -> tuple[int, np.ndarray]:
             sums += with_ones.T @ with_ones
         yield pa.record_batch({"bit": np.arange(BITS + 1), "sums": sums.tolist()})
 
-    per_task = fingerprints.select("fingerprint").mapInArrow(moments, "bit long, sums array<double>")
+    per_task = fingerprints.mapInArrow(moments, "bit long, sums array<double>")
     totals = ", ".join(f"sum(sums[{bit}])" for bit in range(BITS + 1))
     sums = np.zeros((BITS + 1, BITS + 1))
     for row in aggregate(per_task, ["bit"], sums=f"array({totals})").collect():

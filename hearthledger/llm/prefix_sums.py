@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hearthledger.llm.staging import stage
@@ -22,13 +22,10 @@ def prefix_sums(
     # The ranges come from a sample, so both readers below must see the same stored ones.
     blocks = stage(blocks, "sorted-blocks").withColumn("_group", group)
 
-    def earlier(partition: Sequence[str], sort: Sequence[str]) -> Window:
-        return Window.partitionBy(*partition).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
-
     totals = blocks.groupBy("_group", "_block").agg(
         *(F.expr(f"sum({value})").alias(name) for name, value in sums.items())
     )
-    earlier_blocks = earlier(["_group"], ["_block"])
+    earlier_blocks = _earlier(["_group"], ["_block"])
     carries = totals.select(
         "_group",
         "_block",
@@ -38,7 +35,7 @@ def prefix_sums(
     # Only a block's first group can have begun before it, so there is at most one carry per block.
     carries = F.broadcast(carries.where("_blocks_before > 0"))
 
-    earlier_rows = earlier(["_group", "_block"], order)
+    earlier_rows = _earlier(["_group", "_block"], order)
     return blocks.join(carries, ["_group", "_block"], "left").select(
         *rows.columns,
         *(
@@ -49,3 +46,7 @@ def prefix_sums(
             for name, value in sums.items()
         ),
     )
+
+
+def _earlier(by: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -1,8 +1,8 @@
 """Quality rules for documents, and verdicts on the hosts that they come from.
 
 A host whose documents mostly break the rules is rejected as a whole, since its other documents are
-likely junk that the rules missed. Raw rates would condemn a small host for two bad pages, so each is
-shrunk towards the rate of all hosts, by a beta prior that is fitted to the hosts themselves.
+likely junk that the rules missed. Raw rates would condemn a small host for two bad pages, so each
+is shrunk towards the rate of all hosts, by a beta prior that is fitted to the hosts themselves.
 """
 
 from collections.abc import Sequence
@@ -139,7 +139,7 @@ def _fit_priors(counts: DataFrame) -> DataFrame:
 def _measure(batch: pa.RecordBatch) -> Columns:
     words, lines = split_words(batch["text"], NON_BLANK), split_words(batch["text"], LINE)
     texts = batch["text"].to_pylist()
-    has_word = np.searchsorted(words.starts, lines.ends) > np.searchsorted(words.starts, lines.starts)
+    has_word = words.starts.searchsorted(lines.ends) > words.starts.searchsorted(lines.starts)
     line_owners = lines.owners()[has_word]
     distinct_lines = np.unique(line_owners << 32 | _number(lines.strings())[has_word])
     n_lines = np.bincount(line_owners, minlength=len(batch))

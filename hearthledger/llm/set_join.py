@@ -4,7 +4,8 @@ The filters are those of Xiao et al., "Efficient Similarity Joins for Near Dupli
 (2008). With the tokens of all sets in one order, rarest first, two similar sets share a token in
 their prefixes; and their sizes and that token's places bound how much more they can share.
 
-Only DataFrame functions are used. A set is known by ``doc_id`` and ``line_no``, which also order it.
+Only DataFrame functions are used. A set is known by ``doc_id`` and ``line_no``, which also order
+it.
 """
 
 from pyspark.sql import DataFrame
@@ -70,12 +71,12 @@ def _prefix_postings(sets: DataFrame, threshold: float) -> DataFrame:
         KEY,
         common="sort_array(collect_list(struct(uses, token))).token",
     )
+    rare = "sort_array(array_except(tokens, common))"
     ordered = sets.join(common, KEY, "left").selectExpr(
         *KEY,
         "size(tokens) AS size",
         "size(tokens) - coalesce(array_size(common), 0) AS n_rare",
-        """IF(common IS NULL, sort_array(tokens), sort_array(array_except(tokens, common)) || common)
-            AS tokens""",
+        f"IF(common IS NULL, sort_array(tokens), {rare} || common) AS tokens",
     )
     prefix = f"posexplode(slice(tokens, 1, {prefix_length('size', threshold)})) AS (place, token)"
     return ordered.selectExpr("*", prefix).selectExpr(

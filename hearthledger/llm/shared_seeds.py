@@ -54,7 +54,7 @@ def with_shared_seeds(
     emit: Callable[[pa.RecordBatch, Seeds, np.ndarray], Columns],
     columns: str,
 ) -> DataFrame:
-    """What ``emit`` makes of each shard of ``texts`` and the shared seeds that ``find`` finds in it.
+    """What ``emit`` makes of each shard of ``texts`` and its shared seeds, as from ``find``.
 
     Its third argument bounds, for each seed, the summed length of its occurrences in the whole
     corpus, or is 0 if only this shard has it. A few unshared seeds may pass; no shared one is lost.
@@ -107,7 +107,12 @@ def _answer(schema: pa.Schema, offers: pa.Table) -> pa.Table:
 
 
 def _receive(
-    find: Callable, emit: Callable, count: int, schema: pa.Schema, shard: pa.Table, answers: pa.Table
+    find: Callable,
+    emit: Callable,
+    count: int,
+    schema: pa.Schema,
+    shard: pa.Table,
+    answers: pa.Table,
 ) -> pa.Table:
     batch = _whole(shard)
     seeds = find(batch)

@@ -47,7 +47,7 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
-    """Of each group, the document with the smallest id, in all its rows. Rows without an id stay."""
+    """Of each group, all rows of the document with the smallest id. Rows without an id stay."""
     groups = group_near_duplicates(docs, shingle, distance)
     return without(docs, stage(groups.where("doc_id > component_id").select("doc_id"), "copies"))
 

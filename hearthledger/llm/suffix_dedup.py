@@ -62,7 +62,8 @@ def remove_repeated_bytes(
 
     Texts are judged as given, as UTF-8; no match crosses documents, and repeats within one do not
     count. For each row the result has ``doc_id``, ``n_bytes``, the maximal removed ``spans``
-    (``start``, ``end``) and the remaining bytes as ``kept``, where a cut may have split a character.
+    (``start``, ``end``) and the remaining bytes as ``kept``, where a cut may have split a
+    character.
 
     ``q`` is the length of an anchor. One whose fragments exceed ``crowd_bytes`` is too common for a
     single task, and its windows are dealt out one by one. Neither setting affects the result.
@@ -193,8 +194,8 @@ def _repeats(length: int, schema: pa.Schema, bundles: pa.Table) -> pa.Table:
         flat(bundles[name]) for name in ("tags", "doc_ids", "starts", "lengths", "settled")
     )
     sent = np.flatnonzero(~settled)
-    buffers = [offsets_of(lengths[sent]), b"".join(bundles["text"].to_pylist())]
-    pieces = pa.Array.from_buffers(pa.large_binary(), len(sent), [None, *map(pa.py_buffer, buffers)])
+    buffers = map(pa.py_buffer, [offsets_of(lengths[sent]), b"".join(bundles["text"].to_pylist())])
+    pieces = pa.Array.from_buffers(pa.large_binary(), len(sent), [None, *buffers])
 
     # Whole copies need no sorting, and neither does a fragment that is then alone in its bucket.
     numbers = pieces.dictionary_encode().indices.to_numpy()

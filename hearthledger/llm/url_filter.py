@@ -1,8 +1,9 @@
 """Allow or block URLs by listed rules, and otherwise by association rules mined from labels.
 
 FP-growth finds the combinations of URL tokens that go with a verdict. Those with enough support and
-confidence, and more of it than chance or any simpler combination, become rules. A URL meets the rules through
-an index from each rule's rarest token, and the most confident rule that it satisfies decides.
+confidence, and more of it than chance or any simpler combination, become rules. A URL meets the
+rules through an index from each rule's rarest token, and the most confident rule that it satisfies
+decides.
 """
 
 from pyspark.ml.fpm import FPGrowth
@@ -83,9 +84,8 @@ def mine_url_rules(
     frequent = aggregate(tokens, ["token"], uses="count(*)", blocked=f"avg(int(label = '{BLOCK}'))")
     frequent = stage(frequent.where(F.col("uses") >= needed), "frequent-tokens")
     favour = f"IF(label = '{BLOCK}', blocked, 1 - blocked) DESC, token"
-    baskets = top_per_key(lookup(tokens, frequent, ["token"]), ["url", "label"], favour, basket_size)
     baskets = aggregate(
-        baskets,
+        top_per_key(lookup(tokens, frequent, ["token"]), ["url", "label"], favour, basket_size),
         ["url", "label"],
         items=f"array_append(collect_list(token), '{_VERDICT_ITEM}' || label)",
     )

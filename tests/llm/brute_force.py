@@ -76,7 +76,8 @@ def smallest_reachable(prints: Mapping[int, int], distance: int) -> dict[int, in
         while frontier:
             if (member := frontier.pop()) not in component:
                 component[member] = first
-                frontier += [i for i in prints if (prints[i] ^ prints[member]).bit_count() <= distance]
+                own = prints[member]
+                frontier += [n for n in prints if (prints[n] ^ own).bit_count() <= distance]
     return component
 
 

@@ -36,7 +36,8 @@ def test_hits_equal_a_search_of_every_window_at_every_place(spark, containment):
     texts += [short.upper(), short[:-1], f"{writer.text(3000)} {short}", *ODD_TEXTS]
 
     benchmark = frame(spark, "item_id long, text string", items)
-    found = find_contamination(documents(spark, enumerate(texts)), benchmark, containment=containment)
+    docs = documents(spark, enumerate(texts))
+    found = find_contamination(docs, benchmark, containment=containment)
     assert by_id(found, "n_words", "n_hit", "item_ids") == {
         doc_id: hits(text, items, containment) for doc_id, text in enumerate(texts)
     }

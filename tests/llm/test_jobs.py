@@ -77,7 +77,8 @@ def test_empty_tables_give_no_rows_and_the_same_columns(spark, results, tmp_path
 def test_the_license_report_counts_the_common_names(results, texts):
     names = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
     for row in results[jobs.license_report].to_pylist():
-        places = {names[name]: brute_force.phrase_places(texts[row["doc_id"]], name) for name in names}
+        text = texts[row["doc_id"]]
+        places = {names[name]: brute_force.phrase_places(text, name) for name in names}
         starts = sorted(sum(places.values(), []))
         labels = sorted(label for label in places if places[label])
         assert (row["n_base"], row["base_labels"]) == (len(starts), ",".join(labels))
@@ -148,7 +149,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         "leak": f"{writer.text(40)} {question}",
         "long": writer.text(20_000),
     }
-    rows = [(n, text, None, None, len(text or ""), "extra") for n, text in enumerate(named.values())]
+    rows = [(n, text, None, None, len(text or ""), "x") for n, text in enumerate(named.values())]
     docs = frame(spark, jobs.TABLES["documents"] + ", doc string", rows)
     input_dir, columns, dropped = write_tables(tmp_path, benchmark=[(1, question)]), docs.dtypes, []
     left = set(named)

@@ -20,6 +20,8 @@ from tests.llm.brute_force import edit_distance, windows
 
 repeatable = settings(deadline=None, derandomize=True, database=None)
 few_letters = st.text("ab", max_size=60).map(str.encode)
+odd_text = st.text("aZ é\n\t.\0😀", max_size=30)
+start_and_length = st.tuples(st.integers(0, 40), st.integers(1, 8))
 
 
 def assert_same_classes(hashes, values):
@@ -28,7 +30,7 @@ def assert_same_classes(hashes, values):
 
 
 @repeatable
-@given(st.lists(st.text("aZ é\n\t.\0😀", max_size=30)), st.sampled_from([NON_BLANK, ALPHANUMERIC, LINE]))
+@given(st.lists(odd_text), st.sampled_from([NON_BLANK, ALPHANUMERIC, LINE]))
 def test_words_are_the_matches_of_their_pattern(texts, pattern):
     words = split_words(pa.array([text.encode() for text in texts], pa.binary()), pattern)
     expected = [[word.encode() for word in re.findall(pattern, text)] for text in texts]
@@ -72,7 +74,7 @@ def test_refinement_sorts_and_buckets_the_repeated_suffixes(strings, depth):
 
 
 @repeatable
-@given(st.dictionaries(st.integers(0, 30), st.tuples(st.integers(0, 40), st.integers(1, 8)), max_size=8))
+@given(st.dictionaries(st.integers(0, 30), start_and_length, max_size=8))
 def test_the_first_chain_is_the_best_of_all(by_diagonal):
     anchors = sorted(Match(at, at + n, at + d, at + d + n) for d, (at, n) in by_diagonal.items())
 

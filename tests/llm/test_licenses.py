@@ -17,7 +17,7 @@ def test_phrases_are_found_at_every_place(spark):
 
     scanned = scan_licenses(documents(spark, enumerate(texts)), [Template(p, p) for p in phrases])
     for doc_id, (n_words, matches) in by_id(scanned, "n_words", "matches").items():
-        expected = [(at, phrase) for phrase in phrases for at in phrase_places(texts[doc_id], phrase)]
+        expected = [(at, each) for each in phrases for at in phrase_places(texts[doc_id], each)]
         assert n_words == len(plain_words(texts[doc_id]))
         assert sorted((match.start, match.label) for match in matches) == sorted(expected)
 

@@ -1,4 +1,4 @@
-"""Repeated rows, shared and null ids, and other columns get the results that the operators state."""
+"""Repeated rows, shared and null ids, and other columns get the documented results."""
 
 import pytest
 

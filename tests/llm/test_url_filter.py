@@ -47,7 +47,8 @@ def test_a_combination_is_learnt_that_neither_token_gives_away(spark):
         (f"http://{site}.test/{topic}/{n}/{tail}", (site, topic) == ("free", "casino") and n > 0)
         for site, topic, n in product(sites, topics, range(20))
     ]
-    labelled += [(None, True), ("http://city.test/casino/", None), *[("http://rare.test", True)] * 50]
+    labelled += [(None, True), ("http://city.test/casino/", None)]
+    labelled += [("http://rare.test", True)] * 50
     urls = ["http://free.x/casino", "http://free.x/", "http://x.x/casino", "http://casino.x/free"]
     urls += ["http://rare.test", "http://free.org/fr/casino"]
 
