@@ -1,10 +1,15 @@
 """Stop between the heavy steps of an operator, so that their shuffles never add up on disk."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
+
+from pyspark.sql import DataFrame, SparkSession
 
 from hearthledger.sources.scratch import materialize
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SWITCH = Lock()
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
@@ -13,10 +18,19 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     Nothing will read the shuffles behind them again, so Spark is asked to release those at once
     instead of at some later garbage collection.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _releasing_shuffles(rows.sparkSession):
         return materialize(rows, label)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Of several threads, only the one that has switched the setting on switches it off again."""
+    with _SWITCH:
+        was_on = spark.conf.get(_RELEASE_SHUFFLES).lower() == "true"
+        spark.conf.set(_RELEASE_SHUFFLES, True)
+    try:
+        yield
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        if not was_on:
+            with _SWITCH:
+                spark.conf.set(_RELEASE_SHUFFLES, False)
