@@ -74,7 +74,7 @@ def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFra
     first occur in still earlier documents that hold no passage around them.
 
     Repeats within a document do not count, and rows without an id take no part. Rows with the same
-    id are one document, which is aligned by one of their texts.
+    id are one document, which is aligned by the longest of their texts.
     """
     texts = texts_of(docs).where("doc_id IS NOT NULL")
     seeds = with_shared_seeds(
@@ -92,7 +92,8 @@ def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFra
 
     involved = chains.selectExpr("explode(array(doc_id, source_id)) AS doc_id")
     coded = map_texts(narrow(texts, involved, "doc_id"), _encode, "doc_id long, text binary")
-    coded = stage(aggregate(coded, ["doc_id"], text="min(text)"), "word-hashes")
+    longest = "max(struct(length(text), text)).text"
+    coded = stage(aggregate(coded, ["doc_id"], text=longest), "word-hashes")
     sources = narrow(coded.selectExpr("doc_id AS source_id", "text"), chains, "source_id")
     excerpt = f"substring(text, low * {_WORD_BYTES} + 1, (high - low) * {_WORD_BYTES}) AS source"
     by_document = aggregate(

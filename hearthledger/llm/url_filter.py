@@ -62,13 +62,15 @@ def mine_url_rules(
     min_support: float = 0.002,
     min_count: int = 10,
     min_confidence: float = 0.8,
+    min_gain: float = 0.02,
     max_tokens: int = 3,
     basket_size: int = 10,
 ) -> DataFrame:
     """Rules ``tokens``, ``verdict``, ``support``, ``confidence`` from ``url`` and ``blocked``.
 
     A rule has up to ``max_tokens`` tokens, rarest first. The labelled URLs with all of them and its
-    verdict are its support, which must reach ``min_count`` and the share ``min_support``.
+    verdict are its support, which must reach ``min_count`` and the share ``min_support``. Its
+    confidence must be ``min_gain`` above chance and above that of any rule with some of its tokens.
 
     A basket of n tokens has 2^n subsets, so FP-growth sees the ``basket_size`` tokens of each URL
     that most favour its verdict. Support and confidence are then counted on all tokens. A URL
@@ -103,8 +105,9 @@ def mine_url_rules(
         confidence="count_if(label = verdict) / count(*)",
     ).where((F.col("support") >= needed) & (F.col("confidence") >= min_confidence))
     by_chance = F.when(F.col("verdict") == BLOCK, blocked).otherwise(count - blocked) / count
-    rules = rules.where(F.col("confidence") > by_chance)
-    return stage(_without_redundant(stage(rules, "confident-rules"), max_tokens), "url-rules")
+    rules = rules.where(F.col("confidence") >= by_chance + min_gain)
+    rules = _without_redundant(stage(rules, "confident-rules"), max_tokens, min_gain)
+    return stage(rules, "url-rules")
 
 
 def url_path(url: Column | str) -> Column:
@@ -174,13 +177,13 @@ def _as_rules(itemsets: DataFrame, frequent: DataFrame, max_tokens: int) -> Data
     ).select("tokens", "verdict")
 
 
-def _without_redundant(rules: DataFrame, max_tokens: int) -> DataFrame:
-    """Drop each rule that is no more confident than one with only some of its tokens."""
+def _without_redundant(rules: DataFrame, max_tokens: int, min_gain: float) -> DataFrame:
+    """Drop each rule that is hardly more confident than one with only some of its tokens."""
     subsets = rules.selectExpr("*", f"explode(sequence(1, {2**max_tokens - 1})) AS choice")
     subsets = derive(
         subsets.where("choice < shiftleft(1, size(tokens)) - 1"),
         subset="filter(tokens, (token, i) -> getbit(choice, i) = 1)",
     )
-    simpler = rules.selectExpr("tokens AS subset", "verdict", "confidence AS to_beat")
-    redundant = subsets.join(simpler, ["subset", "verdict"]).where("confidence <= to_beat")
+    simpler = rules.selectExpr("tokens AS subset", "verdict", f"confidence + {min_gain}D AS needed")
+    redundant = subsets.join(simpler, ["subset", "verdict"]).where("confidence < needed")
     return rules.join(redundant.select("tokens", "verdict"), ["tokens", "verdict"], "left_anti")
