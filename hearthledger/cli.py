@@ -27,9 +27,9 @@ _OPTIONS_BY_TYPE = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Job] = ()) -> int:
     """Run one job, show or save its result, and return the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, master, output, rows = (options.pop(name) for name in ("job", "master", "output", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
@@ -54,13 +54,13 @@ def sql(
     return spark.sql(statement)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all subcommands."""
+def build_parser(jobs: Sequence[Job] = ()) -> argparse.ArgumentParser:
+    """The parser with a subcommand for each of ``jobs``; by default, for all finance jobs."""
     parser = argparse.ArgumentParser(
         prog="hearthledger", description="Household finance and market analytics on Apache Spark."
     )
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in (*all_jobs().values(), compact_store, sql):
+    for job in jobs or (*all_jobs().values(), compact_store, sql):
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             job.__name__, help=description.splitlines()[0], description=description

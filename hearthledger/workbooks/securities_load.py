@@ -38,7 +38,7 @@ def register_tickers(
 
 
 def merge_stocks(store: Store) -> DataFrame:
-    """The stock table with all watchlists merged in, and each row's ``stored_id`` and ``action``."""
+    """The stocks with all watchlists merged in, and each row's ``stored_id`` and ``action``."""
     listed = _listed_tickers(store)
     return union_all([update_securities(store.read(STOCKS), listed), _new_stocks(store, listed)])
 
