@@ -177,3 +177,17 @@ def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+JOBS = (
+    deduplicated_lines,
+    repeated_passages_report,
+    repeated_bytes_report,
+    near_duplicate_groups,
+    toxicity_scores,
+    url_verdicts,
+    quality_report,
+    license_report,
+    contamination_report,
+    source_mix,
+)

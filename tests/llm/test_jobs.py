@@ -11,25 +11,13 @@ import pytest
 
 import corpus_pipeline
 from hearthledger.llm import jobs
+from hearthledger.llm.jobs import JOBS
 from hearthledger.llm.sql import CONTAMINATION_REPORT
 from hearthledger.llm.staging import stage
 from tests.llm import brute_force
 from tests.llm.corpus import Writer, by_id
 from tests.support import arrow_table, assert_same_rows, frame
 
-JOBS = [
-    jobs.deduplicated_lines,
-    jobs.repeated_passages_report,
-    jobs.near_duplicate_groups,
-    jobs.toxicity_scores,
-    jobs.url_verdicts,
-    jobs.license_report,
-    jobs.source_mix,
-    jobs.contamination_report,
-    jobs.repeated_bytes_report,
-    jobs.quality_report,
-]
-
 
 def write_tables(folder, **rows):
     for name, columns in jobs.TABLES.items():
