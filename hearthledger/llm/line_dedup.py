@@ -13,9 +13,8 @@ from hearthledger.llm.set_join import KEY, later_matches, prefix_length
 from hearthledger.llm.sieve import attach, narrow
 from hearthledger.llm.staging import stage
 from hearthledger.operators.joins import lookup
-from hearthledger.operators.rows import aggregate, compute_once
+from hearthledger.operators.rows import aggregate, compute_once, derive
 
-_LINES = r"split(text, '\n')"
 _BLANKS = r"' \t\u000B\u000C\r'"
 
 
@@ -26,15 +25,15 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, shingle: int
     A text that loses every line becomes empty.
     """
     repeated = aggregate(
-        find_repeated_lines(docs, threshold, shingle), ["doc_id"], gone="collect_list(line_no)"
+        find_repeated_lines(docs, threshold, shingle), ["doc_id"], gone="collect_set(line_no)"
     )
     packed = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("doc"))
     marked = attach(packed, stage(repeated, "repeated-lines"), "doc_id")
     marked = marked.withColumn("lines", F.expr(r"IF(gone IS NULL, NULL, split(doc.text, '\n'))"))
     staying = "array_except(sequence(0, array_size(lines) - 1), gone)"
     text = F.expr(rf"coalesce(array_join(transform({staying}, i -> lines[i]), '\n'), doc.text)")
-    cleaned = compute_once(marked, "lines").select(F.col("doc").withField("text", text).alias("doc"))
-    return cleaned.select("doc.*")
+    cleaned = F.col("doc").withField("text", text).alias("doc")
+    return compute_once(marked, "lines").select(cleaned).select("doc.*")
 
 
 def find_repeated_lines(docs: DataFrame, threshold: float = 0.8, shingle: int = 5) -> DataFrame:
@@ -50,44 +49,72 @@ def find_repeated_lines(docs: DataFrame, threshold: float = 0.8, shingle: int =
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text").dropna()
-    lines = texts.selectExpr("doc_id", f"posexplode({_LINES}) AS (line_no, line)")
+    lines = texts.selectExpr("doc_id", r"posexplode(split(text, '\n')) AS (line_no, line)")
     lines = lines.selectExpr("*", "xxhash64(line) AS digest")
 
-    prefix = f"slice(sort_array(tokens), 1, {prefix_length('size(tokens)', threshold)}) AS prefix"
-    prefixes = _tokenize(lines, shingle).selectExpr(
-        *KEY, "digest", "xxhash64(1, line) AS second_digest", prefix
-    )
-    prefixes = stage(prefixes, "line-prefixes")
-    copies = stage(_verbatim_copies(prefixes), "verbatim-lines")
+    prefixes = stage(_rough_prefixes(_with_words(lines), threshold, shingle), "line-prefixes")
+    copies = stage(_verbatim_copies(prefixes.where("second_digest IS NOT NULL")), "verbatim-lines")
+    suspects = _sharing_a_token(prefixes.where("token IS NOT NULL"))
+    suspects = stage(suspects.join(copies, KEY, "left_anti"), "suspect-lines")
+
+    sets = _with_words(narrow(lines, suspects, "digest").join(suspects, [*KEY, "digest"]))
+    tokens = f"transform({_first_words(shingle)}, (word, i) -> {_token(shingle)})"
+    sets = stage(sets.selectExpr(*KEY, f"array_distinct({tokens}) AS tokens"), "line-tokens")
+    return copies.union(later_matches(sets, threshold))
+
+
+def _with_words(lines: DataFrame) -> DataFrame:
+    """The lines that have ``words``, each as a number that is smaller for a longer word."""
+    number = "shiftleft(7L - least(octet_length(word), 15), 60) | (xxhash64(word) >>> 4)"
+    trimmed = compute_once(derive(lines, trimmed=f"btrim(line, {_BLANKS})"), "trimmed")
+    words = rf"transform(split(lower(trimmed), r'\s+'), word -> {number})"
+    return compute_once(derive(trimmed.where("trimmed <> ''"), words=words), "words")
+
+
+def _first_words(shingle: int) -> str:
+    return f"slice(words, 1, greatest(size(words) - {shingle} + 1, 1))"
 
-    suspects = stage(_sharing_a_prefix_token(prefixes).join(copies, KEY, "left_anti"), "suspects")
-    sets = _tokenize(narrow(lines, suspects, "digest").join(suspects, [*KEY, "digest"]), shingle)
-    similar = later_matches(stage(sets.select(*KEY, "tokens"), "line-tokens"), threshold)
-    return copies.union(similar)
 
+def _token(shingle: int) -> str:
+    """SQL for the hash of the shingle that begins with ``word`` at place ``i`` of ``words``."""
+    rest = "".join(f", get(words, i + {offset})" for offset in range(1, shingle))
+    return f"xxhash64(word{rest})"
 
-def _tokenize(lines: DataFrame, shingle: int) -> DataFrame:
-    """The lines that have words, with their distinct ``tokens``."""
-    trimmed = f"btrim(line, {_BLANKS})"
-    words = rf"transform(split(lower({trimmed}), r'\s+'), word -> xxhash64(word))"
-    worded = lines.where(r"line RLIKE r'\S'").withColumn("words", F.expr(words))
-    tokens = f"""array_distinct(transform(
-        sequence(1, greatest(size(words) - {shingle} + 1, 1)),
-        i -> xxhash64(slice(words, i, {shingle}))
-    ))"""
-    return compute_once(compute_once(worded, "words").withColumn("tokens", F.expr(tokens)), "tokens")
+
+def _rough_prefixes(lines: DataFrame, threshold: float, shingle: int) -> DataFrame:
+    """At least the prefix of each line if tokens are ordered by their first word, long words first.
+
+    Different first words make different tokens, so the words alone show where the prefix may end,
+    and the other four fifths of the tokens are never computed. One row of each line, with or
+    without a ``token``, has the ``second_digest``.
+    """
+    ranked = f"sort_array(array_distinct({_first_words(shingle)}))"
+    length = prefix_length(f"greatest(size(words) - {shingle} + 1, 1)", threshold)
+    lines = derive(
+        lines, last=f"array_max(slice({ranked}, 1, {length}))", second_digest="xxhash64(1, line)"
+    )
+    in_prefix = f"word <= last AND (i = 0 OR i + {shingle} <= size(words))"
+    return (
+        lines.selectExpr("*", "posexplode(words) AS (i, word)")
+        .where(f"i = 0 OR {in_prefix}")
+        .selectExpr(
+            *KEY,
+            "digest",
+            "IF(i = 0, second_digest, NULL) AS second_digest",
+            f"IF({in_prefix}, {_token(shingle)}, NULL) AS token",
+        )
+    )
 
 
 def _verbatim_copies(lines: DataFrame) -> DataFrame:
     content = ["digest", "second_digest"]
     firsts = aggregate(lines, content, first="min(struct(doc_id, line_no))", uses="count(*)")
     repeated = lookup(lines.select(*KEY, *content), firsts.where("uses > 1"), content)
-    return repeated.where("first < struct(doc_id, line_no)").select(*KEY).distinct()
+    return repeated.where("first < struct(doc_id, line_no)").select(*KEY)
 
 
-def _sharing_a_prefix_token(lines: DataFrame) -> DataFrame:
-    members = lines.selectExpr(*KEY, "digest", "explode(prefix) AS token")
-    shared = aggregate(members, ["token"], is_shared="min(digest) < max(digest)").where("is_shared")
-    shared = stage(shared.select("token"), "shared-tokens")
-    sharing = lookup(narrow(members, shared, "token"), shared, ["token"])
+def _sharing_a_token(prefixes: DataFrame) -> DataFrame:
+    shared = aggregate(prefixes, ["token"], is_shared="min(digest) < max(digest)")
+    shared = stage(shared.where("is_shared").select("token"), "shared-tokens")
+    sharing = lookup(narrow(prefixes, shared, "token"), shared, ["token"])
     return sharing.select(*KEY, "digest").distinct()
