@@ -49,6 +49,8 @@ def find_contamination(
     Every row is judged by itself, so ids may be null or repeated. Texts and items without words
     match nothing. Items with the same id count as one, and a null id counts as the empty string.
     """
+    if not (1 <= shingle <= window and 0 < containment <= 1):
+        raise ValueError("a shingle must fit a window, and containment be above 0 and at most 1")
     items = stage(_item_windows(benchmark, window), "item-windows")
     windows = derive(items.select("words").distinct(), width=f"least({shingle}, size(words))")
     windows = derive(windows, size="size(words) - width + 1")

@@ -6,6 +6,7 @@ Every job returns one row per document or page.
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hearthledger.llm import quality
 from hearthledger.llm.decontamination import find_contamination
@@ -40,8 +41,9 @@ LISTED_URL_RULES = (
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """One of the ``TABLES``."""
-    return spark.read.schema(TABLES[name]).parquet(f"{input_dir}/{name}.parquet")
+    """One of the ``TABLES``, with just its declared columns. A missing column is an error."""
+    columns = (F.col(each.name).cast(each.dataType) for each in StructType.fromDDL(TABLES[name]))
+    return spark.read.parquet(f"{input_dir}/{name}.parquet").select(*columns)
 
 
 def license_report(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -248,6 +248,7 @@ def _uncrowded(
         index, probes = (
             side.where("size IS NOT NULL")
             .select("fingerprint", "value", F.explode(finer[F.col("mask")]).alias("mask"))
+            .distinct()
             .withColumn("key", F.expr("value & mask"))
             for side in sides
         )
