@@ -3,7 +3,8 @@
 See Wang and Manning, "Baselines and Bigrams" (2012). A feature is 0 if a text lacks the n-gram and
 otherwise the log of how much more often toxic texts have it than others. Under a ridge penalty,
 logistic regression then follows naive Bayes where labels are few and corrects it where they are
-many. Features are not divided by the text's length, so padding cannot dilute an insult.
+many. Only n-grams that speak for toxicity are features, and they are not divided by the text's
+length, so harmless padding cannot dilute an insult.
 """
 
 import math
@@ -35,7 +36,7 @@ from hearthledger.llm.staging import stage
 from hearthledger.operators.rows import aggregate, derive
 
 # Most n-grams say nothing, and there are too many to shuffle. They are first counted in so many
-# hashed slots, and then one by one only in the slots that lean towards a class.
+# hashed slots, and then one by one only in the slots that lean towards toxicity.
 _SLOTS, _SLOTS_PER_ROW = 1 << 22, 1 << 14
 
 
@@ -54,34 +55,46 @@ class ToxicityModel:
         return _slot_mask(self.grams)
 
 
+@dataclass(frozen=True)
+class FeatureRule:
+    """Which lower-cased n-grams of the given ``widths`` become features.
+
+    They must be in the share ``min_share`` of toxic texts, be ``min_lift`` times as common there as
+    elsewhere, and have a G statistic of ``min_evidence``; the ``max_features`` with the largest are
+    taken. Evidence alone would not do: with many labels, the slightest leaning is significant, and
+    so is every n-gram of a text that has a few near copies.
+    """
+
+    widths: Sequence[int] = (4, 6, 8)
+    min_share: float = 0.002
+    min_lift: float = 10.0
+    min_evidence: float = 20.0
+    max_features: int = 1 << 18
+
+
 def train_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    widths: Sequence[int] = (4, 5, 6),
-    max_features: int = 1 << 18,
-    min_evidence: float = 20.0,
-    penalty: float = 10.0,
+    docs: DataFrame, labels: DataFrame, rule: FeatureRule = FeatureRule(), penalty: float = 10.0
 ) -> ToxicityModel:
     """Learn from every whole text that ``labels`` (``doc_id``, ``toxic``: 0 or 1) has a label for.
 
-    The features are the lower-cased n-grams of the given ``widths`` whose G statistic against the
-    label is at least ``min_evidence``; of these, the ``max_features`` strongest. ``penalty`` is the
-    weight of the ridge term against the summed log loss.
+    Toxic texts are weighted up to count as much together as the clean ones, and ``penalty`` weighs
+    the ridge term against the summed log loss.
 
-    Null labels and null ids are ignored, an id with both labels is toxic, and repeated documents
-    count repeatedly. With one class only, or no telling n-gram, the model gives every text the
-    smoothed share of toxic labels, which is 0.5 if there are no labels at all.
+    Null labels and null ids are ignored, an id with both labels is toxic, and copies of a text
+    count once per label. With one class only, or no telling n-gram, the model gives every text the
+    smoothed share of toxic examples, which is 0.5 if there are no labels at all.
     """
+    widths = rule.widths
     labels = aggregate(labels.dropna(subset="toxic"), ["doc_id"], label="max(int(boolean(toxic)))")
     examples = narrow(texts_of(docs), labels, "doc_id").join(labels, "doc_id")
-    examples = stage(examples.select("label", "text"), "labelled-texts")
+    examples = stage(examples.select("label", "text").distinct(), "labelled-texts")
     toxic, clean = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
     prior = math.log((toxic + 1) / (clean + 1))
     constant = ToxicityModel(widths, np.empty(0, np.int64), np.empty(0), prior)
     if not toxic or not clean:
         return constant
 
-    strongest = partial(_strongest, toxic, clean, min_evidence, max_features)
+    strongest = partial(_strongest, rule, toxic, clean)
     slots = strongest(_count_by_slot(examples, widths))
     present = partial(_grams_in_slots, widths, _slot_mask(slots["key"].to_numpy()))
     examples = stage(map_texts(examples, present, "label int, grams array<long>"), "labelled-grams")
@@ -98,15 +111,15 @@ def train_toxicity(
 
     grams = features["key"].to_numpy()
     ratios = log_count_ratios(features["toxic"].to_numpy(), features["clean"].to_numpy(), prior)
-    regression = LogisticRegression(
-        regParam=penalty / (toxic + clean), standardization=False, maxIter=60, tol=1e-5
-    )
-    fitted = regression.fit(_scaled_vectors(examples, grams, ratios))
+    weight = F.when(F.col("label") == 1, clean / toxic).otherwise(1.0)
+    fitted = LogisticRegression(
+        weightCol="weight", regParam=penalty / (2 * clean), standardization=False, maxIter=60
+    ).fit(_scaled_vectors(examples, grams, ratios).withColumn("weight", weight))
     return ToxicityModel(widths, grams, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """For each row of ``docs``, its ``doc_id`` and the probability ``score`` that it is toxic.
+    """For each row of ``docs``, its ``doc_id`` and a ``score`` from 0 (clean) to 1 (toxic).
 
     Only the text counts, so ids may be null or repeated. A text with none of the model's n-grams,
     such as an empty one, gets the score of the intercept.
@@ -187,8 +200,8 @@ def _count_by_slot(examples: DataFrame, widths: Sequence[int]) -> DataFrame:
     return per_task.groupBy("first").applyInArrow(add, "key long, toxic long, clean long")
 
 
-def _strongest(toxic: int, clean: int, least: float, limit: int, counts: DataFrame) -> pa.Table:
-    """The ``limit`` rows of ``counts`` with the largest G statistic from ``least`` up, by key."""
+def _strongest(rule: FeatureRule, toxic: int, clean: int, counts: DataFrame) -> pa.Table:
+    """The rows of ``counts`` that ``rule`` selects, in order of key."""
 
     def log_likelihood(ones: object, zeros: object) -> str:
         terms = [f"({n}) * ln(greatest({n}, 1))" for n in (ones, zeros, f"{ones} + {zeros}")]
@@ -197,9 +210,11 @@ def _strongest(toxic: int, clean: int, least: float, limit: int, counts: DataFra
     having = log_likelihood("toxic", "clean")
     lacking = log_likelihood(f"{toxic}L - toxic", f"{clean}L - clean")
     overall = log_likelihood(f"{toxic}L", f"{clean}L")
-    tested = derive(counts, evidence=f"2 * ({having} + {lacking} - {overall})")
-    best = tested.where(F.col("evidence") >= least).orderBy(F.desc("evidence"), "key").limit(limit)
-    return best.toArrow().sort_by("key")
+    least_share = F.greatest(rule.min_lift * F.col("clean") / clean, F.lit(rule.min_share))
+    leaning = counts.where(F.col("toxic") / toxic >= least_share)
+    tested = derive(leaning, evidence=f"2 * ({having} + {lacking} - {overall})")
+    best = tested.where(F.col("evidence") >= rule.min_evidence).orderBy(F.desc("evidence"), "key")
+    return best.limit(rule.max_features).toArrow().sort_by("key")
 
 
 def _features(

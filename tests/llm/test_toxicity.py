@@ -35,6 +35,6 @@ def test_insults_are_found_in_new_forms_and_at_the_end_of_a_long_text(spark):
     ("known", "score"), [([], 0.5), ([(1, 0), (2, 0)], 0.25), ([(1, 0), (2, 1), (3, 1)], 0.6)]
 )
 def test_with_nothing_to_learn_every_text_gets_the_share_of_toxic_labels(spark, known, score):
-    docs = documents(spark, [(1, "some text"), (2, "some text"), (3, None)])
+    docs = documents(spark, [(1, "some text"), (2, "more text"), (3, None)])
     scores = score_toxicity(docs, train_toxicity(docs, labels(spark, known)))
     assert by_id(scores, "score") == pytest.approx(dict.fromkeys([1, 2, 3], score))
