@@ -30,9 +30,9 @@ def as_of_join(
     dropped or multiplied.
 
     The histories are merged into spans of days within which nothing changes, and the spans are cut
-    at the start of every time bucket that holds rows. That makes the lookup a single equi-join on
-    key and bucket, however many histories there are. A key with a large share of the rows spreads
-    over its buckets, which adaptive execution can split further.
+    at the start of every time bucket that holds rows. That makes the lookup a single hash join on
+    key and bucket, however many histories there are, and the rows are never sorted. A key with a
+    large share of the rows spreads over its buckets, which adaptive execution can split further.
 
     Finding the buckets reads ``rows`` a second time. Where that is costly, ``like`` names a cheaper
     table with the same keys and time buckets.
@@ -60,7 +60,7 @@ def as_of_join(
         f"{key} = _key AND {bucket} = (_from >> {_BUCKET_BITS}) "
         f"AND {day_no} >= _from AND {day_no} < _until"
     )
-    return rows.join(spans, in_span, "left").drop("_key", "_from", "_until")
+    return rows.join(spans.hint("shuffle_hash"), in_span, "left").drop("_key", "_from", "_until")
 
 
 def time_bucket(day: str) -> str:

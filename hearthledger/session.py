@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     # Split a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Narrow rows stand for much work, so do not merge partitions while cores would stay idle.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A run is hundreds of short stages with much code in common; let them share it once compiled.
     "spark.sql.artifact.isolation.enabled": "false",
