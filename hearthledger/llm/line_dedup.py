@@ -3,20 +3,24 @@
 A line's tokens are its word shingles, and it goes if its Jaccard similarity to any earlier line of
 the corpus reaches the threshold. Two cheap steps come before the set-similarity join. Verbatim
 copies go at once, leaving the first to stand for them. And a line whose prefix, in any fixed order
-of tokens, has nothing in common with another line's cannot match, which clears most lines.
+of tokens, has too little in common with other lines' cannot match, which clears most lines.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthledger.llm.set_join import KEY, later_matches, prefix_length
-from hearthledger.llm.sieve import attach, narrow
+from hearthledger.llm.set_join import KEY, SIEVE_KEY, later_matches, least_overlap, prefix_length
+from hearthledger.llm.sieve import attach, exclude, narrow
 from hearthledger.llm.staging import stage
 from hearthledger.operators.joins import lookup
 from hearthledger.operators.rows import aggregate, compute_once, derive
 
 _BLANKS = r"' \t\u000B\u000C\r'"
 
+# Similar sets share one token in their prefixes, and so many if these are that much longer. A stock
+# phrase alone then rarely makes a line a suspect.
+_SHARED_IN_PREFIX = 3
+
 
 def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, shingle: int = 5) -> DataFrame:
     """The documents, with all their columns, less the lines that ``find_repeated_lines`` finds.
@@ -44,31 +48,29 @@ def find_repeated_lines(docs: DataFrame, threshold: float = 0.8, shingle: int =
     token is ``shingle`` consecutive words, or all words of a shorter line, as a 64-bit hash.
 
     Lines without words and rows without an id take no part. Rows with the same id are one document:
-    their lines of the same number do not match each other.
+    their lines of the same number do not match each other, and go or stay together.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text").dropna()
     lines = texts.selectExpr("doc_id", r"posexplode(split(text, '\n')) AS (line_no, line)")
-    lines = lines.selectExpr("*", "xxhash64(line) AS digest")
+    lines = compute_once(derive(lines, line=f"btrim(line, {_BLANKS})"), "line").where("line <> ''")
 
-    prefixes = stage(_rough_prefixes(_with_words(lines), threshold, shingle), "line-prefixes")
-    copies = stage(_verbatim_copies(prefixes.where("second_digest IS NOT NULL")), "verbatim-lines")
-    suspects = _sharing_a_token(prefixes.where("token IS NOT NULL"))
-    suspects = stage(suspects.join(copies, KEY, "left_anti"), "suspect-lines")
+    copies = stage(_verbatim_copies(lines), "verbatim-lines")
+    originals = _with_words(exclude(lines, copies, KEY, SIEVE_KEY))
+    prefixes = stage(_rough_prefixes(originals, threshold, shingle), "line-prefixes")
+    suspects = stage(_sharing_enough(prefixes), "suspect-lines")
 
-    sets = _with_words(narrow(lines, suspects, "digest").join(suspects, [*KEY, "digest"]))
+    sets = _with_words(narrow(lines, suspects, SIEVE_KEY).join(suspects.hint("shuffle_hash"), KEY))
     tokens = f"transform({_first_words(shingle)}, (word, i) -> {_token(shingle)})"
     sets = stage(sets.selectExpr(*KEY, f"array_distinct({tokens}) AS tokens"), "line-tokens")
     return copies.union(later_matches(sets, threshold))
 
 
 def _with_words(lines: DataFrame) -> DataFrame:
-    """The lines that have ``words``, each as a number that is smaller for a longer word."""
-    number = "shiftleft(7L - least(octet_length(word), 15), 60) | (xxhash64(word) >>> 4)"
-    trimmed = compute_once(derive(lines, trimmed=f"btrim(line, {_BLANKS})"), "trimmed")
-    words = rf"transform(split(lower(trimmed), r'\s+'), word -> {number})"
-    return compute_once(derive(trimmed.where("trimmed <> ''"), words=words), "words")
+    """Add the hashes of each line's ``words``."""
+    words = r"transform(split(lower(line), r'\s+'), word -> xxhash64(word))"
+    return compute_once(derive(lines, words=words), "words")
 
 
 def _first_words(shingle: int) -> str:
@@ -82,39 +84,38 @@ def _token(shingle: int) -> str:
 
 
 def _rough_prefixes(lines: DataFrame, threshold: float, shingle: int) -> DataFrame:
-    """At least the prefix of each line if tokens are ordered by their first word, long words first.
+    """At least each line's lengthened prefix, of which a similar line's has ``needed`` tokens.
 
-    Different first words make different tokens, so the words alone show where the prefix may end,
-    and the other four fifths of the tokens are never computed. One row of each line, with or
-    without a ``token``, has the ``second_digest``.
+    Tokens are ordered by their first word here. Different first words make different tokens, so the
+    words alone show where the prefix may end, and the other tokens are never computed.
     """
     ranked = f"sort_array(array_distinct({_first_words(shingle)}))"
     length = prefix_length(f"greatest(size(words) - {shingle} + 1, 1)", threshold)
     lines = derive(
-        lines, last=f"array_max(slice({ranked}, 1, {length}))", second_digest="xxhash64(1, line)"
+        compute_once(derive(lines, ranked=ranked), "ranked"),
+        last=f"element_at(ranked, least({length} + {_SHARED_IN_PREFIX - 1}, size(ranked)))",
+        needed=f"least({_SHARED_IN_PREFIX}, {least_overlap('size(ranked)', threshold)})",
     )
-    in_prefix = f"word <= last AND (i = 0 OR i + {shingle} <= size(words))"
     return (
         lines.selectExpr("*", "posexplode(words) AS (i, word)")
-        .where(f"i = 0 OR {in_prefix}")
-        .selectExpr(
-            *KEY,
-            "digest",
-            "IF(i = 0, second_digest, NULL) AS second_digest",
-            f"IF({in_prefix}, {_token(shingle)}, NULL) AS token",
-        )
+        .where(f"word <= last AND (i = 0 OR i + {shingle} <= size(words))")
+        .selectExpr(*KEY, "needed", f"{_token(shingle)} AS token")
     )
 
 
 def _verbatim_copies(lines: DataFrame) -> DataFrame:
+    """Lines are compared by 128 bits, as 64 would collide in a corpus of billions of lines."""
     content = ["digest", "second_digest"]
+    lines = derive(lines, digest="xxhash64(line)", second_digest="xxhash64(1, line)")
+    lines = stage(lines.drop("line"), "line-digests")
     firsts = aggregate(lines, content, first="min(struct(doc_id, line_no))", uses="count(*)")
-    repeated = lookup(lines.select(*KEY, *content), firsts.where("uses > 1"), content)
+    repeated = lookup(lines, firsts.where("uses > 1"), content)
     return repeated.where("first < struct(doc_id, line_no)").select(*KEY)
 
 
-def _sharing_a_token(prefixes: DataFrame) -> DataFrame:
-    shared = aggregate(prefixes, ["token"], is_shared="min(digest) < max(digest)")
-    shared = stage(shared.where("is_shared").select("token"), "shared-tokens")
+def _sharing_enough(prefixes: DataFrame) -> DataFrame:
+    shared = aggregate(prefixes, ["token"], uses="count(*)").where("uses > 1")
+    shared = stage(shared.select("token"), "shared-tokens")
     sharing = lookup(narrow(prefixes, shared, "token"), shared, ["token"])
-    return sharing.select(*KEY, "digest").distinct()
+    counted = aggregate(sharing, KEY, is_enough="count(*) >= min(needed)")
+    return counted.where("is_enough").select(*KEY)

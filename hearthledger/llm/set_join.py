@@ -16,6 +16,8 @@ from hearthledger.operators.joins import lookup
 from hearthledger.operators.rows import aggregate
 
 KEY = ["doc_id", "line_no"]
+# One number for a key, under which the lines of a document lie close together in a sieve.
+SIEVE_KEY = "xxhash64(doc_id) ^ line_no"
 
 # Tokens that at most so many sets have count as equally rare, and their sets are simply paired.
 _FEW_SETS = 4
@@ -23,9 +25,14 @@ _FEW_SETS = 4
 _SLACK = 1e-9
 
 
+def least_overlap(size: str, threshold: float) -> str:
+    """SQL for the fewest tokens that a set of ``size`` shares with a similar one."""
+    return f"int(ceil({threshold}D * {size} - {_SLACK}))"
+
+
 def prefix_length(size: str, threshold: float) -> str:
     """SQL for one token more than a set of ``size`` may have that a similar set lacks."""
-    return f"int({size} - ceil({threshold}D * {size} - {_SLACK}) + 1)"
+    return f"({size} - {least_overlap(size, threshold)} + 1)"
 
 
 def later_matches(sets: DataFrame, threshold: float) -> DataFrame:
@@ -104,10 +111,10 @@ def _may_match(threshold: float) -> str:
 def _verify(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The keys of the candidates that are similar enough to their ``other``."""
     candidates = stage(candidates.select(*KEY, "other").distinct(), "candidate-pairs")
-    others = narrow(sets, candidates.select("other.doc_id"), "doc_id").selectExpr(
+    others = narrow(sets, candidates.select("other.*"), SIEVE_KEY).selectExpr(
         "struct(doc_id, line_no) AS other", "tokens AS other_tokens", "size(tokens) AS other_size"
     )
-    own = narrow(sets, candidates, "doc_id").selectExpr("*", "size(tokens) AS size")
+    own = narrow(sets, candidates, SIEVE_KEY).selectExpr("*", "size(tokens) AS size")
     pairs = lookup(lookup(candidates, others, ["other"]), own, KEY)
     similar = pairs.where(_enough("size(array_intersect(tokens, other_tokens))", threshold))
     return similar.select(*KEY).distinct()

@@ -1,10 +1,13 @@
 """Join wide rows to findings about a few of them, without shuffling the others.
 
-The findings' integer keys are folded into a bitmap of at most ``_SLOTS`` words, and only that is
-broadcast. A row whose bit is clear has no partner. The rest go through an ordinary join, so a full
-bitmap costs time but never changes a result. Both tables are read twice and should be stored ones.
+The findings' keys, given as an integer SQL expression, are folded into a bitmap of at most
+``_SLOTS`` words, and only that is broadcast. A row whose bit is clear has no partner. The rest go
+through an ordinary join, so a full bitmap costs time but never changes a result. Both tables are
+read twice and should be stored ones.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,19 +20,24 @@ def narrow(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 
 def attach(rows: DataFrame, findings: DataFrame, key: str) -> DataFrame:
-    """The left join of ``rows`` to ``findings`` on ``key``."""
+    """The left join of ``rows`` to ``findings`` on ``key``; by hash, so that no text is sorted."""
     flagged = _flag(rows, findings, key)
-    joined = flagged.where("_possible").join(findings, key, "left")
+    joined = flagged.where("_possible").join(findings.hint("shuffle_hash"), key, "left")
     passed = flagged.where("NOT _possible")
     return joined.unionByName(passed, allowMissingColumns=True).drop("_possible")
 
 
+def exclude(rows: DataFrame, unwanted: DataFrame, on: Sequence[str], key: str) -> DataFrame:
+    """The anti join of ``rows`` to ``unwanted``; ``key`` must depend only on the join columns."""
+    flagged = _flag(rows, unwanted, key)
+    cleared = flagged.where("_possible").join(unwanted, list(on), "left_anti")
+    return cleared.unionByName(flagged.where("NOT _possible")).drop("_possible")
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``doc_id`` does not occur in ``unwanted``."""
-    unwanted = unwanted.select("doc_id")
-    flagged = _flag(docs.select("doc_id", F.struct("*").alias("doc")), unwanted, "doc_id")
-    cleared = flagged.where("_possible").join(unwanted, "doc_id", "left_anti")
-    return cleared.unionByName(flagged.where("NOT _possible")).select("doc.*")
+    packed = docs.select("doc_id", F.struct("*").alias("doc"))
+    return exclude(packed, unwanted, ["doc_id"], "doc_id").select("doc.*")
 
 
 def _flag(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
