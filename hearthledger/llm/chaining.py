@@ -138,21 +138,25 @@ def _extend(words: Sequence[int], source: Sequence[int], penalty: float) -> Matc
 
     ``front`` holds, for the current number of edits, how far each diagonal gets into ``words``.
     """
-    best, best_score = Match(0, 0, 0, 0), 0.0
+    best, best_score = (0, 0, 0), 0.0
     front, edits, cost = {0: 0}, 0, 0.0
     while front and cost < float("inf"):
-        following: dict[int, int] = {}
+        advanced = []
         for shift, reach in front.items():
             limit = min(len(words), len(source) - shift)
-            if reach > limit:
-                continue
             while reach < limit and words[reach] == source[reach + shift]:
                 reach += 1
-            score = reach + shift / 2 - cost
-            if score > best_score:
-                best, best_score = Match(0, reach, 0, reach + shift, edits), score
-            if score > best_score - (_PATIENCE - 1) * penalty:
-                for turn, step in ((-1, 1), (0, 1), (1, 0)):
-                    following[shift + turn] = max(following.get(shift + turn, 0), reach + step)
-        front, edits, cost = following, edits + 1, cost + penalty
-    return best
+            if reach <= limit:
+                advanced.append((score := reach + shift / 2 - cost, shift, reach))
+                if score > best_score:
+                    best, best_score = (reach, shift, edits), score
+
+        front, edits, cost = {}, edits + 1, cost + penalty
+        hopeless = best_score - (_PATIENCE - 1) * penalty
+        for score, shift, reach in advanced:
+            if score > hopeless:
+                for turned, start in (shift - 1, reach + 1), (shift, reach + 1), (shift + 1, reach):
+                    if start >= front.get(turned, 0):
+                        front[turned] = start
+    reach, shift, edits = best
+    return Match(0, reach, 0, reach + shift, edits)

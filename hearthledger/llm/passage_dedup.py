@@ -8,6 +8,8 @@ The matches between a document and each such source are chained, and the chains
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,7 @@ from hearthledger.llm.hashing import window_hashes, window_minima
 from hearthledger.llm.shared_seeds import Seeds, concatenate, with_shared_seeds
 from hearthledger.llm.sieve import attach, narrow
 from hearthledger.llm.staging import stage
-from hearthledger.llm.words import NON_BLANK, split_words
+from hearthledger.llm.words import NON_BLANK, Words, split_words
 from hearthledger.operators.joins import lookup
 from hearthledger.operators.rows import aggregate
 from hearthledger.operators.sizing import spread
@@ -70,8 +72,8 @@ def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFra
 
     The columns are ``doc_id``, the word positions ``start`` and ``end`` (from 0, the end excluded),
     ``source_id``, ``source_start``, ``source_end`` and ``identity``. Passages from different
-    sources may overlap. A verbatim passage is missed only if its seeds, the long ones too, all
-    first occur in still earlier documents that hold no passage around them.
+    sources may overlap. A verbatim passage is missed only if all its seeds, the long ones too,
+    first occur in still earlier text that does not hold the passage.
 
     Repeats within a document do not count, and rows without an id take no part. Rows with the same
     id are one document, which is aligned by the longest of their texts.
@@ -131,11 +133,8 @@ def _winnow(rule: PassageRule, shard: pa.RecordBatch) -> Seeds:
     parts, rows_before = [], 0
     for batch in small_batches([shard]):
         words = split_words(batch["text"], NON_BLANK, lower=True)
-        values, owners = words.hashes(), words.owners()
-        for k, window in rule.seedings:
-            kmers = window_hashes(values, k)
-            picks = window_minima(kmers, window)[words.windows(k + window - 1)]
-            picks = picks[run_heads(picks)]
+        owners = words.owners()
+        for k, kmers, picks in _picks(rule, words):
             rows = owners[picks]
             starts, lengths = picks - words.offsets[rows], np.full(len(picks), k)
             parts.append(Seeds(kmers[picks].view(np.int64), rows_before + rows, starts, lengths))
@@ -143,6 +142,23 @@ def _winnow(rule: PassageRule, shard: pa.RecordBatch) -> Seeds:
     return concatenate(parts)
 
 
+def _picks(rule: PassageRule, words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each kind of seed: k, the hashes of all k-mers, and the places of those picked."""
+    values = words.hashes()
+    for k, window in rule.seedings:
+        kmers = window_hashes(values, k)
+        picks = window_minima(kmers, window)[words.windows(k + window - 1)]
+        yield k, kmers, picks[run_heads(picks)]
+
+    # In text that repeats itself, a k-mer does not tell where in the source a passage stands. So a
+    # stretch of the least length that has its smallest k-mer twice is a seed as a whole.
+    kmers, window = window_hashes(values, rule.seed_words), rule.min_words - rule.seed_words + 1
+    lasts = len(kmers) - 1 - window_minima(kmers[::-1], window)[::-1]
+    starts = words.windows(rule.min_words)
+    repetitive = starts[window_minima(kmers, window)[starts] < lasts[starts]]
+    yield rule.min_words, window_hashes(values, rule.min_words), repetitive
+
+
 def _seed_rows(shard: pa.RecordBatch, shared: Seeds, bulks: np.ndarray) -> Columns:
     return {
         "seed": shared.keys,
@@ -200,29 +216,35 @@ def _align(
     rule: PassageRule, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        rows = []
-        for document in batch.to_pylist():
-            words = memoryview(document["text"]).cast("I")
-            for chain in document["chains"]:
-                source = memoryview(chain["source"]).cast("I")
-                anchors = _matches(chain["anchors"])
-                stretches = align_chain(anchors, words, source, rule.min_identity)
-                rows += [
-                    {
-                        "doc_id": document["doc_id"],
-                        "start": stretch.start,
-                        "end": stretch.end,
-                        "source_id": chain["source_id"],
-                        "source_start": chain["low"] + stretch.source_start,
-                        "source_end": chain["low"] + stretch.source_end,
-                        "identity": stretch.identity,
-                    }
-                    for stretch in stretches
-                    if stretch.end - stretch.start >= rule.min_words
-                ]
+        rows = [
+            dict(zip(schema.names, (document["doc_id"], *passage)))
+            for document in batch.to_pylist()
+            for passage in _passages(rule, document["text"], document["chains"])
+        ]
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
+def _passages(rule: PassageRule, text: bytes, chains: list[dict]) -> Iterator[tuple]:
+    """One document's passages. Each source's longest chain is aligned first.
+
+    Repetitive text has many more chains inside what that one covers, and they would add nothing.
+    """
+    words = memoryview(text).cast("I")
+    chains.sort(key=lambda c: (c["source_id"], -len(c["anchors"]), c["anchors"], c["low"]))
+    for source_id, of_source in groupby(chains, itemgetter("source_id")):
+        covered = bytearray(len(words))
+        for chain in of_source:
+            anchors, low = _matches(chain["anchors"]), chain["low"]
+            if 0 not in covered[anchors[0].start : anchors[-1].end]:
+                continue
+            source = memoryview(chain["source"]).cast("I")
+            for found in align_chain(anchors, words, source, rule.min_identity):
+                if (length := found.end - found.start) >= rule.min_words:
+                    covered[found.start : found.end] = b"\1" * length
+                    origin = source_id, low + found.source_start, low + found.source_end
+                    yield found.start, found.end, *origin, found.identity
+
+
 def _cut(batch: pa.RecordBatch) -> Columns:
     words = split_words(batch["text"], NON_BLANK)
     rows, starts, ends = spans_by_text(batch["passages"])

@@ -27,6 +27,7 @@ def test_planted_passages_are_cut_from_all_but_their_first_document(spark):
 
 def test_every_verbatim_repeat_is_covered_and_every_passage_is_real(spark):
     texts = dict(enumerate(mixed_texts(seed=11), -5))
+    texts |= {500: "de " * 30 + "x " * 300 + "de " * 55, 501: "de " * 400}
     found = by_id(remove_repeated_passages(documents(spark, texts.items())), "passages")
     words, seen = {doc_id: blank_split(lower(text)) for doc_id, text in texts.items()}, set()
     for doc_id, passages in sorted(found.items()):
