@@ -2,24 +2,23 @@
 
 A line's tokens are its word shingles, and it goes if its Jaccard similarity to any earlier line of
 the corpus reaches the threshold. Two cheap steps come before the set-similarity join. Verbatim
-copies go at once, leaving the first to stand for them. And a line whose prefix, in any fixed order
-of tokens, has too little in common with other lines' cannot match, which clears most lines.
+copies go at once, leaving the first to stand for them. And ``set_screen`` clears most of the others,
+which have too little in common with any line to match it.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthledger.llm.set_join import KEY, SIEVE_KEY, later_matches, least_overlap, prefix_length
+from hearthledger.llm.set_join import KEY, SIEVE_KEY, later_matches
+from hearthledger.llm.set_screen import hash_prefix, hot_tokens, suspects
 from hearthledger.llm.sieve import attach, exclude, narrow
 from hearthledger.llm.staging import stage
 from hearthledger.operators.joins import lookup
 from hearthledger.operators.rows import aggregate, compute_once, derive
 
 _BLANKS = r"' \t\u000B\u000C\r'"
-
-# Similar sets share one token in their prefixes, and so many if these are that much longer. A stock
-# phrase alone then rarely makes a line a suspect.
-_SHARED_IN_PREFIX = 3
+_ODD_GAPS = ("'  '", r"'\t'", r"'\u000B'", r"'\u000C'", r"'\r'")
+_DIGESTS = ["digest", "second_digest"]
 
 
 def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, shingle: int = 5) -> DataFrame:
@@ -50,72 +49,65 @@ def find_repeated_lines(docs: DataFrame, threshold: float = 0.8, shingle: int =
     Lines without words and rows without an id take no part. Rows with the same id are one document:
     their lines of the same number do not match each other, and go or stay together.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must be above 0 and at most 1")
+    if not 0 < threshold <= 1 or shingle < 1:
+        raise ValueError("the threshold must be above 0 and at most 1, and a shingle needs a word")
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text").dropna()
-    lines = texts.selectExpr("doc_id", r"posexplode(split(text, '\n')) AS (line_no, line)")
-    lines = compute_once(derive(lines, line=f"btrim(line, {_BLANKS})"), "line").where("line <> ''")
 
-    copies = stage(_verbatim_copies(lines), "verbatim-lines")
-    originals = _with_words(exclude(lines, copies, KEY, SIEVE_KEY))
-    prefixes = stage(_rough_prefixes(originals, threshold, shingle), "line-prefixes")
-    suspects = stage(_sharing_enough(prefixes), "suspect-lines")
+    # Lines are compared by 128 bits, as 64 would collide in a corpus of billions of lines.
+    lines = derive(_lines(texts), digest="xxhash64(line)", second_digest="xxhash64(1, line)")
+    outlines = derive(
+        _as_sets(lines, shingle), size="size(tokens)", prefix=hash_prefix("tokens", threshold)
+    )
+    outlines = stage(outlines.drop("tokens"), "line-outlines")
+    copies = stage(_verbatim_copies(outlines), "verbatim-lines")
+    originals = exclude(outlines.drop(*_DIGESTS), copies, KEY, SIEVE_KEY)
+    wanted = stage(suspects(originals, hot_tokens(outlines), threshold), "suspect-lines")
 
-    sets = _with_words(narrow(lines, suspects, SIEVE_KEY).join(suspects.hint("shuffle_hash"), KEY))
-    tokens = f"transform({_first_words(shingle)}, (word, i) -> {_token(shingle)})"
-    sets = stage(sets.selectExpr(*KEY, f"array_distinct({tokens}) AS tokens"), "line-tokens")
+    lines = narrow(_lines(narrow(texts, wanted, "doc_id")), wanted, SIEVE_KEY)
+    sets = stage(_as_sets(lines.join(wanted.hint("shuffle_hash"), KEY), shingle), "line-tokens")
     return copies.union(later_matches(sets, threshold))
 
 
-def _with_words(lines: DataFrame) -> DataFrame:
-    """Add the hashes of each line's ``words``."""
-    words = r"transform(split(lower(line), r'\s+'), word -> xxhash64(word))"
-    return compute_once(derive(lines, words=words), "words")
-
-
-def _first_words(shingle: int) -> str:
-    return f"slice(words, 1, greatest(size(words) - {shingle} + 1, 1))"
-
-
-def _token(shingle: int) -> str:
-    """SQL for the hash of the shingle that begins with ``word`` at place ``i`` of ``words``."""
-    rest = "".join(f", get(words, i + {offset})" for offset in range(1, shingle))
-    return f"xxhash64(word{rest})"
+def _lines(texts: DataFrame) -> DataFrame:
+    """Each ``line`` that has a word, without the blanks at its ends."""
+    lines = texts.selectExpr("doc_id", r"posexplode(split(text, '\n')) AS (line_no, line)")
+    return compute_once(derive(lines, line=f"btrim(line, {_BLANKS})"), "line").where("line <> ''")
 
 
-def _rough_prefixes(lines: DataFrame, threshold: float, shingle: int) -> DataFrame:
-    """At least each line's lengthened prefix, of which a similar line's has ``needed`` tokens.
+def _as_sets(lines: DataFrame, shingle: int) -> DataFrame:
+    """Replace each ``line`` with its distinct ``tokens``.
 
-    Tokens are ordered by their first word here. Different first words make different tokens, so the
-    words alone show where the prefix may end, and the other tokens are never computed.
+    Splitting at a space is three times as fast as at a pattern, so only the lines with other gaps
+    meet one.
     """
-    ranked = f"sort_array(array_distinct({_first_words(shingle)}))"
-    length = prefix_length(f"greatest(size(words) - {shingle} + 1, 1)", threshold)
-    lines = derive(
-        compute_once(derive(lines, ranked=ranked), "ranked"),
-        last=f"element_at(ranked, least({length} + {_SHARED_IN_PREFIX - 1}, size(ranked)))",
-        needed=f"least({_SHARED_IN_PREFIX}, {least_overlap('size(ranked)', threshold)})",
-    )
-    return (
-        lines.selectExpr("*", "posexplode(words) AS (i, word)")
-        .where(f"word <= last AND (i = 0 OR i + {shingle} <= size(words))")
-        .selectExpr(*KEY, "needed", f"{_token(shingle)} AS token")
-    )
-
+    has_odd_gap = " OR ".join(f"contains(line, {gap})" for gap in _ODD_GAPS)
+    spaced = rf"IF({has_odd_gap}, regexp_replace(line, r'\s+', ' '), line)"
+    shingles = _shingle_hashes(f"split(lower({spaced}), ' ')", shingle)
+    return compute_once(derive(lines, tokens=f"array_distinct({shingles})").drop("line"), "tokens")
 
-def _verbatim_copies(lines: DataFrame) -> DataFrame:
-    """Lines are compared by 128 bits, as 64 would collide in a corpus of billions of lines."""
-    content = ["digest", "second_digest"]
-    lines = derive(lines, digest="xxhash64(line)", second_digest="xxhash64(1, line)")
-    lines = stage(lines.drop("line"), "line-digests")
-    firsts = aggregate(lines, content, first="min(struct(doc_id, line_no))", uses="count(*)")
-    repeated = lookup(lines, firsts.where("uses > 1"), content)
-    return repeated.where("first < struct(doc_id, line_no)").select(*KEY)
 
+def _shingle_hashes(words: str, shingle: int) -> str:
+    """SQL for the hashes of an array's shingles, or for one hash of all of a shorter array.
 
-def _sharing_enough(prefixes: DataFrame) -> DataFrame:
-    shared = aggregate(prefixes, ["token"], uses="count(*)").where("uses > 1")
-    shared = stage(shared.select("token"), "shared-tokens")
-    sharing = lookup(narrow(prefixes, shared, "token"), shared, ["token"])
-    counted = aggregate(sharing, KEY, is_enough="count(*) >= min(needed)")
-    return counted.where("is_enough").select(*KEY)
+    Spark interprets lambdas, and indexing within one is slow. So the array is zipped with a shifted
+    copy of itself, and each such pass doubles the words that an element stands for.
+    """
+    if shingle == 1:
+        return f"transform({words}, word -> xxhash64(word))"
+    runs, width = words, 1
+    while step := min(width, shingle - width):
+        width += step
+        longer = f"zip_with(runs, slice(runs, {step + 1}, size(runs)), (a, b) -> xxhash64(a, b))"
+        if width == shingle:
+            longer = f"slice({longer}, 1, greatest(size(runs) - {shingle - 1}, 1))"
+        # The lambda gives the shorter runs a name, so that they are computed once.
+        runs = f"transform(array({runs}), runs -> {longer})[0]"
+    return runs
+
+
+def _verbatim_copies(outlines: DataFrame) -> DataFrame:
+    """The keys of the lines that have an earlier line's digests."""
+    repeated = aggregate(outlines, ["digest"], uses="count(*)").where("uses > 1")
+    lines = narrow(outlines, stage(repeated.select("digest"), "repeated-digests"), "digest")
+    firsts = aggregate(lines, _DIGESTS, first="min(struct(doc_id, line_no))")
+    return lookup(lines, firsts, _DIGESTS).where("first < struct(doc_id, line_no)").select(*KEY)

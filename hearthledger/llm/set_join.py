@@ -13,21 +13,23 @@ from pyspark.sql import DataFrame
 from hearthledger.llm.sieve import narrow
 from hearthledger.llm.staging import stage
 from hearthledger.operators.joins import lookup
-from hearthledger.operators.rows import aggregate
+from hearthledger.operators.rows import aggregate, compute_once, derive
 
 KEY = ["doc_id", "line_no"]
 # One number for a key, under which the lines of a document lie close together in a sieve.
 SIEVE_KEY = "xxhash64(doc_id) ^ line_no"
+# One number for a set, which also tells apart the sets of a repeated key.
+_CONTENT = "xxhash64(doc_id, line_no, tokens)"
 
 # Tokens that at most so many sets have count as equally rare, and their sets are simply paired.
 _FEW_SETS = 4
 # Keeps a product that is a whole number from being rounded up past itself.
-_SLACK = 1e-9
+SLACK = 1e-9
 
 
 def least_overlap(size: str, threshold: float) -> str:
     """SQL for the fewest tokens that a set of ``size`` shares with a similar one."""
-    return f"int(ceil({threshold}D * {size} - {_SLACK}))"
+    return f"int(ceil({threshold}D * {size} - {SLACK}))"
 
 
 def prefix_length(size: str, threshold: float) -> str:
@@ -44,7 +46,13 @@ def later_matches(sets: DataFrame, threshold: float) -> DataFrame:
     So under a common token a set first tries only its likeliest partner. The few that this leaves
     unsettled then try all the others, and no match is lost.
     """
-    postings = stage(_prefix_postings(sets, threshold), "prefix-postings")
+    counts, own = _count_tokens(sets)
+    # Tokens that no other set has come first, and a prefix of nothing else meets no other prefix.
+    sets = derive(sets, content=_CONTENT).join(own.hint("shuffle_hash"), "content", "left")
+    sets = sets.where(f"zeroifnull(n_own) < {prefix_length('size(tokens)', threshold)}")
+    sets = stage(sets.drop("content", "n_own"), "sharing-sets")
+
+    postings = stage(_prefix_postings(sets, counts, threshold), "prefix-postings")
     rare, common = postings.where("is_rare"), postings.where("NOT is_rare")
     few = rare.join(_as_other(rare), "token").where(_may_match(threshold))
 
@@ -68,22 +76,36 @@ def later_matches(sets: DataFrame, threshold: float) -> DataFrame:
     return settled.union(_verify(others.where(_may_match(threshold)), sets, threshold))
 
 
-def _prefix_postings(sets: DataFrame, threshold: float) -> DataFrame:
+def _count_tokens(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``uses`` of each common ``token``, and each set's ``n_own`` tokens that no other has."""
+    members = compute_once(derive(sets, content=_CONTENT), "content")
+    members = members.selectExpr("content", "explode(tokens) AS token")
+    counts = aggregate(members, ["token"], uses="count(*)", content="min(content)")
+    # Both tallies are made together, so that the tokens are shuffled once.
+    subject = ["IF(uses = 1, content, NULL) AS content", "IF(uses = 1, NULL, token) AS token"]
+    tallies = aggregate(counts.where(f"uses = 1 OR uses > {_FEW_SETS}"), subject, total="sum(uses)")
+    tallies = stage(tallies, "token-counts")
+    return (
+        tallies.where("token IS NOT NULL").selectExpr("token", "total AS uses"),
+        tallies.where("token IS NULL").selectExpr("content", "total AS n_own"),
+    )
+
+
+def _prefix_postings(sets: DataFrame, counts: DataFrame, threshold: float) -> DataFrame:
     """Each ``token`` of a set's prefix, with its ``place`` from 0 and the set's ``size``."""
     members = sets.selectExpr(*KEY, "explode(tokens) AS token")
-    counts = aggregate(members, ["token"], uses="count(*)").where(f"uses > {_FEW_SETS}")
-    counts = stage(counts, "common-tokens")
     common = aggregate(
         lookup(narrow(members, counts, "token"), counts, ["token"]),
         KEY,
         common="sort_array(collect_list(struct(uses, token))).token",
     )
-    rare = "sort_array(array_except(tokens, common))"
+    # Sets with the same key get one list, of which each takes its own part.
+    rare, held = "sort_array(array_except(tokens, common))", "array_intersect(common, tokens)"
     ordered = sets.join(common, KEY, "left").selectExpr(
         *KEY,
         "size(tokens) AS size",
-        "size(tokens) - coalesce(array_size(common), 0) AS n_rare",
-        f"IF(common IS NULL, sort_array(tokens), {rare} || common) AS tokens",
+        f"size(tokens) - coalesce(array_size({held}), 0) AS n_rare",
+        f"IF(common IS NULL, sort_array(tokens), {rare} || {held}) AS tokens",
     )
     prefix = f"posexplode(slice(tokens, 1, {prefix_length('size', threshold)})) AS (place, token)"
     return ordered.selectExpr("*", prefix).selectExpr(
@@ -98,12 +120,12 @@ def _as_other(postings: DataFrame) -> DataFrame:
 
 
 def _enough(overlap: str, threshold: float) -> str:
-    return f"{overlap} * {1 + threshold}D >= {threshold}D * (size + other_size) - {_SLACK}"
+    return f"{overlap} * {1 + threshold}D >= {threshold}D * (size + other_size) - {SLACK}"
 
 
 def _may_match(threshold: float) -> str:
     """The other set is earlier and passes the length and the positional filter."""
-    lengths = f"least(size, other_size) >= {threshold}D * greatest(size, other_size) - {_SLACK}"
+    lengths = f"least(size, other_size) >= {threshold}D * greatest(size, other_size) - {SLACK}"
     positions = _enough("least(size - place, other_size - other_place)", threshold)
     return f"other < struct(doc_id, line_no) AND {lengths} AND {positions}"
 

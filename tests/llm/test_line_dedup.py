@@ -2,7 +2,7 @@
 
 import pytest
 
-from hearthledger.llm.line_dedup import remove_repeated_lines
+from hearthledger.llm.line_dedup import find_repeated_lines, remove_repeated_lines
 from tests.llm.brute_force import without_repeated_lines
 from tests.llm.corpus import Writer, by_id, documents, mixed_texts
 
@@ -21,3 +21,34 @@ def test_lines_full_of_ties_equal_a_comparison_of_all_lines(spark, threshold, sh
     texts = {n: "\n".join(lines[n::150]) for n in range(150)}
     cleaned = remove_repeated_lines(documents(spark, texts.items()), float(threshold), shingle)
     assert by_id(cleaned, "text") == without_repeated_lines(texts, threshold, shingle)
+
+
+@pytest.mark.parametrize("shingle", [3, 5])
+def test_cut_and_edited_lines_at_the_threshold_equal_a_comparison_of_all_lines(spark, shingle):
+    writer, lines = Writer(15), []
+    for length in range(1, 130):
+        words, change = writer.words(length), max(length - shingle + 1, 0) // 5 + length % 2
+        edited = words[: length - change // 2] + writer.words(change // 2 + length % 3)
+        lines += [words, words[change:] if length % 4 < 2 else edited]
+    writer.random.shuffle(lines)
+    texts = dict(enumerate(map(" ".join, lines)))
+    cleaned = remove_repeated_lines(documents(spark, texts.items()), shingle=shingle)
+    assert by_id(cleaned, "text") == without_repeated_lines(texts, "0.8", shingle)
+
+
+def test_lines_that_share_only_hot_tokens_equal_a_comparison_of_all_lines(spark):
+    writer = Writer(16)
+    passage = writer.words(24)
+    texts = {n: " ".join(passage + writer.words(1 + n % 7)) for n in range(600)}
+    cleaned = remove_repeated_lines(documents(spark, texts.items()))
+    assert by_id(cleaned, "text") == without_repeated_lines(texts, "0.8", 5)
+
+
+def test_another_text_under_the_same_id_does_not_hide_a_match(spark):
+    writer = Writer(17)
+    line, other = writer.words(40), writer.words(200)
+    rows = [(1, line), (2, [*line, "more"]), (2, other + writer.words(200))]
+    rows += [(n, other + writer.words(200)) for n in range(3, 8)]
+    rows += [(n, line + writer.words(40)) for n in range(8, 20)]
+    docs = documents(spark, [(doc_id, " ".join(words)) for doc_id, words in rows])
+    assert [tuple(row) for row in find_repeated_lines(docs).collect()] == [(2, 0)]
