@@ -1,0 +1,125 @@
+"""The two steps of line deduplication that touch every word or prefix token, in NumPy.
+
+Spark interprets the lambdas that make shingles, and shuffles each token as a row. Working on Arrow
+batches avoids both. Each function returns what its namesake in ``line_sets`` or ``set_screen``
+does, though with other hashes.
+"""
+
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from hearthledger.llm.arrays import offsets_of, owners_of, ranges, run_heads
+from hearthledger.llm.batches import (
+    Columns,
+    arrow_schema,
+    as_batch,
+    bundle,
+    flat,
+    list_lengths,
+    map_texts,
+)
+from hearthledger.llm.hashing import scramble, window_hashes
+from hearthledger.llm.set_join import KEY
+from hearthledger.llm.set_screen import hash_prefix_lengths, hot_tokens
+from hearthledger.llm.words import NON_BLANK, split_words
+from hearthledger.operators.rows import derive
+
+# A token shares 64 bits with the number of its line, of which a batch has fewer than 2^18.
+_TOKEN_BITS, _BATCH_BYTES = 46, 1 << 18
+# A task gets the prefixes of sets that have about so many tokens in all.
+_GROUP_TOKENS = 1 << 20
+
+# A ``line`` is its number in the upper 32 bits and its size in the lower.
+_BUNDLES = "group int, token array<long>, doc_id array<long>, line array<long>"
+_POSTINGS = """doc_id long, line_no int, size int, is_hot boolean, uses int, smallest int,
+    largest int"""
+
+
+def as_sets(lines: DataFrame, shingle: int) -> DataFrame:
+    """Replace each ``line`` with its distinct ``tokens``."""
+    return _map_lines(lines, partial(_sets, shingle), "tokens array<long>")
+
+
+def outlines(lines: DataFrame, shingle: int, threshold: float) -> DataFrame:
+    """Replace each ``line`` with the ``size`` and the ``prefix`` of its set."""
+    return _map_lines(lines, partial(_outlines, shingle, threshold), "size int, prefix array<long>")
+
+
+def with_holders(sets: DataFrame, all_sets: DataFrame) -> DataFrame:
+    """The postings of hot and shared tokens. They are shuffled in bundles, and hot ones salted."""
+    hot = hot_tokens(all_sets).toArrow()["token"].combine_chunks()
+    (tokens,) = all_sets.selectExpr("zeroifnull(sum(size))").first()
+    groups = max(tokens // _GROUP_TOKENS, sets.sparkSession.sparkContext.defaultParallelism)
+    bundles = sets.mapInArrow(partial(_deal, hot, groups), _BUNDLES)
+    schema = arrow_schema(_POSTINGS)
+    return bundles.groupBy("group").applyInArrow(lambda group: _meet(schema, group), _POSTINGS)
+
+
+def _map_lines(lines: DataFrame, function: partial, added: str) -> DataFrame:
+    kept = ", ".join(f"{name} {kind}" for name, kind in lines.drop("line").dtypes)
+    texts = derive(lines, text="binary(lower(line))").drop("line")
+    return map_texts(texts, function, f"{kept}, {added}", _BATCH_BYTES)
+
+
+def _sorted_tokens(lines: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each line's distinct tokens in order, end to end, and how many it has."""
+    words = split_words(lines, NON_BLANK)
+    slots = np.maximum(words.counts, shingle)
+    starts, counts = offsets_of(slots)[:-1], slots - shingle + 1
+    padded = np.zeros(slots.sum(), np.uint64)
+    padded[ranges(starts, words.counts)] = words.hashes()
+    tokens = window_hashes(padded, shingle)[ranges(starts, counts)] >> 64 - _TOKEN_BITS
+    owned = np.sort(owners_of(counts).astype(np.uint64) << _TOKEN_BITS | tokens)
+    owned = owned[run_heads(owned)]
+    sizes = np.bincount((owned >> _TOKEN_BITS).view(np.int64))
+    return (owned & (1 << _TOKEN_BITS) - 1).view(np.int64), sizes
+
+
+def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
+
+
+def _sets(shingle: int, batch: pa.RecordBatch) -> Columns:
+    tokens = _lists(*_sorted_tokens(batch["text"], shingle))
+    return dict(zip(batch.schema.names, batch.columns), tokens=tokens)
+
+
+def _outlines(shingle: int, threshold: float, batch: pa.RecordBatch) -> Columns:
+    tokens, sizes = _sorted_tokens(batch["text"], shingle)
+    lengths = hash_prefix_lengths(sizes, threshold)
+    prefix = _lists(tokens[ranges(offsets_of(sizes)[:-1], lengths)], lengths)
+    return dict(zip(batch.schema.names, batch.columns), size=sizes, prefix=prefix)
+
+
+def _deal(hot: pa.Array, groups: int, sets: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bundle postings by token. A hot token becomes a negative number that depends on its set."""
+    for batch in sets:
+        tokens, lengths = flat(batch["prefix"]).copy(), list_lengths(batch["prefix"])
+        ids, numbers, sizes = (batch[name].to_numpy().astype(np.int64) for name in (*KEY, "size"))
+        ids, lines = np.repeat(ids, lengths), np.repeat(numbers << 32 | sizes, lengths)
+        salted = np.flatnonzero(pc.is_in(tokens, hot))
+        salts = scramble((ids[salted] + lines[salted] + tokens[salted]).view(np.uint64))
+        tokens[salted] = ~(salts >> 1).view(np.int64)
+        chosen = (tokens % groups).astype(np.int32)
+        yield pa.record_batch(bundle(chosen, token=tokens, doc_id=ids, line=lines))
+
+
+def _meet(schema: pa.Schema, group: pa.Table) -> pa.Table:
+    tokens = flat(group["token"])
+    numbers = pa.array(tokens).dictionary_encode().indices.to_numpy()
+    uses = np.bincount(numbers)
+    shared = np.flatnonzero((uses[numbers] > 1) | (tokens < 0))
+    numbers = numbers[shared]
+    line_nos, sizes = np.divmod(flat(group["line"])[shared], 1 << 32)
+    smallest, largest = np.full(len(uses), 1 << 32), np.zeros(len(uses), sizes.dtype)
+    np.minimum.at(smallest, numbers, sizes)
+    np.maximum.at(largest, numbers, sizes)
+    postings = {"doc_id": flat(group["doc_id"])[shared], "line_no": line_nos, "size": sizes}
+    postings.update(is_hot=tokens[shared] < 0, uses=uses[numbers])
+    postings.update(smallest=smallest[numbers], largest=largest[numbers])
+    return pa.table(as_batch(postings, schema))

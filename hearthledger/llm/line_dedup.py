@@ -1,35 +1,38 @@
-"""Remove lines that repeat an earlier line, exactly or nearly, with DataFrame functions only.
+"""Remove lines that repeat an earlier line, exactly or nearly.
 
 A line's tokens are its word shingles, and it goes if its Jaccard similarity to any earlier line of
 the corpus reaches the threshold. Two cheap steps come before the set-similarity join. Verbatim
-copies go at once, leaving the first to stand for them. And ``set_screen`` clears most of the others,
-which have too little in common with any line to match it.
+copies go at once, leaving the first to stand for them. And ``set_screen`` clears most of the
+others, which have too little in common with any line to match it.
+
+By default only DataFrame functions are used. With ``native=False``, NumPy makes and screens the
+tokens, which removes the same lines in less time but needs Python on the executors.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthledger.llm import line_arrays, line_sets, set_screen
 from hearthledger.llm.set_join import KEY, SIEVE_KEY, later_matches
-from hearthledger.llm.set_screen import hash_prefix, hot_tokens, suspects
 from hearthledger.llm.sieve import attach, exclude, narrow
 from hearthledger.llm.staging import stage
 from hearthledger.operators.joins import lookup
 from hearthledger.operators.rows import aggregate, compute_once, derive
 
 _BLANKS = r"' \t\u000B\u000C\r'"
-_ODD_GAPS = ("'  '", r"'\t'", r"'\u000B'", r"'\u000C'", r"'\r'")
 _DIGESTS = ["digest", "second_digest"]
 
 
-def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, shingle: int = 5) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, threshold: float = 0.8, shingle: int = 5, native: bool = True
+) -> DataFrame:
     """The documents, with all their columns, less the lines that ``find_repeated_lines`` finds.
 
     Lines without words stay, a null text stays null, and a row without an id is returned as it is.
     A text that loses every line becomes empty.
     """
-    repeated = aggregate(
-        find_repeated_lines(docs, threshold, shingle), ["doc_id"], gone="collect_set(line_no)"
-    )
+    repeated = find_repeated_lines(docs, threshold, shingle, native)
+    repeated = aggregate(repeated, ["doc_id"], gone="collect_set(line_no)")
     packed = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("doc"))
     marked = attach(packed, stage(repeated, "repeated-lines"), "doc_id")
     marked = marked.withColumn("lines", F.expr(r"IF(gone IS NULL, NULL, split(doc.text, '\n'))"))
@@ -39,33 +42,34 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, shingle: int
     return compute_once(marked, "lines").select(cleaned).select("doc.*")
 
 
-def find_repeated_lines(docs: DataFrame, threshold: float = 0.8, shingle: int = 5) -> DataFrame:
+def find_repeated_lines(
+    docs: DataFrame, threshold: float = 0.8, shingle: int = 5, native: bool = True
+) -> DataFrame:
     """The ``doc_id`` and ``line_no`` (from 0) of every line that is like an earlier one.
 
     Lines end at line feeds and are ordered by id and number. An earlier line counts even if it is
     itself repeated, or is in the same document. Words are lower-cased runs of non-blanks, and a
-    token is ``shingle`` consecutive words, or all words of a shorter line, as a 64-bit hash.
+    token is ``shingle`` consecutive words, or all words of a shorter line, as a hash.
 
     Lines without words and rows without an id take no part. Rows with the same id are one document:
     their lines of the same number do not match each other, and go or stay together.
     """
     if not 0 < threshold <= 1 or shingle < 1:
         raise ValueError("the threshold must be above 0 and at most 1, and a shingle needs a word")
+    tokenizer, screen = (line_sets, set_screen) if native else (line_arrays, line_arrays)
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text").dropna()
 
     # Lines are compared by 128 bits, as 64 would collide in a corpus of billions of lines.
     lines = derive(_lines(texts), digest="xxhash64(line)", second_digest="xxhash64(1, line)")
-    outlines = derive(
-        _as_sets(lines, shingle), size="size(tokens)", prefix=hash_prefix("tokens", threshold)
-    )
-    outlines = stage(outlines.drop("tokens"), "line-outlines")
+    outlines = stage(tokenizer.outlines(lines, shingle, threshold), "line-outlines")
     copies = stage(_verbatim_copies(outlines), "verbatim-lines")
     originals = exclude(outlines.drop(*_DIGESTS), copies, KEY, SIEVE_KEY)
-    wanted = stage(suspects(originals, hot_tokens(outlines), threshold), "suspect-lines")
+    postings = screen.with_holders(originals, outlines)
+    wanted = stage(set_screen.suspects(postings, threshold), "suspect-lines")
 
     lines = narrow(_lines(narrow(texts, wanted, "doc_id")), wanted, SIEVE_KEY)
-    sets = stage(_as_sets(lines.join(wanted.hint("shuffle_hash"), KEY), shingle), "line-tokens")
-    return copies.union(later_matches(sets, threshold))
+    sets = tokenizer.as_sets(lines.join(wanted.hint("shuffle_hash"), KEY), shingle)
+    return copies.union(later_matches(stage(sets, "line-tokens"), threshold))
 
 
 def _lines(texts: DataFrame) -> DataFrame:
@@ -74,37 +78,6 @@ def _lines(texts: DataFrame) -> DataFrame:
     return compute_once(derive(lines, line=f"btrim(line, {_BLANKS})"), "line").where("line <> ''")
 
 
-def _as_sets(lines: DataFrame, shingle: int) -> DataFrame:
-    """Replace each ``line`` with its distinct ``tokens``.
-
-    Splitting at a space is three times as fast as at a pattern, so only the lines with other gaps
-    meet one.
-    """
-    has_odd_gap = " OR ".join(f"contains(line, {gap})" for gap in _ODD_GAPS)
-    spaced = rf"IF({has_odd_gap}, regexp_replace(line, r'\s+', ' '), line)"
-    shingles = _shingle_hashes(f"split(lower({spaced}), ' ')", shingle)
-    return compute_once(derive(lines, tokens=f"array_distinct({shingles})").drop("line"), "tokens")
-
-
-def _shingle_hashes(words: str, shingle: int) -> str:
-    """SQL for the hashes of an array's shingles, or for one hash of all of a shorter array.
-
-    Spark interprets lambdas, and indexing within one is slow. So the array is zipped with a shifted
-    copy of itself, and each such pass doubles the words that an element stands for.
-    """
-    if shingle == 1:
-        return f"transform({words}, word -> xxhash64(word))"
-    runs, width = words, 1
-    while step := min(width, shingle - width):
-        width += step
-        longer = f"zip_with(runs, slice(runs, {step + 1}, size(runs)), (a, b) -> xxhash64(a, b))"
-        if width == shingle:
-            longer = f"slice({longer}, 1, greatest(size(runs) - {shingle - 1}, 1))"
-        # The lambda gives the shorter runs a name, so that they are computed once.
-        runs = f"transform(array({runs}), runs -> {longer})[0]"
-    return runs
-
-
 def _verbatim_copies(outlines: DataFrame) -> DataFrame:
     """The keys of the lines that have an earlier line's digests."""
     repeated = aggregate(outlines, ["digest"], uses="count(*)").where("uses > 1")

@@ -3,10 +3,9 @@
 Ordering tokens by rarity means counting and shuffling all of them. The prefix filter holds in any
 order, though, and in the order of their hashes a set knows its prefix by itself. So only prefixes
 are shuffled here, and a set whose prefix shares too little with all others' needs no further look.
-
-Only DataFrame functions are used.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +28,12 @@ def hash_prefix(tokens: str, threshold: float) -> str:
     return f"slice(sort_array({tokens}), 1, {length})"
 
 
+def hash_prefix_lengths(sizes: np.ndarray, threshold: float) -> np.ndarray:
+    """The length of ``hash_prefix`` for sets of the given sizes."""
+    overlaps = np.ceil(threshold * sizes - SLACK).astype(np.int64)
+    return np.minimum(sizes - overlaps + _SHARED_IN_PREFIX, sizes)
+
+
 def hot_tokens(sets: DataFrame) -> DataFrame:
     """Each ``token`` that very many prefixes hold. Every set nominates one of its own."""
     nominee = f"prefix[int(pmod(xxhash64({', '.join(KEY)}), size(prefix)))] AS token"
@@ -37,22 +42,28 @@ def hot_tokens(sets: DataFrame) -> DataFrame:
     return stage(hottest.select("token"), "hot-tokens")
 
 
-def suspects(sets: DataFrame, hot: DataFrame, threshold: float) -> DataFrame:
-    """The keys of all sets that are similar to another, and of some that are not.
+def with_holders(sets: DataFrame, all_sets: DataFrame) -> DataFrame:
+    """A posting per set and prefix token, with the token's ``uses`` and the sizes of its holders.
 
-    ``sets`` has each set's ``size`` and its ``hash_prefix`` as ``prefix``. The ``hot`` tokens are
-    spread over all tasks and taken to be shared, so their choice never costs a match.
+    ``sets`` has each set's ``size`` and its ``hash_prefix`` as ``prefix``, and is part of the
+    stored ``all_sets``. Hot tokens are salted and marked ``is_hot``. They then count as shared, so
+    their choice balances the tasks and never costs a match.
     """
+    hot = hot_tokens(all_sets)
     postings = sets.selectExpr(*KEY, "size", "explode(prefix) AS token")
     postings = postings.join(F.broadcast(derive(hot, is_hot="true")), "token", "left")
     postings = derive(postings, token=f"IF(is_hot, xxhash64(token, {', '.join(KEY)}), token)")
     holders = "OVER (PARTITION BY token)"
-    postings = derive(
+    return derive(
         postings,
         uses=f"count(*) {holders}",
         smallest=f"min(size) {holders}",
         largest=f"max(size) {holders}",
     )
+
+
+def suspects(postings: DataFrame, threshold: float) -> DataFrame:
+    """From ``with_holders``, the keys of all sets that are like another, and of some more."""
     like_sizes = f"smallest >= {least_overlap('largest', threshold)}"
     shared = postings.where(f"is_hot OR uses > 2 OR uses = 2 AND {like_sizes}")
     counted = aggregate(shared, KEY, evidence=f"sum(1 / {_fewest_shared(threshold)})")

@@ -6,25 +6,34 @@ from hearthledger.llm.line_dedup import find_repeated_lines, remove_repeated_lin
 from tests.llm.brute_force import without_repeated_lines
 from tests.llm.corpus import Writer, by_id, documents, mixed_texts
 
+pytestmark = pytest.mark.parametrize("native", [True, False])
 
-def test_prose_equals_a_comparison_of_all_lines(spark):
+
+def cleaned_texts(spark, texts, native, threshold="0.8", shingle=5):
+    docs = documents(spark, texts.items())
+    return by_id(remove_repeated_lines(docs, float(threshold), shingle, native), "text")
+
+
+def test_prose_equals_a_comparison_of_all_lines(spark, native):
     texts = dict(enumerate(mixed_texts(seed=13, long_words=5000), -30))
     texts |= {500: "Tabs\tand  CASE \r\n\n tabs and case\n", 501: "tabs and case"}
-    cleaned = remove_repeated_lines(documents(spark, texts.items()))
-    assert by_id(cleaned, "text") == without_repeated_lines(texts, "0.8", 5)
+    cleaned = cleaned_texts(spark, texts, native)
+    assert cleaned == without_repeated_lines(texts, "0.8", 5)
 
 
 @pytest.mark.parametrize(("threshold", "shingle", "letters"), [("0.8", 1, 26), ("0.6", 2, 5)])
-def test_lines_full_of_ties_equal_a_comparison_of_all_lines(spark, threshold, shingle, letters):
+def test_lines_full_of_ties_equal_a_comparison_of_all_lines(
+    spark, native, threshold, shingle, letters
+):
     random, alphabet = Writer(14).random, "abcdefghijklmnopqrstuvwxyz"[:letters]
     lines = [" ".join(random.choices(alphabet, k=random.randint(1, 40))) for _ in range(450)]
     texts = {n: "\n".join(lines[n::150]) for n in range(150)}
-    cleaned = remove_repeated_lines(documents(spark, texts.items()), float(threshold), shingle)
-    assert by_id(cleaned, "text") == without_repeated_lines(texts, threshold, shingle)
+    cleaned = cleaned_texts(spark, texts, native, threshold, shingle)
+    assert cleaned == without_repeated_lines(texts, threshold, shingle)
 
 
 @pytest.mark.parametrize("shingle", [3, 5])
-def test_cut_and_edited_lines_at_the_threshold_equal_a_comparison_of_all_lines(spark, shingle):
+def test_lines_edited_to_the_threshold_equal_a_comparison_of_all_lines(spark, native, shingle):
     writer, lines = Writer(15), []
     for length in range(1, 130):
         words, change = writer.words(length), max(length - shingle + 1, 0) // 5 + length % 2
@@ -32,23 +41,30 @@ def test_cut_and_edited_lines_at_the_threshold_equal_a_comparison_of_all_lines(s
         lines += [words, words[change:] if length % 4 < 2 else edited]
     writer.random.shuffle(lines)
     texts = dict(enumerate(map(" ".join, lines)))
-    cleaned = remove_repeated_lines(documents(spark, texts.items()), shingle=shingle)
-    assert by_id(cleaned, "text") == without_repeated_lines(texts, "0.8", shingle)
+    cleaned = cleaned_texts(spark, texts, native, shingle=shingle)
+    assert cleaned == without_repeated_lines(texts, "0.8", shingle)
 
 
-def test_lines_that_share_only_hot_tokens_equal_a_comparison_of_all_lines(spark):
+def test_lines_that_share_only_hot_tokens_equal_a_comparison_of_all_lines(spark, native):
     writer = Writer(16)
     passage = writer.words(24)
     texts = {n: " ".join(passage + writer.words(1 + n % 7)) for n in range(600)}
-    cleaned = remove_repeated_lines(documents(spark, texts.items()))
-    assert by_id(cleaned, "text") == without_repeated_lines(texts, "0.8", 5)
+    cleaned = cleaned_texts(spark, texts, native)
+    assert cleaned == without_repeated_lines(texts, "0.8", 5)
 
 
-def test_another_text_under_the_same_id_does_not_hide_a_match(spark):
+def test_another_text_under_the_same_id_does_not_hide_a_match(spark, native):
     writer = Writer(17)
     line, other = writer.words(40), writer.words(200)
     rows = [(1, line), (2, [*line, "more"]), (2, other + writer.words(200))]
     rows += [(n, other + writer.words(200)) for n in range(3, 8)]
     rows += [(n, line + writer.words(40)) for n in range(8, 20)]
     docs = documents(spark, [(doc_id, " ".join(words)) for doc_id, words in rows])
-    assert [tuple(row) for row in find_repeated_lines(docs).collect()] == [(2, 0)]
+    assert [tuple(row) for row in find_repeated_lines(docs, native=native).collect()] == [(2, 0)]
+
+
+@pytest.mark.parametrize("rows", [[], [(None, "a b"), (None, "a b"), (1, None), (2, " \n")]])
+def test_with_no_line_to_compare_all_rows_stay(spark, native, rows):
+    docs = documents(spark, rows)
+    cleaned = remove_repeated_lines(docs, native=native)
+    assert sorted(cleaned.collect(), key=str) == sorted(docs.collect(), key=str)
