@@ -44,6 +44,24 @@ class _PrefixMaximum:
         return best
 
 
+def maximal_matches(
+    seeds: Iterable[tuple[int, int, int]], words: Sequence[int], source: Sequence[int]
+) -> list[Match]:
+    """The whole runs of equal words around ``seeds``: start, start in the source, and length."""
+    runs: list[Match] = []
+    for shift, start, length in sorted((there - here, here, n) for here, there, n in seeds):
+        if runs and runs[-1].source_end - runs[-1].end == shift and start < runs[-1].end:
+            continue
+        end, limit = start, min(len(words), len(source) - shift)
+        while end < limit and words[end] == source[end + shift]:
+            end += 1
+        if end - start >= length:
+            while start > max(0, -shift) and words[start - 1] == source[start - 1 + shift]:
+                start -= 1
+            runs.append(Match(start, end, start + shift, end + shift))
+    return runs
+
+
 def collinear_chains(anchors: Iterable[Match], gap_cost: float) -> list[list[Match]]:
     """Split exact matches into chains that advance in both texts, the best chain first.
 

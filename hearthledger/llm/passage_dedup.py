@@ -1,14 +1,16 @@
 """Find and remove passages that repeat an earlier document, even with words changed.
 
-Word k-mers are sampled by winnowing, so that equal text yields equal seeds. Each shared seed is
-joined to its first occurrence in the corpus, which keeps a passage with n copies at n - 1 matches.
-The matches between a document and each such source are chained, and the chains aligned.
+Every window of the least length is joined to its first occurrence in the corpus, which settles all
+verbatim repeats and keeps a passage with n copies at n - 1 matches. The shared word k-mers that are
+still uncovered then try their first holder with similar words around it, and at last all of those.
+The matches between a document and each such source are chained, and aligned on the whole texts.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import islice, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -19,14 +21,16 @@ from hearthledger.llm.arrays import merge_spans, run_heads
 from hearthledger.llm.batches import (
     Columns,
     arrow_schema,
+    as_batch,
     map_texts,
     small_batches,
     texts_of,
 )
-from hearthledger.llm.chaining import Match, align_chain, collinear_chains
+from hearthledger.llm.chaining import Match, align_chain, collinear_chains, maximal_matches
 from hearthledger.llm.cuts import CUT_COLUMNS, cut_spans, spans_by_text
 from hearthledger.llm.hashing import window_hashes, window_minima
-from hearthledger.llm.shared_seeds import Seeds, concatenate, with_shared_seeds
+from hearthledger.llm.seed_holders import Holders, surroundings
+from hearthledger.llm.shared_seeds import Seeds, concatenate, count_groups, with_shared_seeds
 from hearthledger.llm.sieve import attach, narrow
 from hearthledger.llm.staging import stage
 from hearthledger.llm.words import NON_BLANK, Words, split_words
@@ -34,8 +38,9 @@ from hearthledger.operators.joins import lookup
 from hearthledger.operators.rows import aggregate
 from hearthledger.operators.sizing import spread
 
-_WORD_BYTES = 4
-_CHAINS = "doc_id long, source_id long, low int, high int, anchors array<int>"
+_GROUP_BYTES = 1 << 20
+_ANCHORS = "doc_id long, start int, length int, source_id long, source_start int"
+_HOLDERS = "seed long, doc_id long, start int, asks boolean, follows boolean, around binary"
 _PASSAGE = "start int, end int, source_id long, source_start int, source_end int, identity double"
 
 
@@ -57,14 +62,9 @@ class PassageRule:
     min_anchored: int = 12
 
     @property
-    def seedings(self) -> Sequence[tuple[int, int]]:
-        """The k and the winnowing window of each kind of seed.
-
-        Short seeds survive edits, but a common phrase first occurs in some unrelated document.
-        So every verbatim passage also has a seed of half its length.
-        """
-        half = (self.min_words + 1) // 2
-        return (self.seed_words, self.seed_window), (half, self.min_words - half + 1)
+    def reach(self) -> int:
+        """The length from which a passage can be halved into parts of ``min_words`` words."""
+        return math.ceil(2 * self.min_words / self.min_identity)
 
 
 def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -72,40 +72,31 @@ def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFra
 
     The columns are ``doc_id``, the word positions ``start`` and ``end`` (from 0, the end excluded),
     ``source_id``, ``source_start``, ``source_end`` and ``identity``. Passages from different
-    sources may overlap. A verbatim passage is missed only if all its seeds, the long ones too,
-    first occur in still earlier text that does not hold the passage.
+    sources may overlap. All verbatim repeats are covered, and a seed stays uncovered only after
+    every earlier holder has been tried. Words that are covered are not traced to further sources.
 
     Repeats within a document do not count, and rows without an id take no part. Rows with the same
     id are one document, which is aligned by the longest of their texts.
     """
     texts = texts_of(docs).where("doc_id IS NOT NULL")
-    seeds = with_shared_seeds(
-        texts, partial(_winnow, rule), _seed_rows, "seed long, doc_id long, start int, length int"
-    )
-    anchors = _anchors(stage(seeds, "shared-seeds"))
-    pairs = aggregate(
-        spread(anchors, "doc_id"),
-        ["doc_id", "source_id"],
-        anchors="flatten(collect_list(array(start, source_start, length)))",
-        anchored="sum(length)",
-    ).where(f"anchored >= {rule.min_anchored}")
-    chains = pairs.mapInArrow(partial(_chain, rule, arrow_schema(_CHAINS)), _CHAINS)
-    chains = stage(chains, "chains")
+    windows = _shared(texts, rule.min_words, 1)
+    verbatim = stage(_by_pair(_anchors(stage(windows, "shared-windows"))), "verbatim-pairs")
+    seeds = stage(_shared(texts, rule.seed_words, rule.seed_window), "shared-seeds")
 
-    involved = chains.selectExpr("explode(array(doc_id, source_id)) AS doc_id")
-    coded = map_texts(narrow(texts, involved, "doc_id"), _encode, "doc_id long, text binary")
+    coded = map_texts(narrow(texts, seeds, "doc_id"), _encode, "doc_id long, text binary")
     longest = "max(struct(length(text), text)).text"
     coded = stage(aggregate(coded, ["doc_id"], text=longest), "word-hashes")
-    sources = narrow(coded.selectExpr("doc_id AS source_id", "text"), chains, "source_id")
-    excerpt = f"substring(text, low * {_WORD_BYTES} + 1, (high - low) * {_WORD_BYTES}) AS source"
-    by_document = aggregate(
-        lookup(chains, sources, ["source_id"]).selectExpr(*chains.columns, excerpt),
-        ["doc_id"],
-        chains="collect_list(struct(source_id, low, anchors, source))",
-    )
-    columns = f"doc_id long, {_PASSAGE}"
-    align = partial(_align, rule, arrow_schema(columns))
-    return by_document.join(coded, "doc_id").mapInArrow(align, columns)
+
+    passages, asking = _aligned(rule, verbatim, coded), seeds
+    groups = count_groups(coded, _GROUP_BYTES)
+    for tries in 1, None:
+        asking = stage(_uncovered(asking, passages), "uncovered-seeds")
+        anchors = _holder_anchors(rule, seeds, asking, coded, groups, tries)
+        pairs = stage(_by_pair(anchors), "edited-pairs")
+        passages = passages.unionByName(_aligned(rule, pairs, coded))
+        # A document that has found no first holder has been through all of them.
+        asking = asking.join(pairs.select("doc_id"), "doc_id", "left_semi")
+    return passages.distinct()
 
 
 def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -129,36 +120,25 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     return cut.withColumn("kept", cut["kept"].cast("string"))
 
 
-def _winnow(rule: PassageRule, shard: pa.RecordBatch) -> Seeds:
+def _shared(texts: DataFrame, k: int, window: int) -> DataFrame:
+    """The places of the k-mers that several documents have."""
+    columns = "seed long, doc_id long, start int, length int"
+    return with_shared_seeds(texts, partial(_kmers, k, window), _seed_rows, columns)
+
+
+def _kmers(k: int, window: int, shard: pa.RecordBatch) -> Seeds:
     parts, rows_before = [], 0
     for batch in small_batches([shard]):
         words = split_words(batch["text"], NON_BLANK, lower=True)
-        owners = words.owners()
-        for k, kmers, picks in _picks(rule, words):
-            rows = owners[picks]
-            starts, lengths = picks - words.offsets[rows], np.full(len(picks), k)
-            parts.append(Seeds(kmers[picks].view(np.int64), rows_before + rows, starts, lengths))
+        kmers = window_hashes(words.hashes(), k)
+        picks = np.unique(window_minima(kmers, window)[words.windows(k + window - 1)])
+        rows = words.owners()[picks]
+        starts, lengths = picks - words.offsets[rows], np.full(len(picks), k)
+        parts.append(Seeds(kmers[picks].view(np.int64), rows_before + rows, starts, lengths))
         rows_before += len(batch)
     return concatenate(parts)
 
 
-def _picks(rule: PassageRule, words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each kind of seed: k, the hashes of all k-mers, and the places of those picked."""
-    values = words.hashes()
-    for k, window in rule.seedings:
-        kmers = window_hashes(values, k)
-        picks = window_minima(kmers, window)[words.windows(k + window - 1)]
-        yield k, kmers, picks[run_heads(picks)]
-
-    # In text that repeats itself, a k-mer does not tell where in the source a passage stands. So a
-    # stretch of the least length that has its smallest k-mer twice is a seed as a whole.
-    kmers, window = window_hashes(values, rule.seed_words), rule.min_words - rule.seed_words + 1
-    lasts = len(kmers) - 1 - window_minima(kmers[::-1], window)[::-1]
-    starts = words.windows(rule.min_words)
-    repetitive = starts[window_minima(kmers, window)[starts] < lasts[starts]]
-    yield rule.min_words, window_hashes(values, rule.min_words), repetitive
-
-
 def _seed_rows(shard: pa.RecordBatch, shared: Seeds, bulks: np.ndarray) -> Columns:
     return {
         "seed": shared.keys,
@@ -180,29 +160,105 @@ def _anchors(seeds: DataFrame) -> DataFrame:
     return lookup(seeds, firsts, ["seed"]).where("source_id < doc_id").drop("seed")
 
 
-def _matches(anchors: list[int]) -> list[Match]:
-    """Matches from a flat list of each one's start, start in the source, and length."""
-    triples = zip(anchors[0::3], anchors[1::3], anchors[2::3])
-    return [Match(here, here + length, there, there + length) for here, there, length in triples]
+def _uncovered(seeds: DataFrame, passages: DataFrame) -> DataFrame:
+    """The seeds that do not lie within a passage."""
+    spans = aggregate(passages, ["doc_id"], spans="collect_set(struct(start, end))")
+    within = "exists(spans, span -> span.start <= start AND start + length <= span.end)"
+    marked = seeds.join(spans.hint("shuffle_hash"), "doc_id", "left")
+    return marked.where(f"spans IS NULL OR NOT {within}").drop("spans")
+
+
+def _holder_anchors(
+    rule: PassageRule,
+    seeds: DataFrame,
+    asking: DataFrame,
+    coded: DataFrame,
+    groups: int,
+    tries: int | None,
+) -> DataFrame:
+    """Each ``asking`` seed with its first ``tries`` possible sources, or with all for None."""
+    lasts = aggregate(asking, ["seed"], last_id="max(doc_id)")
+    earlier = lookup(seeds, lasts.hint("shuffle_hash"), ["seed"]).where("doc_id < last_id")
+    earlier = stage(earlier.selectExpr("seed", "doc_id", "start", "false AS asks"), "holders")
+    answerable = lookup(asking, earlier.select("seed").distinct(), ["seed"])
+    places = aggregate(
+        earlier.union(answerable.selectExpr("seed", "doc_id", "start", "true AS asks")),
+        ["doc_id"],
+        places="collect_list(struct(seed, start, asks))",
+    )
+    surround = partial(_surround, rule, arrow_schema(_HOLDERS))
+    holders = places.join(coded, "doc_id").mapInArrow(surround, _HOLDERS)
+    grouped = spread(holders.selectExpr("*", f"pmod(seed, {groups}) AS group"), "group")
+    pair_up = partial(_pair_up, rule, tries, arrow_schema(_ANCHORS))
+    return grouped.groupBy("group").applyInArrow(lambda rows: pair_up(rows), _ANCHORS)
 
 
-def _chain(
+def _surround(
     rule: PassageRule, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The chains that are worth aligning, with the range of source words that this will take."""
-    margin = 2 * rule.min_words
-    for batch in batches:
-        rows = []
-        ids = zip(batch["doc_id"].to_pylist(), batch["source_id"].to_pylist())
-        for (doc_id, source_id), anchors in zip(ids, batch["anchors"]):
-            matches = _matches(anchors.values.to_numpy().tolist())
-            for chain in collinear_chains(matches, rule.gap_cost):
-                if sum(match.end - match.start for match in chain) < rule.min_anchored:
-                    continue
-                low, high = max(chain[0].source_start - margin, 0), chain[-1].source_end + margin
-                flat = [n for m in chain for n in (m.start, m.source_start - low, m.end - m.start)]
-                rows.append(dict(zip(schema.names, (doc_id, source_id, low, high, flat))))
-        yield pa.RecordBatch.from_pylist(rows, schema)
+    """A row for each place. It ``follows`` if the place before it asks for sources too."""
+    for batch in small_batches(batches):
+        columns = {name: [] for name in schema.names}
+        for doc_id, text, places in zip(batch["doc_id"], batch["text"], batch["places"]):
+            words = np.frombuffer(text.as_py(), np.uint32)
+            seeds, starts, asks = map(np.asarray, places.values.flatten())
+            distinct = np.unique(starts, return_index=True)[1]
+            distinct = distinct[starts[distinct] < len(words)]
+            asking, seeds, starts = set(starts[asks].tolist()), seeds[distinct], starts[distinct]
+            columns["seed"] += seeds.tolist()
+            columns["doc_id"] += [doc_id.as_py()] * len(starts)
+            columns["start"] += starts.tolist()
+            columns["asks"] += [start in asking for start in starts.tolist()]
+            columns["follows"] += [start - 1 in asking for start in starts.tolist()]
+            columns["around"] += map(bytes, surroundings(words, starts, rule.reach))
+        yield as_batch(columns, schema)
+
+
+def _pair_up(rule: PassageRule, tries: int | None, schema: pa.Schema, rows: pa.Table) -> pa.Table:
+    rows = rows.sort_by([(name, "ascending") for name in ("seed", "doc_id", "start")])
+    seeds, ids, starts, asks, follows = (
+        rows[name].to_numpy() for name in ("seed", "doc_id", "start", "asks", "follows")
+    )
+    around = np.frombuffer(b"".join(rows["around"].to_pylist()), np.uint16).reshape(len(rows), -1)
+    previous = around[:, rule.reach - 1].copy()
+    own_first = np.maximum.accumulate(np.arange(len(rows)) * run_heads(seeds, ids))
+    found = []
+    for low, high in pairwise([*np.flatnonzero(run_heads(seeds)).tolist(), len(rows)]):
+        holders = None
+        for row in (low + np.flatnonzero(asks[low:high] & (ids[low:high] > ids[low]))).tolist():
+            # A match that extends to the left is found from the seed before this one.
+            among = (previous[low : own_first[row]] != previous[row]) | (not follows[row])
+            if among.any():
+                holders = holders or Holders(around[low:high], rule.min_words, rule.min_identity)
+                sources = islice(holders.resembling(row - low, among), tries)
+                found += [(row, low + source) for source in sources]
+    here, there = np.array(found, np.int64).reshape(-1, 2).T
+    lengths = np.full(len(here), rule.seed_words)
+    columns = ids[here], starts[here], lengths, ids[there], starts[there]
+    return pa.table(as_batch(dict(zip(schema.names, columns)), schema))
+
+
+def _by_pair(anchors: DataFrame) -> DataFrame:
+    """A flat list of each match's start, start in the source, and length, per pair of documents."""
+    return aggregate(
+        spread(anchors, "doc_id"),
+        ["doc_id", "source_id"],
+        anchors="flatten(collect_list(array(start, source_start, length)))",
+    )
+
+
+def _aligned(rule: PassageRule, pairs: DataFrame, coded: DataFrame) -> DataFrame:
+    """The passages along the anchors of ``pairs``."""
+    sources = narrow(coded.selectExpr("doc_id AS source_id", "text AS source"), pairs, "source_id")
+    by_document = aggregate(
+        spread(lookup(pairs, sources, ["source_id"]), "doc_id"),
+        ["doc_id"],
+        sources="collect_list(struct(source_id, anchors, source))",
+    )
+    columns = f"doc_id long, {_PASSAGE}"
+    align = partial(_align, rule, arrow_schema(columns))
+    documents = by_document.join(narrow(coded, pairs, "doc_id"), "doc_id")
+    return stage(documents.mapInArrow(align, columns), "aligned")
 
 
 def _encode(batch: pa.RecordBatch) -> Columns:
@@ -219,30 +275,37 @@ def _align(
         rows = [
             dict(zip(schema.names, (document["doc_id"], *passage)))
             for document in batch.to_pylist()
-            for passage in _passages(rule, document["text"], document["chains"])
+            for passage in _passages(rule, document["text"], document["sources"])
         ]
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _passages(rule: PassageRule, text: bytes, chains: list[dict]) -> Iterator[tuple]:
-    """One document's passages. Each source's longest chain is aligned first.
+def _passages(rule: PassageRule, text: bytes, sources: list[dict]) -> Iterator[tuple]:
+    """One document's passages. Earlier sources, and the best chain of each, are aligned first.
 
-    Repetitive text has many more chains inside what that one covers, and they would add nothing.
+    Matches inside what is covered by then would add nothing.
     """
     words = memoryview(text).cast("I")
-    chains.sort(key=lambda c: (c["source_id"], -len(c["anchors"]), c["anchors"], c["low"]))
-    for source_id, of_source in groupby(chains, itemgetter("source_id")):
-        covered = bytearray(len(words))
-        for chain in of_source:
-            anchors, low = _matches(chain["anchors"]), chain["low"]
-            if 0 not in covered[anchors[0].start : anchors[-1].end]:
-                continue
-            source = memoryview(chain["source"]).cast("I")
-            for found in align_chain(anchors, words, source, rule.min_identity):
-                if (length := found.end - found.start) >= rule.min_words:
-                    covered[found.start : found.end] = b"\1" * length
-                    origin = source_id, low + found.source_start, low + found.source_end
-                    yield found.start, found.end, *origin, found.identity
+    covered = bytearray(len(words))
+
+    def is_open(match: Match) -> bool:
+        return 0 in covered[match.start : match.end]
+
+    def stretches(runs: list[Match], source: memoryview) -> Iterator[Match]:
+        for chain in collinear_chains(runs, rule.gap_cost):
+            anchored = sum(match.end - match.start for match in chain)
+            if anchored >= rule.min_anchored and any(map(is_open, chain)):
+                yield from align_chain(chain, words, source, rule.min_identity)
+        yield from filter(is_open, runs)
+
+    for pair in sorted(sources, key=itemgetter("source_id")):
+        source, flat = memoryview(pair["source"]).cast("I"), pair["anchors"]
+        triples = zip(flat[0::3], flat[1::3], flat[2::3])
+        for found in stretches(maximal_matches(triples, words, source), source):
+            if (length := found.end - found.start) >= rule.min_words:
+                covered[found.start : found.end] = b"\1" * length
+                origin = pair["source_id"], found.source_start, found.source_end
+                yield found.start, found.end, *origin, found.identity
 
 
 def _cut(batch: pa.RecordBatch) -> Columns:

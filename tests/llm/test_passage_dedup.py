@@ -42,3 +42,15 @@ def test_every_verbatim_repeat_is_covered_and_every_passage_is_real(spark):
             identity = 1 - edit_distance(own, source) / max(len(own), len(source))
             assert each.source_id < doc_id and len(own) >= 50
             assert identity + 1e-9 >= each.identity >= 0.8
+
+
+def test_earlier_excerpts_do_not_hide_the_source_of_a_passage(spark):
+    writer, texts, expected = Writer(12), [], []
+    for case in range(20):
+        passage = writer.words(60)
+        copy = ["changed" if case % 2 and n in (20, 40) else word for n, word in enumerate(passage)]
+        for middle in passage[:45], passage[15:], passage, copy:
+            texts.append(" ".join(writer.words(30) + middle + writer.words(30)))
+        expected += [[], [], [], [(30, 90, len(texts) - 2)]]
+    found = by_id(remove_repeated_passages(documents(spark, enumerate(texts))), "passages")
+    assert [[each[:3] for each in found[n]] for n in range(len(texts))] == expected
