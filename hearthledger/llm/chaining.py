@@ -8,6 +8,8 @@ from bisect import bisect_right
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
+import numpy as np
+
 
 class Match(NamedTuple):
     """Words of a text that, after ``edits`` single-word edits, equal words of its source."""
@@ -131,6 +133,46 @@ def align_chain(
     return stretches
 
 
+def longest_through(
+    run: Match, words: Sequence[int], source: Sequence[int], min_identity: float, reach: int
+) -> Match:
+    """The longest stretch with ``min_identity`` within ``reach`` words either side of ``run``.
+
+    Unlike a greedy extension, this weighs every way to end on two equal words, so it does not give
+    up where edits crowd together.
+    """
+    own, other = np.asarray(words), np.asarray(source)
+    back = _endings(own[: run.start][::-1][:reach], other[: run.source_start][::-1][:reach])
+    ahead = _endings(own[run.end :][:reach], other[run.source_end :][:reach])
+    best = run
+    for here, there, spent in back.T.tolist():
+        longer = run.end - run.start + np.maximum(here + ahead[0], there + ahead[1])
+        fitting = ahead[:, (longer - spent - ahead[2]) / longer >= min_identity]
+        if fitting.size:
+            length, source_length, edits = fitting[:, fitting[0].argmax()].tolist()
+            if here + run.end - run.start + length > best.end - best.start:
+                origin = run.source_start - there, run.source_end + source_length
+                best = Match(run.start - here, run.end + length, *origin, spent + edits)
+    return best
+
+
+def _endings(words: np.ndarray, source: np.ndarray) -> np.ndarray:
+    """Both lengths and the edit distance of beginnings that are empty or end on two equal words.
+
+    Of those on one diagonal and at the same distance, only the longest is given.
+    """
+    equal = words[:, None] == source
+    here, there = (np.append(0, at + 2) for at in np.nonzero(equal[1:, 1:] & equal[:-1, :-1]))
+    steps = np.arange(there.max() + 1)
+    table = np.add.outer(np.arange(here.max() + 1), steps)
+    for above, row, same in zip(table, table[1:], equal[:, : there.max()]):
+        row[1:] = np.minimum(above[:-1] + ~same, above[1:] + 1)
+        row[:] = np.minimum.accumulate(row - steps) + steps
+    endings = np.array([here, there, table[here, there]])[:, ::-1]
+    kinds = (endings[0] - endings[1] << 32) + endings[2]
+    return endings[:, np.unique(kinds, return_index=True)[1]]
+
+
 def _merge_on_diagonals(anchors: Iterable[Match]) -> list[Match]:
     merged: list[list[int]] = []
     for shift, start, end in sorted((a.source_start - a.start, a.start, a.end) for a in anchors):

@@ -9,7 +9,7 @@ The matches between a document and each such source are chained, and aligned on
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import islice, pairwise
 from operator import itemgetter
 
@@ -26,9 +26,15 @@ from hearthledger.llm.batches import (
     small_batches,
     texts_of,
 )
-from hearthledger.llm.chaining import Match, align_chain, collinear_chains, maximal_matches
+from hearthledger.llm.chaining import (
+    Match,
+    align_chain,
+    collinear_chains,
+    longest_through,
+    maximal_matches,
+)
 from hearthledger.llm.cuts import CUT_COLUMNS, cut_spans, spans_by_text
-from hearthledger.llm.hashing import window_hashes, window_minima
+from hearthledger.llm.hashing import window_hashes
 from hearthledger.llm.seed_holders import Holders, surroundings
 from hearthledger.llm.shared_seeds import Seeds, concatenate, count_groups, with_shared_seeds
 from hearthledger.llm.sieve import attach, narrow
@@ -49,23 +55,36 @@ class PassageRule:
     """What counts as a repeated passage, and how it is looked for.
 
     A passage has at least ``min_words`` words, which are runs of non-blanks with A-Z lower-cased,
-    and at most the share ``1 - min_identity`` of them edited. Of every ``seed_window`` consecutive
-    k-mers of ``seed_words`` words, one is a seed. A chain pays ``gap_cost`` for each word that it
-    skips in either text, and is aligned if its seeds cover ``min_anchored`` words.
+    and at most the share ``1 - min_identity`` of them edited. It begins and ends with two unedited
+    words, so that unrelated text cannot pad a shorter repeat. A chain pays ``gap_cost`` for each
+    word that it skips in either text.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 5
-    seed_window: int = 8
     gap_cost: float = 0.05
-    min_anchored: int = 12
+
+    @cached_property
+    def seed_words(self) -> int:
+        """The number of unedited words in a row that every passage has, wherever its edits fall."""
+        return min(math.ceil(kept / (edits + 1)) for kept, edits in self._worst_cases())
+
+    @cached_property
+    def min_anchored(self) -> int:
+        """The number of words that seeds cover in every passage."""
+        return min(kept - edits * (self.seed_words - 1) for kept, edits in self._worst_cases())
 
     @property
     def reach(self) -> int:
         """The length from which a passage can be halved into parts of ``min_words`` words."""
         return math.ceil(2 * self.min_words / self.min_identity)
 
+    def _worst_cases(self) -> Iterator[tuple[int, int]]:
+        """The fewest unedited words and the most edits, for each length of a passage."""
+        for length in range(self.min_words, self.reach + 1):
+            kept = math.ceil(round(length * self.min_identity, 9))
+            yield kept, length - kept
+
 
 def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """One row per passage of a document that repeats a document with a smaller id.
@@ -79,9 +98,9 @@ def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFra
     id are one document, which is aligned by the longest of their texts.
     """
     texts = texts_of(docs).where("doc_id IS NOT NULL")
-    windows = _shared(texts, rule.min_words, 1)
+    windows = _shared(texts, rule.min_words)
     verbatim = stage(_by_pair(_anchors(stage(windows, "shared-windows"))), "verbatim-pairs")
-    seeds = stage(_shared(texts, rule.seed_words, rule.seed_window), "shared-seeds")
+    seeds = stage(_shared(texts, rule.seed_words), "shared-seeds")
 
     coded = map_texts(narrow(texts, seeds, "doc_id"), _encode, "doc_id long, text binary")
     longest = "max(struct(length(text), text)).text"
@@ -120,18 +139,18 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     return cut.withColumn("kept", cut["kept"].cast("string"))
 
 
-def _shared(texts: DataFrame, k: int, window: int) -> DataFrame:
+def _shared(texts: DataFrame, k: int) -> DataFrame:
     """The places of the k-mers that several documents have."""
     columns = "seed long, doc_id long, start int, length int"
-    return with_shared_seeds(texts, partial(_kmers, k, window), _seed_rows, columns)
+    return with_shared_seeds(texts, partial(_kmers, k), _seed_rows, columns)
 
 
-def _kmers(k: int, window: int, shard: pa.RecordBatch) -> Seeds:
+def _kmers(k: int, shard: pa.RecordBatch) -> Seeds:
     parts, rows_before = [], 0
     for batch in small_batches([shard]):
         words = split_words(batch["text"], NON_BLANK, lower=True)
         kmers = window_hashes(words.hashes(), k)
-        picks = np.unique(window_minima(kmers, window)[words.windows(k + window - 1)])
+        picks = words.windows(k)
         rows = words.owners()[picks]
         starts, lengths = picks - words.offsets[rows], np.full(len(picks), k)
         parts.append(Seeds(kmers[picks].view(np.int64), rows_before + rows, starts, lengths))
@@ -224,14 +243,16 @@ def _pair_up(rule: PassageRule, tries: int | None, schema: pa.Schema, rows: pa.T
     own_first = np.maximum.accumulate(np.arange(len(rows)) * run_heads(seeds, ids))
     found = []
     for low, high in pairwise([*np.flatnonzero(run_heads(seeds)).tolist(), len(rows)]):
-        holders = None
+        holders, answers = None, {}
         for row in (low + np.flatnonzero(asks[low:high] & (ids[low:high] > ids[low]))).tolist():
             # A match that extends to the left is found from the seed before this one.
             among = (previous[low : own_first[row]] != previous[row]) | (not follows[row])
-            if among.any():
+            if not among.any():
+                continue
+            if (question := (ids[row], follows[row], around[row].tobytes())) not in answers:
                 holders = holders or Holders(around[low:high], rule.min_words, rule.min_identity)
-                sources = islice(holders.resembling(row - low, among), tries)
-                found += [(row, low + source) for source in sources]
+                answers[question] = list(islice(holders.resembling(row - low, among), tries))
+            found += [(row, low + source) for source in answers[question]]
     here, there = np.array(found, np.int64).reshape(-1, 2).T
     lengths = np.full(len(here), rule.seed_words)
     columns = ids[here], starts[here], lengths, ids[there], starts[there]
@@ -296,7 +317,8 @@ def _passages(rule: PassageRule, text: bytes, sources: list[dict]) -> Iterator[t
             anchored = sum(match.end - match.start for match in chain)
             if anchored >= rule.min_anchored and any(map(is_open, chain)):
                 yield from align_chain(chain, words, source, rule.min_identity)
-        yield from filter(is_open, runs)
+        for run in filter(is_open, runs):
+            yield longest_through(run, words, source, rule.min_identity, rule.reach)
 
     for pair in sorted(sources, key=itemgetter("source_id")):
         source, flat = memoryview(pair["source"]).cast("I"), pair["anchors"]

@@ -10,11 +10,14 @@ from collections.abc import Iterator
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
+from numpy.typing import ArrayLike
 
 from hearthledger.llm.arrays import ranges
 
 _AT_ONCE = 256
 _ROUNDING = 1e-9
+# Text that repeats itself fills the index. Beyond so many entries, comparing a row is cheaper.
+_ENTRIES_PER_ROW = 400
 
 
 def surroundings(words: np.ndarray, starts: np.ndarray, reach: int) -> np.ndarray:
@@ -28,6 +31,7 @@ class Holders:
 
     def __init__(self, around: np.ndarray, min_words: int, min_identity: float) -> None:
         self._reach, self._min_words = around.shape[1] // 2, min_words
+        self._min_source_words = math.floor(min_words * min_identity)
         self._drift = math.ceil(self._reach * (1 - min_identity))
         self._share = 2 * min_identity - 1
         self._needed = math.ceil(self._share * min_words - 1 - _ROUNDING)
@@ -36,34 +40,57 @@ class Holders:
         rows, places = np.nonzero(self._real)
         keys = self._keys(rows, places)
         order = np.argsort(keys)
-        self._index, self._rows = keys[order], rows[order]
+        self._index, self._rows, self._places = keys[order], rows[order], places[order]
 
     def resembling(self, row: int, among: np.ndarray) -> Iterator[int]:
         """In order, the rows marked in ``among`` that may have a passage in common with ``row``."""
-        keys = self._keys(row, np.flatnonzero(self._real[row]))
+        places = np.flatnonzero(self._real[row])
+        keys = self._keys(row, places)
         lows = np.searchsorted(self._index, keys - self._drift)
         sizes = np.searchsorted(self._index, keys + self._drift, "right") - lows
         # The commonest pairs are granted to every holder instead of being looked up.
         granted = max(self._needed * 4 // 5, 0)
         rare = np.argsort(-sizes)[granted:]
-        hits = np.bincount(self._rows[ranges(lows[rare], sizes[rare])], minlength=len(among))
-        likely = np.flatnonzero(among & (hits[: len(among)] + granted >= self._needed))
+        likely = np.flatnonzero(among)
+        if sizes[rare].sum() < len(likely) * _ENTRIES_PER_ROW:
+            hits = np.bincount(self._rows[ranges(lows[rare], sizes[rare])], minlength=len(among))
+            likely = likely[hits[likely] + granted >= self._needed]
+        if sizes.sum() < len(likely) * _ENTRIES_PER_ROW:
+            likely = likely[self._wide(places, lows, sizes)[likely]]
         for first in range(0, len(likely), _AT_ONCE):
             others = likely[first : first + _AT_ONCE]
-            yield from others[self._dense(row, others)].tolist()
+            others = others[self._dense(others, [row], self._min_source_words)]
+            if len(others):
+                yield from others[self._dense([row], others, self._min_words)].tolist()
 
     def _keys(self, rows: np.ndarray | int, places: np.ndarray) -> np.ndarray:
         return self._pairs[rows, places].astype(np.int64) * 4 * self._reach + places
 
-    def _dense(self, row: int, others: np.ndarray) -> np.ndarray:
-        """Whether a long enough stretch over the seed begins, ends and abounds in shared pairs."""
-        width, span = 2 * self._reach, max(self._min_words - 2, 0)
-        theirs = np.pad(self._pairs[others], ((0, 0), (self._drift, self._drift)))
-        shared = (sliding_window_view(theirs, width, axis=1) == self._pairs[row]).any(axis=1)
-        shared &= self._real[row]
+    def _wide(self, places: np.ndarray, lows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """For each row, whether its pairs in these ranges of the index span a passage each side."""
+        entries, wide = ranges(lows, sizes), np.ones(len(self._pairs), bool)
+        rows = self._rows[entries]
+        own = np.repeat(places, sizes), self._min_words
+        for at, words in own, (self._places[entries], self._min_source_words):
+            first, last = np.full((2, len(wide)), self._reach)
+            np.minimum.at(first, rows, at)
+            np.maximum.at(last, rows, at)
+            wide &= last - first >= words - 2
+        return wide
+
+    def _dense(self, own: ArrayLike, other: ArrayLike, words: int) -> np.ndarray:
+        """Whether ``words`` or more own words over the seed begin, end and abound in shared pairs.
+
+        One side is a single row, which is compared with each row of the other side.
+        """
+        width, span = 2 * self._reach, max(words - 2, 0)
+        theirs = np.pad(self._pairs[other], ((0, 0), (self._drift, self._drift)))
+        shifted = sliding_window_view(theirs, width, axis=1)
+        shared = (shifted == self._pairs[own][:, None]).any(axis=1) & self._real[own]
         gains, places = shared - self._share, np.arange(width)
         totals = gains.cumsum(axis=1)
         before = np.where(shared & (places <= self._reach), totals - gains, np.inf)
         after = np.where(shared & (places >= self._reach), totals, -np.inf)
         best = after[:, span:] - np.minimum.accumulate(before, axis=1)[:, : width - span]
-        return best.max(axis=1) >= self._share - 1 - _ROUNDING
+        enough = shared.sum(axis=1) >= self._needed
+        return enough & (best.max(axis=1) >= self._share - 1 - _ROUNDING)

@@ -1,5 +1,7 @@
 """Planted passages are found and cut, edited or not, and other text is left alone."""
 
+from itertools import product
+
 from hearthledger.llm.passage_dedup import remove_repeated_passages
 from tests.llm.brute_force import blank_split, edit_distance, lower, windows
 from tests.llm.corpus import Writer, by_id, documents, mixed_texts
@@ -54,3 +56,30 @@ def test_earlier_excerpts_do_not_hide_the_source_of_a_passage(spark):
         expected += [[], [], [], [(30, 90, len(texts) - 2)]]
     found = by_id(remove_repeated_passages(documents(spark, enumerate(texts))), "passages")
     assert [[each[:3] for each in found[n]] for n in range(len(texts))] == expected
+
+
+def test_passages_with_up_to_a_fifth_edited_are_found_wherever_the_edits_fall(spark):
+    writer, cases = Writer(13), []
+    for length, percent, layout in product((50, 60, 75, 100), (10, 15, 20), range(12)):
+        passage, edits = writer.words(length), length * percent // 100
+        even = [2 + n * (length - 5) // (edits - 1) for n in range(edits)]
+        layouts = {0: even, 1: range(2, 2 + edits), 2: range(20, 20 + 2 * edits, 2)}
+        places = layouts.get(layout) or writer.random.sample(range(2, length - 2), edits)
+        source = list(passage)
+        for place in sorted(places, reverse=True):
+            taken, put = writer.random.choice([(1, 1), (0, 1), (1, 0)]) if layout > 6 else (1, 1)
+            source[place : place + taken] = ["changed"] * put
+        assert edit_distance(passage, source) <= length // 5
+        cases.append((source, passage))
+    texts = [" ".join(writer.words(30) + one + writer.words(30)) for two in cases for one in two]
+
+    found = by_id(remove_repeated_passages(documents(spark, enumerate(texts))), "passages")
+    for n, (source, passage) in enumerate(cases):
+        covered = {at - 30 for each in found[2 * n + 1] for at in range(each.start, each.end)}
+        assert not found[2 * n] and len(covered) >= 50
+        for start, window in enumerate(windows(passage, 4)):
+            assert window not in windows(source, 4) or covered.issuperset(range(start, start + 4))
+        for each in found[2 * n + 1]:
+            own = texts[2 * n + 1].split()[each.start : each.end]
+            other = texts[each.source_id].split()[each.source_start : each.source_end]
+            assert 5 * edit_distance(own, other) <= max(len(own), len(other))
