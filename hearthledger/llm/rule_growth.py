@@ -1,0 +1,85 @@
+"""Grow the association rules that start from one token, out of the baskets that have it.
+
+See Li et al., "PFP: parallel FP-growth for query recommendation" (2008). A basket of n tokens has
+2^n subsets, so a combination grows only while support and gain leave room for a longer rule.
+"""
+
+from collections.abc import Iterator
+from itertools import combinations, product
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from hearthledger.llm.arrays import offsets_of, owners_of, ranges
+from hearthledger.llm.batches import list_lengths
+
+
+class Thresholds(NamedTuple):
+    """The least support and confidence of a rule, and its least gain over a simpler one."""
+
+    support: float
+    confidence: float
+    gain: float
+
+
+def grow_rules(
+    baskets: pa.ChunkedArray, totals: np.ndarray, hits: np.ndarray, least: Thresholds
+) -> Iterator[tuple[list[str], int, float]]:
+    """The further tokens, the support and the confidence of each rule that ``baskets`` bear out.
+
+    A basket stands for ``totals`` examples, of which ``hits`` have the verdict. A rule's tokens are
+    in the order that they have in the baskets.
+    """
+    synonyms, owners, items = _merge_inseparable(baskets, least.gain > 0)
+    sizes = np.bincount(owners, minlength=len(baskets))
+    offsets = offsets_of(sizes)
+    # For each combination that may grow: its examples, and the best confidence of a rule within it.
+    growing: dict[tuple[int, ...], tuple[int, float]] = {}
+
+    def visit(chosen: tuple[int, ...], rows: np.ndarray) -> Iterator[tuple[list[str], int, float]]:
+        total, support = int(totals[rows].sum()), int(hits[rows].sum())
+        parts = [growing[part] for part in _parts(chosen)]
+        # A token that excludes no example gains nothing, here or in any longer rule.
+        if support < least.support or (least.gain > 0 and any(n == total for n, _ in parts)):
+            return
+        confidence, best = support / total, max((best for _, best in parts), default=-np.inf)
+        if confidence >= least.confidence:
+            if confidence >= best + least.gain:
+                order = baskets[int(rows[0])].as_py()
+                for tokens in product(*(synonyms[item] for item in chosen)):
+                    yield sorted(tokens, key=order.index), support, confidence
+            best = max(best, confidence)
+        if best + least.gain > 1:
+            return
+        growing[chosen] = total, best
+
+        held, holders = items[ranges(offsets[rows], sizes[rows])], np.repeat(rows, sizes[rows])
+        supports = np.bincount(held, hits[holders])[: chosen[-1] if chosen else None]
+        # Adding only smaller numbers, smallest first, visits a combination after all of its parts.
+        for item in np.flatnonzero(supports >= least.support).tolist():
+            if all(part in growing for part in _parts((*chosen, item))):
+                yield from visit((*chosen, item), holders[held == item])
+
+    return visit((), np.arange(len(baskets)))
+
+
+def _parts(chosen: tuple[int, ...]) -> list[tuple[int, ...]]:
+    return list(combinations(chosen, len(chosen) - 1)) if chosen else []
+
+
+def _merge_inseparable(
+    baskets: pa.ChunkedArray, merge: bool
+) -> tuple[dict[int, list[str]], np.ndarray, np.ndarray]:
+    """One item for the tokens that always occur together, and each use's basket and item."""
+    encoded = pc.list_flatten(baskets.combine_chunks()).dictionary_encode()
+    owners, items = owners_of(list_lengths(baskets)), encoded.indices.to_numpy()
+    holders = np.split(owners[np.argsort(items, kind="stable")], np.bincount(items).cumsum())
+    firsts: dict[bytes, int] = {}
+    synonyms: dict[int, list[str]] = {}
+    for item, token in enumerate(encoded.dictionary.to_pylist()):
+        first = firsts.setdefault(holders[item].tobytes(), item) if merge else item
+        synonyms.setdefault(first, []).append(token)
+    kept = np.isin(items, list(synonyms))
+    return synonyms, owners[kept], items[kept]

@@ -1,19 +1,22 @@
 """Allow or block URLs by listed rules, and otherwise by association rules mined from labels.
 
-FP-growth finds the combinations of URL tokens that go with a verdict. Those with enough support and
-confidence, and more of it than chance or any simpler combination, become rules. A URL meets the
-rules through an index from each rule's rarest token, and the most confident rule that it satisfies
-decides.
+Combinations of URL tokens are grown from each token's conditional pattern base, as in parallel
+FP-growth. Those with enough support and confidence for a verdict, and more of it than chance or any
+simpler combination, become rules. A URL meets the rules through an index from each rule's rarest
+token, and the most confident rule that it satisfies decides.
 """
 
-from pyspark.ml.fpm import FPGrowth
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthledger.llm.batches import arrow_schema
+from hearthledger.llm.rule_growth import Thresholds, grow_rules
 from hearthledger.llm.staging import stage
 from hearthledger.llm.words import ALPHANUMERIC, lower_ascii, lower_words
 from hearthledger.operators.joins import lookup
-from hearthledger.operators.rows import aggregate, derive, first_per_key, top_per_key
+from hearthledger.operators.rows import aggregate, derive, first_per_key
+from hearthledger.operators.sizing import spread
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -63,51 +66,44 @@ def mine_url_rules(
     min_count: int = 10,
     min_confidence: float = 0.8,
     min_gain: float = 0.02,
-    max_tokens: int = 3,
-    basket_size: int = 10,
 ) -> DataFrame:
     """Rules ``tokens``, ``verdict``, ``support``, ``confidence`` from ``url`` and ``blocked``.
 
-    A rule has up to ``max_tokens`` tokens, rarest first. The labelled URLs with all of them and its
+    A rule has any number of tokens, rarest first. The labelled URLs with all of them and its
     verdict are its support, which must reach ``min_count`` and the share ``min_support``. Its
     confidence must be ``min_gain`` above chance and above that of any rule with some of its tokens.
 
-    A basket of n tokens has 2^n subsets, so FP-growth sees the ``basket_size`` tokens of each URL
-    that most favour its verdict. Support and confidence are then counted on all tokens. A URL
-    counts once per verdict, however often it is repeated; a null label does not count.
+    All tokens of every URL take part. A URL counts once per verdict, however often it is repeated;
+    a null label does not count.
     """
     verdict = F.when(F.col("blocked").cast("boolean"), BLOCK).otherwise(ALLOW).alias("label")
     examples = labelled.dropna(subset="blocked").select(_url(), verdict).distinct()
     examples = stage(_parse(examples).select("url", "label", "words"), "labelled-urls")
     count, blocked = examples.selectExpr("count(*)", f"count_if(label = '{BLOCK}')").first()
     needed = max(min_count, min_support * count, 1)
-
-    tokens = examples.selectExpr("url", "label", "explode(words) AS token")
-    frequent = aggregate(tokens, ["token"], uses="count(*)", blocked=f"avg(int(label = '{BLOCK}'))")
-    frequent = stage(frequent.where(F.col("uses") >= needed), "frequent-tokens")
-    favour = f"IF(label = '{BLOCK}', blocked, 1 - blocked) DESC, token"
-    baskets = aggregate(
-        top_per_key(lookup(tokens, frequent, ["token"]), ["url", "label"], favour, basket_size),
-        ["url", "label"],
-        items=f"array_append(collect_list(token), '{_VERDICT_ITEM}' || label)",
-    )
-    baskets = stage(baskets.select("items"), "baskets")
-    total = baskets.count()
-    if total < needed:
+    if count < needed:
         return labelled.sparkSession.createDataFrame([], _RULE_COLUMNS)
 
-    itemsets = FPGrowth(minSupport=(needed - 0.5) / total).fit(baskets).freqItemsets
-    candidates = stage(_as_rules(itemsets, frequent, max_tokens), "candidate-rules")
-    rules = aggregate(
-        _satisfied(examples, candidates),
-        ["tokens", "verdict"],
-        support="count_if(label = verdict)",
-        confidence="count_if(label = verdict) / count(*)",
-    ).where((F.col("support") >= needed) & (F.col("confidence") >= min_confidence))
-    by_chance = F.when(F.col("verdict") == BLOCK, blocked).otherwise(count - blocked) / count
-    rules = rules.where(F.col("confidence") >= by_chance + min_gain)
-    rules = _without_redundant(stage(rules, "confident-rules"), max_tokens, min_gain)
-    return stage(rules, "url-rules")
+    thresholds = {
+        verdict: Thresholds(needed, max(min_confidence, with_verdict / count + min_gain), min_gain)
+        for verdict, with_verdict in ((BLOCK, blocked), (ALLOW, count - blocked))
+    }
+    schema = arrow_schema(_RULE_COLUMNS)
+
+    def grow(base: pa.Table) -> pa.Table:
+        rarest, totals = base["token"][0].as_py(), base["total"].to_numpy()
+        rules = [
+            dict(zip(schema.names, ([rarest, *others], verdict, support, confidence)))
+            for verdict, least in thresholds.items()
+            for others, support, confidence in grow_rules(
+                base["commoner"], totals, base[verdict].to_numpy(), least
+            )
+        ]
+        return pa.Table.from_pylist(rules, schema)
+
+    bases = spread(_pattern_bases(examples, needed), "token").groupBy("token")
+    rules = stage(bases.applyInArrow(grow, _RULE_COLUMNS), "confident-rules")
+    return stage(_without_redundant(rules, min_gain), "url-rules")
 
 
 def url_path(url: Column | str) -> Column:
@@ -165,25 +161,29 @@ def _satisfied(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     return met.where("size(array_except(tokens, words)) = 0")
 
 
-def _as_rules(itemsets: DataFrame, frequent: DataFrame, max_tokens: int) -> DataFrame:
-    """The itemsets that hold a verdict, as that ``verdict`` and their ``tokens``, rarest first."""
-    small = itemsets.where(f"size(items) BETWEEN 2 AND {max_tokens + 1}")
-    marked = derive(small, mark=f"get(filter(items, i -> startswith(i, '{_VERDICT_ITEM}')), 0)")
-    members = marked.where("mark IS NOT NULL").selectExpr("*", "explode(items) AS token")
+def _pattern_bases(examples: DataFrame, needed: float) -> DataFrame:
+    """Each frequent ``token`` with each list of ``commoner`` ones beside it, counted by verdict."""
+    tokens = examples.selectExpr("url", "label", "explode(words) AS token")
+    frequent = aggregate(tokens, ["token"], uses="count(*)").where(F.col("uses") >= needed)
+    baskets = aggregate(
+        lookup(tokens, stage(frequent, "frequent-tokens"), ["token"]),
+        ["url", "label"],
+        items="array_sort(collect_list(struct(uses, token))).token",
+    )
     return aggregate(
-        lookup(members, frequent, ["token"]),
-        ["items", f"substring(mark, {len(_VERDICT_ITEM) + 1}) AS verdict"],
-        tokens="array_sort(collect_list(struct(uses, token))).token",
-    ).select("tokens", "verdict")
+        baskets.selectExpr("label", "items", "posexplode(items) AS (place, token)"),
+        ["token", "slice(items, place + 2, size(items)) AS commoner"],
+        total="count(*)",
+        **{verdict: f"count_if(label = '{verdict}')" for verdict in (ALLOW, BLOCK)},
+    )
 
 
-def _without_redundant(rules: DataFrame, max_tokens: int, min_gain: float) -> DataFrame:
+def _without_redundant(rules: DataFrame, min_gain: float) -> DataFrame:
     """Drop each rule that is hardly more confident than one with only some of its tokens."""
-    subsets = rules.selectExpr("*", f"explode(sequence(1, {2**max_tokens - 1})) AS choice")
-    subsets = derive(
-        subsets.where("choice < shiftleft(1, size(tokens)) - 1"),
-        subset="filter(tokens, (token, i) -> getbit(choice, i) = 1)",
+    simpler = rules.selectExpr(
+        "tokens[0] AS token", "tokens AS subset", "verdict", f"confidence + {min_gain}D AS needed"
     )
-    simpler = rules.selectExpr("tokens AS subset", "verdict", f"confidence + {min_gain}D AS needed")
-    redundant = subsets.join(simpler, ["subset", "verdict"]).where("confidence < needed")
+    met = rules.selectExpr("*", "explode(tokens) AS token").join(simpler, ["token", "verdict"])
+    within = "size(subset) < size(tokens) AND size(array_except(subset, tokens)) = 0"
+    redundant = met.where(f"confidence < needed AND {within}")
     return rules.join(redundant.select("tokens", "verdict"), ["tokens", "verdict"], "left_anti")

@@ -3,7 +3,8 @@
 All URLs are made up.
 """
 
-from itertools import product
+from itertools import combinations, product
+from random import Random
 
 from hearthledger.llm.jobs import LISTED_URL_RULES
 from hearthledger.llm.url_filter import judge_urls, mine_url_rules
@@ -61,3 +62,41 @@ def test_a_combination_is_learnt_that_neither_token_gives_away(spark):
         ("path:news", "allow", 60, 1.0),
     ]
     assert rows_of(judged.where("verdict = 'block'"), "page_id", "confidence") == [(0, 0.95)]
+
+
+def test_a_pair_is_learnt_that_ranks_below_ten_other_frequent_tokens(spark):
+    tail = "/".join(f"step{n}" for n in range(12))
+    labelled = [
+        (f"http://{site}.test/{topic}/{n}/{tail}", (site == "free") == (topic == "casino"))
+        for site, topic, n in product(["free", "city"], ["casino", "news"], range(20))
+    ]
+    labelled += [(f"http://other.test/{n}/{tail}", True) for n in range(20)]
+    judged, _ = judge(spark, enumerate(["http://free.x/casino", "http://free.x/news"]), labelled)
+    assert rows_of(judged, "page_id", "verdict") == [(0, "block"), (1, "allow")]
+
+
+def test_the_rules_are_those_of_brute_force_however_long(spark):
+    random, examples = Random(3), []
+    for _ in range(600):
+        tokens = {token for token in "abcdefg" if random.random() < 0.6}
+        tokens |= {"twin"} if "a" in tokens else set()
+        examples.append((tokens, (tokens >= set("abcde")) != (random.random() < 0.05)))
+    labelled = [
+        (f"http://h{n}/{'/'.join(sorted(tokens))}", blocked)
+        for n, (tokens, blocked) in enumerate(examples)
+    ]
+
+    expected = []
+    for verdict, label in ("block", True), ("allow", False):
+        chance, confident = sum(blocked == label for _, blocked in examples) / len(examples), []
+        for rule in (set(c) for n in range(1, 9) for c in combinations([*"abcdefg", "twin"], n)):
+            met = [blocked == label for tokens, blocked in examples if rule <= tokens]
+            if sum(met) >= 10 and (confidence := sum(met) / len(met)) >= max(0.8, chance + 0.02):
+                if all(confidence >= other + 0.02 for part, other in confident if part < rule):
+                    name = " ".join(f"path:{token}" for token in sorted(rule))
+                    expected.append((name, verdict, sum(met), confidence))
+                confident.append((rule, confidence))
+
+    mined = mine_url_rules(frame(spark, "url string, blocked boolean", labelled)).collect()
+    assert sorted((" ".join(sorted(rule.tokens)), *rule[1:]) for rule in mined) == sorted(expected)
+    assert max(len(rule.tokens) for rule in mined) >= 5
