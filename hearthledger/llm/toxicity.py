@@ -35,9 +35,10 @@ from hearthledger.llm.sieve import narrow
 from hearthledger.llm.staging import stage
 from hearthledger.operators.rows import aggregate, derive
 
-# Most n-grams say nothing, and there are too many to shuffle. They are first counted in so many
-# hashed slots, and then one by one only in the slots that lean towards toxicity.
+# Most n-grams are rare, and there are too many to shuffle. Those of toxic texts are first counted in
+# so many hashed slots, and then all texts' one by one in the slots that enough toxic texts fill.
 _SLOTS, _SLOTS_PER_ROW = 1 << 22, 1 << 14
+_PENDING_COUNTS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -94,22 +95,18 @@ def train_toxicity(
     if not toxic or not clean:
         return constant
 
-    strongest = partial(_strongest, rule, toxic, clean)
-    slots = strongest(_count_by_slot(examples, widths))
-    present = partial(_grams_in_slots, widths, _slot_mask(slots["key"].to_numpy()))
-    examples = stage(map_texts(examples, present, "label int, grams array<long>"), "labelled-grams")
-    features = strongest(
-        aggregate(
-            examples.selectExpr("label", "explode(grams) AS key"),
-            ["key"],
-            toxic="count_if(label = 1)",
-            clean="count_if(label = 0)",
-        )
-    )
+    # A slot's toxic count bounds that of its n-grams, but its clean count may all be from others.
+    at_best = derive(_count_by_slot(examples.where("label = 1"), widths), clean="0L")
+    slots = _telling(rule, toxic, clean, at_best).select("key").toArrow()["key"].to_numpy()
+    telling = _telling(rule, toxic, clean, _count_grams(examples, widths, _slot_mask(slots)))
+    strongest = telling.orderBy(F.desc("evidence"), "key").limit(rule.max_features)
+    features = strongest.toArrow().sort_by("key")
     if not len(features):
         return constant
 
     grams = features["key"].to_numpy()
+    present = partial(_grams_in_slots, widths, _slot_mask(grams))
+    examples = stage(map_texts(examples, present, "label int, grams array<long>"), "labelled-grams")
     ratios = log_count_ratios(features["toxic"].to_numpy(), features["clean"].to_numpy(), prior)
     weight = F.when(F.col("label") == 1, clean / toxic).otherwise(1.0)
     fitted = LogisticRegression(
@@ -174,34 +171,57 @@ def _grams_in_slots(widths: Sequence[int], slots: np.ndarray, batch: pa.RecordBa
 
 
 def _count_by_slot(examples: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """How many ``toxic`` and ``clean`` texts have an n-gram in the slot ``key``."""
+    """How many of the ``toxic`` examples have an n-gram in the slot ``key``."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(2 * _SLOTS, np.int32)
+        counts = np.zeros(_SLOTS, np.int32)
         for batch in small_batches(batches):
             pairs = [
                 owners * _SLOTS + (hashes & (_SLOTS - 1))
                 for owners, hashes in _ngrams(batch["text"], widths)
             ]
             pairs = np.sort(np.concatenate(pairs))
-            owners, slots = np.divmod(pairs[run_heads(pairs)], _SLOTS)
-            np.add.at(counts, 2 * slots + batch["label"].to_numpy()[owners], np.int32(1))
-        for number, row in enumerate(counts.reshape(-1, 2 * _SLOTS_PER_ROW)):
+            np.add.at(counts, pairs[run_heads(pairs)] % _SLOTS, np.int32(1))
+        for number, row in enumerate(counts.reshape(-1, _SLOTS_PER_ROW)):
             if row.any():
                 yield pa.record_batch({"first": [number * _SLOTS_PER_ROW], "counts": [row]})
 
     def add(key: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(flat(batch["counts"]).reshape(len(batch), -1, 2).sum(axis=0) for batch in rows)
-        used = np.flatnonzero(total.sum(axis=1) > 1)
-        clean, toxic = total[used].T
-        yield pa.record_batch({"key": key[0].as_py() + used, "toxic": toxic, "clean": clean})
+        total = sum(flat(batch["counts"]).reshape(len(batch), -1).sum(axis=0) for batch in rows)
+        used = np.flatnonzero(total)
+        yield pa.record_batch({"key": key[0].as_py() + used, "toxic": total[used]})
 
     per_task = examples.mapInArrow(count, "first long, counts array<int>")
-    return per_task.groupBy("first").applyInArrow(add, "key long, toxic long, clean long")
+    return per_task.groupBy("first").applyInArrow(add, "key long, toxic long")
+
+
+def _count_grams(examples: DataFrame, widths: Sequence[int], slots: np.ndarray) -> DataFrame:
+    """How many ``toxic`` and ``clean`` texts have the n-gram ``key``, within the marked slots."""
+
+    def add(tables: list[pa.Table]) -> pa.Table:
+        grouped = pa.concat_tables(tables).group_by("key", use_threads=False)
+        sums = grouped.aggregate([("toxic", "sum"), ("clean", "sum")])
+        return sums.select(["key", "toxic_sum", "clean_sum"]).rename_columns(tables[0].column_names)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables: list[pa.Table] = []
+        for batch in small_batches(batches):
+            owners, grams = _distinct_grams(batch["text"], widths, slots)
+            labels = batch["label"].to_numpy().astype(np.int64)[owners]
+            tables.append(add([pa.table({"key": grams, "toxic": labels, "clean": 1 - labels})]))
+            if sum(map(len, tables[1:])) > _PENDING_COUNTS:
+                tables = [add(tables)]
+                if len(tables[0]) > _PENDING_COUNTS:
+                    yield from tables.pop().to_batches()
+        if tables:
+            yield from add(tables).to_batches()
+
+    per_task = examples.mapInArrow(count, "key long, toxic long, clean long")
+    return aggregate(per_task, ["key"], toxic="sum(toxic)", clean="sum(clean)")
 
 
-def _strongest(rule: FeatureRule, toxic: int, clean: int, counts: DataFrame) -> pa.Table:
-    """The rows of ``counts`` that ``rule`` selects, in order of key."""
+def _telling(rule: FeatureRule, toxic: int, clean: int, counts: DataFrame) -> DataFrame:
+    """The rows of ``counts`` with the share, lift and ``evidence`` that ``rule`` asks for."""
 
     def log_likelihood(ones: object, zeros: object) -> str:
         terms = [f"({n}) * ln(greatest({n}, 1))" for n in (ones, zeros, f"{ones} + {zeros}")]
@@ -213,8 +233,7 @@ def _strongest(rule: FeatureRule, toxic: int, clean: int, counts: DataFrame) ->
     least_share = F.greatest(rule.min_lift * F.col("clean") / clean, F.lit(rule.min_share))
     leaning = counts.where(F.col("toxic") / toxic >= least_share)
     tested = derive(leaning, evidence=f"2 * ({having} + {lacking} - {overall})")
-    best = tested.where(F.col("evidence") >= rule.min_evidence).orderBy(F.desc("evidence"), "key")
-    return best.limit(rule.max_features).toArrow().sort_by("key")
+    return tested.where(F.col("evidence") >= rule.min_evidence)
 
 
 def _features(

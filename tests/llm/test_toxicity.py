@@ -1,5 +1,8 @@
 """The classifier finds marked words in unseen texts of any length."""
 
+from random import Random
+from string import ascii_lowercase, digits
+
 import pytest
 
 from hearthledger.llm.toxicity import score_toxicity, train_toxicity
@@ -38,3 +41,17 @@ def test_with_nothing_to_learn_every_text_gets_the_share_of_toxic_labels(spark,
     docs = documents(spark, [(1, "some text"), (2, "more text"), (3, None)])
     scores = score_toxicity(docs, train_toxicity(docs, labels(spark, known)))
     assert by_id(scores, "score") == pytest.approx(dict.fromkeys([1, 2, 3], score))
+
+
+def test_unrelated_clean_text_costs_no_feature(spark):
+    # Random letters and digits, made up for the test, stand for insults and for long clean texts.
+    random = Random(6)
+    insults = "".join(random.choices(ascii_lowercase, k=200))
+    rows = [(n, f"{insults} {n}") for n in range(10)]
+    rows += [(n, "".join(random.choices(digits, k=100_000))) for n in range(10, 30)]
+    known = [(n, int(n < 10)) for n, _ in rows]
+    model = train_toxicity(documents(spark, rows), labels(spark, known))
+
+    padded = f" {insults} "
+    expected = {padded[at : at + n] for n in model.widths for at in range(len(padded) - n + 1)}
+    assert len(model.grams) == len(expected)
