@@ -1,7 +1,7 @@
 """Each operator applied to the whole corpus in an input folder, with production settings.
 
-The folder holds ``documents``, ``benchmark``, ``labels`` and ``pages`` as ``<table>.parquet``.
-Every job returns one row per document or page.
+The folder holds the ``TABLES`` as ``<table>.parquet``. Every job but the mining of triples returns
+one row per document or page.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 
 from hearthledger.llm import quality
 from hearthledger.llm.decontamination import find_contamination
+from hearthledger.llm.hard_negatives import mine_hard_negatives
+from hearthledger.llm.html_extraction import extract_main_text
+from hearthledger.llm.importance import draw, weigh_documents
 from hearthledger.llm.license_templates import COMMON_NAMES, TEMPLATES
 from hearthledger.llm.licenses import scan_licenses
 from hearthledger.llm.line_dedup import remove_repeated_lines
@@ -26,6 +29,7 @@ TABLES = {
     "benchmark": "item_id long, text string",
     "labels": "doc_id long, quality int, toxic int",
     "pages": "page_id long, url string, html string",
+    "embeddings": "vec_id long, embedding array<double>, label int",
 }
 
 MIX_RECIPE = Recipe(weights=(3, 1, 2), volume=1.5, max_epochs=2)
@@ -177,6 +181,26 @@ def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     return judge_urls(pages, listed, mine_url_rules(labelled))
 
 
+def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The main text of each page, and its length."""
+    texts = extract_main_text(read_table(spark, input_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def training_triples(spark: SparkSession, input_dir: str, anchor_every: int = 100) -> DataFrame:
+    """Anchor, positive and hard negative for the embeddings whose id ``anchor_every`` divides."""
+    embeddings = read_table(spark, input_dir, "embeddings")
+    return mine_hard_negatives(embeddings, F.col("vec_id") % anchor_every == 0)
+
+
+def importance_draw(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark, with a ``rank`` for the 5% that are drawn."""
+    weighed = weigh_documents(
+        read_table(spark, input_dir, "documents"), read_table(spark, input_dir, "benchmark")
+    )
+    return draw(weighed).select("doc_id", "n_features", "weight", "score", "rank")
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
 
@@ -192,4 +216,7 @@ JOBS = (
     license_report,
     contamination_report,
     source_mix,
+    page_texts,
+    training_triples,
+    importance_draw,
 )

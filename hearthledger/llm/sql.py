@@ -38,3 +38,58 @@ SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
 FROM texts LEFT JOIN hits USING (doc_id)
 WHERE doc_id IS NOT NULL
 """
+
+IMPORTANCE_DRAW = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    ) AS words
+    FROM (SELECT doc_id, text FROM documents UNION ALL SELECT NULL, text FROM benchmark)
+), neighbours AS (
+    SELECT doc_id, unnest(words) AS one, unnest(words[2:]) AS two, unnest(words[3:]) AS three
+    FROM texts
+), runs AS (
+    SELECT doc_id, unnest([one, one || ' ' || two, one || ' ' || two || ' ' || three]) AS run
+    FROM neighbours
+), spellings AS (
+    SELECT run, hex(encode(run)) AS digits FROM (SELECT DISTINCT run FROM runs WHERE run NOTNULL)
+), checksums AS (
+    -- CRC-32 bit by bit: a byte is folded in at the first of its eight shifts.
+    SELECT run, xor(4294967295, list_reduce(
+        flatten([
+            [('0x' || digits[i:i + 1])::BIGINT, 0, 0, 0, 0, 0, 0, 0]
+            FOR i IN range(1, len(digits), 2)
+        ]),
+        lambda crc, byte: xor(xor(crc, byte) >> 1, (xor(crc, byte) & 1) * 3988292384),
+        4294967295
+    )) % 10000 AS bucket
+    FROM spellings
+), features AS (
+    SELECT doc_id, bucket FROM runs JOIN checksums USING (run)
+), gains AS (
+    SELECT bucket, floor(1000 * ln(
+        (t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000))
+    ))::BIGINT AS gain
+    FROM (
+        SELECT bucket, count(doc_id)::DOUBLE AS s, (count(*) - count(doc_id))::DOUBLE AS t
+        FROM features GROUP BY bucket
+    )
+), weights AS (
+    SELECT doc_id, count(*) AS n_features, sum(gain)::BIGINT AS weight
+    FROM features JOIN gains USING (bucket) GROUP BY doc_id
+), scores AS (
+    SELECT doc_id, len(words) >= 20 AS takes_part, coalesce(n_features, 0) AS n_features,
+        coalesce(weight, 0) AS weight,
+        coalesce(weight, 0) + floor(-1000 * ln(-ln(
+            (('0x' || sha256('42:' || doc_id)[:8])::BIGINT::DOUBLE + 0.5) / 4294967296
+        )))::BIGINT AS score
+    FROM texts LEFT JOIN weights USING (doc_id) WHERE doc_id IS NOT NULL
+), places AS (
+    SELECT *, row_number() OVER (ORDER BY takes_part DESC, score DESC, doc_id) AS place,
+        5 * count_if(takes_part) OVER () // 100 AS drawn
+    FROM scores
+)
+SELECT doc_id, n_features, weight, score, CASE WHEN place <= drawn THEN place END AS rank
+FROM places
+"""

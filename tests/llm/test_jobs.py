@@ -1,5 +1,7 @@
 """The jobs and the pipeline on the sample corpus and on an empty one."""
 
+import html
+import re
 import zlib
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -12,7 +14,7 @@ import pytest
 import corpus_pipeline
 from hearthledger.llm import jobs
 from hearthledger.llm.jobs import JOBS
-from hearthledger.llm.sql import CONTAMINATION_REPORT
+from hearthledger.llm.sql import CONTAMINATION_REPORT, IMPORTANCE_DRAW
 from hearthledger.llm.staging import stage
 from tests.llm import brute_force
 from tests.llm.corpus import Writer, by_id
@@ -52,8 +54,9 @@ def columns_by_id(table, *names):
 
 def test_every_job_returns_each_document_or_page_once(results, texts, folder):
     pages = pq.read_table(folder / "pages.parquet")["page_id"].to_pylist()
-    for job, table in results.items():
-        assert sorted(table[0].to_pylist()) == sorted(pages if job is jobs.url_verdicts else texts)
+    for job in results.keys() - {jobs.training_triples}:
+        expected = pages if job in (jobs.url_verdicts, jobs.page_texts) else texts
+        assert sorted(results[job][0].to_pylist()) == sorted(expected)
 
 
 def test_empty_tables_give_no_rows_and_the_same_columns(spark, results, tmp_path):
@@ -75,13 +78,39 @@ def test_the_license_report_counts_the_common_names(results, texts):
         assert (row["score"] > 0) == bool(row["labels"])
 
 
-def test_the_contamination_report_equals_its_sql(results, folder):
+@pytest.mark.parametrize(
+    ("job", "statement", "finding"),
+    [
+        (jobs.contamination_report, CONTAMINATION_REPORT, "contaminated"),
+        (jobs.importance_draw, IMPORTANCE_DRAW, "rank"),
+    ],
+    ids=["contamination", "importance"],
+)
+def test_a_report_equals_its_sql(results, folder, job, statement, finding):
     connection = duckdb.connect()
     for name in ("documents", "benchmark"):
         connection.sql(f"CREATE VIEW {name} AS FROM '{folder / name}.parquet'")
-    found = results[jobs.contamination_report].to_pylist()
-    assert any(row["contaminated"] for row in found)
-    assert_same_rows(map(dict.values, found), connection.sql(CONTAMINATION_REPORT).fetchall())
+    found = results[job].to_pylist()
+    assert any(row[finding] for row in found)
+    assert_same_rows(map(dict.values, found), connection.sql(statement).fetchall())
+
+
+def test_page_texts_are_the_blocks_of_the_article_element(results, folder):
+    found = {row["page_id"]: row for row in results[jobs.page_texts].to_pylist()}
+    for page in pq.read_table(folder / "pages.parquet").to_pylist():
+        pieces = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page.pop("html"))[1])
+        text = "\n".join(filter(None, (" ".join(html.unescape(each).split()) for each in pieces)))
+        assert found[page["page_id"]] == page | {"text": text, "n_chars": len(text)}
+
+
+def test_every_triple_has_a_positive_of_its_label_and_a_negative_of_another(results, folder):
+    table = pq.read_table(folder / "embeddings.parquet")
+    labels = dict(zip(table["vec_id"].to_pylist(), table["label"].to_pylist()))
+    triples = results[jobs.training_triples].to_pylist()
+    assert triples
+    for row in triples:
+        assert labels[row["positive_id"]] == labels[row["anchor_id"]] != labels[row["negative_id"]]
+        assert 0.8 * row["positive_score"] <= row["negative_score"] <= row["positive_score"]
 
 
 def test_toxicity_is_right_on_documents_that_it_has_not_seen(results, folder):
