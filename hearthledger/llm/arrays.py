@@ -32,6 +32,12 @@ def run_heads(*columns: np.ndarray) -> np.ndarray:
     return heads
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """The indexes that sort ``keys`` with equal ones in order; faster than a stable sort."""
+    order = np.argsort(keys)
+    return np.sort(np.cumsum(run_heads(keys[order])) << 32 | order) & 0xFFFFFFFF
+
+
 def merge_spans(
     owners: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -10,6 +10,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+from hearthledger.llm.arrays import run_heads
+from hearthledger.llm.hashing import window_hashes
+
 
 class Match(NamedTuple):
     """Words of a text that, after ``edits`` single-word edits, equal words of its source."""
@@ -46,22 +49,30 @@ class _PrefixMaximum:
         return best
 
 
-def maximal_matches(
-    seeds: Iterable[tuple[int, int, int]], words: Sequence[int], source: Sequence[int]
+def shared_runs(
+    words: np.ndarray, source: np.ndarray, k: int, guides: Sequence[Match]
 ) -> list[Match]:
-    """The whole runs of equal words around ``seeds``: start, start in the source, and length."""
-    runs: list[Match] = []
-    for shift, start, length in sorted((there - here, here, n) for here, there, n in seeds):
-        if runs and runs[-1].source_end - runs[-1].end == shift and start < runs[-1].end:
-            continue
-        end, limit = start, min(len(words), len(source) - shift)
-        while end < limit and words[end] == source[end + shift]:
-            end += 1
-        if end - start >= length:
-            while start > max(0, -shift) and words[start - 1] == source[start - 1 + shift]:
-                start -= 1
-            runs.append(Match(start, end, start + shift, end + shift))
-    return runs
+    """The runs of shared ``k``-mers of two texts.
+
+    A k-mer that the source has several times is matched where it is nearest to the diagonal of the
+    last of the sorted ``guides`` before it. So text that repeats itself costs no more than other.
+    """
+    own, other = window_hashes(words, k), window_hashes(source, k)
+    if not len(own) or not len(other):
+        return []
+    numbers = np.unique(np.append(own, other), return_inverse=True)[1] << 32
+    places = np.sort(numbers[len(own) :] + np.arange(len(other)))
+    here, (starts, _, source_starts, *_) = np.arange(len(own)), np.array(guides).T
+    shifts = (source_starts - starts).take(np.searchsorted(starts, here, "right") - 1, mode="clip")
+    wanted = numbers[: len(own)] + np.maximum(here + shifts, 0)
+    after = np.searchsorted(places, wanted)
+    below, above = places.take(after - 1, mode="clip"), places.take(after, mode="clip")
+    nearest = np.where(wanted - below <= above - wanted, below, above)
+    here = np.flatnonzero(nearest >> 32 == wanted >> 32)
+    there, steps = nearest[here] & 0xFFFFFFFF, np.arange(len(here))
+    heads = np.flatnonzero(run_heads(here - steps, there - steps))
+    runs = np.column_stack([here[heads], there[heads], np.diff(heads, append=len(here)) + k - 1])
+    return [Match(start, start + n, origin, origin + n) for start, origin, n in runs.tolist()]
 
 
 def collinear_chains(anchors: Iterable[Match], gap_cost: float) -> list[list[Match]]:

@@ -1,89 +1,43 @@
 """Find and remove passages that repeat an earlier document, even with words changed.
 
-Every window of the least length is joined to its first occurrence in the corpus, which settles all
-verbatim repeats and keeps a passage with n copies at n - 1 matches. The shared word k-mers that are
-still uncovered then try their first holder with similar words around it, and at last all of those.
-The matches between a document and each such source are chained, and aligned on the whole texts.
+Documents are paired by what they share, from the strongest evidence to the weakest: whole windows
+of the least length, then word k-mers, then two stock phrases a passage apart. A pair's matches are
+chained, and the chains aligned. Each step works only on the words that are still uncovered, so a
+passage with a million copies costs one alignment for each, and a common short line costs none.
 """
 
-import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import cached_property, partial
-from itertools import islice, pairwise
+from functools import partial
+from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hearthledger.llm.arrays import merge_spans, run_heads
-from hearthledger.llm.batches import (
-    Columns,
-    arrow_schema,
-    as_batch,
-    map_texts,
-    small_batches,
-    texts_of,
-)
+from hearthledger.llm.arrays import merge_spans
+from hearthledger.llm.batches import Columns, arrow_schema, map_texts, small_batches, texts_of
 from hearthledger.llm.chaining import (
     Match,
     align_chain,
     collinear_chains,
     longest_through,
-    maximal_matches,
+    shared_runs,
 )
+from hearthledger.llm.coded_texts import CODE_BYTES, OTHER_BLANK, code_texts, words_of
 from hearthledger.llm.cuts import CUT_COLUMNS, cut_spans, spans_by_text
-from hearthledger.llm.hashing import window_hashes
-from hearthledger.llm.seed_holders import Holders, surroundings
-from hearthledger.llm.shared_seeds import Seeds, concatenate, count_groups, with_shared_seeds
+from hearthledger.llm.passage_pairs import STRETCHES, bridged_pairs, seeded_pairs, verbatim_pairs
+from hearthledger.llm.passage_rule import PassageRule
+from hearthledger.llm.shared_seeds import count_groups
 from hearthledger.llm.sieve import attach, narrow
 from hearthledger.llm.staging import stage
-from hearthledger.llm.words import NON_BLANK, Words, split_words
+from hearthledger.llm.words import NON_BLANK, split_words
 from hearthledger.operators.joins import lookup
-from hearthledger.operators.rows import aggregate
+from hearthledger.operators.rows import aggregate, derive, union_all
 from hearthledger.operators.sizing import spread
 
-_GROUP_BYTES = 1 << 20
-_ANCHORS = "doc_id long, start int, length int, source_id long, source_start int"
-_HOLDERS = "seed long, doc_id long, start int, asks boolean, follows boolean, around binary"
 _PASSAGE = "start int, end int, source_id long, source_start int, source_end int, identity double"
-
-
-@dataclass(frozen=True)
-class PassageRule:
-    """What counts as a repeated passage, and how it is looked for.
-
-    A passage has at least ``min_words`` words, which are runs of non-blanks with A-Z lower-cased,
-    and at most the share ``1 - min_identity`` of them edited. It begins and ends with two unedited
-    words, so that unrelated text cannot pad a shorter repeat. A chain pays ``gap_cost`` for each
-    word that it skips in either text.
-    """
-
-    min_words: int = 50
-    min_identity: float = 0.8
-    gap_cost: float = 0.05
-
-    @cached_property
-    def seed_words(self) -> int:
-        """The number of unedited words in a row that every passage has, wherever its edits fall."""
-        return min(math.ceil(kept / (edits + 1)) for kept, edits in self._worst_cases())
-
-    @cached_property
-    def min_anchored(self) -> int:
-        """The number of words that seeds cover in every passage."""
-        return min(kept - edits * (self.seed_words - 1) for kept, edits in self._worst_cases())
-
-    @property
-    def reach(self) -> int:
-        """The length from which a passage can be halved into parts of ``min_words`` words."""
-        return math.ceil(2 * self.min_words / self.min_identity)
-
-    def _worst_cases(self) -> Iterator[tuple[int, int]]:
-        """The fewest unedited words and the most edits, for each length of a passage."""
-        for length in range(self.min_words, self.reach + 1):
-            kept = math.ceil(round(length * self.min_identity, 9))
-            yield kept, length - kept
+_ROWS_AT_ONCE = 10_000
 
 
 def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -91,30 +45,25 @@ def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFra
 
     The columns are ``doc_id``, the word positions ``start`` and ``end`` (from 0, the end excluded),
     ``source_id``, ``source_start``, ``source_end`` and ``identity``. Passages from different
-    sources may overlap. All verbatim repeats are covered, and a seed stays uncovered only after
-    every earlier holder has been tried. Words that are covered are not traced to further sources.
+    sources may overlap. All verbatim repeats are covered. Edited ones are sought in all earlier
+    text that is not itself covered, and words that are covered are not traced to further sources.
 
     Repeats within a document do not count, and rows without an id take no part. Rows with the same
     id are one document, which is aligned by the longest of their texts.
     """
     texts = texts_of(docs).where("doc_id IS NOT NULL")
-    windows = _shared(texts, rule.min_words)
-    verbatim = stage(_by_pair(_anchors(stage(windows, "shared-windows"))), "verbatim-pairs")
-    seeds = stage(_shared(texts, rule.seed_words), "shared-seeds")
-
-    coded = map_texts(narrow(texts, seeds, "doc_id"), _encode, "doc_id long, text binary")
-    longest = "max(struct(length(text), text)).text"
-    coded = stage(aggregate(coded, ["doc_id"], text=longest), "word-hashes")
-
-    passages, asking = _aligned(rule, verbatim, coded), seeds
-    groups = count_groups(coded, _GROUP_BYTES)
-    for tries in 1, None:
-        asking = stage(_uncovered(asking, passages), "uncovered-seeds")
-        anchors = _holder_anchors(rule, seeds, asking, coded, groups, tries)
-        pairs = stage(_by_pair(anchors), "edited-pairs")
+    groups = count_groups(texts)
+    coded = stage(code_texts(texts, rule, groups), "coded-texts")
+
+    passages = _aligned(rule, verbatim_pairs(coded, rule, groups), coded)
+    pairs, stock = seeded_pairs(_with_spans(coded, passages), rule, groups)
+    passages = passages.unionByName(_aligned(rule, pairs, coded))
+    # First holders settle large families at once, and only what they leave meets all the others.
+    for first_only in True, False:
+        pairs = bridged_pairs(_with_spans(stock, passages), rule, first_only)
+        if pairs.isEmpty():
+            break
         passages = passages.unionByName(_aligned(rule, pairs, coded))
-        # A document that has found no first holder has been through all of them.
-        asking = asking.join(pairs.select("doc_id"), "doc_id", "left_semi")
     return passages.distinct()
 
 
@@ -139,195 +88,85 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     return cut.withColumn("kept", cut["kept"].cast("string"))
 
 
-def _shared(texts: DataFrame, k: int) -> DataFrame:
-    """The places of the k-mers that several documents have."""
-    columns = "seed long, doc_id long, start int, length int"
-    return with_shared_seeds(texts, partial(_kmers, k), _seed_rows, columns)
-
-
-def _kmers(k: int, shard: pa.RecordBatch) -> Seeds:
-    parts, rows_before = [], 0
-    for batch in small_batches([shard]):
-        words = split_words(batch["text"], NON_BLANK, lower=True)
-        kmers = window_hashes(words.hashes(), k)
-        picks = words.windows(k)
-        rows = words.owners()[picks]
-        starts, lengths = picks - words.offsets[rows], np.full(len(picks), k)
-        parts.append(Seeds(kmers[picks].view(np.int64), rows_before + rows, starts, lengths))
-        rows_before += len(batch)
-    return concatenate(parts)
-
-
-def _seed_rows(shard: pa.RecordBatch, shared: Seeds, bulks: np.ndarray) -> Columns:
-    return {
-        "seed": shared.keys,
-        "doc_id": shard["doc_id"].take(shared.rows),
-        "start": shared.starts,
-        "length": shared.lengths,
-    }
-
-
-def _anchors(seeds: DataFrame) -> DataFrame:
-    """Each seed with its first place in the earliest document that has it, if that is another."""
-    # Document and place as one number of fixed width, so that a hash aggregate finds the least.
-    place = "CAST(doc_id AS decimal(19)) * 2147483648 + start"
-    firsts = aggregate(seeds, ["seed"], place=f"min({place})").selectExpr(
-        "seed",
-        "(place - pmod(place, 2147483648)) DIV 2147483648 AS source_id",
-        "int(pmod(place, 2147483648)) AS source_start",
-    )
-    return lookup(seeds, firsts, ["seed"]).where("source_id < doc_id").drop("seed")
-
-
-def _uncovered(seeds: DataFrame, passages: DataFrame) -> DataFrame:
-    """The seeds that do not lie within a passage."""
+def _with_spans(coded: DataFrame, passages: DataFrame) -> DataFrame:
+    """Add the ``spans`` that are covered by now."""
     spans = aggregate(passages, ["doc_id"], spans="collect_set(struct(start, end))")
-    within = "exists(spans, span -> span.start <= start AND start + length <= span.end)"
-    marked = seeds.join(spans.hint("shuffle_hash"), "doc_id", "left")
-    return marked.where(f"spans IS NULL OR NOT {within}").drop("spans")
-
-
-def _holder_anchors(
-    rule: PassageRule,
-    seeds: DataFrame,
-    asking: DataFrame,
-    coded: DataFrame,
-    groups: int,
-    tries: int | None,
-) -> DataFrame:
-    """Each ``asking`` seed with its first ``tries`` possible sources, or with all for None."""
-    lasts = aggregate(asking, ["seed"], last_id="max(doc_id)")
-    earlier = lookup(seeds, lasts.hint("shuffle_hash"), ["seed"]).where("doc_id < last_id")
-    earlier = stage(earlier.selectExpr("seed", "doc_id", "start", "false AS asks"), "holders")
-    answerable = lookup(asking, earlier.select("seed").distinct(), ["seed"])
-    places = aggregate(
-        earlier.union(answerable.selectExpr("seed", "doc_id", "start", "true AS asks")),
-        ["doc_id"],
-        places="collect_list(struct(seed, start, asks))",
-    )
-    surround = partial(_surround, rule, arrow_schema(_HOLDERS))
-    holders = places.join(coded, "doc_id").mapInArrow(surround, _HOLDERS)
-    grouped = spread(holders.selectExpr("*", f"pmod(seed, {groups}) AS group"), "group")
-    pair_up = partial(_pair_up, rule, tries, arrow_schema(_ANCHORS))
-    return grouped.groupBy("group").applyInArrow(lambda rows: pair_up(rows), _ANCHORS)
-
-
-def _surround(
-    rule: PassageRule, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """A row for each place. It ``follows`` if the place before it asks for sources too."""
-    for batch in small_batches(batches):
-        columns = {name: [] for name in schema.names}
-        for doc_id, text, places in zip(batch["doc_id"], batch["text"], batch["places"]):
-            words = np.frombuffer(text.as_py(), np.uint32)
-            seeds, starts, asks = map(np.asarray, places.values.flatten())
-            distinct = np.unique(starts, return_index=True)[1]
-            distinct = distinct[starts[distinct] < len(words)]
-            asking, seeds, starts = set(starts[asks].tolist()), seeds[distinct], starts[distinct]
-            columns["seed"] += seeds.tolist()
-            columns["doc_id"] += [doc_id.as_py()] * len(starts)
-            columns["start"] += starts.tolist()
-            columns["asks"] += [start in asking for start in starts.tolist()]
-            columns["follows"] += [start - 1 in asking for start in starts.tolist()]
-            columns["around"] += map(bytes, surroundings(words, starts, rule.reach))
-        yield as_batch(columns, schema)
-
-
-def _pair_up(rule: PassageRule, tries: int | None, schema: pa.Schema, rows: pa.Table) -> pa.Table:
-    rows = rows.sort_by([(name, "ascending") for name in ("seed", "doc_id", "start")])
-    seeds, ids, starts, asks, follows = (
-        rows[name].to_numpy() for name in ("seed", "doc_id", "start", "asks", "follows")
-    )
-    around = np.frombuffer(b"".join(rows["around"].to_pylist()), np.uint16).reshape(len(rows), -1)
-    previous = around[:, rule.reach - 1].copy()
-    own_first = np.maximum.accumulate(np.arange(len(rows)) * run_heads(seeds, ids))
-    found = []
-    for low, high in pairwise([*np.flatnonzero(run_heads(seeds)).tolist(), len(rows)]):
-        holders, answers = None, {}
-        for row in (low + np.flatnonzero(asks[low:high] & (ids[low:high] > ids[low]))).tolist():
-            # A match that extends to the left is found from the seed before this one.
-            among = (previous[low : own_first[row]] != previous[row]) | (not follows[row])
-            if not among.any():
-                continue
-            if (question := (ids[row], follows[row], around[row].tobytes())) not in answers:
-                holders = holders or Holders(around[low:high], rule.min_words, rule.min_identity)
-                answers[question] = list(islice(holders.resembling(row - low, among), tries))
-            found += [(row, low + source) for source in answers[question]]
-    here, there = np.array(found, np.int64).reshape(-1, 2).T
-    lengths = np.full(len(here), rule.seed_words)
-    columns = ids[here], starts[here], lengths, ids[there], starts[there]
-    return pa.table(as_batch(dict(zip(schema.names, columns)), schema))
-
-
-def _by_pair(anchors: DataFrame) -> DataFrame:
-    """A flat list of each match's start, start in the source, and length, per pair of documents."""
-    return aggregate(
-        spread(anchors, "doc_id"),
-        ["doc_id", "source_id"],
-        anchors="flatten(collect_list(array(start, source_start, length)))",
-    )
+    return attach(coded, stage(spans, "covered-spans"), "doc_id")
 
 
 def _aligned(rule: PassageRule, pairs: DataFrame, coded: DataFrame) -> DataFrame:
-    """The passages along the anchors of ``pairs``."""
-    sources = narrow(coded.selectExpr("doc_id AS source_id", "text AS source"), pairs, "source_id")
-    by_document = aggregate(
-        spread(lookup(pairs, sources, ["source_id"]), "doc_id"),
-        ["doc_id"],
-        sources="collect_list(struct(source_id, anchors, source))",
+    """The passages of ``pairs``. A task gets a document's words and then its pairs one by one."""
+    is_copy = "anchors = array(start, source_start, end - start)"
+    is_copy += f" AND end - start >= {rule.min_words}"
+    copies = derive(pairs.where(is_copy), identity="1D").drop("anchors")
+    pairs = pairs.where(f"NOT ({is_copy})")
+
+    sources = narrow(coded.selectExpr("doc_id AS source_id", "text"), pairs, "source_id")
+    stretch = f"{CODE_BYTES} * source_start + 1, {CODE_BYTES} * (source_end - source_start)"
+    fetched = derive(lookup(pairs, sources, ["source_id"]), text=f"substr(text, {stretch})")
+    rows = spread(union_all([fetched, narrow(coded, pairs, "doc_id")]), "doc_id")
+    columns = f"{STRETCHES}, identity double"
+    aligned = rows.sortWithinPartitions("doc_id", "source_id", "start").mapInArrow(
+        partial(_align, rule, arrow_schema(columns)), columns
     )
-    columns = f"doc_id long, {_PASSAGE}"
-    align = partial(_align, rule, arrow_schema(columns))
-    documents = by_document.join(narrow(coded, pairs, "doc_id"), "doc_id")
-    return stage(documents.mapInArrow(align, columns), "aligned")
-
-
-def _encode(batch: pa.RecordBatch) -> Columns:
-    """Each text as a 32-bit hash per word, so that a range of words is a range of bytes."""
-    words = split_words(batch["text"], NON_BLANK, lower=True)
-    hashes = np.split(words.hashes().astype(np.uint32), words.offsets[1:-1])
-    return {"doc_id": batch["doc_id"], "text": [text.tobytes() for text in hashes]}
+    return stage(aligned, "aligned").unionByName(copies)
 
 
 def _align(
     rule: PassageRule, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches):
-        rows = [
-            dict(zip(schema.names, (document["doc_id"], *passage)))
-            for document in batch.to_pylist()
-            for passage in _passages(rule, document["text"], document["sources"])
-        ]
-        yield pa.RecordBatch.from_pylist(rows, schema)
-
-
-def _passages(rule: PassageRule, text: bytes, sources: list[dict]) -> Iterator[tuple]:
-    """One document's passages. Earlier sources, and the best chain of each, are aligned first.
-
-    Matches inside what is covered by then would add nothing.
-    """
-    words = memoryview(text).cast("I")
-    covered = bytearray(len(words))
+    rows = (row for batch in small_batches(batches) for row in batch.to_pylist())
+    passages = (
+        dict(zip(schema.names, (doc_id, *passage)))
+        for doc_id, group in groupby(rows, itemgetter("doc_id"))
+        for passage in _passages(rule, next(group)["text"], group)
+    )
+    while some := list(islice(passages, _ROWS_AT_ONCE)):
+        yield pa.RecordBatch.from_pylist(some, schema)
+
+
+def _passages(rule: PassageRule, text: bytes, pairs: Iterable[dict]) -> Iterator[tuple]:
+    """One document's passages. A pair whose anchors earlier sources have covered is passed over."""
+    words = np.maximum(words_of(text), OTHER_BLANK)
+    covered = np.zeros(len(words), bool)
+    for pair in pairs:
+        own, skipped = slice(pair["start"], pair["end"]), pair["source_start"]
+        triples = np.reshape(pair["anchors"], (-1, 3)) - [own.start, skipped, 0]
+        anchors = [Match(here, here + n, there, there + n) for here, there, n in triples.tolist()]
+        for found in _stretches(rule, anchors, words[own], words_of(pair["text"]), covered[own]):
+            start, end = own.start + found.start, own.start + found.end
+            if end - start >= rule.min_words and not covered[start:end].all():
+                covered[start:end] = True
+                origin = pair["source_id"], skipped + found.source_start, skipped + found.source_end
+                yield start, end, *origin, found.identity
+
+
+def _stretches(
+    rule: PassageRule, anchors: list[Match], words: np.ndarray, source: np.ndarray, done: np.ndarray
+) -> Iterator[Match]:
+    """Similar stretches of two texts, best chain first. The caller marks what it takes ``done``."""
 
     def is_open(match: Match) -> bool:
-        return 0 in covered[match.start : match.end]
-
-    def stretches(runs: list[Match], source: memoryview) -> Iterator[Match]:
-        for chain in collinear_chains(runs, rule.gap_cost):
-            anchored = sum(match.end - match.start for match in chain)
-            if anchored >= rule.min_anchored and any(map(is_open, chain)):
-                yield from align_chain(chain, words, source, rule.min_identity)
-        for run in filter(is_open, runs):
-            yield longest_through(run, words, source, rule.min_identity, rule.reach)
-
-    for pair in sorted(sources, key=itemgetter("source_id")):
-        source, flat = memoryview(pair["source"]).cast("I"), pair["anchors"]
-        triples = zip(flat[0::3], flat[1::3], flat[2::3])
-        for found in stretches(maximal_matches(triples, words, source), source):
-            if (length := found.end - found.start) >= rule.min_words:
-                covered[found.start : found.end] = b"\1" * length
-                origin = pair["source_id"], found.source_start, found.source_end
-                yield found.start, found.end, *origin, found.identity
+        return not done[match.start : match.end].all()
+
+    if not any(map(is_open, anchors)):
+        return
+    runs = shared_runs(words, source, rule.seed_words, anchors)
+    chains = [
+        chain
+        for chain in collinear_chains(runs, rule.gap_cost)
+        if sum(match.end - match.start for match in chain) >= rule.min_anchored
+    ]
+    for chain in chains:
+        if any(map(is_open, chain)):
+            yield from align_chain(chain, words.data, source.data, rule.min_identity)
+    # Text that repeats itself has a window at every word, and each can leave its end to the next.
+    windows = [anchor for anchor in anchors if anchor.end - anchor.start >= rule.min_words]
+    for window, next_start in zip(windows, [*(each.start for each in windows[1:]), len(words)]):
+        if is_open(window._replace(end=min(window.end, next_start))):
+            yield window
+    for run in filter(is_open, (run for chain in chains for run in chain)):
+        yield longest_through(run, words, source, rule.min_identity, rule.reach)
 
 
 def _cut(batch: pa.RecordBatch) -> Columns:

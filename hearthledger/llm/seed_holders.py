@@ -1,96 +1,97 @@
-"""Find the earlier holders of a seed with which a document may share a whole passage.
+"""Tell each shard of documents which documents have held its seeds before.
 
-An edit spoils two pairs of adjacent words at most, so the two sides of a passage have most of their
-pairs in common. That tells the sources of a passage from the many holders of a common phrase by the
-words around the seed alone. Equal hashes of different words only let more holders through.
+A shard offers only the first few places of each of its seeds, so however common a seed is, the task
+that looks after it gets a few places from each shard. That is enough to tell every shard all the
+earlier holders of a rare seed, and the first holder of a common one.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
-from numpy.typing import ArrayLike
-
-from hearthledger.llm.arrays import ranges
-
-_AT_ONCE = 256
-_ROUNDING = 1e-9
-# Text that repeats itself fills the index. Beyond so many entries, comparing a row is cheaper.
-_ENTRIES_PER_ROW = 400
-
-
-def surroundings(words: np.ndarray, starts: np.ndarray, reach: int) -> np.ndarray:
-    """A row per start: 16 bits of each word within ``reach`` of it, and 0 beyond the text."""
-    padded = np.pad(np.maximum(words.astype(np.uint16), 1), reach)
-    return sliding_window_view(padded, 2 * reach + 1)[starts]
-
-
-class Holders:
-    """The ``surroundings`` of all places of one seed, indexed by their pairs of adjacent words."""
-
-    def __init__(self, around: np.ndarray, min_words: int, min_identity: float) -> None:
-        self._reach, self._min_words = around.shape[1] // 2, min_words
-        self._min_source_words = math.floor(min_words * min_identity)
-        self._drift = math.ceil(self._reach * (1 - min_identity))
-        self._share = 2 * min_identity - 1
-        self._needed = math.ceil(self._share * min_words - 1 - _ROUNDING)
-        self._pairs = around[:, :-1].astype(np.uint32) << 16 | around[:, 1:]
-        self._real = (around[:, :-1] > 0) & (around[:, 1:] > 0)
-        rows, places = np.nonzero(self._real)
-        keys = self._keys(rows, places)
-        order = np.argsort(keys)
-        self._index, self._rows, self._places = keys[order], rows[order], places[order]
-
-    def resembling(self, row: int, among: np.ndarray) -> Iterator[int]:
-        """In order, the rows marked in ``among`` that may have a passage in common with ``row``."""
-        places = np.flatnonzero(self._real[row])
-        keys = self._keys(row, places)
-        lows = np.searchsorted(self._index, keys - self._drift)
-        sizes = np.searchsorted(self._index, keys + self._drift, "right") - lows
-        # The commonest pairs are granted to every holder instead of being looked up.
-        granted = max(self._needed * 4 // 5, 0)
-        rare = np.argsort(-sizes)[granted:]
-        likely = np.flatnonzero(among)
-        if sizes[rare].sum() < len(likely) * _ENTRIES_PER_ROW:
-            hits = np.bincount(self._rows[ranges(lows[rare], sizes[rare])], minlength=len(among))
-            likely = likely[hits[likely] + granted >= self._needed]
-        if sizes.sum() < len(likely) * _ENTRIES_PER_ROW:
-            likely = likely[self._wide(places, lows, sizes)[likely]]
-        for first in range(0, len(likely), _AT_ONCE):
-            others = likely[first : first + _AT_ONCE]
-            others = others[self._dense(others, [row], self._min_source_words)]
-            if len(others):
-                yield from others[self._dense([row], others, self._min_words)].tolist()
-
-    def _keys(self, rows: np.ndarray | int, places: np.ndarray) -> np.ndarray:
-        return self._pairs[rows, places].astype(np.int64) * 4 * self._reach + places
-
-    def _wide(self, places: np.ndarray, lows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """For each row, whether its pairs in these ranges of the index span a passage each side."""
-        entries, wide = ranges(lows, sizes), np.ones(len(self._pairs), bool)
-        rows = self._rows[entries]
-        own = np.repeat(places, sizes), self._min_words
-        for at, words in own, (self._places[entries], self._min_source_words):
-            first, last = np.full((2, len(wide)), self._reach)
-            np.minimum.at(first, rows, at)
-            np.maximum.at(last, rows, at)
-            wide &= last - first >= words - 2
-        return wide
-
-    def _dense(self, own: ArrayLike, other: ArrayLike, words: int) -> np.ndarray:
-        """Whether ``words`` or more own words over the seed begin, end and abound in shared pairs.
-
-        One side is a single row, which is compared with each row of the other side.
-        """
-        width, span = 2 * self._reach, max(words - 2, 0)
-        theirs = np.pad(self._pairs[other], ((0, 0), (self._drift, self._drift)))
-        shifted = sliding_window_view(theirs, width, axis=1)
-        shared = (shifted == self._pairs[own][:, None]).any(axis=1) & self._real[own]
-        gains, places = shared - self._share, np.arange(width)
-        totals = gains.cumsum(axis=1)
-        before = np.where(shared & (places <= self._reach), totals - gains, np.inf)
-        after = np.where(shared & (places >= self._reach), totals, -np.inf)
-        best = after[:, span:] - np.minimum.accumulate(before, axis=1)[:, : width - span]
-        enough = shared.sum(axis=1) >= self._needed
-        return enough & (best.max(axis=1) >= self._share - 1 - _ROUNDING)
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from hearthledger.llm.arrays import ranges, run_heads, stable_order
+from hearthledger.llm.batches import Columns, arrow_schema, as_batch, bundle, flat, list_lengths
+from hearthledger.llm.shared_seeds import in_shards
+
+_PLACES = """group int, sender int, keys array<long>, doc_ids array<long>, starts array<int>,
+    common array<boolean>"""
+
+
+class Places(NamedTuple):
+    """Parallel arrays: a seed's hash, where it stands, and whether it is known to be common."""
+
+    keys: np.ndarray
+    doc_ids: np.ndarray
+    starts: np.ndarray
+    common: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> "Places":
+        """The places that an index or mask selects."""
+        return Places(*(column[chosen] for column in self))
+
+
+def with_earlier_holders(
+    texts: DataFrame,
+    groups: int,
+    few: int,
+    offer: Callable[[pa.Table], Places],
+    emit: Callable[[pa.Table, Places], Columns],
+    columns: str,
+) -> DataFrame:
+    """What ``emit`` makes of each of ``groups`` shards of ``texts`` and the holders of its seeds.
+
+    ``offer`` gives a shard's places, ordered by key and document. A seed is common if it has more
+    than ``few`` places in all shards together. The holders come ordered by key.
+    """
+    shards, places, result = in_shards(texts, groups), arrow_schema(_PLACES), arrow_schema(columns)
+
+    def send(shard: pa.Table) -> pa.Table:
+        own = offer(shard)
+        own = own.take(np.arange(len(own.keys)) - _firsts(own.keys) <= few)
+        return _bundles(places, shard, own.keys % groups, own)
+
+    def receive(shard: pa.Table, answers: pa.Table) -> pa.Table:
+        holders = _unbundled(answers)
+        return pa.table(as_batch(emit(shard, holders.take(np.argsort(holders.keys))), result))
+
+    offers = shards.applyInArrow(send, _PLACES).groupBy("group")
+    answers = offers.applyInArrow(lambda offered: _answer(few, places, offered), _PLACES)
+    return shards.cogroup(answers.groupBy("group")).applyInArrow(receive, columns)
+
+
+def _answer(few: int, schema: pa.Schema, offers: pa.Table) -> pa.Table:
+    places = _unbundled(offers)
+    order = stable_order(places.doc_ids)
+    order = order[stable_order(places.keys[order])]
+    places = places.take(order)
+    senders = np.repeat(offers["sender"].to_numpy(), list_lengths(offers["keys"]))[order]
+    firsts = _firsts(places.keys)
+    common = np.bincount(firsts)[firsts] > few
+
+    # What precedes a sender's last place of a seed includes all that precedes its others.
+    askers = firsts << 32 | senders
+    lasts = stable_order(askers)[::-1]
+    lasts = lasts[run_heads(askers[lasts])]
+    counts = np.where(common[lasts], 1, lasts - firsts[lasts])
+    holders = places._replace(common=common).take(ranges(firsts[lasts], counts))
+    return _bundles(schema, offers, np.repeat(senders[lasts], counts), holders)
+
+
+def _firsts(keys: np.ndarray) -> np.ndarray:
+    """For each of the sorted ``keys``, the index of the first that equals it."""
+    return np.maximum.accumulate(np.arange(len(keys)) * run_heads(keys))
+
+
+def _bundles(schema: pa.Schema, own: pa.Table, groups: np.ndarray, places: Places) -> pa.Table:
+    # In the order of their documents, the ids take next to no room in a compressed shuffle.
+    order = stable_order(places.doc_ids)
+    bundles = bundle(groups[order], **places.take(order)._asdict())
+    sender = np.full(len(bundles["group"]), own["group"][0].as_py())
+    return pa.table(as_batch({**bundles, "sender": sender}, schema))
+
+
+def _unbundled(bundles: pa.Table) -> Places:
+    return Places(*(flat(bundles[name]) for name in Places._fields))

@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hearthledger.llm.batches import Columns, arrow_schema, as_batch, bundle, flat, list_lengths
@@ -48,20 +48,27 @@ def count_groups(texts: DataFrame, group_bytes: int = _SHARD_BYTES) -> int:
     return max(math.ceil(size / group_bytes), texts.sparkSession.sparkContext.defaultParallelism)
 
 
+def in_shards(texts: DataFrame, count: int) -> GroupedData:
+    """The rows dealt by ``doc_id`` into so many groups, in one shuffle however often it is read."""
+    shard = F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")
+    return texts.withColumn("group", shard).repartition("group").groupBy("group")
+
+
 def with_shared_seeds(
     texts: DataFrame,
     find: Callable[[pa.RecordBatch], Seeds],
     emit: Callable[[pa.RecordBatch, Seeds, np.ndarray], Columns],
     columns: str,
+    count: int | None = None,
 ) -> DataFrame:
     """What ``emit`` makes of each shard of ``texts`` and its shared seeds, as from ``find``.
 
     Its third argument bounds, for each seed, the summed length of its occurrences in the whole
     corpus, or is 0 if only this shard has it. A few unshared seeds may pass; no shared one is lost.
+    There are ``count`` shards, by default as from ``count_groups``.
     """
-    count = count_groups(texts)
-    shard = F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")
-    shards = texts.withColumn("group", shard).repartition("group").groupBy("group")
+    count = count or count_groups(texts)
+    shards = in_shards(texts, count)
     tags, result = arrow_schema(_TAGS), arrow_schema(columns)
 
     offered = shards.applyInArrow(lambda texts: _offer(find, count, tags, texts), _TAGS)

@@ -2,6 +2,9 @@
 
 from itertools import product
 
+import numpy as np
+
+from hearthledger.llm import passage_dedup
 from hearthledger.llm.passage_dedup import remove_repeated_passages
 from tests.llm.brute_force import blank_split, edit_distance, lower, windows
 from tests.llm.corpus import Writer, by_id, documents, mixed_texts
@@ -83,3 +86,67 @@ def test_passages_with_up_to_a_fifth_edited_are_found_wherever_the_edits_fall(sp
             own = texts[2 * n + 1].split()[each.start : each.end]
             other = texts[each.source_id].split()[each.source_start : each.source_end]
             assert 5 * edit_distance(own, other) <= max(len(own), len(other))
+
+
+def covered_by_any_alignment(words, source):
+    """The words within any passage, from the edit distances of all stretches of both texts."""
+    equal = np.array(words)[:, None] == np.array(source)
+    twins, covered = np.argwhere(equal[:-1, :-1] & equal[1:, 1:]).tolist(), set()
+    for start, origin in twins:
+        steps = np.arange(len(source) - origin + 1)
+        table = [steps]
+        for same in equal[start:, origin:]:
+            above = table[-1]
+            row = np.append(above[0] + 1, np.minimum(above[:-1] + ~same, above[1:] + 1))
+            table.append(np.minimum.accumulate(row - steps) + steps)
+        for own, other in ((here + 2 - start, there + 2 - origin) for here, there in twins):
+            if own >= 50 and other >= 2 and 5 * table[own][other] <= max(own, other):
+                covered.update(range(start, start + own))
+    return covered
+
+
+def covered_words(spark, texts):
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    found = by_id(remove_repeated_passages(docs), "passages")
+    return [{at for each in found[n] for at in range(*each[:2])} for n in range(len(texts))]
+
+
+def test_rare_and_popular_edited_passages_are_found_like_by_an_exhaustive_aligner(spark):
+    writer, texts, copies = Writer(14), [], {2: [], 30: []}
+    for family in [2] * 30 + [30] * 3:
+        passage, first = writer.text(writer.random.randint(55, 90)), len(texts)
+        variants = [writer.edited(passage, writer.random.randint(4, 16)) for _ in range(family)]
+        texts += [writer.words(5) + each.split() + writer.words(5) for each in [passage, *variants]]
+        copies[family] += [(n, first) for n in range(first + 1, len(texts))]
+
+    found = covered_words(spark, texts)
+    for pairs in copies.values():
+        expected = {n: covered_by_any_alignment(texts[n], texts[first]) for n, first in pairs}
+        recalled = sum(len(found[n] & expected[n]) for n in expected)
+        assert recalled >= 0.95 * sum(map(len, expected.values())) > 2000
+        assert not any(found[first] for _, first in pairs)
+
+
+def test_a_passage_of_nothing_but_stock_phrases_is_found_behind_all_their_holders(spark):
+    writer = Writer(15)
+    lines = [writer.words(count) for count in (20, 20, 20, 20)]
+    texts = [writer.words(70) + line + writer.words(70) for line in lines * 20]
+    # The decoy has the same two ends, so it is the first holder of every bridge but no source.
+    for middle in lines[3], lines[1], lines[1], lines[1]:
+        texts.append(lines[0] + writer.words(1) + middle + writer.words(1) + lines[2])
+    assert covered_words(spark, texts) == [set()] * 82 + [set(range(62))] * 2
+
+
+def test_the_holders_of_a_common_line_cost_one_alignment_each(spark, monkeypatch):
+    writer, pairs, aligned = Writer(16), [], passage_dedup._aligned
+    monkeypatch.setattr(passage_dedup, "_aligned", lambda *a: pairs.append(a[1]) or aligned(*a))
+    line = writer.words(30)
+    texts = [writer.words(25) + line + writer.words(25) for _ in range(20_000)]
+    assert not any(covered_words(spark, texts))
+    assert sum(each.count() for each in pairs) < 1.01 * len(texts)
+
+
+def test_long_texts_that_repeat_themselves_are_covered_by_few_passages(spark):
+    docs = documents(spark, enumerate(["a b " * 30, "a b " * 10_000, "b a " * 10_000]))
+    found = by_id(remove_repeated_passages(docs), "n_removed", "size(passages) < 1000")
+    assert found == {0: (0, True), 1: (20_000, True), 2: (20_000, True)}
