@@ -21,10 +21,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Regex
+from tokenizers import PreTokenizedString, Regex
 from tokenizers.pre_tokenizers import Split
 
-from hearthledger.llm.arrays import offsets_of, ranges
+from hearthledger.llm.arrays import offsets_of
 from hearthledger.llm.batches import Columns, map_texts, small_batches, texts_of, utf8
 from hearthledger.llm.prefix_sums import prefix_sums
 from hearthledger.llm.sieve import narrow
@@ -32,8 +32,9 @@ from hearthledger.llm.staging import stage
 from hearthledger.llm.words import ALPHANUMERIC
 from hearthledger.operators.rows import aggregate, derive, union_all
 
-# The pre-tokenizer keeps some hundred bytes for each word, so it gets a text piece by piece.
-_PIECE = re.compile(rf"(?s).{{1,8192}}(?:{ALPHANUMERIC})?".encode())
+# The pre-tokenizer's time and memory for a word grow with its input, so it gets a text in pieces.
+_PIECE = re.compile(rf"(?s).{{1,512}}(?:{ALPHANUMERIC})?")
+_AS_ASCII = bytes(range(128)) + b"x" * 128
 _SIZES = "doc_id long, n_words long, n_features long"
 
 
@@ -128,31 +129,26 @@ def _hash_texts(features: Features, batch: pa.RecordBatch) -> Columns:
 
 
 def _word_offsets(splitter: Split, text: bytes) -> np.ndarray:
-    """A row with the start and the end of each word.
+    """A row with the start and the end of each word, in bytes.
 
-    The pattern treats all beyond ASCII alike. So it may see each byte as a character, and then its
-    offsets count bytes.
+    All beyond ASCII is part of a word, so the splitter is shown a letter for each such byte.
     """
     found = [np.empty(0, np.int64)]
-    for piece in _PIECE.finditer(text):
-        pairs = map(itemgetter(1), splitter.pre_tokenize_str(piece[0].decode("latin-1")))
+    for piece in _PIECE.finditer(text.translate(_AS_ASCII).decode()):
+        splitter.pre_tokenize(words := PreTokenizedString(piece[0]))
+        pairs = map(itemgetter(1), words.get_splits(offset_type="byte"))
         found.append(np.fromiter(chain.from_iterable(pairs), np.int64) + piece.start())
     return np.concatenate(found).reshape(-1, 2)
 
 
 def _run_buckets(features: Features, text: bytes, offsets: np.ndarray) -> np.ndarray:
-    """With one space after each word, a run is a window between the offsets of two words."""
-    widths = offsets[:, 1] - offsets[:, 0] + 1
-    edges = offsets_of(widths)
-    spaced = np.frombuffer(text + b" ", np.uint8)[ranges(offsets[:, 0], widths)]
-    spaced[edges[1:] - 1] = ord(" ")
-    joined, starts, ends = spaced.tobytes(), edges[:-1].tolist(), (edges[1:] - 1).tolist()
-    windows = (
-        joined[start:end]
-        for further in range(features.longest_run)
-        for start, end in zip(starts, ends[further:])
-    )
-    checksums = np.fromiter(map(zlib.crc32, windows), np.uint32)
+    """The bucket of each window of offset pairs. Each continues the checksum of a shorter one."""
+    words = [text[start:end] for start, end in zip(*offsets.T.tolist())]
+    spaced = [b" " + word for word in words]
+    runs = [list(map(zlib.crc32, words))]
+    for further in range(1, features.longest_run):
+        runs.append(list(map(zlib.crc32, spaced[further:], runs[-1])))
+    checksums = np.fromiter(chain.from_iterable(runs), np.int64)
     return (checksums % features.buckets).astype(features.dtype)
 
 
