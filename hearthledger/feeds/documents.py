@@ -20,6 +20,8 @@ FETCH = ["fetched_at", "fetch_id"]
 OLDEST_FIRST = "fetched_at, fetch_id"
 NEWEST_FIRST = "fetched_at DESC, fetch_id DESC"
 
+_MOST_LISTED_IDS = 2000
+
 
 def of_feed(documents: DataFrame, feed: str) -> DataFrame:
     """The documents of one feed."""
@@ -37,6 +39,12 @@ def latest_per_market(documents: DataFrame, feed: str) -> DataFrame:
 
 
 def latest_per(documents: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each key's last document. It is chosen on the narrow columns, so no body is ranked."""
+    """Each key's last document. It is chosen on the narrow columns, so no body is ranked.
+
+    Few ids become a filter, by which the scan skips the other bodies. More are stored and joined.
+    """
     latest = first_per_key(documents.select(*by, *FETCH), by, NEWEST_FIRST).select("fetch_id")
-    return documents.join(materialize(latest, "latest-documents"), "fetch_id", "left_semi")
+    ids = [f"{fetch_id}L" for (fetch_id,) in latest.take(_MOST_LISTED_IDS + 1)]
+    if len(ids) > _MOST_LISTED_IDS:
+        return documents.join(materialize(latest, "latest-documents"), "fetch_id", "left_semi")
+    return documents.where(f"fetch_id IN ({', '.join(ids) or 'NULL'})")

@@ -5,7 +5,7 @@ to, and an append happens wholly or not at all. Running one again is therefore a
 documents are quarantined first, since their days are never looked at again after the append.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +19,12 @@ from hearthledger.operators import increments
 from hearthledger.operators.increments import newer_than
 from hearthledger.operators.keys import upsert
 from hearthledger.operators.rows import aggregate, first_per_key, union_all
-from hearthledger.settings import (
-    BASE_CURRENCY,
-    DEFAULT_AS_OF,
-    FOREIGN_CURRENCIES,
-    HISTORY_START,
-    SHARE_CODE_PREFIX,
+from hearthledger.settings import DEFAULT_AS_OF, HISTORY_START, SHARE_CODE_PREFIX
+from hearthledger.sources.currencies import (
+    EURO_BASE,
+    Currencies,
+    record_currencies,
+    store_currencies,
 )
 from hearthledger.sources.files import landed_documents
 from hearthledger.sources.quarantine import accepted, extend_quarantine
@@ -39,7 +39,6 @@ from hearthledger.sources.tables import (
     RATES,
     STOCKS,
     Table,
-    rates_in,
 )
 
 # Rates are wanted from the first day of the history itself, everything else from the day after.
@@ -56,10 +55,11 @@ def missing_days(
         days = increments.missing_days(store.read_newest(table), table.day, default, as_of)
         return days.withColumns({"feed": F.lit(feed), "request_day": format_day("day", style)})
 
+    rate_table = store_currencies(store).rates
     days = union_all(
         [
             due(documents.DAILY_QUOTES, PRICES, HISTORY_START, DayStyle.DOTTED),
-            due(documents.FX_RATES, RATES, _BEFORE_FIRST_RATE, DayStyle.ISO),
+            due(documents.FX_RATES, rate_table, _BEFORE_FIRST_RATE, DayStyle.ISO),
         ]
     )
     filled = store.read(DOCUMENTS).where(
@@ -89,9 +89,13 @@ def extract_live_quotes(
     return found.select("fetch_id", "position", "market_id", "b_date", "ticker", "price")
 
 
-def extract_fx_rates(spark: SparkSession, input_dir: str) -> DataFrame:
+def extract_fx_rates(
+    spark: SparkSession, input_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """List each day's exchange rates with the document that they are taken from."""
-    checked = rates.check_rate_documents(Store(spark, input_dir).read(DOCUMENTS))
+    store = Store(spark, input_dir, store_dir)
+    money = store_currencies(store)
+    checked = rates.check_rate_documents(store.read(DOCUMENTS), money.base, money.listed)
     return rates.extract_fx_rates(checked).select(*rates.RATE_COLUMNS, "fetch_id")
 
 
@@ -116,9 +120,11 @@ def load_daily_quotes(
 ) -> DataFrame:
     """Append the quotes of the days since the last stored one, and return them."""
     store = Store(spark, input_dir, store_dir)
-    pages = _pending(store, PRICES, HISTORY_START, as_of)
-    extend_quarantine(store, "price_lists", quotes.check_price_lists(pages))
-    new = quotes.first_quotes(_stock_quotes(store, pages, share_prefix)).select(*QUOTE_KEY, "price")
+    pages = _pending(store, [PRICES], HISTORY_START, as_of)
+    parsed = materialize(quotes.parse_price_lists(pages), "price-lists")
+    extend_quarantine(store, "price_lists", parsed)
+    listed = quotes.listed_quotes(parsed, quotes.share_codes(store.read(STOCKS), share_prefix))
+    new = quotes.first_quotes(listed).select(*QUOTE_KEY, "price")
     return store.append(PRICES, new).select(*new.columns)
 
 
@@ -140,7 +146,7 @@ def load_quote_archive(
         followed = spark.createDataFrame([(code,) for code in set(codes)], "code string")
     else:
         followed = quotes.share_codes(store.read(STOCKS))
-    pages = _pending(store, QUOTE_ARCHIVE, first_day - timedelta(days=1), as_of)
+    pages = _pending(store, [QUOTE_ARCHIVE], first_day - timedelta(days=1), as_of)
     new = quotes.first_quotes(quotes.extract_daily_quotes(pages, followed), "code")
     store.append(QUOTE_ARCHIVE, new.selectExpr("b_date AS day", "code AS ticker", "price"))
     return store.read(QUOTE_ARCHIVE)
@@ -171,13 +177,17 @@ def load_fx_rates(
     input_dir: str,
     store_dir: str | None = None,
     as_of: date = DEFAULT_AS_OF,
-    base_currency: str = BASE_CURRENCY,
-    currencies: Sequence[str] = FOREIGN_CURRENCIES,
+    base_currency: str | None = None,
+    currencies: Sequence[str] = (),
 ) -> DataFrame:
-    """Append the rates of the days since the last stored one to the base's table; return them."""
-    store, table = Store(spark, input_dir, store_dir), rates_in(base_currency)
-    new = _new_rates(store, table, as_of, base_currency, currencies)
-    return store.append(table, new).select(*rates.RATE_COLUMNS)
+    """Append the rates of the days since the last stored one, and return them.
+
+    Base and currencies are the store's. Other ``currencies`` may be named, but no other base.
+    """
+    store = Store(spark, input_dir, store_dir)
+    money = store_currencies(store, base_currency, currencies)
+    new = _new_rates(store, [money.rates], as_of, money)
+    return store.append(money.rates, new).select(*rates.RATE_COLUMNS)
 
 
 def change_base_currency(
@@ -185,18 +195,32 @@ def change_base_currency(
     input_dir: str,
     store_dir: str | None = None,
     as_of: date = DEFAULT_AS_OF,
-    base_currency: str = "EUR",
-    currencies: Sequence[str] = ("CZK", "USD", "GBP", "CHF"),
+    base_currency: str = EURO_BASE.base,
+    currencies: Sequence[str] = EURO_BASE.listed,
+    quote_currency: str | None = None,
 ) -> DataFrame:
-    """Build and return the rate table of another base currency.
+    """Make another currency the base of the store and all later jobs; return its rate table.
 
-    The history in ``exchange_rate`` is restated, and the days since are loaded from documents in
-    the new base. From then on, ``load_fx_rates`` with the same settings keeps the table up to date.
+    The stored rates are restated, and the days since are loaded from documents in the new base.
+    Quotes and dividends stay as they are; ``quote_currency`` only corrects what they are said to be
+    in. The setting changes last, so after a stop the store is still wholly in its old base.
     """
     store = Store(spark, input_dir, store_dir)
-    restated = rates.restate_rates(store.read(RATES), base_currency, currencies)
-    loaded = _new_rates(store, RATES, as_of, base_currency, currencies)
-    return store.replace(rates_in(base_currency), union_all([restated, loaded]))
+    old = store_currencies(store)
+    new = Currencies(base_currency, tuple(currencies), quote_currency or old.quotes)
+
+    # The original history is the source for as far as it goes, so that none of it is rounded twice.
+    history = {RATES: store.read(RATES)}
+    if old.rates is not RATES:
+        history[old.rates] = newer_than(store.read(old.rates), history[RATES], "b_date")
+    parts = [
+        days if table is new.rates else rates.restate_rates(days, new.base, new.listed)
+        for table, days in history.items()
+    ]
+    parts.append(_new_rates(store, {RATES, old.rates}, as_of, new))
+    written = store.replace(new.rates, union_all(parts))
+    record_currencies(store, new)
+    return written
 
 
 def load_index(
@@ -223,22 +247,23 @@ def load_gdp(
     return _append_series(store, GDP, records)
 
 
-def _pending(store: Store, table: Table, default: date, as_of: date) -> DataFrame:
-    """The documents for the days between the last one of ``table`` and ``as_of``."""
-    stored_days = store.read_newest(table).selectExpr(f"{table.day} AS b_date")
+def _pending(store: Store, after: Collection[Table], default: date, as_of: date) -> DataFrame:
+    """The documents for the days between the last one of some tables and ``as_of``.
+
+    The last day is looked up first, so that the scan can skip the files of all earlier ones.
+    """
+    stored = [store.read_newest(table).selectExpr(f"{table.day} AS day") for table in after]
+    (mark,) = union_all(stored).selectExpr("string(max(day))").first()
     finished = documents.before(store.read(DOCUMENTS), as_of)
-    return newer_than(finished, stored_days, "b_date", default)
+    return finished.where(f"b_date > DATE'{mark or default}'")
 
 
-def _new_rates(
-    store: Store, after: Table, as_of: date, base_currency: str, currencies: Sequence[str]
-) -> DataFrame:
-    """The rates for the days after the last one of a table. Unusable documents are quarantined."""
+def _new_rates(store: Store, after: Collection[Table], as_of: date, money: Currencies) -> DataFrame:
+    """The rates for the days after those of some tables. Unusable documents are quarantined."""
     pending = _pending(store, after, _BEFORE_FIRST_RATE, as_of)
-    checked = rates.check_rate_documents(pending, base_currency, currencies)
+    checked = rates.check_rate_documents(pending, money.base, money.listed)
     checked = materialize(checked, "rate-documents")
-    subject = "fx_rates" if base_currency == BASE_CURRENCY else f"fx_rates_{base_currency}"
-    extend_quarantine(store, subject, checked)
+    extend_quarantine(store, f"fx_rates{money.rates.name.removeprefix(RATES.name)}", checked)
     return rates.extract_fx_rates(checked)
 
 

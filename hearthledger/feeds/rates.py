@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthledger.feeds.documents import FETCH, FX_RATES, OLDEST_FIRST, of_feed
-from hearthledger.functions.exact import cents, ratio
+from hearthledger.functions.exact import millionths, ratio
 from hearthledger.operators.rows import compute_once, first_per_key
 from hearthledger.settings import BASE_CURRENCY, FOREIGN_CURRENCIES
 from hearthledger.sources.quarantine import accepted, first_problem
@@ -74,13 +74,15 @@ def extract_fx_rates(checked: DataFrame) -> DataFrame:
 
 def restate_rates(rates: DataFrame, base: str, currencies: Sequence[str]) -> DataFrame:
     """The rates of ``base`` and ``currencies`` in ``base``, on the days when that has a price."""
-    units = rates.where(F.col("currency") == base).where("price > 0")
+    exact = millionths("fine_price" if "fine_price" in rates.columns else "price")
+    rates = rates.selectExpr("b_date", "currency", f"{exact} AS worth")
+    units = rates.where(F.col("currency") == base).where("worth > 0")
     wanted = rates.where(F.col("currency").isin(base, *_others(base, currencies)))
-    return wanted.join(units.selectExpr("b_date", "price AS unit"), "b_date").selectExpr(
+    return wanted.join(units.selectExpr("b_date", "worth AS unit"), "b_date").selectExpr(
         "b_date",
         "currency",
-        f"{ratio(cents('price'), cents('unit'), 2)} AS price",
-        f"{ratio(cents('price'), cents('unit'), 6)} AS fine_price",
+        f"{ratio('worth', 'unit', 2)} AS price",
+        f"{ratio('worth', 'unit', 6)} AS fine_price",
         "'restated' AS origin",
     )
 

@@ -14,6 +14,11 @@ def cents(amount: str) -> str:
     return f"try_cast(({amount}) * 100 AS BIGINT)"
 
 
+def millionths(amount: str) -> str:
+    """A decimal with up to six places as a whole number of millionths."""
+    return f"try_cast(({amount}) * 1000000 AS BIGINT)"
+
+
 def from_cents(hundredths: str) -> str:
     """The inverse of ``cents``, as ``decimal(18,2)``."""
     return _as_decimal(hundredths, 2)
@@ -61,7 +66,8 @@ def over_product(value: str, factors: str, unit: int) -> str:
             'digits', array_append(done.digits, {partial} div factor), 'rest', {partial} % factor
         )
     ).digits"""
-    dividend = f"CAST(array(2L * ({value})) || array_repeat(0L, size({factors})) AS ARRAY<BIGINT>)"
+    doubled = f"try_multiply(2L, {value})"
+    dividend = f"CAST(array({doubled}) || array_repeat(0L, size({factors})) AS ARRAY<BIGINT>)"
     return f"""aggregate(
         aggregate({factors}, {dividend}, {divide}),
         0L,
@@ -75,6 +81,19 @@ def ratio(numerator: str, denominator: str, scale: int) -> str:
     return _as_decimal(scaled(numerator, 10**scale, denominator), scale)
 
 
+def times_rate(whole: str, rate: str) -> str:
+    """A whole number times a ``decimal(18,6)``, rounded to a whole number."""
+    return f"try_cast(round(CAST({whole} AS DECIMAL(19,0)) * {rate}) AS BIGINT)"
+
+
+def scaled_amount(amount: str, times: str, over: str) -> str:
+    """A decimal of six places times one whole number over another, as ``decimal(18,2)``."""
+    product = f"try_multiply({amount}, CAST({times} AS DECIMAL(19,0)))"
+    fits = f"abs(try_divide(double({product}), {over})) < 2E16"
+    halves = f"({product} div (CAST({over} AS DECIMAL(19,0)) * 0.005))"
+    return f"try_cast(IF({fits}, {halves}, NULL) * 0.005 AS DECIMAL(18,2))"
+
+
 def truncate_to(value: str, scale: int) -> str:
     """Cut a number toward zero, as ``decimal(18, scale)``: -5.678 becomes -5.67."""
     cut = f"IF({value} >= 0, floor({value}, {scale}), ceil({value}, {scale}))"

@@ -12,6 +12,7 @@ DAWN = "DATE'0001-01-01'"
 
 # Time is cut into buckets of 2 ** 7 days.
 _BUCKET_BITS = 7
+TIME_BUCKET = "time_bucket"
 _UNDATED, _NEVER = -(2**31), 2**31 - 1
 
 
@@ -35,9 +36,11 @@ def as_of_join(
     large share of the rows spreads over its buckets, which adaptive execution can split further.
 
     Finding the buckets reads ``rows`` a second time. Where that is costly, ``like`` names a cheaper
-    table with the same keys and time buckets.
+    table with the same keys and time buckets. Rows that are stored in buckets of their key and a
+    ``TIME_BUCKET`` column are joined where they lie.
     """
     day_no, bucket = _day_number(day), time_bucket(day)
+    stored_bucket = TIME_BUCKET if TIME_BUCKET in rows.columns else bucket
     occupied = rows if like is None else like
     bucket_starts = occupied.selectExpr(key, f"{bucket} << {_BUCKET_BITS} AS _from").distinct()
 
@@ -57,7 +60,7 @@ def as_of_join(
     )
 
     in_span = F.expr(
-        f"{key} = _key AND {bucket} = (_from >> {_BUCKET_BITS}) "
+        f"{key} = _key AND {stored_bucket} = (_from >> {_BUCKET_BITS}) "
         f"AND {day_no} >= _from AND {day_no} < _until"
     )
     return rows.join(spans.hint("shuffle_hash"), in_span, "left").drop("_key", "_from", "_until")

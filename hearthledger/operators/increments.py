@@ -11,7 +11,7 @@ from hearthledger.operators.rows import aggregate
 
 def high_water_mark(rows: DataFrame, day: str, default: date | None = None) -> Column:
     """The latest ``day`` of the whole table, or ``default`` without one, as a scalar subquery."""
-    return rows.agg(F.ifnull(F.max(day), F.lit(default))).scalar()
+    return rows.agg(F.ifnull(F.max(day), F.lit(default and str(default)).cast("date"))).scalar()
 
 
 def latest_day_snapshot(rows: DataFrame, day: str) -> DataFrame:

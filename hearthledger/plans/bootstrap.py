@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthledger.cashflow import codes
 from hearthledger.concurrency import together
 from hearthledger.operators.rows import union_all
+from hearthledger.plans.maintenance import rewrite
 from hearthledger.plans.views import register_ledger_view, register_tables
 from hearthledger.sources import tables
+from hearthledger.sources.currencies import store_currencies
 from hearthledger.sources.exports import load_table, verify_export
 from hearthledger.sources.store import Store, empty
 from hearthledger.sources.tables import Table
@@ -44,7 +46,7 @@ def init_store(
             rows = empty(spark, table)
         else:
             rows = load_table(spark, input_dir, table)
-        return _summary(table, store.replace(table, rows))
+        return _summary(table, rewrite(store, table, rows))
 
     written = [*tables.BASE_TABLES, *_CODE_ROWS]
     summaries = together(spark, *(partial(take_over, table) for table in written))
@@ -58,7 +60,9 @@ def high_water_marks(
 ) -> DataFrame:
     """Show each base table's size and date range, to see at a glance how far the loads have got."""
     store = Store(spark, input_dir, store_dir)
-    return union_all([_summary(table, store.read(table)) for table in tables.BASE_TABLES])
+    rates = store_currencies(store).rates
+    in_use = [rates if table is tables.RATES else table for table in tables.BASE_TABLES]
+    return union_all([_summary(table, store.read(table)) for table in in_use])
 
 
 def _summary(table: Table, rows: DataFrame) -> DataFrame:

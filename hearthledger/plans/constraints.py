@@ -9,6 +9,7 @@ from hearthledger.cashflow import codes
 from hearthledger.macro.jobs import all_series
 from hearthledger.operators.rows import aggregate, union_all
 from hearthledger.sources import tables
+from hearthledger.sources.currencies import store_currencies
 from hearthledger.sources.store import Store
 from hearthledger.sources.tables import ACCOUNTS, STOCKS, Table
 
@@ -71,6 +72,8 @@ def check_constraints(
 def count_violations(store: Store, constraints: Constraints) -> Iterator[DataFrame]:
     """Rows of ``table_name``, ``rule`` and ``violations``, one for each rule of a table."""
     table, parent = constraints.table, constraints.parent
+    if table is tables.RATES:
+        table = store_currencies(store).rates
     rows = all_series(store) if table is tables.MACRO_SERIES else store.read(table)
 
     def totals(groups: DataFrame, **counts: str) -> DataFrame:

@@ -1,9 +1,16 @@
 """Keep a long-lived store quick to read."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthledger.operators.rows import aggregate
 from hearthledger.plans.views import existing_tables
 from hearthledger.sources.store import Store
+from hearthledger.sources.tables import LOADED_CELLS, Table
+from hearthledger.workbooks.manifest import cells_last_loaded
+
+_BUCKET_ROWS = 10_000_000
 
 
 def compact_store(
@@ -19,6 +26,22 @@ def compact_store(
     unused = []
     for table in existing_tables(store):
         if len(store.current_writes(table)) > max_writes and not table.order:
-            store.replace(table, store.read(table))
+            rows = cells_last_loaded(store) if table is LOADED_CELLS else store.read(table)
+            rewrite(store, table, rows)
         unused += [(table.name, folder) for folder in store.unused_folders(table)]
     return spark.createDataFrame(unused, "table_name string, unused_folder string")
+
+
+def rewrite(store: Store, table: Table, rows: DataFrame) -> DataFrame:
+    """Make ``rows`` the whole table, in buckets if it has any, and return them as read back.
+
+    A bucket is read by one task. So rows with a key that is too common for one stay unbucketed, and
+    their joins shuffle and split it.
+    """
+    if table.bucketed_by:
+        sizes = aggregate(rows, list(table.bucketed_by.values()), size="count(*)")
+        total, largest = sizes.selectExpr("sum(size)", "max(size)").first()
+        if total and largest <= _BUCKET_ROWS:
+            cores = store.spark.sparkContext.defaultParallelism
+            return store.replace_bucketed(table, rows, max(math.ceil(total / _BUCKET_ROWS), cores))
+    return store.replace(table, rows)

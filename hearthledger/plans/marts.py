@@ -1,5 +1,6 @@
-"""Rebuild the six report tables."""
+"""Rebuild the six report tables, and restate the two on stocks in another currency."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,14 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthledger.cashflow.jobs import balance_by_month, cashflow_by_month
 from hearthledger.cashflow.statements import years_from_months
 from hearthledger.concurrency import together
+from hearthledger.feeds.jobs import change_base_currency
 from hearthledger.operators.increments import high_water_mark
 from hearthledger.operators.rows import aggregate, union_all
 from hearthledger.plans.views import register_tables
 from hearthledger.portfolio.jobs import portfolio_value
 from hearthledger.securities.jobs import stock_analysis
+from hearthledger.securities.mart import stored_mart
 from hearthledger.securities.signals import stock_signals
-from hearthledger.settings import BASE_CURRENCY, BUY_MAX_RETURN, DEFAULT_AS_OF, SELL_MIN_RETURN
+from hearthledger.settings import BUY_MAX_RETURN, DEFAULT_AS_OF, SELL_MIN_RETURN
 from hearthledger.sources import tables
+from hearthledger.sources.currencies import EURO_BASE, store_currencies
 from hearthledger.sources.store import Store
 
 # Each report table with the column whose sum serves as its control total.
@@ -26,6 +30,9 @@ _HOUSEHOLD_MARTS = {
 }
 _STOCK_MARTS = {tables.STOCK_ANALYSIS: "pe", tables.STOCK_SIGNALS: "ratio"}
 
+_RESTATED_FIGURES = """stock_id b_date base_currency quote_rate report_rate price assets_base
+    equity_base profit_last_4q_base revenue_last_4q_base pe pb ps dy change_percent_pa""".split()
+
 
 def build_marts(
     spark: SparkSession,
@@ -33,7 +40,7 @@ def build_marts(
     store_dir: str | None = None,
     as_of: date = DEFAULT_AS_OF,
     stocks_only: bool = False,
-    base_currency: str = BASE_CURRENCY,
+    base_currency: str | None = None,
     buy_max: float = BUY_MAX_RETURN,
     sell_min: float = SELL_MIN_RETURN,
 ) -> DataFrame:
@@ -43,9 +50,10 @@ def build_marts(
     """
     store = Store(spark, input_dir, store_dir)
     location = spark, input_dir, store.path
+    store_currencies(store, base_currency)
 
     def stock_tables() -> None:
-        mart = stock_analysis(*location, as_of, base_currency)
+        mart = stock_analysis(*location, as_of)
         signals = stock_signals(mart, high_water_mark(mart, "b_date"), buy_max, sell_min)
         store.replace(tables.STOCK_SIGNALS, signals)
 
@@ -64,6 +72,8 @@ def build_marts(
         )
 
     built = _STOCK_MARTS if stocks_only else _HOUSEHOLD_MARTS | _STOCK_MARTS
+    mart = stored_mart(store)
+    built = {mart if table.name == mart.name else table: total for table, total in built.items()}
     register_tables(store, built)
     return union_all(
         [
@@ -77,3 +87,28 @@ def build_marts(
             for table, column in built.items()
         ]
     )
+
+
+def rebase_store(
+    spark: SparkSession,
+    input_dir: str,
+    store_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    base_currency: str = EURO_BASE.base,
+    currencies: Sequence[str] = EURO_BASE.listed,
+    quote_currency: str | None = None,
+    buy_max: float = BUY_MAX_RETURN,
+    sell_min: float = SELL_MIN_RETURN,
+) -> DataFrame:
+    """Move the store to another base currency and rebuild the stock tables in it.
+
+    Quotes and company figures are both converted at the rates of the quote's day, so the multiples
+    change only by rounding. Returns the converted figures of the mart, or all of it if the store is
+    back in its original currency. After a stop, just run it again.
+    """
+    store = Store(spark, input_dir, store_dir)
+    location = spark, input_dir, store.path
+    change_base_currency(*location, as_of, base_currency, currencies, quote_currency)
+    build_marts(*location, as_of, stocks_only=True, buy_max=buy_max, sell_min=sell_min)
+    mart = stored_mart(store)
+    return store.read(mart).select("*" if mart is tables.STOCK_ANALYSIS else _RESTATED_FIGURES)

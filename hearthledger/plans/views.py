@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 
 from hearthledger.cashflow.ledger import ledger_view
+from hearthledger.securities.mart import stored_mart
 from hearthledger.sources import tables
 from hearthledger.sources.quarantine import quarantine_tables
 from hearthledger.sources.store import Store
@@ -15,8 +16,10 @@ def existing_tables(store: Store) -> list[Table]:
     """Every table that has been exported or written."""
     prefix = f"{tables.RATES.name}_"
     bases = [name.removeprefix(prefix) for name in store.table_names() if name.startswith(prefix)]
-    known = *tables.by_name().values(), *map(tables.rates_in, bases), *quarantine_tables(store)
-    return list(filter(store.exists, known))
+    per_base = tables.RATES, tables.STREAMED_RATES, tables.PENDING_RATES
+    rates = [tables.rates_in(base, table) for base in bases for table in per_base]
+    declared = tables.by_name() | {tables.STOCK_ANALYSIS.name: stored_mart(store)}
+    return list(filter(store.exists, [*declared.values(), *rates, *quarantine_tables(store)]))
 
 
 def register_tables(store: Store, offered: Iterable[Table]) -> None:

@@ -9,7 +9,7 @@ from hearthledger.functions.exact import from_cents
 from hearthledger.operators.asof import DAWN, as_of_join
 from hearthledger.operators.rows import aggregate, derive, first_per_key
 from hearthledger.securities.dividends import Reach, dividend_history
-from hearthledger.securities.point_in_time import buy_level, sell_level
+from hearthledger.securities.point_in_time import YEAR_DAYS
 from hearthledger.securities.prices import BY_DAY
 from hearthledger.securities.studies import A_YEAR_LATER
 from hearthledger.settings import BUY_MAX_RETURN, SELL_MIN_RETURN
@@ -20,6 +20,8 @@ SELL_MIN_CANDIDATES = (-0.2, -0.1, 0.1, 0.2, 0.4)
 
 # The yearly returns from twelve consecutive month ends overlap, and tell about as much as one.
 _MONTHS = 12
+# A close stands in for the one a year ago if it is at most this many days older.
+_MAX_STALE_DAYS = 14
 
 
 def replay_signals(days: DataFrame) -> DataFrame:
@@ -73,6 +75,19 @@ def position_outcomes(positions: DataFrame, dividends: DataFrame, index: DataFra
     )
 
 
+def with_past_year(known: DataFrame) -> DataFrame:
+    """Add what buying a year earlier, at ``past_year_score``, has given as ``past_year_return``."""
+    year_ago = f"({BY_DAY} RANGE BETWEEN UNBOUNDED PRECEDING AND {YEAR_DAYS} PRECEDING)"
+    days = derive(known, past=f"last(struct(b_date, adjusted_cents, score)) OVER {year_ago}")
+    gain = "adjusted_cents + coalesce(year_dividends, 0) - past.adjusted_cents"
+    is_recent = f"past.b_date >= b_date - {YEAR_DAYS + _MAX_STALE_DAYS}"
+    return derive(
+        days,
+        past_year_score="past.score",
+        past_year_return=f"IF({is_recent}, try_divide({gain}, past.adjusted_cents), NULL)",
+    )
+
+
 def tune_signal_thresholds(
     known: DataFrame,
     validate_from: date,
@@ -82,6 +97,9 @@ def tune_signal_thresholds(
 ) -> DataFrame:
     """Per market, the thresholds whose bands did best before ``validate_from``, and how they held.
 
+    ``known`` is from ``with_past_year``. A past day joins a band by its return over the year after
+    it, which is settled once, so that all pairs of thresholds can be tried in a single pass.
+
     At each month end, a pair of thresholds takes the stock's band position, limited to -1 to 1. Its
     skill is the correlation of that position with the next year's return, and is set against the
     fixed pair's on the same month ends: those on which both have a band. Training ends early enough
@@ -122,8 +140,8 @@ def _trials(known: DataFrame, buys: Sequence[float], sells: Sequence[float]) ->
         ratio = f"({buy} + {sell} - 2 * score) / ({sell} - {buy})"
         return f"IF({sell} <> {buy}, greatest(least({ratio}, 1), -1), NULL)"
 
-    buy_levels = ", ".join(f"{value}D, {buy_level(value)}" for value in buys)
-    sell_levels = ", ".join(f"{value}D, {sell_level(value)}" for value in sells)
+    buy_levels = ", ".join(f"{value}D, {_level('min', '<=', value)}" for value in buys)
+    sell_levels = ", ".join(f"{value}D, {_level('max', '>=', value)}" for value in sells)
     days = known.where("market_id IS NOT NULL").selectExpr(
         "*",
         f"map({buy_levels}) AS buy_levels",
@@ -146,6 +164,12 @@ def _trials(known: DataFrame, buys: Sequence[float], sells: Sequence[float]) ->
     )
 
 
+def _level(extreme: str, relation: str, threshold: float) -> str:
+    """SQL for the extreme score so far among the days whose next year met the threshold."""
+    met = f"past_year_return {relation} {threshold}D"
+    return f"{extreme}(IF({met}, past_year_score, NULL)) OVER ({BY_DAY})"
+
+
 def _skill(position: str, period: str) -> str:
     """The correlation of a position and the outcome in ``period``; null if either is constant."""
     within = f"FILTER (WHERE {period})"

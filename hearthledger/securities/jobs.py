@@ -15,13 +15,15 @@ from hearthledger.securities import (
     movements,
     point_in_time,
     prices,
+    registers,
     reports,
     signals,
     studies,
 )
 from hearthledger.securities.dividends import CALENDAR_YEAR, dividend_history, dividends_to_date
 from hearthledger.securities.mart import MarketData
-from hearthledger.settings import BASE_CURRENCY, BUY_MAX_RETURN, DEFAULT_AS_OF, SELL_MIN_RETURN
+from hearthledger.settings import BUY_MAX_RETURN, DEFAULT_AS_OF, SELL_MIN_RETURN
+from hearthledger.sources.currencies import store_currencies
 from hearthledger.sources.files import read_stated_list
 from hearthledger.sources.quarantine import first_problem, replace_quarantine
 from hearthledger.sources.scratch import materialize
@@ -31,10 +33,8 @@ from hearthledger.sources.tables import (
     INDEX,
     PRICES,
     PUBLICATIONS,
-    RATES,
     REPORTS,
     SHARE_COUNTS,
-    STOCK_ANALYSIS,
     STOCK_SIGNALS,
     STOCKS,
 )
@@ -45,7 +45,7 @@ def adjust_splits(spark: SparkSession, input_dir: str, store_dir: str | None = N
     store = Store(spark, input_dir, store_dir)
     quotes = prices.adjust_splits(prices.attach_security(store.read(PRICES), store.read(STOCKS)))
     details = ["ticker", "shares", "report_currency"]
-    return prices.attach_fx(quotes, store.read(RATES)).selectExpr(
+    return prices.attach_fx(quotes, _rates(store)).selectExpr(
         "stock_id", "b_date", *details, "raw_price", "price", "exchange_rate"
     )
 
@@ -151,12 +151,14 @@ def stock_analysis(
     input_dir: str,
     store_dir: str | None = None,
     as_of: date = DEFAULT_AS_OF,
-    base_currency: str = BASE_CURRENCY,
+    base_currency: str | None = None,
 ) -> DataFrame:
-    """Refresh the daily stock mart, all of it, since a new quote changes every past return."""
+    """Refresh the daily stock mart, all of it, since a new quote changes every past return.
+
+    It is in the store's base currency. Naming that one makes sure of it, as any other is refused.
+    """
     store = Store(spark, input_dir, store_dir)
-    market = MarketData.read(store, base_currency)
-    return store.replace(STOCK_ANALYSIS, mart.stock_analysis(market, as_of))
+    return mart.store_mart(store, MarketData.read(store, base_currency), as_of)
 
 
 def signal_thresholds(
@@ -164,7 +166,7 @@ def signal_thresholds(
     input_dir: str,
     store_dir: str | None = None,
     as_of: date = DEFAULT_AS_OF,
-    base_currency: str = BASE_CURRENCY,
+    base_currency: str | None = None,
     buy_max: float = BUY_MAX_RETURN,
     sell_min: float = SELL_MIN_RETURN,
 ) -> DataFrame:
@@ -179,7 +181,7 @@ def stock_signals(
     input_dir: str,
     store_dir: str | None = None,
     as_of: date = DEFAULT_AS_OF,
-    base_currency: str = BASE_CURRENCY,
+    base_currency: str | None = None,
     buy_max: float = BUY_MAX_RETURN,
     sell_min: float = SELL_MIN_RETURN,
 ) -> DataFrame:
@@ -197,7 +199,7 @@ def stock_screener(
     """Shortlist the stocks of each market that offer the most for their price on the last day."""
     store = Store(spark, input_dir, store_dir)
     last_quotes = latest_day_snapshot(store.read_newest(PRICES), "b_date")
-    market = replace(MarketData.read(store), prices=last_quotes)
+    market = replace(MarketData.read(store), prices=last_quotes, price_parts=())
     return signals.stock_screener(mart.stock_analysis(market, as_of))
 
 
@@ -226,25 +228,55 @@ def fit_return_model(
     return studies.fit_return_model(mart.stock_analysis(market, as_of))
 
 
+def published_results(
+    spark: SparkSession,
+    input_dir: str,
+    store_dir: str | None = None,
+    delay_days: int = registers.PUBLICATION_DELAY_DAYS,
+) -> DataFrame:
+    """Give the history of each company's figures as the public knew them, between publications.
+
+    A report that the register does not date is taken to be public ``delay_days`` after its date.
+    """
+    return _published(Store(spark, input_dir, store_dir), delay_days)
+
+
+def market_capitalisation(
+    spark: SparkSession, input_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Give each company's market value on every quoted day, and its weight in its home market."""
+    values = _market_values(Store(spark, input_dir, store_dir))
+    return registers.market_weights(materialize(values, "market-values"))
+
+
+def market_concentration(
+    spark: SparkSession, input_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Give each market's daily value and concentration, to see how broad its index really is."""
+    return registers.market_concentration(_market_values(Store(spark, input_dir, store_dir)))
+
+
 def point_in_time_analysis(
     spark: SparkSession,
     input_dir: str,
     store_dir: str | None = None,
-    delay_days: int = point_in_time.PUBLICATION_DELAY_DAYS,
+    delay_days: int = registers.PUBLICATION_DELAY_DAYS,
+    buy_max: float = BUY_MAX_RETURN,
+    sell_min: float = SELL_MIN_RETURN,
 ) -> DataFrame:
     """Give each stock's figures and band per day without hindsight, as a basis for back-tests.
 
-    A report that the register does not date is taken to be public ``delay_days`` after its date.
+    The band is the one that ``stock_signals`` would have given, had it been run on that day.
     """
     known = _known_mart(Store(spark, input_dir, store_dir), delay_days)
-    return point_in_time.with_bands(known).drop("adjusted_cents", "past_year_score")
+    return point_in_time.with_bands(known, point_in_time.COLUMNS, buy_max, sell_min)
 
 
 def tune_signal_thresholds(
     spark: SparkSession, input_dir: str, store_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Pick each market's band thresholds on early years and try them on the last two full ones."""
-    known = _known_mart(Store(spark, input_dir, store_dir))
+    known = backtest.with_past_year(_known_mart(Store(spark, input_dir, store_dir)))
     return backtest.tune_signal_thresholds(known, date(as_of.year - 2, 1, 1))
 
 
@@ -257,7 +289,8 @@ def backtest_signals(
 ) -> DataFrame:
     """List the positions that following each day's band would have held, beside their index."""
     store = Store(spark, input_dir, store_dir)
-    days = point_in_time.with_bands(_known_mart(store), buy_max, sell_min)
+    columns = ["stock_id", "market_id", "b_date", "adjusted_cents", "ratio"]
+    days = point_in_time.with_bands(_known_mart(store), columns, buy_max, sell_min)
     positions = materialize(backtest.replay_signals(days), "positions")
     return backtest.position_outcomes(positions, store.read(DIVIDENDS), store.read(INDEX))
 
@@ -272,7 +305,7 @@ def doubtful_dividends(
 def rate_gaps(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
     """List the missing exchange rates that leave quotes without valuation multiples."""
     store = Store(spark, input_dir, store_dir)
-    return prices.rate_gaps(store.read(PRICES), store.read(STOCKS), store.read(RATES))
+    return prices.rate_gaps(store.read(PRICES), store.read(STOCKS), _rates(store))
 
 
 def quote_gaps(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -331,9 +364,23 @@ def _market(spark: SparkSession, input_dir: str, store_dir: str | None) -> Marke
     return MarketData.read(Store(spark, input_dir, store_dir))
 
 
-def _known_mart(store: Store, delay_days: int = point_in_time.PUBLICATION_DELAY_DAYS) -> DataFrame:
-    registers = map(store.read_optional, (PUBLICATIONS, SHARE_COUNTS))
-    return point_in_time.known_mart(MarketData.read(store), *registers, delay_days)
+def _rates(store: Store) -> DataFrame:
+    return store.read(store_currencies(store).rates)
+
+
+def _published(store: Store, delay_days: int) -> DataFrame:
+    publications = store.read_optional(PUBLICATIONS)
+    return registers.published_results(store.read(REPORTS), publications, delay_days)
+
+
+def _market_values(store: Store) -> DataFrame:
+    sources = store.read(PRICES), store.read(STOCKS), store.read_optional(SHARE_COUNTS)
+    return registers.market_values(registers.traded_days(*sources))
+
+
+def _known_mart(store: Store, delay_days: int = registers.PUBLICATION_DELAY_DAYS) -> DataFrame:
+    results, counts = _published(store, delay_days), store.read_optional(SHARE_COUNTS)
+    return point_in_time.known_mart(MarketData.read(store), results, counts)
 
 
 def _quarters(spark: SparkSession, input_dir: str, store_dir: str | None) -> DataFrame:

@@ -5,29 +5,46 @@ from the others in its row. The mart looks back from ``as_of`` with today's know
 back-tests use ``point_in_time``.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 
-from hearthledger.functions.exact import cents, from_cents, ratio, scaled, share_of, times_cents
+from hearthledger.functions.exact import (
+    cents,
+    from_cents,
+    ratio,
+    scaled,
+    scaled_amount,
+    share_of,
+    times_cents,
+    times_rate,
+)
 from hearthledger.operators.asof import as_of_join
 from hearthledger.operators.increments import high_water_mark
-from hearthledger.operators.rows import derive
+from hearthledger.operators.rows import derive, union_all
 from hearthledger.securities import reports
 from hearthledger.securities.dividends import CALENDAR_YEAR, dividend_history, dividends_to_date
 from hearthledger.securities.prices import (
     adjust_splits,
+    attach_cross_rates,
     attach_fx,
     latest_price,
     price_digest,
     split_periods,
 )
-from hearthledger.settings import BASE_CURRENCY
 from hearthledger.sources import tables
+from hearthledger.sources.currencies import Currencies, store_currencies
 from hearthledger.sources.scratch import materialize
 from hearthledger.sources.store import Store
+from hearthledger.sources.tables import Table
+
+_REPORTED = ("profit_last_4q", "revenue_last_4q", "assets", "equity")
+_MULTIPLES = {"pe": "profit_last_4q_czk", "pb": "equity_czk", "ps": "revenue_last_4q_czk"}
+_SHARES = "IF(shares = 0, NULL, shares)"
+_RESTATED = "restated"
 
 
 @dataclass(frozen=True)
@@ -39,13 +56,16 @@ class MarketData:
     rates: DataFrame
     reports: DataFrame
     dividends: DataFrame
+    currencies: Currencies = Currencies()
+    # The same rows as ``prices``, in the parts that are best joined one by one.
+    price_parts: Sequence[DataFrame] = ()
 
     @classmethod
-    def read(cls, store: Store, base_currency: str = BASE_CURRENCY) -> "MarketData":
-        """The tables as they now are in ``store``, whose quotes are in ``base_currency``."""
-        rates = tables.rates_in(base_currency)
-        sources = tables.PRICES, tables.STOCKS, rates, tables.REPORTS, tables.DIVIDENDS
-        return cls(*map(store.read, sources))
+    def read(cls, store: Store, base_currency: str | None = None) -> "MarketData":
+        """The tables as they now are in ``store``. A base other than the store's is refused."""
+        money = store_currencies(store, base_currency)
+        sources = tables.PRICES, tables.STOCKS, money.rates, tables.REPORTS, tables.DIVIDENDS
+        return cls(*map(store.read, sources), money, store.read_in_parts(tables.PRICES))
 
     @cached_property
     def digest(self) -> DataFrame:
@@ -59,8 +79,9 @@ class MarketData:
 
 
 def stock_analysis(market: MarketData, as_of: date, quotes: DataFrame | None = None) -> DataFrame:
-    """One mart row per quote, plus its stock's ``market_id``.
+    """One row per quote with the mart's columns, and more such as its stock's ``market_id``.
 
+    ``price`` stays in the currency of the quotes, so that returns are free of exchange rates.
     ``quotes`` limits the rows to some of ``market.prices`` without changing their figures. All that
     depends only on stock and period is worked out first, so the quotes meet it in a single join.
     """
@@ -72,9 +93,25 @@ def stock_analysis(market: MarketData, as_of: date, quotes: DataFrame | None = N
             market.dividends, year_dividends=CALENDAR_YEAR, dividends_ahead=dividends_to_date(as_of)
         ),
     ]
-    priced = quotes_with(market.prices if quotes is None else quotes, histories, market.digest)
-    mart = total_return(valuation(priced, market.rates), as_of)
-    return mart.selectExpr(*tables.STOCK_ANALYSIS.schema.names, "market_id")
+    parts = (market.price_parts or [market.prices]) if quotes is None else [quotes]
+    priced = union_all([quotes_with(part, histories, market.digest) for part in parts])
+    return total_return(dividend_yield(valuation(priced, market)), as_of)
+
+
+def store_mart(store: Store, market: MarketData, as_of: date) -> DataFrame:
+    """Replace the stored mart and return it. A restated one has every amount in the base."""
+    rows, base = stock_analysis(market, as_of), market.currencies.base
+    if not market.currencies.restates:
+        return store.replace(tables.STOCK_ANALYSIS, rows)
+    in_base = {f"{name}_base": f"{name}_czk" for name in (*_REPORTED, "debt")}
+    rows = derive(rows, base_currency=f"'{base}'", price="base_price", **in_base)
+    return store.replace(tables.restated_analysis(), rows, _RESTATED)
+
+
+def stored_mart(store: Store) -> Table:
+    """The declaration that the mart was last written with."""
+    is_restated = "".join(store.current_writes(tables.STOCK_ANALYSIS)).endswith(_RESTATED)
+    return tables.restated_analysis() if is_restated else tables.STOCK_ANALYSIS
 
 
 def quotes_with(
@@ -109,22 +146,27 @@ def attach_latest_report(quotes: DataFrame, company_reports: DataFrame) -> DataF
     return as_of_join(quotes, "stock_id", "b_date", [history])
 
 
-def valuation(quotes: DataFrame, rates: DataFrame) -> DataFrame:
-    """Add all figures that set a quote against its company's reports and dividends."""
-    return (
-        attach_fx(quotes, rates)
-        .transform(convert_currency)
-        .transform(leverage)
-        .transform(valuation_multiples)
-        .transform(dividend_yield)
-    )
+def valuation(quotes: DataFrame, market: MarketData) -> DataFrame:
+    """Add all figures that set a quote against its company's reports, both in the base currency."""
+    if not market.currencies.restates:
+        return valuation_multiples(leverage(convert_currency(attach_fx(quotes, market.rates))))
+    restated = restate_currency(attach_cross_rates(quotes, market.rates, market.currencies.quotes))
+    multiples = {name: scaled_amount("base_price", _SHARES, of) for name, of in _MULTIPLES.items()}
+    return derive(leverage(restated), **multiples)
 
 
 def convert_currency(quotes: DataFrame) -> DataFrame:
     """Add the reported figures in the base currency, at the rate of the quote's day."""
-    figures = ("profit_last_4q", "revenue_last_4q", "assets", "equity")
-    converted = {f"{name}_czk": times_cents(name, "rate_cents") for name in figures}
-    return derive(quotes, **converted)
+    return derive(quotes, **{f"{name}_czk": times_cents(name, "rate_cents") for name in _REPORTED})
+
+
+def restate_currency(quotes: DataFrame) -> DataFrame:
+    """Like ``convert_currency``, at six-place rates and with the quote too, as ``base_price``."""
+    return derive(
+        quotes,
+        base_price="try_cast(price * quote_rate AS DECIMAL(22,6))",
+        **{f"{name}_czk": times_rate(name, "report_rate") for name in _REPORTED},
+    )
 
 
 def leverage(quotes: DataFrame) -> DataFrame:
@@ -135,10 +177,8 @@ def leverage(quotes: DataFrame) -> DataFrame:
 
 def valuation_multiples(quotes: DataFrame) -> DataFrame:
     """Add the price over earnings, book value and sales per share."""
-    bases = {"pe": "profit_last_4q_czk", "pb": "equity_czk", "ps": "revenue_last_4q_czk"}
     multiples = {
-        name: from_cents(scaled("IF(shares = 0, NULL, shares)", "price_cents", base))
-        for name, base in bases.items()
+        name: from_cents(scaled(_SHARES, "price_cents", of)) for name, of in _MULTIPLES.items()
     }
     return derive(quotes, **multiples)
 

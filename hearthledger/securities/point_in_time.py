@@ -1,180 +1,63 @@
 """The mart and its bands as they could have been known on each day.
 
-The regular mart uses hindsight in five places, each of which is closed here:
+The regular mart uses hindsight in four places, each of which is closed here:
 
-* Prices, shares and dividends are in today's share units. Here they are in those of their day, and
-  the share count is the one that the register gives for it.
+* Prices and shares are in today's units. Here they are in those of their day.
 * A report counts from the day after its period. Here it counts once it has been published.
-* Trailing sums include later restatements. Here a quarter counts once, as it was known.
 * The yield uses the whole calendar year's dividends. Here it uses those of the past year.
-* Bands come from returns up to today. Here a day joins them once its one-year return is known.
+* Bands come from returns up to today. Here they come from returns up to their own day.
 """
 
 from pyspark.sql import DataFrame
 
 from hearthledger.functions.exact import cents
-from hearthledger.operators.asof import DAWN, as_of_join
-from hearthledger.operators.rows import aggregate, derive
+from hearthledger.operators.rows import derive
 from hearthledger.securities import mart, reports
-from hearthledger.securities.dividends import dividend_history, trailing_days
-from hearthledger.securities.prices import BY_DAY, USABLE_SPLITS, adjust_splits, daily_quotes
-from hearthledger.securities.reports import QUARTER_KEY, REPORT_KEY
-from hearthledger.securities.signals import band_position, value_score
+from hearthledger.securities.dividends import Reach, dividend_history, trailing_days
+from hearthledger.securities.registers import traded_days
+from hearthledger.securities.running_bands import running_levels
+from hearthledger.securities.signals import BAND, band_position, value_score
 from hearthledger.settings import BUY_MAX_RETURN, SELL_MIN_RETURN
 
-# Nearly all reports are out after four months, so assuming this errs on the late side.
-PUBLICATION_DELAY_DAYS = 120
+YEAR_DAYS = 365
 
-_YEAR_DAYS = 365
-# A close stands in for the one a year ago if it is at most this many days older.
-_MAX_STALE_DAYS = 14
+COLUMNS = [
+    *"""stock_id b_date ticker price shares report_currency exchange_rate report_date assets equity
+    profit_last_4q revenue_last_4q profit_last_4q_czk revenue_last_4q_czk assets_czk equity_czk
+    debt_czk debt_percent roe npm pe pb ps dy""".split(),
+    *BAND,
+    "ratio",
+]
 
-_CHANGE = ["stock_id", "valid_from"]
-_FIGURES = """
-    b_date stock_id market_id ticker price shares shares_registered report_currency exchange_rate
-    last_report_publish_date assets equity last_reported_quarter quarters_known profit_last_4q
-    revenue_last_4q debt_percent roe npm pe pb ps dy score""".split()
+_FOR_EVER = "DATE'9999-12-31' + 1"
 
 
-def known_mart(
-    market: mart.MarketData,
-    publications: DataFrame,
-    share_counts: DataFrame,
-    delay_days: int = PUBLICATION_DELAY_DAYS,
-) -> DataFrame:
-    """One row per stock and day with a positive price, from what was known on that day.
+def known_mart(market: mart.MarketData, results: DataFrame, share_counts: DataFrame) -> DataFrame:
+    """One row per stock and day with a positive price, from the ``results`` published by then.
 
-    Until the register has a count, today's stands in with later splits undone, and
-    ``shares_registered`` is false. ``past_year_return`` is what buying a year earlier, at
-    ``past_year_score``, has returned. Only ``adjusted_cents``, the price in today's units, looks
-    ahead.
+    Dividends are stored in today's share units, so they are set against ``adjusted_cents``, the
+    price in those units. That is the only figure that a later split changes.
     """
-    counts = aggregate(share_counts.where("shares > 0"), _CHANGE, registered="max(shares)")
-    histories = [
-        *mart.security_histories(market.stocks),
-        _share_units(market.stocks),
-        counts,
-        known_figures(with_publication_day(market.reports, publications, delay_days)),
-        dividend_history(market.dividends, year_dividends=trailing_days(_YEAR_DAYS)),
-    ]
-    quotes = daily_quotes(market.prices.where("price > 0"))
-    unsplit_shares = "try_cast(round(try_divide(shares, coalesce(yet_to_split, 1))) AS BIGINT)"
-    as_traded = derive(
-        adjust_splits(as_of_join(quotes, "stock_id", "b_date", histories, market.prices)),
-        adjusted_cents="price_cents",
-        price="raw_price",
-        price_cents=cents("raw_price"),
-        shares=f"coalesce(registered, {unsplit_shares})",
-        shares_registered="registered IS NOT NULL",
-        year_dividends="try_cast(round(year_dividends * coalesce(yet_to_split, 1)) AS BIGINT)",
-        split_so_far="coalesce(split_so_far, 1)",
-    )
-    scored = value_score(mart.valuation(as_traded, market.rates))
-    year_ago = f"({BY_DAY} RANGE BETWEEN UNBOUNDED PRECEDING AND {_YEAR_DAYS} PRECEDING)"
-    past = f"last(struct(b_date, price_cents, split_so_far, score)) OVER {year_ago} AS past"
-    shares_now = "try_divide(split_so_far, past.split_so_far)"
-    worth = f"(price_cents + coalesce(year_dividends, 0)) * {shares_now}"
-    return scored.selectExpr("*", past).selectExpr(
-        *_FIGURES,
-        "adjusted_cents",
-        "past.score AS past_year_score",
-        f"""CASE WHEN past.b_date >= b_date - {_YEAR_DAYS + _MAX_STALE_DAYS}
-            THEN ({worth} - past.price_cents) / past.price_cents
-        END AS past_year_return""",
+    figures = derive(reports.profitability(results), valid_from="known_from")
+    paid = dividend_history(
+        market.dividends,
+        year_dividends=trailing_days(YEAR_DAYS),
+        paid_before=Reach("record_day + 1", _FOR_EVER),
+        paid_by=Reach("record_day", _FOR_EVER),
     )
+    histories = figures.drop("known_from", "superseded_on"), paid
+    days = mart.dividend_yield(traded_days(market.prices, market.stocks, share_counts, *histories))
+    as_traded = derive(days, adjusted_cents="price_cents", price_cents=cents("price"))
+    return value_score(mart.valuation(as_traded, market))
 
 
 def with_bands(
-    known: DataFrame, buy_max: float = BUY_MAX_RETURN, sell_min: float = SELL_MIN_RETURN
+    known: DataFrame,
+    columns: list[str],
+    buy_max: float = BUY_MAX_RETURN,
+    sell_min: float = SELL_MIN_RETURN,
 ) -> DataFrame:
-    """The rows of ``known_mart`` with the band and band position of their own day."""
-    levels = derive(
-        known,
-        buy_when_under=buy_level(buy_max),
-        current="score",
-        sell_when_over=sell_level(sell_min),
-    )
-    return band_position(levels)
-
-
-def buy_level(buy_max: float) -> str:
-    """SQL for the lowest score so far after which a year returned at most ``buy_max``."""
-    return f"min(IF(past_year_return <= {buy_max}D, past_year_score, NULL)) OVER ({BY_DAY})"
-
-
-def sell_level(sell_min: float) -> str:
-    """SQL for the highest score so far after which a year returned at least ``sell_min``."""
-    return f"max(IF(past_year_return >= {sell_min}D, past_year_score, NULL)) OVER ({BY_DAY})"
-
-
-def with_publication_day(
-    company_reports: DataFrame, publications: DataFrame, delay_days: int
-) -> DataFrame:
-    """Add ``published``: the first plausible day in the register, else one after the delay."""
-    key = [*REPORT_KEY, "periods_per_year"]
-    plausible = publications.where("published_on >= report_date")
-    dated = company_reports.join(aggregate(plausible, key, first="min(published_on)"), key, "left")
-    return derive(dated, published=f"coalesce(first, report_date + {delay_days})").drop("first")
-
-
-def known_figures(published: DataFrame) -> DataFrame:
-    """A history of each stock's latest balance sheet and trailing results among those published.
-
-    A quarter is taken once, from the shortest period that covers it, in its latest version. A
-    report that comes out after a newer one fills in its quarters but does not bring back its
-    balance sheet.
-    """
-    quarters = reports.split_into_quarters(published)
-    change = ["stock_id", "published AS valid_from"]
-    sheet = "max(struct(report_date, periods_per_year, assets, equity, published))"
-    so_far = "OVER (PARTITION BY stock_id ORDER BY valid_from)"
-    states = derive(
-        aggregate(published, change, sheet=sheet).join(
-            aggregate(quarters, change, last_quarter="max(quarter_date)"), _CHANGE, "left"
-        ),
-        sheet=f"max(sheet) {so_far}",
-        last_quarter=f"max(last_quarter) {so_far}",
-    )
-    year = "transform(sequence(0, 3), n -> add_months(last_quarter, -3 * n))"
-    needed = states.selectExpr("*", f"explode({year}) AS quarter_date")
-    versions = aggregate(
-        quarters,
-        [*QUARTER_KEY, "published"],
-        version="max(struct(periods_per_year, report_date, profit, income))",
-    )
-    best = aggregate(
-        needed.join(versions, QUARTER_KEY, "left"),
-        [*states.columns, "quarter_date"],
-        best="max(version) FILTER (WHERE published <= valid_from)",
-    )
-    figures = aggregate(
-        best,
-        [
-            *_CHANGE,
-            "sheet.published AS last_report_publish_date",
-            "sheet.assets AS assets",
-            "sheet.equity AS equity",
-            "last_quarter AS last_reported_quarter",
-        ],
-        quarters_known="int(count(best))",
-        profit_last_4q="try_sum(best.profit)",
-        revenue_last_4q="try_sum(best.income)",
-    )
-    return reports.profitability(figures)
-
-
-def _share_units(stocks: DataFrame) -> DataFrame:
-    """A history of the product of each stock's factors ``split_so_far`` and ``yet_to_split``."""
-    starts = f"array_union(array({DAWN}), transform(usable, s -> s.last_pre_split_date + 1))"
-    factor = "IF(s.last_pre_split_date {} valid_from, s.factor, 1)"
-    product = f"aggregate(usable, 1D, (p, s) -> p * {factor})"
-    return (
-        stocks.where("size(splits) > 0")
-        .selectExpr("stock_id", f"{USABLE_SPLITS} AS usable")
-        .selectExpr("*", f"explode({starts}) AS valid_from")
-        .selectExpr(
-            *_CHANGE,
-            f"{product.format('<')} AS split_so_far",
-            f"{product.format('>=')} AS yet_to_split",
-        )
-    )
+    """Some ``columns`` of ``known_mart`` and of the band that each day would have given."""
+    carried = [name for name in columns if name in known.columns]
+    levels = derive(running_levels(known, carried, buy_max, sell_min), current="score")
+    return band_position(levels).select(columns)

@@ -90,6 +90,18 @@ def attach_fx(quotes: DataFrame, rates: DataFrame) -> DataFrame:
     return quotes.join(daily, ["b_date", "report_currency"], "left")
 
 
+def attach_cross_rates(quotes: DataFrame, rates: DataFrame, quote_currency: str) -> DataFrame:
+    """Like ``attach_fx``, adding the six-place ``report_rate`` and the quote's ``quote_rate``."""
+    fine = f"CAST({'fine_price' if 'fine_price' in rates.columns else 'price'} AS DECIMAL(18,6))"
+    reported = rates.selectExpr(
+        "b_date", "currency AS report_currency", "price AS exchange_rate", f"{fine} AS report_rate"
+    )
+    quoted = rates.where(F.col("currency") == quote_currency)
+    return quotes.join(reported, ["b_date", "report_currency"], "left").join(
+        quoted.selectExpr("b_date", f"{fine} AS quote_rate"), "b_date", "left"
+    )
+
+
 def rate_gaps(prices: DataFrame, stocks: DataFrame, rates: DataFrame) -> DataFrame:
     """The days and report currencies that lack a rate, with the number of ``quotes`` needing it."""
     counts = aggregate(prices.where("b_date IS NOT NULL"), ["stock_id", "b_date"], n="count(*)")

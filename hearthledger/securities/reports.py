@@ -24,7 +24,7 @@ def split_into_quarters(reports: DataFrame) -> DataFrame:
 
     The parts are rounded on their own, so they need not add up to the report exactly.
     """
-    return _with_quarters(reports.where(_WELL_FORMED))
+    return with_quarters(reports.where(_WELL_FORMED))
 
 
 def last_reported_quarter(quarters: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def report_figures(reports: DataFrame) -> DataFrame:
     ``report_coverage`` shows where. A date with only malformed periods has no results.
     """
     parts = aggregate(
-        _with_quarters(reports),
+        with_quarters(reports),
         [*REPORT_KEY, "quarter_date"],
         sheet=f"max({_BALANCE_SHEET})",
         profit="try_sum(profit)",
@@ -107,7 +107,7 @@ def report_coverage(quarters: DataFrame) -> DataFrame:
     )
 
 
-def _with_quarters(reports: DataFrame) -> DataFrame:
+def with_quarters(reports: DataFrame) -> DataFrame:
     """Like ``split_into_quarters``, but a malformed report stays, without quarter and results."""
     spans = derive(reports, span=f"IF({_WELL_FORMED}, int(4 div periods_per_year), NULL)")
     covered = "sequence(span * (period_number - 1) + 1, span * period_number)"

@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     # Narrow rows stand for much work, so do not merge partitions while cores would stay idle.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Listing some hundred partitions takes less time than starting a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # A run is hundreds of short stages with much code in common; let them share it once compiled.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "4000",

@@ -9,7 +9,7 @@ DEFAULT_AS_OF = date(2016, 6, 15)
 # Where the catch-up loads start when their table is empty.
 HISTORY_START = date(2007, 1, 1)
 
-# The currency of all ledgers and quotes, and the currencies that company reports may be in.
+# A new store's currency for ledgers, quotes and rates, and those that company reports may be in.
 BASE_CURRENCY = "CZK"
 FOREIGN_CURRENCIES = ("EUR", "USD", "GBP")
 

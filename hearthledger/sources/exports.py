@@ -12,7 +12,7 @@ class SchemaMismatch(ValueError):
 
 def load_table(spark: SparkSession, input_dir: str, table: Table) -> DataFrame:
     """The exported rows of ``table``, read with its declared schema."""
-    rows = spark.read.schema(table.columns).parquet(_export_path(input_dir, table))
+    rows = spark.read.schema(table.columns).parquet(export_path(input_dir, table))
     return rows.where(table.export_filter) if table.export_filter else rows
 
 
@@ -29,7 +29,7 @@ def stream_table(
 
 def has_export(spark: SparkSession, input_dir: str, table: Table) -> bool:
     """Whether the input folder holds an export of ``table``."""
-    return bool(table.export) and Folder(spark, _export_path(input_dir, table)).exists()
+    return bool(table.export) and Folder(spark, export_path(input_dir, table)).exists()
 
 
 def verify_export(spark: SparkSession, input_dir: str, table: Table) -> None:
@@ -37,7 +37,7 @@ def verify_export(spark: SparkSession, input_dir: str, table: Table) -> None:
 
     Reading with a schema is not enough, since it turns a missing column into nulls.
     """
-    found = dict(spark.read.parquet(_export_path(input_dir, table)).dtypes)
+    found = dict(spark.read.parquet(export_path(input_dir, table)).dtypes)
     declared = {column.name: column.dataType.simpleString() for column in table.schema}
     problems = [
         f"{name} should be {data_type} but is {found.get(name, 'missing')}"
@@ -48,5 +48,6 @@ def verify_export(spark: SparkSession, input_dir: str, table: Table) -> None:
         raise SchemaMismatch(f"{table.export}: {'; '.join(problems)}")
 
 
-def _export_path(input_dir: str, table: Table) -> str:
+def export_path(input_dir: str, table: Table) -> str:
+    """The Parquet file or folder that holds the export of ``table``."""
     return f"{input_dir}/{table.export}.parquet"

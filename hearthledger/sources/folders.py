@@ -16,6 +16,10 @@ class Folder:
         """Whether this folder, or the entry ``name`` below it, is there."""
         return self._files.exists(self._resolve(name))
 
+    def url(self, name: str) -> str:
+        """The full address of an entry, which means the same from any working folder."""
+        return self._files.makeQualified(self._resolve(name)).toString()
+
     def names(self, name: str = "") -> list[str]:
         """The sorted names in this folder or the subfolder ``name``; none if it is missing."""
         if not self.exists(name):
@@ -33,6 +37,10 @@ class Folder:
             self.make(name)
             self._files.deleteOnExit(self._resolve(name))
 
+    def discard(self, name: str) -> None:
+        """Remove the subfolder ``name``, which the caller must have just written itself."""
+        self._files.delete(self._resolve(name), True)
+
     def touch(self, name: str) -> None:
         """Create an empty file; fail if it exists."""
         self._files.create(self._resolve(name), False).close()

@@ -36,6 +36,15 @@ def replace_quarantine(store: Store, subject: str, rows: DataFrame) -> None:
     store.replace(quarantine_table(subject), _refused(rows).hint("rebalance"))
 
 
+def revise_quarantine(store: Store, subject: str, rows: DataFrame, reloaded: DataFrame) -> None:
+    """Let the refused ``rows`` replace the earlier ones whose origin has been ``reloaded``."""
+    table = quarantine_table(subject)
+    origin = F.from_json("record", reloaded.schema).alias("origin")
+    earlier = store.read(table).select("*", origin).select(*table.schema.names, "origin.*")
+    kept = earlier.join(reloaded, reloaded.columns, "left_anti").select(table.schema.names)
+    store.replace(table, kept.union(_refused(rows)).hint("rebalance"))
+
+
 def extend_quarantine(store: Store, subject: str, rows: DataFrame) -> None:
     """Add the refused ones of ``rows``, unless they are known; for loads of new input only."""
     table = quarantine_table(subject)

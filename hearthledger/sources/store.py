@@ -8,26 +8,32 @@ to a new numbered folder, which counts only once its marker file exists::
     <store>/st_price/00000003-partitions/   new contents of some years
 
 A reader therefore sees each table wholly before or wholly after a write, a job may read the table
-that it replaces, and nothing is ever deleted. Each table must have one writer at a time.
+that it replaces, and no rows are ever deleted. Each table must have one writer at a time.
 """
 
 import logging
 from collections.abc import Collection
 from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hearthledger.sources.exports import has_export, load_table
+from hearthledger.operators.rows import derive
+from hearthledger.sources.buckets import save_bucketed, scan_bucketed
+from hearthledger.sources.exports import export_path, has_export, load_table
 from hearthledger.sources.folders import Folder
-from hearthledger.sources.scratch import materialize, scratch_path
-from hearthledger.sources.tables import Table
+from hearthledger.sources.scratch import scratch_path
+from hearthledger.sources.tables import SUBPARTITIONS, Table
 
 log = logging.getLogger(__name__)
 
 _FULL, _APPEND, _PARTITIONS = "full", "append", "partitions"
-_MARKER = "_COMMITTED"
-_PART = "part"
+_MARKER, _BUCKETS = "_COMMITTED", "buckets"
+_PART, _SUBPART = "part", "sub"
+
+
+class OutdatedLayout(RuntimeError):
+    """A stored table is not partitioned as it is declared, so its rows cannot be told apart."""
 
 
 class Store:
@@ -44,6 +50,8 @@ class Store:
         self.spark = spark
         self.input_dir = input_dir
         self._folder = Folder(spark, store_dir or scratch_path(spark, "store"))
+        if not store_dir:
+            self._folder.make()
 
     @property
     def path(self) -> str:
@@ -59,9 +67,9 @@ class Store:
 
         rows = load_table(self.spark, self.input_dir, table)
         if replaced:
-            rows = rows.where(~F.expr(table.partition).isin(*replaced))
+            rows = rows.where(f"NOT {in_partitions(table, replaced)}")
         if partitions is not None:
-            rows = rows.where(F.expr(table.partition).isin(*partitions))
+            rows = rows.where(in_partitions(table, partitions))
         return rows.unionByName(self._scan(table, folders)) if folders else rows
 
     def read_optional(self, table: Table) -> DataFrame:
@@ -77,31 +85,74 @@ class Store:
         filled = (name for name in newest_first if self._folder.names(f"{table.name}/{name}"))
         return self.read(table, [current[name] for name in islice(filled, 1)])
 
+    def read_in_parts(self, table: Table) -> list[DataFrame]:
+        """``table`` as what is left of ``replace_bucketed``, in its buckets, and all the rest."""
+        folders = list(self._current_folders(table)[0])
+        version = "".join(self.current_writes(table)[-1:])
+        kept = [name for name in folders if name.startswith(version)]
+        if not (count := version.partition(f"-{_BUCKETS}")[2]) or not kept:
+            return [self.read(table)]
+        names = ",".join(name.removeprefix(f"{version}/") for name in kept)
+        pattern = self._folder.url(f"{table.name}/{version}/{{{names}}}")
+        columns = derive(empty(self.spark, table), **table.bucketed_by).schema.toNullable().toDDL()
+        bucketed = scan_bucketed(self.spark, pattern, columns, int(count), list(table.bucketed_by))
+        later = [name for name in folders if name not in kept]
+        return [bucketed, self._scan(table, later)] if later else [bucketed]
+
+    def paths(self, table: Table) -> list[str]:
+        """Where the rows of ``table`` lie. An export may also hold rows that have been replaced."""
+        stored = [f"{self.path}/{table.name}/{name}" for name in self._current_folders(table)[0]]
+        if self.owns(table) or not has_export(self.spark, self.input_dir, table):
+            return stored
+        return [export_path(self.input_dir, table), *stored]
+
     def replace(self, table: Table, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the whole table and return them as read back."""
-        self._write(table, rows, _FULL, label)
+        self._commit(table, self._write(table, _laid_out(rows, table), _FULL, label))
+        return self.read(table)
+
+    def replace_bucketed(self, table: Table, rows: DataFrame, count: int) -> DataFrame:
+        """Like ``replace``, with the rows hashed into ``count`` buckets in every partition."""
+        version, by = self._next_version(table, _FULL, f"{_BUCKETS}{count}"), [*table.bucketed_by]
+        files = derive(conform(rows, table), **table.bucketed_by, **_levels(table))
+        writer = files.repartition(count, *by).write.format("parquet").partitionBy(*_levels(table))
+        save_bucketed(self.spark, writer, self._folder.url(f"{table.name}/{version}"), count, by)
+        self._commit(table, version)
         return self.read(table)
 
     def append(self, table: Table, rows: DataFrame, label: str = "") -> DataFrame:
-        """Add ``rows`` and return them as read back. Without rows, the store is untouched."""
-        rows = materialize(conform(rows, table), table.name)
-        count = rows.count()
-        log.info("%s: %d new rows", table.name, count)
-        if not count:
-            return rows
+        """Add ``rows`` and return them as read back. Without rows, the store is left as it was.
+
+        The rows are counted while they are written, and a write of none is taken back. Only a
+        store that does not exist yet has to ask first, lest it be created for nothing.
+        """
+        files, written, folders = _laid_out(rows, table), Observation(), {}
         if table.order:
-            files = rows.repartition(table.order[0]).sortWithinPartitions(*table.order)
-        else:
-            files = rows if table.partition else rows.hint("rebalance")
-        version = self._write(table, files, _APPEND, label)
-        return self._scan(table, self._data_folders(table, version))
+            files = files.repartition(table.order[0]).sortWithinPartitions(*table.order)
+        elif not table.partition:
+            files = files.hint("rebalance")
+
+        count = 0
+        if self._folder.exists() or not rows.isEmpty():
+            counted = files.observe(written, F.count("*").alias("rows"))
+            version = self._write(table, counted, _APPEND, label)
+            if count := written.get["rows"]:
+                self._commit(table, version)
+                folders = self._data_folders(table, version)
+            else:
+                self._folder.discard(f"{table.name}/{version}")
+        log.info("%s: %d new rows", table.name, count)
+        return self._scan(table, folders)
 
     def replace_partitions(
         self, table: Table, rows: DataFrame, partitions: Collection[int], label: str = ""
     ) -> None:
         """Make ``rows`` the contents of ``partitions``, which may leave some of them empty."""
         if partitions:
-            self._write(table, rows, _PARTITIONS, label, partitions)
+            version = self._write(table, _laid_out(rows, table), _PARTITIONS, label)
+            for emptied in set(partitions) - set(self._data_folders(table, version).values()):
+                self._folder.make(f"{table.name}/{version}/{_folder_of(table, emptied)}")
+            self._commit(table, version)
 
     def exists(self, table: Table) -> bool:
         """Whether ``table`` has been written or exported."""
@@ -150,27 +201,20 @@ class Store:
             if current and version < current[0] and version not in current
         ]
 
-    def _write(
-        self, table: Table, rows: DataFrame, kind: str, label: str, partitions: Collection[int] = ()
-    ) -> str:
+    def _write(self, table: Table, files: DataFrame, kind: str, label: str) -> str:
+        """Write a new folder, failing if it exists, and return its name. It does not count yet."""
+        version = self._next_version(table, kind, label)
+        writer = files.write.format(table.file_format).options(**table.options)
+        writer.partitionBy(*_levels(table)).save(f"{self.path}/{table.name}/{version}")
+        return version
+
+    def _next_version(self, table: Table, kind: str, label: str) -> str:
         taken = (int(name.split("-")[0]) for name in self._versions(table))
-        version = f"{max(taken, default=0) + 1:08d}-{kind}" + (f"-{label}" if label else "")
-        target = f"{table.name}/{version}"
-
-        rows = conform(rows, table)
-        if table.partition:
-            # Otherwise every task would write a file for every partition.
-            rows = rows.withColumn(_PART, F.expr(table.partition)).hint("rebalance", _PART)
-            writer = rows.write.partitionBy(_PART)
-        else:
-            writer = rows.write
-        writer.format(table.file_format).options(**table.options).save(f"{self.path}/{target}")
-
-        for part in partitions:
-            self._folder.make(f"{target}/{_PART}={part}")
-        self._folder.touch(f"{target}/{_MARKER}")
+        return f"{max(taken, default=0) + 1:08d}-{kind}" + (f"-{label}" if label else "")
+
+    def _commit(self, table: Table, version: str) -> None:
+        self._folder.touch(f"{table.name}/{version}/{_MARKER}")
         log.info("%s: wrote %s", table.name, version)
-        return version
 
     def _current_folders(self, table: Table) -> tuple[dict[str, int | None], set[int]]:
         """The data folders in use, each with its partition, and the partitions ever replaced."""
@@ -190,12 +234,22 @@ class Store:
         """The folders of one write that hold files, each with its partition."""
         if not table.partition:
             return {version: None}
+        partitions = self._numbered(table, version, _PART)
+        if not table.subpartition:
+            return partitions
         return {
-            f"{version}/{name}": int(name.removeprefix(f"{_PART}="))
-            for name in self._folder.names(f"{table.name}/{version}")
-            if name.startswith(f"{_PART}=")
+            name: partition * SUBPARTITIONS + number
+            for folder, partition in partitions.items()
+            for name, number in self._numbered(table, folder, _SUBPART).items()
         }
 
+    def _numbered(self, table: Table, folder: str, level: str) -> dict[str, int]:
+        """The subfolders ``<level>=<number>`` of ``folder``, which must hold no other data."""
+        names = [name for name in self._folder.names(f"{table.name}/{folder}") if name[0].isalpha()]
+        if not all(name.startswith(f"{level}=") for name in names):
+            raise OutdatedLayout(f"{table.name}/{folder} has no {level} folders; run init_store")
+        return {f"{folder}/{name}": int(name.removeprefix(f"{level}=")) for name in names}
+
     def _is_complete(self, table: Table, version: str) -> bool:
         return self._folder.exists(f"{table.name}/{version}/{_MARKER}")
 
@@ -225,7 +279,29 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
 
 def partitions_of(rows: DataFrame, table: Table) -> list[int]:
     """The partitions of ``table`` that ``rows`` fall in, of which there are never many."""
-    return sorted(row[0] for row in rows.selectExpr(table.partition).distinct().collect())
+    return sorted(row[0] for row in rows.selectExpr(table.partition_id).distinct().collect())
+
+
+def in_partitions(table: Table, partitions: Collection[int]) -> str:
+    """The SQL condition for a row to lie in one of the ``partitions`` of ``table``."""
+    listed = ", ".join(map(str, partitions))
+    return f"({table.partition_id} IN ({listed}))" if listed else "false"
+
+
+def _levels(table: Table) -> dict[str, str]:
+    levels = {_PART: table.partition, _SUBPART: table.subpartition}
+    return {name: value for name, value in levels.items() if value}
+
+
+def _laid_out(rows: DataFrame, table: Table) -> DataFrame:
+    """``rows`` ready to be written. Unless gathered, every task would write to every partition."""
+    rows, levels = conform(rows, table), _levels(table)
+    return derive(rows, **levels).hint("rebalance", *levels) if levels else rows
+
+
+def _folder_of(table: Table, partition: int) -> str:
+    numbers = divmod(partition, SUBPARTITIONS) if table.subpartition else [partition]
+    return "/".join(f"{name}={number}" for name, number in zip(_levels(table), numbers))
 
 
 def _kind(version: str) -> str:

@@ -1,14 +1,17 @@
 """Every table that a job reads or writes, with its declared schema."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cache, cached_property
 
 from pyspark.sql.types import StructType
 
 from hearthledger.functions.dates import DayStyle
+from hearthledger.operators.asof import TIME_BUCKET, time_bucket
 from hearthledger.settings import BASE_CURRENCY
 
+SUBPARTITIONS = 100
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -23,6 +26,9 @@ class Table:
         day: The column that dates a row.
         partition: An integer SQL expression with few values, such as a year. The rows of one value
             are stored together and can be replaced without rewriting the others.
+        subpartition: An SQL expression from 0 to 99 that divides each partition in the same way.
+        bucketed_by: Columns, with the SQL that gives them, by which its history may be hashed.
+        key: The columns of which a stream keeps one row per value.
         order: Columns by which appended files are sorted; one value of the first is in one file.
         file_format: The Spark data source of its files.
         options: The options of that data source.
@@ -34,6 +40,9 @@ class Table:
     export_filter: str | None = None
     day: str | None = None
     partition: str | None = None
+    subpartition: str | None = None
+    bucketed_by: Mapping[str, str] = field(default_factory=dict)
+    key: tuple[str, ...] = ()
     order: tuple[str, ...] = ()
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
@@ -43,6 +52,13 @@ class Table:
         """The parsed schema; needs a running session."""
         return StructType.fromDDL(self.columns)
 
+    @property
+    def partition_id(self) -> str | None:
+        """SQL for the number by which a row's partition is read and replaced, such as 201603."""
+        if self.subpartition:
+            return f"({self.partition}) * {SUBPARTITIONS} + ({self.subpartition})"
+        return self.partition
+
 
 # Landed input, which is only ever read.
 
@@ -89,6 +105,7 @@ LEDGER = Table(
     export="tr_transaction",
     day="t_date",
     partition="coalesce(year(t_date), 0)",
+    subpartition="int(pmod(household_id, 17))",
 )
 ACCOUNTS = Table(
     "tr_account",
@@ -115,6 +132,7 @@ PRICES = Table(
     export="st_price",
     day="b_date",
     partition="coalesce(year(b_date), 0)",
+    bucketed_by={"stock_id": "stock_id", TIME_BUCKET: time_bucket("b_date")},
 )
 TRADES = Table(
     "st_trades",
@@ -182,9 +200,35 @@ BASE_TABLES = (
     GDP,
 )
 
-# Landed and exported workbooks in their stated order. Exports have no ``old_book_no``.
+# The one row that says which currencies the store works in, once they are not the default ones.
 
-ORDERED_CELLS = Table("ordered_cells", f"{_CELL_COLUMNS}, old_book_no int")
+CURRENCY_SETTINGS = Table(
+    "currency_settings",
+    """base_currency string NOT NULL, currencies array<string> NOT NULL,
+    quote_currency string NOT NULL""",
+)
+
+# The stated place of each exported ``workbook`` or landed ``old_book_no``, and the exports' cells.
+
+WORKBOOK_ORDER = Table(
+    "workbook_order",
+    "household_id bigint NOT NULL, place int NOT NULL, workbook string, old_book_no int",
+)
+EXPORTED_CELLS = Table(
+    "exported_cells",
+    """workbook string NOT NULL, sheet string NOT NULL, row_no int NOT NULL, col_no int NOT NULL,
+    cell_text string""",
+)
+
+# Every tab as last loaded, with how its workbook's load went; and the cells behind each digest.
+
+LOADED_TABS = Table(
+    "loaded_tabs",
+    """household_id bigint NOT NULL, book_no int NOT NULL, sheet string NOT NULL,
+    digest bigint NOT NULL, year int, as_of_month date NOT NULL, alone boolean NOT NULL,
+    accepted bigint NOT NULL, rejected bigint NOT NULL""",
+)
+LOADED_CELLS = Table("loaded_cells", f"{_CELL_COLUMNS}, digest bigint NOT NULL")
 
 # The few entries that a load must know of even if it leaves their year alone, as of a ledger write.
 
@@ -258,16 +302,21 @@ STREAMED_QUOTES = Table(
     "streamed_quotes",
     f"stock_id bigint, b_date date, price decimal(10,2), {_FETCH_COLUMNS}, position int",
     partition="year(b_date) * 100 + month(b_date)",
+    key=("stock_id", "b_date"),
 )
 STREAMED_RATES = Table(
-    "streamed_rates", f"b_date date, currency string, price decimal(10,2), {_FETCH_COLUMNS}"
+    "streamed_rates",
+    f"b_date date, currency string, price decimal(10,2), {_FETCH_COLUMNS}",
+    key=("b_date", "currency"),
 )
-PENDING_QUOTES = Table("pending_quotes", STREAMED_QUOTES.columns)
-PENDING_RATES = Table("pending_rates", STREAMED_RATES.columns)
+PENDING_QUOTES = Table("pending_quotes", STREAMED_QUOTES.columns, key=STREAMED_QUOTES.key)
+PENDING_RATES = Table("pending_rates", STREAMED_RATES.columns, key=STREAMED_RATES.key)
 STREAMED_INDEX = Table(
     "streamed_index",
     f"market_id bigint, obs_day date, obs_value decimal(10,2), {_FETCH_COLUMNS}, line_no int",
     partition="year(obs_day)",
+    subpartition="month(obs_day)",
+    key=("market_id", "obs_day"),
 )
 HOURLY_BARS = Table(
     "hourly_bars",
@@ -275,6 +324,7 @@ HOURLY_BARS = Table(
     low decimal(10,2), close decimal(10,2), ticks bigint, opened struct<{_FETCH_COLUMNS}>,
     closed struct<{_FETCH_COLUMNS}>""",
     partition="year(day) * 10000 + month(day) * 100 + day(day)",
+    key=("ticker", "day", "hour"),
 )
 STREAMED_FLOWS = Table(
     "streamed_flows",
@@ -289,27 +339,49 @@ CASH_POSITIONS = Table(
     """household_id bigint, anchor_date date, anchor_balance bigint, cash bigint, entries bigint,
     last_date date""",
     partition=_HOUSEHOLD_BUCKET,
+    key=("household_id", "anchor_date", "anchor_balance"),
 )
 CASHFLOW_TOTALS = Table(
     "cashflow_totals",
     """household_id bigint, month_start date, category_code int, entries bigint, reality bigint,
     forecast bigint""",
     partition="year(month_start)",
+    subpartition="month(month_start)",
+    key=("household_id", "month_start", "category_code"),
+)
+CURRENT_QUOTES = Table(
+    "current_quotes", "stock_id bigint, b_date date, price decimal(10,2)", key=("stock_id",)
 )
-CURRENT_QUOTES = Table("current_quotes", "stock_id bigint, b_date date, price decimal(10,2)")
 
 
 @cache
-def rates_in(base_currency: str) -> Table:
-    """The rate table of a base currency. Each has its own, so that two bases are never mixed."""
+def rates_in(base_currency: str, table: Table = RATES) -> Table:
+    """A table of rates for a base currency. Each has its own, so that two bases are never mixed.
+
+    Two places are too few for a small currency in a large one, so these also have six.
+    """
     if base_currency == BASE_CURRENCY:
-        return RATES
-    return Table(
-        f"{RATES.name}_{base_currency}",
-        """b_date date NOT NULL, currency string NOT NULL, price decimal(18,2) NOT NULL,
-        fine_price decimal(18,6) NOT NULL, origin string NOT NULL""",
-        day="b_date",
-    )
+        return table
+    columns = f"{table.columns}, fine_price decimal(18,6)"
+    if table is RATES:
+        columns = """b_date date NOT NULL, currency string NOT NULL, price decimal(18,2) NOT NULL,
+            fine_price decimal(18,6) NOT NULL, origin string NOT NULL"""
+    return replace(table, name=f"{table.name}_{base_currency}", columns=columns, export=None)
+
+
+@cache
+def restated_analysis() -> Table:
+    """What ``STOCK_ANALYSIS`` becomes in a store whose quotes have to be converted to its base."""
+    columns = """
+        stock_id bigint, b_date date, ticker string, shares bigint, report_currency string,
+        base_currency string NOT NULL, quote_rate decimal(18,6), report_rate decimal(18,6),
+        price decimal(22,6), last_report_publish_date date, assets bigint, equity bigint,
+        last_reported_quarter date, profit_last_4q bigint, revenue_last_4q bigint,
+        assets_base bigint, equity_base bigint, profit_last_4q_base bigint,
+        revenue_last_4q_base bigint, debt_base bigint, debt_percent decimal(18,2),
+        roe decimal(18,4), npm decimal(18,4), pe decimal(18,2), pb decimal(18,2), ps decimal(18,2),
+        dy decimal(18,4), change_percent decimal(18,2), change_percent_pa decimal(18,2)"""
+    return replace(STOCK_ANALYSIS, columns=columns)
 
 
 def by_name() -> dict[str, Table]:

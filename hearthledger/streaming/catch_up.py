@@ -2,7 +2,8 @@
 
 Corrections arrive years late here, so no watermark could ever release state, and a state store
 would end up as a second copy of the table. The table itself is the state instead: each batch is
-reduced to one row per key and merged into just the partitions that it touches.
+reduced to one row per key. Keys that the table lacks are appended, and a partition is rewritten
+only if one of its stored rows has to change.
 """
 
 from collections.abc import Callable
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from hearthledger.sources.folders import Folder
 from hearthledger.sources.scratch import materialize
-from hearthledger.sources.store import Store, partitions_of
+from hearthledger.sources.store import Store, conform, in_partitions, partitions_of
 from hearthledger.sources.tables import Table
 
 
@@ -50,7 +51,7 @@ def catch_up(
         raise CheckpointLost(f"{checkpoint.path} is missing; start afresh in a new store folder")
 
     if embargo and not (due := store.read(embargo.pending).where(embargo.is_due)).isEmpty():
-        _merge(store, table, due, combine, "released")
+        _merge(store, table, due, combine)
         store.replace(embargo.pending, store.read(embargo.pending).where(f"NOT ({embargo.is_due})"))
 
     def take(batch: DataFrame, batch_id: int) -> None:
@@ -78,13 +79,29 @@ def _merge(
     table: Table,
     changes: DataFrame,
     combine: Callable[[DataFrame], DataFrame],
-    label: str,
+    label: str = "",
 ) -> None:
+    """Rewrite the partitions that ``changes`` alter, and then append their other new keys.
+
+    After a stop between the two, the rewrite is known by its label and the keys are still new.
+    """
     if not store.has_written(table):
         store.replace(table, changes, label)
-    elif not table.partition:
-        store.replace(table, combine(store.read(table).unionByName(changes)), label)
-    else:
-        touched = partitions_of(changes, table)
-        merged = combine(store.read(table, touched).unionByName(changes))
-        store.replace_partitions(table, merged, touched, label)
+        return
+    key, rewrite_label = list(table.key), label and f"{label}-rewritten"
+    stored = store.read(table, partitions_of(changes, table) if table.partition else None)
+    met = materialize(stored.join(changes.select(key), key, "left_semi"), "met-rows")
+    unseen = changes.join(met, key, "left_anti")
+
+    if not (label and store.has_written(table, rewrite_label)):
+        outdated = conform(met, table).subtract(conform(combine(met.unionByName(changes)), table))
+        if table.partition:
+            altered = partitions_of(outdated, table)
+            within = in_partitions(table, altered)
+            merged = combine(store.read(table, altered).unionByName(changes.where(within)))
+            store.replace_partitions(table, merged, altered, rewrite_label)
+            unseen = unseen.where(f"NOT {within}")
+        elif not outdated.isEmpty():
+            store.replace(table, combine(stored.unionByName(changes)), label)
+            return
+    store.append(table, unseen, label)

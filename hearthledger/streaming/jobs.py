@@ -21,6 +21,7 @@ from hearthledger.portfolio.holdings import POSITION, open_positions, value_posi
 from hearthledger.securities.prices import latest_price
 from hearthledger.settings import DEFAULT_AS_OF, HISTORY_START, SHARE_CODE_PREFIX
 from hearthledger.sources import tables
+from hearthledger.sources.currencies import store_currencies
 from hearthledger.sources.exports import stream_table
 from hearthledger.sources.quarantine import accepted, quarantine_batch
 from hearthledger.sources.scratch import materialize
@@ -65,22 +66,26 @@ def stream_fx_rates(
 ) -> DataFrame:
     """Follow the rate documents, keeping each day's first usable one and quarantining bad ones.
 
-    As with quotes, days from ``as_of`` on wait in ``pending_rates``.
+    As with quotes, days from ``as_of`` on wait in ``pending_rates``. The rates are in the store's
+    base currency. After a change of base, the stream starts over into tables of that base.
     """
     store = Store(spark, input_dir, store_dir)
+    money = store_currencies(store)
+    streamed = tables.rates_in(money.base, tables.STREAMED_RATES)
+    pending = tables.rates_in(money.base, tables.PENDING_RATES)
 
     def extract(batch: DataFrame, label: str) -> DataFrame:
-        checked = rates.check_rate_documents(batch)
-        quarantine_batch(store, "streamed_rates", checked, label)
+        checked = rates.check_rate_documents(batch, money.base, money.listed)
+        quarantine_batch(store, streamed.name, checked, label)
         return rates.extract_fx_rates(checked)
 
     table = catch_up(
         store,
         _feed(store, documents.FX_RATES, files_per_batch).where(f"b_date >= DATE'{HISTORY_START}'"),
-        tables.STREAMED_RATES,
+        streamed,
         extract,
         combine=lambda rows: first_per_key(rows, ["b_date", "currency"], OLDEST_FIRST),
-        embargo=Embargo(tables.PENDING_RATES, f"b_date < DATE'{as_of}'"),
+        embargo=Embargo(pending, f"b_date < DATE'{as_of}'"),
     )
     return table.drop(*FETCH)
 

@@ -17,11 +17,16 @@ _IS_YEAR_CELL = (
 _PLAUSIBLE_YEAR = f"IF(number >= {FIRST_YEAR} AND number <= {LAST_YEAR}, int(number), NULL)"
 
 
-def list_workbooks(cells: DataFrame) -> DataFrame:
-    """Every cash-flow workbook with its ``year``, null unless it states a plausible one."""
+def cashflow_cells(cells: DataFrame) -> DataFrame:
+    """The cells of the cash-flow workbooks, with a ``year`` on each that states a plausible one."""
     number = F.when(F.expr(_IS_YEAR_CELL), parse_amount("cell_text"))
     numbered = cells.where(_IS_CASHFLOW).withColumn("number", number)
-    return aggregate(numbered, BOOK, year=f"max({_PLAUSIBLE_YEAR})")
+    return numbered.selectExpr(*cells.columns, f"{_PLAUSIBLE_YEAR} AS year")
+
+
+def list_workbooks(cells: DataFrame) -> DataFrame:
+    """Every cash-flow workbook with its ``year``, null unless it states a plausible one."""
+    return aggregate(cashflow_cells(cells), BOOK, year="max(year)")
 
 
 def dated_workbooks(cells: DataFrame) -> DataFrame:

@@ -1,24 +1,34 @@
 """Merge what the cash-flow workbooks say into the stored accounts, ledger and balances."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hearthledger.cashflow import codes
 from hearthledger.concurrency import together
 from hearthledger.operators.joins import lookup
 from hearthledger.operators.keys import new_members, require_unique, resolve_keys, upsert
-from hearthledger.operators.rows import aggregate, first_per_key, union_all
-from hearthledger.sources.quarantine import accepted, first_problem, replace_quarantine
+from hearthledger.operators.rows import aggregate, derive, first_per_key, union_all
+from hearthledger.sources.quarantine import (
+    accepted,
+    first_problem,
+    replace_quarantine,
+    revise_quarantine,
+)
 from hearthledger.sources.scratch import materialize
-from hearthledger.sources.store import Store, conform, partitions_of
+from hearthledger.sources.store import Store, conform, in_partitions, partitions_of
 from hearthledger.sources.tables import ACCOUNTS, BALANCES, LEDGER, NOTABLE_ENTRIES
 from hearthledger.workbooks import budget, entries
-from hearthledger.workbooks.books import last_per_household, last_per_year, list_workbooks
+from hearthledger.workbooks.books import last_per_year
+from hearthledger.workbooks.layout import BOOK
+from hearthledger.workbooks.manifest import Delivery
 from hearthledger.workbooks.ordering import workbook_cells
 
+# Keeps the refused ones of some rows under a subject.
+Quarantine = Callable[[str, DataFrame], None]
+
+_YEAR = ["household_id", "year(t_date) AS year"]
 _ACCOUNT_KEY = ["household_id", "account_name"]
 _ENTRY_KEY = ["household_id", "entry_id"]
 _ANCHOR_KEY = ["household_id", "b_date"]
@@ -60,7 +70,7 @@ def combine_ledger(cells: DataFrame, books: DataFrame, as_of: date) -> DataFrame
 
 def loaded_years(new_entries: DataFrame) -> DataFrame:
     """The ``household_id`` and ``year`` pairs that these entries replace."""
-    return new_entries.selectExpr("household_id", "year(t_date) AS year").distinct()
+    return new_entries.selectExpr(*_YEAR).distinct()
 
 
 def ledger_reload_diff(ledger: DataFrame, accounts: DataFrame, new_entries: DataFrame) -> DataFrame:
@@ -83,23 +93,50 @@ def ledger_reload_diff(ledger: DataFrame, accounts: DataFrame, new_entries: Data
     )
 
 
-def load_workbooks(store: Store, as_of: date, latest_only: bool) -> DataFrame:
-    """Write accounts, ledger and balances from the workbooks, and return the accepted entries."""
-    books = list_workbooks(workbook_cells(store))
-    books = materialize(last_per_household(books) if latest_only else books, "workbooks")
-    checked = books.withColumn("reason", first_problem({"workbook without a year": "year IS NULL"}))
-    loaded, *_ = together(
+def load_workbooks(delivery: Delivery) -> None:
+    """Bring accounts, ledger and balances in line with a delivery; write nothing if they are."""
+    store, due = delivery.store, delivery.due
+    if delivery.continues and due.isEmpty():
+        return
+    books, cells = due.where("delivered").select(*BOOK, "year"), delivery.due_cells
+
+    def quarantine(subject: str, rows: DataFrame) -> None:
+        if delivery.continues:
+            revise_quarantine(store, subject, rows, due.select(BOOK))
+        else:
+            replace_quarantine(store, subject, rows)
+
+    undated = first_problem({"workbook without a year": "year IS NULL"})
+    outcomes, *_ = together(
         store.spark,
-        lambda: _load_ledger(store, books, as_of),
-        lambda: load_balances(store, books),
-        lambda: replace_quarantine(store, "workbooks", checked),
+        lambda: _load_ledger(store, cells, books, delivery.as_of, quarantine),
+        lambda: load_balances(store, cells, books),
+        lambda: quarantine("workbooks", books.withColumn("reason", undated)),
+        delivery.keep_cells,
+    )
+    delivery.record(outcomes)
+
+
+def sync_workbooks(store: Store, landed: DataFrame, as_of: date) -> DataFrame:
+    """Load what has changed in a complete delivery of cells, and report on each of its workbooks.
+
+    Besides ``Delivery.changes``, a row has the number of ``entries`` that the ledger now holds for
+    the household and year, and their ``total``.
+    """
+    delivery = Delivery(store, workbook_cells(store, landed), as_of)
+    load_workbooks(delivery)
+    sums = aggregate(store.read(LEDGER), _YEAR, entries="count(*)", total="sum(amount)")
+    changes = delivery.changes()
+    return changes.join(sums, ["household_id", "year"], "left").selectExpr(
+        *changes.columns, "zeroifnull(entries) AS entries", "zeroifnull(total) AS total"
     )
-    return loaded
 
 
-def load_accounts(store: Store, books: DataFrame) -> DataFrame:
+def load_accounts(
+    store: Store, cells: DataFrame, books: DataFrame, quarantine: Quarantine
+) -> DataFrame:
     """Write and return ``register_accounts``; rows with an unknown category are quarantined."""
-    listed = entries.extract_accounts(workbook_cells(store), books).withColumn(
+    listed = entries.extract_accounts(cells, books).withColumn(
         "reason", first_problem({"unknown category": "category_code IS NULL"})
     )
     listed = materialize(listed, "listed-accounts")
@@ -107,14 +144,14 @@ def load_accounts(store: Store, books: DataFrame) -> DataFrame:
     together(
         store.spark,
         lambda: store.replace(ACCOUNTS, accounts),
-        lambda: replace_quarantine(store, "accounts", listed),
+        lambda: quarantine("accounts", listed),
     )
     return accounts
 
 
-def load_balances(store: Store, books: DataFrame) -> DataFrame:
+def load_balances(store: Store, cells: DataFrame, books: DataFrame) -> DataFrame:
     """Write and return ``upsert_balance`` for the opening balances of ``books``."""
-    opening = materialize(entries.extract_opening_balance(workbook_cells(store), books), "opening")
+    opening = materialize(entries.extract_opening_balance(cells, books), "opening")
     balances = upsert_balance(store.read(BALANCES), opening)
     store.replace(BALANCES, balances)
     return balances
@@ -123,59 +160,63 @@ def load_balances(store: Store, books: DataFrame) -> DataFrame:
 def replace_years(store: Store, new_entries: DataFrame) -> None:
     """Let ``new_entries`` replace the household years they fall in, and any entry with their id.
 
-    Only the calendar years concerned are rewritten. An id starts with its year, so a new entry can
-    only meet its id in another year if the stored entry's date and id disagree.
+    Of a year, only the buckets of these households are rewritten. An id starts with its year, so a
+    new entry can only meet its id in another year if the stored entry's date and id disagree.
     """
     misfiled = notable_entries(store).where(_IS_MISFILED)
     displaced = misfiled.join(new_entries.select(*_ENTRY_KEY), _ENTRY_KEY)
-    days = new_entries.select("t_date").union(displaced.select("t_date"))
-    years, _ = together(
+    days = union_all([rows.select("household_id", "t_date") for rows in (new_entries, displaced)])
+    parts, _ = together(
         store.spark,
         lambda: partitions_of(days, LEDGER),
         lambda: require_unique(new_entries, _ENTRY_KEY),
     )
 
-    kept = _by_loaded_year(store.read(LEDGER, years), new_entries, "left_anti")
+    kept = _by_loaded_year(store.read(LEDGER, parts), new_entries, "left_anti")
     ledger = upsert(kept, conform(new_entries, LEDGER), _ENTRY_KEY)
-    store.replace_partitions(LEDGER, ledger, years)
+    store.replace_partitions(LEDGER, ledger, parts)
 
 
 def notable_entries(store: Store) -> DataFrame:
     """Ledger rows that include every misfiled entry and the highest account id.
 
-    They are kept in a side table, which is brought up to date from just the years written since. A
-    ledger that still lies in its export has no years to skip, and stands for itself.
+    They are kept in a side table, which is brought up to date from just the parts written since. A
+    ledger that still lies in its export has no parts to skip, and stands for itself.
     """
     if not store.owns(LEDGER):
         return store.read_optional(LEDGER)
     known, latest = store.read(NOTABLE_ENTRIES), store.current_writes(LEDGER)[0]
     seen = known.first()
-    years = store.changed_since(LEDGER, seen.ledger_write) if seen else None
-    if years == set():
+    written = store.changed_since(LEDGER, seen.ledger_write) if seen else None
+    if written == set():
         return known
 
-    changed = store.read(LEDGER, years)
-    year = f"{LEDGER.partition} AS year"
-    highest = aggregate(changed, [year], account_id="max(account_id)", t_date="max(t_date)")
-    parts = [changed.where(_IS_MISFILED), highest]
-    if years:
-        parts.append(known.where(~F.expr(LEDGER.partition).isin(*years)))
-    notable = union_all(parts).withColumn("ledger_write", F.lit(latest))
+    changed = store.read(LEDGER, written)
+    highest = {name: f"max({name})" for name in ("household_id", "account_id", "t_date")}
+    parts = [changed.where(_IS_MISFILED), aggregate(changed, [LEDGER.partition_id], **highest)]
+    if written:
+        parts.append(known.where(f"NOT {in_partitions(LEDGER, written)}"))
+    notable = derive(union_all(parts), ledger_write=f"'{latest}'")
     return store.replace(NOTABLE_ENTRIES, notable)
 
 
-def _load_ledger(store: Store, books: DataFrame, as_of: date) -> DataFrame:
-    load_accounts(store, books)
-    named = combine_ledger(workbook_cells(store), last_per_year(books), as_of)
+def _load_ledger(
+    store: Store, cells: DataFrame, books: DataFrame, as_of: date, quarantine: Quarantine
+) -> DataFrame:
+    """Write accounts and ledger, and count each year's ``accepted`` and ``rejected`` entries."""
+    current = last_per_year(books)
+    load_accounts(store, cells, books, quarantine)
+    named = combine_ledger(cells, current, as_of)
     resolved = resolve_keys(named, store.read(ACCOUNTS), _ACCOUNT_KEY, "account_id")
     problem = first_problem({"unknown account": "account_id IS NULL"})
     checked = materialize(resolved.withColumn("reason", problem), "entries")
+    placed = lookup(derive(checked, year="year(t_date)"), current, ["household_id", "year"])
     together(
         store.spark,
         lambda: replace_years(store, accepted(checked)),
-        lambda: replace_quarantine(store, "entries", checked),
+        lambda: quarantine("entries", placed),
     )
-    return accepted(checked)
+    return aggregate(checked, _YEAR, accepted="count(account_id)", rejected="count(reason)")
 
 
 def _by_loaded_year(ledger: DataFrame, new_entries: DataFrame, how: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Entry points that read, check and load the households' workbooks."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,9 +15,10 @@ from hearthledger.securities import master_data
 from hearthledger.settings import DEFAULT_AS_OF, SHARE_CODE_PREFIX
 from hearthledger.sources import tables
 from hearthledger.sources.files import landed_documents, read_stated_list
+from hearthledger.sources.quarantine import replace_quarantine
 from hearthledger.sources.scratch import materialize
 from hearthledger.sources.store import Store
-from hearthledger.sources.tables import ACCOUNTS, CELLS, DOCUMENTS, LEDGER, STOCKS
+from hearthledger.sources.tables import ACCOUNTS, CELLS, DOCUMENTS, LEDGER, LOADED_TABS, STOCKS
 from hearthledger.workbooks import (
     budget,
     cashflow_load,
@@ -32,6 +34,8 @@ from hearthledger.workbooks.books import (
     last_per_household,
     list_workbooks,
 )
+from hearthledger.workbooks.layout import BOOK
+from hearthledger.workbooks.manifest import Delivery
 
 
 class NoLiveQuotes(RuntimeError):
@@ -167,13 +171,15 @@ def register_accounts(
 ) -> DataFrame:
     """Give ids to the accounts that are new in the workbooks, and return the account table."""
     store = Store(spark, input_dir, store_dir)
-    return cashflow_load.load_accounts(store, dated_workbooks(ordering.workbook_cells(store)))
+    cells, quarantine = ordering.workbook_cells(store), partial(replace_quarantine, store)
+    return cashflow_load.load_accounts(store, cells, dated_workbooks(cells), quarantine)
 
 
 def upsert_balance(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store the workbooks' opening balances, and return the balance table."""
     store = Store(spark, input_dir, store_dir)
-    return cashflow_load.load_balances(store, dated_workbooks(ordering.workbook_cells(store)))
+    cells = ordering.workbook_cells(store)
+    return cashflow_load.load_balances(store, cells, dated_workbooks(cells))
 
 
 def load_cashflow(
@@ -187,9 +193,10 @@ def load_cashflow(
 
     A workbook is the truth about its year, so its actual and forecast entries replace all that the
     household had stored for that year. ``latest_only`` reads just each household's last workbook.
+    Workbooks that are as they were last loaded are not parsed again.
     """
     store = Store(spark, input_dir, store_dir)
-    cashflow_load.load_workbooks(store, as_of, latest_only)
+    cashflow_load.load_workbooks(_delivery(store, as_of, latest_only))
     names = store.read(ACCOUNTS).selectExpr("account_id", "account_name AS account")
     return (
         store.read(LEDGER)
@@ -203,10 +210,13 @@ def load_cashflow_latest(
 ) -> DataFrame:
     """Load just the workbook that each household is working in, which is all that changes daily.
 
-    Returns control totals per household and year, and whether that year was ``reloaded``.
+    Returns control totals per household and year, and whether that year is one of those
+    ``reloaded`` from a workbook, now or when that last changed.
     """
     store = Store(spark, input_dir, store_dir)
-    loaded = cashflow_load.load_workbooks(store, as_of, latest_only=True)
+    delivery = _delivery(store, as_of, latest_only=True)
+    cashflow_load.load_workbooks(delivery)
+    loaded = store.read(LOADED_TABS).where("accepted > 0").join(delivery.books, BOOK, "left_semi")
     measures = {
         "reality_rows": f"count_if({IS_REALITY})",
         "reality_total": f"sum(IF({IS_REALITY}, amount, 0))",
@@ -214,7 +224,7 @@ def load_cashflow_latest(
         "forecast_total": f"sum(IF({IS_FORECAST}, amount, 0))",
     }
     dated = store.read(LEDGER).where("t_date IS NOT NULL")
-    reloaded = cashflow_load.loaded_years(loaded).selectExpr("*", "true AS reloaded")
+    reloaded = loaded.selectExpr("household_id", "year", "true AS reloaded").distinct()
     return (
         aggregate(dated, ["household_id", "year(t_date) AS year"], **measures)
         .join(reloaded, ["household_id", "year"], "left")
@@ -222,6 +232,14 @@ def load_cashflow_latest(
     )
 
 
+def load_changed_workbooks(
+    spark: SparkSession, input_dir: str, store_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Load the workbooks like ``load_cashflow``, and say what was new or edited in each."""
+    store = Store(spark, input_dir, store_dir)
+    return cashflow_load.sync_workbooks(store, store.read(CELLS), as_of)
+
+
 def refresh_watchlist(
     spark: SparkSession, input_dir: str, store_dir: str | None = None
 ) -> DataFrame:
@@ -305,6 +323,10 @@ def record_listings(
     )
 
 
+def _delivery(store: Store, as_of: date, latest_only: bool) -> Delivery:
+    return Delivery(store, ordering.workbook_cells(store), as_of, latest_only)
+
+
 def _cells_and_books(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
     """All cells, and the workbook that counts for each household and year."""
     cells = Store(spark, input_dir).read(CELLS)

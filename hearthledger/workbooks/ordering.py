@@ -2,6 +2,7 @@
 
 The loads take a household's highest ``book_no`` for the workbook that it is working in. Exported
 workbooks are mostly older ones, so they cannot simply be numbered on: all have to be renumbered.
+Only the order is stored, and applied whenever cells are read, so no load ever sees an old copy.
 """
 
 from pyspark.sql import DataFrame
@@ -13,10 +14,10 @@ from hearthledger.operators.rows import aggregate, derive, union_all
 from hearthledger.sources.quarantine import first_problem, replace_quarantine
 from hearthledger.sources.scratch import materialize
 from hearthledger.sources.store import Store
-from hearthledger.sources.tables import CELLS, ORDERED_CELLS
+from hearthledger.sources.tables import CELLS, EXPORTED_CELLS, WORKBOOK_ORDER
 from hearthledger.workbooks.books import list_workbooks
 from hearthledger.workbooks.cells import named_exports, split_exports
-from hearthledger.workbooks.layout import BOOK, TAB
+from hearthledger.workbooks.layout import BOOK, STOCK_BOOK, TAB
 
 # A row names either an exported ``workbook`` or the ``old_book_no`` of a landed one.
 STATED_ORDER = "household_id bigint, workbook string, old_book_no int, place int"
@@ -25,15 +26,28 @@ _LANDED = ["household_id", "old_book_no"]
 _USUAL_NAME = r"r'\Abook-([1-9][0-9]*)-([0-9]{4})/[^/]*\.csv\z'"
 
 
-def workbook_cells(store: Store) -> DataFrame:
-    """The cells that the cash-flow loads read: as last put in order, or else as landed."""
-    if store.has_written(ORDERED_CELLS):
-        return store.read(ORDERED_CELLS).drop("old_book_no")
-    return store.read(CELLS)
+def workbook_cells(store: Store, landed: DataFrame | None = None) -> DataFrame:
+    """The cells that the cash-flow loads read: as they are now, numbered in the stated order.
+
+    ``landed`` are those of the input folder unless given. A workbook that has landed since the
+    order was stated comes after the listed ones.
+    """
+    if not store.has_written(WORKBOOK_ORDER):
+        return store.read(CELLS) if landed is None else landed
+    landed = store.read_optional(CELLS) if landed is None else landed
+    landed = landed.withColumnRenamed("book_no", "old_book_no")
+    present = landed.where(f"old_book_no > {STOCK_BOOK}").select(_LANDED).distinct()
+    books = _by_place(store.read(WORKBOOK_ORDER).join(present, _LANDED, "full"))
+    books = materialize(books, "workbook-numbers")
+
+    renumbered = lookup(landed, books.select(*_LANDED, "book_no"), _LANDED, "left")
+    renumbered = derive(renumbered, book_no="coalesce(book_no, old_book_no)")
+    exported = lookup(store.read(EXPORTED_CELLS), books.select("workbook", *BOOK), ["workbook"])
+    return union_all([renumbered, exported]).select(CELLS.schema.names)
 
 
 def order_workbooks(store: Store, documents: DataFrame, stated: DataFrame | None) -> DataFrame:
-    """Write the ordered cells, quarantine the exports that have no place, and return the list.
+    """Store the order and the exported cells, quarantine unplaced exports, and return the list.
 
     ``stated`` has the columns of ``STATED_ORDER``; landed workbooks that it omits come last.
     Without it, exports named ``book-<household>-<year>`` are sorted in among the landed workbooks
@@ -49,23 +63,14 @@ def order_workbooks(store: Store, documents: DataFrame, stated: DataFrame | None
 
     places = books.select("workbook", *BOOK)
     latest = lookup(latest_per(exports, ["workbook", "sheet"]), places, ["workbook"])
-    _write(store, cells, books, split_exports(latest, TAB))
+    store.replace(EXPORTED_CELLS, split_exports(latest, ["workbook", "sheet"]))
+    store.replace(WORKBOOK_ORDER, derive(books, place="book_no"))
     origins = lookup(exports, places, ["workbook"], "left")
     reason = first_problem({"unlisted workbook": "book_no IS NULL"}).alias("reason")
     replace_quarantine(store, "exports", origins.select("fetch_id", "file_name", reason))
     return books
 
 
-def take_in_landed(store: Store) -> None:
-    """Let the workbooks that have landed by now take their places among the ordered cells."""
-    ordered, cells = store.read(ORDERED_CELLS), store.read_optional(CELLS)
-    known = ordered.where("book_no > 0").selectExpr(*_LANDED, "book_no AS place").distinct()
-    books = materialize(_by_place(known.join(_landed_books(cells), _LANDED, "full")), "order")
-    exported = ordered.where("old_book_no IS NULL").withColumnRenamed("book_no", "place")
-    exported = lookup(exported, books.select(*BOOK, "place"), ["household_id", "place"])
-    _write(store, cells, books, exported)
-
-
 def describe_order(books: DataFrame, cells: DataFrame) -> DataFrame:
     """Each workbook's new and old number, its year, whether it is last, and its filled cells."""
     filled = cells.where("cell_text <> ''").select(*TAB, "row_no", "col_no").distinct()
@@ -105,10 +110,3 @@ def _numbered(books: DataFrame, order: str) -> DataFrame:
     return derive(
         books, book_no=f"row_number() {in_order}", is_last=f"lead(household_id) {in_order} IS NULL"
     )
-
-
-def _write(store: Store, cells: DataFrame, books: DataFrame, exported: DataFrame) -> None:
-    landed = cells.withColumnRenamed("book_no", "old_book_no")
-    landed = lookup(landed, books.select(*_LANDED, "book_no"), _LANDED, "left")
-    landed = derive(landed, book_no="coalesce(book_no, old_book_no)")
-    store.replace(ORDERED_CELLS, union_all([landed, exported]))

@@ -9,6 +9,7 @@ from hearthledger.concurrency import together
 from hearthledger.operators.joins import lookup
 from hearthledger.operators.keys import new_members, resolve_keys
 from hearthledger.operators.rows import first_per_key, union_all
+from hearthledger.sources.footers import highest_id
 from hearthledger.sources.quarantine import accepted, replace_quarantine
 from hearthledger.sources.scratch import materialize
 from hearthledger.sources.store import Store
@@ -79,9 +80,9 @@ def _listed_tickers(store: Store) -> DataFrame:
 
 
 def _new_stocks(store: Store, listed: DataFrame) -> DataFrame:
-    facts = [store.read_optional(table) for table in (PRICES, TRADES, DIVIDENDS, REPORTS)]
-    stocks = store.read(STOCKS)
-    return union_all([stocks.limit(0), register_tickers(stocks, listed, facts)])
+    used = highest_id(store, (PRICES, TRADES, DIVIDENDS, REPORTS), "stock_id")
+    stocks, facts = store.read(STOCKS), store.spark.sql(f"VALUES ({used}L) AS facts(stock_id)")
+    return union_all([stocks.limit(0), register_tickers(stocks, listed, [facts])])
 
 
 def _refresh(store: Store, table: Table, subject: str, rows: DataFrame) -> DataFrame:

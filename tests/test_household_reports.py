@@ -209,3 +209,30 @@ def test_notes_are_counted_without_case_and_spacing_but_with_accents(spark, inpu
     assert lines(found.where("category_code = 6")) == ["6 1 3 šnek bar 2", "6 2 3 snek bar 1"]
     needs = lines(found.where("category_code = 4"), "place", "n", "estimate")
     assert needs == [f"{place} 41 2" for place in range(1, 21)]
+
+
+def test_the_ledger_view_names_by_account_and_drops_only_unknown_codes(spark, input_dir):
+    entries = [
+        (2, "refund", 5, 4, "", "2016-03-15", 1),
+        (1, "undated", -5, 1, None, None, 2),
+        (1, "no version", 5, 1, None, "2016-03-01", 3),
+        (1, "no category", 5, 9, None, "2016-03-01", 1),
+        (1, "no account", 5, 8, None, "2016-03-01", 1),
+    ]
+    write_inputs(input_dir, tr_transaction=entries, tr_account=ACCOUNTS)
+    assert lines(cashflow.ledger_view(spark, input_dir)) == [
+        "1 undated None None Revenue Job Pay -5 None Forecast",
+        "2 refund 2016 3 Cost Needs Rent 5  Reality",
+    ]
+
+
+def test_an_entry_is_unusual_beyond_ten_spreads_and_beyond_its_median(spark, input_dir):
+    amounts = {
+        1: [100] * 9 + [200, 201, -1],
+        4: [-2] * 5 + [0, 2, 2, 2, 2, 20, 21],
+        5: [1] * 10 + [999],
+    }
+    entries = ledger(*((None, account, each) for account in amounts for each in amounts[account]))
+    write_inputs(input_dir, tr_transaction=entries + ledger((None, 5, 1), version=2))
+    found = cashflow.unusual_entries(spark, input_dir).drop("household_id", "entry_id")
+    assert lines(found) == ["1 -1 100 0", "1 201 100 0", "4 21 0 2"]

@@ -182,6 +182,13 @@ def test_a_second_catch_up_writes_nothing(location, store, job, table, rows, ref
     assert {subject: reasons(store, subject) for subject in refused} == refused
 
 
+def test_the_latest_files_of_very_many_markets_are_found_by_a_join(location, monkeypatch):
+    monkeypatch.setattr("hearthledger.feeds.documents._MOST_LISTED_IDS", 1)
+    files = [document(n, "index_csv", "2016-06-01", f"1.6.2016,{n}", n % 2) for n in range(4)]
+    write_inputs(location[1], feed_docs=files)
+    assert rows_of(feeds.load_index(*location), "obs_value") == [("2.00",), ("3.00",)]
+
+
 def test_the_archive_follows_the_given_codes_from_the_given_day(location, input_dir):
     listed = page(["", "BAAAAA", "", "1"], ["", "BOND", "", "2"])
     documents = [document(n, "daily_quotes", f"2016-06-0{n}", listed) for n in (1, 2)]

@@ -1,8 +1,10 @@
 """Reports on stocks, portfolios and markets, worked out by hand at their ties and boundaries."""
 
 from datetime import date, timedelta
+from itertools import accumulate
 
 from hearthledger.macro import jobs as macro
+from hearthledger.plans.bootstrap import high_water_marks
 from hearthledger.portfolio import jobs as portfolio
 from hearthledger.securities import jobs as securities
 from tests.support import ledger, lines, write_inputs
@@ -221,3 +223,52 @@ def test_the_index_a_year_later_is_the_first_level_within_a_week(spark, input_di
         "1 100 1 0.5 0.5 0.5",
         "1 110 1 1.0 1.0 1.0",
     ]
+
+
+def test_rolling_figures_wait_for_enough_closes_and_forget_after_52_weeks(spark, input_dir):
+    alternating = quotes(1, [40] + [10, 20] * 100) + [(1, 0, june(300)), (1, 5, june(2))]
+    write_inputs(input_dir, st_price=alternating + [(1, 20, june(day)) for day in (365, 366)])
+    found = lines(securities.rolling_price_stats(spark, input_dir).drop("stock_id"))
+    assert [found[n].split(" ", 1)[1] for n in (19, 21, 48, 49, 199)] == [
+        "10.00 None None 10.00 40.00 None",
+        "10.00 None None 10.00 40.00 0.711154",
+        "20.00 None None 10.00 40.00 0.711154",
+        "10.00 15.4 None 10.00 40.00 0.711154",
+        "10.00 15.0 15.1 10.00 40.00 0.711154",
+    ]
+    assert [line.split()[5] for line in found[200:]] == ["40.00", "40.00", "20.00"]
+
+
+def test_only_strong_pairs_are_listed_and_chains_of_them_make_groups(spark, input_dir):
+    # Each day a price is multiplied by two to this power. The first two patterns are uncorrelated,
+    # the third is their sum and the fourth the opposite of the first.
+    first, second = [1, -1, 1, -1], [1, 1, -1, -1]
+    moves = {1: first, 2: second, 3: [2, 0, 0, -2], 4: [-1, 1, -1, 1], 5: first, 6: first}
+    prices = {n: [2**power for power in accumulate(moves[n] * 15, initial=4)] for n in moves}
+    write_inputs(
+        input_dir,
+        stock=[stock(n, market=1 + (n == 6)) for n in moves],
+        st_price=[quote for n in moves for quote in quotes(n, prices[n][: 61 - (n == 5)])],
+    )
+    strong = ["1 3 1 60 0.707107", "2 3 1 60 0.707107"]
+    assert lines(securities.correlated_pairs(spark, input_dir)) == strong
+    assert securities.correlated_pairs(spark, input_dir, min_correlation=0.71).isEmpty()
+    groups = lines(securities.correlated_stock_groups(spark, input_dir))
+    assert groups == ["1 1 3 1", "2 1 3 1", "3 1 3 2", "4 4 1 0", "5 5 1 0", "6 6 1 0"]
+
+
+def test_series_are_aligned_without_filling_and_marks_ignore_undated_rows(spark, input_dir):
+    series = [(1, june(1), 5, "px"), (1, june(30), None, "px"), (1, june(30), "1234.55", "gdp")]
+    series += [(2, june(30), 0, "gdp"), (2, june(2), 7, "PX")]
+    write_inputs(input_dir, macro_series=series, st_price=[*quotes(1, [1, None, 3]), (1, 2, None)])
+    assert lines(macro.align_series(spark, input_dir)) == [
+        "1 2016-06-01 5.00 None",
+        "1 2016-06-30 None 1.2346",
+        "2 2016-06-30 None 0.0000",
+    ]
+    marks = lines(high_water_marks(spark, input_dir))
+    assert [line for line in marks if not line.endswith(" 0 None None")] == [
+        "gdp 2 2016-06-30 2016-06-30",
+        "px 2 2016-06-01 2016-06-30",
+        "st_price 3 2016-06-01 2016-06-03",
+    ]

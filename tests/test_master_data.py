@@ -11,7 +11,7 @@ from hearthledger.sources import tables
 from hearthledger.sources.quarantine import quarantine_table
 from hearthledger.sources.store import Store
 from hearthledger.workbooks import jobs as workbooks
-from hearthledger.workbooks.ordering import take_in_landed, workbook_cells
+from hearthledger.workbooks.ordering import workbook_cells
 from tests.support import document, land, lines, page, rows_of, tab, write_inputs
 
 
@@ -151,11 +151,24 @@ def test_a_stated_order_holds_for_any_file_name_and_for_later_landings(location,
     assert lines(cells.where("col_no = 11"), "book_no", "cell_text") == years
 
     land(store.input_dir, "sheet_cells", landed(3, 2018))
-    take_in_landed(store)
     cells = workbook_cells(store)
     assert lines(cells.where("col_no = 11"), "book_no", "cell_text") == [*years, "4 2018"]
 
 
+def test_loads_see_cells_and_workbooks_that_land_after_the_order_was_stated(location, store):
+    cells = landed(1, 2016) + landed(2, 2015) + tab(1, 1, "JAN", {2: ["Salary", "7"]})
+    write_inputs(store.input_dir, sheet_cells=cells)
+    workbooks.order_workbooks(*location)
+    assert store.read(tables.EXPORTED_CELLS).isEmpty()
+
+    land(store.input_dir, "sheet_cells", tab(1, 1, "FEB", {2: ["Salary", "100"]}))
+    assert lines(workbooks.load_cashflow_latest(*location)) == ["1 2016 True 2 107 0 0"]
+    land(store.input_dir, "sheet_cells", landed(3, 2017) + tab(1, 3, "JAN", {2: ["Salary", "9"]}))
+    for _ in range(2):
+        loaded = workbooks.load_cashflow_latest(*location)
+        assert lines(loaded) == ["1 2016 False 2 107 0 0", "1 2017 True 1 9 0 0"]
+
+
 def test_another_base_gets_its_own_table_and_catches_up(location, store):
     stored = [("2016-06-01", *rate) for rate in {"EUR": 32, "CZK": 1, "USD": 20, "GBP": 40}.items()]
     stored += [("2016-06-02", "EUR", 0), ("2016-06-02", "CZK", 1)]

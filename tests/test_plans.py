@@ -1,6 +1,7 @@
 """The shape of the physical plans when no table is small enough to broadcast."""
 
 import re
+from datetime import date
 from unittest.mock import patch
 
 import pytest
@@ -13,9 +14,11 @@ from hearthledger.operators.rows import aggregate
 from hearthledger.plans.bootstrap import init_store
 from hearthledger.securities.mart import MarketData, stock_analysis
 from hearthledger.settings import DEFAULT_AS_OF
+from hearthledger.sources import footers
 from hearthledger.sources.store import Store
-from hearthledger.sources.tables import ACCOUNTS
+from hearthledger.sources.tables import ACCOUNTS, CELLS
 from hearthledger.workbooks.cashflow_load import load_workbooks
+from hearthledger.workbooks.manifest import Delivery
 from tests.support import rows_of, tab, write_inputs
 
 JOBS = all_jobs()
@@ -139,7 +142,35 @@ def test_the_daily_ledger_load_leaves_other_years_unread(spark, filled_store):
     JOBS["load_cashflow_latest"](spark, *filled_store)
     store = Store(spark, *filled_store)
     assert rows_of(store.read(ACCOUNTS), "account_id > 9000 - 2014") == [(True,)]
-    assert years_read(load_workbooks, store, DEFAULT_AS_OF, True) == {"2016"}
+    for as_of, years in (DEFAULT_AS_OF, set()), (date(2016, 7, 1), {"2016"}):
+        assert years_read(load_workbooks, Delivery(store, store.read(CELLS), as_of, True)) == years
+
+
+def test_price_lists_are_read_once_and_only_from_the_last_stored_day(spark, filled_store, plans_of):
+    plans = "".join(plans_of(JOBS["load_daily_quotes"], spark, *filled_store))
+    assert plans.count("/feed_docs.parquet") == 1
+    assert "GreaterThan(b_date,2016-01-04)" in plans and "/st_price" not in plans
+
+
+def test_a_series_load_writes_its_lines_and_then_each_table_once(spark, tables_dir, plans_of):
+    *writes, _ = plans_of(JOBS["load_gdp"], spark, tables_dir)
+    assert len(writes) == 3
+
+
+def test_fresh_stock_ids_come_from_footers(spark, filled_store, plans_of, plan_of, monkeypatch):
+    maxima, maximum = [], footers._maximum
+    monkeypatch.setattr(footers, "_maximum", lambda *a: maxima.append(maximum(*a)) or maxima[-1])
+    assert "/st_price" not in "".join(plans_of(JOBS["load_securities"], spark, *filled_store))
+    (plan,) = map(plan_of, maxima)
+    assert "PushedAggregation: [MAX(stock_id)]" in plan
+
+
+def test_stored_quotes_meet_the_mart_without_a_shuffle(spark_at_scale, filled_store, plan_of):
+    market = MarketData.read(Store(spark_at_scale, *filled_store))
+    above, _, below = plan_of(stock_analysis(market, DEFAULT_AS_OF)).partition("FileScan")
+    assert "Exchange" not in above.rpartition("Join")[2]
+    assert "Bucketed: true" in below.splitlines()[0]
+    assert not [table for table in spark_at_scale.catalog.listTables() if not table.isTemporary]
 
 
 @pytest.mark.parametrize("name", ["load_index", "load_gdp", "record_listings"])

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from hearthledger.securities import backtest, jobs
+from hearthledger.securities.signals import BAND
 from hearthledger.sources import tables
 from tests.awkward import awkward_rows
 from tests.support import assert_same_rows, frame, lines, rows_of, write_inputs
@@ -27,7 +28,7 @@ def test_a_day_looks_the_same_before_and_after_later_data_arrives(spark, tmp_pat
 
 
 def test_a_later_split_changes_no_earlier_row(spark, tmp_path):
-    quotes = {"2014-06-02": "10.44", "2015-06-02": "6.11"}
+    quotes = {"2014-06-02": "10.40", "2015-06-02": "6.10"}
     results = []
     for factor, later in [(1, []), (10, [("2016-01-04", 10)])]:
         input_dir = write_inputs(
@@ -35,14 +36,14 @@ def test_a_later_split_changes_no_earlier_row(spark, tmp_path):
             stock=[(1, "AAA", 200 * factor, "CZK", "A", 1, [("2015-01-05", 2), *later])],
             st_price=[(1, price, day) for day, price in quotes.items()],
             exchange_rate=[(day, "CZK", 1) for day in quotes],
-            st_dividends=[(1, day, 1, None, 0, 0.5 / factor) for day in quotes],
+            st_dividends=[(1, day, 1, None, 0, 10 / factor) for day in quotes],
             st_report=[(1, "2014-01-01", 2013, 1, 1, 2000, 1000, 500, 100)],
         )
         results.append(jobs.point_in_time_analysis(spark, input_dir))
     assert rows_of(results[0]) == rows_of(results[1])
-    assert lines(results[1], "b_date", "price", "shares", "pe", "dy", "past_year_return") == [
-        "2014-06-02 10.44 100 10.44 0.0958 None",
-        "2015-06-02 6.11 200 12.22 0.0818 0.266284",
+    assert lines(results[1], "b_date", "price", "shares", "pe", "dy") == [
+        "2014-06-02 10.40 100 10.40 1.9231",
+        "2015-06-02 6.10 200 12.20 1.6393",
     ]
 
 
@@ -59,34 +60,51 @@ def test_reports_dividends_and_returns_count_from_when_they_are_known(spark, inp
             (1, "2015-01-01", 2014, 1, 1, 2000, 1000, 2000, 800),
         ],
     )
-    figures = ["b_date", "quarters_known", "profit_last_4q", "dy", "past_year_return"]
     found = jobs.point_in_time_analysis(spark, input_dir, delay_days=45)
-    assert rows_of(found, *figures, "buy_when_under") == [
-        ("2014-05-15", None, None, None, None, None),
-        ("2014-05-16", 1, 100, "0.1000", None, None),
-        ("2015-02-15", 4, 700, "0.0500", None, None),
-        ("2015-05-18", 4, 700, "0.0909", 0.2, "-4.60"),
+    assert lines(found, "b_date", "profit_last_4q", "dy", *BAND, "ratio") == [
+        "2014-05-15 None None None None None None",
+        "2014-05-16 100 0.1000 -4.60 -4.60 -4.60 None",
+        "2015-02-15 900 0.0500 -4.48 -4.48 -4.48 None",
+        "2015-05-18 900 0.0909 -4.60 -2.69 -2.69 -1.00",
     ]
+    # On the last day, the second has returned 0.15 a year and the third -0.40.
+    strict = jobs.point_in_time_analysis(spark, input_dir, None, 45, buy_max=0.14, sell_min=0.15)
+    assert lines(strict.where("b_date = '2015-05-18'"), *BAND) == ["-4.48 -2.69 -4.60"]
 
 
 def test_the_registers_date_reports_and_share_counts(spark, input_dir):
     write_inputs(
         input_dir,
-        stock=[(1, "AAA", 100, "CZK", "A", 1, None)],
-        st_price=[(1, 10, day) for day in ("2014-07-09", "2014-07-10", "2014-09-01")],
+        stock=[(1, "A", 101, "CZK", "A", 1, [("2014-07-09", 2)]), (2, "B", 49, None, "B", 1, None)],
+        st_price=[(1, 10, day) for day in ("2014-07-09", "2014-07-10", "2014-09-01", None)]
+        + [(stock, price, "2014-07-09") for stock, price in [(2, 10), (2, 3), (3, 5), (4, 0)]],
         st_report=[
             (1, "2014-04-01", 2014, 4, 1, 2000, 1000, 500, 100),
             (1, "2014-07-01", 2014, 4, 2, 2000, 1200, 500, 30),
+            (1, "2014-10-01", 2014, 4, 5, 2100, 1300, 500, 30),
         ],
         st_publication=[(1, "2014-04-01", 4, day) for day in ("2014-03-01", "2014-09-01", None)]
         + [(1, "2014-07-01", 4, day) for day in ("2014-07-10", "2014-08-10")],
-        st_shares=[(1, "2014-07-10", 80, None), (1, "2014-08-01", 0, None)],
+        st_shares=[(1, "2014-07-10", n, None) for n in (70, 80)] + [(1, "2014-08-01", 0, None)],
     )
-    figures = ["shares", "shares_registered", "equity", "quarters_known", "profit_last_4q"]
-    assert lines(jobs.point_in_time_analysis(spark, input_dir), "b_date", *figures) == [
-        "2014-07-09 100 False None None None",
-        "2014-07-10 80 True 1200 1 30",
-        "2014-09-01 80 True 1200 2 130",
+    assert lines(jobs.published_results(spark, input_dir)) == [
+        "1 2014-07-10 2014-09-01 2014-07-01 2000 1200 30 500",
+        "1 2014-09-01 2015-01-29 2014-07-01 2000 1200 130 1000",
+        "1 2015-01-29 None 2014-10-01 2100 1300 None None",
+    ]
+    assert lines(jobs.market_capitalisation(spark, input_dir)) == [
+        "1 2014-07-09 1 10.00 51 True 510.00 0.51",
+        "1 2014-07-10 1 10.00 80 False 800.00 1.0",
+        "1 2014-09-01 1 10.00 80 False 800.00 1.0",
+        "2 2014-07-09 1 10.00 49 True 490.00 0.49",
+        "3 2014-07-09 None 5.00 None True None None",
+    ]
+    assert lines(jobs.market_concentration(spark, input_dir))[0].endswith("2 1000.00 0.51 1.9992")
+    known = jobs.point_in_time_analysis(spark, input_dir).where("stock_id = 1")
+    assert lines(known, "b_date", "shares", "equity", "profit_last_4q") == [
+        "2014-07-09 51 None None",
+        "2014-07-10 80 1200 30",
+        "2014-09-01 80 1200 130",
     ]
 
 

@@ -87,15 +87,17 @@ def test_the_daily_run_passes_its_settings_on(spark, input_dir, store_dir):
         feed_docs=[document(n, *body) for n, body in enumerate(bodies)],
     )
     folders = ["--input-dir", input_dir, "--store-dir", store_dir, "--as-of", "2016-06-15"]
+    in_euros = "--as-of 2016-01-01 --base-currency EUR --currencies USD --quote-currency EUR"
+    assert cli.main(["change_base_currency", *folders, *in_euros.split()]) == 0
     settings = "--base-currency EUR --currencies CHF --share-prefix X- --buy-max 0 --sell-min"
     assert cli.main(["daily_run", *folders, *settings.split(), "1"]) == 0
 
     store = Store(spark, input_dir, store_dir)
     assert store.read(tables.RATES).isEmpty()
-    assert lines(store.read(tables.STOCK_ANALYSIS), "exchange_rate", "pe", "change_percent") == [
-        "2.00 10.00 1.00",
-        "2.00 16.00 0.25",
-        "2.00 20.00 0.00",
+    assert lines(store.read(tables.restated_analysis()), "report_rate", "pe", "change_percent") == [
+        "2.000000 10.00 1.00",
+        "2.000000 16.00 0.25",
+        "2.000000 20.00 0.00",
     ]
     assert lines(store.read(tables.STOCK_SIGNALS)) == ["AAA -6.68 -6.68 -4.60 1.00"]
     for threshold in ({"buy_max": -0.01}, {"sell_min": 1.01}):

@@ -1,13 +1,17 @@
 """A table changes wholly or not at all, and nothing that was written is ever removed."""
 
+from dataclasses import replace
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from hearthledger.plans.maintenance import compact_store
+from hearthledger.sources.footers import highest_id
 from hearthledger.sources.scratch import materialize
-from hearthledger.sources.store import Store
+from hearthledger.sources.store import OutdatedLayout, Store
 from hearthledger.sources.tables import PRICES, QUOTE_ARCHIVE
 from tests.support import files_in, frame, rows_of, write_inputs
 
@@ -82,3 +86,39 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     (file,) = materialize(spark.range(3).coalesce(1), "numbers").inputFiles()
     assert shared.removeprefix("file:") in file
+
+
+def test_an_empty_append_to_a_store_in_use_leaves_no_trace(store):
+    store.append(PRICES, prices(store, NEW))
+    before = sorted(Path(store.path).rglob("*"))
+    assert store.append(PRICES, store.read(PRICES).where("price > 99")).isEmpty()
+    assert sorted(Path(store.path).rglob("*")) == before
+
+
+def test_a_partition_of_two_levels_is_replaced_part_by_part(store):
+    by_month = replace(PRICES, subpartition="coalesce(month(b_date), 0)")
+    store.append(by_month, prices(store, NEW))
+    store.replace_partitions(by_month, prices(store), [201501])
+    assert rows_of(store.read(by_month), "stock_id") == [(1,), (2,), (4,)]
+    assert rows_of(store.read(by_month, [0, 201506]), "stock_id") == [(1,), (4,)]
+
+    store.append(PRICES, prices(store, NEW))
+    with pytest.raises(OutdatedLayout):
+        store.read(by_month)
+
+
+def test_a_bucketed_table_is_read_in_parts_that_later_writes_keep_whole(store):
+    assert rows_of(store.replace_bucketed(PRICES, store.read(PRICES), 3)) == EXPORTED
+    store.replace_partitions(PRICES, prices(store, (5, "5.00", "2014-05-05")), [2014])
+    store.append(PRICES, prices(store, NEW))
+    parts = [rows_of(part, "stock_id") for part in store.read_in_parts(PRICES)]
+    assert parts == [[(1,), (3,)], [(4,), (5,)]]
+
+
+def test_the_highest_id_is_found_with_and_without_statistics(store):
+    assert highest_id(store, [QUOTE_ARCHIVE], "stock_id") == 0
+    store.append(PRICES, prices(store, NEW))
+    assert highest_id(store, [PRICES], "stock_id") == 4
+    bare = f"{store.input_dir}/st_price.parquet/bare.parquet"
+    pq.write_table(pa.table({"stock_id": [9]}), bare, write_statistics=False)
+    assert highest_id(store, [PRICES], "stock_id") == 9

@@ -19,6 +19,7 @@ from tests.support import (
     document,
     duck,
     land,
+    ledger,
     page,
     rows_of,
     stop_after,
@@ -94,6 +95,40 @@ def test_a_batch_of_one_household_rewrites_one_bucket(spark, input_dir, store_di
     assert store.changed_since(tables.CASH_POSITIONS, first_write) == {2}
 
 
+def rows_written(store, table, since):
+    """The number of rows in the files of ``table`` that are not among those listed ``since``."""
+    files = set(store.read(table).inputFiles()) - set(since)
+    return store.spark.read.parquet(*files).count() if files else 0
+
+
+def test_a_batch_writes_its_new_days_and_only_the_months_that_it_corrects(
+    spark, input_dir, store_dir
+):
+    history = "\n".join(f"{day}.{month}.2016,5" for month in (4, 5, 6) for day in range(1, 11))
+    write_inputs(input_dir, feed_docs=[document(2, "index_csv", "2016-06-10", history)])
+    store, table = Store(spark, input_dir, store_dir), tables.STREAMED_INDEX
+    jobs.stream_index_values(spark, input_dir, store_dir)
+
+    batches = [(3, "11", "11.6.2016,6", 1), (1, "09", "1.4.2016,7", 0), (4, "12", "1.5.2016,8", 10)]
+    for fetch_id, day, body, written in batches:
+        before = store.read(table).inputFiles()
+        land(input_dir, "feed_docs", [document(fetch_id, "index_csv", f"2016-06-{day}", body)])
+        levels = jobs.stream_index_values(spark, input_dir, store_dir)
+        assert rows_written(store, table, before) == written
+    assert rows_of(levels, "count(*)", "sum(obs_value)") == [(31, "159.00")]
+
+
+def test_a_stop_between_rewriting_and_appending_counts_nothing_twice(spark, input_dir, store_dir):
+    first = ledger(("2016-01-01", 1, 5))
+    write_inputs(input_dir, tr_transaction=first, tr_account=[(1, 1, "Salary", 1)])
+    run = partial(jobs.stream_cashflow_totals, spark, input_dir, store_dir)
+    run()
+    land(input_dir, "tr_transaction", ledger(("2016-01-01", 1, 10), ("2016-02-01", 1, 100)))
+    with stop_after(tables.CASHFLOW_TOTALS), pytest.raises(StreamingQueryException):
+        run()
+    assert rows_of(run(), "month_start", "reality") == [("2016-01-01", 15), ("2016-02-01", 100)]
+
+
 @pytest.mark.parametrize(
     ("name", "pending"),
     [("stream_daily_quotes", tables.PENDING_QUOTES), ("stream_fx_rates", tables.PENDING_RATES)],
