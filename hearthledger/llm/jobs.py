@@ -158,7 +158,7 @@ def deduplicated_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's text without repeated lines, and how many characters that removed."""
     docs = read_table(spark, input_dir, "documents")
     docs = docs.select("doc_id", "text", F.length("text").alias("before"))
-    return remove_repeated_lines(docs, native=False).selectExpr(
+    return remove_repeated_lines(docs).selectExpr(
         "doc_id", "text", "bigint(coalesce(before - length(text), 0)) AS n_removed_chars"
     )
 

@@ -5,14 +5,13 @@ the corpus reaches the threshold. Two cheap steps come before the set-similarity
 copies go at once, leaving the first to stand for them. And ``set_screen`` clears most of the
 others, which have too little in common with any line to match it.
 
-By default only DataFrame functions are used. With ``native=False``, NumPy makes and screens the
-tokens, which removes the same lines in less time but needs Python on the executors.
+Only DataFrame functions are used, so the executors need no Python.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthledger.llm import line_arrays, line_sets, set_screen
+from hearthledger.llm import line_sets, set_screen
 from hearthledger.llm.set_join import KEY, SIEVE_KEY, later_matches
 from hearthledger.llm.sieve import attach, exclude, narrow
 from hearthledger.llm.staging import stage
@@ -23,15 +22,13 @@ _BLANKS = r"' \t\u000B\u000C\r'"
 _DIGESTS = ["digest", "second_digest"]
 
 
-def remove_repeated_lines(
-    docs: DataFrame, threshold: float = 0.8, shingle: int = 5, native: bool = True
-) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, shingle: int = 5) -> DataFrame:
     """The documents, with all their columns, less the lines that ``find_repeated_lines`` finds.
 
     Lines without words stay, a null text stays null, and a row without an id is returned as it is.
     A text that loses every line becomes empty.
     """
-    repeated = find_repeated_lines(docs, threshold, shingle, native)
+    repeated = find_repeated_lines(docs, threshold, shingle)
     repeated = aggregate(repeated, ["doc_id"], gone="collect_set(line_no)")
     packed = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("doc"))
     marked = attach(packed, stage(repeated, "repeated-lines"), "doc_id")
@@ -42,9 +39,7 @@ def remove_repeated_lines(
     return compute_once(marked, "lines").select(cleaned).select("doc.*")
 
 
-def find_repeated_lines(
-    docs: DataFrame, threshold: float = 0.8, shingle: int = 5, native: bool = True
-) -> DataFrame:
+def find_repeated_lines(docs: DataFrame, threshold: float = 0.8, shingle: int = 5) -> DataFrame:
     """The ``doc_id`` and ``line_no`` (from 0) of every line that is like an earlier one.
 
     Lines end at line feeds and are ordered by id and number. An earlier line counts even if it is
@@ -56,19 +51,18 @@ def find_repeated_lines(
     """
     if not 0 < threshold <= 1 or shingle < 1:
         raise ValueError("the threshold must be above 0 and at most 1, and a shingle needs a word")
-    tokenizer, screen = (line_sets, set_screen) if native else (line_arrays, line_arrays)
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text").dropna()
 
     # Lines are compared by 128 bits, as 64 would collide in a corpus of billions of lines.
     lines = derive(_lines(texts), digest="xxhash64(line)", second_digest="xxhash64(1, line)")
-    outlines = stage(tokenizer.outlines(lines, shingle, threshold), "line-outlines")
+    outlines = stage(line_sets.outlines(lines, shingle, threshold), "line-outlines")
     copies = stage(_verbatim_copies(outlines), "verbatim-lines")
     originals = exclude(outlines.drop(*_DIGESTS), copies, KEY, SIEVE_KEY)
-    postings = screen.with_holders(originals, outlines)
+    postings = set_screen.with_holders(originals, outlines)
     wanted = stage(set_screen.suspects(postings, threshold), "suspect-lines")
 
     lines = narrow(_lines(narrow(texts, wanted, "doc_id")), wanted, SIEVE_KEY)
-    sets = tokenizer.as_sets(lines.join(wanted.hint("shuffle_hash"), KEY), shingle)
+    sets = line_sets.as_sets(lines.join(wanted.hint("shuffle_hash"), KEY), shingle)
     return copies.union(later_matches(stage(sets, "line-tokens"), threshold))
 
 

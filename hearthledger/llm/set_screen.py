@@ -5,7 +5,6 @@ order, though, and in the order of their hashes a set knows its prefix by itself
 are shuffled here, and a set whose prefix shares too little with all others' needs no further look.
 """
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,12 +27,6 @@ def hash_prefix(tokens: str, threshold: float) -> str:
     return f"slice(sort_array({tokens}), 1, {length})"
 
 
-def hash_prefix_lengths(sizes: np.ndarray, threshold: float) -> np.ndarray:
-    """The length of ``hash_prefix`` for sets of the given sizes."""
-    overlaps = np.ceil(threshold * sizes - SLACK).astype(np.int64)
-    return np.minimum(sizes - overlaps + _SHARED_IN_PREFIX, sizes)
-
-
 def hot_tokens(sets: DataFrame) -> DataFrame:
     """Each ``token`` that very many prefixes hold. Every set nominates one of its own."""
     nominee = f"prefix[int(pmod(xxhash64({', '.join(KEY)}), size(prefix)))] AS token"

@@ -1,39 +1,38 @@
 """A line goes exactly if some earlier line is similar enough."""
 
+import re
+
 import pytest
 
 from hearthledger.llm.line_dedup import find_repeated_lines, remove_repeated_lines
+from hearthledger.sources.scratch import materialize
 from tests.llm.brute_force import without_repeated_lines
 from tests.llm.corpus import Writer, by_id, documents, mixed_texts
 
-pytestmark = pytest.mark.parametrize("native", [True, False])
-
 
-def cleaned_texts(spark, texts, native, threshold="0.8", shingle=5):
+def cleaned_texts(spark, texts, threshold="0.8", shingle=5):
     docs = documents(spark, texts.items())
-    return by_id(remove_repeated_lines(docs, float(threshold), shingle, native), "text")
+    return by_id(remove_repeated_lines(docs, float(threshold), shingle), "text")
 
 
-def test_prose_equals_a_comparison_of_all_lines(spark, native):
+def test_prose_equals_a_comparison_of_all_lines(spark):
     texts = dict(enumerate(mixed_texts(seed=13, long_words=5000), -30))
     texts |= {500: "Tabs\tand  CASE \r\n\n tabs and case\n", 501: "tabs and case"}
-    cleaned = cleaned_texts(spark, texts, native)
+    cleaned = cleaned_texts(spark, texts)
     assert cleaned == without_repeated_lines(texts, "0.8", 5)
 
 
 @pytest.mark.parametrize(("threshold", "shingle", "letters"), [("0.8", 1, 26), ("0.6", 2, 5)])
-def test_lines_full_of_ties_equal_a_comparison_of_all_lines(
-    spark, native, threshold, shingle, letters
-):
+def test_lines_full_of_ties_equal_a_comparison_of_all_lines(spark, threshold, shingle, letters):
     random, alphabet = Writer(14).random, "abcdefghijklmnopqrstuvwxyz"[:letters]
     lines = [" ".join(random.choices(alphabet, k=random.randint(1, 40))) for _ in range(450)]
     texts = {n: "\n".join(lines[n::150]) for n in range(150)}
-    cleaned = cleaned_texts(spark, texts, native, threshold, shingle)
+    cleaned = cleaned_texts(spark, texts, threshold, shingle)
     assert cleaned == without_repeated_lines(texts, threshold, shingle)
 
 
 @pytest.mark.parametrize("shingle", [3, 5])
-def test_lines_edited_to_the_threshold_equal_a_comparison_of_all_lines(spark, native, shingle):
+def test_lines_edited_to_the_threshold_equal_a_comparison_of_all_lines(spark, shingle):
     writer, lines = Writer(15), []
     for length in range(1, 130):
         words, change = writer.words(length), max(length - shingle + 1, 0) // 5 + length % 2
@@ -41,30 +40,43 @@ def test_lines_edited_to_the_threshold_equal_a_comparison_of_all_lines(spark, na
         lines += [words, words[change:] if length % 4 < 2 else edited]
     writer.random.shuffle(lines)
     texts = dict(enumerate(map(" ".join, lines)))
-    cleaned = cleaned_texts(spark, texts, native, shingle=shingle)
+    cleaned = cleaned_texts(spark, texts, shingle=shingle)
     assert cleaned == without_repeated_lines(texts, "0.8", shingle)
 
 
-def test_lines_that_share_only_hot_tokens_equal_a_comparison_of_all_lines(spark, native):
+def test_lines_that_share_only_hot_tokens_equal_a_comparison_of_all_lines(spark):
     writer = Writer(16)
     passage = writer.words(24)
     texts = {n: " ".join(passage + writer.words(1 + n % 7)) for n in range(600)}
-    cleaned = cleaned_texts(spark, texts, native)
+    cleaned = cleaned_texts(spark, texts)
     assert cleaned == without_repeated_lines(texts, "0.8", 5)
 
 
-def test_another_text_under_the_same_id_does_not_hide_a_match(spark, native):
+def test_another_text_under_the_same_id_does_not_hide_a_match(spark):
     writer = Writer(17)
     line, other = writer.words(40), writer.words(200)
     rows = [(1, line), (2, [*line, "more"]), (2, other + writer.words(200))]
     rows += [(n, other + writer.words(200)) for n in range(3, 8)]
     rows += [(n, line + writer.words(40)) for n in range(8, 20)]
     docs = documents(spark, [(doc_id, " ".join(words)) for doc_id, words in rows])
-    assert [tuple(row) for row in find_repeated_lines(docs, native=native).collect()] == [(2, 0)]
+    assert [tuple(row) for row in find_repeated_lines(docs).collect()] == [(2, 0)]
 
 
 @pytest.mark.parametrize("rows", [[], [(None, "a b"), (None, "a b"), (1, None), (2, " \n")]])
-def test_with_no_line_to_compare_all_rows_stay(spark, native, rows):
+def test_with_no_line_to_compare_all_rows_stay(spark, rows):
     docs = documents(spark, rows)
-    cleaned = remove_repeated_lines(docs, native=native)
+    cleaned = remove_repeated_lines(docs)
     assert sorted(cleaned.collect(), key=str) == sorted(docs.collect(), key=str)
+
+
+def test_no_step_runs_python_on_the_executors(spark, monkeypatch):
+    plans = []
+
+    def record(rows, label):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows, label)
+
+    monkeypatch.setattr("hearthledger.llm.staging.materialize", record)
+    record(remove_repeated_lines(documents(spark, [(1, "a b c"), (2, "a b c")])), "result")
+    assert len(plans) > 5
+    assert not any(re.search("Python|InArrow|InPandas", plan) for plan in plans)
