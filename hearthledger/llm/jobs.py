@@ -21,7 +21,8 @@ from hearthledger.llm.passage_dedup import remove_repeated_passages
 from hearthledger.llm.simhash import group_near_duplicates
 from hearthledger.llm.suffix_dedup import remove_repeated_bytes
 from hearthledger.llm.toxicity import score_toxicity, train_toxicity
-from hearthledger.llm.url_filter import ALLOW, BLOCK, judge_urls, mine_url_rules, url_path
+from hearthledger.llm.url_filter import ALLOW, BLOCK, judge_urls, listed_verdicts, mine_url_rules
+from hearthledger.llm.urls import url_path
 from hearthledger.operators.joins import lookup
 
 TABLES = {
@@ -166,18 +167,17 @@ def deduplicated_lines(spark: SparkSession, input_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Whether each page is allowed, by ``LISTED_URL_RULES`` and then by rules mined from labels.
 
-    A page whose path ends in the id of a labelled document takes that document's label, and is an
-    example to block if that is toxic or of low quality.
+    A page that a listed rule decides is an example of that verdict. Any other whose path ends in
+    the id of a labelled document is one to block if that is toxic or poor, and else to allow.
     """
     pages = read_table(spark, input_dir, "pages")
+    listed = spark.createDataFrame(LISTED_URL_RULES, "host string, path string, verdict string")
     named_id = F.regexp_extract(url_path("url"), r"/(\d+)(?:\.\w+|/)?$", 1).try_cast("long")
-    labels = read_table(spark, input_dir, "labels")
-    labelled = lookup(
-        pages.select("url", named_id.alias("doc_id")),
-        labels.selectExpr("doc_id", "toxic = 1 OR quality = 0 AS blocked"),
-        ["doc_id"],
+    urls = pages.select("url", named_id.alias("doc_id")).distinct()
+    known = lookup(urls, read_table(spark, input_dir, "labels"), ["doc_id"], "left")
+    labelled = known.join(listed_verdicts(pages, listed), "url", "left").selectExpr(
+        "url", f"coalesce(verdict = '{BLOCK}', toxic = 1 OR quality = 0) AS blocked"
     )
-    listed = spark.createDataFrame(LISTED_URL_RULES, "host string, path string, verdict string")
     return judge_urls(pages, listed, mine_url_rules(labelled))
 
 

@@ -1,27 +1,25 @@
 """Allow or block URLs by listed rules, and otherwise by association rules mined from labels.
 
-Combinations of URL tokens are grown from each token's conditional pattern base, as in parallel
-FP-growth. Those with enough support and confidence for a verdict, and more of it than chance or any
-simpler combination, become rules. A URL meets the rules through an index from each rule's rarest
-token, and the most confident rule that it satisfies decides.
+Spark's FP-growth lists the frequent combinations of URL tokens and verdicts. Those with enough
+confidence, and significantly more than chance or clearly more than any simpler one, become rules. A
+URL meets the rules through an index from each rule's rarest token, and the most confident rule that
+it satisfies decides.
 """
 
-import pyarrow as pa
+import math
+
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthledger.llm.batches import arrow_schema
-from hearthledger.llm.rule_growth import Thresholds, grow_rules
 from hearthledger.llm.staging import stage
+from hearthledger.llm.urls import url_host, url_path, url_query
 from hearthledger.llm.words import ALPHANUMERIC, lower_ascii, lower_words
 from hearthledger.operators.joins import lookup
 from hearthledger.operators.rows import aggregate, derive, first_per_key
-from hearthledger.operators.sizing import spread
 
 ALLOW, BLOCK = "allow", "block"
 
-_HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)([^#]*)"
-_VERDICT_ITEM = "verdict="
 _RULE_COLUMNS = "tokens array<string>, verdict string, support long, confidence double"
 
 
@@ -66,49 +64,45 @@ def mine_url_rules(
     min_count: int = 10,
     min_confidence: float = 0.8,
     min_gain: float = 0.02,
+    significance: float = 0.05,
 ) -> DataFrame:
     """Rules ``tokens``, ``verdict``, ``support``, ``confidence`` from ``url`` and ``blocked``.
 
     A rule has any number of tokens, rarest first. The labelled URLs with all of them and its
     verdict are its support, which must reach ``min_count`` and the share ``min_support``. Its
     confidence must be ``min_gain`` above chance and above that of any rule with some of its tokens.
+    And it must be so high that random labels would give any rule with odds below ``significance``.
 
-    All tokens of every URL take part. A URL counts once per verdict, however often it is repeated;
-    a null label does not count.
+    All tokens of every URL take part, so many frequent ones that vary independently make for very
+    many combinations. A URL counts once per verdict, however often it is repeated; a null label
+    does not count.
     """
     verdict = F.when(F.col("blocked").cast("boolean"), BLOCK).otherwise(ALLOW).alias("label")
     examples = labelled.dropna(subset="blocked").select(_url(), verdict).distinct()
     examples = stage(_parse(examples).select("url", "label", "words"), "labelled-urls")
     count, blocked = examples.selectExpr("count(*)", f"count_if(label = '{BLOCK}')").first()
-    needed = max(min_count, min_support * count, 1)
+    needed = math.ceil(max(min_count, min_support * count, 1))
     if count < needed:
         return labelled.sparkSession.createDataFrame([], _RULE_COLUMNS)
 
-    thresholds = {
-        verdict: Thresholds(needed, max(min_confidence, with_verdict / count + min_gain), min_gain)
-        for verdict, with_verdict in ((BLOCK, blocked), (ALLOW, count - blocked))
-    }
-    schema = arrow_schema(_RULE_COLUMNS)
-
-    def grow(base: pa.Table) -> pa.Table:
-        rarest, totals = base["token"][0].as_py(), base["total"].to_numpy()
-        rules = [
-            dict(zip(schema.names, ([rarest, *others], verdict, support, confidence)))
-            for verdict, least in thresholds.items()
-            for others, support, confidence in grow_rules(
-                base["commoner"], totals, base[verdict].to_numpy(), least
-            )
-        ]
-        return pa.Table.from_pylist(rules, schema)
-
-    bases = spread(_pattern_bases(examples, needed), "token").groupBy("token")
-    rules = stage(bases.applyInArrow(grow, _RULE_COLUMNS), "confident-rules")
-    return stage(_without_redundant(rules, min_gain), "url-rules")
+    uses = examples.selectExpr("url", "label", "explode(words) AS token")
+    items = stage(_items(uses, needed), "url-items")
+    candidates = _candidates(lookup(uses, items, ["token"]), needed)
+    chance = f"IF(verdict = '{BLOCK}', {blocked}, {count - blocked}) / {count}"
+    # Chernoff's bound on the odds of so much support, times the number of rules that were tried.
+    surprise = """support * ln(confidence / chance)
+        + zeroifnull((met - support) * ln(try_divide(1 - confidence, 1 - chance)))"""
+    rules = derive(candidates, chance=chance).where(
+        f"confidence >= greatest({min_confidence}D, chance + {min_gain}D) "
+        f"AND {surprise} >= ln({candidates.count()} / {significance}D)"
+    )
+    rules = stage(rules.drop("met", "chance"), "confident-rules")
+    return stage(_spelt_out(_without_redundant(rules, min_gain), items), "url-rules")
 
 
-def url_path(url: Column | str) -> Column:
-    """What follows the host up to ``?`` or ``#``; empty without ``://``."""
-    return F.regexp_extract(url, _HOST_PATH_QUERY, 2)
+def listed_verdicts(pages: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each distinct ``url`` that a ``listed`` rule fits, with the ``rule`` and its ``verdict``."""
+    return _longest_listed(_parse(pages.select(_url()).distinct()), listed)
 
 
 def _url() -> Column:
@@ -117,11 +111,7 @@ def _url() -> Column:
 
 def _parse(urls: DataFrame) -> DataFrame:
     """Add ``host``, ``path`` and the distinct ``words``, each tagged with the part it stands in."""
-    parts = {
-        "host": lower_ascii(F.regexp_extract("url", _HOST_PATH_QUERY, 1)),
-        "path": url_path("url"),
-        "query": F.regexp_extract("url", _HOST_PATH_QUERY, 3),
-    }
+    parts = {"host": url_host("url"), "path": url_path("url"), "query": url_query("url")}
 
     def tagged(part: str) -> Column:
         words = lower_words(part, ALPHANUMERIC)
@@ -151,31 +141,55 @@ def _longest_listed(addresses: DataFrame, listed: DataFrame) -> DataFrame:
 
 def _satisfied(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """Each address with every rule all of whose ``tokens`` are among its ``words``."""
-    identity = [name for name in ("url", "label") if name in addresses.columns]
     in_rules = rules.selectExpr("explode(tokens) AS token").distinct()
     # Only the words that some rule has travel on, which bounds them however long the URL is.
-    known = lookup(addresses.selectExpr(*identity, "explode(words) AS token"), in_rules, ["token"])
-    known = aggregate(known, identity, words="collect_list(token)")
+    known = lookup(addresses.selectExpr("url", "explode(words) AS token"), in_rules, ["token"])
+    known = aggregate(known, ["url"], words="collect_list(token)")
     index = derive(rules, token="tokens[0]")
     met = lookup(known.selectExpr("*", "explode(words) AS token"), index, ["token"])
     return met.where("size(array_except(tokens, words)) = 0")
 
 
-def _pattern_bases(examples: DataFrame, needed: float) -> DataFrame:
-    """Each frequent ``token`` with each list of ``commoner`` ones beside it, counted by verdict."""
-    tokens = examples.selectExpr("url", "label", "explode(words) AS token")
-    frequent = aggregate(tokens, ["token"], uses="count(*)").where(F.col("uses") >= needed)
-    baskets = aggregate(
-        lookup(tokens, stage(frequent, "frequent-tokens"), ["token"]),
-        ["url", "label"],
-        items="array_sort(collect_list(struct(uses, token))).token",
+def _items(uses: DataFrame, needed: int) -> DataFrame:
+    """The ``item`` of each frequent ``token``; rarer ones sort first.
+
+    Tokens that always occur together are one item, or every subset of them would be frequent.
+    """
+    tokens = aggregate(uses, ["token"], uses="count(*)", holders="bit_xor(xxhash64(url, label))")
+    item = "format_string('%019d %x', uses, holders) AS item"
+    return tokens.where(f"uses >= {needed}").selectExpr("token", item)
+
+
+def _candidates(uses: DataFrame, needed: int) -> DataFrame:
+    """Each combination of items that is frequent with a verdict, and how often it is ``met``."""
+    baskets = aggregate(uses, ["url", "label"], items="array_append(collect_set(item), label)")
+    baskets = stage(baskets.select("items"), "baskets")
+    share = min((needed - 0.5) / max(baskets.count(), 1), 1.0)
+    tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frequent = FPGrowth(minSupport=share, numPartitions=tasks).fit(baskets).freqItemsets
+    frequent = frequent.where(f"freq >= {needed}").selectExpr(
+        f"sort_array(array_except(items, array{ALLOW, BLOCK})) AS tokens",
+        f"get(array_intersect(items, array{ALLOW, BLOCK}), 0) AS verdict",
+        "freq AS support",
     )
-    return aggregate(
-        baskets.selectExpr("label", "items", "posexplode(items) AS (place, token)"),
-        ["token", "slice(items, place + 2, size(items)) AS commoner"],
-        total="count(*)",
-        **{verdict: f"count_if(label = '{verdict}')" for verdict in (ALLOW, BLOCK)},
+    frequent = stage(frequent.where("size(tokens) > 0"), "frequent-combinations")
+    totals = frequent.where("verdict IS NULL").selectExpr("tokens", "support AS met")
+    rules = frequent.where("verdict IS NOT NULL").join(totals, "tokens")
+    return derive(rules, confidence="support / met")
+
+
+def _spelt_out(rules: DataFrame, items: DataFrame) -> DataFrame:
+    """Each rule once for every way to choose a token of each of its items."""
+    synonyms = aggregate(items, ["item"], synonyms="collect_list(token)")
+    choices = aggregate(
+        lookup(rules.selectExpr("*", "explode(tokens) AS item"), synonyms, ["item"]),
+        rules.columns,
+        choices="array_sort(collect_list(struct(item, synonyms))).synonyms",
     )
+    longer = "flatten(transform(ways, way -> transform(choice, token -> array_append(way, token))))"
+    no_token = "CAST(array(array()) AS ARRAY<ARRAY<STRING>>)"
+    ways = f"aggregate(choices, {no_token}, (ways, choice) -> {longer})"
+    return choices.selectExpr(f"explode({ways}) AS tokens", "verdict", "support", "confidence")
 
 
 def _without_redundant(rules: DataFrame, min_gain: float) -> DataFrame:

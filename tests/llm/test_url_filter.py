@@ -4,6 +4,7 @@ All URLs are made up.
 """
 
 from itertools import combinations, product
+from math import prod
 from random import Random
 
 from hearthledger.llm.jobs import LISTED_URL_RULES
@@ -86,17 +87,39 @@ def test_the_rules_are_those_of_brute_force_however_long(spark):
         for n, (tokens, blocked) in enumerate(examples)
     ]
 
-    expected = []
-    for verdict, label in ("block", True), ("allow", False):
-        chance, confident = sum(blocked == label for _, blocked in examples) / len(examples), []
-        for rule in (set(c) for n in range(1, 9) for c in combinations([*"abcdefg", "twin"], n)):
-            met = [blocked == label for tokens, blocked in examples if rule <= tokens]
-            if sum(met) >= 10 and (confidence := sum(met) / len(met)) >= max(0.8, chance + 0.02):
-                if all(confidence >= other + 0.02 for part, other in confident if part < rule):
-                    name = " ".join(f"path:{token}" for token in sorted(rule))
-                    expected.append((name, verdict, sum(met), confidence))
-                confident.append((rule, confidence))
-
-    mined = mine_url_rules(frame(spark, "url string, blocked boolean", labelled)).collect()
-    assert sorted((" ".join(sorted(rule.tokens)), *rule[1:]) for rule in mined) == sorted(expected)
-    assert max(len(rule.tokens) for rule in mined) >= 5
+    rules = [set(c) for n in range(1, 9) for c in combinations([*"abcdefg", "twin"], n)]
+    outcomes = [
+        (verdict, rule, met)
+        for verdict, label in [("block", True), ("allow", False)]
+        for rule in rules
+        for met in [[blocked == label for tokens, blocked in examples if rule <= tokens]]
+        if sum(met) >= 10
+    ]
+    tried, expected, confident = sum("twin" not in rule for _, rule, _ in outcomes), [], []
+    for verdict, rule, met in outcomes:
+        chance = sum(blocked == (verdict == "block") for _, blocked in examples) / len(examples)
+        confidence = sum(met) / len(met)
+        odds = prod(chance / confidence if hit else (1 - chance) / (1 - confidence) for hit in met)
+        if confidence >= max(0.8, chance + 0.02) and odds * tried <= 0.05:
+            simpler = [other for same, part, other in confident if same == verdict and part < rule]
+            if all(confidence >= other + 0.02 for other in simpler):
+                name = " ".join(f"path:{token}" for token in sorted(rule))
+                expected.append((name, verdict, sum(met), confidence))
+            confident.append((verdict, rule, confidence))
+
+    judged, mined = judge(spark, enumerate(url for url, _ in labelled), labelled)
+    found = [(" ".join(sorted(rule.tokens)), *rule[1:]) for rule in mined.collect()]
+    assert sorted(found) == sorted(expected)
+    assert max(len(name.split()) for name, *_ in found) >= 5
+
+    for page_id, verdict, confidence in rows_of(judged, "page_id", "verdict", "confidence"):
+        words = {f"path:{token}" for token in examples[page_id][0]}
+        fitting = [rule[:0:-1] for rule in expected if words.issuperset(rule[0].split())]
+        assert (confidence, verdict) == max(fitting, default=(None, 0, "allow"))[::2]
+
+
+def test_random_labels_give_no_rule(spark):
+    random = Random(4)
+    paths = ("/".join(t for t in "abcdefghijklmn" if random.random() < 0.5) for _ in range(4000))
+    labelled = [(f"http://h{n}/{path}", random.random() < 0.5) for n, path in enumerate(paths)]
+    assert mine_url_rules(frame(spark, "url string, blocked boolean", labelled)).isEmpty()
