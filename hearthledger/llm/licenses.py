@@ -2,10 +2,12 @@
 
 Where a text quotes a template, their word k-grams meet at a constant difference of positions: a
 diagonal. A changed word costs a few votes, and an inserted or missing one moves the remaining votes
-to a neighbouring diagonal. So votes are counted per diagonal, neighbours are merged into one span,
-and each span is verified by its edit distance to the template.
+to a neighbouring diagonal. So votes are counted per diagonal and neighbours are merged into bands.
+Each span from one diagonal of a band to another is verified by its edit distance to the template,
+and the best is kept, so that stray votes beside a quotation cannot spoil it.
 """
 
+import math
 import re
 from collections.abc import Sequence
 from functools import partial, reduce
@@ -20,7 +22,7 @@ from hearthledger.llm.license_templates import TEMPLATES, Template
 from hearthledger.llm.sieve import narrow
 from hearthledger.llm.staging import stage
 from hearthledger.llm.words import ALPHANUMERIC, split_words
-from hearthledger.operators.rows import aggregate
+from hearthledger.operators.rows import aggregate, derive
 
 # The templates are broadcast, and each of their distinct words is spelt as one character.
 MAX_TEMPLATE_WORDS = 1_000_000
@@ -38,7 +40,8 @@ def scan_licenses(
     its ``template``, that one's ``label``, and a ``score``: 1 less the word edit distance as a
     share of the longer of span and template. Words are runs of letters and digits, with A-Z
     lower-cased. Up to ``max_shift`` words may be inserted or missing in one place. A template with
-    ``min_score`` 1 is reported at every place where it stands, overlapping ones included.
+    ``min_score`` 1 is reported at every place where it stands, overlapping ones included. Of
+    overlapping matches of another template, only the best and then first is.
 
     Every row is scanned by itself, so ids may be null or repeated. A text without words has no
     matches.
@@ -65,9 +68,10 @@ def scan_licenses(
         "width", "gram", "template", "min_score", "size(codes) AS length", "position AS offset"
     )
     votes = _grams(coded, widths).join(F.broadcast(places), ["width", "gram"])
-    spans = stage(_merge_diagonals(votes, max_shift), "license-spans")
+    longest = math.ceil(max(len(words) / t.min_score for words, t in zip(wordings, templates)))
+    spans = stage(_spans(_merge_diagonals(votes, max_shift), longest), "license-spans")
 
-    matches = _verify(spans, coded, known, len(vocabulary))
+    matches = _best_of_overlapping(_verify(spans, coded, known, len(vocabulary)), longest)
     matches = aggregate(
         matches,
         ["row"],
@@ -84,6 +88,8 @@ def _number_words(templates: Sequence[Template]) -> tuple[list[bytes], list[list
     vocabulary = sorted({word for words in worded for word in words})
     if not worded or not all(worded):
         raise ValueError("there must be templates, and each must have words")
+    if not all(0 < each.min_score <= 1 for each in templates):
+        raise ValueError("a template's least score must be above 0 and at most 1")
     if len(vocabulary) > MAX_VOCABULARY or sum(map(len, worded)) > MAX_TEMPLATE_WORDS:
         raise ValueError("the templates are too large for one scan; scan for them in parts")
     codes = {word: code for code, word in enumerate(vocabulary, 1)}
@@ -111,7 +117,7 @@ def _grams(coded: DataFrame, widths: Sequence[int]) -> DataFrame:
 
 
 def _merge_diagonals(votes: DataFrame, max_shift: int) -> DataFrame:
-    """The span of each band of neighbouring diagonals, unless it is too short to score."""
+    """Each diagonal with the words that vote for it, and the ``band`` that it lies in."""
     quoted = ["row", "template", "length", "min_score"]
     diagonals = aggregate(
         votes,
@@ -125,11 +131,30 @@ def _merge_diagonals(votes: DataFrame, max_shift: int) -> DataFrame:
     reach = F.expr(f"least({max_shift}, length * (1 - min_score))")
     is_apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > reach
     banded = diagonals.withColumn("is_apart", is_apart)
-    banded = banded.withColumn("band", F.count_if("is_apart").over(in_order))
-    spans = aggregate(banded, [*quoted, "band"], start="min(start)", end="max(end)")
-    return spans.where("(end - start) / length >= min_score").select(
-        "row", "template", "start", "end"
-    )
+    return banded.withColumn("band", F.count_if("is_apart").over(in_order))
+
+
+def _spans(banded: DataFrame, longest: int) -> DataFrame:
+    """The spans that are long enough and short enough to score, within each band.
+
+    A span begins with the first vote of a diagonal or where the template would on it, and ends
+    likewise on the same diagonal or another.
+    """
+    near = f"""OVER (PARTITION BY row, template, band ORDER BY diagonal
+        RANGE BETWEEN {longest} PRECEDING AND {longest} FOLLOWING)"""
+    ends = derive(banded, ends=f"flatten(collect_list(array(end, diagonal + length)) {near})")
+    spans = derive(derive(ends, start="explode(array(start, diagonal))"), end="explode(ends)")
+    fits = "least(end - start, length) / greatest(end - start, length) >= min_score"
+    fitting = spans.where(f"start >= 0 AND {fits}")
+    return fitting.select("row", "template", "start", "end").distinct()
+
+
+def _best_of_overlapping(matches: DataFrame, longest: int) -> DataFrame:
+    near = f"""OVER (PARTITION BY row, template ORDER BY start
+        RANGE BETWEEN {longest} PRECEDING AND {longest} FOLLOWING)"""
+    ranked = derive(matches, own="IF(min_score < 1, struct(-score AS loss, start, end), NULL)")
+    beaten = "exists(rivals, rival -> rival < own AND rival.start < end AND start < rival.end)"
+    return derive(ranked, rivals=f"collect_list(own) {near}").where(f"NOT {beaten}")
 
 
 def _verify(spans: DataFrame, coded: DataFrame, known: DataFrame, symbols: int) -> DataFrame:
@@ -139,7 +164,8 @@ def _verify(spans: DataFrame, coded: DataFrame, known: DataFrame, symbols: int)
     def spelt(codes: Column) -> Column:
         return F.array_join(F.transform(codes, lambda code: F.get(alphabet, code)), "")
 
-    found = spans.join(narrow(coded, spans, "row"), "row").select(
+    within = spans.join(narrow(coded, spans, "row"), "row").where("end <= size(codes)")
+    found = within.select(
         *spans.columns, spelt(F.expr("slice(codes, start + 1, end - start)")).alias("found")
     )
     wanted = known.withColumn("wanted", spelt(F.col("codes"))).drop("codes")

@@ -4,7 +4,7 @@ import pytest
 
 from hearthledger.llm.license_templates import NOTICES, Template
 from hearthledger.llm.licenses import scan_licenses
-from tests.llm.brute_force import edit_distance, phrase_places, plain_words
+from tests.llm.brute_force import edit_distance, phrase_places, plain_words, windows
 from tests.llm.corpus import ODD_TEXTS, Writer, by_id, documents
 
 
@@ -41,6 +41,24 @@ def test_a_notice_survives_edits_but_not_shuffling_or_halving(spark):
     }
 
 
+def test_a_notice_scores_as_its_best_substring_whatever_stands_around_it(spark):
+    writer = Writer(3)
+    (template,) = [each for each in NOTICES if each.label == "bsd"]
+    notice, texts = plain_words(template.text), []
+    for case in range(24):
+        middle = writer.edited(" ".join(notice[4:-4]), case % 3).split()
+        body = notice[:4] + middle + notice[-4:]
+        if case % 4 == 3:
+            body[1] = "changed"
+        texts.append(writer.words(3) + notice[:3] * (case % 6) + body + notice[-4:] * (case // 6))
+
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    for doc_id, scores in by_id(scan_licenses(docs, [template]), "matches.score").items():
+        parts = [part for size in range(15, 29) for part in windows(texts[doc_id], size)]
+        best = max(1 - edit_distance(notice, part) / max(len(notice), len(part)) for part in parts)
+        assert scores == [pytest.approx(best)]
+
+
 def test_a_template_needs_words(spark):
     with pytest.raises(ValueError, match="must have words"):
         scan_licenses(documents(spark, []), [Template("blank", "...")])
