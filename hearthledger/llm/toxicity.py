@@ -1,10 +1,10 @@
 """Score toxicity with a linear model on character n-grams scaled by naive Bayes log-count ratios.
 
-See Wang and Manning, "Baselines and Bigrams" (2012). A feature is 0 if a text lacks the n-gram and
-otherwise the log of how much more often toxic texts have it than others. Under a ridge penalty,
-logistic regression then follows naive Bayes where labels are few and corrects it where they are
-many. Only n-grams that speak for toxicity are features, and they are not divided by the text's
-length, so harmless padding cannot dilute an insult.
+See Wang and Manning, "Baselines and Bigrams" (2012). A feature is 0 if a text lacks the n-gram.
+Otherwise it is one plus the log of its count, times the log of how much more often toxic texts have
+it than others. Under a ridge penalty, logistic regression then follows naive Bayes where labels are
+few and corrects it where they are many. Only n-grams that speak for toxicity are features, and they
+are not divided by the text's length, so harmless padding cannot dilute an insult.
 """
 
 import math
@@ -33,10 +33,10 @@ from hearthledger.llm.batches import (
 from hearthledger.llm.hashing import window_hashes
 from hearthledger.llm.sieve import narrow
 from hearthledger.llm.staging import stage
-from hearthledger.operators.rows import aggregate, derive
+from hearthledger.operators.rows import aggregate, derive, top_per_key
 
-# Most n-grams are rare, and there are too many to shuffle. Those of toxic texts are first counted in
-# so many hashed slots, and then all texts' one by one in the slots that enough toxic texts fill.
+# Most n-grams are rare, and there are too many to shuffle. Those of toxic texts are first counted
+# in so many hashed slots, and then all texts' one by one in the slots that enough toxic texts fill.
 _SLOTS, _SLOTS_PER_ROW = 1 << 22, 1 << 14
 _PENDING_COUNTS = 1 << 20
 
@@ -61,25 +61,29 @@ class FeatureRule:
     """Which lower-cased n-grams of the given ``widths`` become features.
 
     They must be in the share ``min_share`` of toxic texts, be ``min_lift`` times as common there as
-    elsewhere, and have a G statistic of ``min_evidence``; the ``max_features`` with the largest are
-    taken. Evidence alone would not do: with many labels, the slightest leaning is significant, and
-    so is every n-gram of a text that has a few near copies.
+    elsewhere, and have a G statistic of ``min_evidence``. Evidence alone would not do: with many
+    labels, the slightest leaning is significant, and so is every n-gram of a text that has a few
+    near copies. The defaults did best in a cross-validation within training rows.
     """
 
-    widths: Sequence[int] = (4, 6, 8)
+    widths: Sequence[int] = (4, 5, 6)
     min_share: float = 0.002
-    min_lift: float = 10.0
+    min_lift: float = 5.0
     min_evidence: float = 20.0
-    max_features: int = 1 << 18
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, rule: FeatureRule = FeatureRule(), penalty: float = 10.0
+    docs: DataFrame,
+    labels: DataFrame,
+    rule: FeatureRule = FeatureRule(),
+    penalty: float = 10.0,
+    max_examples: int = 20_000,
 ) -> ToxicityModel:
-    """Learn from every whole text that ``labels`` (``doc_id``, ``toxic``: 0 or 1) has a label for.
+    """Learn from the whole texts that ``labels`` (``doc_id``, ``toxic``: 0 or 1) has a label for.
 
-    Toxic texts are weighted up to count as much together as the clean ones, and ``penalty`` weighs
-    the ridge term against the summed log loss.
+    Of each class, at most ``max_examples`` are drawn, by a hash of their id. Toxic texts are
+    weighted to count as much together as the clean ones, and ``penalty`` weighs the ridge term
+    against the summed log loss.
 
     Null labels and null ids are ignored, an id with both labels is toxic, and copies of a text
     count once per label. With one class only, or no telling n-gram, the model gives every text the
@@ -87,6 +91,8 @@ def train_toxicity(
     """
     widths = rule.widths
     labels = aggregate(labels.dropna(subset="toxic"), ["doc_id"], label="max(int(boolean(toxic)))")
+    labels = top_per_key(labels, ["label"], "xxhash64(doc_id), doc_id", max_examples)
+    labels = stage(labels, "drawn-labels")
     examples = narrow(texts_of(docs), labels, "doc_id").join(labels, "doc_id")
     examples = stage(examples.select("label", "text").distinct(), "labelled-texts")
     toxic, clean = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
@@ -99,14 +105,14 @@ def train_toxicity(
     at_best = derive(_count_by_slot(examples.where("label = 1"), widths), clean="0L")
     slots = _telling(rule, toxic, clean, at_best).select("key").toArrow()["key"].to_numpy()
     telling = _telling(rule, toxic, clean, _count_grams(examples, widths, _slot_mask(slots)))
-    strongest = telling.orderBy(F.desc("evidence"), "key").limit(rule.max_features)
-    features = strongest.toArrow().sort_by("key")
+    features = telling.toArrow().sort_by("key")
     if not len(features):
         return constant
 
     grams = features["key"].to_numpy()
     present = partial(_grams_in_slots, widths, _slot_mask(grams))
-    examples = stage(map_texts(examples, present, "label int, grams array<long>"), "labelled-grams")
+    counted = map_texts(examples, present, "label int, grams array<long>, counts array<int>")
+    examples = stage(counted, "labelled-grams")
     ratios = log_count_ratios(features["toxic"].to_numpy(), features["clean"].to_numpy(), prior)
     weight = F.when(F.col("label") == 1, clean / toxic).otherwise(1.0)
     fitted = LogisticRegression(
@@ -151,8 +157,8 @@ def _slot_mask(grams: np.ndarray) -> np.ndarray:
 
 def _distinct_grams(
     texts: pa.Array, widths: Sequence[int], slots: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of text number and n-gram within the marked slots, in that order."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted pairs of text number and n-gram within the marked slots, and their counts."""
     found = [
         (owners[marked], hashes[marked])
         for owners, hashes in _ngrams(texts, widths)
@@ -160,14 +166,14 @@ def _distinct_grams(
     ]
     owners, hashes = map(np.concatenate, zip(*found))
     distinct, numbers = np.unique(hashes, return_inverse=True)
-    pairs = np.sort(owners << 32 | numbers)
-    pairs = pairs[run_heads(pairs)]
-    return pairs >> 32, distinct[pairs & 0xFFFFFFFF]
+    pairs, counts = np.unique(owners << 32 | numbers, return_counts=True)
+    return pairs >> 32, distinct[pairs & 0xFFFFFFFF], counts
 
 
 def _grams_in_slots(widths: Sequence[int], slots: np.ndarray, batch: pa.RecordBatch) -> Columns:
-    owners, grams = _distinct_grams(batch["text"], widths, slots)
-    return {"label": batch["label"], "grams": nest(grams, owners, len(batch))}
+    owners, *found = _distinct_grams(batch["text"], widths, slots)
+    grams, counts = (nest(values, owners, len(batch)) for values in found)
+    return {"label": batch["label"], "grams": grams, "counts": counts}
 
 
 def _count_by_slot(examples: DataFrame, widths: Sequence[int]) -> DataFrame:
@@ -206,7 +212,7 @@ def _count_grams(examples: DataFrame, widths: Sequence[int], slots: np.ndarray)
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables: list[pa.Table] = []
         for batch in small_batches(batches):
-            owners, grams = _distinct_grams(batch["text"], widths, slots)
+            owners, grams, _ = _distinct_grams(batch["text"], widths, slots)
             labels = batch["label"].to_numpy().astype(np.int64)[owners]
             tables.append(add([pa.table({"key": grams, "toxic": labels, "clean": 1 - labels})]))
             if sum(map(len, tables[1:])) > _PENDING_COUNTS:
@@ -237,12 +243,12 @@ def _telling(rule: FeatureRule, toxic: int, clean: int, counts: DataFrame) -> Da
 
 
 def _features(
-    known: np.ndarray, owners: np.ndarray, grams: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The owners of those ``grams`` that are ``known``, and their positions there."""
+    known: np.ndarray, owners: np.ndarray, grams: np.ndarray, counts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of the ``grams`` that are ``known``: the owners, the positions there, the damped counts."""
     positions = np.searchsorted(known, grams)
     is_known = known.take(positions, mode="clip") == grams
-    return owners[is_known], positions[is_known]
+    return owners[is_known], positions[is_known], 1 + np.log(counts[is_known])
 
 
 def _scaled_vectors(examples: DataFrame, known: np.ndarray, ratios: np.ndarray) -> DataFrame:
@@ -252,12 +258,13 @@ def _scaled_vectors(examples: DataFrame, known: np.ndarray, ratios: np.ndarray)
     def vectorize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, grams = len(batch), batch["grams"]
-            owners, positions = _features(known, owners_of(list_lengths(grams)), flat(grams))
+            found = owners_of(list_lengths(grams)), flat(grams), flat(batch["counts"])
+            owners, positions, damped = _features(known, *found)
             sparse = [
                 np.zeros(rows, np.int8),
                 np.full(rows, len(known), np.int32),
                 nest(positions.astype(np.int32), owners, rows),
-                nest(ratios[positions], owners, rows),
+                nest(damped * ratios[positions], owners, rows),
             ]
             sparse = [pa.array(part).cast(field.type) for part, field in zip(sparse, fields)]
             features = pa.StructArray.from_arrays(sparse, fields=fields)
@@ -270,6 +277,6 @@ def _scaled_vectors(examples: DataFrame, known: np.ndarray, ratios: np.ndarray)
 
 def _score(model: ToxicityModel, batch: pa.RecordBatch) -> Columns:
     found = _distinct_grams(batch["text"], model.widths, model.slots)
-    owners, positions = _features(model.grams, *found)
-    margins = model.intercept + np.bincount(owners, model.weights[positions], len(batch))
+    owners, positions, damped = _features(model.grams, *found)
+    margins = model.intercept + np.bincount(owners, damped * model.weights[positions], len(batch))
     return {"doc_id": batch["doc_id"], "score": np.exp(-np.logaddexp(0, -margins))}

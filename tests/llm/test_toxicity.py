@@ -1,13 +1,16 @@
 """The classifier finds marked words in unseen texts of any length."""
 
+from collections import Counter
+from math import exp, log
 from random import Random
 from string import ascii_lowercase, digits
 
+import numpy as np
 import pytest
 
 from hearthledger.llm.toxicity import score_toxicity, train_toxicity
 from tests.llm.corpus import ODD_TEXTS, Writer, by_id, documents
-from tests.support import frame
+from tests.support import frame, rows_of
 
 # Nonsense words, made up for the test, that stand for insults.
 INSULTS = ["grxblq", "zzwfyt", "qujjhx"]
@@ -55,3 +58,54 @@ def test_unrelated_clean_text_costs_no_feature(spark):
     padded = f" {insults} "
     expected = {padded[at : at + n] for n in model.widths for at in range(len(padded) - n + 1)}
     assert len(model.grams) == len(expected)
+
+
+def plain_grams(text):
+    padded = f" {(text or '').lower()} "
+    return Counter(padded[at : at + n] for n in (4, 5, 6) for at in range(len(padded) - n + 1))
+
+
+def plain_ratios(texts, marks):
+    """The log-count ratio of each n-gram with the default lift and evidence."""
+    sizes, holders, ratios = [marks.count(0), marks.count(1)], [Counter(), Counter()], {}
+    for text, mark in zip(texts, marks):
+        holders[mark].update(plain_grams(text).keys())
+    for gram, toxic in holders[1].items():
+        table = np.array([[h[gram], size - h[gram]] for h, size in zip(holders, sizes)])
+        by_chance = np.outer(sizes, table.sum(axis=0)) / len(marks)
+        evidence = 2 * sum(n * log(n / e) for n, e in zip(table.flat, by_chance.flat) if n)
+        if toxic / sizes[1] >= 5 * holders[0][gram] / sizes[0] and evidence >= 20:
+            clean, toxic = (table[:, 0] + 1) / (np.array(sizes) + 1)
+            ratios[gram] = log(toxic / clean)
+    return ratios
+
+
+def test_scores_equal_those_of_a_plain_model_fitted_by_newtons_method(spark):
+    writer, marks = Writer(7), [int(n % 4 == 0) for n in range(240)]
+    insults = [writer.random.choices(INSULTS, k=3 * marks[n] + (n % 9 == 0)) for n in range(240)]
+    texts = [" ".join(writer.words(15) + own[n % 3 :]) for n, own in enumerate(insults)]
+    model = train_toxicity(documents(spark, enumerate(texts)), labels(spark, enumerate(marks)))
+    ratios = plain_ratios(texts, marks)
+    assert len(model.grams) == len(ratios) > 0
+
+    def features(text):
+        counts = plain_grams(text)
+        return [1, *((1 + log(counts[g])) * ratios[g] if g in counts else 0 for g in ratios)]
+
+    rows, weights = np.array([features(text) for text in texts]), np.where(marks, 3, 1)
+    ridge, fit = np.diag([0] + [10] * len(ratios)), np.zeros(len(ratios) + 1)
+    for _ in range(25):
+        odds = 1 / (1 + np.exp(-rows @ fit))
+        curvature = rows.T * (weights * odds * (1 - odds)) @ rows + ridge
+        fit -= np.linalg.solve(curvature, rows.T @ (weights * (odds - marks)) + ridge @ fit)
+
+    unseen = [(None, "GRXBLQ grxblq"), (1, "zzwfyt"), (1, "zzwfyt"), (2, None), (3, texts[4])]
+    scored = rows_of(score_toxicity(documents(spark, unseen), model))
+    for found, (doc_id, text) in zip(scored, unseen, strict=True):
+        assert found == (doc_id, pytest.approx(1 / (1 + exp(-fit @ features(text))), abs=1e-3))
+
+
+def test_no_more_than_the_stated_number_of_each_class_are_learnt_from(spark):
+    docs = documents(spark, [(n, str(n)) for n in range(9)])
+    model = train_toxicity(docs, labels(spark, [(n, int(n < 1)) for n in range(9)]), max_examples=3)
+    assert model.intercept == pytest.approx(log(2 / 4))
