@@ -33,9 +33,15 @@ def run_heads(*columns: np.ndarray) -> np.ndarray:
 
 
 def stable_order(keys: np.ndarray) -> np.ndarray:
-    """The indexes that sort ``keys`` with equal ones in order; faster than a stable sort."""
-    order = np.argsort(keys)
-    return np.sort(np.cumsum(run_heads(keys[order])) << 32 | order) & 0xFFFFFFFF
+    """The indexes that sort ``keys`` with equal ones in order.
+
+    Sorting numbers is many times faster than sorting indexes, so each half of the 64-bit keys is
+    sorted in turn with the indexes beside it.
+    """
+    indexes = np.arange(len(keys))
+    order = np.sort((keys << 32 | indexes).view(np.uint64)).view(np.int64) & 0xFFFFFFFF
+    uppers = keys & -(1 << 32)
+    return order[np.sort(uppers[order] | indexes) & 0xFFFFFFFF] if uppers.any() else order
 
 
 def merge_spans(

@@ -60,16 +60,16 @@ def shared_runs(
     own, other = window_hashes(words, k), window_hashes(source, k)
     if not len(own) or not len(other):
         return []
-    numbers = np.unique(np.append(own, other), return_inverse=True)[1] << 32
+    numbers = (np.append(own, other) >> np.uint64(34)).view(np.int64) << 32
     places = np.sort(numbers[len(own) :] + np.arange(len(other)))
-    here, (starts, _, source_starts, *_) = np.arange(len(own)), np.array(guides).T
-    shifts = (source_starts - starts).take(np.searchsorted(starts, here, "right") - 1, mode="clip")
-    wanted = numbers[: len(own)] + np.maximum(here + shifts, 0)
+    reigns = np.diff([0, *(guide.start for guide in guides[1:]), len(own)])
+    shifts = np.repeat([guide.source_start - guide.start for guide in guides], reigns)
+    wanted = numbers[: len(own)] + np.maximum(np.arange(len(own)) + shifts, 0)
     after = np.searchsorted(places, wanted)
     below, above = places.take(after - 1, mode="clip"), places.take(after, mode="clip")
-    nearest = np.where(wanted - below <= above - wanted, below, above)
-    here = np.flatnonzero(nearest >> 32 == wanted >> 32)
-    there, steps = nearest[here] & 0xFFFFFFFF, np.arange(len(here))
+    nearest = np.where(wanted - below <= above - wanted, below, above) & 0xFFFFFFFF
+    here = np.flatnonzero(own == other[nearest])
+    there, steps = nearest[here], np.arange(len(here))
     heads = np.flatnonzero(run_heads(here - steps, there - steps))
     runs = np.column_stack([here[heads], there[heads], np.diff(heads, append=len(here)) + k - 1])
     return [Match(start, start + n, origin, origin + n) for start, origin, n in runs.tolist()]

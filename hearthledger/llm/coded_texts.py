@@ -6,19 +6,19 @@ takes hardly any room once compressed, and divides a text into regions that pass
 """
 
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from hearthledger.llm.arrays import merge_spans, offsets_of, owners_of, ranges, run_heads
-from hearthledger.llm.batches import Columns, map_texts
+from hearthledger.llm.arrays import merge_spans, offsets_of, owners_of, run_heads, stable_order
+from hearthledger.llm.batches import Columns, arrow_schema, as_batch, map_texts
 from hearthledger.llm.cuts import spans_by_text
 from hearthledger.llm.hashing import window_hashes
 from hearthledger.llm.passage_rule import PassageRule
-from hearthledger.llm.shared_seeds import Seeds, with_shared_seeds
+from hearthledger.llm.shared_seeds import in_shards
 from hearthledger.llm.words import NON_BLANK, split_words
 
 CODE_BYTES = 4
@@ -26,13 +26,23 @@ CODE_BYTES = 4
 BLANK, OTHER_BLANK = 0, 1
 
 _CODED = "doc_id long, text binary"
+_TAGS = "group int, sender int, tags binary"
+# While a shard sorts its hashes, their lowest bits give way to the number of the document.
+_ROW_BITS, _BITMAP_BITS = np.uint64(20), 21
 
 
 def code_texts(texts: DataFrame, rule: PassageRule, groups: int) -> DataFrame:
-    """The ``doc_id`` and coded ``text`` of the documents with a region; of one id, the longest."""
-    hashed = map_texts(texts, _encode, _CODED)
-    find, blank = partial(_all_seeds, rule.seed_words), partial(_blank, rule)
-    return with_shared_seeds(hashed, find, blank, _CODED, groups)
+    """The ``doc_id`` and coded ``text`` of the documents with a region; of one id, the longest.
+
+    There is a seed for every word, so no more than a 32-bit tag can be shuffled for each. A shard
+    sends a tag once, or twice if several of its documents have it, and gets back the repeated ones.
+    """
+    shards, schema = in_shards(map_texts(texts, _encode, _CODED), groups), arrow_schema(_CODED)
+    offers = shards.applyInArrow(lambda rows: _offer(rule.seed_words, groups, rows), _TAGS)
+    answers = offers.groupBy("group").applyInArrow(_repeated, _TAGS).groupBy("group")
+    return shards.cogroup(answers).applyInArrow(
+        lambda rows, tags: pa.table(as_batch(_blank(rule, rows, tags), schema)), _CODED
+    )
 
 
 def words_of(text: bytes) -> np.ndarray:
@@ -87,10 +97,10 @@ class Shard:
         """The positions at which a region or a document begins or ends."""
         return np.union1d(np.flatnonzero(run_heads(self.codes == BLANK)), self.offsets)
 
-    def marking(self, seeds: np.ndarray, kept: np.ndarray) -> Columns:
-        """The documents with any ``kept`` word, blank elsewhere and with just ``seeds`` marked."""
+    def marking(self, seeds: np.ndarray, width: int, kept: np.ndarray) -> Columns:
+        """The documents with ``kept`` words, blank elsewhere. Only whole ``seeds`` are marked."""
         codes = self.codes & ~np.uint32(1)
-        codes[seeds] |= 1
+        codes[seeds] |= np.all([kept[seeds + further] for further in range(width)], axis=0)
         codes *= kept
         texts = np.split(codes, self.offsets[1:-1])
         rows = [row for row, text in enumerate(texts) if text.any()]
@@ -116,28 +126,63 @@ def _end_to_end(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return offsets_of(lengths), np.frombuffer(b"".join(texts.to_pylist()), np.uint32)
 
 
-def _all_seeds(width: int, shard: pa.RecordBatch) -> Seeds:
-    offsets, codes = _end_to_end(shard["text"])
-    counts = np.maximum(np.diff(offsets) - width + 1, 0)
-    at, rows = ranges(offsets[:-1], counts), owners_of(counts)
-    keys = window_hashes(codes, width)[at].view(np.int64)
-    return Seeds(keys, rows, at - offsets[rows], np.broadcast_to(width, len(at)))
-
-
-def _blank(rule: PassageRule, rows: pa.RecordBatch, shared: Seeds, bulks: np.ndarray) -> Columns:
-    """Keep every stretch of ``rule.span`` words that has as many shared seeds as a passage."""
-    offsets, codes = _end_to_end(rows["text"])
-    doc_ids = rows["doc_id"].to_numpy()
-    sized = rows.append_column("size", pc.binary_length(rows["text"]))
-    ranking = [(name, "descending") for name in ("doc_id", "size", "text")]
-    longest = pc.sort_indices(sized, ranking).to_numpy()
-    shared = shared.take(np.isin(shared.rows, longest[run_heads(doc_ids[longest])]))
-
-    at, further = offsets[shared.rows] + shared.starts, rule.min_seeds - 1
-    ends, owners = at[further:] + rule.seed_words, shared.rows[further:]
-    starts = at[: len(ends)]
-    close = (ends - starts <= rule.span) & (starts >= offsets[owners])
-    lows = np.maximum(ends - rule.span, offsets[owners])[close]
-    highs = np.minimum(starts + rule.span, offsets[owners + 1])[close]
-    shard = Shard(doc_ids, offsets, codes, np.zeros(len(codes), bool))
-    return shard.marking(at, mask_of(len(codes), lows, highs))
+def _seeds(width: int, rows: pa.Table) -> tuple[Shard, np.ndarray, np.ndarray]:
+    """The longest text of each id, a hash for each word, and whether a seed begins with it."""
+    if pc.count_distinct(rows["doc_id"]).as_py() < len(rows):
+        rows = rows.append_column("size", pc.binary_length(rows["text"]))
+        rows = rows.sort_by([(name, "descending") for name in ("doc_id", "size", "text")])
+        rows = rows.filter(run_heads(rows["doc_id"].to_numpy()))
+    shard = Shard.of(rows)
+    starts, ends = shard.offsets[:-1], shard.offsets[1:] - width + 1
+    hashes = window_hashes(shard.codes, width)
+    return shard, hashes, mask_of(len(hashes), starts[starts < ends], ends[starts < ends])
+
+
+def _tags(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> _ROW_BITS).astype(np.uint32)
+
+
+def _offer(width: int, groups: int, rows: pa.Table) -> pa.Table:
+    shard, hashes, is_seed = _seeds(width, rows)
+    owners = owners_of(np.diff(shard.offsets))[: len(hashes)].view(np.uint64)
+    held = np.sort((hashes >> _ROW_BITS << _ROW_BITS | owners)[is_seed])
+    held = held[run_heads(held)]
+    held = np.append(held[:2], held[2:][(held[2:] ^ held[:-2]) >> _ROW_BITS > 0])
+    receivers = (held >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)
+    return _parcels(rows, receivers, _tags(held))
+
+
+def _repeated(offers: pa.Table) -> pa.Table:
+    offsets, tags = _end_to_end(offers["tags"])
+    order = stable_order(tags.astype(np.int64))
+    heads = run_heads(tags[order])
+    repeated = np.sort(order[~(heads & np.roll(heads, -1))])
+    senders = np.repeat(offers["sender"].to_numpy(), np.diff(offsets))
+    return _parcels(offers, senders[repeated], tags[repeated])
+
+
+def _parcels(own: pa.Table, receivers: np.ndarray, tags: np.ndarray) -> pa.Table:
+    """One row for each run of tags with the same receiver."""
+    heads = np.flatnonzero(run_heads(receivers))
+    parcels = pa.array([part.tobytes() for part in np.split(tags, heads)[1:]], pa.binary())
+    sender = pa.repeat(own["group"][0], len(heads))
+    return pa.table({"group": receivers[heads].astype(np.int32), "sender": sender, "tags": parcels})
+
+
+def _blank(rule: PassageRule, rows: pa.Table, answers: pa.Table) -> Columns:
+    """Keep every stretch of ``rule.span`` words that has as many shared seeds as a passage.
+
+    The answers are looked up in a bitmap, so a few seeds pass for shared that are not.
+    """
+    shard, hashes, is_seed = _seeds(rule.seed_words, rows)
+    shared, own = _end_to_end(answers["tags"])[1], _tags(hashes)
+    bitmap = np.zeros(1 << _BITMAP_BITS, np.uint32)
+    np.bitwise_or.at(bitmap, shared >> 32 - _BITMAP_BITS, np.uint32(1) << (shared & 31))
+    at = np.flatnonzero(is_seed & (bitmap[own >> 32 - _BITMAP_BITS] >> (own & 31) & 1 == 1))
+
+    ends = at[rule.min_seeds - 1 :] + rule.seed_words
+    starts, owners = at[: len(ends)], np.searchsorted(shard.offsets, ends) - 1
+    close = (ends - starts <= rule.span) & (starts >= shard.offsets[owners])
+    lows = np.maximum(ends - rule.span, shard.offsets[owners])[close]
+    highs = np.minimum(starts + rule.span, shard.offsets[owners + 1])[close]
+    return shard.marking(at, rule.seed_words, mask_of(len(shard.codes), lows, highs))

@@ -55,7 +55,7 @@ def with_earlier_holders(
 
     def receive(shard: pa.Table, answers: pa.Table) -> pa.Table:
         holders = _unbundled(answers)
-        return pa.table(as_batch(emit(shard, holders.take(np.argsort(holders.keys))), result))
+        return pa.table(as_batch(emit(shard, holders.take(stable_order(holders.keys))), result))
 
     offers = shards.applyInArrow(send, _PLACES).groupBy("group")
     answers = offers.applyInArrow(lambda offered: _answer(few, places, offered), _PLACES)

@@ -146,6 +146,14 @@ def test_the_holders_of_a_common_line_cost_one_alignment_each(spark, monkeypatch
     assert sum(each.count() for each in pairs) < 1.01 * len(texts)
 
 
+def test_a_line_and_a_phrase_make_no_passage_at_any_distance(spark):
+    writer, texts = Writer(17), []
+    for distance in range(45, 60):
+        line, phrase = writer.words(10), writer.words(4)
+        texts += [line + writer.words(distance) + phrase + writer.words(9) for _ in range(2)]
+    assert not any(covered_words(spark, texts))
+
+
 def test_long_texts_that_repeat_themselves_are_covered_by_few_passages(spark):
     docs = documents(spark, enumerate(["a b " * 30, "a b " * 10_000, "b a " * 10_000]))
     found = by_id(remove_repeated_passages(docs), "n_removed", "size(passages) < 1000")
