@@ -6,6 +6,7 @@ as a whole, so a page with a short article and a long advert is still read the r
 """
 
 from collections.abc import Iterator
+from math import isclose
 from typing import NamedTuple
 
 from hearthledger.llm.html_tokens import (
@@ -30,13 +31,14 @@ _LONGEST_BYLINE = 40
 
 
 class _Part(NamedTuple):
-    """A term that occurs on the page, with the characters of ``content`` that it has on average."""
+    """A term that occurs on the page, with its host's average ``content`` and block length."""
 
     symbol: Start
     parts: list["_Part"]
     content: float
     repeated: bool
     blocks: tuple[int, ...]
+    block_chars: float
 
     @property
     def is_box(self) -> bool:
@@ -58,8 +60,12 @@ class _Part(NamedTuple):
 def main_blocks(matched: Term) -> list[int]:
     """The numbers of the article's blocks, given a wrapper generalised with the page's outline."""
     page = _on_page(matched)
-    region = _article_in(_without_furniture(page, page.content, False))
-    return sorted(_prose(region, False))
+    page = _without_furniture(page, page.content, False)
+    uncommented = _without_threads(page)
+    headlines = sum(part.content for part in uncommented.walk() if part.symbol.tag == "h1")
+    # With no other text on the page, what looks like comments is the article.
+    is_all_thread = isclose(uncommented.content, headlines)
+    return sorted(_prose(_article_in(page if is_all_thread else uncommented), False))
 
 
 def _on_page(term: Term) -> _Part:
@@ -68,7 +74,8 @@ def _on_page(term: Term) -> _Part:
     own = 0 if is_template else term.chars / term.pages
     parts = [part for part in map(_on_page, ungrouped(term.body)) if part.parts or part.blocks]
     content = own + sum(part.content for part in parts)
-    return _Part(term.symbol, parts, content, term.repeated, term.blocks)
+    block_chars = term.chars / max(term.texts, 1)
+    return _Part(term.symbol, parts, content, term.repeated, term.blocks, block_chars)
 
 
 def _without_furniture(whole: _Part, page_content: float, in_article: bool) -> _Part:
@@ -110,8 +117,6 @@ def _outermost(whole: _Part, role: str) -> Iterator[_Part]:
 
 def _densest(whole: _Part) -> _Part:
     """Go down into the box with most of the content, until there is prose beside the boxes."""
-    others = [part for part in whole.parts if not _is_thread(part)]
-    whole = whole.keeping(others) if any(part.content for part in others) else whole
     boxes = [part for part in whole.parts if part.is_box]
     loose = [part for part in whole.parts if part.content and not part.is_box]
     if not boxes or any(part.symbol.tag != "h1" for part in loose):
@@ -123,19 +128,23 @@ def _densest(whole: _Part) -> _Part:
     return _densest(best) if stands_out and not is_chapter else whole
 
 
+def _without_threads(whole: _Part) -> _Part:
+    """Drop the threads outside of declared articles, with the box and title that they stand in."""
+    if whole.symbol.role == ARTICLE or not whole.parts:
+        return whole
+    rest = whole.keeping([_without_threads(part) for part in whole.parts if not _is_thread(part)])
+    is_their_box = len(rest.parts) < len(whole.parts) and rest.content <= _LONGEST_BYLINE
+    return whole.keeping([]) if is_their_box and not rest.has_headline else rest
+
+
 def _is_thread(part: _Part) -> bool:
-    """Whether most of a part is a repeated record that begins with a byline, as comments do."""
-    for record in part.walk():
-        if record.repeated and record.symbol.tag in LAYOUT and record.content > part.content / 2:
-            first, *rest = record.parts
-            is_byline = first.symbol.tag not in HEADINGS and first.content < record.content / 3
-            if rest and is_byline and first.content <= _LONGEST_BYLINE * _block_count(first):
-                return True
-    return False
-
-
-def _block_count(part: _Part) -> int:
-    return sum(len(inner.blocks) for inner in part.walk())
+    """Whether a part is a repeated record that begins with a byline, as comments do."""
+    if not part.repeated or part.symbol.tag not in (*LAYOUT, "li") or len(part.parts) < 2:
+        return False
+    first = part.parts[0]
+    is_apart = first.symbol != TEXT and first.symbol.tag not in HEADINGS
+    is_short = all(inner.block_chars <= _LONGEST_BYLINE for inner in first.walk())
+    return is_apart and is_short and first.content < part.content / 3
 
 
 def _with_headline(whole: _Part, region: _Part) -> _Part:

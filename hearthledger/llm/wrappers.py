@@ -22,8 +22,9 @@ TEXT, GROUP, MEDLEY = Start("#text"), "#group", Start("#medley")
 _PAGE = Start("#page")
 
 _LONGEST_GROUP = 3
-# A longer sequence is no template but free prose. It becomes the medley (a? b? c?)+.
-_LONGEST_SEQUENCE = 24
+# A longer sequence, or one that may have the same kind of text in more places, is no template but
+# free prose. It becomes the medley (a? b? c?)+.
+_LONGEST_SEQUENCE, _MOST_PLACES = 24, 3
 _MOST_TERMS = 1000
 
 
@@ -39,6 +40,7 @@ class Term(NamedTuple):
     optional: bool = False
     repeated: bool = False
     pages: int = 1
+    texts: int = 0
     chars: int = 0
     linked: int = 0
     constant: int | None = None
@@ -71,7 +73,7 @@ def outline(tokens: Iterable[Token]) -> Term:
         elif isinstance(token, Start):
             open_elements.append((token, []))
         else:
-            sizes = {"chars": len(token.text), "linked": token.linked}
+            sizes = {"texts": 1, "chars": len(token.text), "linked": token.linked}
             checksum = zlib.crc32(token.text.encode(errors="replace"))
             open_elements[-1][1].append(Term(TEXT, constant=checksum, blocks=(count,), **sizes))
             count += 1
@@ -118,7 +120,7 @@ def _unite(terms: Sequence[Term], on_one_page: bool) -> Term:
     """One term for several of one symbol: its repeats on the same pages, or its like on others."""
     if len(terms) == 1:
         return terms[0]
-    _, bodies, optional, repeated, pages, chars, linked, constants, blocks = zip(*terms)
+    _, bodies, optional, repeated, pages, texts, chars, linked, constants, blocks = zip(*terms)
     if on_one_page and None not in constants:
         constant = zlib.crc32(repr(constants).encode())
     else:
@@ -129,6 +131,7 @@ def _unite(terms: Sequence[Term], on_one_page: bool) -> Term:
         any(optional),
         any(repeated),
         max(pages) if on_one_page else sum(pages),
+        sum(texts),
         sum(chars),
         sum(linked),
         constant,
@@ -208,7 +211,14 @@ def _fold(terms: Sequence[Term]) -> tuple[Term, ...]:
                 folded.append(_repetition(terms[at:end], period))
                 at = end
         terms = _regroup(folded, folded)
-    return tuple(terms) if len(terms) <= _LONGEST_SEQUENCE else _medley(terms, True)
+    return _medley(terms, True) if _is_free_prose(terms) else tuple(terms)
+
+
+def _is_free_prose(terms: Sequence[Term]) -> bool:
+    options = _spelling(ungrouped(term for term in terms if term.optional))
+    return len(terms) > _LONGEST_SEQUENCE or any(
+        options.count(symbol) > _MOST_PLACES for symbol in options if symbol.tag not in LAYOUT
+    )
 
 
 def _repeats(first: Sequence[Term], second: Sequence[Term]) -> bool:

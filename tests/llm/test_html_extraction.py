@@ -29,6 +29,9 @@ SITES = {
         <div class="v">{aside}</div><div class="u"><p>{small_print}</p></div>""",
     "bare": """<div>{menu}</div><div><h1>{title}</h1>{body}<div>Tell a friend</div></div>
         <div>{small_print}</div>""",
+    "blog": """<div id="top"><h1><a href="/">Blog</a></h1></div><div id="a1"><h1>{title}</h1></div>
+        <div id="b"><div class="entry-content">{body}</div><div><h3>{count} so far</h3>{comments}
+        {comments}{comments}</div></div><div id="c">{menu}{aside}</div><p>{small_print}""",
     "tabled": """<TABLE><TR><TD>{menu}<TD><H1>{title}</H1>{body}<TD>{aside}
         <TR><TD>{small_print}</TABLE>""",
 }
@@ -47,6 +50,7 @@ def site_page(writer, site):
         menu=f"<ul>{''.join(links)}</ul>",
         aside=writer.text(8),
         comments="".join(comments),
+        count=len(lines),
         small_print=SMALL_PRINT,
     )
     return page, "\n".join([title, *lines])
@@ -171,13 +175,14 @@ def test_a_wrapper_stays_small_where_no_two_pages_share_their_classes():
         ("<p>a<span class=ad>b<span>c</span>d</span>e<button>f</p><p hidden>g</p><p>h", "ae\nh"),
         ("<pre>x <span class=comment># y</span></pre>", "x # y"),
         ("<article><p>a<p><a href=/b>b</a><table><td>c<td>d</table></article>", "a\nb\nc\nd"),
+        ("<h1>a</h1>" + "<div class=s><div>b</div><p>cde</div>" * 2, "a\nb\ncde\nb\ncde"),
         ("<form><h1>a</h1><p>b</p></form><form>c</form>", "a\nb"),
         ("<p>a</p></div></p><svg/><p>b<script>c", "a\nb"),
         ("<p>a&#" + "9" * 5000 + ";<a href='cut", "a�"),
         ("<div>" * 5000 + "deep<nav>no</nav>" + "</div>" * 5000, "deep"),
         ("x" + "<a b=" * 50_000, "x"),
     ],
-    ids=range(11),
+    ids=range(12),
 )
 def test_markup_of_any_quality_gives_its_text(page, expected):
     assert text_of(page) == expected
