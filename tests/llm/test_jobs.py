@@ -18,7 +18,7 @@ from hearthledger.llm.sql import CONTAMINATION_REPORT, IMPORTANCE_DRAW
 from hearthledger.llm.staging import stage
 from tests.llm import brute_force
 from tests.llm.corpus import Writer, by_id
-from tests.support import arrow_table, assert_same_rows, frame
+from tests.support import arrow_table, assert_same_rows, frame, rows_of
 
 
 def write_tables(folder, **rows):
@@ -113,15 +113,18 @@ def test_every_triple_has_a_positive_of_its_label_and_a_negative_of_another(resu
         assert 0.8 * row["positive_score"] <= row["negative_score"] <= row["positive_score"]
 
 
-def test_toxicity_is_right_on_documents_that_it_has_not_seen(results, folder):
-    found = columns_by_id(results[jobs.toxicity_scores], "held_out", "predicted")
+@pytest.mark.parametrize(("scale", "recall"), [("sf0.01", 0.75), ("sf0.1", 0.9)])
+def test_toxicity_is_right_on_documents_that_it_has_not_seen(spark, sample_dir, scale, recall):
+    folder = sample_dir / scale
+    scores = jobs.toxicity_scores(spark, str(folder)).toArrow()
+    found = columns_by_id(scores, "held_out", "predicted")
     assert all(found[n][0] == (zlib.crc32(str(n).encode()) % 3 == 1) for n in found)
     outcomes = Counter(
         (label["toxic"], found[label["doc_id"]][1])
         for label in pq.read_table(folder / "labels.parquet").to_pylist()
         if found[label["doc_id"]][0]
     )
-    assert outcomes[1, 1] >= 0.75 * (outcomes[1, 1] + outcomes[1, 0])
+    assert outcomes[1, 1] >= recall * (outcomes[1, 1] + outcomes[1, 0])
     assert outcomes[0, 1] <= 0.01 * outcomes[0, 0]
 
 
@@ -183,3 +186,16 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     mixed = corpus_pipeline.STAGES[-1][1](spark, docs, input_dir).collect()
     words = sum(len(text.split()) for text, _ in kept.values())
     assert sum(len(row.text.split()) for row in mixed) == pytest.approx(1.5 * words, abs=0.5)
+
+
+def test_the_pipeline_takes_repeated_rows_null_ids_and_a_column_named_epoch(spark, tmp_path):
+    writer = Writer(16)
+    twice, nameless = writer.text(40), writer.text(40)
+    rows = [(n, text, None, None, None, "x") for n, text in [(1, twice)] * 2 + [(None, nameless)]]
+    docs = frame(spark, jobs.TABLES["documents"] + ", epoch string", [*rows, (2, *rows[0][1:])])
+    input_dir = write_tables(tmp_path)
+    for name, function in corpus_pipeline.STAGES:
+        before, docs = docs, stage(function(spark, docs, input_dir), name)
+    assert rows_of(before, "doc_id", "epoch") == [(None, "x"), (1, "x"), (1, "x")]
+    assert rows_of(docs.where("epoch = 0"), "doc_id", "text") == rows_of(before, "doc_id", "text")
+    assert sum(len(row.text.split()) for row in docs.collect()) == 180
