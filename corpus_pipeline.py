@@ -1,6 +1,8 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate and mix.
 
-Each stage takes the session, the documents that the stage before it kept, and the input folder.
+Each stage takes the session, the documents that the stage before it kept, and the input folder. All
+stages pass other columns through, whatever their names, and give no rows for no rows. The filtering
+ones judge by id: rows that share one stay or go together, and a row without one stays.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +19,44 @@ from hearthledger.llm.words import NON_BLANK
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule or come from a rejected source."""
+    """Drop the documents that break a quality rule or come from a rejected source.
+
+    A null or empty text is too short, and a document without a source is judged by itself.
+    """
     return filter_quality(docs)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines, and then the documents that have no word left."""
+    """Remove repeated lines, and then the documents that have no word left.
+
+    Of equal lines, the one with the least id and line number stays. A null text has no word.
+    """
     return _recount(remove_repeated_lines(docs).where(F.col("text").rlike(NON_BLANK)))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates: the one with the least id.
+
+    Null and empty texts are duplicates of each other. By now a near copy has lost the lines that it
+    shared, so this stage meets what line dedup cannot see, such as a text with other line breaks.
+    """
     return drop_near_duplicates(docs, shingle=3, distance=2)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the benchmark."""
+    """Drop the documents that quote the benchmark.
+
+    A null or empty text quotes nothing, and such an item, or an empty benchmark, drops nothing.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and cut each source to its share; a document has a row for each of its epochs."""
+    """Repeat and cut each source to its share; a document has a row for each of its epochs.
+
+    The new ``epoch`` column replaces any of that name. A null source is mixed like any other, a
+    null text has no words, and each of several equal rows counts towards its source's share.
+    """
     return _recount(mix(docs, MIX_RECIPE))
 
 
