@@ -153,8 +153,17 @@ def longest_through(
     up where edits crowd together.
     """
     own, other = np.asarray(words), np.asarray(source)
-    back = _endings(own[: run.start][::-1][:reach], other[: run.source_start][::-1][:reach])
-    ahead = _endings(own[run.end :][:reach], other[run.source_end :][:reach])
+    sides = [
+        own[: run.start][::-1][:reach, None] == other[: run.source_start][::-1][:reach],
+        own[run.end :][:reach, None] == other[run.source_end :][:reach],
+    ]
+    # A word that the source lacks is an edit at best, which bounds how far each side can get.
+    credits = [np.append(0, np.cumsum(equal.any(axis=1) - min_identity)) for equal in sides]
+    spare = (run.end - run.start) * (1 - min_identity) + 1e-9
+    back, ahead = (
+        _endings(equal[: np.flatnonzero(credit + opposite.max() + spare >= 0)[-1]])
+        for equal, credit, opposite in zip(sides, credits, credits[::-1])
+    )
     best = run
     for here, there, spent in back.T.tolist():
         longer = run.end - run.start + np.maximum(here + ahead[0], there + ahead[1])
@@ -167,12 +176,12 @@ def longest_through(
     return best
 
 
-def _endings(words: np.ndarray, source: np.ndarray) -> np.ndarray:
+def _endings(equal: np.ndarray) -> np.ndarray:
     """Both lengths and the edit distance of beginnings that are empty or end on two equal words.
 
-    Of those on one diagonal and at the same distance, only the longest is given.
+    ``equal`` compares all words of the two. Of the beginnings on one diagonal and at the same
+    distance, only the longest is given.
     """
-    equal = words[:, None] == source
     here, there = (np.append(0, at + 2) for at in np.nonzero(equal[1:, 1:] & equal[:-1, :-1]))
     steps = np.arange(there.max() + 1)
     table = np.add.outer(np.arange(here.max() + 1), steps)
