@@ -122,9 +122,12 @@ def load_daily_quotes(
     store = Store(spark, input_dir, store_dir)
     pages = _pending(store, [PRICES], HISTORY_START, as_of)
     parsed = materialize(quotes.parse_price_lists(pages), "price-lists")
-    extend_quarantine(store, "price_lists", parsed)
-    listed = quotes.listed_quotes(parsed, quotes.share_codes(store.read(STOCKS), share_prefix))
-    new = quotes.first_quotes(listed).select(*QUOTE_KEY, "price")
+
+    def first_quotes() -> DataFrame:
+        listed = quotes.listed_quotes(parsed, quotes.share_codes(store.read(STOCKS), share_prefix))
+        return quotes.first_quotes(listed).select(*QUOTE_KEY, "price")
+
+    new, _ = together(spark, first_quotes, lambda: extend_quarantine(store, "price_lists", parsed))
     return store.append(PRICES, new).select(*new.columns)
 
 

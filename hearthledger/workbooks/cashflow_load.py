@@ -205,8 +205,11 @@ def _load_ledger(
 ) -> DataFrame:
     """Write accounts and ledger, and count each year's ``accepted`` and ``rejected`` entries."""
     current = last_per_year(books)
-    load_accounts(store, cells, books, quarantine)
-    named = combine_ledger(cells, current, as_of)
+    named, _ = together(
+        store.spark,
+        lambda: materialize(combine_ledger(cells, current, as_of), "named-entries"),
+        lambda: load_accounts(store, cells, books, quarantine),
+    )
     resolved = resolve_keys(named, store.read(ACCOUNTS), _ACCOUNT_KEY, "account_id")
     problem = first_problem({"unknown account": "account_id IS NULL"})
     checked = materialize(resolved.withColumn("reason", problem), "entries")

@@ -25,7 +25,7 @@ from hearthledger.workbooks.layout import BOOK, METRICS_TAB, TAB
 
 NEW, CHANGED, UNCHANGED, REMOVED = "new", "changed", "unchanged", "removed"
 
-_OUTCOME = ["as_of_month", "alone", "accepted", "rejected"]
+_OUTCOME = ["as_of_month", "alone", "rejected"]
 _IN_HOUSEHOLD = "OVER (PARTITION BY household_id)"
 
 
@@ -73,22 +73,15 @@ class Delivery:
 
     @cached_property
     def books(self) -> DataFrame:
-        """Each workbook's ``year`` and ``status``, whether it is ``due``, and its last outcome.
+        """Each workbook's ``year`` and ``status``, and whether it is ``due`` to be loaded.
 
         Those that are no longer delivered are listed too, since another may now take their year.
         """
-        now = aggregate(self._tabs, BOOK, year="max(year)", delivered="true")
-        outcome = {name: f"max({name})" for name in _OUTCOME}
-        then = aggregate(self._known, BOOK, old_year="max(year)", **outcome)
-        edits = aggregate(
-            self._edits(),
-            BOOK,
-            changed_cells="sum(changed_cells)",
-            new_metrics=f"bool_or(sheet = '{METRICS_TAB}')",
-        )
-        status = f"""CASE WHEN as_of_month IS NULL THEN '{NEW}' WHEN delivered IS NULL
-            THEN '{REMOVED}' WHEN changed_cells > 0 THEN '{CHANGED}' ELSE '{UNCHANGED}' END"""
-        books = derive(now.join(then, BOOK, "full").join(edits, BOOK, "left"), status=status)
+        books = aggregate(self._tabs, BOOK, year="max(year)", delivered="true")
+        if self.store.has_written(LOADED_TABS):
+            books = self._compared(books)
+        else:
+            books = derive(books, status=f"'{NEW}'", changed_cells="bigint(NULL)")
         if self.latest_only:
             removed = books.where(f"status = '{REMOVED}'")
             books = last_per_household(books.where("delivered")).unionByName(removed)
@@ -148,14 +141,26 @@ class Delivery:
     def _due_tabs(self) -> DataFrame:
         return self._tabs.drop("year").join(self.due.select(*BOOK, "year"), BOOK)
 
+    def _compared(self, now: DataFrame) -> DataFrame:
+        outcome = {name: f"max({name})" for name in _OUTCOME}
+        then = aggregate(self._known, BOOK, old_year="max(year)", **outcome)
+        edits = aggregate(
+            self._edits(),
+            BOOK,
+            changed_cells="sum(changed_cells)",
+            new_metrics=f"bool_or(sheet = '{METRICS_TAB}')",
+        )
+        status = f"""CASE WHEN as_of_month IS NULL THEN '{NEW}' WHEN delivered IS NULL
+            THEN '{REMOVED}' WHEN changed_cells > 0 THEN '{CHANGED}' ELSE '{UNCHANGED}' END"""
+        return derive(now.join(then, BOOK, "full").join(edits, BOOK, "left"), status=status)
+
     def _edits(self) -> DataFrame:
         """``count_edits`` for the workbooks loaded before, from the tabs whose digests differ."""
         tabs = self._tabs.selectExpr(*TAB, "digest AS new_digest")
         pairs = tabs.join(self._known.select(*TAB, "digest"), TAB, "full")
         both = tabs.select(BOOK).intersect(self._known.select(BOOK))
         suspects = pairs.where("digest IS DISTINCT FROM new_digest").join(both, BOOK, "left_semi")
-        if self.store.has_written(LOADED_TABS):
-            suspects = materialize(suspects, "suspect-tabs")
+        suspects = materialize(suspects, "suspect-tabs")
         delivered = lookup(self.cells, suspects.select(TAB), TAB, "left_semi")
         return count_edits(cells_last_loaded(self.store, suspects), delivered)
 
