@@ -33,7 +33,7 @@ from hearthledger.llm.batches import (
 from hearthledger.llm.hashing import window_hashes
 from hearthledger.llm.sieve import narrow
 from hearthledger.llm.staging import stage
-from hearthledger.operators.rows import aggregate, derive, top_per_key
+from hearthledger.operators.rows import aggregate, derive, union_all
 
 # Most n-grams are rare, and there are too many to shuffle. Those of toxic texts are first counted
 # in so many hashed slots, and then all texts' one by one in the slots that enough toxic texts fill.
@@ -91,8 +91,7 @@ def train_toxicity(
     """
     widths = rule.widths
     labels = aggregate(labels.dropna(subset="toxic"), ["doc_id"], label="max(int(boolean(toxic)))")
-    labels = top_per_key(labels, ["label"], "xxhash64(doc_id), doc_id", max_examples)
-    labels = stage(labels, "drawn-labels")
+    labels = stage(_draw(labels, max_examples), "drawn-labels")
     examples = narrow(texts_of(docs), labels, "doc_id").join(labels, "doc_id")
     examples = stage(examples.select("label", "text").distinct(), "labelled-texts")
     toxic, clean = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
@@ -138,6 +137,18 @@ def log_count_ratios(toxic: np.ndarray, clean: np.ndarray, prior: float) -> np.n
     return np.log((toxic + 1) / (clean + 1)) - prior
 
 
+def _draw(labels: DataFrame, most: int) -> DataFrame:
+    """Of each class, the ``most`` rows with the least hashes. Only a few more are ever sorted."""
+    hashed = derive(labels, draw=f"shiftrightunsigned(xxhash64(doc_id), 11) / {2**53}")
+    sizes = labels.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
+    ample = most + 8 * math.sqrt(most) + 32
+    likely = (
+        hashed.where(f"label = {label} AND draw * {size} < {ample}D")
+        for label, size in enumerate(sizes)
+    )
+    return union_all([rows.orderBy("draw", "doc_id").limit(most) for rows in likely])
+
+
 def _ngrams(texts: pa.Array, widths: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each width, the text number and hash of every n-gram. A space pads each text's ends."""
     padded = [f" {text.decode(errors='replace').lower()} " for text in texts.to_pylist()]
