@@ -39,6 +39,8 @@ from hearthledger.operators.rows import aggregate, derive, union_all
 # in so many hashed slots, and then all texts' one by one in the slots that enough toxic texts fill.
 _SLOTS, _SLOTS_PER_ROW = 1 << 22, 1 << 14
 _PENDING_COUNTS = 1 << 20
+# Near copies of a long toxic text give thousands of like features, which slow the fit down.
+_MOST_STEPS = 300
 
 
 @dataclass(frozen=True)
@@ -115,7 +117,10 @@ def train_toxicity(
     ratios = log_count_ratios(features["toxic"].to_numpy(), features["clean"].to_numpy(), prior)
     weight = F.when(F.col("label") == 1, clean / toxic).otherwise(1.0)
     fitted = LogisticRegression(
-        weightCol="weight", regParam=penalty / (2 * clean), standardization=False, maxIter=60
+        weightCol="weight",
+        regParam=penalty / (2 * clean),
+        standardization=False,
+        maxIter=_MOST_STEPS,
     ).fit(_scaled_vectors(examples, grams, ratios).withColumn("weight", weight))
     return ToxicityModel(widths, grams, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
