@@ -8,7 +8,7 @@ from hearthledger.operators.rows import aggregate
 from hearthledger.plans.views import existing_tables
 from hearthledger.sources.store import Store
 from hearthledger.sources.tables import LOADED_CELLS, Table
-from hearthledger.workbooks.manifest import cells_last_loaded
+from hearthledger.workbooks.manifest import cells_last_loaded, keeping_manifest
 
 _BUCKET_ROWS = 10_000_000
 
@@ -20,15 +20,16 @@ def compact_store(
 
     Returns the folders that no table needs any more. Removing them is left to the operator, once
     the jobs that started before have finished. Files that were handed out in a fixed order, like
-    the CSV report, are left alone.
+    the CSV report, are left alone. The next load still skips the workbooks that have not changed.
     """
     store = Store(spark, input_dir, store_dir)
-    unused = []
-    for table in existing_tables(store):
-        if len(store.current_writes(table)) > max_writes and not table.order:
-            rows = cells_last_loaded(store) if table is LOADED_CELLS else store.read(table)
-            rewrite(store, table, rows)
-        unused += [(table.name, folder) for folder in store.unused_folders(table)]
+    tables = list(existing_tables(store))
+    with keeping_manifest(store):
+        for table in tables:
+            if len(store.current_writes(table)) > max_writes and not table.order:
+                rows = cells_last_loaded(store) if table is LOADED_CELLS else store.read(table)
+                rewrite(store, table, rows)
+    unused = [(table.name, folder) for table in tables for folder in store.unused_folders(table)]
     return spark.createDataFrame(unused, "table_name string, unused_folder string")
 
 

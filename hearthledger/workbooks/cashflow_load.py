@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -135,25 +136,35 @@ def sync_workbooks(store: Store, landed: DataFrame, as_of: date) -> DataFrame:
 def load_accounts(
     store: Store, cells: DataFrame, books: DataFrame, quarantine: Quarantine
 ) -> DataFrame:
-    """Write and return ``register_accounts``; rows with an unknown category are quarantined."""
+    """Write and return ``register_accounts``; rows with an unknown category are quarantined.
+
+    Stored accounts never change, so once the store has the table only the new ones are written.
+    """
     listed = entries.extract_accounts(cells, books).withColumn(
         "reason", first_problem({"unknown category": "category_code IS NULL"})
     )
     listed = materialize(listed, "listed-accounts")
     accounts = register_accounts(store.read(ACCOUNTS), accepted(listed), [notable_entries(store)])
-    together(
-        store.spark,
-        lambda: store.replace(ACCOUNTS, accounts),
-        lambda: quarantine("accounts", listed),
-    )
+    if store.owns(ACCOUNTS):
+        write = partial(store.append, ACCOUNTS, accounts.where("stored_id IS NULL"))
+    else:
+        write = partial(store.replace, ACCOUNTS, accounts)
+    together(store.spark, write, lambda: quarantine("accounts", listed))
     return accounts
 
 
 def load_balances(store: Store, cells: DataFrame, books: DataFrame) -> DataFrame:
-    """Write and return ``upsert_balance`` for the opening balances of ``books``."""
+    """Write and return ``upsert_balance`` for the opening balances of ``books``.
+
+    Once the store has the table, it is rewritten only to correct an anchor. New ones are appended.
+    """
     opening = materialize(entries.extract_opening_balance(cells, books), "opening")
-    balances = upsert_balance(store.read(BALANCES), opening)
-    store.replace(BALANCES, balances)
+    stored = store.read(BALANCES)
+    balances = upsert_balance(stored, opening)
+    if store.owns(BALANCES) and not _corrects_an_anchor(stored, opening):
+        store.append(BALANCES, opening.join(stored, _ANCHOR_KEY, "left_anti"))
+    else:
+        store.replace(BALANCES, balances)
     return balances
 
 
@@ -222,6 +233,12 @@ def _load_ledger(
     return aggregate(checked, _YEAR, accepted="count(account_id)", rejected="count(reason)")
 
 
+def _corrects_an_anchor(stored: DataFrame, opening: DataFrame) -> bool:
+    """Whether the day of some opening balance is stored with another amount, or more than once."""
+    days = aggregate(stored, _ANCHOR_KEY, anchors="count(*)", amount="max(balance)")
+    return not days.join(opening, _ANCHOR_KEY).where("anchors > 1 OR amount <> balance").isEmpty()
+
+
 def _by_loaded_year(ledger: DataFrame, new_entries: DataFrame, how: str) -> DataFrame:
     """The stored entries within (``left_semi``) or outside (``left_anti``) the loaded years."""
     dated = ledger.selectExpr("*", "year(t_date) AS year")

@@ -9,6 +9,8 @@ describes. If those have been written since, by another job or by a load that wa
 relied on and everything is loaded.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -56,6 +58,15 @@ def cells_last_loaded(store: Store, tabs: DataFrame | None = None) -> DataFrame:
     return lookup(store.read(LOADED_CELLS), tabs.select(version), version, "left_semi")
 
 
+@contextmanager
+def keeping_manifest(store: Store) -> Iterator[None]:
+    """Carry a manifest that can be relied on across writes that change no row, as in compaction."""
+    was_current = _is_current(store)
+    yield
+    if was_current and not _is_current(store):
+        store.replace(LOADED_TABS, store.read(LOADED_TABS), _state_label(store))
+
+
 @dataclass(frozen=True)
 class Delivery:
     """The ``cells`` of all workbooks as they are now, on their way into a ``store``."""
@@ -68,8 +79,7 @@ class Delivery:
     @cached_property
     def continues(self) -> bool:
         """Whether the store's tables are still as the manifest left them."""
-        writes = self.store.current_writes(LOADED_TABS)
-        return bool(writes) and writes[0].endswith(f"-{self._state_label()}")
+        return _is_current(self.store)
 
     @cached_property
     def books(self) -> DataFrame:
@@ -113,7 +123,7 @@ class Delivery:
         parts = [derive(loaded, as_of_month=self._month, alone=str(self.latest_only))]
         if self.continues:
             parts.append(self._known.join(self.due, BOOK, "left_anti"))
-        self.store.replace(LOADED_TABS, union_all(parts), self._state_label())
+        self.store.replace(LOADED_TABS, union_all(parts), _state_label(self.store))
 
     def changes(self) -> DataFrame:
         """Each delivered workbook's ``year``, ``status`` and ``changed_cells``: all, if new."""
@@ -182,6 +192,12 @@ class Delivery:
         touched = f"size({years}) > 0" if self.latest_only else f"array_contains({years}, year)"
         return derive(books, due=f"(due OR {touched}) IS TRUE")
 
-    def _state_label(self) -> str:
-        latest = (self.store.current_writes(table)[:1] for table in (LEDGER, ACCOUNTS, BALANCES))
-        return "after" + ".".join("".join(writes).partition("-")[0] for writes in latest)
+
+def _is_current(store: Store) -> bool:
+    writes = store.current_writes(LOADED_TABS)
+    return bool(writes) and writes[0].endswith(f"-{_state_label(store)}")
+
+
+def _state_label(store: Store) -> str:
+    latest = (store.current_writes(table)[:1] for table in (LEDGER, ACCOUNTS, BALANCES))
+    return "after" + ".".join("".join(writes).partition("-")[0] for writes in latest)

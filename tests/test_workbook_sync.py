@@ -16,6 +16,7 @@ from hearthledger.sources import tables
 from hearthledger.sources.quarantine import quarantine_table
 from hearthledger.sources.store import Store
 from hearthledger.workbooks import cashflow_load
+from hearthledger.workbooks.books import dated_workbooks
 from hearthledger.workbooks.cashflow_load import load_workbooks, sync_workbooks
 from hearthledger.workbooks.manifest import Delivery
 from tests.support import files_in, frame, lines, rows_of, stop_before, tab, write_inputs
@@ -87,6 +88,35 @@ def test_only_edited_workbooks_are_parsed_and_only_their_bucket_is_rewritten(sto
     compact_store(store.spark, store.input_dir, store.path, max_writes=1)
     kept = store.read(tables.LOADED_CELLS).where("book_no = 2 AND sheet = 'JAN' AND col_no = 2")
     assert lines(kept, "cell_text") == ["100", "8"]
+    before = files_in(store.path)
+    assert not sync(store, *delivery)[1] and files_in(store.path) == before
+
+    store.append(tables.LEDGER, store.read(tables.LEDGER))
+    compact_store(store.spark, store.input_dir, store.path, max_writes=1)
+    assert not Delivery(store, cells_of(store, *delivery), DEFAULT_AS_OF).continues
+
+
+def test_accounts_and_anchors_are_appended_unless_an_anchor_is_corrected(store):
+    def load(*books):
+        """The kinds of the writes that then make up accounts and balances, newest first."""
+        cells = cells_of(store, *books)
+        dated, written = dated_workbooks(cells), (tables.ACCOUNTS, tables.BALANCES)
+        cashflow_load.load_accounts(store, cells, dated, lambda *_: None)
+        cashflow_load.load_balances(store, cells, dated)
+        return [[write.split("-")[1] for write in store.current_writes(t)] for t in written]
+
+    first = workbook(1, 1, 2015, balance=10)
+    second = workbook(1, 2, 2016, accounts=["Salary", "Bonus"], balance=20)
+    assert load(first) == load(first) == [["full"], ["full"]]
+    assert load(first, second) == [["append", "full"], ["append", "full"]]
+    appended = store.spark.read.parquet(store.paths(tables.ACCOUNTS)[0])
+    assert lines(appended, "account_name") == ["Bonus"]
+    assert lines(store.read(tables.BALANCES)) == ["1 2015-01-01 10", "1 2016-01-01 20"]
+
+    assert load(workbook(1, 1, 2015, balance=11)) == [["append", "full"], ["full"]]
+    store.append(tables.BALANCES, store.read(tables.BALANCES).where("balance = 20"))
+    assert load(second) == [["append", "full"], ["full"]]
+    assert lines(store.read(tables.BALANCES)) == ["1 2015-01-01 11", "1 2016-01-01 20"]
 
 
 def test_unchanged_workbooks_are_loaded_again_if_others_or_the_month_affect_them(store):
