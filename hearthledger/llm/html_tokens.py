@@ -35,6 +35,9 @@ _FURNITURE_WORDS = frozenset(
     pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe
     widget""".split()
 )
+# A class like "has-comments" or "tag-social" says what an element has or is about, not what it is.
+_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|topic|with|without)[-_]\S*", re.I)
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _ARTICLE_NAME = re.compile(r"\b(?:article|entry|post|story)[-_]?(?:body|content|text)\b", re.I)
 
 # The open elements that the start of a tag ends, besides a paragraph.
@@ -185,9 +188,10 @@ def _describe(tag: str, attributes: str) -> Start:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     # The id of a heading is made from its text, and says nothing about its part in the page.
     names = f"{values.get('class', '')} {'' if tag in HEADINGS else values.get('id', '')}"
+    names = _DESCRIPTIVE_NAME.sub("", names)
     name = "-".join(_NAME_WORD.findall("".join(names.split()[:1]))).lower()
     aria = values.get("role", "").lower()
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    is_hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
     if tag in _FURNITURE_TAGS or aria in _FURNITURE_ROLES or is_hidden:
         return Start(tag, name, FURNITURE)
     if MAIN in (tag, aria):

@@ -99,17 +99,45 @@ def _is_frame(part: _Part, page_content: float) -> bool:
 
 def _article_in(whole: _Part) -> _Part:
     for role in ARTICLE, MAIN:
-        declared = [
-            part
-            for part in _outermost(whole, role)
-            if part.has_headline or part.content >= _DECLARED_SHARE * whole.content
-        ]
-        if declared:
-            best = max(declared, key=lambda part: (part.has_headline, part.content))
-            return _with_headline(whole, best if role == ARTICLE else _densest(best))
+        declared = list(_outermost(whole, role))
+        enough = _DECLARED_SHARE * whole.content
+        if weighty := [part for part in declared if part.has_headline or part.content >= enough]:
+            best = max(weighty, key=lambda part: (part.has_headline, part.content))
+            if role == MAIN:
+                return _with_headline(whole, _densest(best))
+            pieces = map(_without_inner_articles, _pieces(best, declared))
+            return _with_headline(whole, whole.keeping(list(pieces)))
     return _with_headline(whole, _densest(whole))
 
 
+def _pieces(best: _Part, boxes: list[_Part]) -> list[_Part]:
+    """The box and, as adverts may cut a body apart, the others of its class that hold paragraphs.
+
+    An ``article`` element is complete by itself.
+    """
+
+    def is_piece(box: _Part) -> bool:
+        return box.symbol == best.symbol and any(part.symbol.tag == "p" for part in box.parts)
+
+    if not best.symbol.name or best.symbol.tag == ARTICLE or not is_piece(best):
+        return [best]
+    return list(filter(is_piece, boxes))
+
+
+def _without_inner_articles(article: _Part) -> _Part:
+    """Drop ``article`` elements beside the paragraphs of an outer one: they are its comments."""
+
+    def pruned(whole: _Part) -> _Part:
+        own = [pruned(part) for part in whole.parts if part.symbol.tag != ARTICLE]
+        return whole.keeping(own) if whole.parts else whole
+
+    if article.symbol.tag != ARTICLE:
+        return article
+    rest = pruned(article)
+    has_own_text = any(part.symbol.tag == "p" and part.content for part in rest.walk())
+    return rest if has_own_text and rest.has_headline == article.has_headline else article
+
+
 def _outermost(whole: _Part, role: str) -> Iterator[_Part]:
     for part in whole.parts:
         yield from [part] if part.symbol.role == role else _outermost(part, role)
@@ -125,7 +153,11 @@ def _densest(whole: _Part) -> _Part:
     best = max(weighty, key=lambda box: (box.has_headline, box.content))
     stands_out = best.has_headline or best.content >= _UNDECLARED_SHARE * whole.content
     is_chapter = best.symbol.tag == "section" and sum(b.symbol == best.symbol for b in boxes) > 1
-    return _densest(best) if stands_out and not is_chapter else whole
+    if not stands_out or is_chapter:
+        return whole
+    # Next to a box with the headline, one of the same class is another column, not its sequel.
+    pieces = [best] if best.has_headline else _pieces(best, boxes)
+    return whole.keeping(pieces) if len(pieces) > 1 else _densest(best)
 
 
 def _without_threads(whole: _Part) -> _Part:

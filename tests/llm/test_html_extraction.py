@@ -188,6 +188,38 @@ def test_markup_of_any_quality_gives_its_text(page, expected):
     assert text_of(page) == expected
 
 
+@pytest.mark.parametrize("classes", ["post tag-social", "category-ads", "has-comments no_sidebar"])
+def test_classes_that_only_describe_an_article_do_not_hide_it(classes):
+    page = f'<article class="{classes}"><h2>Title</h2><p>Story</article><div class="post-ad">Buy'
+    assert text_of(page) == "Title\nStory"
+
+
+@pytest.mark.parametrize("name", ["article-body", "text"])
+def test_an_article_that_an_advert_interrupts_is_returned_whole(name):
+    first, second = "The long first part of the story", "Its end"
+    parts = [f'<div class="{name}"><p>{text}</p></div>' for text in (first, second)]
+    page = "<h1>Title</h1>" + '<div class="ad">Buy</div>'.join(parts) + "<div class=z>Other</div>"
+    assert text_of(page) == f"Title\n{first}\n{second}"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<article><h1>Title</h1><p>Story</p><div><article><p>My reply</article></div></article>",
+        "<article><article><h1>Title</h1><p>Story</p></article></article>",
+        "<article><h1>Title</h1><article><p>Story</p></article></article>",
+    ],
+    ids=["reply", "whole", "body"],
+)
+def test_an_inner_article_is_a_comment_only_beside_the_outer_ones_own_text(page):
+    assert text_of(page) == "Title\nStory"
+
+
+@pytest.mark.parametrize("style", ["DISPLAY : None", "color:red; visibility:hidden"])
+def test_what_a_style_hides_is_left_out(style):
+    assert text_of(f'<p>a</p><p style="{style}">b</p><p style="overflow:hidden">c') == "a\nc"
+
+
 def test_a_very_long_article_is_returned_whole():
     random, lines = Random(42), [f"line {number}" for number in range(30_000)]
     tags = random.choices(["p", "h2", "div", "pre"], k=len(lines))
