@@ -36,6 +36,8 @@ from hearthledger.operators.rows import aggregate, derive, union_all
 _PIECE = re.compile(rf"(?s).{{1,512}}(?:{ALPHANUMERIC})?")
 _AS_ASCII = bytes(range(128)) + b"x" * 128
 _SIZES = "doc_id long, n_words long, n_features long"
+# Tasks hold a histogram and the gains in memory.
+_MOST_BUCKETS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -49,7 +51,7 @@ class Features:
     buckets: int = 10_000
 
     def __post_init__(self) -> None:
-        if self.longest_run < 1 or not 1 <= self.buckets <= 1 << 20:
+        if self.longest_run < 1 or not 1 <= self.buckets <= _MOST_BUCKETS:
             raise ValueError("a run needs a word, and there must be 1 to 2 ** 20 buckets")
 
     @property
@@ -69,9 +71,30 @@ def weigh_documents(
     and rows without an id count like any other.
     """
     hashed = stage(_hashed(texts_of(docs), features), "hashed-features")
-    wanted = _hashed(target.select(F.lit(0).cast("long").alias("doc_id"), utf8()), features)
-    weigh = partial(_weigh, features, _gains(hashed, wanted, features))
-    return map_texts(hashed, weigh, f"{_SIZES}, weight long")
+    return _weighed(hashed, features, _gains(hashed, _anonymous(target, features), features))
+
+
+def learn_gains(docs: DataFrame, target: DataFrame, features: Features = Features()) -> DataFrame:
+    """The ``gain`` of every ``bucket`` and the ``longest_run``, to be kept for ``weigh_by_gains``.
+
+    Both tables need only a ``text``, and are counted as ``weigh_documents`` counts them.
+    """
+    gains = _gains(_anonymous(docs, features), _anonymous(target, features), features)
+    table = pa.table({"bucket": np.arange(features.buckets, dtype=np.int32), "gain": gains})
+    return derive(docs.sparkSession.createDataFrame(table), longest_run=str(features.longest_run))
+
+
+def weigh_by_gains(docs: DataFrame, gains: DataFrame) -> DataFrame:
+    """Like ``weigh_documents``, by the result of ``learn_gains`` on an earlier corpus.
+
+    That takes one pass which shuffles and stores nothing, and puts the weights of all deliveries on
+    one scale. Raises ``ValueError`` unless ``gains`` has the buckets from 0 on once each.
+    """
+    table = gains.orderBy("bucket").limit(_MOST_BUCKETS + 1).toArrow()
+    if not len(table) or table["bucket"].to_pylist() != list(range(len(table))):
+        raise ValueError("the gains must list each bucket once")
+    features = Features(table["longest_run"][0].as_py(), len(table))
+    return _weighed(_hashed(texts_of(docs), features), features, table["gain"].to_numpy())
 
 
 def draw(weighed: DataFrame, percent: int = 5, min_words: int = 20, seed: int = 42) -> DataFrame:
@@ -115,6 +138,15 @@ def _hashed(texts: DataFrame, features: Features) -> DataFrame:
     return map_texts(texts, partial(_hash_texts, features), f"{_SIZES}, text binary")
 
 
+def _anonymous(rows: DataFrame, features: Features) -> DataFrame:
+    """``_hashed`` for texts that need not have an id."""
+    return _hashed(rows.select(F.lit(0).cast("long").alias("doc_id"), utf8()), features)
+
+
+def _weighed(hashed: DataFrame, features: Features, gains: np.ndarray) -> DataFrame:
+    return map_texts(hashed, partial(_weigh, features, gains), f"{_SIZES}, weight long")
+
+
 def _hash_texts(features: Features, batch: pa.RecordBatch) -> Columns:
     splitter = Split(Regex(ALPHANUMERIC), behavior="removed", invert=True)
     columns = {"doc_id": batch["doc_id"], "n_words": [], "n_features": [], "text": []}

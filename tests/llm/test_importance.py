@@ -8,7 +8,14 @@ from hashlib import sha256
 
 import pytest
 
-from hearthledger.llm.importance import Features, draw, resample, weigh_documents
+from hearthledger.llm.importance import (
+    Features,
+    draw,
+    learn_gains,
+    resample,
+    weigh_by_gains,
+    weigh_documents,
+)
 from tests.llm.brute_force import lower
 from tests.llm.corpus import ODD_TEXTS, Writer, by_id, documents, mixed_texts
 from tests.support import frame, rows_of
@@ -78,6 +85,21 @@ def test_resampling_returns_whole_documents_like_the_target(spark):
     assert rows_of(drawn) == rows_of(docs.where("doc_id < 10"))
 
 
+def test_stored_gains_weigh_a_later_delivery_on_the_scale_of_the_corpus(spark, tmp_path):
+    writer, features, path = Writer(32), Features(2, 500), str(tmp_path / "gains")
+    texts = dict(enumerate([*(writer.text(40) for _ in range(30)), *ODD_TEXTS]))
+    docs, target = documents(spark, texts.items()), [writer.text(200)]
+    learn_gains(docs, target_of(spark, target), features).write.parquet(path)
+    gains = spark.read.parquet(path)
+
+    found = by_id(weigh_by_gains(docs.where("doc_id >= 20"), gains), "n_features", "weight")
+    expected = plain_draw(texts, target, features, 0)
+    assert found == {doc_id: row[:2] for doc_id, row in expected.items() if doc_id >= 20}
+    for broken in gains.limit(0), gains.where("bucket <> 7"), gains.union(gains):
+        with pytest.raises(ValueError, match="each bucket once"):
+            weigh_by_gains(docs, broken)
+
+
 def test_impossible_settings_are_refused(spark):
     with pytest.raises(ValueError):
         Features(buckets=0)
