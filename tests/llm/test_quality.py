@@ -1,5 +1,7 @@
 """The signals are exact, and a host is rejected on evidence rather than on bad luck."""
 
+from statistics import mean, variance
+
 import numpy as np
 import pytest
 
@@ -50,6 +52,27 @@ def test_a_large_bad_host_goes_but_a_small_unlucky_one_stays(spark):
     assert {row.host for row in passing if row.kept} == hosts.keys() - {"farm"}
 
 
+@pytest.mark.parametrize(("last", "is_weakest"), [((1, 4), False), ((1, 1), True)])
+def test_host_rates_equal_a_plain_computation(spark, last, is_weakest):
+    hosts = {"a": (0, 12), "b": (3, 9), "c": (25, 40), "d": (2, 25), "e": last}
+    rows = [(h, ["rule"] * (n < bad)) for h, (bad, size) in hosts.items() for n in range(size)]
+    judged = frame(spark, "host string, failed_rules array<string>", [*rows, (None, ["rule"])])
+    found = host_failure_rates(judged, ["rule", "unbroken"]).collect()
+
+    shares = [bad / size for bad, size in hosts.values()]
+    centre, noise = mean(shares), mean(1 / size for _, size in hosts.values())
+    correlation = (variance(shares) / (centre * (1 - centre)) - noise) / (1 - noise)
+    strength = max(1 / correlation - 1, 2)
+    assert (strength == 2) == is_weakest
+    alpha, beta = strength * centre, strength * (1 - centre)
+    expected = {
+        (host, rule): 0 if rule == "unbroken" else (bad + alpha) / (size + alpha + beta)
+        for host, (bad, size) in hosts.items()
+        for rule in ("rule", "unbroken", ANY_RULE)
+    }
+    assert {(row.host, row.rule): row.rate for row in found} == pytest.approx(expected)
+
+
 def test_the_prior_that_made_the_hosts_is_recovered(spark):
     random = np.random.default_rng(0)
     rows = [
