@@ -3,7 +3,8 @@
 Documents are paired by what they share, from the strongest evidence to the weakest: whole windows
 of the least length, then word k-mers, then two stock phrases a passage apart. A pair's matches are
 chained, and the chains aligned. Each step works only on the words that are still uncovered, so a
-passage with a million copies costs one alignment for each, and a common short line costs none.
+passage with a million copies costs one alignment for each. Last, every stock phrase that is still
+uncovered is set against all of its earlier holders.
 """
 
 from collections.abc import Iterable, Iterator
@@ -31,6 +32,7 @@ from hearthledger.llm.passage_rule import PassageRule
 from hearthledger.llm.shared_seeds import count_groups
 from hearthledger.llm.sieve import attach, narrow
 from hearthledger.llm.staging import stage
+from hearthledger.llm.stock_passages import stock_passages
 from hearthledger.llm.words import NON_BLANK, split_words
 from hearthledger.operators.joins import lookup
 from hearthledger.operators.rows import aggregate, derive, union_all
@@ -59,12 +61,12 @@ def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFra
     pairs, stock = seeded_pairs(_with_spans(coded, passages), rule, groups)
     passages = passages.unionByName(_aligned(rule, pairs, coded))
     # First holders settle large families at once, and only what they leave meets all the others.
-    for first_only in True, False:
-        pairs = bridged_pairs(_with_spans(stock, passages), rule, first_only)
-        if pairs.isEmpty():
-            break
+    uncovered = _with_spans(stock, passages)
+    pairs = bridged_pairs(uncovered, rule)
+    if not pairs.isEmpty():
         passages = passages.unionByName(_aligned(rule, pairs, coded))
-    return passages.distinct()
+        uncovered = _with_spans(stock, passages)
+    return passages.unionByName(stock_passages(uncovered, rule, groups)).distinct()
 
 
 def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:

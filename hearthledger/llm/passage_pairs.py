@@ -39,20 +39,22 @@ def verbatim_pairs(coded: DataFrame, rule: PassageRule, groups: int) -> DataFram
 def seeded_pairs(coded: DataFrame, rule: PassageRule, groups: int) -> tuple[DataFrame, DataFrame]:
     """Pair by uncovered seeds: rare ones with all earlier holders, stock phrases with the first.
 
-    The second result is the coded documents once more, with only those stock phrases marked that
-    could make a passage by themselves. Their other holders are left to ``bridged_pairs``.
+    The second result is the coded documents once more, with only the stock phrases marked and the
+    words in their reach. Their other holders go to ``bridged_pairs`` and ``stock_passages``.
     """
 
     def emit(rows: pa.Table, holders: Places) -> Columns:
         shard = Shard.of(rows)
         at, sources = _matches(rule, rule.seed_words, shard, holders)
         stock = at[sources.common]
-        firsts, lasts = _bridges(rule, shard, stock)
-        bridged = mask_of(len(shard.codes), stock[firsts], stock[lasts] + rule.seed_words)
+        regions = shard.regions(stock)
+        lows = np.maximum(stock - rule.reach, shard.edges[regions])
+        highs = np.minimum(stock + rule.seed_words + rule.reach, shard.edges[regions + 1])
+        near = mask_of(len(shard.codes), lows, highs)
         at, sources, pairs = _by_pair(shard, at, sources)
         kept = np.isin(pairs, _promising(rule, at, sources, pairs))
         found = _pairs(rule, rule.seed_words, shard, at[kept], sources.take(kept), pairs[kept])
-        parts = pa.table(found), pa.table(shard.marking(stock, rule.seed_words, bridged))
+        parts = pa.table(found), pa.table(shard.marking(stock, rule.seed_words, near))
         both = pa.concat_tables(parts, promote_options="default")
         return {name: both[name].combine_chunks() for name in both.column_names}
 
@@ -62,14 +64,14 @@ def seeded_pairs(coded: DataFrame, rule: PassageRule, groups: int) -> tuple[Data
     return both.where("text IS NULL").drop("text"), both.select("doc_id", "text").dropna()
 
 
-def bridged_pairs(stock: DataFrame, rule: PassageRule, first_only: bool) -> DataFrame:
-    """Pair the documents that share a bridge: two uncovered stock phrases, a passage apart.
+def bridged_pairs(stock: DataFrame, rule: PassageRule) -> DataFrame:
+    """Pair each bridge with its first holder: two uncovered stock phrases, a passage apart.
 
     Common as each phrase is, the two together are rare unless the text between them is shared too.
     """
     bridges = map_texts(stock, partial(_bridge_keys, rule), "key long, doc_id long, start int")
     bridges = stage(aggregate(bridges, ["key", "doc_id"], start="min(start)"), "bridges")
-    holders = first_per_key(bridges, ["key"], "doc_id") if first_only else bridges
+    holders = first_per_key(bridges, ["key"], "doc_id")
     holders = holders.selectExpr("key", "doc_id AS source_id", "start AS source_start")
     pairs = aggregate(
         lookup(bridges, holders, ["key"]).where("source_id < doc_id"),

@@ -14,9 +14,9 @@ class PassageRule:
     words, so that unrelated text cannot pad a shorter repeat. A chain pays ``gap_cost`` for each
     word that it skips in either text.
 
-    A seed that stands in more than ``few_holders`` places is a stock phrase. Stock phrases alone
-    make a passage only if they reach from its first word to its last and cover the share
-    ``min_stock`` of it, which one shared line or a few set phrases never do.
+    A seed that stands in more than ``few_holders`` places is a stock phrase. Where such phrases
+    cover the share ``min_stock`` of a passage, its first holder is tried before all the others.
+    These two settings choose the way in which a source is reached; they rule none out.
     """
 
     min_words: int = 50
@@ -40,6 +40,16 @@ class PassageRule:
         """The number of seeds that every passage shares with its source."""
         return self.min_anchored - self.seed_words + 1
 
+    @cached_property
+    def twin_share(self) -> float:
+        """The shared twins, or two words in a row, per word of a passage: an edit spoils two."""
+        return 2 * self.min_identity - 1
+
+    @cached_property
+    def min_twins(self) -> int:
+        """The number of twins that every passage shares with its source."""
+        return math.ceil(round(self.min_words * self.twin_share, 9)) - 1
+
     @cached_property
     def span(self) -> int:
         """The most words that the other side of a shortest passage can have."""

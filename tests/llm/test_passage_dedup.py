@@ -4,7 +4,7 @@ from itertools import product
 
 import numpy as np
 
-from hearthledger.llm import passage_dedup
+from hearthledger.llm import passage_dedup, stock_passages
 from hearthledger.llm.passage_dedup import remove_repeated_passages
 from tests.llm.brute_force import blank_split, edit_distance, lower, windows
 from tests.llm.corpus import Writer, by_id, documents, mixed_texts
@@ -137,6 +137,24 @@ def test_a_passage_of_nothing_but_stock_phrases_is_found_behind_all_their_holder
     assert covered_words(spark, texts) == [set()] * 82 + [set(range(62))] * 2
 
 
+def test_sources_that_share_few_and_common_seeds_are_found_behind_other_holders(spark, monkeypatch):
+    monkeypatch.setattr(stock_passages, "_BLOCK_HOLDERS", 6)
+    writer, texts, expected = Writer(18), [], []
+    # Scattered phrases, one line and no other seed, and phrases of which the first three are rare.
+    scattered = [4, 9, 14, 19, 24, 29, 34, 38, 42, 46]
+    for edits, rare in [(scattered, 0), ([*range(30, 48, 2), 47], 0), (scattered, 3)] * 2:
+        source = writer.words(50)
+        copy = [writer.words(1)[0] + "x" if n in edits else word for n, word in enumerate(source)]
+        runs = [source[low + 1 : high] for low, high in zip([-1, *edits], [*edits, 50])]
+        phrases = [run for run in runs if len(run) >= 4][rare:]
+        shuffled = [word for phrase in reversed(phrases) for word in phrase]
+        for middle in [shuffled] * 12 + [source, copy]:
+            texts.append(writer.words(20) + middle + writer.words(20))
+        expected += [set()] * 13 + [covered_by_any_alignment(texts[-1], texts[-2])]
+        assert expected[-1] >= set(range(20, 70))
+    assert covered_words(spark, texts) == expected
+
+
 def test_the_holders_of_a_common_line_cost_one_alignment_each(spark, monkeypatch):
     writer, pairs, aligned = Writer(16), [], passage_dedup._aligned
     monkeypatch.setattr(passage_dedup, "_aligned", lambda *a: pairs.append(a[1]) or aligned(*a))
