@@ -6,17 +6,16 @@ from hearthledger.cashflow.ledger import MONTH, actuals, parts_with_account
 from hearthledger.functions.text import normalize_note
 from hearthledger.operators.quantiles import median_and_spread
 from hearthledger.operators.rows import aggregate, compute_once, top_per_key
+from hearthledger.operators.sizing import in_shares, tasks_for
 from hearthledger.sources.scratch import materialize
 
 
 def recurring_payments(ledger: DataFrame, min_months: int = 6) -> DataFrame:
     """Unbroken runs of at least ``min_months`` months with the same amount on the same account."""
     payment = ["household_id", "account_id", "amount"]
-    months = aggregate(
-        actuals(ledger).where("t_date IS NOT NULL AND amount <> 0"),
-        [*payment, MONTH],
-        entries="count(*)",
-    )
+    paid = actuals(ledger).where("t_date IS NOT NULL AND amount <> 0")
+    shares = in_shares(paid, tasks_for(ledger), *payment)
+    months = aggregate(shares, [*payment, MONTH], entries="count(*)")
     # Counting back one month per row leads all months of a run to the same month.
     position = f"row_number() OVER (PARTITION BY {', '.join(payment)} ORDER BY month_start)"
     runs = aggregate(
