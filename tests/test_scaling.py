@@ -2,6 +2,7 @@
 
 from hearthledger.cashflow.jobs import recurring_payments
 from hearthledger.operators import sizing
+from hearthledger.securities.jobs import rolling_price_stats
 from tests.support import write_inputs
 
 
@@ -26,3 +27,10 @@ def test_a_larger_ledger_is_searched_for_recurring_payments_by_more_tasks(
     input_dir = write_inputs(str(tmp_path / "my books"), tr_transaction=entries)
     rows, most = with_small_shares(recurring_payments, spark, input_dir, monkeypatch)
     assert rows == 60 and most < rows / 2
+
+
+def test_more_quotes_are_rolled_by_more_tasks(spark, input_dir, monkeypatch):
+    quotes = [(stock, day, f"2016-01-0{day}") for stock in range(60) for day in (4, 5, 5, 6)]
+    write_inputs(input_dir, st_price=quotes)
+    rows, most = with_small_shares(rolling_price_stats, spark, input_dir, monkeypatch)
+    assert rows == 180 and most < rows / 2
