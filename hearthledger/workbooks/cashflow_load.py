@@ -77,7 +77,7 @@ def loaded_years(new_entries: DataFrame) -> DataFrame:
 def ledger_reload_diff(ledger: DataFrame, accounts: DataFrame, new_entries: DataFrame) -> DataFrame:
     """The inserts, updates and deletes that ``new_entries`` would make among the actual entries."""
     names = accounts.selectExpr("account_id", "account_name AS account")
-    reloaded = _by_loaded_year(ledger.where(codes.IS_REALITY), new_entries, "left_semi")
+    reloaded = _by_year(ledger.where(codes.IS_REALITY), loaded_years(new_entries), "left_semi")
     old_entries = reloaded.join(names, "account_id", "left")
     content = "struct(t_date, account, amount, coalesce(note, '') AS note)"
     pairs = old_entries.selectExpr(*_ENTRY_KEY, f"{content} AS old").join(
@@ -172,20 +172,23 @@ def replace_years(store: Store, new_entries: DataFrame) -> None:
     """Let ``new_entries`` replace the household years they fall in, and any entry with their id.
 
     Of a year, only the buckets of these households are rewritten. An id starts with its year, so a
-    new entry can only meet its id in another year if the stored entry's date and id disagree.
+    new entry can only meet its id in another year if the stored entry's date and id disagree. All
+    other entries are spared the shuffle by id.
     """
     misfiled = notable_entries(store).where(_IS_MISFILED)
     displaced = misfiled.join(new_entries.select(*_ENTRY_KEY), _ENTRY_KEY)
     days = union_all([rows.select("household_id", "t_date") for rows in (new_entries, displaced)])
-    parts, _ = together(
+    parts, years, _ = together(
         store.spark,
         lambda: partitions_of(days, LEDGER),
+        lambda: materialize(loaded_years(new_entries), "loaded-years"),
         lambda: require_unique(new_entries, _ENTRY_KEY),
     )
 
-    kept = _by_loaded_year(store.read(LEDGER, parts), new_entries, "left_anti")
-    ledger = upsert(kept, conform(new_entries, LEDGER), _ENTRY_KEY)
-    store.replace_partitions(LEDGER, ledger, parts)
+    kept = _by_year(store.read(LEDGER, parts), years, "left_anti")
+    merged = upsert(kept.where(_IS_MISFILED), conform(new_entries, LEDGER), _ENTRY_KEY)
+    filed = kept.where(f"({_IS_MISFILED}) IS NOT TRUE")
+    store.replace_partitions(LEDGER, filed.unionByName(merged), parts)
 
 
 def notable_entries(store: Store) -> DataFrame:
@@ -239,7 +242,7 @@ def _corrects_an_anchor(stored: DataFrame, opening: DataFrame) -> bool:
     return not days.join(opening, _ANCHOR_KEY).where("anchors > 1 OR amount <> balance").isEmpty()
 
 
-def _by_loaded_year(ledger: DataFrame, new_entries: DataFrame, how: str) -> DataFrame:
-    """The stored entries within (``left_semi``) or outside (``left_anti``) the loaded years."""
+def _by_year(ledger: DataFrame, years: DataFrame, how: str) -> DataFrame:
+    """The stored entries within (``left_semi``) or outside (``left_anti``) the household ``years``."""
     dated = ledger.selectExpr("*", "year(t_date) AS year")
-    return lookup(dated, loaded_years(new_entries), ["household_id", "year"], how).drop("year")
+    return lookup(dated, years, ["household_id", "year"], how).drop("year")

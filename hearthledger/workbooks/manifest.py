@@ -114,7 +114,8 @@ class Delivery:
         """Add the due cells whose tab has a new digest, to set the next delivery against."""
         tabs = self._due_tabs().join(self._known, [*TAB, "digest"], "left_anti")
         filled = self.due_cells.where("cell_text <> ''")
-        self.store.append(LOADED_CELLS, lookup(filled, tabs.select(*TAB, "digest"), TAB))
+        digests = materialize(tabs.select(*TAB, "digest"), "new-tabs")
+        self.store.append(LOADED_CELLS, lookup(filled, digests, TAB), gather=False)
 
     def record(self, outcomes: DataFrame) -> None:
         """Write the manifest, given each loaded year's ``accepted`` and ``rejected`` entries."""

@@ -1,9 +1,32 @@
 """What a task holds and what a load moves stay small as the tables grow."""
 
+import re
+
+import pytest
+
 from hearthledger.cashflow.jobs import recurring_payments
 from hearthledger.operators import sizing
 from hearthledger.securities.jobs import rolling_price_stats
-from tests.support import write_inputs
+from hearthledger.settings import DEFAULT_AS_OF
+from hearthledger.sources import tables
+from hearthledger.sources.store import Store
+from hearthledger.workbooks.cashflow_load import replace_years
+from hearthledger.workbooks.manifest import Delivery
+from tests.support import rows_of, tab, write_inputs
+
+
+@pytest.fixture
+def written_plans(monkeypatch, capsys):
+    """The plan of the last write to each table."""
+    plans, write = {}, Store._write
+
+    def record(store, table, rows, *details):
+        rows.explain("formatted")
+        plans[table.name] = capsys.readouterr().out
+        return write(store, table, rows, *details)
+
+    monkeypatch.setattr(Store, "_write", record)
+    return plans
 
 
 def with_small_shares(job, spark, input_dir, monkeypatch):
@@ -34,3 +57,22 @@ def test_more_quotes_are_rolled_by_more_tasks(spark, input_dir, monkeypatch):
     write_inputs(input_dir, st_price=quotes)
     rows, most = with_small_shares(rolling_price_stats, spark, input_dir, monkeypatch)
     assert rows == 180 and most < rows / 2
+
+
+def test_loaded_cells_are_kept_without_a_shuffle(spark, input_dir, store_dir, written_plans):
+    write_inputs(input_dir, sheet_cells=tab(1, 1, "JAN", {2: ["Salary", "7"]}))
+    store = Store(spark, input_dir, store_dir)
+    Delivery(store, store.read(tables.CELLS), DEFAULT_AS_OF).keep_cells()
+    assert sorted(rows_of(store.read(tables.LOADED_CELLS), "cell_text")) == [("7",), ("Salary",)]
+    assert ") Exchange" not in written_plans[tables.LOADED_CELLS.name]
+
+
+def test_only_misfiled_entries_are_compared_by_id(spark, input_dir, store_dir, written_plans):
+    days = {"2014_1_R_2": "2014", "2015_1_R_2": "2014", "2015_1_R_3": "2015"}
+    entries = [(1, entry_id, 5, 7, None, f"{year}-01-01", 1) for entry_id, year in days.items()]
+    store = Store(spark, write_inputs(input_dir, tr_transaction=entries), store_dir)
+    new = spark.sql("VALUES (1L, '2015_1_R_2', 9L, 7L, '', DATE'2015-01-01', 1)")
+    replace_years(store, new.toDF(*tables.LEDGER.schema.names))
+    found = sorted(rows_of(store.read(tables.LEDGER), "entry_id", "amount"))
+    assert found == [("2014_1_R_2", 5), ("2015_1_R_2", 9)]
+    assert re.search(r"Condition.*StartsWith\(entry_id", written_plans[tables.LEDGER.name])
