@@ -6,7 +6,7 @@ import pytest
 
 from hearthledger.cashflow.jobs import recurring_payments
 from hearthledger.operators import sizing
-from hearthledger.securities.jobs import rolling_price_stats
+from hearthledger.securities.jobs import rolling_price_stats, stock_analysis
 from hearthledger.settings import DEFAULT_AS_OF
 from hearthledger.sources import tables
 from hearthledger.sources.store import Store
@@ -76,3 +76,11 @@ def test_only_misfiled_entries_are_compared_by_id(spark, input_dir, store_dir, w
     found = sorted(rows_of(store.read(tables.LEDGER), "entry_id", "amount"))
     assert found == [("2014_1_R_2", 5), ("2015_1_R_2", 9)]
     assert re.search(r"Condition.*StartsWith\(entry_id", written_plans[tables.LEDGER.name])
+
+
+def test_the_mart_is_built_by_compilable_code_in_any_session(spark, input_dir, monkeypatch):
+    session, setting, seen = spark.newSession(), "spark.sql.codegen.hugeMethodLimit", []
+    session.conf.set(setting, "65535")
+    monkeypatch.setattr(Store, "replace", lambda *_: seen.append(session.conf.get(setting)))
+    stock_analysis(session, write_inputs(input_dir))
+    assert seen == ["8000"] and session.conf.get(setting) == "65535"
