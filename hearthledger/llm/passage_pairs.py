@@ -32,8 +32,16 @@ def verbatim_pairs(coded: DataFrame, rule: PassageRule, groups: int) -> DataFram
         at, sources = _matches(rule, rule.min_words, shard, holders)
         return _pairs(rule, rule.min_words, shard, *_by_pair(shard, at, sources))
 
+    def with_a_window(rows: pa.RecordBatch) -> Columns:
+        shard = Shard.of(rows)
+        doc_ids, _ = shard.locate(shard.shared_windows(rule.min_words, rule.seed_words))
+        rows = rows.filter(np.isin(rows["doc_id"], doc_ids[run_heads(doc_ids)]))
+        return {"doc_id": rows["doc_id"], "text": rows["text"]}
+
+    # In a large corpus most documents share some seeds by chance, but few a whole window of them.
+    texts = map_texts(coded, with_a_window, "doc_id long, text binary")
     offer = partial(_places, rule, rule.min_words)
-    return stage(with_earlier_holders(coded, groups, 1, offer, emit, _PAIRS), "verbatim-pairs")
+    return stage(with_earlier_holders(texts, groups, 1, offer, emit, _PAIRS), "verbatim-pairs")
 
 
 def seeded_pairs(coded: DataFrame, rule: PassageRule, groups: int) -> tuple[DataFrame, DataFrame]:

@@ -1,25 +1,28 @@
 """Find the passages that run through a stock phrase, among all the earlier holders of that phrase.
 
-Every two holders have to be compared, so that is made cheap and is done in tiles of bounded size.
-Holders of a longer run of stock phrases meet at its first phrase only. Bitmaps of their twins,
-which are two words in a row, rule out nearly all pairs, and edit distances decide on the rest.
+Every two holders meet in one tile of bounded size, and holders of a longer run of stock phrases at
+its first phrase only. Most holders drop out of a tile before any pair is formed. Bitmaps rule out
+nearly all pairs of the others, and edit distances decide on the rest.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hearthledger.llm.batches import Columns, arrow_schema, map_texts, small_batches
+from hearthledger.llm.arrays import nest, run_heads, stable_order
+from hearthledger.llm.batches import Columns, arrow_schema, map_texts
 from hearthledger.llm.chaining import Match, longest_through
 from hearthledger.llm.coded_texts import BLANK, CODE_BYTES, OTHER_BLANK, Shard, words_of
 from hearthledger.llm.passage_pairs import STRETCHES
 from hearthledger.llm.passage_rule import PassageRule
+from hearthledger.llm.passage_screens import TwinIndex, make_passages, possible_holders
+from hearthledger.llm.sieve import narrow
 from hearthledger.llm.staging import stage
 from hearthledger.operators.joins import lookup
 from hearthledger.operators.rows import aggregate, derive, first_per_key, union_all
@@ -27,12 +30,14 @@ from hearthledger.operators.sizing import spread
 
 # ``before`` is the word that leads to a stock phrase from another one, and otherwise blank.
 _PLACES = "key long, doc_id long, start int, before int, open boolean"
+_LISTED = f"text binary, places array<struct<{_PLACES}>>"
 _FOUND = f"{STRETCHES}, identity double, seed int"
+# A place seeks its sources in each block on its own. Blocks travel in bands; two make a tile.
 _BLOCK_HOLDERS = 2048
+_BAND_BLOCKS = 4
 # The words around so many places take about the room of a shard of texts.
 _PLACES_PER_SHARD = 8192
-_ALIGNED_AT_ONCE = 64
-_ROUNDING = 1e-9
+_PAIRS_AT_ONCE = 2048
 
 
 def stock_passages(stock: DataFrame, rule: PassageRule, groups: int) -> DataFrame:
@@ -41,17 +46,25 @@ def stock_passages(stock: DataFrame, rule: PassageRule, groups: int) -> DataFram
     ``stock`` has the coded documents with those phrases marked, and their covered ``spans``. The
     tiles are worked off in as many passes as keep each shuffle about the size of the texts.
     """
-    places = _contested(map_texts(stock, partial(_places, rule), _PLACES))
-    (sent,) = places.selectExpr("coalesce(sum(blocks), 0)").first()
-    if not sent:
+    listed = stage(map_texts(stock, partial(_listed_places, rule), _LISTED), "stock-places")
+    phrases, room = _phrases(listed), groups * _PLACES_PER_SHARD
+    contested, sent = phrases.where("contested"), "sum(places * greatest(bands - 1, 1))"
+    (total,) = contested.selectExpr("sum(places)").first()
+    if not total:
         return stock.sparkSession.createDataFrame([], _FOUND).drop("seed").limit(0)
 
-    tiles, passes = _tiles(stock, places, rule), math.ceil(sent / (groups * _PLACES_PER_SHARD))
-    search, found = partial(_search, rule, arrow_schema(_FOUND)), []
-    for turn in range(passes):
-        rows = spread(tiles.where(f"pmod(xxhash64(key, tile), {passes}) = {turn}"), "key", "tile")
-        rows = rows.sortWithinPartitions("key", "tile", "doc_id", "start")
-        found.append(stage(rows.mapInArrow(search, _FOUND), "stock-passages"))
+    # A pass cuts out only its share of the phrases. The tiles of a huge one take several turns.
+    shares, search = math.ceil(total / room), partial(_search, rule, arrow_schema(_FOUND))
+    sizes = aggregate(derive(contested, share=f"pmod(key, {shares})"), ["share"], sent=sent)
+    found = []
+    for share, size in sizes.collect():
+        own = derive(listed, places=f"filter(places, each -> pmod(each.key, {shares}) = {share})")
+        tiles, turns = _tiles(own, phrases, rule), max(round(size / room), 1)
+        for turn in range(turns):
+            rows = tiles.where(f"pmod(xxhash64(key, tile), {turns}) = {turn}")
+            rows = spread(rows, "key", "tile")
+            rows = rows.sortWithinPartitions("key", "tile", "doc_id", "start")
+            found.append(stage(rows.mapInArrow(search, _FOUND), "stock-passages"))
     farthest = "end DESC, start, source_id, source_start, source_end, identity DESC"
     return first_per_key(union_all(found), ["doc_id", "seed"], farthest).drop("seed")
 
@@ -71,163 +84,139 @@ def _places(rule: PassageRule, rows: pa.RecordBatch) -> Columns:
     }
 
 
-def _contested(places: DataFrame) -> DataFrame:
-    """The places of the phrases at which some two holders first meet, and their ``blocks``."""
+def _listed_places(rule: PassageRule, rows: pa.RecordBatch) -> Columns:
+    """Each text between two blank margins, and its places."""
+    rows, margin = rows.sort_by("doc_id"), bytes(CODE_BYTES * rule.reach)
+    places = _places(rule, rows)
+    owners = np.searchsorted(rows["doc_id"].to_numpy(), places["doc_id"])
+    return {
+        "text": [margin + text + margin for text in rows["text"].to_pylist()],
+        "places": nest(pa.record_batch(places).to_struct_array(), owners, len(rows)),
+    }
+
+
+def _phrases(listed: DataFrame) -> DataFrame:
+    """The ``contested`` phrases, where some two holders first meet, and all of several blocks."""
     phrases = aggregate(
-        places,
+        listed.selectExpr("inline(places)"),
         ["key"],
+        places="count(*)",
         blocks=f"int(ceil(count(*) / {_BLOCK_HOLDERS}))",
         first_id="min(doc_id)",
         last_id="max(IF(open, doc_id, NULL))",
         begins_run=f"min(before) = {BLANK} OR min(before) < max(before)",
     )
-    phrases = phrases.where("begins_run AND first_id < last_id").select("key", "blocks", "last_id")
-    held = lookup(places, stage(phrases, "stock-phrases"), ["key"])
-    return stage(held.where("doc_id <= last_id").drop("last_id"), "stock-places")
+    phrases = derive(
+        phrases,
+        bands=f"int(ceil(blocks / {_BAND_BLOCKS}))",
+        contested="begins_run AND first_id < last_id",
+    )
+    return stage(phrases.where("contested OR blocks > 1"), "stock-phrases")
+
 
+def _tiles(listed: DataFrame, phrases: DataFrame, rule: PassageRule) -> DataFrame:
+    """The words around each place, once for every other band of its phrase, or else once.
 
-def _tiles(stock: DataFrame, places: DataFrame, rule: PassageRule) -> DataFrame:
-    """The words around each place, once for every block of its phrase that its own has to meet."""
-    lists = aggregate(places, ["doc_id"], places="collect_list(struct(* EXCEPT (doc_id)))")
-    margin, width = f"unhex(repeat('00', {CODE_BYTES * rule.reach}))", 2 * rule.reach
-    padded = stock.selectExpr("doc_id", f"concat({margin}, text, {margin}) AS text")
+    They are cut out where the text is stored. A few small phrases pass that are not contested, and
+    give nothing. The holders of one band meet each other in the tile that is their ``home``.
+    """
+    places = narrow(listed.selectExpr("text", "inline(places)"), phrases.where("contested"), "key")
+    width = CODE_BYTES * (2 * rule.reach + rule.seed_words)
+    around = derive(places, text=f"substr(text, {CODE_BYTES} * start + 1, {width})")
+
+    large = phrases.where("blocks > 1").select("key", "blocks", "bands", "contested", "last_id")
+    around = lookup(around, stage(large, "large-phrases"), ["key"], "left")
+    around = around.where("blocks IS NULL OR contested AND doc_id <= last_id")
     around = derive(
-        padded.join(lists, "doc_id").selectExpr("doc_id", "text", "inline(places)"),
-        text=f"substr(text, {CODE_BYTES} * start + 1, {CODE_BYTES * (width + rule.seed_words)})",
-        block="pmod(xxhash64(doc_id, start), blocks)",
+        around.fillna(1, ["blocks", "bands"]), block="int(pmod(xxhash64(doc_id, start), blocks))"
     )
-    return around.selectExpr("*", "explode(sequence(0, blocks - 1)) AS other").selectExpr(
-        "* EXCEPT (blocks, other)", "least(block, other) * blocks + greatest(block, other) AS tile"
+    band, other = "block % bands", "(block + step) % bands"
+    return around.selectExpr("*", "explode(sequence(1, greatest(bands - 1, 1))) step").selectExpr(
+        "* EXCEPT (blocks, bands, contested, last_id, step)",
+        f"{band} AS band",
+        "step = 1 AS home",
+        f"bigint(least({band}, {other})) * bands + greatest({band}, {other}) AS tile",
     )
 
 
 def _search(
     rule: PassageRule, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in small_batches(batches) for row in batch.to_pylist())
-    for _, tile in groupby(rows, itemgetter("key", "tile")):
-        if found := [dict(zip(schema.names, each)) for each in _in_tile(rule, list(tile))]:
+    for _, pieces in groupby(_pieces(batches), itemgetter(0)):
+        tile = pa.Table.from_batches([piece for _, piece in pieces])
+        if found := [dict(zip(schema.names, each)) for each in _in_tile(rule, tile)]:
             yield pa.RecordBatch.from_pylist(found, schema)
 
 
-def _in_tile(rule: PassageRule, rows: list[dict]) -> Iterator[tuple]:
-    """The passages between the holders of one phrase in two blocks, or within a single one."""
-    doc_ids, starts, blocks, before, is_open = (
-        np.array([row[name] for row in rows])
-        for name in ("doc_id", "start", "block", "before", "open")
-    )
-    words = words_of(b"".join(row["text"] for row in rows)).reshape(len(rows), -1)
-    twins = _repeated_twins(words)
-    asking = np.flatnonzero(is_open & (np.count_nonzero(twins, axis=1) >= rule.min_twins))
-    if not asking.size:
+def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """The batches cut wherever a tile ends, each piece with its phrase and tile."""
+    for batch in batches:
+        keys, tiles = batch["key"].to_numpy(), batch["tile"].to_numpy()
+        for low, high in pairwise([*np.flatnonzero(run_heads(keys, tiles)).tolist(), len(batch)]):
+            yield (keys[low], tiles[low]), batch[low:high]
+
+
+def _in_tile(rule: PassageRule, tile: pa.Table) -> Iterator[tuple]:
+    """The passages between those holders of one phrase that meet in this tile."""
+    words = words_of(b"".join(tile["text"].to_pylist())).reshape(len(tile), -1)
+    kept, twins = possible_holders(rule, words, tile["doc_id"].to_numpy())
+    if not kept.size:
         return
 
-    holders, one_block = _holders(twins), blocks.min() == blocks.max()
-    for row, earlier in zip(asking.tolist(), np.searchsorted(doc_ids, doc_ids[asking]).tolist()):
-        met = (before[:earlier] != before[row]) | (before[row] == BLANK)
-        if not one_block:
-            met &= blocks[:earlier] != blocks[row]
-        if not met.any() or not (sources := _screen(rule, twins[row], holders, met)).size:
-            continue
-        for source, found in _through_seed(rule, words[row], words, sources):
+    tile, words = tile.drop_columns("text").take(kept), words[kept]
+    doc_ids, starts, blocks = (tile[name].to_numpy() for name in ("doc_id", "start", "block"))
+    for pairs in _candidates(tile, TwinIndex.of(rule, twins)):
+        for row, source, found in _through_seeds(rule, words, blocks, pairs):
             here, there = (starts[[row, source]] - rule.reach).tolist()
             own = int(doc_ids[row]), here + found.start, here + found.end
             origin = int(doc_ids[source]), there + found.source_start, there + found.source_end
             yield *own, *origin, found.identity, int(starts[row])
 
 
-def _repeated_twins(words: np.ndarray) -> np.ndarray:
-    """A number from 1 on for the twin at each word; 0 if it has a blank or stands only there."""
-    real = (words[:, :-1] != BLANK) & (words[:, 1:] != BLANK)
-    codes = words[:, :-1][real].astype(np.int64) << 32 | words[:, 1:][real]
-    numbers = pa.array(codes).dictionary_encode().indices.to_numpy()
-    repeated, twins = np.bincount(numbers) > 1, np.zeros(real.shape, np.int32)
-    twins[real] = (np.cumsum(repeated) * repeated)[numbers]
-    return twins
-
-
-def _holders(twins: np.ndarray) -> np.ndarray:
-    """For each twin, the bitmap of the rows that have it."""
-    rows, columns = np.nonzero(twins)
-    bitmaps = np.zeros((twins.max() + 1, math.ceil(len(twins) / 64)), "<i8")
-    np.bitwise_or.at(bitmaps, (twins[rows, columns], rows >> 6), 1 << (rows & 63))
-    return bitmaps
-
-
-def _screen(rule: PassageRule, own: np.ndarray, holders: np.ndarray, met: np.ndarray) -> np.ndarray:
-    """Those rows of ``met`` that share two twins a passage apart, and enough of them between."""
-
-    def unpacked(bitmaps: np.ndarray) -> np.ndarray:
-        return np.unpackbits(bitmaps.view(np.uint8), -1, len(met), "little")
-
-    at = np.flatnonzero(own)
-    lasts = np.searchsorted(at, at[at <= rule.reach] + rule.min_words - 2)
-    lasts = lasts[lasts < len(at)]
-    bitmaps = holders[own[at], : math.ceil(len(met) / 64)]
-    later = np.bitwise_or.accumulate(bitmaps[::-1])[::-1]
-    met = met & unpacked(np.bitwise_or.reduce(bitmaps[: len(lasts)] & later[lasts]))
-    if not met.any():
-        return np.flatnonzero(met)
-
-    shared = unpacked(bitmaps)
-    sources = np.flatnonzero(met & (shared.sum(0, np.min_scalar_type(len(at))) >= rule.min_twins))
-    if not sources.size:
-        return sources
-    shared = shared[:, sources]
-    credit = np.cumsum(shared, axis=0) - rule.twin_share * at[:, None]
-    best = np.maximum.accumulate(np.where(shared, credit, -np.inf)[::-1])[::-1]
-    spare = best[lasts] - credit[: len(lasts)] + 2 * (1 - rule.twin_share)
-    return sources[((spare >= -_ROUNDING) & shared[: len(lasts)]).any(axis=0)]
-
-
-def _through_seed(
-    rule: PassageRule, own: np.ndarray, words: np.ndarray, sources: np.ndarray
-) -> Iterator[tuple[int, Match]]:
-    """Try ``sources`` in order, but not those whose run from the seed on is covered by then."""
-    own, seed, covered = np.maximum(own, OTHER_BLANK), rule.reach, 0
-    same = words[sources] == own
+def _candidates(tile: pa.Table, index: TwinIndex) -> Iterator[np.ndarray]:
+    """Open rows, each above what ``TwinIndex.sources`` gives it. No row is split between lots."""
+    doc_ids, before, is_open, bands, at_home = (
+        tile[name].to_numpy() for name in ("doc_id", "before", "open", "band", "home")
+    )
+    asking, lot, size = np.flatnonzero(is_open), [], 0
+    for row, earlier in zip(asking.tolist(), np.searchsorted(doc_ids, doc_ids[asking]).tolist()):
+        met = (before[:earlier] != before[row]) | (before[row] == BLANK)
+        if not at_home[row]:
+            met &= bands[:earlier] != bands[row]
+        if met.any() and (sources := index.sources(row, met)).size:
+            lot.append(np.vstack([np.full_like(sources[0], row), sources]))
+            if (size := size + sources.shape[1]) >= _PAIRS_AT_ONCE:
+                yield np.hstack(lot)
+                lot, size = [], 0
+    if lot:
+        yield np.hstack(lot)
+
+
+def _through_seeds(
+    rule: PassageRule, words: np.ndarray, blocks: np.ndarray, pairs: np.ndarray
+) -> Iterator[tuple[int, int, Match]]:
+    """Try a row's sources in each block in order, but not those whose run is covered by then.
+
+    All these queues advance together, by twice as many sources in each turn.
+    """
+    rows, sources, lows, highs = pairs[:, stable_order(pairs[0] << 32 | blocks[pairs[1]])]
+    seed, queues = rule.reach, np.cumsum(run_heads(rows, blocks[sources])) - 1
+    own, others = np.maximum(words[rows], OTHER_BLANK), words[sources]
+    same = own == others
     starts = seed - np.logical_and.accumulate(same[:, :seed][:, ::-1], axis=1).sum(axis=1)
     ends = seed + np.logical_and.accumulate(same[:, seed:], axis=1).sum(axis=1)
-    runs = np.column_stack([sources, starts, ends])
-    while len(runs := runs[runs[:, 2] > covered]):
-        tried, runs = np.split(runs, [_ALIGNED_AT_ONCE])
+    bounds = np.array([lows, starts, ends, highs])
+
+    waiting, covered, count = np.arange(len(rows)), np.zeros(queues[-1] + 1, np.int64), 16
+    while (waiting := waiting[ends[waiting] > covered[queues[waiting]]]).size:
+        due = np.arange(len(waiting)) - np.searchsorted(queues[waiting], queues[waiting]) < count
+        tried, waiting, count = waiting[due], waiting[~due], 2 * count
         if len(tried) > 2:
-            tried = tried[_make_passages(rule, own, words[tried[:, 0]])]
-        for source, start, end in tried.tolist():
-            if end > covered:
+            tried = tried[make_passages(rule, own[tried], others[tried], bounds[:, tried])]
+        for pair, start, end in zip(tried.tolist(), starts[tried].tolist(), ends[tried].tolist()):
+            if end > covered[queues[pair]]:
                 run = Match(start, end, start, end)
-                found = longest_through(run, own, words[source], rule.min_identity, rule.reach)
+                found = longest_through(run, own[pair], others[pair], rule.min_identity, rule.reach)
                 if found.end - found.start >= rule.min_words:
-                    covered = found.end
-                    yield source, found
-
-
-def _make_passages(rule: PassageRule, own: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Which of ``others`` align with ``min_words`` words of ``own`` around the seed's start."""
-    back = _spare_edits(rule, own[: rule.reach][::-1], others[:, : rule.reach][:, ::-1])
-    ahead = _spare_edits(rule, own[rule.reach :], others[:, rule.reach :])
-    at_least = np.maximum.accumulate(ahead[::-1])[::-1]
-    missing = np.maximum(rule.min_words - np.arange(len(back)), 0)
-    return (back + at_least[missing] >= -_ROUNDING).any(axis=(0, 1))
-
-
-def _spare_edits(rule: PassageRule, own: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The most edits left over by a beginning of ``own`` that ends on a twin of each of ``others``.
-
-    The axes are its length, the side whose length earns the edits, and the other text.
-    """
-    others = others[:, : np.flatnonzero(others.any(axis=0)).max(initial=0) + 1]
-    steps = np.arange(others.shape[1] + 1, dtype=np.int32)
-    edits = np.tile(steps, (len(others), 1))
-    spare, matched = np.full((len(own) + 1, 2, len(others)), -np.inf), edits == 0
-    spare[0], allowed = 0, 1 - rule.min_identity
-    for length in range(1, np.flatnonzero(own > OTHER_BLANK).max(initial=-1) + 2):
-        same = others == own[length - 1]
-        edits[:, 1:], edits[:, 0] = np.minimum(edits[:, :-1] + ~same, edits[:, 1:] + 1), length
-        edits = np.minimum.accumulate(edits - steps, axis=1) + steps
-        rows, ends = np.nonzero(same & matched[:, :-1])
-        if rows.size:
-            for side, earning in enumerate((length, ends + 1)):
-                np.maximum.at(spare[length, side], rows, allowed * earning - edits[rows, ends + 1])
-        matched[:, 1:], matched[:, 0] = same, False
-    return spare
+                    covered[queues[pair]] = found.end
+                    yield int(rows[pair]), int(sources[pair]), found
