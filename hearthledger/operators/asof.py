@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthledger.operators.rows import union_all
+from hearthledger.operators.sizing import in_shares
 
 # A ``valid_from`` that precedes every day.
 DAWN = "DATE'0001-01-01'"
@@ -22,6 +23,7 @@ def as_of_join(
     day: str,
     histories: Sequence[DataFrame],
     like: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add to each row, from every history, the columns of its key's latest entry up to ``day``.
 
@@ -38,25 +40,38 @@ def as_of_join(
     Finding the buckets reads ``rows`` a second time. Where that is costly, ``like`` names a cheaper
     table with the same keys and time buckets. Rows that are stored in buckets of their key and a
     ``TIME_BUCKET`` column are joined where they lie.
+
+    Where the calendar bounds the rows of a key, give the number of ``tasks`` to share them among.
+    They are then sorted in among the entries, in one shuffle and without spans, and come out
+    grouped by key. A step that follows per key thus need not move the widened rows again.
     """
+    names = [f"_history_{position}" for position in range(len(histories))]
+    entries = [_entries(history, key, name) for history, name in zip(histories, names)]
+    window = f"(PARTITION BY {key} ORDER BY _from)"
+    in_force = [f"last({name}) IGNORE NULLS OVER {window} AS {name}" for name in names]
+    values = [f"{name}.*" for name in names]
+
     day_no, bucket = _day_number(day), time_bucket(day)
+    if tasks is not None:
+        dated = rows.selectExpr("*", f"{day_no} AS _from", "true AS _is_row")
+        keyed = [entry.where(f"{key} IS NOT NULL") for entry in entries]
+        timeline = in_shares(union_all([dated, *keyed]), tasks, key)
+        filled = timeline.selectExpr(*rows.columns, "_is_row", *in_force)
+        return filled.where("_is_row").selectExpr(*rows.columns, *values)
+
     stored_bucket = TIME_BUCKET if TIME_BUCKET in rows.columns else bucket
     occupied = rows if like is None else like
     bucket_starts = occupied.selectExpr(key, f"{bucket} << {_BUCKET_BITS} AS _from").distinct()
-
-    names = [f"_history_{position}" for position in range(len(histories))]
-    entries = [_entries(history, key, name) for history, name in zip(histories, names)]
-    window = f"(PARTITION BY {key} ORDER BY _from)"
     spans = (
         union_all([bucket_starts, *entries])
         .selectExpr(
             f"{key} AS _key",
             "_from",
             f"lead(_from, 1, {_NEVER}) OVER {window} AS _until",
-            *(f"last({name}) IGNORE NULLS OVER {window} AS {name}" for name in names),
+            *in_force,
         )
         .where("_from < _until")
-        .selectExpr("_key", "_from", "_until", *(f"{name}.*" for name in names))
+        .selectExpr("_key", "_from", "_until", *values)
     )
 
     in_span = F.expr(

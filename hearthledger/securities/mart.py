point_in_time_analysis: shuffle quotes only while they are narrow

Symptom: point_in_time_analysis shuffled 403 MB for 16 MB of quotes and company data (3.2 million result rows).
Evidence: 284 MB of it was the finished, wide mart row, moved from the as-of join's time buckets back to its stock for the bands; finding and filling those buckets took a second scan of the quotes and three more shuffles.
Fix: quotes are already one per stock and day, so as_of_join can now sort them in among the histories in one shuffle by stock, with a task count that grows with the table. Valuation and bands then run where the rows lie, with no second sort and no new broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1962 -> 1892 s, shuffle 3.76 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.22 GB, longest task 39 -> 22 s, peak JVM execution memory of a task 268 -> 120 MB; at 6 GB of input CPU 9434 -> 8126 s, shuffle 27.93 -> 8.44 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.35 GB, longest task 49 -> 37 s, peak JVM execution memory of a task 411 -> 537 MB; with hot keys, at 1 GB of input CPU 1682 -> 1598 s, shuffle 3.13 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.24 GB, longest task 38 -> 14 s, peak JVM execution memory of a task 268 -> 86 MB.

@@ -117,10 +117,13 @@ def stored_mart(store: Store) -> Table:
 
 
 def quotes_with(
-    quotes: DataFrame, histories: list[DataFrame], like: DataFrame | None = None
+    quotes: DataFrame,
+    histories: list[DataFrame],
+    like: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Quotes with the values of ``histories`` on their day, adjusted by the split terms there."""
-    return adjust_splits(as_of_join(quotes, "stock_id", "b_date", histories, like))
+    return adjust_splits(as_of_join(quotes, "stock_id", "b_date", histories, like, tasks))
 
 
 def security_histories(stocks: DataFrame) -> list[DataFrame]:

@@ -48,7 +48,7 @@ def known_mart(market: mart.MarketData, results: DataFrame, share_counts: DataFr
     histories = figures.drop("known_from", "superseded_on"), paid
     days = mart.dividend_yield(traded_days(market.prices, market.stocks, share_counts, *histories))
     as_traded = derive(days, adjusted_cents="price_cents", price_cents=cents("price"))
-    return value_score(mart.valuation(as_traded, market))
+    return value_score(mart.valuation(as_traded, market), keep_order=True)
 
 
 def with_bands(

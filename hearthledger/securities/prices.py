@@ -142,11 +142,15 @@ def month_end_quotes(prices: DataFrame, stocks: DataFrame) -> DataFrame:
     return latest_price(stored, ["trunc(b_date, 'month') AS month"]).drop("month")
 
 
-def daily_quotes(prices: DataFrame) -> DataFrame:
-    """One quote per stock and day, the highest. However often a stock is quoted, it ends here."""
+def daily_quotes(prices: DataFrame, by_stock: bool = True) -> DataFrame:
+    """One quote per stock and day, the highest. However often a stock is quoted, it ends here.
+
+    The result is shared out ``by_stock``, unless the caller does that together with other rows.
+    """
     day, tasks = ["stock_id", "b_date"], tasks_for(prices)
     dated = in_shares(prices.where("b_date IS NOT NULL"), tasks, *day)
-    return in_shares(aggregate(dated, day, price="max(price)"), tasks, "stock_id")
+    quotes = aggregate(dated, day, price="max(price)")
+    return in_shares(quotes, tasks, "stock_id") if by_stock else quotes
 
 
 def daily_closes(prices: DataFrame, stocks: DataFrame) -> DataFrame:

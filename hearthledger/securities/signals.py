@@ -15,11 +15,16 @@ from hearthledger.sources.scratch import materialize
 BAND = ["buy_when_under", "current", "sell_when_over"]
 
 
-def value_score(mart: DataFrame) -> DataFrame:
-    """Add ``score``, the logarithm of ``dy / (pe * pb)``; null unless that is positive."""
+def value_score(mart: DataFrame, keep_order: bool = False) -> DataFrame:
+    """Add ``score``, the logarithm of ``dy / (pe * pb)``; null unless that is positive.
+
+    The score is shielded from later filters, which makes the planner forget how the rows are
+    sorted. With ``keep_order`` it is not, for a next step that would have to sort them again.
+    """
     # As whole numbers the operands are exact, so equal quotients give equal scores.
     quotient = "try_divide(double(dy * 10000), double(pe * 100) * double(pb * 100))"
-    return compute_once(mart.selectExpr("*", f"ln({quotient}) AS score"), "score")
+    scored = mart.selectExpr("*", f"ln({quotient}) AS score")
+    return scored if keep_order else compute_once(scored, "score")
 
 
 def signal_thresholds(

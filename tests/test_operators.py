@@ -36,7 +36,8 @@ def components_of(edges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return sorted((node, min(group)) for group in groups for node in group if node != min(group))
 
 
-def test_as_of_join_takes_the_latest_entry_of_each_history(spark):
+@pytest.mark.parametrize("tasks", [None, 1, 3])
+def test_as_of_join_takes_the_latest_entry_of_each_history(spark, tasks):
     random = Random(1)
     days = [day(n) for n in (-129, -128, -1, 0, 1, 127, 128, 129, 5000, 90_000)]
     rows = [(key, when) for key in (1, 1, 2, 3) for when in [*days, None]]
@@ -49,7 +50,8 @@ def test_as_of_join_takes_the_latest_entry_of_each_history(spark):
         for name, history in zip("ab", histories)
     ]
     always = frame(spark, "key int, label string", [(2, "two")])
-    found = as_of_join(frame(spark, "key int, day date", rows), "key", "day", [*frames, always])
+    asking = frame(spark, "key int, day date", rows)
+    found = as_of_join(asking, "key", "day", [*frames, always], tasks=tasks)
 
     def latest(history, key, when):
         earlier = [entry for entry in history if entry[0] == key and when and entry[1] <= when]
@@ -61,6 +63,19 @@ def test_as_of_join_takes_the_latest_entry_of_each_history(spark):
     )
 
 
+@pytest.mark.parametrize("tasks", [None, 1, 3])
+def test_as_of_join_keeps_odd_rows_and_matches_no_null_key(spark, tasks):
+    rows = frame(spark, "key int, day date", [(None, day(1)), (1, None), *[(1, day(1))] * 2])
+    entries = [(None, day(0), "keyless"), (1, None, "undated"), (1, day(1), None), (2, day(0), "x")]
+    history = frame(spark, "key int, valid_from date, label string", entries)
+    twice = frame(spark, "key int, size int", [(1, 7), (1, 7), (None, 8)])
+    assert_same_rows(
+        as_of_join(rows, "key", "day", [history, twice], tasks=tasks).collect(),
+        [(None, day(1), None, None), (1, None, "undated", 7), *[(1, day(1), None, 7)] * 2],
+    )
+    assert as_of_join(rows.limit(0), "key", "day", [history], tasks=tasks).isEmpty()
+
+
 def test_a_tab_ends_at_its_first_blank_wherever_that_is(spark):
     blanks = [2, 3, 33, 34, 35, 65, 66, 67, 200]
     cells = [(b, row, 1, "" if row == b else "x") for b in blanks for row in range(1, 130)]

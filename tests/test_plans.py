@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from hearthledger.catalog import all_jobs
+from hearthledger.operators import sizing
 from hearthledger.operators.asof import as_of_join
 from hearthledger.operators.joins import lookup
 from hearthledger.operators.rows import aggregate
@@ -217,6 +218,18 @@ def test_the_ledger_is_pruned_filtered_and_totalled_first(spark_at_scale, tables
     assert "partial_sum" in above_the_ledger.rpartition("Exchange")[2]
 
 
+@pytest.mark.parametrize("bytes_per_task", [256, 1 << 20])
+def test_daily_bands_move_and_sort_quotes_only_before_they_are_widened(
+    spark, tables_dir, plan_of, monkeypatch, bytes_per_task
+):
+    monkeypatch.setattr(sizing, "_STORED_BYTES_PER_TASK", bytes_per_task)
+    result = JOBS["point_in_time_analysis"](spark, tables_dir)
+    widened, _, narrow = plan_of(result).partition("FileScan")[0].partition("Window")
+    assert not re.findall("Exchange|Sort", widened)
+    assert narrow.count("Exchange") == 2
+    assert plan_of(result, "formatted").count("/st_price.parquet") == 1
+
+
 def test_the_mart_never_sorts_the_quotes_of_a_stock_together(spark_at_scale, tables_dir, plan_of):
     market = MarketData.read(Store(spark_at_scale, tables_dir))
     above_the_quotes = plan_of(stock_analysis(market, DEFAULT_AS_OF)).partition("FileScan")[0]
