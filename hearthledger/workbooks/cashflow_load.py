@@ -4,7 +4,8 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from hearthledger.cashflow import codes
 from hearthledger.concurrency import together
@@ -22,7 +23,7 @@ from hearthledger.sources.store import Store, conform, in_partitions, partitions
 from hearthledger.sources.tables import ACCOUNTS, BALANCES, LEDGER, NOTABLE_ENTRIES
 from hearthledger.workbooks import budget, entries
 from hearthledger.workbooks.books import last_per_year
-from hearthledger.workbooks.layout import BOOK
+from hearthledger.workbooks.layout import BOOK, METRICS_TAB
 from hearthledger.workbooks.manifest import Delivery
 from hearthledger.workbooks.ordering import workbook_cells
 
@@ -100,6 +101,8 @@ def load_workbooks(delivery: Delivery) -> None:
     if delivery.continues and due.isEmpty():
         return
     books, cells = due.where("delivered").select(*BOOK, "year"), delivery.due_cells
+    # Accounts and balances both come from this small tab.
+    metrics = materialize(cells.where(f"sheet = '{METRICS_TAB}'"), "metrics-cells")
 
     def quarantine(subject: str, rows: DataFrame) -> None:
         if delivery.continues:
@@ -110,8 +113,8 @@ def load_workbooks(delivery: Delivery) -> None:
     undated = first_problem({"workbook without a year": "year IS NULL"})
     outcomes, *_ = together(
         store.spark,
-        lambda: _load_ledger(store, cells, books, delivery.as_of, quarantine),
-        lambda: load_balances(store, cells, books),
+        lambda: _load_ledger(store, cells, metrics, books, delivery.as_of, quarantine),
+        lambda: load_balances(store, metrics, books),
         lambda: quarantine("workbooks", books.withColumn("reason", undated)),
         delivery.keep_cells,
     )
@@ -134,17 +137,23 @@ def sync_workbooks(store: Store, landed: DataFrame, as_of: date) -> DataFrame:
 
 
 def load_accounts(
-    store: Store, cells: DataFrame, books: DataFrame, quarantine: Quarantine
+    store: Store,
+    cells: DataFrame,
+    books: DataFrame,
+    quarantine: Quarantine,
+    notable: DataFrame | None = None,
 ) -> DataFrame:
     """Write and return ``register_accounts``; rows with an unknown category are quarantined.
 
     Stored accounts never change, so once the store has the table only the new ones are written.
+    ``notable`` are the ``notable_entries``, if the caller has them at hand.
     """
+    notable = notable_entries(store) if notable is None else notable
     listed = entries.extract_accounts(cells, books).withColumn(
         "reason", first_problem({"unknown category": "category_code IS NULL"})
     )
     listed = materialize(listed, "listed-accounts")
-    accounts = register_accounts(store.read(ACCOUNTS), accepted(listed), [notable_entries(store)])
+    accounts = register_accounts(store.read(ACCOUNTS), accepted(listed), [notable])
     if store.owns(ACCOUNTS):
         write = partial(store.append, ACCOUNTS, accounts.where("stored_id IS NULL"))
     else:
@@ -168,26 +177,29 @@ def load_balances(store: Store, cells: DataFrame, books: DataFrame) -> DataFrame
     return balances
 
 
-def replace_years(store: Store, new_entries: DataFrame) -> None:
+def replace_years(store: Store, new_entries: DataFrame, notable: DataFrame | None = None) -> None:
     """Let ``new_entries`` replace the household years they fall in, and any entry with their id.
 
     Of a year, only the buckets of these households are rewritten. An id starts with its year, so a
     new entry can only meet its id in another year if the stored entry's date and id disagree. All
-    other entries are spared the shuffle by id.
+    other entries are spared the shuffle by id. ``notable`` is as in ``load_accounts``.
     """
-    misfiled = notable_entries(store).where(_IS_MISFILED)
-    displaced = misfiled.join(new_entries.select(*_ENTRY_KEY), _ENTRY_KEY)
-    days = union_all([rows.select("household_id", "t_date") for rows in (new_entries, displaced)])
-    parts, years, _ = together(
+    misfiled = (notable_entries(store) if notable is None else notable).where(_IS_MISFILED)
+    years, _ = together(
         store.spark,
-        lambda: partitions_of(days, LEDGER),
         lambda: materialize(loaded_years(new_entries), "loaded-years"),
         lambda: require_unique(new_entries, _ENTRY_KEY),
     )
-
-    kept = _by_year(store.read(LEDGER, parts), years, "left_anti")
-    merged = upsert(kept.where(_IS_MISFILED), conform(new_entries, LEDGER), _ENTRY_KEY)
-    filed = kept.where(f"({_IS_MISFILED}) IS NOT TRUE")
+    displaced = misfiled.join(new_entries.select(*_ENTRY_KEY), _ENTRY_KEY)
+    days = union_all([derive(years, t_date="make_date(year, 1, 1)"), displaced])
+    parts = partitions_of(days, LEDGER)
+
+    stored = store.read(LEDGER, parts)
+    filed = _by_year(stored.where(f"({_IS_MISFILED}) IS NOT TRUE"), years, "left_anti")
+    # The side table has only their keys, but the misfiled entries of an export are at hand whole.
+    strays = stored if store.owns(LEDGER) else misfiled.where(in_partitions(LEDGER, parts))
+    kept_strays = _by_year(strays.where(_IS_MISFILED), years, "left_anti")
+    merged = upsert(kept_strays, conform(new_entries, LEDGER), _ENTRY_KEY)
     store.replace_partitions(LEDGER, filed.unionByName(merged), parts)
 
 
@@ -214,15 +226,35 @@ def notable_entries(store: Store) -> DataFrame:
     return store.replace(NOTABLE_ENTRIES, notable)
 
 
+def _few_notable_entries(store: Store) -> DataFrame:
+    """``notable_entries`` that are cheap to read again, even if the ledger lies in its export.
+
+    One pass copies its misfiled entries and notes the highest account id. That becomes a row of no
+    household, and so of no partition.
+    """
+    notable, seen = notable_entries(store), Observation()
+    if store.owns(LEDGER):
+        return notable
+    observed = notable.observe(seen, F.max("account_id").alias("highest"))
+    misfiled = materialize(observed.where(_IS_MISFILED), "misfiled-entries")
+    highest = F.lit(seen.get["highest"]).cast("bigint").alias("account_id")
+    return union_all([misfiled, store.spark.sql("VALUES (0)").select(highest)])
+
+
 def _load_ledger(
-    store: Store, cells: DataFrame, books: DataFrame, as_of: date, quarantine: Quarantine
+    store: Store,
+    cells: DataFrame,
+    metrics: DataFrame,
+    books: DataFrame,
+    as_of: date,
+    quarantine: Quarantine,
 ) -> DataFrame:
     """Write accounts and ledger, and count each year's ``accepted`` and ``rejected`` entries."""
-    current = last_per_year(books)
+    current, notable = last_per_year(books), _few_notable_entries(store)
     named, _ = together(
         store.spark,
         lambda: materialize(combine_ledger(cells, current, as_of), "named-entries"),
-        lambda: load_accounts(store, cells, books, quarantine),
+        lambda: load_accounts(store, metrics, books, quarantine, notable),
     )
     resolved = resolve_keys(named, store.read(ACCOUNTS), _ACCOUNT_KEY, "account_id")
     problem = first_problem({"unknown account": "account_id IS NULL"})
@@ -230,7 +262,7 @@ def _load_ledger(
     placed = lookup(derive(checked, year="year(t_date)"), current, ["household_id", "year"])
     together(
         store.spark,
-        lambda: replace_years(store, accepted(checked)),
+        lambda: replace_years(store, accepted(checked), notable),
         lambda: quarantine("entries", placed),
     )
     return aggregate(checked, _YEAR, accepted="count(account_id)", rejected="count(reason)")

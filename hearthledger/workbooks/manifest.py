@@ -169,8 +169,9 @@ class Delivery:
         """``count_edits`` for the workbooks loaded before, from the tabs whose digests differ."""
         tabs = self._tabs.selectExpr(*TAB, "digest AS new_digest")
         pairs = tabs.join(self._known.select(*TAB, "digest"), TAB, "full")
-        both = tabs.select(BOOK).intersect(self._known.select(BOOK))
-        suspects = pairs.where("digest IS DISTINCT FROM new_digest").join(both, BOOK, "left_semi")
+        in_book = f"OVER (PARTITION BY {', '.join(BOOK)})"
+        pairs = derive(pairs, in_both=f"count(digest) {in_book} * count(new_digest) {in_book} > 0")
+        suspects = pairs.where("in_both AND digest IS DISTINCT FROM new_digest").drop("in_both")
         suspects = materialize(suspects, "suspect-tabs")
         delivered = lookup(self.cells, suspects.select(TAB), TAB, "left_semi")
         return count_edits(cells_last_loaded(self.store, suspects), delivered)

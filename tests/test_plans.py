@@ -18,7 +18,7 @@ from hearthledger.settings import DEFAULT_AS_OF
 from hearthledger.sources import footers
 from hearthledger.sources.store import Store
 from hearthledger.sources.tables import ACCOUNTS, CELLS
-from hearthledger.workbooks.cashflow_load import load_workbooks
+from hearthledger.workbooks.cashflow_load import load_workbooks, sync_workbooks
 from hearthledger.workbooks.manifest import Delivery
 from tests.support import rows_of, tab, write_inputs
 
@@ -147,6 +147,13 @@ def test_the_daily_ledger_load_leaves_other_years_unread(spark, filled_store):
         assert years_read(load_workbooks, Delivery(store, store.read(CELLS), as_of, True)) == years
 
 
+def test_a_first_load_passes_over_ledger_and_cells_few_times(spark, filled_store, plans_of):
+    store = Store(spark, filled_store[0])
+    *writes, _ = plans_of(sync_workbooks, store, store.read(CELLS), DEFAULT_AS_OF)
+    assert "".join(writes).count("/tr_transaction.parquet") == 2
+    assert "".join(writes).count("/sheet_cells.parquet") == 6
+
+
 def test_price_lists_are_read_once_and_only_from_the_last_stored_day(spark, filled_store, plans_of):
     plans = "".join(plans_of(JOBS["load_daily_quotes"], spark, *filled_store))
     assert plans.count("/feed_docs.parquet") == 1

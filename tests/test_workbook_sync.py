@@ -19,7 +19,16 @@ from hearthledger.workbooks import cashflow_load
 from hearthledger.workbooks.books import dated_workbooks
 from hearthledger.workbooks.cashflow_load import load_workbooks, sync_workbooks
 from hearthledger.workbooks.manifest import Delivery
-from tests.support import files_in, frame, lines, rows_of, stop_before, tab, write_inputs
+from tests.support import (
+    assert_same_rows,
+    files_in,
+    frame,
+    lines,
+    rows_of,
+    stop_before,
+    tab,
+    write_inputs,
+)
 
 
 @pytest.fixture
@@ -119,6 +128,30 @@ def test_accounts_and_anchors_are_appended_unless_an_anchor_is_corrected(store):
     assert lines(store.read(tables.BALANCES)) == ["1 2015-01-01 11", "1 2016-01-01 20"]
 
 
+@pytest.mark.parametrize("taken_over", [False, True])
+def test_misfiled_and_repeated_entries_go_by_year_or_id(spark, input_dir, store_dir, taken_over):
+    going = [(1, "2015_1_R_2", day) for day in (None, None, "2014-03-01")]
+    going += [(1, name, "2015-03-01") for name in ("2015_3_R_2", "2013_1_R_9", "")]
+    staying = [(1, "2013_1_R_9", "2014-03-01"), (1, "", "2014-03-01"), (18, "2015_1_R_2", None)]
+    staying += [(1, "2015_9_R_2", None), (1, "2014_3_R_2", "2014-03-01")] * 2
+    entries = [(home, name, 5, 7, None, day, 1) for home, name, day in going + staying]
+    orphan = (2, "2012_1_R_2", 5, 10**6, None, "2012-01-01", 1)
+    store = Store(spark, write_inputs(input_dir, tr_transaction=[*entries, orphan]), store_dir)
+    if taken_over:
+        store.replace(tables.LEDGER, store.read(tables.LEDGER))
+
+    assert sync(store, workbook(1, 1, 2015, ("Salary", 9)))[0] == ["1 1 2015 new 5 1 9"]
+    found = rows_of(store.read(tables.LEDGER), "household_id", "entry_id", "t_date")
+    others = [(1, "2015_1_R_2", "2015-01-01"), (2, "2012_1_R_2", "2012-01-01")]
+    assert_same_rows(found, staying + others)
+    assert rows_of(store.read(tables.ACCOUNTS), "account_id > 1000000") == [(True,)]
+
+
+def test_a_ledger_that_does_not_exist_uses_no_account_id(spark, input_dir, store_dir):
+    store = Store(spark, input_dir, store_dir)
+    assert rows_of(cashflow_load._few_notable_entries(store), "account_id") == [(None,)]
+
+
 def test_unchanged_workbooks_are_loaded_again_if_others_or_the_month_affect_them(store):
     bonus, quiet = workbook(1, 1, 2014, ("Bonus", 5)), workbook(1, 2, 2015, ("Salary", 6))
     hidden = workbook(1, 3, 2016, ("Salary", 7), plan=30)
