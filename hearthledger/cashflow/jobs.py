@@ -69,11 +69,19 @@ def latest_balance(spark: SparkSession, input_dir: str, store_dir: str | None =
 
 
 def balance_by_month(
-    spark: SparkSession, input_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    store_dir: str | None = None,
+    *,
+    entries: DataFrame | None = None,
 ) -> DataFrame:
-    """Refresh the table of each household's cash at the start and end of every month."""
+    """Refresh the table of each household's cash at the start and end of every month.
+
+    A caller that has the ledger's ``daily_totals`` at hand can pass them as ``entries``.
+    """
     store = Store(spark, input_dir, store_dir)
-    running = balances.balance_by_month(store.read(LEDGER), store.read(BALANCES))
+    entries = store.read(LEDGER) if entries is None else entries
+    running = balances.balance_by_month(entries, store.read(BALANCES))
     return store.replace(tables.BALANCE_BY_MONTH, running)
 
 

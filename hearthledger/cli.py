@@ -71,6 +71,9 @@ def build_parser(jobs: Sequence[Job] = ()) -> argparse.ArgumentParser:
 
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
+        # These hand over results from one job to another, which a command line cannot do.
+        if parameter.kind is parameter.KEYWORD_ONLY:
+            continue
         command.add_argument(
             f"--{name.replace('_', '-')}",
             # A scheduled run that forgot its day would silently work on the default one.

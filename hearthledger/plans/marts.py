@@ -5,20 +5,21 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthledger.cashflow.balances import daily_totals
 from hearthledger.cashflow.jobs import balance_by_month, cashflow_by_month
 from hearthledger.cashflow.statements import years_from_months
 from hearthledger.concurrency import together
 from hearthledger.feeds.jobs import change_base_currency
-from hearthledger.operators.increments import high_water_mark
 from hearthledger.operators.rows import aggregate, union_all
 from hearthledger.plans.views import register_tables
 from hearthledger.portfolio.jobs import portfolio_value
 from hearthledger.securities.jobs import stock_analysis
-from hearthledger.securities.mart import stored_mart
+from hearthledger.securities.mart import MarketData, stored_mart
 from hearthledger.securities.signals import stock_signals
 from hearthledger.settings import BUY_MAX_RETURN, DEFAULT_AS_OF, SELL_MIN_RETURN
 from hearthledger.sources import tables
-from hearthledger.sources.currencies import EURO_BASE, store_currencies
+from hearthledger.sources.currencies import EURO_BASE
+from hearthledger.sources.scratch import materialize
 from hearthledger.sources.store import Store
 
 # Each report table with the column whose sum serves as its control total.
@@ -50,27 +51,29 @@ def build_marts(
     """
     store = Store(spark, input_dir, store_dir)
     location = spark, input_dir, store.path
-    store_currencies(store, base_currency)
+    market = MarketData.read(store, base_currency)
+    last_day = market.last_day
 
     def stock_tables() -> None:
-        mart = stock_analysis(*location, as_of)
-        signals = stock_signals(mart, high_water_mark(mart, "b_date"), buy_max, sell_min)
-        store.replace(tables.STOCK_SIGNALS, signals)
+        mart = stock_analysis(*location, as_of, market=market)
+        store.replace(tables.STOCK_SIGNALS, stock_signals(mart, last_day, buy_max, sell_min))
 
     def cashflow_tables() -> None:
         store.replace(tables.CASHFLOW_BY_YEAR, years_from_months(cashflow_by_month(*location)))
 
-    if stocks_only:
-        stock_tables()
-    else:
+    def wealth_tables() -> None:
+        totals = materialize(daily_totals(store.read(tables.LEDGER)), "daily-totals")
         together(
             spark,
-            stock_tables,
-            cashflow_tables,
-            lambda: balance_by_month(*location),
-            lambda: portfolio_value(*location),
+            lambda: balance_by_month(*location, entries=totals),
+            lambda: portfolio_value(*location, entries=totals, last_day=last_day),
         )
 
+    if stocks_only:
+        stock_tables()
+    else:
+        together(spark, stock_tables, cashflow_tables, wealth_tables)
+
     built = _STOCK_MARTS if stocks_only else _HOUSEHOLD_MARTS | _STOCK_MARTS
     mart = stored_mart(store)
     built = {mart if table.name == mart.name else table: total for table, total in built.items()}

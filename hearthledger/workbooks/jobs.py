@@ -36,6 +36,7 @@ from hearthledger.workbooks.books import (
 )
 from hearthledger.workbooks.layout import BOOK
 from hearthledger.workbooks.manifest import Delivery
+from hearthledger.workbooks.securities_load import StockWorkbooks
 
 
 class NoLiveQuotes(RuntimeError):
@@ -241,36 +242,47 @@ def load_changed_workbooks(
 
 
 def refresh_watchlist(
-    spark: SparkSession, input_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    store_dir: str | None = None,
+    *,
+    books: StockWorkbooks | None = None,
 ) -> DataFrame:
     """Write the latest live price next to each watched ticker, and return the watchlists.
 
     Raises ``NoLiveQuotes`` rather than blank out every price when the pages yield nothing.
     """
     store = Store(spark, input_dir, store_dir)
-    cells = store.read(CELLS)
+    books = books or StockWorkbooks(store)
     live = quotes.current_prices(store.read(DOCUMENTS), store.read(STOCKS))
     prices, watchlist = together(
         spark,
         lambda: materialize(live, "live-prices"),
-        lambda: materialize(securities.extract_securities(cells), "watchlist"),
+        lambda: books.watchlists,
     )
     if prices.isEmpty():
         raise NoLiveQuotes("none of the latest live pages quotes a known company")
     refreshed = securities.refresh_watchlist(watchlist, prices)
-    store.replace(tables.ANALYSIS_TABS, securities.updated_watchlist_tabs(cells, refreshed))
+    store.replace(tables.ANALYSIS_TABS, securities.updated_watchlist_tabs(books.cells, refreshed))
     return refreshed
 
 
-def load_securities(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
+def load_securities(
+    spark: SparkSession,
+    input_dir: str,
+    store_dir: str | None = None,
+    *,
+    books: StockWorkbooks | None = None,
+) -> DataFrame:
     """Load the stock workbooks into stocks, trades, dividends and reports; return the stocks."""
     store = Store(spark, input_dir, store_dir)
-    stocks = securities_load.load_stocks(store)
+    books = books or StockWorkbooks(store)
+    stocks = securities_load.load_stocks(store, books.watchlists)
     together(
         spark,
-        lambda: securities_load.refresh_trades(store),
-        lambda: securities_load.refresh_dividends(store),
-        lambda: securities_load.refresh_reports(store),
+        lambda: securities_load.refresh_trades(store, books.cells),
+        lambda: securities_load.refresh_dividends(store, books.cells),
+        lambda: securities_load.refresh_reports(store, books.cells),
     )
     return stocks
 
@@ -279,21 +291,21 @@ def load_trades(spark: SparkSession, input_dir: str, store_dir: str | None = Non
     """Load just the lots, after any new tickers; return each sheet row and its verdict."""
     store = Store(spark, input_dir, store_dir)
     securities_load.add_new_stocks(store)
-    return securities_load.refresh_trades(store)
+    return securities_load.refresh_trades(store, store.read(CELLS))
 
 
 def load_dividends(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load just the dividends, after any new tickers; return each row and its verdict."""
     store = Store(spark, input_dir, store_dir)
     securities_load.add_new_stocks(store)
-    return securities_load.refresh_dividends(store)
+    return securities_load.refresh_dividends(store, store.read(CELLS))
 
 
 def load_reports(spark: SparkSession, input_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load just the reports, after any new tickers; return each row and its verdict."""
     store = Store(spark, input_dir, store_dir)
     securities_load.add_new_stocks(store)
-    return securities_load.refresh_reports(store)
+    return securities_load.refresh_reports(store, store.read(CELLS))
 
 
 def record_listings(

@@ -19,6 +19,11 @@ _HOUSEHOLD = ["household_id"]
 _PER_SHARE = "decimal(8,2)"
 
 
+def stock_cells(cells: DataFrame) -> DataFrame:
+    """The cells of the stock workbooks, which are all that the readers here look at."""
+    return cells.where(f"book_no = {layout.STOCK_BOOK}")
+
+
 def extract_securities(cells: DataFrame) -> DataFrame:
     """Every household's watchlist, with each ticker's report currency and issued shares."""
     rows = take_until_blank(
@@ -76,7 +81,7 @@ def extract_dividends(cells: DataFrame) -> DataFrame:
 
 def extract_reports(cells: DataFrame, stocks: DataFrame) -> DataFrame:
     """The company results on the tabs that are named after a ticker of ``stocks``."""
-    named = cells.where(f"book_no = {layout.STOCK_BOOK}").withColumnRenamed("sheet", "ticker")
+    named = stock_cells(cells).withColumnRenamed("sheet", "ticker")
     tabs = lookup(named, stocks.select("ticker").distinct(), ["ticker"], "left_semi")
     tab, figures = [*_HOUSEHOLD, "ticker"], ["income", "profit", "assets", "equity"]
     typed = (

@@ -1,6 +1,8 @@
 """Merge what the stock workbooks say into the stored stocks, trades, dividends and reports."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,23 @@ from hearthledger.sources.tables import CELLS, DIVIDENDS, PRICES, REPORTS, STOCK
 from hearthledger.workbooks import securities
 
 
+@dataclass(frozen=True)
+class StockWorkbooks:
+    """The stock workbooks of a ``store``, read once for all the steps of a run that need them."""
+
+    store: Store
+
+    @cached_property
+    def cells(self) -> DataFrame:
+        """A copy of their cells, so that no reader has to sift the cash-flow workbooks as well."""
+        return materialize(securities.stock_cells(self.store.read(CELLS)), "stock-cells")
+
+    @cached_property
+    def watchlists(self) -> DataFrame:
+        """Every household's watchlist."""
+        return materialize(securities.extract_securities(self.cells), "watchlist")
+
+
 def update_securities(stocks: DataFrame, listed: DataFrame) -> DataFrame:
     """Overwrite currency and shares, even with null, on every stock whose ticker is ``listed``."""
     updates = listed.selectExpr("ticker", "struct(report_currency, shares) AS listed")
@@ -38,15 +57,15 @@ def register_tickers(
     )
 
 
-def merge_stocks(store: Store) -> DataFrame:
+def merge_stocks(store: Store, watchlists: DataFrame | None = None) -> DataFrame:
     """The stocks with all watchlists merged in, and each row's ``stored_id`` and ``action``."""
-    listed = _listed_tickers(store)
+    listed = _listed_tickers(store, watchlists)
     return union_all([update_securities(store.read(STOCKS), listed), _new_stocks(store, listed)])
 
 
-def load_stocks(store: Store) -> DataFrame:
+def load_stocks(store: Store, watchlists: DataFrame | None = None) -> DataFrame:
     """Write and return ``merge_stocks``."""
-    merged = merge_stocks(store)
+    merged = merge_stocks(store, watchlists)
     store.replace(STOCKS, merged)
     return merged.select("stock_id", "stored_id", "ticker", "report_currency", "shares", "action")
 
@@ -56,25 +75,26 @@ def add_new_stocks(store: Store) -> None:
     store.append(STOCKS, _new_stocks(store, _listed_tickers(store)))
 
 
-def refresh_trades(store: Store) -> DataFrame:
+def refresh_trades(store: Store, cells: DataFrame) -> DataFrame:
     """Replace the stored lots; return every sheet row and whether it was ``accepted``."""
-    return _refresh(store, TRADES, "trades", securities.extract_trades(store.read(CELLS)))
+    return _refresh(store, TRADES, "trades", securities.extract_trades(cells))
 
 
-def refresh_dividends(store: Store) -> DataFrame:
+def refresh_dividends(store: Store, cells: DataFrame) -> DataFrame:
     """Replace the stored dividends; return every sheet row and whether it was ``accepted``."""
-    return _refresh(store, DIVIDENDS, "dividends", securities.extract_dividends(store.read(CELLS)))
+    return _refresh(store, DIVIDENDS, "dividends", securities.extract_dividends(cells))
 
 
-def refresh_reports(store: Store) -> DataFrame:
+def refresh_reports(store: Store, cells: DataFrame) -> DataFrame:
     """Replace the stored reports; return every sheet row and whether it was ``accepted``."""
-    rows = securities.extract_reports(store.read(CELLS), store.read(STOCKS))
+    rows = securities.extract_reports(cells, store.read(STOCKS))
     return _refresh(store, REPORTS, "reports", rows)
 
 
-def _listed_tickers(store: Store) -> DataFrame:
+def _listed_tickers(store: Store, watchlists: DataFrame | None = None) -> DataFrame:
     """Where watchlists disagree about a ticker, the last row of the highest household counts."""
-    watchlists = securities.extract_securities(store.read(CELLS))
+    if watchlists is None:
+        watchlists = securities.extract_securities(store.read(CELLS))
     listed = first_per_key(watchlists, ["ticker"], "household_id DESC, row_no DESC")
     return materialize(listed, "listed-tickers")
 

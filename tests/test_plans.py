@@ -18,9 +18,10 @@ from hearthledger.settings import DEFAULT_AS_OF
 from hearthledger.sources import footers
 from hearthledger.sources.store import Store
 from hearthledger.sources.tables import ACCOUNTS, CELLS
+from hearthledger.workbooks import securities
 from hearthledger.workbooks.cashflow_load import load_workbooks, sync_workbooks
 from hearthledger.workbooks.manifest import Delivery
-from tests.support import rows_of, tab, write_inputs
+from tests.support import document, page, rows_of, tab, write_inputs
 
 JOBS = all_jobs()
 
@@ -49,6 +50,8 @@ SCANS = {
     "cashflow_by_year": ("tr_transaction", 1),
     "balance_by_month": ("tr_transaction", 1),
     "portfolio_value": ("tr_transaction", 1),
+    "build_marts": ("tr_transaction", 2),
+    "load_securities": ("sheet_cells", 1),
     "total_return": ("st_price", 2),
     "stock_analysis": ("st_price", 2),
     "stock_signals": ("st_price", 2),
@@ -128,6 +131,20 @@ def test_the_largest_table_is_not_scanned_needlessly(spark_at_scale, tables_dir,
     assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plans)
 
 
+def test_the_stages_of_a_daily_run_share_their_passes(spark_at_scale, input_dir, plans_of):
+    write_inputs(
+        input_dir,
+        stock=[(1, "AAA", 200, "CZK", "Alpha", 1, None)],
+        sheet_cells=tab(1, 0, "Analysis", {2: ["AAA"]}),
+        feed_docs=[document(1, "live_quotes", "2016-06-15", page(["<a>Alpha</a>", "", "20"]))],
+    )
+    extract = securities.extract_securities
+    with patch.object(securities, "extract_securities", wraps=extract) as read:
+        plans = "".join(plans_of(JOBS["daily_run"], spark_at_scale, input_dir))
+    assert read.call_count == 1
+    assert 1 <= plans.count("/sheet_cells.parquet") <= 11
+
+
 @pytest.mark.parametrize("name", ["load_daily_quotes", "missing_days", "holdings_value"])
 def test_marks_and_snapshots_read_the_newest_year_only(spark, filled_store, name):
     assert years_read(JOBS[name], spark, *filled_store) == {"2016"}

@@ -10,9 +10,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from hearthledger import cli, sql_models
+from hearthledger.cashflow.jobs import balance_by_month
 from hearthledger.plans.bootstrap import init_store
 from hearthledger.plans.marts import build_marts
 from hearthledger.plans.runs import StageFailed, daily_run, macro_daily_run
+from hearthledger.portfolio.jobs import portfolio_value
 from hearthledger.sources import tables
 from hearthledger.sources.exports import SchemaMismatch
 from hearthledger.sources.store import Store
@@ -23,6 +25,7 @@ from tests.support import (
     document,
     duck,
     files_in,
+    ledger,
     lines,
     page,
     rows_of,
@@ -105,6 +108,28 @@ def test_the_daily_run_passes_its_settings_on(spark, input_dir, store_dir):
         assert store.read(tables.STOCK_SIGNALS).isEmpty()
 
 
+def test_marts_built_together_treat_odd_rows_as_when_built_alone(spark, input_dir, store_dir):
+    actual = ledger(("2016-01-01", 1, None), ("2016-02-01", 1, None), (None, 1, 9))
+    others = ledger(("2016-01-01", 1, 20), version=2) + ledger(("2016-03-01", 1, 7), version=None)
+    quotes = [(1, 4, "2016-06-02"), (1, 6, "2016-06-02"), (1, 99, None), (3, 8, "2016-06-01")]
+    write_inputs(
+        input_dir,
+        tr_transaction=[ENTRY, ENTRY, *actual, *others, (None, *ENTRY[1:])],
+        tr_account=[ACCOUNT],
+        tr_balance=[(1, "2016-01-01", 100), (2, "2016-01-01", 50)],
+        stock=[(n, ticker, 1, "CZK", None, 1, None) for n, ticker in enumerate("ABC", 1)],
+        st_price=[*quotes, *quotes, (2, 3, "2016-06-01"), (2, None, "2016-06-02")],
+        st_trades=[(1, n, 10, "2016-01-04", 1, 0, None, None, None) for n in (1, 2, 3)],
+    )
+    build_marts(spark, input_dir, store_dir)
+
+    store = Store(spark, input_dir, store_dir)
+    assets, balances = store.read(tables.PORTFOLIO), store.read(tables.BALANCE_BY_MONTH)
+    assert lines(assets) == ["1 A 60", "1 B None", "1 cash 110", "2 cash None"]
+    assert rows_of(assets) == rows_of(portfolio_value(spark, input_dir))
+    assert rows_of(balances) == rows_of(balance_by_month(spark, input_dir))
+
+
 def test_the_macro_run_logs_the_new_rows_of_each_stage(spark, input_dir, caplog):
     write_inputs(input_dir, macro_series=[(1, "2016-01-04", 5, "px")])
     with caplog.at_level(logging.INFO, "hearthledger"):
